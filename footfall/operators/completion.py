@@ -1,0 +1,72 @@
+"""Panel completion: adding the rows that a sparse feed leaves out.
+
+An *axis* is the sorted array of the values that a column takes anywhere in a table. It is meant for
+columns whose domain is bounded whatever the table's size, such as dates or two-digit state codes.
+Grids are made by exploding an axis row by row, so they need no join and no row is made only to be
+thrown away.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from footfall.functions.numeric import or_zero
+from footfall.runtime import spread
+
+SPAN = ("first_date", "last_date")
+
+
+def axis_of(df: DataFrame, column: str = "date") -> Column:
+    """The distinct values of ``column`` as a sorted array, for use in any other DataFrame."""
+    return df.select(column).distinct().agg(F.sort_array(F.collect_list(column))).scalar()
+
+
+def along(df: DataFrame, axis: Column, name: str = "date") -> DataFrame:
+    """Repeat each row for every value of the axis."""
+    return df.withColumn(name, axis).withColumn(name, F.explode(name))
+
+
+def spans(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each entity's ``first_date`` and ``last_date``."""
+    return df.groupBy(*keys).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+
+
+def expand_spans(df: DataFrame, dates: Column) -> DataFrame:
+    """Replace each row's ``first_date`` and ``last_date`` by one row per axis ``date`` between them."""
+    others = [name for name in df.columns if name not in SPAN]
+    inside = F.filter("_dates", lambda day: day.between(F.col("first_date"), F.col("last_date")))
+    return spread(df, *df.columns).withColumn("_dates", dates).select(*others, F.explode(inside).alias("date"))
+
+
+def covered_dates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each entity, the dates that any entity has and that lie within its own span."""
+    return expand_spans(spans(df, keys), axis_of(df))
+
+
+def fill_gaps(df: DataFrame, keys: Sequence[str], measures: Sequence[Column], dates: Column | None = None) -> DataFrame:
+    """Aggregate ``measures`` per entity and date, with a row for every date within the entity's span.
+
+    ``dates`` is the axis, by default the dates of ``df``. Every date of a span joins the aggregation
+    as a row of nulls, so merging repeated rows and filling gaps share one shuffle, repeats are
+    combined before it, and each measure decides what a gap becomes.
+    """
+    grid = expand_spans(spans(df, keys), axis_of(df) if dates is None else dates)
+    return df.unionByName(grid, allowMissingColumns=True).groupBy(*keys, "date").agg(*measures)
+
+
+def sparse_row(level: str, value: str) -> Column:
+    """Aggregate rows that are unique on ``level`` into a map, which is no longer than the level's axis."""
+    return F.map_from_entries(F.collect_list(F.when(F.col(level).isNotNull(), F.struct(level, value))))
+
+
+def densify(df: DataFrame, axis: Column, level: str, value: str) -> DataFrame:
+    """Unfold the :func:`sparse_row` in column ``value`` over the whole axis, with 0 for missing or null.
+
+    The dense rows come into being after the last shuffle, so only the sparse ones cross the network.
+    """
+    keys = [name for name in df.columns if name != value]
+    cells = along(spread(df, *keys), axis, level)
+    return cells.select(*keys, level, or_zero(F.try_element_at(value, F.col(level))).alias(value))

@@ -1,0 +1,72 @@
+"""Calculations along each series of a panel.
+
+All take rows that are unique on their keys and ``date``. A window partition is then no longer than
+the calendar, however skewed the raw feed was.
+"""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from footfall.functions.dates import whole_weeks
+
+
+def series_length(keys: Sequence[str]) -> Column:
+    """The number of rows in the row's series."""
+    return F.count("*").over(Window.partitionBy(*keys))
+
+
+def series_max(value: Column, keys: Sequence[str]) -> Column:
+    """The largest value in the row's series."""
+    return F.max(value).over(Window.partitionBy(*keys))
+
+
+def first_date_with(flag: str, keys: Sequence[str]) -> Column:
+    """The series' first date on which ``flag`` is 1; null if there is none."""
+    return F.min(F.when(F.col(flag) == 1, F.col("date"))).over(Window.partitionBy(*keys))
+
+
+def last_date_with(flag: str, keys: Sequence[str]) -> Column:
+    """The series' last date on which ``flag`` is 1; null if there is none."""
+    return series_max(F.when(F.col(flag) == 1, F.col("date")), keys)
+
+
+def trailing_mean(value: Column, keys: Sequence[str], rows: int) -> Column:
+    """The mean of the non-null values among the series' last ``rows`` rows, this one included."""
+    return F.avg(value).over(Window.partitionBy(*keys).orderBy("date").rowsBetween(1 - rows, 0))
+
+
+def year_over_year(value: Column, keys: Sequence[str], year: Column, base: int, target: int) -> Column:
+    """The value minus that of the ``base`` year with the same keys; null unless both years have a row."""
+    difference = value - series_max(F.when(year == base, value), keys)
+    return F.when(series_max(year == target, keys), difference)
+
+
+def keep_active(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """Keep the whole of each series whose measure is positive at least once."""
+    return df.withColumn("_peak", series_max(F.col(measure), keys)).where(F.col("_peak") > 0).drop("_peak")
+
+
+def with_cohort_time(
+    df: DataFrame, keys: Sequence[str], policies: Mapping[str, str], base_year: int, untreated_day: int
+) -> DataFrame:
+    """Add each series' treatment cohort and clock, for policies given as ``{name: flag column}``.
+
+    ``<name>_start`` is the first treated date, and ``<name>_days`` and ``<name>_weeks`` count from it.
+    Rows of ``base_year`` and of series that are never treated stand at ``untreated_day``.
+    ``before_repeal`` is false after the last treated date of any policy, because staggered-adoption
+    estimators assume that treatment is never withdrawn.
+    """
+    day = F.col("date")
+    marks, clocks, in_force = {}, {}, []
+    for name, flag in policies.items():
+        marks[f"{name}_start"] = first_date_with(flag, keys)
+        in_force.append(day <= F.coalesce(last_date_with(flag, keys), day))
+        days = F.coalesce(F.when(F.year(day) != base_year, F.datediff(day, f"{name}_start")), F.lit(untreated_day))
+        clocks |= {f"{name}_days": days, f"{name}_weeks": whole_weeks(days)}
+    return df.withColumns({**marks, "before_repeal": reduce(operator.and_, in_force)}).withColumns(clocks)
