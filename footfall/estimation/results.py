@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 
@@ -32,6 +33,11 @@ class Coefficient:
     level_rows: int | None = None
     level_weight: float | None = None
 
+    @classmethod
+    def with_error(cls, term: str, estimate: float | None, std_error: float | None, **more) -> Coefficient:
+        """A coefficient of which only the standard error is known, not the covariances."""
+        return cls(term, estimate, None if std_error is None else np.array([std_error]), **more)
+
     @property
     def std_error(self) -> float | None:
         return None if self.influence is None else float(np.linalg.norm(self.influence))
@@ -68,8 +74,7 @@ class Coefficient:
         return None if p_value is None else next((mark for bound, mark in STARS if p_value < bound), "")
 
 
-@dataclass(frozen=True)
-class WaldTest:
+class WaldTest(NamedTuple):
     statistic: float | None
     df: int
     p_value: float | None

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from footfall.estimation.lines import fit_lines, fit_multiple
 from footfall.operators.reshape import to_wide
 from footfall.plans.extracts import YEARS
+from footfall.runtime import local_frame
 
 COMPARED_VISITS = ("visitors_2019", "surgical_visitors_2019", "medication_visitors_2019", "visitors_2020")
 
+ELASTICITY = "benchmark_elasticity"
+
 # Each elasticity model's official count, and the visits that should explain it.
 ELASTICITY_MODELS = {
     "all": ("total_reported", "visitors_2019"),
@@ -53,7 +56,10 @@ def elasticity(comparison: DataFrame) -> DataFrame:
         F.struct(F.lit(model).alias("model"), F.log(count).alias("log_count"), F.log(visits).alias("log_visits"))
         for model, (count, visits) in ELASTICITY_MODELS.items()
     ]
-    return fit_lines(comparison.select(F.inline(F.array(*points))), ["model"], y="log_count", x="log_visits")
+    # A row of nulls for each model keeps it in the result even if there is no state to compare.
+    named = local_frame(comparison.sparkSession, [(model,) for model in ELASTICITY_MODELS], "model string")
+    rows = comparison.select(F.inline(F.array(*points))).unionByName(named, allowMissingColumns=True)
+    return fit_lines(rows, ["model"], y="log_count", x="log_visits")
 
 
 def proportional_fit(comparison: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from footfall.sources.schemas import SOURCE_FILE
 COUNTRY = "US"
 
 _TOTALS = ("total_visits", "total_devices_seen")
+_DEVICES = "number_devices_residing"
 
 
 def coverage_table(device_coverage: DataFrame, states: DataFrame) -> DataFrame:
@@ -52,21 +53,27 @@ def coverage_totals(scale: DataFrame, before: str = "2022-01-01") -> DataFrame:
 
 def county_devices(home_panel: DataFrame) -> DataFrame:
     """Resident devices per county and week."""
-    return _resident_devices(home_panel.where(F.col("iso_country_code") == COUNTRY), COUNTY, "county_fips")
+    return _sum_devices(_residents(home_panel.where(F.col("iso_country_code") == COUNTRY), COUNTY, "county_fips"))
+
+
+def tract_residents(home_panel: DataFrame) -> DataFrame:
+    """The device counts of the states' block groups, labelled by tract and week but not yet summed."""
+    return _residents(home_panel.where(is_in_states(F.col("census_block_group"))), TRACT, "census_tract")
 
 
 def tract_devices(home_panel: DataFrame) -> DataFrame:
     """Resident devices per tract of the states and week."""
-    return _resident_devices(home_panel.where(is_in_states(F.col("census_block_group"))), TRACT, "census_tract")
+    return _sum_devices(tract_residents(home_panel))
 
 
-def _resident_devices(home_panel: DataFrame, level: int, name: str) -> DataFrame:
+def _residents(home_panel: DataFrame, level: int, name: str) -> DataFrame:
     area = parent_code(F.col("census_block_group"), level).alias(name)
-    return (
-        home_panel.where(_is_expected_file())
-        .groupBy(area, F.col("date_range_start").cast("date").alias("date"))
-        .agg(F.sum("number_devices_residing").alias("number_devices_residing"))
-    )
+    week = F.col("date_range_start").cast("date").alias("date")
+    return home_panel.where(_is_expected_file()).select(area, week, _DEVICES)
+
+
+def _sum_devices(residents: DataFrame) -> DataFrame:
+    return residents.groupBy(residents.drop(_DEVICES).columns).agg(F.sum(_DEVICES).alias(_DEVICES))
 
 
 def _is_expected_file() -> Column:

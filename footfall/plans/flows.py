@@ -19,12 +19,13 @@ from footfall.runtime import materialize
 ORIGIN_PANEL_START = "2019-01-01"
 
 
-def capped_county_flows(tract_visits: DataFrame, tract_devices: DataFrame) -> DataFrame:
+def capped_county_flows(tract_visits: DataFrame, tract_devices: DataFrame, copies: Column | int = 1) -> DataFrame:
     """Visitors per site, home county and week, each tract's count capped at its resident devices.
 
     Small counts are reported as 4, which can be more devices than the tract has. A flow whose tract
     and week have no device row is dropped, and a null on either side makes the county's sum null.
-    Pass ``tract_devices`` as a stored table, so that Spark knows its size and can split hot tracts.
+    ``copies`` is the number of equal flows that a row stands for. Pass ``tract_devices`` as a stored
+    table, so that Spark knows its size and can split hot tracts.
     """
     tract = F.col("origin_census_tract")
     devices = tract_devices.withColumnRenamed("census_tract", "origin_census_tract")
@@ -33,7 +34,7 @@ def capped_county_flows(tract_visits: DataFrame, tract_devices: DataFrame) -> Da
         tract_visits.where(is_domestic(tract))
         .join(devices, ["origin_census_tract", "date"])
         .groupBy("placekey", parent_code(tract, COUNTY).alias("county_fips"), "date")
-        .agg(strict_sum(capped).alias("visitor_count"))
+        .agg(strict_sum(capped * copies).alias("visitor_count"))
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import date_in_name
 from footfall.functions.geocodes import is_domestic
 from footfall.functions.numeric import or_zero, row_sum
+from footfall.operators.reshape import as_array
 from footfall.operators.summaries import approx_quantiles
 from footfall.runtime import local_frame
 from footfall.sources.feeds import WeeklyFeed
@@ -42,6 +43,14 @@ def feed_audit(monthly: DataFrame, weekly: DataFrame) -> DataFrame:
     )
 
 
+def day_column_report(monthly: DataFrame) -> DataFrame:
+    """Per monthly file and day column: the file's rows, and the column's filled cells and their sum."""
+    cells = monthly.select(SOURCE_FILE, F.posexplode(as_array(DAY_COLUMNS)).alias("day_offset", "cell"))
+    return cells.groupBy(SOURCE_FILE, "day_offset").agg(
+        F.count("*").alias("row_count"), F.count("cell").alias("filled_cells"), F.sum("cell").alias("visits")
+    )
+
+
 def weekly_file_report(feed: WeeklyFeed, rows: DataFrame, missing: Collection[str] | None = None) -> DataFrame:
     """One row per expected file of a side feed: whether it came, and its rows and devices.
 

@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import cached_property
+from collections.abc import Collection, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.completion import axis_of, covered_dates
 from footfall.operators.joins import lookup_side
-from footfall.plans import benchmarks, cases, devices, extracts, flows, panels, policy, published, samples, sites, visits
+from footfall.plans import (
+    benchmarks,
+    cases,
+    devices,
+    extracts,
+    flows,
+    models,
+    panels,
+    policy,
+    published,
+    samples,
+    sites,
+    visits,
+)
 from footfall.plans.columns import STATE_DAY
-from footfall.runtime import materialize
+from footfall.runtime import materialize, run_concurrently
 from footfall.sources.tables import InputTables
 
 
@@ -32,6 +45,11 @@ class Study:
         self.spark = spark
         self.tables = InputTables(spark, data_dir)
 
+    def store(self, *names: str) -> None:
+        """Compute the named datasets now, side by side, so that later plans read them instead."""
+        writes = [partial(materialize, getattr(self, name)) for name in names]
+        vars(self).update(zip(names, run_concurrently(self.spark, writes)))
+
     # Sites and geography
 
     @cached_property
@@ -231,6 +249,17 @@ class Study:
         """The sample of site and home county pairs."""
         return samples.origin_sample(self.origin_week_panel, self.county_devices, self.unemployment)
 
+    # Models
+
+    def sample_for(self, suites: Sequence[models.Suite]) -> DataFrame:
+        """The sample that suites of one unit are fitted on, with just the columns that they read."""
+        sample = self.site_sample if suites[0].unit == models.SITE else self.state_sample
+        return sample(models.columns_read(suites))
+
+    def fit(self, suite: models.Suite) -> models.Fits:
+        """Fit every model of a suite."""
+        return models.fit_suites(self.sample_for([suite]), [suite])[suite.name]
+
 
 def _narrowed(matched: DataFrame, columns: Collection[str] | None) -> DataFrame:
     if columns is None:
