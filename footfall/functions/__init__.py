@@ -1 +1,7 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Builders of Spark SQL expressions. All use Spark's own functions and run in the JVM.
+
+An expression is SQL text, for ``selectExpr``, ``where`` or ``pyspark.sql.functions.expr``. Text
+reaches the JVM in one call, whereas a ``Column`` takes about ten per operator, which for plans of
+this size comes to seconds. Arguments are column names or other builders' results; put anything
+else in parentheses.
+"""

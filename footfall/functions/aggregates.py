@@ -1,23 +1,34 @@
-"""Aggregates in which a missing value makes the result missing, where Spark's own would skip it."""
+"""Aggregates that Spark lacks, mostly ones in which a missing value makes the result missing."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from footfall.functions.literals import Sql
 
 
-def strict_sum(value: Column) -> Column:
+def strict_sum(value: Sql) -> Sql:
     """The sum; null if any value is null."""
-    return F.when(F.bool_and(value.isNotNull()), F.sum(value))
+    return f"if(bool_and({value} is not null), sum({value}), null)"
 
 
-def weighted_mean(value: Column, weight: Column, *, skip_nulls: bool = False) -> Column:
+def sum_if(condition: Sql, value: Sql) -> Sql:
+    """The sum of the non-null values on rows that meet the condition; 0 if there are none."""
+    return f"coalesce(sum(if({condition}, {value}, null)), 0)"
+
+
+def weighted_mean(value: Sql, weight: Sql, *, skip_nulls: bool = False) -> Sql:
     """The weighted mean; null if the weights sum to 0.
 
     Rows of weight 0 never matter. Any other null value or weight makes the mean null, unless
     ``skip_nulls`` leaves such rows out.
     """
-    mean = F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
-    if skip_nulls:
-        return mean
-    return F.when(F.bool_and(weight.isNotNull() & (value.isNotNull() | (weight == 0))), mean)
+    mean = f"try_divide(sum({value} * {weight}), sum(if({value} is null, null, {weight})))"
+    is_known = f"{weight} is not null and ({value} is not null or {weight} = 0)"
+    return mean if skip_nulls else f"if(bool_and({is_known}), {mean}, null)"
+
+
+def map_by(key: Sql, value: Sql) -> Sql:
+    """A map of the group's rows with a non-null ``key``, on which they must be unique.
+
+    Use it only for keys of a small domain, such as dates or states, which then bounds its size.
+    """
+    return f"map_from_entries(collect_list(if({key} is null, null, struct({key}, {value}))))"

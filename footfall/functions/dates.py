@@ -4,38 +4,35 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from footfall.functions.literals import Sql, literal
 
-_DATE_IN_NAME = "[0-9]{4}_[0-9]{2}_[0-9]{2}"
-_MONTH_FIRST = r"\A *([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{4}|[0-9]{2}) *\z"
+_DATE_IN_NAME = literal("[0-9]{4}_[0-9]{2}_[0-9]{2}")
+_MONTH_FIRST = literal(r"\A *([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{4}|[0-9]{2}) *\z")
 
 
-def date_from_parts(year: Column, month: Column, day: Column) -> Column:
+def date_from_parts(year: Sql, month: Sql, day: Sql) -> Sql:
     """The date with these whole-number parts."""
-    midnight = [F.lit(0)] * 3
-    return F.try_make_timestamp_ntz(year, month, day, *midnight).cast("date")
+    return f"date(try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0))"
 
 
-def date_in_name(name: Column) -> Column:
+def date_in_name(name: Sql) -> Sql:
     """The first text of the form ``yyyy_MM_dd`` in a file name."""
-    return F.replace(F.regexp_extract(name, _DATE_IN_NAME, 0), F.lit("_"), F.lit("-")).try_cast("date")
+    return f"try_cast(replace(regexp_extract({name}, {_DATE_IN_NAME}, 0), '_', '-') as date)"
 
 
-def parse_month_first(text: Column) -> Column:
+def parse_month_first(text: Sql) -> Sql:
     """A hand-typed date such as ``3/7/2020``, ``03-07-2020`` or ``3/7/20``; two digits mean 20yy."""
-    month, day, year = (F.regexp_extract(text, _MONTH_FIRST, group) for group in (1, 2, 3))
-    return F.concat_ws("-", F.lpad(year, 4, "20"), month, day).try_cast("date")
+    month, day, year = (f"regexp_extract({text}, {_MONTH_FIRST}, {group})" for group in (1, 2, 3))
+    return f"try_cast(concat_ws('-', lpad({year}, 4, '20'), {month}, {day}) as date)"
 
 
-def epi_columns(day: Column) -> dict[str, Column]:
+def epi_columns(day: Sql) -> dict[str, Sql]:
     """``eyear``, ``eweek`` and ``dow`` (1 is Sunday) for weeks that run from Sunday to Saturday.
 
     Week 1 holds 4 January, which is to say that a week belongs to the year of its Wednesday.
     """
-    weekday = F.dayofweek(day)
-    wednesday = F.date_add(day, 4 - weekday)
-    return {"eyear": F.year(wednesday), "eweek": F.ceil(F.dayofyear(wednesday) / 7).cast("int"), "dow": weekday}
+    wednesday = f"date_add({day}, 4 - dayofweek({day}))"
+    return {"eyear": f"year({wednesday})", "eweek": f"int(ceil(dayofyear({wednesday}) / 7))", "dow": f"dayofweek({day})"}
 
 
 def epi_week_start(year: int, week: int) -> date:
@@ -44,13 +41,11 @@ def epi_week_start(year: int, week: int) -> date:
     return anchor + timedelta(days=7 * (week - 1) - anchor.isoweekday() % 7)
 
 
-def nearest_month_start(day: Column) -> Column:
+def nearest_month_start(day: Sql) -> Sql:
     """The first of a month that is nearest to ``day``; a tie goes to the later one."""
-    earlier = F.trunc(day, "month")
-    later = F.add_months(earlier, 1)
-    return F.when(F.datediff(day, earlier) < F.datediff(later, day), earlier).otherwise(later)
+    return f"if(2 * (day({day}) - 1) < day(last_day({day})), trunc({day}, 'month'), date_add(last_day({day}), 1))"
 
 
-def whole_weeks(days: Column) -> Column:
+def whole_weeks(days: Sql) -> Sql:
     """A day count in weeks, taken downwards, so that day -1 lies in week -1."""
-    return F.floor(days / 7).cast("int")
+    return f"int(floor({days} / 7))"

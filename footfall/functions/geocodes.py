@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from footfall.functions.literals import Sql
 
 # Code lengths of the levels.
 STATE, COUNTY, TRACT = 2, 5, 11
@@ -12,16 +11,16 @@ STATE, COUNTY, TRACT = 2, 5, 11
 FIRST_TERRITORY = "57"
 
 
-def parent_code(code: Column, level: int) -> Column:
+def parent_code(code: Sql, level: int) -> Sql:
     """The code of the enclosing ``STATE``, ``COUNTY`` or ``TRACT``."""
-    return F.substring(code, 1, level)
+    return f"substr({code}, 1, {level})"
 
 
-def is_domestic(code: Column) -> Column:
+def is_domestic(code: Sql) -> Sql:
     """Whether the code starts with two digits, unlike foreign codes and words such as ``unknown``."""
-    return code.rlike("^[0-9]{2}")
+    return f"(substr({code}, 1, 1) between '0' and '9' and substr({code}, 2, 1) between '0' and '9')"
 
 
-def is_in_states(code: Column) -> Column:
+def is_in_states(code: Sql) -> Sql:
     """Whether the code's state sorts before the territories. Codes that start with a letter do not."""
-    return code < FIRST_TERRITORY
+    return f"({code} < '{FIRST_TERRITORY}')"

@@ -2,47 +2,42 @@
 
 from __future__ import annotations
 
-import math
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from footfall.functions.literals import Sql, literal
 
-LN_10 = math.log(10)
 
-
-def flag(condition: Column) -> Column:
+def flag(condition: Sql) -> Sql:
     """1 where the condition holds, and 0 where it is false or unknown."""
-    return F.when(condition, 1).otherwise(0)
+    return f"if({condition}, 1, 0)"
 
 
-def or_zero(value: Column | str) -> Column:
+def or_zero(value: Sql) -> Sql:
     """The value, or a zero of its own type in the place of null."""
-    return F.coalesce(value, F.lit(0))
+    return f"coalesce({value}, 0)"
 
 
-def row_sum(values: Iterable[Column]) -> Column:
-    """The sum of several columns; null if any of them is."""
-    return reduce(operator.add, values)
+def row_sum(values: Iterable[Sql]) -> Sql:
+    """The sum of several values; null if any of them is."""
+    return f"({' + '.join(values)})"
 
 
-def strict_least(first: Column, second: Column) -> Column:
+def strict_least(first: Sql, second: Sql) -> Sql:
     """The smaller of two values; unlike ``least``, null if either is."""
-    return F.when(first <= second, first).when(first > second, second)
+    return f"if({first} is null or {second} is null, null, least({first}, {second}))"
 
 
-def band(score: Column, bands: Sequence[tuple[float, str]]) -> Column:
+def band(score: Sql, bands: Sequence[tuple[float, str]]) -> Sql:
     """The label of the first (inclusive upper bound, label) that fits; null above the last."""
-    return F.coalesce(*(F.when(score <= bound, label) for bound, label in bands))
+    cases = " ".join(f"when {score} <= {literal(bound)} then {literal(label)}" for bound, label in bands)
+    return f"(case {cases} end)"
 
 
-def pseudo_log10(value: Column, sigma: float = 1.0) -> Column:
+def pseudo_log10(value: Sql, sigma: float = 1.0) -> Sql:
     """A scale that is linear near zero and tends to the base-10 logarithm."""
-    return F.asinh(value / (2 * sigma)) / LN_10
+    return f"(asinh({value} / {literal(2.0 * sigma)}) / ln(10))"
 
 
-def from_pseudo_log10(position: Column, sigma: float = 1.0) -> Column:
+def from_pseudo_log10(position: Sql, sigma: float = 1.0) -> Sql:
     """The inverse of :func:`pseudo_log10`."""
-    return 2 * sigma * F.sinh(position * LN_10)
+    return f"({literal(2.0 * sigma)} * sinh({position} * ln(10)))"

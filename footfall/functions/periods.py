@@ -4,35 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from footfall.functions.literals import Sql
 from footfall.functions.numeric import flag, or_zero
 
 # Event time of a unit whose event never comes. It is also the day that event studies compare with.
 NEVER = -1
 
 
-def in_period(day: Column, start: Column, end: Column) -> Column:
+def in_period(day: Sql, start: Sql, end: Sql) -> Sql:
     """1 from ``start`` up to, but excluding, ``end``. A null start means never, a null end ongoing."""
-    return flag((day >= start) & (end.isNull() | (day < end)))
+    return flag(f"{day} >= {start} and ({end} is null or {day} < {end})")
 
 
-def interval_value(day: Column, intervals: Column, field: str) -> Column:
+def interval_value(day: Sql, intervals: Sql, field: str) -> Sql:
     """``field`` of the first list entry whose ``first_date`` to ``last_date`` holds the day, else 0.
 
     The list is searched in place, so overlapping intervals never multiply rows.
     """
-    holding = F.filter(intervals, lambda interval: day.between(interval["first_date"], interval["last_date"]))
-    return or_zero(F.get(holding, 0)[field])
+    holding = f"filter({intervals}, entry -> entry.first_date <= {day} and {day} <= entry.last_date)"
+    return or_zero(f"get({holding}, 0).{field}")
 
 
-def on_epi_days(days: Iterable[tuple[int, int, int]]) -> Column:
+def on_epi_days(days: Iterable[tuple[int, int, int]]) -> Sql:
     """1 where the columns (``eyear``, ``eweek``, ``dow``) are one of ``days``."""
-    return flag(F.concat_ws("-", "eyear", "eweek", "dow").isin([f"{year}-{week}-{dow}" for year, week, dow in days]))
+    return flag(" or ".join(f"eyear = {year} and eweek = {week} and dow = {dow}" for year, week, dow in days) or "false")
 
 
-def event_time(day: Column, start: Column, end: Column | None = None) -> Column:
+def event_time(day: Sql, start: Sql, end: Sql = "null") -> Sql:
     """Days since ``start``, or ``NEVER`` without a start; in both cases null from ``end`` on."""
-    days = F.coalesce(F.datediff(day, start), F.lit(NEVER))
-    return days if end is None else F.when(end.isNull() | (day < end), days)
+    return f"if({day} >= {end}, null, coalesce(datediff({day}, {start}), {NEVER}))"

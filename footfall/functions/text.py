@@ -2,36 +2,34 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from footfall.functions.literals import Sql, literal
 
+_PLAIN_DECIMAL = literal(r"\A *-?[0-9]+(\.[0-9]+)? *\z")
+_NAME = literal(r"^[\p{L}, ]*")
 
-def contains_any(text: Column, tokens: Iterable[str]) -> Column:
+
+def contains_any(text: Sql, tokens: Iterable[str]) -> Sql:
     """Whether the text contains one of ``tokens``, taken literally."""
-    return reduce(operator.or_, (text.contains(token) for token in tokens), F.lit(False))
+    return "(" + (" or ".join(f"contains({text}, {literal(token)})" for token in tokens) or "false") + ")"
 
 
-def strip_padding(text: Column) -> Column:
+def strip_padding(text: Sql) -> Sql:
     """The text without outer spaces; null if nothing, or just ``NA``, is left."""
-    trimmed = F.trim(text)
-    return F.when(~trimmed.isin("", "NA"), trimmed)
+    return f"if(trim({text}) in ('', 'NA'), null, trim({text}))"
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: Sql) -> Sql:
     """A plain decimal number, possibly padded. Anything else, such as ``-`` or ``1e3``, is null."""
-    return F.when(text.rlike(r"\A *-?[0-9]+(\.[0-9]+)? *\z"), text.try_cast("double"))
+    return f"if({text} rlike {_PLAIN_DECIMAL}, try_cast({text} as double), null)"
 
 
-def parse_count(text: Column) -> Column:
+def parse_count(text: Sql) -> Sql:
     """The leading digits of a published count, so ``1,234 (5.6)`` is 1234; 0 if there are none."""
-    digits = F.regexp_extract(F.replace(text, F.lit(",")), "^[0-9]+", 0)
-    return F.coalesce(digits.try_cast("bigint"), F.lit(0))
+    return f"coalesce(try_cast(regexp_extract(replace({text}, ','), '^[0-9]+', 0) as bigint), 0)"
 
 
-def strip_footnotes(name: Column) -> Column:
+def strip_footnotes(name: Sql) -> Sql:
     """The leading letters, commas and spaces of a name, trimmed."""
-    return F.trim(F.regexp_extract(name, r"^[\p{L}, ]*", 0))
+    return f"trim(regexp_extract({name}, {_NAME}, 0))"

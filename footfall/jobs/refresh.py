@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.functions.numeric import or_zero
-from footfall.operators.completion import axis_of, expand_spans
-from footfall.plans.columns import SITE_DAY
+from footfall.functions.literals import struct_of
+from footfall.operators.relational import derive, summarize
+from footfall.operators.series import day_value, pack_days, run_dates, unfold
+from footfall.plans.extracts import as_runs
 from footfall.runtime import materialize
-from footfall.sources.store import MonthlyTable
+from footfall.sources.store import MonthlyTable, months_of
 
 SCHEMA = "placekey string, date date, visitors bigint, previous_visitors bigint"
 
+_CHANGE = "case when previous_visitors is null then 'inserted' when previous_visitors != visitors then 'updated' else 'kept' end"
+
 
 def read_daily_panel(spark: SparkSession, path: str) -> DataFrame:
     """The stored panel: ``visitors`` per site and day."""
     return MonthlyTable(spark, path, SCHEMA).read().drop("previous_visitors")
 
 
-def merge_deliveries(daily_visits: DataFrame, path: str) -> DataFrame:
-    """Merge newly extracted daily visits into the panel stored at ``path``, which may not exist yet.
+def merge_deliveries(daily_runs: DataFrame, path: str) -> DataFrame:
+    """Merge newly extracted runs of daily visits into the panel at ``path``, which may not exist yet.
 
     The result equals gap-filling all deliveries at once, though the old ones are not read: the panel
     holds every span and date that they gave, and a filled zero loses to any value that comes later.
@@ -29,42 +31,26 @@ def merge_deliveries(daily_visits: DataFrame, path: str) -> DataFrame:
 
     Returns the whole panel with each row's ``previous_visitors`` and its ``change`` in this merge.
     """
-    table = MonthlyTable(daily_visits.sparkSession, path, SCHEMA)
-    new = materialize(daily_visits.select(*SITE_DAY, "visitors"))
-
-    def with_stored(months: list[int] | None = None) -> DataFrame:
-        stored = table.read(months).select(*SITE_DAY, F.col("visitors").alias("previous_visitors"))
-        return new.unionByName(stored, allowMissingColumns=True)
-
-    spans = materialize(_spans_before_and_after(with_stored()))
-    months = table.months_of(new.select("date").union(_newly_spanned_months(spans)))
+    table = MonthlyTable(daily_runs.sparkSession, path, SCHEMA)
+    stored_spans = summarize(table.read(), ["placekey"], stored_first="min(date)", stored_last="max(date)")
+    span = struct_of(first_date="least(stored_first, new.first_date)", last_date="greatest(stored_last, new.last_date)")
+    sites = materialize(derive(pack_days(daily_runs, "placekey", "new").join(stored_spans, "placekey", "full"), span=span))
+    new_dates = run_dates(daily_runs)
+    months = months_of(new_dates.union(_newly_spanned_months(sites)))
     if months:
-        rows = with_stored(months)
-        grid = expand_spans(spans.select("placekey", "first_date", "last_date"), axis_of(rows))
-        visitors = or_zero(F.max(F.greatest("visitors", "previous_visitors"))).alias("visitors")
-        merged = rows.unionByName(grid, allowMissingColumns=True).groupBy(*SITE_DAY)
-        table.replace_months(merged.agg(visitors, F.max("previous_visitors").alias("previous_visitors")), "merge")
-
-    untouched = table.read(set(table.months()) - set(months)).withColumn("previous_visitors", F.col("visitors"))
-    previous = F.col("previous_visitors")
-    change = F.when(previous.isNull(), "inserted").when(previous != F.col("visitors"), "updated").otherwise("kept")
-    return table.read(months).unionByName(untouched).withColumn("change", change)
-
+        stored = table.read(months)
+        packed = sites.join(pack_days(as_runs(stored), "placekey", "old").hint("merge"), "placekey", "left")
+        days = unfold(packed, "span", new_dates.union(stored.select("date")).distinct())
+        merged = derive(days, visitors=f"greatest({day_value('old')}, {day_value('new')}, 0)", previous_visitors=day_value("old"))
+        table.replace_months(merged, "merge")
 
-def _spans_before_and_after(rows: DataFrame) -> DataFrame:
-    stored_date = F.when(F.col("previous_visitors").isNotNull(), F.col("date"))
-    return rows.groupBy("placekey").agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.min(stored_date).alias("stored_first"),
-        F.max(stored_date).alias("stored_last"),
-    )
+    untouched = derive(table.read(set(table.months()) - set(months)), previous_visitors="visitors")
+    return derive(table.read(months).unionByName(untouched), change=_CHANGE)
 
 
-def _newly_spanned_months(spans: DataFrame) -> DataFrame:
+def _newly_spanned_months(sites: DataFrame) -> DataFrame:
     """A ``date`` in each month over which some site's span has grown, at its start or at its end."""
-    growth = spans.selectExpr(
-        "stack(2, first_date, coalesce(stored_first - 1, last_date), stored_last + 1, last_date) as (start, stop)"
-    )
-    months = "explode(sequence(trunc(start, 'month'), stop, interval 1 month)) as date"
-    return growth.where(F.col("start") <= F.col("stop")).selectExpr(months)
+    earlier = "span.first_date, coalesce(date_sub(stored_first, 1), span.last_date)"
+    later = "date_add(stored_last, 1), span.last_date"
+    growth = sites.selectExpr(f"stack(2, {earlier}, {later}) as (first_date, last_date)").where("first_date <= last_date")
+    return growth.selectExpr("explode(sequence(trunc(first_date, 'month'), last_date, interval 1 month)) as date")

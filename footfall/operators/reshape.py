@@ -1,30 +1,37 @@
-"""Wide tables to long ones and back."""
+"""Wide tables to long ones and back, and grids without cross joins."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.literals import Value, literal
+from footfall.operators.relational import derive, summarize
 
-def as_array(columns: Sequence[str]) -> Column:
-    """The named columns as one array. It is a single expression, so hundreds of names stay cheap."""
-    return F.expr("array(" + ", ".join(f"`{name}`" for name in columns) + ")")
 
+def expand_runs(runs: DataFrame, value: str) -> DataFrame:
+    """One row per non-null element of the array ``cells``, dated ``date`` plus its position in days."""
+    cells = runs.selectExpr("* except (cells)", f"posexplode(cells) as (days_later, {value})")
+    return derive(cells.where(f"{value} is not null"), date="date_add(date, days_later)").drop("days_later")
 
-def expand_day_columns(df: DataFrame, columns: Sequence[str], start: str, value: str) -> DataFrame:
-    """One row per non-null day cell. Its ``date`` is ``start`` plus the column's position in ``columns``."""
-    others = [name for name in df.columns if name != start and name not in columns]
-    cells = df.select(*others, start, F.posexplode(as_array(columns)).alias("_offset", value))
-    return cells.where(F.col(value).isNotNull()).select(*others, F.date_add(start, "_offset").alias("date"), value)
 
-
-def to_wide(df: DataFrame, keys: Sequence[str], level: str, levels: Sequence, measures: Sequence[str]) -> DataFrame:
+def to_wide(df: DataFrame, keys: Sequence[str], level: str, levels: Sequence[Value], measures: Sequence[str]) -> DataFrame:
     """One column ``<measure>_<level>`` per measure and level, from rows unique on ``keys`` and ``level``."""
-    cells = [
-        F.max(F.when(F.col(level) == value, F.col(measure))).alias(f"{measure}_{value}")
+    cells = {
+        f"{measure}_{value}": f"max(if({level} = {literal(value)}, {measure}, null))"
         for measure in measures
         for value in levels
-    ]
-    return df.groupBy(*keys).agg(*cells)
+    }
+    return summarize(df, keys, **cells)
+
+
+def along(df: DataFrame, axis: DataFrame) -> DataFrame:
+    """Repeat each row for every value of ``axis``, a single column of distinct values.
+
+    The axis must have a small domain, such as dates or two-digit state codes. It reaches the tasks as
+    one array, so the grid is made after the last shuffle and never crosses the network.
+    """
+    (name,) = axis.columns
+    return df.withColumn(name, axis.agg(F.collect_list(name)).scalar()).withColumn(name, F.explode(name))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from footfall.functions.literals import Sql, literal
+from footfall.operators.relational import summarize
 
 # Width and height of a grid cell, suited to counties in degrees. It affects speed, never the result.
 CELL = (1.0, 0.125)
@@ -26,29 +28,23 @@ def with_containing_shapes(
     point meets only the few edges filed under its grid cell and stays one row throughout, so the
     points need no shuffle as long as Spark finds the edge index small enough to broadcast.
     """
-    px, py = F.col(x), F.col(y)
-
-    def side(edge: Column) -> Column:
-        return (edge.x2 - edge.x1) * (py - edge.y1) - (edge.y2 - edge.y1) * (px - edge.x1)
-
-    def is_crossed(edge: Column) -> Column:
-        return (edge.y1 <= py) & (py < edge.y2) & (side(edge) > 0)
-
-    def is_touched(edge: Column) -> Column:
-        alongside = py.between(edge.y1, edge.y2) & px.between(F.least(edge.x1, edge.x2), F.greatest(edge.x1, edge.x2))
-        return alongside & (side(edge) == 0)
-
-    def is_odd(shape: Column) -> Column:
-        return (F.size("_crossed") - F.size(F.array_remove("_crossed", shape))) % 2 == 1
-
-    located = points.withColumns({"_column": F.floor(px / cell[0]), "_row": F.floor(py / cell[1])})
-    tested = located.join(_edge_index(shapes, shape_id, cell), ["_column", "_row"], "left").select(
-        *points.columns,
-        F.filter("_edges", is_crossed)["shape"].alias("_crossed"),
-        F.filter("_edges", is_touched)["shape"].alias("_touched"),
+    side = f"(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
+    is_crossed = f"e.y1 <= {y} and {y} < e.y2 and {side} > 0"
+    is_touched = f"e.y1 <= {y} and {y} <= e.y2 and least(e.x1, e.x2) <= {x} and {x} <= greatest(e.x1, e.x2) and {side} = 0"
+    is_odd = "(size(_crossed) - size(array_remove(_crossed, shape))) % 2 = 1"
+    return (
+        points.selectExpr("*", f"{_cell_of(x, cell[0])} as _column", f"{_cell_of(y, cell[1])} as _row")
+        .join(_edge_index(shapes, shape_id, cell), ["_column", "_row"], "left")
+        .selectExpr(
+            "* except (_column, _row, _edges)",
+            f"filter(_edges, e -> {is_crossed}).shape as _crossed",
+            f"filter(_edges, e -> {is_touched}).shape as _touched",
+        )
+        .selectExpr(
+            "* except (_crossed, _touched)",
+            f"sort_array(array_union(filter(_crossed, shape -> {is_odd}), _touched)) as {output}",
+        )
     )
-    holders = F.array_union(F.filter("_crossed", is_odd), "_touched")
-    return tested.select(*points.columns, F.sort_array(holders).alias(output))
 
 
 def _edge_index(shapes: DataFrame, shape_id: str, cell: tuple[float, float]) -> DataFrame:
@@ -58,19 +54,20 @@ def _edge_index(shapes: DataFrame, shape_id: str, cell: tuple[float, float]) ->
     only from its ring's western bound up to its own eastern end. Edges run from their lower end to
     their upper end, which gives two neighbours the same arithmetic on a shared border.
     """
+    rows = f"sequence({_cell_of('y1', cell[1])}, {_cell_of('y2', cell[1])})"
+    columns = f"sequence({_cell_of('west', cell[0])}, {_cell_of('greatest(x1, x2)', cell[0])})"
+    edges = (
+        shapes.selectExpr(f"{shape_id} as shape", "explode(rings) as ring")
+        .selectExpr("shape", "ring", "array_min(ring.x) as west")
+        .selectExpr("*", "posexplode(ring) as (position, a)")
+        .selectExpr("shape", "west", "a", "ring[(position + 1) % size(ring)] as b")
+        .selectExpr("shape", "west", "if(a.y <= b.y, a, b) as low", "if(a.y <= b.y, b, a) as high")
+        .selectExpr("shape", "west", "low.x as x1", "low.y as y1", "high.x as x2", "high.y as y2")
+        .selectExpr("*", f"explode({rows}) as _row")
+        .selectExpr("*", f"explode({columns}) as _column")
+    )
+    return summarize(edges, ["_column", "_row"], _edges="collect_list(struct(shape, x1, y1, x2, y2))")
 
-    def cells(low: Column, high: Column, size: float) -> Column:
-        return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
 
-    rings = shapes.select(F.col(shape_id).alias("shape"), F.explode("rings").alias("ring"))
-    vertices = rings.withColumn("west", F.array_min("ring.x")).select("*", F.posexplode("ring").alias("at", "a"))
-    ends = vertices.selectExpr("shape", "west", "a", "ring[(at + 1) % size(ring)] as b").selectExpr(
-        "shape", "west", "if(a.y <= b.y, a, b) as low", "if(a.y <= b.y, b, a) as high"
-    )
-    return (
-        ends.selectExpr("shape", "west", "low.x as x1", "low.y as y1", "high.x as x2", "high.y as y2")
-        .withColumn("_row", cells(F.col("y1"), F.col("y2"), cell[1]))
-        .withColumn("_column", cells(F.col("west"), F.greatest("x1", "x2"), cell[0]))
-        .groupBy("_column", "_row")
-        .agg(F.collect_list(F.struct("shape", "x1", "y1", "x2", "y2")).alias("_edges"))
-    )
+def _cell_of(coordinate: Sql, size: float) -> Sql:
+    return f"floor({coordinate} / {literal(float(size))})"

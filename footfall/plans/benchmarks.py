@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.estimation.lines import fit_lines, fit_multiple
+from footfall.functions.aggregates import sum_if
+from footfall.functions.literals import array_of, literal, struct_of
+from footfall.functions.numeric import or_zero
+from footfall.operators.relational import summarize
 from footfall.operators.reshape import to_wide
 from footfall.plans.extracts import YEARS
 from footfall.runtime import local_frame
@@ -29,36 +33,31 @@ def yearly_state_visits(site_panel: DataFrame, years: Sequence[int] = YEARS) ->
     A site that reports neither service could belong to either type, so it makes both of its state's
     typed sums null for that year.
     """
-    is_surgical, offers_medication = F.col("surgical_site") == 1, F.col("medication_site") == 1
-    all_typed = F.bool_and(is_surgical | offers_medication)
-    visits = F.col("visitors")
+    all_typed = "bool_and(surgical_site = 1 or medication_site = 1)"
     sums = {
-        "visitors": F.sum(visits),
-        "surgical_visitors": F.when(all_typed, F.sum(F.when(is_surgical, visits).otherwise(0))),
-        "medication_visitors": F.when(all_typed, F.sum(F.when(is_surgical, 0).otherwise(visits))),
+        "visitors": "sum(visitors)",
+        "surgical_visitors": f"if({all_typed}, {sum_if('surgical_site = 1', 'visitors')}, null)",
+        "medication_visitors": f"if({all_typed}, {sum_if('surgical_site = 0', 'visitors')}, null)",
     }
-    yearly = site_panel.groupBy("state_fips", "eyear").agg(*(total.alias(name) for name, total in sums.items()))
-    return to_wide(yearly, ["state_fips"], "eyear", years, list(sums))
+    return to_wide(summarize(site_panel, ["state_fips", "eyear"], **sums), ["state_fips"], "eyear", years, list(sums))
 
 
 def comparison(official_counts: DataFrame, yearly_visits: DataFrame) -> DataFrame:
     """Official counts beside the visits of the same state, with unknown visits shown as 0."""
-    return (
-        official_counts.join(F.broadcast(yearly_visits), "state_fips")
-        .select("area", "state_fips", "total_reported", "surgical_count", "medical_count", *COMPARED_VISITS)
-        .fillna(0, COMPARED_VISITS)
-    )
+    visits = (f"{or_zero(name)} as {name}" for name in COMPARED_VISITS)
+    states = official_counts.join(F.broadcast(yearly_visits), "state_fips")
+    return states.selectExpr("area", "state_fips", "total_reported", "surgical_count", "medical_count", *visits)
 
 
 def elasticity(comparison: DataFrame) -> DataFrame:
     """Log-log regressions of official counts on visits across states, with robust errors."""
-    points = [
-        F.struct(F.lit(model).alias("model"), F.log(count).alias("log_count"), F.log(visits).alias("log_visits"))
+    points = array_of(
+        struct_of(model=literal(model), log_count=f"ln({count})", log_visits=f"ln({visits})")
         for model, (count, visits) in ELASTICITY_MODELS.items()
-    ]
+    )
     # A row of nulls for each model keeps it in the result even if there is no state to compare.
     named = local_frame(comparison.sparkSession, [(model,) for model in ELASTICITY_MODELS], "model string")
-    rows = comparison.select(F.inline(F.array(*points))).unionByName(named, allowMissingColumns=True)
+    rows = comparison.selectExpr(f"inline({points})").unionByName(named, allowMissingColumns=True)
     return fit_lines(rows, ["model"], y="log_count", x="log_visits")
 
 

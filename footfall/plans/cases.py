@@ -5,11 +5,11 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import strict_sum
 from footfall.functions.geocodes import COUNTY, is_in_states
-from footfall.operators.reshape import as_array
+from footfall.functions.literals import Sql, array_of
+from footfall.operators.relational import derive, summarize
 
 # The county code under which a state reports cases that it has not allocated to a county.
 UNALLOCATED = "0"
@@ -28,33 +28,38 @@ def date_columns(county_cases: DataFrame) -> list[str]:
 
 def county_population(county_cases: DataFrame) -> DataFrame:
     """``pop`` of each county of the states that has one."""
-    return _reported(county_cases).dropna(subset="county_fips")
+    return _reported(county_cases).where("county_fips is not null")
 
 
 def state_population(county_cases: DataFrame) -> DataFrame:
     """``pop`` of each state: the sum over its rows, the unallocated one included."""
-    return _reported(county_cases).groupBy("state_fips").agg(F.sum("pop").alias("pop"))
+    return summarize(_reported(county_cases), ["state_fips"], pop="sum(pop)")
 
 
 def case_counts(county_cases: DataFrame) -> DataFrame:
     """Cumulative cases per county and day, and state totals under a null county."""
-    return _county_days(county_cases).unionByName(_state_days(county_cases)).select(*_KEYS, "cum_cases", "pop")
+    return _county_and_state_days(county_cases).selectExpr(*_KEYS, "cum_cases", "pop")
+
+
+def case_rates(county_cases: DataFrame) -> DataFrame:
+    """Cumulative, new and seven-day average cases per 100,000 residents, for the same rows."""
+    return _rates(_county_and_state_days(county_cases))
 
 
 def county_rates(county_cases: DataFrame) -> DataFrame:
-    """Cumulative, new and seven-day average cases per 100,000 residents, per county and day."""
-    return _rates(_county_days(county_cases))
+    """The counties' rows of :func:`case_rates`."""
+    return _rates(_days(county_cases).where("county_fips is not null"))
 
 
 def state_rates(county_cases: DataFrame) -> DataFrame:
-    """The same rates per state and day, under a null county."""
-    return _rates(_state_days(county_cases))
+    """The states' rows of :func:`case_rates`."""
+    return _rates(_state_totals(_days(county_cases)))
 
 
-def _reported(county_cases: DataFrame, *more) -> DataFrame:
-    county = F.when(F.col("county_fips") != UNALLOCATED, F.lpad("county_fips", COUNTY, "0"))
-    rows = county_cases.where(is_in_states(F.col("state_fips")) & F.col("population").isNotNull())
-    return rows.select("state_fips", county.alias("county_fips"), F.col("population").alias("pop"), *more)
+def _reported(county_cases: DataFrame, *more: Sql) -> DataFrame:
+    county = f"if(county_fips = '{UNALLOCATED}', null, lpad(county_fips, {COUNTY}, '0')) as county_fips"
+    rows = county_cases.where(f"{is_in_states('state_fips')} and population is not null")
+    return rows.selectExpr("state_fips", county, "population as pop", *more)
 
 
 def _days(county_cases: DataFrame) -> DataFrame:
@@ -63,35 +68,34 @@ def _days(county_cases: DataFrame) -> DataFrame:
     A wide row holds its whole series, so the earlier totals are array lookups and need no window.
     """
     names = date_columns(county_cases)
-    dates = ", ".join(f"date'{name[1:].replace('_', '-')}'" for name in names)
-    series = _reported(county_cases, as_array(names).alias("series"))
-    return series.select("*", F.posexplode("series").alias("at", "cum_cases")).selectExpr(
+    dates = " ".join(name[1:].replace("_", "-") for name in names)
+    series = _reported(county_cases, f"{array_of(names)} as totals")
+    return series.selectExpr("*", "posexplode_outer(totals) as (position, cum_cases)").selectExpr(
         "state_fips",
         "county_fips",
-        f"array({dates})[at] as date",
+        f"cast(split('{dates}', ' ') as array<date>)[position] as date",
         "cum_cases",
-        "if(at < 1, 0, series[at - 1]) as day_before",
-        f"if(at < {AVERAGED_DAYS}, 0, series[at - {AVERAGED_DAYS}]) as week_before",
+        "if(position < 1, 0, get(totals, position - 1)) as day_before",
+        f"if(position < {AVERAGED_DAYS}, 0, get(totals, position - {AVERAGED_DAYS})) as week_before",
         "pop",
     )
 
 
-def _county_days(county_cases: DataFrame) -> DataFrame:
-    return _days(county_cases).dropna(subset="county_fips")
+def _state_totals(days: DataFrame) -> DataFrame:
+    totals = summarize(days, ["state_fips", "date"], **{name: strict_sum(name) for name in _TOTALS})
+    return derive(totals, county_fips="string(null)")
 
 
-def _state_days(county_cases: DataFrame) -> DataFrame:
-    totals = [strict_sum(F.col(name)).alias(name) for name in _TOTALS]
-    days = _days(county_cases).groupBy("state_fips", "date").agg(*totals)
-    return days.withColumn("county_fips", F.lit(None).cast("string"))
+def _county_and_state_days(county_cases: DataFrame) -> DataFrame:
+    days = _days(county_cases)
+    return days.where("county_fips is not null").unionByName(_state_totals(days))
 
 
 def _rates(days: DataFrame) -> DataFrame:
-    total = F.col("cum_cases").cast("double")
     cases = {
-        "cum_cases_per100k": total,
-        "new_cases_per100k": total - F.col("day_before"),
-        "new7_cases_per100k": (total - F.col("week_before")) / AVERAGED_DAYS,
+        "cum_cases_per100k": "cum_cases",
+        "new_cases_per100k": "cum_cases - day_before",
+        "new7_cases_per100k": f"(cum_cases - week_before) / {AVERAGED_DAYS}",
     }
-    rates = [F.try_divide(count * PER_RESIDENTS, "pop").alias(name) for name, count in cases.items()]
-    return days.select(*_KEYS, *rates)
+    rates = (f"try_divide(double({count}) * {PER_RESIDENTS}, pop) as {name}" for name, count in cases.items())
+    return days.selectExpr(*_KEYS, *rates)

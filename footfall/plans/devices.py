@@ -2,79 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import date_from_parts, date_in_name, epi_columns
 from footfall.functions.geocodes import COUNTY, TRACT, is_in_states, parent_code
+from footfall.functions.literals import Sql, literal, named
+from footfall.operators.relational import derive, derive_or_drop, summarize
 from footfall.plans.columns import STATE_DAY
 from footfall.sources.feeds import FIRST_WEEK, LAST_WEEK
 from footfall.sources.schemas import SOURCE_FILE
 
 COUNTRY = "US"
+TOTALS_BEFORE = date(2022, 1, 1)
 
+_IN_COUNTRY = f"iso_country_code = '{COUNTRY}'"
 _TOTALS = ("total_visits", "total_devices_seen")
-_DEVICES = "number_devices_residing"
 
 
 def coverage_table(device_coverage: DataFrame, states: DataFrame) -> DataFrame:
     """Visits and devices seen per state and day. Of restated values the largest is kept."""
-    day = date_from_parts(F.col("cal_year"), F.col("cal_month"), F.col("cal_day"))
-    return (
-        device_coverage.where(_is_expected_file() & (F.col("iso_country_code") == COUNTRY))
-        .join(F.broadcast(states), F.upper("region_code") == F.col("postal"))
-        .where(is_in_states(F.col("state_fips")) & day.isNotNull())
-        .groupBy("state_fips", day.alias("date"))
-        .agg(*(F.max(name).alias(name) for name in _TOTALS))
-        .withColumns(epi_columns(F.col("date")))
-        .select(*STATE_DAY, "eyear", "eweek", "dow", *_TOTALS)
-    )
+    rows = derive(_from_expected_files(device_coverage, _IN_COUNTRY), region_code="upper(region_code)")
+    rows = rows.join(F.broadcast(states.where(is_in_states("state_fips"))), "region_code")
+    rows = derive_or_drop(rows, "date", date_from_parts("cal_year", "cal_month", "cal_day"))
+    days = summarize(rows, STATE_DAY, **{name: f"max({name})" for name in _TOTALS})
+    return days.selectExpr(*STATE_DAY, *named(epi_columns("date")), *_TOTALS)
 
 
 def device_scale(coverage: DataFrame, state_population: DataFrame) -> DataFrame:
     """``rescale``: how many residents each seen device stands for, per state and day."""
     rows = coverage.join(F.broadcast(state_population), "state_fips", "left")
-    return rows.select(*STATE_DAY, "pop", *_TOTALS, F.try_divide("pop", "total_devices_seen").alias("rescale"))
+    return rows.selectExpr(*STATE_DAY, "pop", *_TOTALS, "try_divide(pop, total_devices_seen) as rescale")
 
 
-def coverage_totals(scale: DataFrame, before: str = "2022-01-01") -> DataFrame:
+def coverage_totals(scale: DataFrame, before: date = TOTALS_BEFORE) -> DataFrame:
     """National daily totals of devices seen, visits, and visits rescaled to the population."""
-    return (
-        scale.where(F.col("date") < before)
-        .groupBy("date")
-        .agg(
-            F.count("*").alias("states"),
-            F.sum("total_devices_seen").alias("total_devices_seen"),
-            F.sum("total_visits").alias("total_visits"),
-            F.sum(F.col("total_visits") * F.col("rescale")).alias("scaled_visits"),
-        )
+    return summarize(
+        scale.where(f"date < {literal(before)}"),
+        ["date"],
+        states="count(*)",
+        total_devices_seen="sum(total_devices_seen)",
+        total_visits="sum(total_visits)",
+        scaled_visits="sum(total_visits * rescale)",
     )
 
 
 def county_devices(home_panel: DataFrame) -> DataFrame:
     """Resident devices per county and week."""
-    return _sum_devices(_residents(home_panel.where(F.col("iso_country_code") == COUNTRY), COUNTY, "county_fips"))
+    return _sum_devices(_residents(home_panel, _IN_COUNTRY, COUNTY, "county_fips"), "county_fips")
 
 
 def tract_residents(home_panel: DataFrame) -> DataFrame:
     """The device counts of the states' block groups, labelled by tract and week but not yet summed."""
-    return _residents(home_panel.where(is_in_states(F.col("census_block_group"))), TRACT, "census_tract")
+    return _residents(home_panel, is_in_states("census_block_group"), TRACT, "census_tract")
 
 
 def tract_devices(home_panel: DataFrame) -> DataFrame:
     """Resident devices per tract of the states and week."""
-    return _sum_devices(tract_residents(home_panel))
+    return _sum_devices(tract_residents(home_panel), "census_tract")
 
 
-def _residents(home_panel: DataFrame, level: int, name: str) -> DataFrame:
-    area = parent_code(F.col("census_block_group"), level).alias(name)
-    week = F.col("date_range_start").cast("date").alias("date")
-    return home_panel.where(_is_expected_file()).select(area, week, _DEVICES)
+def _residents(home_panel: DataFrame, condition: Sql, level: int, area: str) -> DataFrame:
+    return _from_expected_files(home_panel, condition).selectExpr(
+        f"{parent_code('census_block_group', level)} as {area}",
+        "date(date_range_start) as date",
+        "number_devices_residing",
+    )
 
 
-def _sum_devices(residents: DataFrame) -> DataFrame:
-    return residents.groupBy(residents.drop(_DEVICES).columns).agg(F.sum(_DEVICES).alias(_DEVICES))
+def _sum_devices(residents: DataFrame, area: str) -> DataFrame:
+    return summarize(residents, [area, "date"], number_devices_residing="sum(number_devices_residing)")
 
 
-def _is_expected_file() -> Column:
-    return date_in_name(F.col(SOURCE_FILE)).between(FIRST_WEEK.isoformat(), LAST_WEEK.isoformat())
+def _from_expected_files(feed: DataFrame, condition: Sql) -> DataFrame:
+    dated = derive_or_drop(feed.where(condition), "file_date", date_in_name(SOURCE_FILE))
+    return dated.where(f"file_date between {literal(FIRST_WEEK)} and {literal(LAST_WEEK)}")

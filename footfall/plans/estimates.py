@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.estimation import POISSON, PROBIT, Coefficient, Fit, fitted_rows, usable_rows
+from footfall.functions.literals import array_of, literal
 from footfall.functions.numeric import row_sum
 from footfall.plans.models import AVERAGE_EFFECT, SITE, YEAR_GAP_TERMS, Fits, Suite, policy_model
 from footfall.plans.samples import core_rows
@@ -161,20 +160,20 @@ def model_rows(sample: DataFrame, suite: Suite = SCREENED) -> DataFrame:
     families, outcomes = zip(*suite.models)
     day = [SITE, "date", "state_fips", "eweek", "dow"]
     rows = usable_rows(core_rows(sample), SITE, list(suite.models.values()), [*day, *dict.fromkeys(outcomes)])
-    return rows.select(
-        F.get(F.lit(list(families)), "model").alias("family"),
-        F.get(F.lit(list(outcomes)), "model").alias("outcome"),
+    return rows.selectExpr(
+        f"{array_of(map(literal, families))}[model] as family",
+        f"{array_of(map(literal, outcomes))}[model] as outcome",
         *day,
-        F.get(F.array(*outcomes), "model").alias("y"),
+        f"{array_of(outcomes)}[model] as y",
     )
 
 
 def fitted_visits(sample: DataFrame) -> DataFrame:
     """The main model's expected visits per site-day, as observed and as they would be without either ban."""
     fit, rows = fitted_rows(core_rows(sample), SITE, policy_model("visitors"), [SITE, "date", "visitors", *BAN_TERMS])
-    ban_effects = row_sum(F.col(name) * (fit.terms[name].estimate or 0.0) for name in BAN_TERMS)
-    without_bans = (F.col("fitted") * F.exp(-ban_effects)).alias("fitted_without_bans")
-    return rows.select(SITE, "date", "visitors", F.col("fitted").alias("fitted_visitors"), without_bans)
+    ban_effects = row_sum(f"{name} * {literal(fit.terms[name].estimate or 0.0)}" for name in BAN_TERMS)
+    without_bans = f"fitted * exp(-{ban_effects}) as fitted_without_bans"
+    return rows.selectExpr(SITE, "date", "visitors", "fitted as fitted_visitors", without_bans)
 
 
 def _per_fit(
@@ -193,4 +192,4 @@ def _measures(fit: Fit) -> tuple:
 
 
 def _denoised(value: float | None, noise: float) -> float | None:
-    return 0.0 if value is not None and math.fabs(value) < noise else value
+    return 0.0 if value is not None and abs(value) < noise else value

@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.functions.dates import date_in_name
+from footfall.functions.literals import array_of
 from footfall.functions.text import contains_any
-from footfall.operators.reshape import expand_day_columns
+from footfall.operators.relational import derive_or_drop
+from footfall.operators.reshape import expand_runs
 from footfall.sources.schemas import DAY_COLUMNS, DWELL_COLUMNS, SOURCE_FILE
 
 # Deliveries are chosen by the year in their file name, not by the dates of their rows.
@@ -30,20 +31,28 @@ def name_tokens(feed: str, years: Sequence[int] = YEARS) -> list[str]:
 
 def listed_keys(facilities: DataFrame) -> DataFrame:
     """Every placekey on the site list, eligible or not, once."""
-    return facilities.select("placekey").dropna().distinct()
+    return facilities.select("placekey").where("placekey is not null").distinct()
+
+
+def daily_runs(monthly: DataFrame, listed: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """The monthly feed with its day columns as one array ``cells`` that starts on ``date``."""
+    rows = _listed_rows(monthly, listed, "patterns", years)
+    return rows.selectExpr("placekey", "start_date as date", *RAW_COUNTS, f"{array_of(DAY_COLUMNS)} as cells")
 
 
 def daily_visits(monthly: DataFrame, listed: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
-    """The monthly feed with its day columns turned into one row per day that has a value."""
-    months = _listed_rows(monthly, listed, "patterns", years).select("placekey", "start_date", *RAW_COUNTS, *DAY_COLUMNS)
-    days = expand_day_columns(months, DAY_COLUMNS, "start_date", "visitors")
-    return days.select("placekey", "date", *RAW_COUNTS, "visitors")
+    """The monthly feed as one row per day that has a value."""
+    return expand_runs(daily_runs(monthly, listed, years), "visitors")
+
+
+def as_runs(daily_visits: DataFrame) -> DataFrame:
+    """Extracted daily visits as runs of a single day."""
+    return daily_visits.selectExpr("placekey", "date", "array(visitors) as cells")
 
 
 def weekly_stats(weekly: DataFrame, listed: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """Weekly visits, visitors, travel distance and dwell times."""
-    rows = _listed_rows(weekly, listed, "patterns", years)
-    return rows.select("placekey", F.col("start_date").alias("date"), *WEEKLY_MEASURES)
+    return _listed_rows(weekly, listed, "patterns", years).selectExpr("placekey", "start_date as date", *WEEKLY_MEASURES)
 
 
 def tract_visits(flows: DataFrame, listed: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
@@ -57,9 +66,9 @@ def block_group_visits(flows: DataFrame, listed: DataFrame, years: Sequence[int]
 
 
 def _listed_rows(rows: DataFrame, listed: DataFrame, feed: str, years: Sequence[int]) -> DataFrame:
-    return rows.where(contains_any(F.col(SOURCE_FILE), name_tokens(feed, years))).join(listed, "placekey", "left_semi")
+    return rows.where(contains_any(SOURCE_FILE, name_tokens(feed, years))).join(listed, "placekey", "left_semi")
 
 
 def _dated_flows(rows: DataFrame, origin: str) -> DataFrame:
-    week = date_in_name(F.col(SOURCE_FILE)).alias("date")
-    return rows.select("placekey", F.col("origin_code").alias(origin), "visitor_count", week).dropna(subset="date")
+    dated = derive_or_drop(rows, "date", date_in_name(SOURCE_FILE))
+    return dated.selectExpr("placekey", f"origin_code as {origin}", "visitor_count", "date")

@@ -6,20 +6,33 @@ week, which spreads that site over many keys and leaves it no more rows than ori
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from datetime import date
 
-from footfall.functions.aggregates import strict_sum
+from pyspark.sql import DataFrame
+
+from footfall.functions.aggregates import map_by, strict_sum, sum_if
 from footfall.functions.geocodes import COUNTY, STATE, is_domestic, parent_code
+from footfall.functions.literals import Sql, literal, struct_of
 from footfall.functions.numeric import or_zero, strict_least
-from footfall.operators.completion import SPAN, along, axis_of, densify, expand_spans, fill_gaps, spans, sparse_row
-from footfall.plans.columns import SITE_DAY, SITE_FLOWS, STATE_DAY, STATE_FLOWS
-from footfall.runtime import materialize
+from footfall.operators.relational import derive, summarize
+from footfall.operators.reshape import along
+from footfall.operators.series import mark_dates, pack_periods, period_value, unfold
+from footfall.plans.columns import SITE_FLOWS, STATE_DAY, STATE_FLOWS
+from footfall.runtime import materialize, spread
+
+ORIGIN_PANEL_START = date(2019, 1, 1)
+
+_TRACT = "origin_census_tract"
+_FROM_OWN_STATE = sum_if("origin_state = state_fips", "visitor_count")
+_FROM_OTHER_STATES = sum_if("origin_state != state_fips", "visitor_count")
+
 
-ORIGIN_PANEL_START = "2019-01-01"
+def domestic_flows(tract_visits: DataFrame) -> DataFrame:
+    """The flows from known tracts of the country, with their ``origin_state``."""
+    return derive(tract_visits.where(is_domestic(_TRACT)), origin_state=parent_code(_TRACT, STATE))
 
 
-def capped_county_flows(tract_visits: DataFrame, tract_devices: DataFrame, copies: Column | int = 1) -> DataFrame:
+def capped_county_flows(tract_visits: DataFrame, tract_devices: DataFrame, copies: Sql = "1") -> DataFrame:
     """Visitors per site, home county and week, each tract's count capped at its resident devices.
 
     Small counts are reported as 4, which can be more devices than the tract has. A flow whose tract
@@ -27,52 +40,52 @@ def capped_county_flows(tract_visits: DataFrame, tract_devices: DataFrame, copie
     ``copies`` is the number of equal flows that a row stands for. Pass ``tract_devices`` as a stored
     table, so that Spark knows its size and can split hot tracts.
     """
-    tract = F.col("origin_census_tract")
-    devices = tract_devices.withColumnRenamed("census_tract", "origin_census_tract")
-    capped = strict_least(F.col("visitor_count"), F.col("number_devices_residing"))
-    return (
-        tract_visits.where(is_domestic(tract))
-        .join(devices, ["origin_census_tract", "date"])
-        .groupBy("placekey", parent_code(tract, COUNTY).alias("county_fips"), "date")
-        .agg(strict_sum(capped * copies).alias("visitor_count"))
+    matched = domestic_flows(tract_visits).join(tract_devices.withColumnRenamed("census_tract", _TRACT), [_TRACT, "date"])
+    capped = derive(
+        matched,
+        county_fips=parent_code(_TRACT, COUNTY),
+        capped=f"{strict_least('visitor_count', 'number_devices_residing')} * {copies}",
     )
+    return summarize(capped, ["placekey", "county_fips", "date"], visitor_count=strict_sum("capped"))
 
 
-def county_flow_grid(county_flows: DataFrame, start: str = ORIGIN_PANEL_START) -> DataFrame:
+def county_flow_grid(county_flows: DataFrame, start: date = ORIGIN_PANEL_START) -> DataFrame:
     """A row for every week since ``start`` for each pair of site and home county seen since then."""
-    recent = materialize(county_flows.where(F.col("date") >= start))
-    pairs = recent.groupBy("placekey", "county_fips").agg(sparse_row("date", "visitor_count").alias("visitor_count"))
-    return densify(pairs, axis_of(recent), "date", "visitor_count")
+    pair = ["placekey", "county_fips"]
+    recent = materialize(county_flows.where(f"date >= {literal(start)}"))
+    pairs = summarize(spread(recent, *pair), pair, counts=map_by("date", "visitor_count"))
+    weeks = along(pairs, recent.select("date").distinct())
+    return weeks.selectExpr(*pair, "date", f"{or_zero('counts[date]')} as visitor_count")
 
 
 def origin_state_flows(tract_visits: DataFrame) -> DataFrame:
     """Uncapped visitors per site, home state and week; 0 if one of the counts is null."""
-    tract = F.col("origin_census_tract")
-    return (
-        tract_visits.where(is_domestic(tract))
-        .groupBy("placekey", parent_code(tract, STATE).alias("origin_state"), "date")
-        .agg(or_zero(strict_sum(F.col("visitor_count"))).alias("visitor_count"))
-    )
+    keys = ["placekey", "origin_state", "date"]
+    return summarize(domestic_flows(tract_visits), keys, visitor_count=or_zero(strict_sum("visitor_count")))
 
 
 def state_flow_grid(origin_flows: DataFrame) -> DataFrame:
-    """:func:`origin_state_flows` with zeros for every other home state and week of each site's span."""
-    weeks = fill_gaps(origin_flows, ["placekey"], [sparse_row("origin_state", "visitor_count").alias("visitor_count")])
-    grid = densify(weeks, axis_of(origin_flows, "origin_state"), "origin_state", "visitor_count")
-    return grid.select(*origin_flows.columns)
+    """Stored :func:`origin_state_flows`, with zeros for every other home state and week of a site's span."""
+    series = pack_periods(origin_flows, "placekey", "flows", {"counts": map_by("origin_state", "visitor_count")})
+    weeks = unfold(series, "flows", origin_flows.select("date").distinct())
+    sparse = weeks.selectExpr("placekey", "date", f"{period_value('flows', 'counts')} as counts")
+    dense = along(sparse, origin_flows.select("origin_state").distinct())
+    return dense.selectExpr("placekey", "origin_state", "date", f"{or_zero('counts[origin_state]')} as visitor_count")
+
 
+def flow_series(origin_flows: DataFrame, roster: DataFrame, only: Sql = "true") -> DataFrame:
+    """One row per site with its series ``flows`` of visitors from its own state and from elsewhere.
 
-def flow_split(origin_flows: DataFrame, roster: DataFrame) -> DataFrame:
-    """Visitors from the site's own state and from elsewhere, for every week of its span of flows."""
-    measures = [_visitors_if(_is_local()).alias("in_state"), _visitors_if(~_is_local()).alias("out_state")]
-    return fill_gaps(_with_site_state(origin_flows, roster), ["placekey"], measures, axis_of(origin_flows))
+    Sites that are not on the roster stay, because their weeks count among the weeks of the feed.
+    """
+    rows = origin_flows.join(roster.select("placekey", "state_fips"), "placekey", "left")
+    return pack_periods(rows, "placekey", "flows", {"in_state": _FROM_OWN_STATE, "out_state": _FROM_OTHER_STATES}, only)
 
 
-def with_flow_split(days: DataFrame, split: DataFrame) -> DataFrame:
-    """Put ``in_state`` and ``out_state`` on the site-days that carry weekly measures."""
-    starts_week = F.col("weekly_visit_counts").isNotNull()
-    joined = days.join(split.hint("shuffle_hash"), SITE_DAY, "left")
-    return joined.withColumns({name: F.when(starts_week, F.col(name)) for name in SITE_FLOWS})
+def with_flow_split(days: DataFrame, flow_dates: DataFrame) -> DataFrame:
+    """Put the series ``flows`` on the days that start a week of both the weekly feed and the flow feed."""
+    split = {name: f"if(starts_week and has_flows, {period_value('flows', name, gap='0')}, null)" for name in SITE_FLOWS}
+    return derive(mark_dates(days, flow_dates, "has_flows"), **split).drop("flows", "has_flows")
 
 
 def state_flows(origin_flows: DataFrame, roster: DataFrame) -> DataFrame:
@@ -80,29 +93,18 @@ def state_flows(origin_flows: DataFrame, roster: DataFrame) -> DataFrame:
 
     A state has a row for each week in which one of its sites is within its span of flows, and a home
     state for each week in which any site is. Zeros change no sum, so they are added per state rather
-    than per site.
+    than per site. ``origin_flows`` is read several times and should be stored.
     """
-    site_spans = _with_site_state(spans(origin_flows, ["placekey"]), roster)
-    open_weeks = expand_spans(site_spans.select("state_fips", *SPAN).distinct(), axis_of(origin_flows)).distinct()
-    matrix = (
-        _with_site_state(origin_flows, roster)
-        .unionByName(along(open_weeks, axis_of(origin_flows, "origin_state"), "origin_state"), allowMissingColumns=True)
-        .groupBy("state_fips", "origin_state", "date")
-        .agg(_visitors_if(_is_local()).alias("stayed"), _visitors_if(~_is_local()).alias("moved"))
+    rows = origin_flows.join(roster.select("placekey", "state_fips"), "placekey")
+    spans = summarize(rows, ["placekey", "state_fips"], span=struct_of(first_date="min(date)", last_date="max(date)"))
+    open_weeks = unfold(spans.drop("placekey").distinct(), "span", origin_flows.select("date").distinct())
+    zeros = along(open_weeks.select(STATE_DAY).distinct(), origin_flows.select("origin_state").distinct())
+    matrix = summarize(
+        rows.unionByName(zeros, allowMissingColumns=True),
+        [*STATE_DAY, "origin_state"],
+        stayed=_FROM_OWN_STATE,
+        moved=_FROM_OTHER_STATES,
     )
     # Each cell of the matrix counts once for its destination and once for its origin.
-    columns = ", ".join(("state_fips", *STATE_FLOWS))
-    sides = f"stack(2, state_fips, stayed, moved, 0L, origin_state, 0L, 0L, moved) as ({columns})"
-    return matrix.selectExpr("date", sides).groupBy(*STATE_DAY).agg(*(F.sum(name).alias(name) for name in STATE_FLOWS))
-
-
-def _with_site_state(rows: DataFrame, roster: DataFrame) -> DataFrame:
-    return rows.join(roster.select("placekey", "state_fips"), "placekey")
-
-
-def _is_local() -> Column:
-    return F.col("origin_state") == F.col("state_fips")
-
-
-def _visitors_if(condition: Column) -> Column:
-    return or_zero(F.sum(F.when(condition, F.col("visitor_count"))))
+    sides = f"stack(2, state_fips, stayed, moved, 0L, origin_state, 0L, 0L, moved) as (state_fips, {', '.join(STATE_FLOWS)})"
+    return summarize(matrix.selectExpr("date", sides), STATE_DAY, **{name: f"sum({name})" for name in STATE_FLOWS})

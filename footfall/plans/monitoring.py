@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import sum_if
 from footfall.functions.dates import date_in_name
 from footfall.functions.geocodes import is_domestic
+from footfall.functions.literals import array_of, is_in
 from footfall.functions.numeric import or_zero, row_sum
-from footfall.operators.reshape import as_array
+from footfall.operators.relational import derive_or_drop, summarize
 from footfall.operators.summaries import approx_quantiles
 from footfall.runtime import local_frame
 from footfall.sources.feeds import WeeklyFeed
@@ -27,28 +28,31 @@ SKETCH_BITS = 13
 def feed_audit(monthly: DataFrame, weekly: DataFrame) -> DataFrame:
     """Per delivered file: repeated keys, late rows, and totals that differ from the sum of their parts."""
     rows = _audited(monthly, "monthly", DAY_COLUMNS).unionByName(_audited(weekly, "weekly", DWELL_COLUMNS))
-    periods = rows.groupBy("feed", SOURCE_FILE, "placekey", "start_date").agg(
-        F.count("*").alias("copies"),
-        F.count_if("is_mismatched").alias("mismatched"),
-        F.count_if(F.isnull("is_mismatched")).alias("no_total"),
+    periods = summarize(
+        rows,
+        ["feed", SOURCE_FILE, "placekey", "start_date"],
+        copies="count(*)",
+        mismatched="count_if(is_mismatched)",
+        no_total="count_if(is_mismatched is null)",
     )
-    is_late = F.col("start_date") < date_in_name(F.col(SOURCE_FILE))
-    return periods.groupBy("feed", SOURCE_FILE).agg(
-        F.sum("copies").alias("row_count"),
-        F.count_distinct("placekey").alias("places"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        F.sum(F.when(is_late, F.col("copies")).otherwise(0)).alias("late_rows"),
-        F.sum("mismatched").alias("mismatched_rows"),
-        F.sum("no_total").alias("no_total_rows"),
+    return summarize(
+        periods,
+        ["feed", SOURCE_FILE],
+        row_count="sum(copies)",
+        places="count(distinct placekey)",
+        repeated_rows="sum(copies - 1)",
+        late_rows=sum_if(f"start_date < {date_in_name(SOURCE_FILE)}", "copies"),
+        mismatched_rows="sum(mismatched)",
+        no_total_rows="sum(no_total)",
     )
 
 
 def day_column_report(monthly: DataFrame) -> DataFrame:
     """Per monthly file and day column: the file's rows, and the column's filled cells and their sum."""
-    cells = monthly.select(SOURCE_FILE, F.posexplode(as_array(DAY_COLUMNS)).alias("day_offset", "cell"))
-    return cells.groupBy(SOURCE_FILE, "day_offset").agg(
-        F.count("*").alias("row_count"), F.count("cell").alias("filled_cells"), F.sum("cell").alias("visits")
-    )
+    columns = array_of(f"struct(count({name}) as filled_cells, sum({name}) as visits)" for name in DAY_COLUMNS)
+    files = summarize(monthly, [SOURCE_FILE], row_count="count(*)", day_columns=columns)
+    days = files.selectExpr("*", "posexplode(day_columns) as (day_offset, totals)")
+    return days.select(SOURCE_FILE, "day_offset", "row_count", "totals.*")
 
 
 def weekly_file_report(feed: WeeklyFeed, rows: DataFrame, missing: Collection[str] | None = None) -> DataFrame:
@@ -59,10 +63,10 @@ def weekly_file_report(feed: WeeklyFeed, rows: DataFrame, missing: Collection[st
     """
     files = [(name, feed.name, week) for name, week in feed.expected_files().items()]
     expected = local_frame(rows.sparkSession, files, f"{SOURCE_FILE} string, feed string, file_date date")
-    found = rows.groupBy(SOURCE_FILE).agg(F.count("*").alias("rows"), F.sum(feed.device_column).alias("devices"))
-    present = F.col("rows").isNotNull() if missing is None else ~F.col(SOURCE_FILE).isin(*missing)
-    return expected.join(found, SOURCE_FILE, "left").select(
-        "feed", "file_date", present.alias("present"), or_zero("rows").alias("row_count"), "devices"
+    found = summarize(rows, [SOURCE_FILE], found="count(*)", devices=f"sum({feed.device_column})")
+    present = "found is not null" if missing is None else f"not {is_in(SOURCE_FILE, missing)}"
+    return expected.join(found, SOURCE_FILE, "left").selectExpr(
+        "feed", "file_date", f"{present} as present", "coalesce(found, 0) as row_count", "devices"
     )
 
 
@@ -72,17 +76,13 @@ def catchment_sizes(origin_flows: DataFrame) -> DataFrame:
     Tasks exchange sketches of bounded size, so a place that holds much of the feed costs no more to
     shuffle than any other.
     """
-    name = F.col(SOURCE_FILE)
-    feed = F.when(name.contains("_tract_"), "tract").when(name.contains("_cbgs_"), "cbgs")
-    sketches = (
-        origin_flows.where(is_domestic(F.col("origin_code")) & feed.isNotNull())
-        .groupBy("placekey", feed.alias("feed"))
-        .agg(F.count("*").alias("flow_rows"), F.hll_sketch_agg("origin_code", SKETCH_BITS).alias("sketch"))
-    )
+    feed = f"case when contains({SOURCE_FILE}, '_tract_') then 'tract' when contains({SOURCE_FILE}, '_cbgs_') then 'cbgs' end"
+    rows = derive_or_drop(origin_flows.where(is_domestic("origin_code")), "feed", feed)
+    sketch = f"hll_sketch_agg(origin_code, {SKETCH_BITS})"
     # A sketch that was never merged estimates from its update history, which depends on row order.
     # Merging it with itself makes the estimate depend on the set of origins alone.
-    origins = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
-    return sketches.select("placekey", "feed", "flow_rows", origins.alias("origins"))
+    origins = f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+    return summarize(rows, ["placekey", "feed"], flow_rows="count(*)", origins=origins)
 
 
 def weekly_quantiles(weekly: DataFrame) -> DataFrame:
@@ -92,7 +92,5 @@ def weekly_quantiles(weekly: DataFrame) -> DataFrame:
 
 
 def _audited(rows: DataFrame, feed: str, parts: Sequence[str]) -> DataFrame:
-    is_mismatched = F.col("raw_visit_counts") != row_sum(map(or_zero, parts))
-    return rows.select(
-        F.lit(feed).alias("feed"), SOURCE_FILE, "placekey", "start_date", is_mismatched.alias("is_mismatched")
-    )
+    is_mismatched = f"raw_visit_counts != {row_sum(map(or_zero, parts))} as is_mismatched"
+    return rows.selectExpr(f"'{feed}' as feed", SOURCE_FILE, "placekey", "start_date", is_mismatched)

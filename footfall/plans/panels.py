@@ -2,27 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import strict_sum, weighted_mean
-from footfall.operators.completion import SPAN, axis_of, expand_spans, spans
+from footfall.functions.literals import Sql, struct_of
+from footfall.functions.numeric import or_zero
+from footfall.operators.relational import summarize
+from footfall.operators.series import period_dates, unfold
 from footfall.plans.columns import (
     CALENDAR,
     POLICY,
     RATES,
     SITE_DAY,
-    SITE_FLOWS,
     SITE_TRAITS,
     STATE_DAY,
     STATE_FLOWS,
     VISIT_COUNTS,
     VISITS,
 )
+from footfall.plans.flows import with_flow_split
+from footfall.plans.visits import daily_filled, with_weekly_measures
 
 # The count by which each site's median is weighted in its state's mean.
 MEDIAN_WEIGHTS = {"distance_from_home": "weekly_visitor_counts", "median_dwell": "weekly_visit_counts"}
 
+_RATES_OR_ZERO = tuple(f"{or_zero(name)} as {name}" for name in RATES)
+
+
+def site_days(sites: DataFrame, daily: DataFrame, dates: DataFrame, weekly: DataFrame, flows: DataFrame) -> DataFrame:
+    """One row per site and day of its daily series, with all visit measures and the columns of ``sites``.
+
+    The three series are partitioned alike and are joined per site, before they are unfolded. Spark
+    drops the weekly or the flow feed from the plan if none of its measures is selected.
+    """
+    packed = daily.join(weekly.hint("merge"), "placekey", "left").join(flows.hint("merge"), "placekey", "left")
+    days = daily_filled(packed.join(sites, "placekey"), dates)
+    days = with_weekly_measures(days, period_dates(weekly, "weekly"))
+    return with_flow_split(days, period_dates(flows, "flows"))
+
 
 def site_day_panel(site_days: DataFrame, calendar: DataFrame, county_rates: DataFrame) -> DataFrame:
     """The located sites' daily and weekly measures, with state policy and county case rates.
@@ -30,11 +48,11 @@ def site_day_panel(site_days: DataFrame, calendar: DataFrame, county_rates: Data
     Case rates are matched on state and county together, so they are 0 for a site whose county lies
     outside its listed state, as they are before the first case report.
     """
+    site = ("state_fips", "county_fips", "pop")
     return (
         site_days.join(F.broadcast(calendar), STATE_DAY)
         .join(county_rates, ["state_fips", "county_fips", "date"], "left")
-        .fillna(0.0, RATES)
-        .select(*SITE_DAY, "state_fips", "county_fips", "pop", *VISITS, *CALENDAR, *POLICY, *RATES, *SITE_TRAITS)
+        .selectExpr(*SITE_DAY, *site, *VISITS, *CALENDAR, *POLICY, *_RATES_OR_ZERO, *SITE_TRAITS)
     )
 
 
@@ -46,37 +64,35 @@ def state_day_panel(
     state_population: DataFrame,
 ) -> DataFrame:
     """Site measures rolled up to states. One site's missing value makes the state's value missing."""
-    sums = [strict_sum(F.col(name)).alias(name) for name in VISIT_COUNTS]
+    sums = {name: strict_sum(name) for name in VISIT_COUNTS}
     return (
-        site_days.groupBy(*STATE_DAY)
-        .agg(*sums, *_median_means(skip_nulls=False))
+        summarize(site_days, STATE_DAY, **sums, **_median_means(skip_nulls=False))
         .join(F.broadcast(calendar), STATE_DAY)
         .join(F.broadcast(state_flows), STATE_DAY, "left")
         .join(F.broadcast(state_rates), STATE_DAY, "left")
         .join(F.broadcast(state_population), "state_fips", "left")
-        .fillna(0.0, RATES)
-        .select(*STATE_DAY, "pop", *VISITS, *STATE_FLOWS, *CALENDAR, *POLICY, *RATES)
+        .selectExpr(*STATE_DAY, "pop", *VISITS, *STATE_FLOWS, *CALENDAR, *POLICY, *_RATES_OR_ZERO)
     )
 
 
-def state_days(daily_visits: DataFrame, sites: DataFrame) -> DataFrame:
+def state_days(sites: DataFrame, daily: DataFrame, dates: DataFrame) -> DataFrame:
     """The keys of the state panel, found from the sites' spans without making their daily rows."""
-    state_spans = spans(daily_visits, ["placekey"]).join(sites, "placekey").select("state_fips", *SPAN).distinct()
-    return expand_spans(state_spans, axis_of(daily_visits)).distinct()
+    span = struct_of(first_date="daily.first_date", last_date="daily.last_date")
+    state_spans = daily.join(sites, "placekey").selectExpr("state_fips", f"{span} as span").distinct()
+    return unfold(state_spans, "span", dates).select(STATE_DAY).distinct()
 
 
 def state_weeks_skipping_nulls(site_days: DataFrame) -> DataFrame:
     """Weekly state totals over the sites that have a value, with counts of those that have none."""
-    return (
-        site_days.where(F.col("weekly_visit_counts").isNotNull())
-        .groupBy(*STATE_DAY)
-        .agg(
-            F.count("*").alias("sites"),
-            *(F.sum(name).alias(name) for name in SITE_FLOWS),
-            *_median_means(skip_nulls=True),
-            F.count_if(F.isnull("in_state")).alias("sites_without_flows"),
-            F.count_if(F.isnull("distance_from_home")).alias("sites_without_distance"),
-        )
+    return summarize(
+        site_days.where("starts_week"),
+        STATE_DAY,
+        sites="count(*)",
+        in_state="sum(in_state)",
+        out_state="sum(out_state)",
+        **_median_means(skip_nulls=True),
+        sites_without_flows="count_if(in_state is null)",
+        sites_without_distance="count_if(distance_from_home is null)",
     )
 
 
@@ -88,19 +104,15 @@ def origin_week_panel(
     county_rates: DataFrame,
 ) -> DataFrame:
     """Weekly flows with the population and case rates of their origin and the policy at their site."""
-    keys = ["placekey", F.col("county_fips").alias("home_county_fips"), "date"]
+    keys = ("placekey", "county_fips as home_county_fips", "date")
     return (
         flow_grid.join(F.broadcast(county_population.drop("state_fips")), "county_fips")
         .join(county_rates.drop("state_fips"), ["county_fips", "date"], "left")
-        .fillna(0.0, RATES)
         .join(roster, "placekey")
         .join(F.broadcast(calendar), STATE_DAY)
-        .select(*keys, "visitor_count", "pop", *RATES, "state_fips", *CALENDAR, *POLICY, *SITE_TRAITS)
+        .selectExpr(*keys, "visitor_count", "pop", *_RATES_OR_ZERO, "state_fips", *CALENDAR, *POLICY, *SITE_TRAITS)
     )
 
 
-def _median_means(*, skip_nulls: bool) -> list[Column]:
-    return [
-        weighted_mean(F.col(name), F.col(weight), skip_nulls=skip_nulls).alias(name)
-        for name, weight in MEDIAN_WEIGHTS.items()
-    ]
+def _median_means(*, skip_nulls: bool) -> dict[str, Sql]:
+    return {name: weighted_mean(name, weight, skip_nulls=skip_nulls) for name, weight in MEDIAN_WEIGHTS.items()}

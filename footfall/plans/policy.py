@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import epi_columns, nearest_month_start, parse_month_first
+from footfall.functions.literals import Sql
 from footfall.functions.numeric import flag
 from footfall.functions.periods import event_time, in_period, interval_value, on_epi_days
-from footfall.operators.completion import along
-from footfall.operators.windows import first_date_with, series_max
+from footfall.functions.windows import first_date_with, over_series
+from footfall.operators.relational import derive
+from footfall.operators.reshape import along
 from footfall.plans.columns import CALENDAR, POLICY, STATE_DAY
+from footfall.runtime import spread
 
 POLICY_YEAR = 2020
 
@@ -37,52 +40,49 @@ SURGICAL_CODINGS = ("surgical", "surgical2")
 EpiDays = Sequence[tuple[int, int, int]]
 
 
-def epi_calendar(dated: DataFrame, holidays: EpiDays = HOLIDAYS) -> DataFrame:
-    """One row per distinct ``date``, with its week, holiday flag, aligned date and nearest month start."""
-    days = _with_calendar(dated.select("date").distinct(), holidays)
-    return days.select("date", *CALENDAR, nearest_month_start(F.col("date")).alias("month_start"))
+def epi_calendar(dates: DataFrame, holidays: EpiDays = HOLIDAYS) -> DataFrame:
+    """For each of the distinct ``dates``: its week, holiday flag, aligned date and nearest month start."""
+    return _with_calendar(dates, holidays).selectExpr("date", *CALENDAR, f"{nearest_month_start('date')} as month_start")
 
 
 def policy_periods(state_policies: DataFrame, states: DataFrame) -> DataFrame:
     """The policy sheet by ``state_fips``, with its hand-typed dates parsed. Unknown names are dropped."""
-    dates = [parse_month_first(F.col(name)).alias(name) for name in PERIOD_COLUMNS]
-    return state_policies.join(F.broadcast(states), "state_name").select("state_fips", *dates, "ban_intervals")
+    dates = (f"{parse_month_first(name)} as {name}" for name in PERIOD_COLUMNS)
+    return state_policies.join(F.broadcast(states), "state_name").selectExpr("state_fips", *dates, "ban_intervals")
 
 
-def policy_calendar(periods: DataFrame, dates: Column, holidays: EpiDays = HOLIDAYS) -> DataFrame:
-    """One row per state and date of the axis ``dates``, with policy flags and event times.
+def policy_calendar(periods: DataFrame, dates: DataFrame, holidays: EpiDays = HOLIDAYS) -> DataFrame:
+    """One row per state and each of the distinct ``dates``, with policy flags and event times.
 
     Orders exclude their end date. Surgical bans include theirs, and count only while the elective ban
     is in force. Event times are measured at ``cf_date``, so a day of an earlier year has the same
     event time as its counterpart in the policy year.
     """
-    day, aligned = F.col("date"), F.col("cf_date")
-    orders = {name: in_period(day, F.col(f"{order}_start"), F.col(f"{order}_end")) for name, order in ORDERS.items()}
-    surgical = {coding: F.col("elective_ban") * _surgical_ban(coding) for coding in SURGICAL_CODINGS}
-    flagged = (
-        along(periods, dates)
-        .withColumns(orders)
-        .withColumns({**surgical, "stay_at_home_ne": F.greatest("stay_at_home", "nonessential")})
-        .withColumn("closed_from", first_date_with("stay_at_home_ne", ["state_fips"]))
+    days = _with_calendar(along(spread(periods, "state_fips"), dates), holidays, "state_fips")
+    days = derive(days, **{name: in_period("date", f"{order}_start", f"{order}_end") for name, order in ORDERS.items()})
+    days = derive(
+        days,
+        stay_at_home_ne="greatest(stay_at_home, nonessential)",
+        **{coding: _surgical_ban(coding) for coding in SURGICAL_CODINGS},
     )
-    clocks = {
-        "relative_time_elective": event_time(aligned, F.col("elective_start"), F.col("elective_end")),
-        "relative_time_stayhome": event_time(aligned, F.col("closed_from")),
-    }
-    return _with_calendar(flagged, holidays, "state_fips").withColumns(clocks).select(*STATE_DAY, *CALENDAR, *POLICY)
+    days = derive(
+        days,
+        relative_time_elective=event_time("cf_date", "elective_start", "elective_end"),
+        relative_time_stayhome=event_time("cf_date", first_date_with("stay_at_home_ne", ["state_fips"])),
+    )
+    return days.selectExpr(*STATE_DAY, *CALENDAR, *POLICY)
 
 
-def _surgical_ban(coding: str) -> Column:
-    intervals = F.filter("ban_intervals", lambda interval: interval["coding"] == coding)
-    return interval_value(F.col("date"), intervals, "in_force")
+def _surgical_ban(coding: str) -> Sql:
+    in_force = interval_value("date", f"filter(ban_intervals, ban -> ban.coding = '{coding}')", "in_force")
+    return f"if(elective_ban = 1, {in_force}, 0)"
 
 
 def _with_calendar(days: DataFrame, holidays: EpiDays, *keys: str) -> DataFrame:
     """Add the calendar columns. ``cf_date`` is the latest date with the same week and weekday."""
-    return days.withColumns(epi_columns(F.col("date"))).withColumns(
-        {
-            "year20": flag(F.col("eyear") == POLICY_YEAR),
-            "holiday": on_epi_days(holidays),
-            "cf_date": series_max(F.col("date"), [*keys, "eweek", "dow"]),
-        }
+    return derive(
+        derive(days, **epi_columns("date")),
+        year20=flag(f"eyear = {POLICY_YEAR}"),
+        holiday=on_epi_days(holidays),
+        cf_date=over_series("max(date)", [*keys, "eweek", "dow"]),
     )

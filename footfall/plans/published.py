@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import sum_if
 from footfall.functions.dates import date_from_parts
 from footfall.functions.geocodes import COUNTY, STATE, is_in_states
-from footfall.functions.numeric import band, flag, or_zero
+from footfall.functions.literals import Sql, is_in, recode
+from footfall.functions.numeric import band, flag
 from footfall.functions.text import parse_count, parse_decimal, strip_footnotes
+from footfall.operators.relational import derive, derive_or_drop, summarize
 from footfall.runtime import materialize
 from footfall.sources.html import latest_table_cells
 
-# Codes of the labour statistics: the unemployment rate, and the area types with their code lengths.
+# Codes of the labour statistics: the unemployment rate, the months (M13 is the year's mean) and the area types.
 UNEMPLOYMENT_MEASURE = "03"
-AREA_TYPES = {"F": ("county", COUNTY), "A": ("state", STATE)}
+MONTH_PERIODS = tuple(f"M{month:02d}" for month in range(1, 13))
+AREA_LEVELS = {"F": "county", "A": "state"}
 
 # The annual report: the table numbers, and the table columns that add up to each count.
 ANNUAL_REPORT_URL = "https://reports.example/annual"
@@ -43,74 +49,60 @@ STANCES = ((-1, "Hostile"), (6, "Supportive"))
 
 def unemployment_rates(labor_series: DataFrame) -> DataFrame:
     """The monthly unemployment rate of each county and state; the largest of revised values."""
-    area_type, period = F.trim("area_type_code"), F.trim("period_code")
-    levels, codes = [], []
-    for type_code, (level, digits) in AREA_TYPES.items():
-        code = F.regexp_extract(F.trim("area_code"), f"(?s)^..([0-9]{{{digits}}})", 1)
-        levels.append(F.when(area_type == type_code, level))
-        codes.append(F.when(area_type == type_code, code))
-    month = date_from_parts(F.col("obs_year"), F.substring(period, 2, 2).try_cast("int"), F.lit(1))
-    is_monthly = period.isin([f"M{number:02d}" for number in range(1, 13)])
-    decoded = labor_series.where((F.trim("measure_code") == UNEMPLOYMENT_MEASURE) & is_monthly).select(
-        F.coalesce(*codes).alias("area_fips"),
-        month.alias("month_start"),
-        F.coalesce(*levels).alias("area_level"),
-        parse_decimal(F.col("obs_value").cast("string")).alias("rate"),
+    rows = labor_series.where(
+        f"""trim(measure_code) = '{UNEMPLOYMENT_MEASURE}'
+        and {is_in("trim(period_code)", MONTH_PERIODS)}
+        and {is_in("trim(area_type_code)", AREA_LEVELS)}"""
     )
-    area = F.col("area_fips")
-    return (
-        decoded.where((area != "") & is_in_states(area) & F.col("month_start").isNotNull())
-        .groupBy("area_fips", "month_start", "area_level")
-        .agg(F.max("rate").alias("unemployment_rate"))
+    rows = derive(rows, area_level=recode("trim(area_type_code)", AREA_LEVELS))
+    digits = recode("area_level", {"county": COUNTY, "state": STATE})
+    rows = derive(rows, area_fips=f"substr(trim(area_code), 3, {digits})")
+    month = "try_cast(substr(trim(period_code), 2) as int)"
+    rows = derive_or_drop(rows, "month_start", date_from_parts("obs_year", month, "1"))
+    return summarize(
+        rows.where(f"length(regexp_extract(area_fips, '^[0-9]*', 0)) = {digits} and {is_in_states('area_fips')}"),
+        ["area_fips", "month_start", "area_level"],
+        unemployment_rate=f"max({parse_decimal('string(obs_value)')})",
     )
 
 
 def official_counts(pages: DataFrame, states: DataFrame, url: str = ANNUAL_REPORT_URL) -> DataFrame:
     """Totals and counts by method from the latest annual report, for the areas in both its tables."""
-    cells = materialize(latest_table_cells(pages, url).where(F.col("table_no").isin(TOTALS_TABLE, METHODS_TABLE)))
-    unexplained = F.col("known") - F.col("surgical_count") - F.col("medical_count")
+    cells = materialize(latest_table_cells(pages, url).where(is_in("table_no", (TOTALS_TABLE, METHODS_TABLE))))
+    unexplained = "known - surgical_count - medical_count as unexplained"
     return (
         _area_counts(cells, TOTALS_TABLE, TOTALS_COLUMNS)
         .join(_area_counts(cells, METHODS_TABLE, METHODS_COLUMNS), "area")
-        .join(F.broadcast(states), F.col("area") == F.col("state_name"), "left")
-        .select("area", "state_fips", *TOTALS_COLUMNS, *METHODS_COLUMNS, unexplained.alias("unexplained"))
+        .join(F.broadcast(states), F.expr("area = state_name"), "left")
+        .selectExpr("area", "state_fips", *TOTALS_COLUMNS, *METHODS_COLUMNS, unexplained)
         .drop("known")
     )
 
 
 def state_strata(states: DataFrame, state_policies: DataFrame, pages: DataFrame, url: str = REFUSAL_URL) -> DataFrame:
     """Each state's refusal rule and policy stance. A state absent from the matrix has no such rule."""
-    is_marked = F.col("col_no").isin(*REFUSAL_COLUMNS) & (F.col("cell_text") != "")
-    refusals = (
-        _table_rows(latest_table_cells(pages, url), REFUSAL_TABLE, F.max(flag(is_marked)).alias("marked"))
-        .groupBy(F.col("label").alias("state_name"))
-        .agg(F.max("marked").alias("marked"))
-    )
-    score = F.col("stance_score")
+    is_marked = flag(f"{is_in('col_no', REFUSAL_COLUMNS)} and cell_text != ''")
+    matrix = _table_rows(latest_table_cells(pages, url), REFUSAL_TABLE, "state_name", marked=f"max({is_marked})")
     return (
-        states.where(is_in_states(F.col("state_fips")))
-        .join(state_policies.select("state_name", score), "state_name", "left")
-        .join(refusals, "state_name", "left")
-        .select(
+        states.where(is_in_states("state_fips"))
+        .join(summarize(state_policies, ["state_name"], score="max(stance_score)"), "state_name", "left")
+        .join(summarize(matrix, ["state_name"], marked="max(marked)"), "state_name", "left")
+        .selectExpr(
             "state_fips",
-            or_zero("marked").alias("may_refuse"),
-            band(score, STANCE_BANDS).alias("stance_band"),
-            band(score, STANCES).alias("stance"),
+            "coalesce(marked, 0) as may_refuse",
+            f"{band('score', STANCE_BANDS)} as stance_band",
+            f"{band('score', STANCES)} as stance",
         )
     )
 
 
-def _table_rows(cells: DataFrame, table_no: int, *measures: Column) -> DataFrame:
-    """One row per row of a table: its first cell as ``label``, and ``measures`` over its cells."""
-    label = F.max(F.when(F.col("col_no") == 1, F.col("cell_text"))).alias("label")
-    return cells.where(F.col("table_no") == table_no).groupBy("row_no").agg(label, *measures)
+def _table_rows(cells: DataFrame, table_no: int, label: str, **measures: Sql) -> DataFrame:
+    """One row per row of a table: its first cell under the name ``label``, and ``measures`` over its cells."""
+    first_cell = {label: "max(if(col_no = 1, cell_text, null))"}
+    return summarize(cells.where(f"table_no = {table_no}"), ["row_no"], **first_cell, **measures)
 
 
-def _area_counts(cells: DataFrame, table_no: int, columns: dict[str, tuple[int, ...]]) -> DataFrame:
-    count = parse_count(F.col("cell_text"))
-    sums = [
-        F.sum(F.when(F.col("col_no").isin(*numbers), count).otherwise(0)).alias(name)
-        for name, numbers in columns.items()
-    ]
-    rows = _table_rows(cells, table_no, *sums).where(F.col("label") != AREA_HEADING)
-    return rows.select(strip_footnotes(F.col("label")).alias("area"), *columns).where(F.col("area") != "")
+def _area_counts(cells: DataFrame, table_no: int, columns: Mapping[str, tuple[int, ...]]) -> DataFrame:
+    sums = {name: sum_if(is_in("col_no", numbers), parse_count("cell_text")) for name, numbers in columns.items()}
+    rows = _table_rows(cells, table_no, "label", **sums).where(f"label != '{AREA_HEADING}'")
+    return rows.selectExpr(f"{strip_footnotes('label')} as area", *columns).where("area != ''")

@@ -7,17 +7,18 @@ the feeds behind those columns are never read.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import epi_week_start, nearest_month_start
+from footfall.functions.literals import Sql, is_in, literal
 from footfall.functions.numeric import flag
-from footfall.operators.windows import keep_active, series_length, series_max, with_cohort_time
+from footfall.functions.windows import over_series
+from footfall.operators.cohorts import with_cohort_time
+from footfall.operators.relational import derive, derive_or_drop, summarize
 from footfall.plans.columns import (
     CALENDAR,
     COVARIATES,
@@ -56,23 +57,21 @@ class StudyWindow:
     last_week: int = 23
     working_days: tuple[int, int] = (2, 6)
 
-    def holds_date(self) -> Column:
+    def holds_date(self) -> Sql:
         """Whether ``date`` is in the window, as plain date ranges that Spark can push down to the scans."""
-        day = F.col("date")
         ranges = (
-            (day >= epi_week_start(year, self.first_week).isoformat())
-            & (day < epi_week_start(year, self.last_week + 1).isoformat())
+            f"date >= {literal(epi_week_start(year, self.first_week))}"
+            f" and date < {literal(epi_week_start(year, self.last_week + 1))}"
             for year in (self.base_year, self.policy_year)
         )
-        return reduce(operator.or_, ranges)
+        return f"({' or '.join(ranges)})"
 
-    def holds_working_day(self) -> Column:
-        """Whether ``date`` is a working day of the window."""
-        return self.holds_date() & F.dayofweek("date").between(*self.working_days)
+    def is_working_day(self) -> Sql:
+        return f"(dow between {self.working_days[0]} and {self.working_days[1]})"
 
-    def is_core_day(self) -> Column:
+    def is_core_day(self) -> Sql:
         """Whether a row of the window, by its ``eweek`` and ``dow``, lies on a day that the models use."""
-        return (F.col("eweek") <= self.last_core_week) & F.col("dow").between(*self.working_days)
+        return f"(eweek <= {self.last_core_week} and {self.is_working_day()})"
 
 
 WINDOW = StudyWindow()
@@ -80,18 +79,18 @@ WINDOW = StudyWindow()
 
 def imputed_weeks(site_panel: DataFrame, window: StudyWindow = WINDOW) -> DataFrame:
     """Per site and week of the window: whether it had no visits, and whether the site ever had none."""
-    weeks = _with_imputation(site_panel, window).where(F.col("weekly_visit_counts").isNotNull())
-    return weeks.select("placekey", "eyear", "eweek", *IMPUTATION, "n_days").distinct()
+    weeks = _with_imputation(site_panel, window).where("weekly_visit_counts is not null")
+    return weeks.selectExpr("placekey", "eyear", "eweek", *IMPUTATION, "n_days").distinct()
 
 
 def match_sites(
     site_panel: DataFrame, scale: DataFrame, strata: DataFrame, unemployment: DataFrame, window: StudyWindow = WINDOW
 ) -> DataFrame:
     """The window's working days of each site, where a weekly count and all covariates exist."""
-    rows = _with_imputation(site_panel, window).where(F.col("interpolated").isNotNull())
+    rows = _with_imputation(site_panel, window).where("interpolated is not null")
     rows = _with_unemployment(_rescaled(rows, scale, strata, VISIT_COUNTS), unemployment, "county_fips", window)
     site = ("state_fips", "county_fips", "pop", "surgical_site")
-    return rows.select(*SITE_DAY, *site, *VISITS, *CALENDAR, *POLICY, *RATES, "n_days", *IMPUTATION, *COVARIATES)
+    return rows.selectExpr(*SITE_DAY, *site, *VISITS, *CALENDAR, *POLICY, *RATES, "n_days", *IMPUTATION, *COVARIATES)
 
 
 def balance_sites(matched: DataFrame, window: StudyWindow = WINDOW) -> DataFrame:
@@ -101,32 +100,33 @@ def balance_sites(matched: DataFrame, window: StudyWindow = WINDOW) -> DataFrame
     """
     rows = materialize(matched)
     longest, core_states = _longest_series(rows, window)
-    is_balanced = F.col("n_days") == longest
-    flags = {"balanced": flag(is_balanced), "core": flag(is_balanced & window.is_core_day())}
-    return rows.where(F.col("state_fips").isin(core_states)).withColumns(flags)
+    return derive(
+        rows.where(is_in("state_fips", core_states)),
+        balanced=flag(f"n_days = {longest}"),
+        core=flag(f"n_days = {longest} and {window.is_core_day()}"),
+    )
 
 
 def match_states(
     state_panel: DataFrame, scale: DataFrame, strata: DataFrame, unemployment: DataFrame, window: StudyWindow = WINDOW
 ) -> DataFrame:
     """The window's days of each state, weekends included, where all covariates exist."""
-    rows = state_panel.where(window.holds_date()).withColumns(
-        {
-            "n_days": series_length(["state_fips"]),
-            "adj_weekly_visits": F.col("weekly_visit_counts") - F.col("visitors_dur_4h"),
-        }
+    rows = derive(
+        state_panel.where(window.holds_date()),
+        n_days=over_series("count(*)", ["state_fips"]),
+        adj_weekly_visits="weekly_visit_counts - visitors_dur_4h",
     )
     rows = _rescaled(rows, scale, strata, (*VISIT_COUNTS, *STATE_FLOWS))
     rows = _with_unemployment(rows, unemployment, "state_fips", window)
     measures = (*VISITS, *STATE_FLOWS, "adj_weekly_visits")
-    return rows.select(*STATE_DAY, "pop", *measures, *CALENDAR, *POLICY, *RATES, "n_days", *COVARIATES)
+    return rows.selectExpr(*STATE_DAY, "pop", *measures, *CALENDAR, *POLICY, *RATES, "n_days", *COVARIATES)
 
 
 def balance_states(matched: DataFrame, window: StudyWindow = WINDOW) -> DataFrame:
     """Flag the model rows of the states with the most days as ``core``."""
     rows = materialize(matched)
     longest, _ = _longest_series(rows, window)
-    return rows.withColumn("core", flag((F.col("n_days") == longest) & window.is_core_day()))
+    return derive(rows, core=flag(f"n_days = {longest} and {window.is_core_day()}"))
 
 
 def origin_sample(
@@ -134,16 +134,16 @@ def origin_sample(
 ) -> DataFrame:
     """The window's weeks of the site and home county pairs that had a visitor in it."""
     pair = ["placekey", "home_county_fips"]
-    devices = county_devices.withColumnRenamed("county_fips", "home_county_fips")
-    rows = keep_active(origin_panel.where(window.holds_date()), pair, "visitor_count")
-    rows = _with_unemployment(rows.join(devices, ["home_county_fips", "date"]), unemployment, "home_county_fips", window)
+    rows = derive(origin_panel.where(window.holds_date()), peak=over_series("max(visitor_count)", pair)).where("peak > 0")
+    rows = rows.join(county_devices.withColumnRenamed("county_fips", "home_county_fips"), ["home_county_fips", "date"])
+    rows = _with_unemployment(rows, unemployment, "home_county_fips", window)
     covariates = ("number_devices_residing", "month_start", "unemployment_rate")
-    return rows.select(*pair, "date", "state_fips", "visitor_count", "pop", *RATES, *CALENDAR, *POLICY, *covariates)
+    return rows.selectExpr(*pair, "date", "state_fips", "visitor_count", "pop", *RATES, *CALENDAR, *POLICY, *covariates)
 
 
 def core_rows(sample: DataFrame) -> DataFrame:
     """The rows that the models start from."""
-    return sample.where(F.col("core") == 1)
+    return sample.where("core = 1")
 
 
 def with_cohorts(core: DataFrame, unit: str, window: StudyWindow = WINDOW) -> DataFrame:
@@ -154,33 +154,32 @@ def with_cohorts(core: DataFrame, unit: str, window: StudyWindow = WINDOW) -> Da
 
 def _with_imputation(site_panel: DataFrame, window: StudyWindow) -> DataFrame:
     """Working days of the window with ``n_days`` and the flags. A true zero counts as a filled one."""
-    is_zero = (F.col("weekly_visit_counts") <= 0).cast("int")
-    return (
-        site_panel.where(window.holds_working_day())
-        .withColumns({"n_days": series_length(["placekey"]), "max_interpolated": series_max(is_zero, ["placekey"])})
-        .withColumn("interpolated", series_max(is_zero, ["placekey", "eyear", "eweek"]))
+    had_no_visits = "max(int(weekly_visit_counts <= 0))"
+    return derive(
+        site_panel.where(f"{window.holds_date()} and {window.is_working_day()}"),
+        n_days=over_series("count(*)", ["placekey"]),
+        max_interpolated=over_series(had_no_visits, ["placekey"]),
+        interpolated=over_series(had_no_visits, ["placekey", "eyear", "eweek"]),
     )
 
 
 def _rescaled(rows: DataFrame, scale: DataFrame, strata: DataFrame, counts: Sequence[str]) -> DataFrame:
-    state_days = scale.select(*STATE_DAY, "rescale", "total_visits").join(F.broadcast(strata), "state_fips")
-    rows = rows.join(F.broadcast(state_days), STATE_DAY)
-    return rows.withColumns({name: F.col(name) * F.col("rescale") for name in counts})
+    state_days = scale.selectExpr(*STATE_DAY, "rescale", "total_visits").join(F.broadcast(strata), "state_fips")
+    return derive(rows.join(F.broadcast(state_days), STATE_DAY), **{name: f"{name} * rescale" for name in counts})
 
 
 def _with_unemployment(rows: DataFrame, unemployment: DataFrame, area: str, window: StudyWindow) -> DataFrame:
     """Attach the area's rate for the nearest month start. Rows without one are dropped."""
     # Limited to the window's months, the table is bounded by the 57,000 possible area codes.
-    first = epi_week_start(window.base_year, window.first_week).replace(day=1).isoformat()
-    last = F.add_months(F.lit(epi_week_start(window.policy_year, window.last_week + 1).isoformat()), 1)
-    rates = unemployment.where(F.col("month_start").between(first, last)).withColumnRenamed("area_fips", area)
-    months = rows.withColumn("month_start", nearest_month_start(F.col("date")))
-    return months.join(F.broadcast(rates), [area, "month_start"])
+    first = nearest_month_start(literal(epi_week_start(window.base_year, window.first_week)))
+    last = nearest_month_start(literal(epi_week_start(window.policy_year, window.last_week + 1)))
+    rates = unemployment.where(f"month_start between {first} and {last}").withColumnRenamed("area_fips", area)
+    return derive_or_drop(rows, "month_start", nearest_month_start("date")).join(F.broadcast(rates), [area, "month_start"])
 
 
 def _longest_series(rows: DataFrame, window: StudyWindow) -> tuple[int, list[str]]:
     """The largest ``n_days``, and the states where it occurs on a core day. Collects a row per state."""
-    days = F.col("n_days")
-    states = rows.groupBy("state_fips").agg(F.max(days), F.max(F.when(window.is_core_day(), days))).collect()
-    longest = max((most for _, most, _ in states), default=0)
-    return longest, [state for state, _, most_in_core in states if most_in_core == longest]
+    in_core = f"max(if({window.is_core_day()}, n_days, null))"
+    states = summarize(rows, ["state_fips"], most="max(n_days)", most_in_core=in_core).collect()
+    longest = max((state.most for state in states), default=0)
+    return longest, sorted(state.state_fips for state in states if state.most_in_core == longest)

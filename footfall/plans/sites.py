@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.numeric import flag
+from footfall.functions.literals import is_in
+from footfall.operators.relational import summarize
 from footfall.operators.spatial import with_containing_shapes
 
 # Industry codes of physicians' offices, family planning centres and specialty hospitals.
@@ -18,8 +19,8 @@ EXCLUDED_FACILITIES = ("Quillon Annex", "Marrowby's Pavilion", "Ostrel Health: W
 
 
 def states(counties: DataFrame) -> DataFrame:
-    """One row per state or territory: ``state_fips``, ``postal`` and ``state_name``."""
-    return counties.select(F.col("state_code").alias("state_fips"), "postal", "state_name").distinct()
+    """One row per state or territory: ``state_fips``, the postal ``region_code`` and ``state_name``."""
+    return counties.selectExpr("state_code as state_fips", "postal as region_code", "state_name").distinct()
 
 
 def roster(
@@ -29,29 +30,26 @@ def roster(
     excluded: Sequence[str] = EXCLUDED_FACILITIES,
 ) -> DataFrame:
     """One row per eligible site. Of conflicting rows, any yes wins, as do the smallest codes."""
-    name = F.col("facility_name")
     eligible = facilities.where(
-        F.col("placekey").isNotNull()
-        & F.col("naics_code").isin(*industries)
-        & F.col("provides_service").startswith("Provides")
-        & (name.isNull() | ~name.isin(*excluded))
+        f"""placekey is not null
+        and {is_in("naics_code", industries)}
+        and startswith(provides_service, 'Provides')
+        and (facility_name is null or not {is_in("facility_name", excluded)})"""
     )
-    return (
-        eligible.join(F.broadcast(states), F.col("region_code") == F.col("postal"))
-        .groupBy("placekey")
-        .agg(
-            F.min("state_fips").alias("state_fips"),
-            F.min_by("postal", "state_fips").alias("region_code"),
-            F.min("naics_code").alias("naics_code"),
-            F.max(flag(F.col("offers_medication").contains("Yes"))).alias("medication_site"),
-            F.max(flag(F.col("offers_surgical").contains("Yes"))).alias("surgical_site"),
-        )
+    return summarize(
+        eligible.join(F.broadcast(states), "region_code"),
+        ["placekey"],
+        state_fips="min(state_fips)",
+        region_code="min_by(region_code, state_fips)",
+        naics_code="min(naics_code)",
+        medication_site="max(if(contains(offers_medication, 'Yes'), 1, 0))",
+        surgical_site="max(if(contains(offers_surgical, 'Yes'), 1, 0))",
     )
 
 
 def place_counties(places: DataFrame, counties: DataFrame) -> DataFrame:
     """A row per place and county that holds it: several on a border, one with a null county if none."""
-    return _with_counties(places, counties).select("placekey", F.explode_outer("counties").alias("county_fips"))
+    return _with_counties(places, counties).selectExpr("placekey", "explode_outer(counties) as county_fips")
 
 
 def located_sites(roster: DataFrame, places: DataFrame, counties: DataFrame, population: DataFrame) -> DataFrame:
@@ -61,10 +59,10 @@ def located_sites(roster: DataFrame, places: DataFrame, counties: DataFrame, pop
     no such county is dropped.
     """
     population = F.broadcast(population.select("county_fips", "pop"))
-    populated = counties.join(population, F.col("geoid") == F.col("county_fips"), "left_semi")
+    populated = counties.join(population, F.expr("geoid = county_fips"), "left_semi")
     located = _with_counties(places.join(roster, "placekey"), populated)
-    smallest = F.explode(F.slice("counties", 1, 1)).alias("county_fips")
-    return located.select(*roster.columns, smallest).join(population, "county_fips")
+    smallest = located.selectExpr(*roster.columns, "explode(slice(counties, 1, 1)) as county_fips")
+    return smallest.join(population, "county_fips")
 
 
 def _with_counties(places: DataFrame, counties: DataFrame) -> DataFrame:

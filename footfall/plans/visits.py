@@ -1,16 +1,17 @@
 """Gap-free daily and weekly series for each site.
 
 The vendor sends no row for a period without visits, so a gap inside a site's span means zero. A date
-that no site has is a gap in the feed itself and stays absent.
+that no site has is a gap in the feed itself and stays absent. Of restated values the largest counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from footfall.functions.literals import Sql, named
 from footfall.functions.numeric import or_zero, row_sum
-from footfall.operators.completion import fill_gaps
+from footfall.operators.relational import derive
+from footfall.operators.series import day_value, mark_dates, pack_days, pack_periods, period_dates, period_value, unfold
 from footfall.plans.columns import SITE_DAY, WEEKLY_COUNTS, WEEKLY_MEDIANS
 from footfall.plans.extracts import WEEKLY_MEASURES
 
@@ -24,36 +25,48 @@ WEEKLY_COUNT_PARTS = {
 }
 
 
-def daily_filled(daily_visits: DataFrame) -> DataFrame:
-    """``visitors`` per site and day: the largest value delivered, or 0 in a gap."""
-    visitors = or_zero(F.max("visitors")).alias("visitors")
-    return fill_gaps(daily_visits.select(*SITE_DAY, "visitors"), ["placekey"], [visitors])
+def daily_series(daily_runs: DataFrame) -> DataFrame:
+    """One row per site with its series ``daily`` of visitors."""
+    return pack_days(daily_runs, "placekey", "daily")
+
+
+def daily_filled(series: DataFrame, dates: DataFrame) -> DataFrame:
+    """Unfold rows with a series ``daily`` into one per ``date``, with its ``visitors`` or 0."""
+    return derive(unfold(series, "daily", dates), visitors=or_zero(day_value("daily"))).drop("daily")
 
 
 def weekly_filled(weekly_stats: DataFrame) -> DataFrame:
-    """Each measure's largest value per site and week. Without one it is 0, but distance stays null."""
-    measures = [
-        (F.max(name) if name == "distance_from_home" else or_zero(F.max(name))).alias(name) for name in WEEKLY_MEASURES
-    ]
-    return fill_gaps(weekly_stats, ["placekey"], measures)
+    """The feed's own measures for every week of each site's span."""
+    series = pack_periods(weekly_stats, "placekey", "weekly", {name: f"max({name})" for name in WEEKLY_MEASURES})
+    measures = {name: _weekly_value(name) for name in WEEKLY_MEASURES}
+    return unfold(series, "weekly", period_dates(series, "weekly")).selectExpr(*SITE_DAY, *named(measures))
+
 
+def weekly_series(weekly_stats: DataFrame, only: Sql = "true") -> DataFrame:
+    """One row per site with its series ``weekly`` of the panels' measures, ``only`` for some dates."""
+    counts = {name: row_sum(or_zero(f"max({part})") for part in parts) for name, parts in WEEKLY_COUNT_PARTS.items()}
+    medians = {name: f"max({name})" for name in WEEKLY_MEDIANS}
+    return pack_periods(weekly_stats, "placekey", "weekly", counts | medians, only)
 
-def with_weekly_measures(days: DataFrame, weeks: DataFrame, week_dates: Column) -> DataFrame:
-    """Put the measures of the filled ``weeks`` on the site-days that start a week; other days get nulls.
 
-    A site without a weekly row on such a day gets zero counts, and neither distance nor dwell.
+def with_weekly_measures(days: DataFrame, week_dates: DataFrame) -> DataFrame:
+    """Put the measures of the series ``weekly`` on the days that start a week; other days get nulls.
+
+    Outside the span of its weekly series a site gets zero counts, and neither distance nor dwell.
     """
-    counts = [row_sum(map(F.col, parts)).alias(name) for name, parts in WEEKLY_COUNT_PARTS.items()]
-    folded = weeks.select(*SITE_DAY, *counts, *WEEKLY_MEDIANS)
-    return (
-        days.join(folded.hint("shuffle_hash"), SITE_DAY, "left")
-        .withColumn("_starts_week", F.array_contains(week_dates, F.col("date")))
-        .withColumns({name: F.when(F.col("_starts_week"), or_zero(name)) for name in WEEKLY_COUNTS})
-        .drop("_starts_week")
-    )
+    counts = {name: or_zero(period_value("weekly", name)) for name in WEEKLY_COUNTS}
+    medians = {name: _weekly_value(name) for name in WEEKLY_MEDIANS}
+    measures = {name: f"if(starts_week, {value}, null)" for name, value in (counts | medians).items()}
+    return derive(mark_dates(days, week_dates, "starts_week"), **measures).drop("weekly")
 
 
-def site_weeks(days: DataFrame, weeks: DataFrame, week_dates: Column) -> DataFrame:
+def site_weeks(daily: DataFrame, dates: DataFrame, weekly: DataFrame) -> DataFrame:
     """Weekly measures for just those weeks whose first day the site's daily series covers."""
-    week_starts = days.select(*SITE_DAY).where(F.array_contains(week_dates, F.col("date")))
-    return with_weekly_measures(week_starts, weeks, week_dates)
+    days = unfold(daily.join(weekly.hint("merge"), "placekey", "left"), "daily", dates)
+    weeks = with_weekly_measures(days, period_dates(weekly, "weekly")).where("starts_week")
+    return weeks.selectExpr(*SITE_DAY, *WEEKLY_COUNTS, *WEEKLY_MEDIANS)
+
+
+def _weekly_value(measure: str) -> Sql:
+    """A week without visitors has no travel distance; its other measures are 0."""
+    return period_value("weekly", measure, gap="null" if measure == "distance_from_home" else "0")

@@ -33,13 +33,12 @@ def case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative, new and seven-day average cases per 100,000 residents, for counties and states."""
-    wide = InputTables(spark, data_dir)["county_cases"]
-    return cases.county_rates(wide).unionByName(cases.state_rates(wide))
+    return cases.case_rates(InputTables(spark, data_dir)["county_cases"])
 
 
 def epi_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observed date's epidemiological week, holiday flag, aligned date and nearest month start."""
-    return policy.epi_calendar(Study(spark, data_dir).daily_visits)
+    return policy.epi_calendar(Study(spark, data_dir).dates)
 
 
 def policy_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,42 +12,42 @@ _CLASS_INPUTS = ("date", "eyear", *descriptives.CLASS_FLAGS)
 
 def balanced_site_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sites of each state enter the study, are fully observed, and were never imputed."""
-    study = Study(spark, data_dir)
+    study = Study.of_window(spark, data_dir)
     sample = study.site_sample(["placekey", "max_interpolated"])
     return descriptives.balanced_site_counts(sample, study.state_population)
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, standard deviation and range of each covariate in the balanced site sample."""
-    return descriptives.summary_statistics(Study(spark, data_dir).site_sample(descriptives.SUMMARY_VARIABLES))
+    return descriptives.summary_statistics(Study.of_window(spark, data_dir).site_sample(descriptives.SUMMARY_VARIABLES))
 
 
 def trend_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed gap in mean daily visits between 2020 and 2019, per class of state policy."""
-    return descriptives.trend_difference(Study(spark, data_dir).site_sample([*_CLASS_INPUTS, "cf_date", "visitors"]))
+    return descriptives.trend_difference(Study.of_window(spark, data_dir).site_sample([*_CLASS_INPUTS, "cf_date", "visitors"]))
 
 
 def class_case_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population-weighted case rates in the sites' counties, per class of state policy and day."""
-    sample = Study(spark, data_dir).site_sample([*_CLASS_INPUTS, "pop", *descriptives.CLASS_RATES])
+    sample = Study.of_window(spark, data_dir).site_sample([*_CLASS_INPUTS, "pop", *descriptives.CLASS_RATES])
     return descriptives.class_case_rates(sample)
 
 
 def site_exposure_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's coordinates and the strongest ban that it was under in spring 2020."""
-    study = Study(spark, data_dir)
+    study = Study.of_window(spark, data_dir)
     return descriptives.site_exposure_map(_site_classes(study), study.tables["places"])
 
 
 def state_exposure_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policy classes found at each state's sites, with four states set by hand."""
-    study = Study(spark, data_dir)
+    study = Study.of_window(spark, data_dir)
     return descriptives.state_exposure_map(_site_classes(study), study.states)
 
 
 def outcome_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Densities of daily visits, weekly visits and weekly visitors in each year."""
-    sample = Study(spark, data_dir).site_sample(["eyear", *descriptives.HISTOGRAM_OUTCOMES])
+    sample = Study.of_window(spark, data_dir).site_sample(["eyear", *descriptives.HISTOGRAM_OUTCOMES])
     return descriptives.outcome_histograms(sample)
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import datasets
-from footfall.plans import flows, panels
-from footfall.plans.columns import SITE_DAY
+from footfall.plans import flows, panels, visits
+from footfall.plans.columns import SITE_DAY, SITE_FLOWS
 from footfall.queries.output import stored_as
 from footfall.runtime import materialize
 from footfall.study import Study
@@ -14,17 +14,19 @@ from footfall.study import Study
 
 def daily_visits_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily visitors, with zeros in the gaps between its first and last day."""
-    return Study(spark, data_dir).daily_filled
+    study = Study(spark, data_dir)
+    return visits.daily_filled(study.daily_series, study.dates).select(*SITE_DAY, "visitors")
 
 
 def weekly_stats_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's weekly measures, with the gaps between its first and last week filled."""
-    return Study(spark, data_dir).weekly_filled
+    return visits.weekly_filled(Study(spark, data_dir).weekly_stats)
 
 
 def site_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly measures for the weeks that each site's daily series covers, with three dwell buckets."""
-    return Study(spark, data_dir).site_weeks
+    study = Study(spark, data_dir)
+    return visits.site_weeks(study.daily_series, study.dates, study.weekly_series)
 
 
 def capped_county_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def state_flow_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_flow_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible site's weekly visitors from its own state and from other states."""
     study = Study(spark, data_dir)
-    return study.flow_split.join(study.site_weeks.hint("shuffle_hash"), SITE_DAY, "left_semi")
+    return study.days_of(study.roster_lookup).where("in_state is not null").select(*SITE_DAY, *SITE_FLOWS)
 
 
 def state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,9 @@ def site_day_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def state_day_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The site panel rolled up to states, with cross-border flows."""
-    return stored_as(datasets.STATE_PANEL, materialize(Study(spark, data_dir).state_day_panel), output_dir)
+    study = Study(spark, data_dir)
+    study.store("origin_state_flows")
+    return stored_as(datasets.STATE_PANEL, materialize(study.state_day_panel), output_dir)
 
 
 def origin_week_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

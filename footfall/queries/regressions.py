@@ -18,7 +18,7 @@ from footfall.study import Study
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that Poisson and probit fits can use, once groups without a finite effect are dropped."""
-    return estimates.model_rows(Study(spark, data_dir).sample_for([estimates.SCREENED]))
+    return estimates.model_rows(Study.of_window(spark, data_dir).sample_for([estimates.SCREENED]))
 
 
 def poisson_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def percent_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poisson_fitted_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fit's expected visits for every site-day, with the bans and without them."""
-    return estimates.fitted_visits(Study(spark, data_dir).sample_for([models.DAILY_VISITS]))
+    return estimates.fitted_visits(Study.of_window(spark, data_dir).sample_for([models.DAILY_VISITS]))
 
 
 def poisson_control_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +48,12 @@ def poisson_control_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and goodness of fit of the ten daily-visit models."""
-    return estimates.statistics(spark, models.CONTROL_GRID, Study(spark, data_dir).fit(models.CONTROL_GRID))
+    return estimates.statistics(spark, models.CONTROL_GRID, Study.of_window(spark, data_dir).fit(models.CONTROL_GRID))
 
 
 def wald_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each daily-visit model, the joint test that the year and unemployment terms are zero."""
-    return estimates.year_gap_tests(spark, models.CONTROL_GRID, Study(spark, data_dir).fit(models.CONTROL_GRID))
+    return estimates.year_gap_tests(spark, models.CONTROL_GRID, Study.of_window(spark, data_dir).fit(models.CONTROL_GRID))
 
 
 def poisson_by_site_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +113,12 @@ def loglinear_state_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_cohort_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elective ban's effect per start cohort and relative period, against never-treated sites."""
-    return estimates.cohort_effects(spark, models.SITE_COHORTS, Study(spark, data_dir).fit(models.SITE_COHORTS))
+    return estimates.cohort_effects(spark, models.SITE_COHORTS, Study.of_window(spark, data_dir).fit(models.SITE_COHORTS))
 
 
 def state_cohort_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elective ban's effect per start cohort and relative week, against never-treated states."""
-    return estimates.cohort_effects(spark, models.STATE_COHORTS, Study(spark, data_dir).fit(models.STATE_COHORTS))
+    return estimates.cohort_effects(spark, models.STATE_COHORTS, Study.of_window(spark, data_dir).fit(models.STATE_COHORTS))
 
 
 def site_average_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,19 +134,19 @@ def state_average_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline table: five daily-visit models side by side, as text cells."""
     (suite,) = report.suites_shown([report.DAILY_VISITS])
-    table = report.regression_tables(spark, {suite.name: Study(spark, data_dir).fit(suite)}, [report.DAILY_VISITS])
+    table = report.regression_tables(spark, {suite.name: Study.of_window(spark, data_dir).fit(suite)}, [report.DAILY_VISITS])
     return table.where(F.col("kind") != "heading").drop("table_no", "title")
 
 
 def report_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All sixteen regression tables of the report, as text cells."""
-    study, suites = Study(spark, data_dir), report.suites_shown()
+    study, suites = Study.of_window(spark, data_dir), report.suites_shown()
     sites, states, comparison = run_concurrently(
         spark,
         [
             partial(study.site_sample, models.columns_read(suites)),
             partial(study.state_sample, models.columns_read(suites)),
-            lambda: materialize(study.benchmark_comparison),
+            lambda: materialize(Study(spark, data_dir).benchmark_comparison),
         ],
     )
     tables = report.regression_tables(spark, fit_all(sites, states, comparison, suites))
@@ -154,9 +154,9 @@ def report_tables(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def _coefficients(spark: SparkSession, data_dir: str, suite: models.Suite) -> DataFrame:
-    return estimates.coefficients(spark, suite, Study(spark, data_dir).fit(suite))
+    return estimates.coefficients(spark, suite, Study.of_window(spark, data_dir).fit(suite))
 
 
 def _only_fit(spark: SparkSession, data_dir: str, suite: models.Suite) -> Fit:
-    (fit,) = Study(spark, data_dir).fit(suite).values()
+    (fit,) = Study.of_window(spark, data_dir).fit(suite).values()
     return fit

@@ -11,31 +11,31 @@ from footfall.study import Study
 
 def imputed_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's weeks in the study window, flagged if they had no visits."""
-    return samples.imputed_weeks(Study(spark, data_dir).site_day_panel)
+    return samples.imputed_weeks(Study.of_window(spark, data_dir).site_day_panel)
 
 
 def site_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site-days of the study window, rescaled to the population, with covariates and balance flags."""
-    return Study(spark, data_dir).site_sample()
+    return Study.of_window(spark, data_dir).site_sample()
 
 
 def state_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """State-days of the study window, rescaled to the population, with covariates and a core flag."""
-    return Study(spark, data_dir).state_sample()
+    return Study.of_window(spark, data_dir).state_sample()
 
 
 def origin_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks of the study window for the site and home county pairs that had visitors."""
-    return Study(spark, data_dir).origin_sample()
+    return Study.of_window(spark, data_dir).origin_sample()
 
 
 def site_cohort_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's treatment cohort and relative time, up to the end of either ban."""
-    core = samples.core_rows(Study(spark, data_dir).site_sample(["placekey", *samples.COHORT_INPUTS]))
+    core = samples.core_rows(Study.of_window(spark, data_dir).site_sample(["placekey", *samples.COHORT_INPUTS]))
     return samples.with_cohorts(core, "placekey").where("before_repeal").select(*SITE_DAY, "state_fips", *COHORTS)
 
 
 def state_cohort_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's treatment cohort and relative time, up to the end of either ban."""
-    core = samples.core_rows(Study(spark, data_dir).state_sample(samples.COHORT_INPUTS))
+    core = samples.core_rows(Study.of_window(spark, data_dir).state_sample(samples.COHORT_INPUTS))
     return samples.with_cohorts(core, "state_fips").where("before_repeal").select(*STATE_DAY, *COHORTS)

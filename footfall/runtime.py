@@ -5,8 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -51,6 +52,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors within a ``with`` block. Lost partitions are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as coefficients, as a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)
@@ -62,11 +72,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over the whole cluster before a step that costs far more than their size suggests.
 
     The partition count is explicit, because adaptive execution would merge partitions by their
-    small size and leave the costly step to a few tasks.
+    small size and leave the costly step to a few tasks. It is ``spark.sql.shuffle.partitions`` where
+    that is set, and at least the number of cores.
     """
     spark = df.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(partitions, *keys)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
+    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

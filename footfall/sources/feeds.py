@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.text import parse_decimal, strip_padding
+from footfall.operators.relational import derive
 from footfall.sources import schemas
 from footfall.sources.delimited import files_containing, read_by_name
 from footfall.sources.files import Folder
@@ -91,7 +91,5 @@ def read_labor_files(spark: SparkSession, folder: str) -> DataFrame:
     names = StructType.fromDDL(schemas.LABOR_SERIES).names
     files = files_containing(spark, folder, [".tsv"])
     padded = read_by_name(spark, folder, files, schemas.typed(names, "string"), separator="\t")
-    cells = padded.select(*(strip_padding(F.col(name)).alias(name) for name in names))
-    return cells.withColumns(
-        {"obs_year": F.col("obs_year").try_cast("int"), "obs_value": parse_decimal(F.col("obs_value"))}
-    )
+    cells = padded.selectExpr(*(f"{strip_padding(name)} as {name}" for name in names))
+    return derive(cells, obs_year="try_cast(obs_year as int)", obs_value=parse_decimal("obs_value"))

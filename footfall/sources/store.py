@@ -12,16 +12,20 @@ import hashlib
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from footfall.functions.literals import Sql
+from footfall.operators.relational import summarize
 from footfall.runtime import local_frame
 from footfall.sources.delimited import read_csv, write_csv
 from footfall.sources.files import Folder
 
 COMPLETE = "_COMPLETE"
 
+# A row's partition in a monthly table: the number yyyyMM.
+MONTH = "(year(date) * 100 + month(date))"
+
 
 def fingerprint(inputs: Iterable[str]) -> str:
     """A short tag that stands for a list of input signatures."""
@@ -71,7 +75,7 @@ class CsvDataset:
 
     def write(self, df: DataFrame, folder: str, tag: str = "run") -> None:
         """Replace the dataset in ``folder`` by ``df``."""
-        rows = df.select(StructType.fromDDL(self.schema).names)
+        rows = df.selectExpr(StructType.fromDDL(self.schema).names)
         self._versions(df.sparkSession, folder).add(tag, lambda path: write_csv(rows, path, self.compression))
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +101,11 @@ class CsvDataset:
         return Versions(spark, f"{folder}/{self.name}")
 
 
+def months_of(df: DataFrame) -> list[int]:
+    """The partitions of a :class:`MonthlyTable` into which the rows of ``df`` fall."""
+    return sorted(month for (month,) in df.selectExpr(MONTH).distinct().collect())
+
+
 class MonthlyTable:
     """A Parquet table partitioned by the month of its ``date``, in which a write replaces whole months.
 
@@ -106,16 +115,6 @@ class MonthlyTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._schema, self._versions = spark, schema, Versions(spark, path)
 
-    @staticmethod
-    def month() -> Column:
-        """A row's partition: its year and month as the number yyyyMM."""
-        return F.year("date") * 100 + F.month("date")
-
-    @classmethod
-    def months_of(cls, df: DataFrame) -> list[int]:
-        """The partitions that the rows of ``df`` fall into."""
-        return sorted(month for (month,) in df.select(cls.month()).distinct().collect())
-
     def months(self) -> list[int]:
         return sorted(self._current())
 
@@ -131,17 +130,19 @@ class MonthlyTable:
 
     def replace_months(self, df: DataFrame, tag: str) -> None:
         """In one step, make ``df`` the content of every month in which it has rows."""
-        rows = df.select(*StructType.fromDDL(self._schema).names, self.month().alias("month"))
-        # Rebalancing gathers each month into few files, and splits a month that is too large for one task.
-        self._versions.add(tag, rows.hint("rebalance", "month").write.partitionBy("month").parquet)
+        rows = df.selectExpr(*StructType.fromDDL(self._schema).names, f"{MONTH} as month")
+        self._versions.add(tag, rows.write.partitionBy("month").parquet)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], merged: Sequence[Column], tag: str, months: list[int]) -> None:
-        """Merge ``changes``, which lie in ``months``, into the table by aggregating with the stored rows.
+    def upsert(self, changes: DataFrame, keys: Sequence[str], tag: str, **merged: Sql) -> list[int]:
+        """Aggregate ``changes`` with the stored rows of the same ``keys``. Returns the months touched.
 
         A ``tag`` is applied once: repeating the call, as a restarted stream does, changes nothing.
         """
+        months = months_of(changes)
         if months and not self.has_applied(tag):
-            self.replace_months(self.read(months).unionByName(changes).groupBy(*keys).agg(*merged), tag)
+            rows = self.read(months).unionByName(changes.select(*keys, *merged))
+            self.replace_months(summarize(rows, keys, **merged), tag)
+        return months
 
     def superseded(self) -> list[str]:
         return self._versions.superseded(in_use=set(self._current().values()))

@@ -29,14 +29,6 @@ def apply_batches(
     that applies each tag once neither loses nor double-counts a row. Without an ``interval`` such as
     ``"1 hour"``, the stream stops when it has caught up.
     """
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, f"batch{batch_id}")
-        finally:
-            batch.unpersist()
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_cached).option("checkpointLocation", f"{path}/_checkpoint")
-    return writer.trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, f"batch{batch_id}"))
+    return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()

@@ -2,55 +2,54 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.geocodes import STATE, is_domestic, parent_code
-from footfall.functions.numeric import flag, or_zero
+from footfall.operators.relational import derive, summarize
 from footfall.plans import devices, extracts
-from footfall.plans.flows import capped_county_flows
-from footfall.runtime import run_concurrently
+from footfall.plans.flows import capped_county_flows, domestic_flows
+from footfall.runtime import cached, run_concurrently
 from footfall.sources.store import MonthlyTable
 from footfall.streaming.deliveries import apply_batches
 
 _MATRIX_KEYS = ("date", "origin_state", "site_state")
-_MATRIX_COUNTS = ("visitor_count", "flow_rows", "null_rows")
+_MATRIX = "date date, origin_state string, site_state string, visitor_count bigint, flow_rows bigint, null_rows bigint"
+
 _FLOW_KEYS = ("placekey", "origin_census_tract", "date", "visitor_count")
+_FLOWS = "placekey string, origin_census_tract string, date date, visitor_count bigint, copies bigint"
 _DEVICE_KEYS = ("census_tract", "date")
+_DEVICES = "census_tract string, date date, number_devices_residing bigint"
+_COUNTY_FLOWS = "placekey string, county_fips string, date date, visitor_count bigint"
 
 
 def state_matrix_table(spark: SparkSession, path: str) -> MonthlyTable:
     """Per week, home state and site state: visitors, flow rows, and flow rows without a count."""
-    keys = "date date, origin_state string, site_state string"
-    return MonthlyTable(spark, path, f"{keys}, visitor_count bigint, flow_rows bigint, null_rows bigint")
+    return MonthlyTable(spark, path, _MATRIX)
 
 
 def follow_state_matrix(flows: DataFrame, roster: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Start, or resume, adding a stream of the flow feed to :func:`state_matrix_table`."""
-    tract, count = F.col("origin_census_tract"), F.col("visitor_count")
-    sites = roster.select("placekey", F.col("state_fips").alias("site_state"))
-    rows = extracts.tract_visits(flows, sites).where(is_domestic(tract)).join(sites, "placekey")
-    cells = rows.select(
-        "date",
-        parent_code(tract, STATE).alias("origin_state"),
-        "site_state",
-        or_zero(count).alias("visitor_count"),
-        F.lit(1).alias("flow_rows"),
-        flag(count.isNull()).alias("null_rows"),
-    )
+    sites = roster.selectExpr("placekey", "state_fips as site_state")
+    rows = domestic_flows(extracts.tract_visits(flows, sites)).join(sites, "placekey")
+    counts = {
+        "visitor_count": "coalesce(sum(visitor_count), 0)",
+        "flow_rows": "count(*)",
+        "null_rows": "count_if(visitor_count is null)",
+    }
 
     def add(batch: DataFrame, tag: str) -> None:
         table = state_matrix_table(batch.sparkSession, path)
-        sums = [F.sum(name).alias(name) for name in _MATRIX_COUNTS]
-        table.upsert(batch, _MATRIX_KEYS, sums, tag, table.months_of(batch))
+        with cached(summarize(batch, _MATRIX_KEYS, **counts)) as cells:
+            table.upsert(cells, _MATRIX_KEYS, tag, **{name: f"sum({name})" for name in counts})
 
-    return apply_batches(cells, path, add, interval)
+    return apply_batches(rows.select(*_MATRIX_KEYS, "visitor_count"), path, add, interval)
 
 
 def county_flows_table(spark: SparkSession, path: str) -> MonthlyTable:
     """Capped visitors per site, home county and week."""
-    return MonthlyTable(spark, f"{path}/county_flows", "placekey string, county_fips string, date date, visitor_count bigint")
+    return MonthlyTable(spark, f"{path}/county_flows", _COUNTY_FLOWS)
 
 
 def follow_county_flows(
@@ -61,33 +60,24 @@ def follow_county_flows(
     A capped sum cannot be revised from its old value. So both feeds are also kept by tract, and every
     month that a batch touches in either of them is capped again.
     """
-    tract_visits = extracts.tract_visits(flows, listed).where(is_domestic(F.col("origin_census_tract")))
+    tract_visits = derive(extracts.tract_visits(flows, listed), copies="1")
     arrivals = tract_visits.unionByName(devices.tract_residents(home_panel), allowMissingColumns=True)
+    return apply_batches(arrivals, path, partial(_revise_county_flows, path), interval)
 
-    def revise(batch: DataFrame, tag: str) -> None:
-        spark = batch.sparkSession
-        flow_schema = "placekey string, origin_census_tract string, date date, visitor_count bigint, copies bigint"
-        device_schema = "census_tract string, date date, number_devices_residing bigint"
-        stored_flows = MonthlyTable(spark, f"{path}/tract_flows", flow_schema)
-        stored_devices = MonthlyTable(spark, f"{path}/tract_devices", device_schema)
-        result = county_flows_table(spark, path)
 
-        def add(table: MonthlyTable, rows: DataFrame, keys: tuple[str, ...], count: str) -> list[int]:
-            touched = table.months_of(rows)
-            table.upsert(rows.select(*keys, count), keys, [F.sum(count).alias(count)], tag, touched)
-            return touched
-
-        is_flow = F.col("placekey").isNotNull()
+def _revise_county_flows(path: str, batch: DataFrame, tag: str) -> None:
+    spark = batch.sparkSession
+    stored_flows = MonthlyTable(spark, f"{path}/tract_flows", _FLOWS)
+    stored_devices = MonthlyTable(spark, f"{path}/tract_devices", _DEVICES)
+    resident_sum = {"number_devices_residing": "sum(number_devices_residing)"}
+    with cached(batch):
         flow_months, device_months = run_concurrently(
             spark,
             [
-                lambda: add(stored_flows, batch.where(is_flow).withColumn("copies", F.lit(1)), _FLOW_KEYS, "copies"),
-                lambda: add(stored_devices, batch.where(~is_flow), _DEVICE_KEYS, "number_devices_residing"),
+                partial(stored_flows.upsert, batch.where("copies = 1"), _FLOW_KEYS, tag, copies="sum(copies)"),
+                partial(stored_devices.upsert, batch.where("copies is null"), _DEVICE_KEYS, tag, **resident_sum),
             ],
         )
-        months = {*flow_months, *device_months}
-        if months and not result.has_applied(tag):
-            capped = capped_county_flows(stored_flows.read(months), stored_devices.read(months), F.col("copies"))
-            result.replace_months(capped, tag)
-
-    return apply_batches(arrivals, path, revise, interval)
+    months, result = {*flow_months, *device_months}, county_flows_table(spark, path)
+    if months and not result.has_applied(tag):
+        result.replace_months(capped_county_flows(stored_flows.read(months), stored_devices.read(months), "copies"), tag)

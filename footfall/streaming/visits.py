@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.operators.relational import derive
 from footfall.plans import extracts
 from footfall.plans.columns import SITE_DAY
 from footfall.sources.store import MonthlyTable
@@ -22,7 +22,7 @@ def follow_daily_visits(monthly: DataFrame, listed: DataFrame, path: str, interv
 
     def upsert(batch: DataFrame, tag: str) -> None:
         table = daily_visits_table(batch.sparkSession, path)
-        merged = [F.max("visitors").alias("visitors"), F.sum("deliveries").alias("deliveries")]
-        table.upsert(batch.withColumn("deliveries", F.lit(1)), SITE_DAY, merged, tag, table.months_of(batch))
+        rows = derive(batch, deliveries="1")
+        table.upsert(rows, SITE_DAY, tag, visitors="max(visitors)", deliveries="sum(deliveries)")
 
     return apply_batches(extracts.daily_visits(monthly, listed).select(*SITE_DAY, "visitors"), path, upsert, interval)

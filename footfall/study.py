@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.completion import axis_of, covered_dates
+from footfall.functions.literals import Sql
 from footfall.operators.joins import lookup_side
+from footfall.operators.series import run_dates
 from footfall.plans import (
     benchmarks,
     cases,
@@ -24,7 +25,7 @@ from footfall.plans import (
     sites,
     visits,
 )
-from footfall.plans.columns import STATE_DAY
+from footfall.plans.columns import STATE_DAY, STATE_FLOWS
 from footfall.runtime import materialize, run_concurrently
 from footfall.sources.tables import InputTables
 
@@ -37,13 +38,22 @@ class Study:
     from what an earlier one stored::
 
         study = Study(spark, "s3a://bucket/tables")
-        study.daily_visits = spark.read.parquet("s3a://bucket/daily_visits")
+        study.weekly_stats = spark.read.parquet("s3a://bucket/weekly_stats")
         study.site_day_panel.show()
+
+    ``only`` is a condition on ``date`` that limits the site and state panels. It gives the same rows
+    as filtering them afterwards, but the other weeks' values are left behind before the first shuffle.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, only: Sql = "true"):
         self.spark = spark
         self.tables = InputTables(spark, data_dir)
+        self.only = only
+
+    @classmethod
+    def of_window(cls, spark: SparkSession, data_dir: str) -> Study:
+        """A study whose panels cover just the weeks that the samples and models use."""
+        return cls(spark, data_dir, samples.WINDOW.holds_date())
 
     def store(self, *names: str) -> None:
         """Compute the named datasets now, side by side, so that later plans read them instead."""
@@ -88,6 +98,10 @@ class Study:
 
     # Extracts
 
+    @cached_property
+    def daily_runs(self) -> DataFrame:
+        return extracts.daily_runs(self.tables["monthly_patterns"], self.listed_keys)
+
     @cached_property
     def daily_visits(self) -> DataFrame:
         return extracts.daily_visits(self.tables["monthly_patterns"], self.listed_keys)
@@ -125,7 +139,7 @@ class Study:
 
     @cached_property
     def policy_calendar(self) -> DataFrame:
-        return policy.policy_calendar(self.policy_periods, axis_of(self.daily_visits))
+        return policy.policy_calendar(self.policy_periods, self.dates)
 
     # The device panel
 
@@ -154,20 +168,17 @@ class Study:
     # Visits and flows
 
     @cached_property
-    def daily_filled(self) -> DataFrame:
-        return visits.daily_filled(self.daily_visits)
+    def dates(self) -> DataFrame:
+        """The days on which any listed site has a value."""
+        return run_dates(self.daily_runs)
 
     @cached_property
-    def weekly_filled(self) -> DataFrame:
-        return visits.weekly_filled(self.weekly_stats)
+    def daily_series(self) -> DataFrame:
+        return visits.daily_series(self.daily_runs)
 
     @cached_property
-    def week_dates(self) -> Column:
-        return axis_of(self.weekly_stats)
-
-    @cached_property
-    def site_weeks(self) -> DataFrame:
-        return visits.site_weeks(covered_dates(self.daily_visits, ["placekey"]), self.weekly_filled, self.week_dates)
+    def weekly_series(self) -> DataFrame:
+        return visits.weekly_series(self.weekly_stats, self.only)
 
     @cached_property
     def county_flows(self) -> DataFrame:
@@ -178,8 +189,8 @@ class Study:
         return flows.origin_state_flows(self.tract_visits)
 
     @cached_property
-    def flow_split(self) -> DataFrame:
-        return flows.flow_split(self.origin_state_flows, self.roster_lookup)
+    def flow_series(self) -> DataFrame:
+        return flows.flow_series(self.origin_state_flows, self.roster_lookup, self.only)
 
     @cached_property
     def state_flows(self) -> DataFrame:
@@ -187,15 +198,18 @@ class Study:
 
     # Panels
 
+    def days_of(self, site_lookup: DataFrame) -> DataFrame:
+        """The given sites' days with all visit measures, before policy and cases are attached."""
+        dates = self.dates.where(self.only)
+        return panels.site_days(site_lookup, self.daily_series, dates, self.weekly_series, self.flow_series)
+
     @cached_property
     def site_days(self) -> DataFrame:
-        """The rows of the site panel with their measures and site columns, before policy and cases."""
-        days = visits.with_weekly_measures(self.daily_filled, self.weekly_filled, self.week_dates)
-        return flows.with_flow_split(days, self.flow_split).join(self.panel_sites, "placekey")
+        return self.days_of(self.panel_sites)
 
     @cached_property
     def state_days(self) -> DataFrame:
-        return panels.state_days(self.daily_visits, self.panel_sites)
+        return panels.state_days(self.panel_sites, self.daily_series, self.dates)
 
     @cached_property
     def site_day_panel(self) -> DataFrame:
@@ -242,6 +256,8 @@ class Study:
 
     def state_sample(self, columns: Collection[str] | None = None) -> DataFrame:
         """Compute and store the state sample, likewise."""
+        if "state_day_panel" not in vars(self) and (columns is None or not set(STATE_FLOWS).isdisjoint(columns)):
+            self.store("origin_state_flows")
         matched = samples.match_states(self.state_day_panel, self.scale, self.strata, self.unemployment)
         return samples.balance_states(_narrowed(matched, columns))
 
