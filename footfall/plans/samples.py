@@ -34,9 +34,9 @@ from footfall.runtime import materialize
 
 IMPUTATION = ("interpolated", "max_interpolated")
 
-# The columns that the ``balance_*`` steps and :func:`with_cohorts` read.
-BALANCE_INPUTS = ("state_fips", "eweek", "dow", "n_days")
-COHORT_INPUTS = ("date", "elective_ban", "surgical2")
+# The columns that even the narrowest sample has, and those that :func:`with_cohorts` reads besides.
+ESSENTIAL_COLUMNS = ("state_fips", "date", "eweek", "dow", "n_days")
+COHORT_INPUTS = ("elective_ban", "surgical2")
 
 # The relative day given to rows of the base year and to units that are never treated.
 UNTREATED_DAY = -7

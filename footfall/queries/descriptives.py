@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.plans import benchmarks, descriptives
 from footfall.study import Study
 
-_CLASS_INPUTS = ("date", "eyear", *descriptives.CLASS_FLAGS)
+_CLASS_INPUTS = ("eyear", *descriptives.CLASS_FLAGS)
 
 
 def balanced_site_counts(spark: SparkSession, data_dir: str) -> DataFrame:

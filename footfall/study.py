@@ -280,4 +280,4 @@ class Study:
 def _narrowed(matched: DataFrame, columns: Collection[str] | None) -> DataFrame:
     if columns is None:
         return matched
-    return matched.select([name for name in matched.columns if name in columns or name in samples.BALANCE_INPUTS])
+    return matched.select([name for name in matched.columns if name in columns or name in samples.ESSENTIAL_COLUMNS])
