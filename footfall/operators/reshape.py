@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.literals import Value, literal
@@ -27,11 +27,16 @@ def to_wide(df: DataFrame, keys: Sequence[str], level: str, levels: Sequence[Val
     return summarize(df, keys, **cells)
 
 
-def along(df: DataFrame, axis: DataFrame) -> DataFrame:
-    """Repeat each row for every value of ``axis``, a single column of distinct values.
+def as_array(axis: DataFrame) -> Column:
+    """A single column of distinct values as one sorted array, for use in any other DataFrame.
 
-    The axis must have a small domain, such as dates or two-digit state codes. It reaches the tasks as
-    one array, so the grid is made after the last shuffle and never crosses the network.
+    The column must have a small domain, such as dates or two-digit state codes.
     """
     (name,) = axis.columns
-    return df.withColumn(name, axis.agg(F.collect_list(name)).scalar()).withColumn(name, F.explode(name))
+    return summarize(axis, [], axis=f"sort_array(collect_list({name}))").scalar()
+
+
+def along(df: DataFrame, axis: DataFrame) -> DataFrame:
+    """Repeat each row for every value of ``axis``, in place, so that the grid never crosses the network."""
+    (name,) = axis.columns
+    return df.withColumn(name, as_array(axis)).withColumn(name, F.explode(name))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from footfall.functions.aggregates import map_by
 from footfall.functions.literals import Sql, array_of, struct_of
 from footfall.operators.relational import derive, summarize
+from footfall.operators.reshape import as_array
 from footfall.runtime import spread
 
 # Daily values are held in blocks of 2^5 consecutive days, numbered from 1 January 1970.
@@ -86,16 +87,17 @@ def period_dates(packed: DataFrame, name: str) -> DataFrame:
 
 
 def unfold(packed: DataFrame, name: str, dates: DataFrame) -> DataFrame:
-    """One row per entity and ``date`` of its span. A date that is not among ``dates`` stays absent.
-
-    ``dates`` is distinct and so bounded by the calendar, which is why it can be broadcast.
-    """
-    days = packed.selectExpr("*", f"explode(sequence({name}.first_date, {name}.last_date)) as date")
-    return days.join(F.broadcast(dates), "date", "left_semi")
+    """One row per entity and each of the distinct ``dates`` that lies within the span of its series."""
+    within = f"filter(_dates, day -> {name}.first_date <= day and day <= {name}.last_date)"
+    spans = derive(packed.withColumn("_dates", as_array(dates)), _dates=within)
+    return spans.selectExpr("* except (_dates)", "explode_outer(_dates) as date").where("date is not null")
 
 
 def mark_dates(df: DataFrame, dates: DataFrame, mark: str) -> DataFrame:
-    """Add the column ``mark``: true where ``date`` is among the distinct ``dates``, else null."""
+    """Add the column ``mark``: true where ``date`` is among ``dates``, else null.
+
+    ``dates`` is distinct and so bounded by the calendar, which is why it can be broadcast.
+    """
     return df.join(F.broadcast(dates.selectExpr("date", f"true as {mark}")), "date", "left")
 
 

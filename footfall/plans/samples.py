@@ -18,7 +18,7 @@ from footfall.functions.literals import Sql, is_in, literal
 from footfall.functions.numeric import flag
 from footfall.functions.windows import over_series
 from footfall.operators.cohorts import with_cohort_time
-from footfall.operators.relational import derive, derive_or_drop, summarize
+from footfall.operators.relational import derive, summarize
 from footfall.plans.columns import (
     CALENDAR,
     COVARIATES,
@@ -41,6 +41,9 @@ COHORT_INPUTS = ("elective_ban", "surgical2")
 # The relative day given to rows of the base year and to units that are never treated.
 UNTREATED_DAY = -7
 
+# Monthly figures are taken from the nearest month start, so late days get the next month's.
+_MONTH_START = f"{nearest_month_start('date')} as month_start"
+
 
 @dataclass(frozen=True)
 class StudyWindow:
@@ -136,7 +139,7 @@ def origin_sample(
     pair = ["placekey", "home_county_fips"]
     rows = derive(origin_panel.where(window.holds_date()), peak=over_series("max(visitor_count)", pair)).where("peak > 0")
     rows = rows.join(county_devices.withColumnRenamed("county_fips", "home_county_fips"), ["home_county_fips", "date"])
-    rows = _with_unemployment(rows, unemployment, "home_county_fips", window)
+    rows = _with_unemployment(rows.selectExpr("*", _MONTH_START), unemployment, "home_county_fips", window)
     covariates = ("number_devices_residing", "month_start", "unemployment_rate")
     return rows.selectExpr(*pair, "date", "state_fips", "visitor_count", "pop", *RATES, *CALENDAR, *POLICY, *covariates)
 
@@ -164,17 +167,18 @@ def _with_imputation(site_panel: DataFrame, window: StudyWindow) -> DataFrame:
 
 
 def _rescaled(rows: DataFrame, scale: DataFrame, strata: DataFrame, counts: Sequence[str]) -> DataFrame:
-    state_days = scale.selectExpr(*STATE_DAY, "rescale", "total_visits").join(F.broadcast(strata), "state_fips")
+    """Attach everything that depends only on the state and day, and scale ``counts`` to the population."""
+    state_days = scale.selectExpr(*STATE_DAY, "rescale", "total_visits", _MONTH_START).join(F.broadcast(strata), "state_fips")
     return derive(rows.join(F.broadcast(state_days), STATE_DAY), **{name: f"{name} * rescale" for name in counts})
 
 
 def _with_unemployment(rows: DataFrame, unemployment: DataFrame, area: str, window: StudyWindow) -> DataFrame:
-    """Attach the area's rate for the nearest month start. Rows without one are dropped."""
+    """Attach the area's rate for the row's ``month_start``. Rows without one are dropped."""
     # Limited to the window's months, the table is bounded by the 57,000 possible area codes.
     first = nearest_month_start(literal(epi_week_start(window.base_year, window.first_week)))
     last = nearest_month_start(literal(epi_week_start(window.policy_year, window.last_week + 1)))
     rates = unemployment.where(f"month_start between {first} and {last}").withColumnRenamed("area_fips", area)
-    return derive_or_drop(rows, "month_start", nearest_month_start("date")).join(F.broadcast(rates), [area, "month_start"])
+    return rows.join(F.broadcast(rates), [area, "month_start"])
 
 
 def _longest_series(rows: DataFrame, window: StudyWindow) -> tuple[int, list[str]]:
