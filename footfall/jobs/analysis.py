@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,8 @@ from footfall.study import Study
 
 logger = logging.getLogger(__name__)
 
+SAMPLES = ("site_sample", "state_sample", "origin_sample")
+
 # The input tables that the samples depend on, besides the panels.
 SAMPLE_TABLES = ("counties", "state_policies", "labor_series", "report_pages")
 
@@ -43,18 +45,10 @@ def analyze(spark: SparkSession, panel_dir: str, tables_dir: str, output_dir: st
     converge is logged, and has ``converged`` false in the statistics.
     """
     study = open_panels(spark, panel_dir, tables_dir)
-    panels = [dataset.path(spark, panel_dir) for dataset in datasets.PANELS]
-    stored = partial(_stored_sample, spark, output_dir, fingerprint([*panels, *study.tables.signatures(*SAMPLE_TABLES)]))
-    study.store("unemployment", "strata", "scale")
-    sites, states, _, study.benchmark_comparison = run_concurrently(
-        spark,
-        [
-            partial(stored, "site_sample", study.site_sample),
-            partial(stored, "state_sample", study.state_sample),
-            partial(stored, "origin_sample", study.origin_sample),
-            lambda: materialize(study.benchmark_comparison),
-        ],
+    samples, _ = run_concurrently(
+        spark, [partial(store_samples, spark, panel_dir, tables_dir, output_dir), partial(study.store, "benchmark_comparison")]
     )
+    sites, states = samples["site_sample"], samples["state_sample"]
     figures = partial(_write, spark, _descriptive_tables(study, sites), output_dir)
     fits, _ = run_concurrently(spark, [partial(fit_all, sites, states, study.benchmark_comparison), figures])
 
@@ -71,8 +65,25 @@ def analyze(spark: SparkSession, panel_dir: str, tables_dir: str, output_dir: st
     return results["fit_statistics"]
 
 
+def store_samples(spark: SparkSession, panel_dir: str, tables_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """The three samples by name, read from ``output_dir`` and made first unless they are current there."""
+    study = open_panels(spark, panel_dir, tables_dir)
+    panels = [dataset.path(spark, panel_dir) for dataset in datasets.PANELS]
+    tag = fingerprint([*panels, *study.tables.signatures(*SAMPLE_TABLES)])
+
+    def stored(name: str) -> DataFrame:
+        versions = Versions(spark, f"{output_dir}/{name}")
+        if versions.is_made_from(tag):
+            logger.info("reusing the stored %s", name)
+        else:
+            versions.add(tag, getattr(study, name)().write.parquet)
+        return spark.read.parquet(versions.current())
+
+    return dict(zip(SAMPLES, run_concurrently(spark, [partial(stored, name) for name in SAMPLES])))
+
+
 def fit_all(
-    site_sample: DataFrame, state_sample: DataFrame, comparison: DataFrame, suites: Iterable[Suite] = models.ALL_SUITES
+    site_sample: DataFrame, state_sample: DataFrame, comparison: DataFrame, suites: Sequence[Suite] = models.ALL_SUITES
 ) -> dict[str, Fits]:
     """Fit the site and state suites and the benchmark regressions at the same time."""
     site_suites, state_suites = ([suite for suite in suites if suite.unit == unit] for unit in (models.SITE, models.STATE))
@@ -87,15 +98,6 @@ def fit_all(
     return {**site_fits, **state_fits, benchmarks.ELASTICITY: elasticities}
 
 
-def _stored_sample(spark: SparkSession, folder: str, tag: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
-    versions = Versions(spark, f"{folder}/{name}")
-    if versions.tags()[-1:] == [tag]:
-        logger.info("reusing the stored %s", name)
-    else:
-        versions.add(tag, make().write.parquet)
-    return spark.read.parquet(f"{versions.folder.path}/{versions.complete()[-1]}")
-
-
 def _descriptive_tables(study: Study, sample: DataFrame) -> dict[str, DataFrame]:
     classes = descriptives.site_classes(sample)
     return {

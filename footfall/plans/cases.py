@@ -47,8 +47,11 @@ def case_rates(county_cases: DataFrame) -> DataFrame:
 
 
 def county_rates(county_cases: DataFrame) -> DataFrame:
-    """The counties' rows of :func:`case_rates`."""
-    return _rates(_days(county_cases).where("county_fips is not null"))
+    """The counties' rows of :func:`case_rates`, in a form from which Spark can tell that their keys are unique.
+
+    It can then drop the join from a plan that uses none of the rates.
+    """
+    return _rates(_days(county_cases).where("county_fips is not null")).dropDuplicates(list(_KEYS))
 
 
 def state_rates(county_cases: DataFrame) -> DataFrame:

@@ -69,12 +69,13 @@ def read_by_name(
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     scans = []
     for header, files in layouts.items():
-        if declared.keys().isdisjoint(header):
+        written = {heading.strip(): heading for heading in header}
+        if declared.keys().isdisjoint(written):
             raise ValueError(f"{folder}/{files[0]} does not start with a header of the expected columns")
-        layout = StructType([StructField(name, declared.get(name, StringType())) for name in header])
+        layout = StructType([StructField(heading, declared.get(heading.strip(), StringType())) for heading in header])
         reader = _reader(spark, separator, empty_is_null).schema(layout).option("pathGlobFilter", _glob_for(files))
         columns = [
-            f"`{name}`" if name in header else f"cast(null as {data_type.simpleString()}) as `{name}`"
+            f"`{written[name]}` as {name}" if name in written else f"cast(null as {data_type.simpleString()}) as {name}"
             for name, data_type in declared.items()
         ]
         # Spark reports the name as it stands in a URI, where a plus sign is not a space.

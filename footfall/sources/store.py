@@ -46,6 +46,17 @@ class Versions:
         """The tags of the complete versions, oldest first."""
         return [name.partition("-")[2] for name in self.complete()]
 
+    def current(self) -> str:
+        """The path of the newest complete version."""
+        complete = self.complete()
+        if not complete:
+            raise FileNotFoundError(f"{self.folder.path} holds no complete dataset")
+        return f"{self.folder.path}/{complete[-1]}"
+
+    def is_made_from(self, tag: str) -> bool:
+        """Whether the newest complete version was written with ``tag``."""
+        return self.tags()[-1:] == [tag]
+
     def add(self, tag: str, write: Callable[[str], None]) -> None:
         """Call ``write`` with the path of a new version, then mark that version complete."""
         last = max((int(name[1:].partition("-")[0]) for name in self.folder.glob("v[0-9]*-*")), default=0)
@@ -53,7 +64,7 @@ class Versions:
         write(f"{self.folder.path}/{name}")
         self.folder.touch(f"{name}/{COMPLETE}")
 
-    def superseded(self, in_use: Collection[str]) -> list[str]:
+    def superseded(self, in_use: Collection[str] = ()) -> list[str]:
         """Paths of the versions before the newest complete one that are not ``in_use``."""
         newest = max(self.complete(), default="")
         names = self.folder.glob("v[0-9]*-*")
@@ -83,19 +94,13 @@ class CsvDataset:
 
     def path(self, spark: SparkSession, folder: str) -> str:
         """The folder that holds the dataset's current CSV files."""
-        versions = self._versions(spark, folder)
-        complete = versions.complete()
-        if not complete:
-            raise FileNotFoundError(f"{versions.folder.path} holds no complete dataset")
-        return f"{versions.folder.path}/{complete[-1]}"
+        return self._versions(spark, folder).current()
 
     def is_made_from(self, spark: SparkSession, folder: str, tag: str) -> bool:
-        """Whether the current version was written with ``tag``."""
-        return self._versions(spark, folder).tags()[-1:] == [tag]
+        return self._versions(spark, folder).is_made_from(tag)
 
     def superseded(self, spark: SparkSession, folder: str) -> list[str]:
-        versions = self._versions(spark, folder)
-        return versions.superseded(in_use=())
+        return self._versions(spark, folder).superseded()
 
     def _versions(self, spark: SparkSession, folder: str) -> Versions:
         return Versions(spark, f"{folder}/{self.name}")
