@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import datasets
+from footfall.jobs.build import OUTPUTS
 from footfall.plans import benchmarks, descriptives, devices, estimates, models, report
 from footfall.plans.columns import STATE_DAY
 from footfall.plans.models import Fits, Suite
@@ -27,11 +28,8 @@ SAMPLE_TABLES = ("counties", "state_policies", "labor_series", "report_pages")
 def open_panels(spark: SparkSession, panel_dir: str, tables_dir: str) -> Study:
     """A study that takes its panels from what the build job stored, and reads none of the feeds."""
     study = Study(spark, tables_dir)
-    study.coverage = datasets.COVERAGE.read(spark, panel_dir)
-    study.site_day_panel = datasets.SITE_PANEL.read(spark, panel_dir)
-    study.state_day_panel = datasets.STATE_PANEL.read(spark, panel_dir)
-    study.origin_week_panel = datasets.ORIGIN_PANEL.read(spark, panel_dir)
-    study.county_devices = datasets.COUNTY_DEVICES.read(spark, panel_dir)
+    for dataset, name in OUTPUTS.items():
+        setattr(study, name, dataset.read(spark, panel_dir))
     study.state_days = study.state_day_panel.select(STATE_DAY)
     study.state_population = study.state_day_panel.select("state_fips", "pop").distinct()
     return study
@@ -44,13 +42,15 @@ def analyze(spark: SparkSession, panel_dir: str, tables_dir: str, output_dir: st
     outside tables are unchanged. Everything else is stored as CSV and replaced. A fit that does not
     converge is logged, and has ``converged`` false in the statistics.
     """
-    study = open_panels(spark, panel_dir, tables_dir)
-    samples, _ = run_concurrently(
-        spark, [partial(store_samples, spark, panel_dir, tables_dir, output_dir), partial(study.store, "benchmark_comparison")]
+    study = open_panels(spark, panel_dir, tables_dir).storing("benchmark_comparison")
+    samples, comparison = run_concurrently(
+        spark, [partial(store_samples, spark, panel_dir, tables_dir, output_dir), lambda: study.benchmark_comparison]
     )
     sites, states = samples["site_sample"], samples["state_sample"]
-    figures = partial(_write, spark, _descriptive_tables(study, sites), output_dir)
-    fits, _ = run_concurrently(spark, [partial(fit_all, sites, states, study.benchmark_comparison), figures])
+    fits, _ = run_concurrently(
+        spark,
+        [partial(fit_all, sites, states, comparison), lambda: _write(spark, _descriptive_tables(study, sites), output_dir)],
+    )
 
     failed = [(family, *key) for family, suite in fits.items() for key, fit in suite.items() if fit.converged is False]
     if failed:
@@ -67,7 +67,7 @@ def analyze(spark: SparkSession, panel_dir: str, tables_dir: str, output_dir: st
 
 def store_samples(spark: SparkSession, panel_dir: str, tables_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """The three samples by name, read from ``output_dir`` and made first unless they are current there."""
-    study = open_panels(spark, panel_dir, tables_dir)
+    study = open_panels(spark, panel_dir, tables_dir).storing("scale", "strata", "unemployment")
     panels = [dataset.path(spark, panel_dir) for dataset in datasets.PANELS]
     tag = fingerprint([*panels, *study.tables.signatures(*SAMPLE_TABLES)])
 
@@ -86,7 +86,7 @@ def fit_all(
     site_sample: DataFrame, state_sample: DataFrame, comparison: DataFrame, suites: Sequence[Suite] = models.ALL_SUITES
 ) -> dict[str, Fits]:
     """Fit the site and state suites and the benchmark regressions at the same time."""
-    site_suites, state_suites = ([suite for suite in suites if suite.unit == unit] for unit in (models.SITE, models.STATE))
+    site_suites, state_suites = models.by_unit(suites)
     site_fits, state_fits, elasticities = run_concurrently(
         comparison.sparkSession,
         [

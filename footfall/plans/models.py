@@ -6,7 +6,7 @@ an effect per site and per weekday of each week, and errors clustered by state.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -211,6 +211,11 @@ ALL_SUITES = (
 )
 
 
+def by_unit(suites: Sequence[Suite]) -> tuple[list[Suite], list[Suite]]:
+    """The site suites and the state suites."""
+    return [suite for suite in suites if suite.unit == SITE], [suite for suite in suites if suite.unit == STATE]
+
+
 def columns_read(suites: Iterable[Suite]) -> set[str]:
     """Names that include every sample column the suites need."""
     words = {word for suite in suites for model in suite.models.values() for word in (suite.unit, *model.words())}

@@ -23,6 +23,7 @@ from footfall.plans.columns import (
 )
 from footfall.plans.flows import with_flow_split
 from footfall.plans.visits import daily_filled, with_weekly_measures
+from footfall.runtime import spread
 
 # The count by which each site's median is weighted in its state's mean.
 MEDIAN_WEIGHTS = {"distance_from_home": "weekly_visitor_counts", "median_dwell": "weekly_visit_counts"}
@@ -33,10 +34,12 @@ _RATES_OR_ZERO = tuple(f"{or_zero(name)} as {name}" for name in RATES)
 def site_days(sites: DataFrame, daily: DataFrame, dates: DataFrame, weekly: DataFrame, flows: DataFrame) -> DataFrame:
     """One row per site and day of its daily series, with all visit measures and the columns of ``sites``.
 
-    The three series are partitioned alike and are joined per site, before they are unfolded. Spark
-    drops the weekly or the flow feed from the plan if none of its measures is selected.
+    The three series are joined per site, before they are unfolded; freshly packed ones are already
+    partitioned for it. Spark drops the weekly or the flow feed from the plan if none of its measures is selected.
     """
-    packed = daily.join(weekly.hint("merge"), "placekey", "left").join(flows.hint("merge"), "placekey", "left")
+    packed = spread(daily, "placekey")
+    for series in (weekly, flows):
+        packed = packed.join(spread(series, "placekey").hint("merge"), "placekey", "left")
     days = daily_filled(packed.join(sites, "placekey"), dates)
     days = with_weekly_measures(days, period_dates(weekly, "weekly"))
     return with_flow_split(days, period_dates(flows, "flows"))

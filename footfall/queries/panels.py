@@ -36,7 +36,7 @@ def capped_county_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_flow_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capped flows since 2019, with a zero for every other week of each site and county pair."""
-    return flows.county_flow_grid(Study(spark, data_dir).county_flows)
+    return Study(spark, data_dir).county_flow_grid
 
 
 def state_flow_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +52,7 @@ def site_flow_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and week: residents who stayed, visitors who came in, and residents who left."""
-    study = Study(spark, data_dir)
-    study.store("origin_state_flows")
-    return study.state_flows
+    return Study(spark, data_dir).storing("origin_state_flows").state_flows
 
 
 def site_day_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,8 +62,7 @@ def site_day_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def state_day_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The site panel rolled up to states, with cross-border flows."""
-    study = Study(spark, data_dir)
-    study.store("origin_state_flows")
+    study = Study(spark, data_dir).storing("origin_state_flows")
     return stored_as(datasets.STATE_PANEL, materialize(study.state_day_panel), output_dir)
 
 

@@ -11,7 +11,7 @@ from footfall.estimation import Fit
 from footfall.jobs.analysis import fit_all
 from footfall.plans import estimates, models, report
 from footfall.queries.output import stored_as
-from footfall.runtime import materialize, run_concurrently
+from footfall.runtime import run_concurrently
 from footfall.sources.store import CsvDataset
 from footfall.study import Study
 
@@ -140,15 +140,11 @@ def daily_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All sixteen regression tables of the report, as text cells."""
-    study, suites = Study.of_window(spark, data_dir), report.suites_shown()
-    sites, states, comparison = run_concurrently(
-        spark,
-        [
-            partial(study.site_sample, models.columns_read(suites)),
-            partial(study.state_sample, models.columns_read(suites)),
-            lambda: materialize(Study(spark, data_dir).benchmark_comparison),
-        ],
-    )
+    suites = report.suites_shown()
+    shared = ("located_sites", "dates", "daily_series", "weekly_series", "policy_calendar", "scale", "unemployment")
+    study = Study(spark, data_dir).storing(*shared, "origin_state_flows", "benchmark_comparison")
+    samples = [partial(study.sample_for, of_unit) for of_unit in models.by_unit(suites)]
+    sites, states, comparison = run_concurrently(spark, [*samples, lambda: study.benchmark_comparison])
     tables = report.regression_tables(spark, fit_all(sites, states, comparison, suites))
     return stored_as(CsvDataset.like("report_tables", tables), tables, output_dir)
 

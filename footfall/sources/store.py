@@ -136,7 +136,8 @@ class MonthlyTable:
     def replace_months(self, df: DataFrame, tag: str) -> None:
         """In one step, make ``df`` the content of every month in which it has rows."""
         rows = df.selectExpr(*StructType.fromDDL(self._schema).names, f"{MONTH} as month")
-        self._versions.add(tag, rows.write.partitionBy("month").parquet)
+        # Rebalancing gathers each month into few files, and splits one that is too large for a single task.
+        self._versions.add(tag, rows.hint("rebalance", "month").write.partitionBy("month").parquet)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], tag: str, **merged: Sql) -> list[int]:
         """Aggregate ``changes`` with the stored rows of the same ``keys``. Returns the months touched.

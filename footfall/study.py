@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from functools import cached_property, partial
+import threading
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,25 @@ from footfall.runtime import materialize, run_concurrently
 from footfall.sources.tables import InputTables
 
 
+def dataset(plan: Callable) -> property:
+    """An attribute of a :class:`Study` that is planned once, on first use, by whichever thread comes first."""
+    name = plan.__name__
+
+    def get(study: Study):
+        with study._locks.setdefault(name, threading.Lock()):
+            if name not in study._planned:
+                study._planned[name] = plan(study)
+            if name in study._to_store:
+                study._planned[name] = materialize(study._planned[name])
+                study._to_store.remove(name)
+            return study._planned[name]
+
+    def replace(study: Study, rows: DataFrame) -> None:
+        study._planned[name] = rows
+
+    return property(get, replace, doc=plan.__doc__)
+
+
 class Study:
     """Every dataset of the study as a plan over one folder of input tables.
 
@@ -37,32 +57,37 @@ class Study:
     attribute replaces that dataset in everything planned afterwards, which is how a job continues
     from what an earlier one stored::
 
-        study = Study(spark, "s3a://bucket/tables")
-        study.weekly_stats = spark.read.parquet("s3a://bucket/weekly_stats")
+        study = Study(spark, "/data/tables")
+        study.weekly_stats = spark.read.parquet("/data/weekly_stats")
         study.site_day_panel.show()
 
     ``only`` is a condition on ``date`` that limits the site and state panels. It gives the same rows
-    as filtering them afterwards, but the other weeks' values are left behind before the first shuffle.
+    as filtering them afterwards, but the other weeks' values are left behind before they are shuffled.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, only: Sql = "true"):
         self.spark = spark
         self.tables = InputTables(spark, data_dir)
         self.only = only
+        self._planned, self._locks, self._to_store = {}, {}, set()
 
     @classmethod
     def of_window(cls, spark: SparkSession, data_dir: str) -> Study:
         """A study whose panels cover just the weeks that the samples and models use."""
         return cls(spark, data_dir, samples.WINDOW.holds_date())
 
-    def store(self, *names: str) -> None:
-        """Compute the named datasets now, side by side, so that later plans read them instead."""
-        writes = [partial(materialize, getattr(self, name)) for name in names]
-        vars(self).update(zip(names, run_concurrently(self.spark, writes)))
+    def storing(self, *names: str) -> Study:
+        """Compute the named datasets into shared tables on their next use, for plans that read them often."""
+        self._to_store.update(names)
+        return self
+
+    def get_all(self, *names: str) -> list[DataFrame]:
+        """Plan several datasets side by side, storing those that are marked for it."""
+        return run_concurrently(self.spark, [partial(getattr, self, name) for name in names])
 
     # Sites and geography
 
-    @cached_property
+    @dataset
     def _site_list_rows(self) -> int:
         return self.tables["facilities"].count()
 
@@ -70,129 +95,141 @@ class Study:
         """Prepare a table with at most one row per listed site for joining to a feed."""
         return lookup_side(per_site, self._site_list_rows)
 
-    @cached_property
+    @dataset
     def listed_keys(self) -> DataFrame:
         return self.site_lookup(extracts.listed_keys(self.tables["facilities"]))
 
-    @cached_property
+    @dataset
     def states(self) -> DataFrame:
         return sites.states(self.tables["counties"])
 
-    @cached_property
+    @dataset
     def roster(self) -> DataFrame:
         return sites.roster(self.tables["facilities"], self.states)
 
-    @cached_property
+    @dataset
     def roster_lookup(self) -> DataFrame:
         return self.site_lookup(self.roster)
 
-    @cached_property
+    @dataset
     def located_sites(self) -> DataFrame:
         places, counties = self.tables["places"], self.tables["counties"]
         return sites.located_sites(self.roster_lookup, places, counties, self.county_population)
 
-    @cached_property
+    @dataset
     def panel_sites(self) -> DataFrame:
         """The located sites whose state is on the policy sheet."""
         return self.site_lookup(self.located_sites.join(F.broadcast(self.policy_periods), "state_fips", "left_semi"))
 
     # Extracts
 
-    @cached_property
+    @dataset
     def daily_runs(self) -> DataFrame:
         return extracts.daily_runs(self.tables["monthly_patterns"], self.listed_keys)
 
-    @cached_property
+    @dataset
     def daily_visits(self) -> DataFrame:
         return extracts.daily_visits(self.tables["monthly_patterns"], self.listed_keys)
 
-    @cached_property
+    @dataset
     def weekly_stats(self) -> DataFrame:
         return extracts.weekly_stats(self.tables["weekly_patterns"], self.listed_keys)
 
-    @cached_property
+    @dataset
     def tract_visits(self) -> DataFrame:
         return extracts.tract_visits(self.tables["origin_flows"], self.listed_keys)
 
-    @cached_property
+    @dataset
     def block_group_visits(self) -> DataFrame:
         return extracts.block_group_visits(self.tables["origin_flows"], self.listed_keys)
 
     # Population, cases and policy
 
-    @cached_property
+    @dataset
     def county_population(self) -> DataFrame:
         return cases.county_population(self.tables["county_cases"])
 
-    @cached_property
+    @dataset
     def state_population(self) -> DataFrame:
         return cases.state_population(self.tables["county_cases"])
 
-    @cached_property
+    @dataset
+    def county_rates(self) -> DataFrame:
+        return cases.county_rates(self.tables["county_cases"])
+
+    @dataset
     def county_rates_lookup(self) -> DataFrame:
         wide = self.tables["county_cases"]
-        return lookup_side(cases.county_rates(wide), wide.count() * len(cases.date_columns(wide)))
+        return lookup_side(self.county_rates, wide.count() * len(cases.date_columns(wide)))
 
-    @cached_property
+    @dataset
+    def state_rates(self) -> DataFrame:
+        return cases.state_rates(self.tables["county_cases"])
+
+    @dataset
     def policy_periods(self) -> DataFrame:
         return policy.policy_periods(self.tables["state_policies"], self.states)
 
-    @cached_property
+    @dataset
     def policy_calendar(self) -> DataFrame:
         return policy.policy_calendar(self.policy_periods, self.dates)
 
     # The device panel
 
-    @cached_property
+    @dataset
     def coverage(self) -> DataFrame:
         return devices.coverage_table(self.tables["device_coverage"], self.states)
 
-    @cached_property
+    @dataset
     def county_devices(self) -> DataFrame:
         return devices.county_devices(self.tables["home_panel"])
 
-    @cached_property
+    @dataset
     def tract_devices(self) -> DataFrame:
         return devices.tract_devices(self.tables["home_panel"])
 
-    @cached_property
+    @dataset
     def scale(self) -> DataFrame:
         """Residents per seen device for every state and day, with or without sites."""
         return devices.device_scale(self.coverage, self.state_population)
 
-    @cached_property
+    @dataset
     def panel_scale(self) -> DataFrame:
         """The same for just the states and days of the state panel."""
         return self.scale.join(F.broadcast(self.state_days), STATE_DAY, "left_semi")
 
     # Visits and flows
 
-    @cached_property
+    @dataset
     def dates(self) -> DataFrame:
         """The days on which any listed site has a value."""
         return run_dates(self.daily_runs)
 
-    @cached_property
+    @dataset
     def daily_series(self) -> DataFrame:
         return visits.daily_series(self.daily_runs)
 
-    @cached_property
+    @dataset
     def weekly_series(self) -> DataFrame:
         return visits.weekly_series(self.weekly_stats, self.only)
 
-    @cached_property
+    @dataset
     def county_flows(self) -> DataFrame:
         return flows.capped_county_flows(self.tract_visits, materialize(self.tract_devices))
 
-    @cached_property
+    @dataset
+    def county_flow_grid(self) -> DataFrame:
+        return flows.county_flow_grid(self.county_flows)
+
+    @dataset
     def origin_state_flows(self) -> DataFrame:
         return flows.origin_state_flows(self.tract_visits)
 
-    @cached_property
+    @dataset
     def flow_series(self) -> DataFrame:
         return flows.flow_series(self.origin_state_flows, self.roster_lookup, self.only)
 
-    @cached_property
+    @dataset
     def state_flows(self) -> DataFrame:
         return flows.state_flows(self.origin_state_flows, self.roster_lookup)
 
@@ -203,67 +240,66 @@ class Study:
         dates = self.dates.where(self.only)
         return panels.site_days(site_lookup, self.daily_series, dates, self.weekly_series, self.flow_series)
 
-    @cached_property
+    @dataset
     def site_days(self) -> DataFrame:
-        return self.days_of(self.panel_sites)
+        panel_sites, *_ = self.get_all("panel_sites", "daily_series", "weekly_series", "flow_series")
+        return self.days_of(panel_sites)
 
-    @cached_property
+    @dataset
     def state_days(self) -> DataFrame:
-        return panels.state_days(self.panel_sites, self.daily_series, self.dates)
+        return panels.state_days(*self.get_all("panel_sites", "daily_series", "dates"))
 
-    @cached_property
+    @dataset
     def site_day_panel(self) -> DataFrame:
-        return panels.site_day_panel(self.site_days, self.policy_calendar, self.county_rates_lookup)
+        return panels.site_day_panel(*self.get_all("site_days", "policy_calendar", "county_rates_lookup"))
 
-    @cached_property
+    @dataset
     def state_day_panel(self) -> DataFrame:
-        rates = cases.state_rates(self.tables["county_cases"])
-        return panels.state_day_panel(
-            self.site_days, self.policy_calendar, self.state_flows, rates, self.state_population
-        )
+        inputs = self.get_all("site_days", "policy_calendar", "state_flows", "state_rates", "state_population")
+        return panels.state_day_panel(*inputs)
 
-    @cached_property
+    @dataset
     def origin_week_panel(self) -> DataFrame:
-        grid = flows.county_flow_grid(self.county_flows)
-        return panels.origin_week_panel(
-            grid, self.roster_lookup, self.policy_calendar, self.county_population, self.county_rates_lookup
-        )
+        inputs = ("county_flow_grid", "roster_lookup", "policy_calendar", "county_population", "county_rates_lookup")
+        return panels.origin_week_panel(*self.get_all(*inputs))
 
     # Outside statistics
 
-    @cached_property
+    @dataset
     def unemployment(self) -> DataFrame:
         return published.unemployment_rates(self.tables["labor_series"])
 
-    @cached_property
+    @dataset
     def strata(self) -> DataFrame:
         return published.state_strata(self.states, self.tables["state_policies"], self.tables["report_pages"])
 
-    @cached_property
+    @dataset
     def official_counts(self) -> DataFrame:
         return published.official_counts(self.tables["report_pages"], self.states)
 
-    @cached_property
+    @dataset
     def benchmark_comparison(self) -> DataFrame:
-        return benchmarks.comparison(self.official_counts, benchmarks.yearly_state_visits(self.site_day_panel))
+        official_counts, site_panel = self.get_all("official_counts", "site_day_panel")
+        return benchmarks.comparison(official_counts, benchmarks.yearly_state_visits(site_panel))
 
     # Samples
 
     def site_sample(self, columns: Collection[str] | None = None) -> DataFrame:
         """Compute and store the site sample. Naming the ``columns`` you need spares the other feeds."""
-        matched = samples.match_sites(self.site_day_panel, self.scale, self.strata, self.unemployment)
+        matched = samples.match_sites(*self.get_all("site_day_panel", "scale", "strata", "unemployment"))
         return samples.balance_sites(_narrowed(matched, columns))
 
     def state_sample(self, columns: Collection[str] | None = None) -> DataFrame:
         """Compute and store the state sample, likewise."""
-        if "state_day_panel" not in vars(self) and (columns is None or not set(STATE_FLOWS).isdisjoint(columns)):
-            self.store("origin_state_flows")
-        matched = samples.match_states(self.state_day_panel, self.scale, self.strata, self.unemployment)
+        if columns is None or not set(STATE_FLOWS).isdisjoint(columns):
+            self.storing("origin_state_flows")
+        matched = samples.match_states(*self.get_all("state_day_panel", "scale", "strata", "unemployment"))
         return samples.balance_states(_narrowed(matched, columns))
 
     def origin_sample(self) -> DataFrame:
         """The sample of site and home county pairs."""
-        return samples.origin_sample(self.origin_week_panel, self.county_devices, self.unemployment)
+        self.storing("county_devices")
+        return samples.origin_sample(*self.get_all("origin_week_panel", "county_devices", "unemployment"))
 
     # Models
 
@@ -280,4 +316,4 @@ class Study:
 def _narrowed(matched: DataFrame, columns: Collection[str] | None) -> DataFrame:
     if columns is None:
         return matched
-    return matched.select([name for name in matched.columns if name in columns or name in samples.ESSENTIAL_COLUMNS])
+    return matched.selectExpr([name for name in matched.columns if name in columns or name in samples.ESSENTIAL_COLUMNS])

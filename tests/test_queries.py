@@ -20,16 +20,14 @@ def names_in(*modules):
 
 @pytest.fixture(scope="module")
 def built(spark, data_dir):
-    study = Study(spark, data_dir)
-    study.store(*PANELS)
-    return study
+    return Study(spark, data_dir).storing(*PANELS).get_all(*PANELS)
 
 
 @pytest.fixture
 def shared_panels(built, monkeypatch):
     """Let every study use panels that were built once, so that a test covers only the steps after them."""
-    for name in PANELS:
-        monkeypatch.setattr(Study, name, getattr(built, name))
+    for name, stored in zip(PANELS, built):
+        monkeypatch.setattr(Study, name, stored)
 
 
 @pytest.mark.parametrize("name", [*names_in(feeds, context, panels), "site_sample", "state_sample", "refresh_daily_panel"])
