@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from footfall.functions.literals import Sql
+import string
+
+from footfall.functions.literals import Sql, is_in
 
 # Code lengths of the levels.
 STATE, COUNTY, TRACT = 2, 5, 11
@@ -18,7 +20,9 @@ def parent_code(code: Sql, level: int) -> Sql:
 
 def is_domestic(code: Sql) -> Sql:
     """Whether the code starts with two digits, unlike foreign codes and words such as ``unknown``."""
-    return f"(substr({code}, 1, 1) between '0' and '9' and substr({code}, 2, 1) between '0' and '9')"
+    second_is_digit = is_in(f"substr({code}, 2, 1)", string.digits)
+    # The colon follows the digits in code point order. Unlike a pattern, a range is pushed down to the scan.
+    return f"({code} >= '0' and {code} < ':' and {second_is_digit})"
 
 
 def is_in_states(code: Sql) -> Sql:

@@ -27,8 +27,8 @@ def extract_from_files(
 ) -> None:
     """Extract from folders of delivered CSV files. The flows may share the weekly feed's folder.
 
-    Files are chosen by the feed and year in their names. Each feed is one pass without a shuffle, as
-    long as the site list is small enough to broadcast. A rerun replaces the earlier output.
+    Files are chosen by the feed and year in their names. Each feed is read once, and other places are
+    dropped at the scan if the site list is small enough to broadcast. A rerun replaces the earlier output.
     """
     keys = materialize(extracts.listed_keys(read_site_list(spark, site_list)))
     listed = lookup_side(keys, keys.count())

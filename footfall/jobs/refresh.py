@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.literals import struct_of
+from footfall.functions.literals import is_in, struct_of
 from footfall.operators.relational import derive, summarize
 from footfall.operators.series import day_value, pack_days, run_dates, unfold
 from footfall.plans.extracts import as_runs
-from footfall.runtime import materialize
-from footfall.sources.store import MonthlyTable, months_of
+from footfall.runtime import materialize, run_concurrently, spread
+from footfall.sources.store import MONTH, MonthlyTable, months_of
 
 SCHEMA = "placekey string, date date, visitors bigint, previous_visitors bigint"
 
-_CHANGE = "case when previous_visitors is null then 'inserted' when previous_visitors != visitors then 'updated' else 'kept' end"
+_CHANGE = """case
+    when previous_visitors is null then 'inserted'
+    when previous_visitors != visitors then 'updated'
+    else 'kept' end"""
 
 
 def read_daily_panel(spark: SparkSession, path: str) -> DataFrame:
@@ -31,26 +36,38 @@ def merge_deliveries(daily_runs: DataFrame, path: str) -> DataFrame:
 
     Returns the whole panel with each row's ``previous_visitors`` and its ``change`` in this merge.
     """
-    table = MonthlyTable(daily_runs.sparkSession, path, SCHEMA)
-    stored_spans = summarize(table.read(), ["placekey"], stored_first="min(date)", stored_last="max(date)")
-    span = struct_of(first_date="least(stored_first, new.first_date)", last_date="greatest(stored_last, new.last_date)")
-    sites = materialize(derive(pack_days(daily_runs, "placekey", "new").join(stored_spans, "placekey", "full"), span=span))
-    new_dates = run_dates(daily_runs)
-    months = months_of(new_dates.union(_newly_spanned_months(sites)))
+    spark = daily_runs.sparkSession
+    table = MonthlyTable(spark, path, SCHEMA)
+    plans = _sites(daily_runs, table.read()), _dates(daily_runs, table.read())
+    sites, dates = run_concurrently(spark, [partial(materialize, plan) for plan in plans])
+    months = months_of(dates.where("is_delivered").select("date").union(_newly_spanned(sites, dates.select("date"))))
     if months:
-        stored = table.read(months)
-        packed = sites.join(pack_days(as_runs(stored), "placekey", "old").hint("merge"), "placekey", "left")
-        days = unfold(packed, "span", new_dates.union(stored.select("date")).distinct())
-        merged = derive(days, visitors=f"greatest({day_value('old')}, {day_value('new')}, 0)", previous_visitors=day_value("old"))
-        table.replace_months(merged, "merge")
+        stored = pack_days(as_runs(table.read(months)), "placekey", "old")
+        packed = spread(sites, "placekey").join(stored.hint("merge"), "placekey", "left")
+        days = unfold(packed, "span", dates.where(is_in(MONTH, months)).select("date"))
+        old, new = day_value("old"), day_value("new")
+        table.replace_months(derive(days, visitors=f"greatest({old}, {new}, 0)", previous_visitors=old), "merge")
 
     untouched = derive(table.read(set(table.months()) - set(months)), previous_visitors="visitors")
     return derive(table.read(months).unionByName(untouched), change=_CHANGE)
 
 
-def _newly_spanned_months(sites: DataFrame) -> DataFrame:
-    """A ``date`` in each month over which some site's span has grown, at its start or at its end."""
-    earlier = "span.first_date, coalesce(date_sub(stored_first, 1), span.last_date)"
-    later = "date_add(stored_last, 1), span.last_date"
-    growth = sites.selectExpr(f"stack(2, {earlier}, {later}) as (first_date, last_date)").where("first_date <= last_date")
-    return growth.selectExpr("explode(sequence(trunc(first_date, 'month'), last_date, interval 1 month)) as date")
+def _sites(daily_runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each site's ``new`` series, the ends of its stored one, and its ``span`` over both."""
+    ends = summarize(stored, ["placekey"], stored_first="min(date)", stored_last="max(date)")
+    span = struct_of(first_date="least(stored_first, new.first_date)", last_date="greatest(stored_last, new.last_date)")
+    return derive(pack_days(daily_runs, "placekey", "new").join(ends, "placekey", "full"), span=span)
+
+
+def _dates(daily_runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every date that some site has, and whether a value for it ``is_delivered`` now."""
+    dates = run_dates(daily_runs).selectExpr("date", "true as is_new").union(stored.selectExpr("date", "false"))
+    return summarize(dates, ["date"], is_delivered="bool_or(is_new)")
+
+
+def _newly_spanned(sites: DataFrame, dates: DataFrame) -> DataFrame:
+    """The dates over which some site's span has grown, at its start or at its end."""
+    earlier = struct_of(first_date="span.first_date", last_date="coalesce(date_sub(stored_first, 1), span.last_date)")
+    later = struct_of(first_date="date_add(stored_last, 1)", last_date="span.last_date")
+    growth = sites.selectExpr(f"explode(array({earlier}, {later})) as growth").distinct()
+    return unfold(growth, "growth", dates).select("date")

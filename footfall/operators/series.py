@@ -6,12 +6,12 @@ entity holds most of the feed. Series are shuffled and joined at one row per ent
 numerous daily rows are unfolded afterwards, look their values up in place, and are never shuffled.
 
 Daily feeds come as *runs*: rows of a ``date`` and an array ``cells`` with the values of that day and
-the following ones. A row of a wide monthly feed is a run, and so is a single day.
+of up to 31 following ones. A row of a wide monthly feed is a run, and so is a single day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from footfall.functions.aggregates import map_by
 from footfall.functions.literals import Sql, array_of, struct_of
 from footfall.operators.relational import derive, summarize
-from footfall.operators.reshape import as_array
+from footfall.operators.reshape import as_array, expand_runs
 from footfall.runtime import spread
 
 # Daily values are held in blocks of 2^5 consecutive days, numbered from 1 January 1970.
@@ -29,12 +29,12 @@ _BLOCK_DAYS = 1 << _BLOCK_BITS
 
 def merge_runs(runs: DataFrame, key: str) -> DataFrame:
     """The same values in few, long runs that do not overlap: the compact form in which to store them."""
-    return _blocks(runs, [key]).selectExpr(key, f"date_from_unix_date(block * {_BLOCK_DAYS}) as date", "cells")
+    return _blocks(runs, key).selectExpr(key, f"date_from_unix_date(block * {_BLOCK_DAYS}) as date", "cells")
 
 
 def pack_days(runs: DataFrame, key: str, name: str) -> DataFrame:
     """One row per entity with its daily series ``name``. Where runs overlap, the largest value is kept."""
-    blocks = _blocks(runs, [key]).where("array_max(cells) is not null")
+    blocks = _blocks(runs, key).where("array_max(cells) is not null")
     series = struct_of(
         first_date=f"array_min({_dates_with_values('min(block)', 'min_by(cells, block)')})",
         last_date=f"array_max({_dates_with_values('max(block)', 'max_by(cells, block)')})",
@@ -50,7 +50,8 @@ def day_value(name: str) -> Sql:
 
 def run_dates(runs: DataFrame) -> DataFrame:
     """The distinct dates on which any run has a value."""
-    return _blocks(runs, []).selectExpr(f"explode({_dates_with_values('block', 'cells')}) as date")
+    merged = summarize(runs, ["date"], cells=array_of(f"max(get(cells, {day}))" for day in range(_BLOCK_DAYS)))
+    return expand_runs(merged, "cell").select("date").distinct()
 
 
 def pack_periods(rows: DataFrame, key: str, name: str, measures: Mapping[str, Sql], only: Sql = "true") -> DataFrame:
@@ -101,13 +102,13 @@ def mark_dates(df: DataFrame, dates: DataFrame, mark: str) -> DataFrame:
     return df.join(F.broadcast(dates.selectExpr("date", f"true as {mark}")), "date", "left")
 
 
-def _blocks(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _blocks(runs: DataFrame, key: str) -> DataFrame:
     """Cut runs at block boundaries, and merge the pieces of each block cell by cell."""
     first, last = (f"shiftright(unix_date(date) + {days}, {_BLOCK_BITS})" for days in ("0", "size(cells) - 1"))
-    pieces = runs.selectExpr(*keys, "date", "cells", f"explode(sequence({first}, {last})) as block")
+    pieces = runs.selectExpr(key, "date", "cells", f"explode(sequence({first}, {last})) as block")
     shifted = derive(pieces, shift=f"block * {_BLOCK_DAYS} - unix_date(date)")
     merged = array_of(f"max(get(cells, shift + {day}))" for day in range(_BLOCK_DAYS))
-    return summarize(shifted, [*keys, "block"], cells=merged)
+    return summarize(shifted, [key, "block"], cells=merged)
 
 
 def _dates_with_values(block: Sql, cells: Sql) -> Sql:

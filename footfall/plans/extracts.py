@@ -41,8 +41,11 @@ def daily_runs(monthly: DataFrame, listed: DataFrame, years: Sequence[int] = YEA
 
 
 def daily_visits(monthly: DataFrame, listed: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
-    """The monthly feed as one row per day that has a value."""
-    return expand_runs(daily_runs(monthly, listed, years), "visitors")
+    """The monthly feed as one row per day that has a value.
+
+    A compressed file is read by one task, so the rows that it keeps are spread before they grow 31-fold.
+    """
+    return expand_runs(spread(daily_runs(monthly, listed, years)), "visitors")
 
 
 def as_runs(daily_visits: DataFrame) -> DataFrame:

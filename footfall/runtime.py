@@ -69,7 +69,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over the whole cluster before a step that costs far more than their size suggests.
+    """Deal rows out to the whole cluster, by ``keys`` if given, before a step that multiplies or parses them.
 
     The partition count is explicit, because adaptive execution would merge partitions by their
     small size and leave the costly step to a few tasks. It is ``spark.sql.shuffle.partitions`` where
