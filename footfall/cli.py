@@ -86,7 +86,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.table == "daily-visits":
         stream = follow_daily_visits(feed("monthly_patterns"), study.listed_keys, *target)
     elif options.table == "state-matrix":
-        stream = follow_state_matrix(feed("origin_flows"), study.roster_lookup, *target)
+        stream = follow_state_matrix(feed("origin_flows"), study.listed_keys, study.roster_lookup, *target)
     else:
         stream = follow_county_flows(feed("origin_flows"), feed("home_panel"), study.listed_keys, *target)
     stream.awaitTermination()

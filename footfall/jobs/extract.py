@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import datasets
-from footfall.operators.joins import lookup_side
 from footfall.plans import extracts
-from footfall.runtime import materialize
+from footfall.runtime import materialize, run_concurrently
 from footfall.sources import schemas
 from footfall.sources.feeds import read_matching_files, read_site_list
 from footfall.sources.store import CsvDataset
@@ -30,19 +30,20 @@ def extract_from_files(
     Files are chosen by the feed and year in their names. Each feed is read once, and other places are
     dropped at the scan if the site list is small enough to broadcast. A rerun replaces the earlier output.
     """
-    keys = materialize(extracts.listed_keys(read_site_list(spark, site_list)))
-    listed = lookup_side(keys, keys.count())
+    sites = materialize(read_site_list(spark, site_list).select("placekey"))
+    listed = extracts.listed_keys(sites, sites.count())
     feeds = (
         (datasets.DAILY_VISITS, extracts.daily_visits, monthly_dir, "patterns", schemas.MONTHLY_PATTERNS),
         (datasets.WEEKLY_STATS, extracts.weekly_stats, weekly_dir, "patterns", schemas.WEEKLY_PATTERNS),
         (datasets.TRACT_VISITS, extracts.tract_visits, flows_dir, "tract", schemas.ORIGIN_FLOWS),
         (datasets.BLOCK_GROUP_VISITS, extracts.block_group_visits, flows_dir, "cbgs", schemas.ORIGIN_FLOWS),
     )
-    outputs = {
-        dataset: plan(read_matching_files(spark, folder, extracts.name_tokens(feed, years), schema), listed, years)
-        for dataset, plan, folder, feed, schema in feeds
-    }
-    datasets.write_all(spark, outputs, output_dir)
+
+    def extract(dataset: CsvDataset, plan: Callable[..., DataFrame], folder: str, feed: str, schema: str) -> None:
+        rows = read_matching_files(spark, folder, extracts.name_tokens(feed, years), schema)
+        dataset.write(plan(rows, listed, years), output_dir)
+
+    run_concurrently(spark, [partial(extract, *feed) for feed in feeds])
 
 
 def extract_from_tables(

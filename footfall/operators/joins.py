@@ -1,22 +1,62 @@
-"""The choice between broadcasting a lookup table and shuffling it."""
+"""Joins of a large table to a smaller one: broadcast if a size check allows it, else shuffled."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.relational import derive, summarize
 from footfall.runtime import materialize
 
 BROADCAST_ROWS_SETTING = "spark.footfall.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+HOT_KEY_ROWS_SETTING = "spark.footfall.hotKeyRows"
+_DEFAULTS = {BROADCAST_ROWS_SETTING: 2_000_000, HOT_KEY_ROWS_SETTING: 1_000_000}
+
+# Only this many keys are split. Any other has less than a hundred-thousandth of the rows, and joins whole.
+_MAX_HOT_KEYS = 100_000
 
 
 def lookup_side(lookup: DataFrame, max_rows: int) -> DataFrame:
-    """Prepare a narrow table of at most ``max_rows`` rows for joining to a much larger one.
+    """Mark how a narrow table of at most ``max_rows`` rows is to be joined to a much larger one.
 
-    Up to ``spark.footfall.broadcastRows`` rows it is broadcast. Beyond that it is stored and merge
-    joined. Storing it matters: adaptive execution splits the large side's hot keys only if both
-    sides come straight from a shuffle, which an aggregated side does not.
+    Up to ``spark.footfall.broadcastRows`` rows it is broadcast, and beyond that merge joined. Spark's
+    own estimates ignore how far rows multiply when they are unfolded, so it could otherwise broadcast
+    the wrong side. The large side should be aggregated, so that no key has unboundedly many rows;
+    for a raw feed use a :class:`KeySet`.
     """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(lookup) if max_rows <= limit else materialize(lookup).hint("merge")
+    return F.broadcast(lookup) if max_rows <= _setting(lookup, BROADCAST_ROWS_SETTING) else lookup.hint("merge")
+
+
+class KeySet:
+    """A single column of at most ``max_rows`` distinct keys, by which raw feeds are filtered."""
+
+    def __init__(self, keys: DataFrame, max_rows: int):
+        (self._key,) = keys.columns
+        self._is_small = max_rows <= _setting(keys, BROADCAST_ROWS_SETTING)
+        self._keys = keys if self._is_small else materialize(keys)
+
+    def filter(self, feed: DataFrame) -> DataFrame:
+        """The rows of ``feed`` whose key is in the set.
+
+        A set too large to broadcast needs a shuffle, in which one key could bring much of the feed to
+        one task. Keys with more than ``spark.footfall.hotKeyRows`` rows are therefore cut into pieces
+        of that size. Adaptive execution cannot be left to do this: it declines to split a join whose
+        partitioning a later aggregation by the same key would reuse.
+        """
+        key = self._key
+        if self._is_small:
+            return feed.join(F.broadcast(self._keys), key, "left_semi")
+        sizes = summarize(feed, [key], _pieces=f"ceil(count(*) / {_setting(feed, HOT_KEY_ROWS_SETTING)})")
+        hot = F.broadcast(sizes.where("_pieces > 1").orderBy(F.desc("_pieces"), key).limit(_MAX_HOT_KEYS))
+        # The piece does not depend on row order, so a retried task sends each row to the same place.
+        piece = "if(_pieces is null, 0, pmod(xxhash64(spark_partition_id(), *), _pieces))"
+        pieces = "explode(sequence(0, coalesce(_pieces, 1) - 1)) as _piece"
+        return (
+            derive(feed.join(hot, key, "left"), _piece=piece)
+            .join(self._keys.join(hot, key, "left").selectExpr(key, pieces).hint("merge"), [key, "_piece"], "left_semi")
+            .drop("_piece", "_pieces")
+        )
+
+
+def _setting(df: DataFrame, name: str) -> int:
+    return int(df.sparkSession.conf.get(name, str(_DEFAULTS[name])))

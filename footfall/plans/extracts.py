@@ -1,7 +1,7 @@
 """The listed sites' rows of the four vendor feeds.
 
-Rows are filtered and reshaped but never merged, so repeats and restatements all stay. Nothing here
-aggregates, so the same plans serve batches and streams.
+Rows are filtered and reshaped but never merged, so repeats and restatements all stay, and the same
+plans serve a whole feed and each batch of a stream.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from footfall.functions.dates import date_in_name
 from footfall.functions.literals import array_of
 from footfall.functions.text import contains_any
+from footfall.operators.joins import KeySet
 from footfall.operators.relational import derive_or_drop
 from footfall.operators.reshape import expand_runs
+from footfall.runtime import spread
 from footfall.sources.schemas import DAY_COLUMNS, DWELL_COLUMNS, SOURCE_FILE
 
 # Deliveries are chosen by the year in their file name, not by the dates of their rows.
@@ -29,18 +31,18 @@ def name_tokens(feed: str, years: Sequence[int] = YEARS) -> list[str]:
     return [f"_{feed}_{year}" for year in years]
 
 
-def listed_keys(facilities: DataFrame) -> DataFrame:
-    """Every placekey on the site list, eligible or not, once."""
-    return facilities.select("placekey").where("placekey is not null").distinct()
+def listed_keys(facilities: DataFrame, row_count: int) -> KeySet:
+    """Every placekey on a site list of ``row_count`` rows, eligible or not."""
+    return KeySet(facilities.select("placekey").where("placekey is not null").distinct(), row_count)
 
 
-def daily_runs(monthly: DataFrame, listed: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+def daily_runs(monthly: DataFrame, listed: KeySet, years: Sequence[int] = YEARS) -> DataFrame:
     """The monthly feed with its day columns as one array ``cells`` that starts on ``date``."""
     rows = _listed_rows(monthly, listed, "patterns", years)
     return rows.selectExpr("placekey", "start_date as date", *RAW_COUNTS, f"{array_of(DAY_COLUMNS)} as cells")
 
 
-def daily_visits(monthly: DataFrame, listed: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+def daily_visits(monthly: DataFrame, listed: KeySet, years: Sequence[int] = YEARS) -> DataFrame:
     """The monthly feed as one row per day that has a value.
 
     A compressed file is read by one task, so the rows that it keeps are spread before they grow 31-fold.
@@ -53,23 +55,23 @@ def as_runs(daily_visits: DataFrame) -> DataFrame:
     return daily_visits.selectExpr("placekey", "date", "array(visitors) as cells")
 
 
-def weekly_stats(weekly: DataFrame, listed: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+def weekly_stats(weekly: DataFrame, listed: KeySet, years: Sequence[int] = YEARS) -> DataFrame:
     """Weekly visits, visitors, travel distance and dwell times."""
     return _listed_rows(weekly, listed, "patterns", years).selectExpr("placekey", "start_date as date", *WEEKLY_MEASURES)
 
 
-def tract_visits(flows: DataFrame, listed: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+def tract_visits(flows: DataFrame, listed: KeySet, years: Sequence[int] = YEARS) -> DataFrame:
     """Weekly visitors by home tract, dated by the name of their file."""
     return _dated_flows(_listed_rows(flows, listed, "tract", years), "origin_census_tract")
 
 
-def block_group_visits(flows: DataFrame, listed: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+def block_group_visits(flows: DataFrame, listed: KeySet, years: Sequence[int] = YEARS) -> DataFrame:
     """Weekly visitors by home block group, dated by the name of their file."""
     return _dated_flows(_listed_rows(flows, listed, "cbgs", years), "origin_block_group")
 
 
-def _listed_rows(rows: DataFrame, listed: DataFrame, feed: str, years: Sequence[int]) -> DataFrame:
-    return rows.where(contains_any(SOURCE_FILE, name_tokens(feed, years))).join(listed, "placekey", "left_semi")
+def _listed_rows(rows: DataFrame, listed: KeySet, feed: str, years: Sequence[int]) -> DataFrame:
+    return listed.filter(rows.where(contains_any(SOURCE_FILE, name_tokens(feed, years))))
 
 
 def _dated_flows(rows: DataFrame, origin: str) -> DataFrame:

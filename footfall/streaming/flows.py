@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.operators.joins import KeySet
 from footfall.operators.relational import derive, summarize
 from footfall.plans import devices, extracts
 from footfall.plans.flows import capped_county_flows, domestic_flows
@@ -29,22 +31,25 @@ def state_matrix_table(spark: SparkSession, path: str) -> MonthlyTable:
     return MonthlyTable(spark, path, _MATRIX)
 
 
-def follow_state_matrix(flows: DataFrame, roster: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def follow_state_matrix(
+    flows: DataFrame, listed: KeySet, roster: DataFrame, path: str, interval: str | None = None
+) -> StreamingQuery:
     """Start, or resume, adding a stream of the flow feed to :func:`state_matrix_table`."""
-    sites = roster.selectExpr("placekey", "state_fips as site_state")
-    rows = domestic_flows(extracts.tract_visits(flows, sites)).join(sites, "placekey")
     counts = {
         "visitor_count": "coalesce(sum(visitor_count), 0)",
         "flow_rows": "count(*)",
         "null_rows": "count_if(visitor_count is null)",
     }
+    sums = {name: f"sum({name})" for name in counts}
 
     def add(batch: DataFrame, tag: str) -> None:
-        table = state_matrix_table(batch.sparkSession, path)
-        with cached(summarize(batch, _MATRIX_KEYS, **counts)) as cells:
-            table.upsert(cells, _MATRIX_KEYS, tag, **{name: f"sum({name})" for name in counts})
+        rows = domestic_flows(extracts.tract_visits(batch, listed))
+        by_site = summarize(rows, ["placekey", "origin_state", "date"], **counts)
+        located = by_site.join(roster.selectExpr("placekey", "state_fips as site_state"), "placekey")
+        with cached(summarize(located, _MATRIX_KEYS, **sums)) as cells:
+            state_matrix_table(batch.sparkSession, path).upsert(cells, _MATRIX_KEYS, tag, **sums)
 
-    return apply_batches(rows.select(*_MATRIX_KEYS, "visitor_count"), path, add, interval)
+    return apply_batches(flows, path, add, interval)
 
 
 def county_flows_table(spark: SparkSession, path: str) -> MonthlyTable:
@@ -53,31 +58,39 @@ def county_flows_table(spark: SparkSession, path: str) -> MonthlyTable:
 
 
 def follow_county_flows(
-    flows: DataFrame, home_panel: DataFrame, listed: DataFrame, path: str, interval: str | None = None
+    flows: DataFrame, home_panel: DataFrame, listed: KeySet, path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Start, or resume, keeping :func:`county_flows_table` right while both feeds arrive in any order.
 
     A capped sum cannot be revised from its old value. So both feeds are also kept by tract, and every
     month that a batch touches in either of them is capped again.
     """
-    tract_visits = derive(extracts.tract_visits(flows, listed), copies="1")
-    arrivals = tract_visits.unionByName(devices.tract_residents(home_panel), allowMissingColumns=True)
-    return apply_batches(arrivals, path, partial(_revise_county_flows, path), interval)
+    arrivals = flows.unionByName(devices.tract_residents(home_panel), allowMissingColumns=True)
+
+    def revise(batch: DataFrame, tag: str) -> None:
+        tract_visits = derive(extracts.tract_visits(batch.select(flows.columns), listed), copies="1")
+        residents = batch.where("census_tract is not null").select(*_DEVICE_KEYS, "number_devices_residing")
+        _revise_county_flows(path, tract_visits, residents, tag)
 
+    return apply_batches(arrivals, path, revise, interval)
 
-def _revise_county_flows(path: str, batch: DataFrame, tag: str) -> None:
-    spark = batch.sparkSession
+
+def _revise_county_flows(path: str, tract_visits: DataFrame, residents: DataFrame, tag: str) -> None:
+    spark = tract_visits.sparkSession
     stored_flows = MonthlyTable(spark, f"{path}/tract_flows", _FLOWS)
     stored_devices = MonthlyTable(spark, f"{path}/tract_devices", _DEVICES)
-    resident_sum = {"number_devices_residing": "sum(number_devices_residing)"}
-    with cached(batch):
-        flow_months, device_months = run_concurrently(
-            spark,
-            [
-                partial(stored_flows.upsert, batch.where("copies = 1"), _FLOW_KEYS, tag, copies="sum(copies)"),
-                partial(stored_devices.upsert, batch.where("copies is null"), _DEVICE_KEYS, tag, **resident_sum),
-            ],
-        )
+
+    def add(table: MonthlyTable, rows: DataFrame, keys: Sequence[str], count: str) -> list[int]:
+        with cached(rows):
+            return table.upsert(rows, keys, tag, **{count: f"sum({count})"})
+
+    flow_months, device_months = run_concurrently(
+        spark,
+        [
+            partial(add, stored_flows, tract_visits, _FLOW_KEYS, "copies"),
+            partial(add, stored_devices, residents, _DEVICE_KEYS, "number_devices_residing"),
+        ],
+    )
     months, result = {*flow_months, *device_months}, county_flows_table(spark, path)
     if months and not result.has_applied(tag):
         result.replace_months(capped_county_flows(stored_flows.read(months), stored_devices.read(months), "copies"), tag)

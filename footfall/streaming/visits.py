@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.operators.joins import KeySet
 from footfall.operators.relational import derive
 from footfall.plans import extracts
 from footfall.plans.columns import SITE_DAY
@@ -17,12 +18,12 @@ def daily_visits_table(spark: SparkSession, path: str) -> MonthlyTable:
     return MonthlyTable(spark, path, "placekey string, date date, visitors bigint, deliveries bigint")
 
 
-def follow_daily_visits(monthly: DataFrame, listed: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def follow_daily_visits(monthly: DataFrame, listed: KeySet, path: str, interval: str | None = None) -> StreamingQuery:
     """Start, or resume, upserting a stream of the monthly feed into :func:`daily_visits_table`."""
 
     def upsert(batch: DataFrame, tag: str) -> None:
         table = daily_visits_table(batch.sparkSession, path)
-        rows = derive(batch, deliveries="1")
+        rows = derive(extracts.daily_visits(batch, listed), deliveries="1")
         table.upsert(rows, SITE_DAY, tag, visitors="max(visitors)", deliveries="sum(deliveries)")
 
-    return apply_batches(extracts.daily_visits(monthly, listed).select(*SITE_DAY, "visitors"), path, upsert, interval)
+    return apply_batches(monthly, path, upsert, interval)

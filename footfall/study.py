@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.literals import Sql
-from footfall.operators.joins import lookup_side
+from footfall.operators.joins import KeySet, lookup_side
 from footfall.operators.series import run_dates
 from footfall.plans import (
     benchmarks,
@@ -92,12 +92,12 @@ class Study:
         return self.tables["facilities"].count()
 
     def site_lookup(self, per_site: DataFrame) -> DataFrame:
-        """Prepare a table with at most one row per listed site for joining to a feed."""
+        """Prepare a table with at most one row per listed site for joining to a larger one."""
         return lookup_side(per_site, self._site_list_rows)
 
     @dataset
-    def listed_keys(self) -> DataFrame:
-        return self.site_lookup(extracts.listed_keys(self.tables["facilities"]))
+    def listed_keys(self) -> KeySet:
+        return extracts.listed_keys(self.tables["facilities"], self._site_list_rows)
 
     @dataset
     def states(self) -> DataFrame:
@@ -215,7 +215,8 @@ class Study:
 
     @dataset
     def county_flows(self) -> DataFrame:
-        return flows.capped_county_flows(self.tract_visits, materialize(self.tract_devices))
+        residents = materialize(self.tract_devices)
+        return flows.capped_county_flows(self.tract_visits, lookup_side(residents, residents.count()))
 
     @dataset
     def county_flow_grid(self) -> DataFrame:

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from footfall.operators.joins import BROADCAST_ROWS_SETTING, lookup_side
+from footfall.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, KeySet, lookup_side
 from footfall.plans import flows, samples
+from footfall.runtime import materialize
 from footfall.study import Study
+from tests.support.compare import rows
 
 
 def plan_of(df):
@@ -50,14 +53,33 @@ def test_daily_rows_are_never_shuffled_and_never_copy_their_series(study, config
     assert len({re.search(r"\*\(\d+\)|$", step)[0] for step in steps}) == 1
 
 
-def test_a_large_lookup_is_merge_joined_and_lets_spark_split_a_hot_key(spark, configure):
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure):
     configure(BROADCAST_ROWS_SETTING, "100")
+    assert "BroadcastHashJoin" in plan_of(spark.range(9).join(lookup_side(spark.range(100), 100), "id"))
+    assert "BroadcastHashJoin" not in plan_of(spark.range(9).join(lookup_side(spark.range(101), 101), "id"))
+
+
+def test_a_large_key_set_splits_a_third_of_the_feed_that_are_copies_of_one_row(spark, configure):
+    configure(BROADCAST_ROWS_SETTING, "100")
+    configure(HOT_KEY_ROWS_SETTING, "200")
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "32")
+    feed = spark.range(0, 90_000, numPartitions=30).selectExpr("if(id % 3 = 0, 0, nullif(id % 1000, 1)) as site", "7 as x")
+    kept = KeySet(spark.range(900).toDF("site"), 900).filter(feed)
+    assert rows(kept.groupBy("site", "x").count()) == rows(feed.where("site < 900").groupBy("site", "x").count())
+    assert max(size for _, size in rows(kept.groupBy(F.spark_partition_id()).count())) < 9_000
+
+
+def test_spark_can_split_a_hot_tract(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     configure("spark.sql.shuffle.partitions", "32")
-    feed = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) as site", "hash(id) as x")
-    sites = spark.range(2000).selectExpr("id % 1000 as site").distinct()
-    assert "BroadcastHashJoin" in plan_of(feed.join(lookup_side(sites, 100), "site"))
-    joined = feed.join(lookup_side(sites, 1000), "site", "left_semi")
-    assert len(joined.collect()) == 90_000
-    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+    week = "date'2020-01-06' as date"
+    visits = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "string(id % 7) as placekey", "lpad(if(id % 3 = 0, 0, id % 999), 11, '0') as origin_census_tract", "id as visitor_count", week
+    )
+    devices = spark.range(999).selectExpr("lpad(id, 11, '0') as census_tract", "5 as number_devices_residing", week)
+    capped = flows.capped_county_flows(visits, materialize(devices))
+    assert len(capped.collect()) == 7
+    assert "SortMergeJoin(skew=true)" in plan_of(capped)

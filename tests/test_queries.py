@@ -3,7 +3,7 @@
 import pytest
 
 from footfall.cli import QUERIES
-from footfall.operators.joins import BROADCAST_ROWS_SETTING
+from footfall.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from footfall.plans import report
 from footfall.queries import context, descriptives, feeds, panels, regressions, samples
 from footfall.study import Study
@@ -59,5 +59,6 @@ def test_the_report_shows_the_fits_of_the_other_queries(spark, data_dir, expecte
 
 def test_lookups_too_large_to_broadcast_give_the_same_panel(spark, data_dir, expected, configure):
     configure(BROADCAST_ROWS_SETTING, "0")
+    configure(HOT_KEY_ROWS_SETTING, "30")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_same_rows(Study(spark, data_dir).site_day_panel, expected("site_day_panel"))

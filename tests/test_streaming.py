@@ -64,7 +64,8 @@ def test_daily_visits_count_a_replayed_batch_once(spark, study, batch, deliver,
 
 def test_the_state_matrix_adds_up_over_restarts(spark, study, batch, deliver, tmp_path):
     for first in (0, None, 1):
-        flows.follow_state_matrix(deliver("origin_flows", first), study.roster_lookup, tmp_path / "table").awaitTermination()
+        stream = deliver("origin_flows", first)
+        flows.follow_state_matrix(stream, study.listed_keys, study.roster_lookup, tmp_path / "table").awaitTermination()
     batch("extract_tract_visits")
     batch("site_roster")
     wanted = """
