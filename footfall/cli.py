@@ -44,7 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep the listed sites from folders of vendor files."""
-    extract_from_files(spark, options.monthly, options.weekly, options.flows, options.sites, options.output, options.years)
+    folders = options.monthly, options.weekly, options.flows
+    extract_from_files(spark, *folders, options.sites, options.output, options.years)
     return datasets.summarize(spark, datasets.EXTRACTS, options.output)
 
 

@@ -20,7 +20,7 @@ def independent_columns(cross_products: np.ndarray, squares: np.ndarray) -> np.n
 
     This is a Cholesky factorisation in the given order that skips vanishing pivots. ``squares`` holds
     each column's sum of squares before entity means were taken out. A small column that depends on
-    large ones inherits their noise, so a doubtful pivot is judged against all that went into it.
+    large ones inherits their noise, so a doubtful pivot is measured against all that went into it.
     """
     factor = np.zeros_like(cross_products)
     kept = []

@@ -1,46 +1,25 @@
-"""Newton's method over a partitioned panel.
-
-Each fit is a generator that yields what it wants summed next and is sent the totals. The requests of
-all unfinished fits go into one Spark job, so a hundred models take no more passes than the slowest.
-"""
+"""Fitting many models to one panel. They share each Spark job, so all take no more passes than the slowest."""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Generator, Hashable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from footfall.estimation.algebra import independent_columns, solve
+from footfall.estimation.algebra import solve
 from footfall.estimation.model import Factor, Model
+from footfall.estimation.newton import Passes, Solution, maximise, screen
 from footfall.estimation.panel import EntityPanel
 from footfall.estimation.results import Coefficient, Fit
-from footfall.estimation.sums import Block, Design, Sums, census, likelihood
 
 logger = logging.getLogger(__name__)
 
 K = TypeVar("K", bound=Hashable)
 T = TypeVar("T")
-Passes = Generator[Callable[[Block], Sums], Sums, T]
-
-MAX_STEPS = 100
-# Step sizes are changes in the linear predictor. Convergence is quadratic, so a pass that follows a
-# step below NEARLY_DONE may well be the last, and also gathers what the errors need.
-NEARLY_DONE = 1e-2
-TOLERANCE = 1e-8
-LINEAR_TOLERANCE = 1e-10
-# Below this size, steps that have stopped shrinking are floating-point noise.
-NOISE_FLOOR = 1e-6
-# The likelihood has no finite optimum if its curvature along the step has fallen by this factor.
-FLATTENED = 1e-8
-# A dispersion parameter this large means that the outcome is not overdispersed at all.
-MAX_THETA = 1e6
 
 
 def fit_models(df: DataFrame, entity: str, models: Mapping[K, Model], partitions: int | None = None) -> dict[K, Fit]:
@@ -49,14 +28,14 @@ def fit_models(df: DataFrame, entity: str, models: Mapping[K, Model], partitions
     Omitted terms and failures to converge are logged, and recorded in each :class:`Fit`.
     """
     with EntityPanel(df, entity, models.values(), partitions) as panel:
-        solutions = _run_together(panel, {key: _solve(panel.design(model)) for key, model in models.items()})
+        solutions = _run_together(panel, {key: maximise(panel.design(model)) for key, model in models.items()})
     return {key: _report(key, model, panel, solutions[key]) for key, model in models.items()}
 
 
 def fitted_rows(df: DataFrame, entity: str, model: Model, keep: Sequence[str]) -> tuple[Fit, DataFrame]:
     """Fit one model. Also returns the columns ``keep`` of its rows, with the expected outcome ``fitted``."""
     with EntityPanel(df, entity, [model]) as panel:
-        solution = _run_together(panel, {model: _solve(panel.design(model))})[model]
+        solution = _run_together(panel, {model: maximise(panel.design(model))})[model]
     rows = panel.score([(solution.design, solution.coefficients, solution.theta)], keep).drop("model")
     return _report(model.outcome, model, panel, solution), rows
 
@@ -64,21 +43,9 @@ def fitted_rows(df: DataFrame, entity: str, model: Model, keep: Sequence[str]) -
 def usable_rows(df: DataFrame, entity: str, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     """The columns ``keep`` of the rows that each model would be fitted on, with its position as ``model``."""
     with EntityPanel(df, entity, models) as panel:
-        screened = _run_together(panel, {number: _screen(panel.design(model)) for number, model in enumerate(models)})
+        screened = _run_together(panel, {number: screen(panel.design(model)) for number, model in enumerate(models)})
     designs = [screened[number][0] for number in range(len(models))]
-    return panel.score([(design, None, 1.0) for design in designs], keep).drop(F.col("fitted"))
-
-
-@dataclass
-class _Solution:
-    design: Design
-    counts: Sums
-    free: np.ndarray
-    coefficients: np.ndarray
-    theta: float = 1.0
-    sums: Sums | None = None
-    converged: bool = False
-    steps: int = 0
+    return panel.score([(design, None, 1.0) for design in designs], keep).drop("fitted")
 
 
 def _run_together(panel: EntityPanel, fits: Mapping[K, Passes[T]]) -> dict[K, T]:
@@ -94,140 +61,57 @@ def _run_together(panel: EntityPanel, fits: Mapping[K, Passes[T]]) -> dict[K, T]
     return results
 
 
-def _screen(design: Design) -> Passes[tuple[Design, Sums]]:
-    """Drop levels without a finite effect until none is left. Tasks drop such entities on their own."""
-    while True:
-        counts = yield partial(census, design=design)
-        dropped = {}
-        for line in (design.time, *design.screens):
-            rows, positives = np.rint(counts[f"rows {line}"]), np.rint(counts[f"positives {line}"])
-            is_finite = design.family.has_finite_effect(rows, positives)
-            if rows[~is_finite].any():
-                dropped[line] = np.flatnonzero(~is_finite)
-        if not dropped:
-            return design, counts
-        design = replace(design, dropped_levels=design.dropped_levels | dropped)
-
-
-def _solve(design: Design) -> Passes[_Solution]:
-    design, counts = yield from _screen(design)
-    free = independent_columns(counts.pop("within"), counts["squares"])
-    solution = _Solution(design, counts, free, np.zeros(design.width))
-    if counts["n_obs"] > 0:
-        yield from _maximise(solution)
-    return solution
-
-
-def _maximise(solution: _Solution) -> Passes[None]:
-    """Move ``solution`` to the optimum by damped Newton steps, halving any that lowers the likelihood."""
-    design, counts, free = solution.design, solution.counts, solution.free
-    family, square = design.family, np.ix_(free, free)
-    centre = float(counts["outcome"] / counts["n_obs"])
-    # How far a unit change of each coefficient typically moves the predictor.
-    reach = np.array([math.sqrt(counts["squares"][at] / counts["n_obs"]) if at in design.regressors else 1 for at in free])
-
-    step, theta_step = np.zeros(design.width), 0.0
-    is_closing, is_flat, last_size = False, False, math.inf
-    for solution.steps in range(1, MAX_STEPS + 1):
-        is_last = is_flat or solution.steps == MAX_STEPS
-        coefficients, theta = solution.coefficients + step, min(solution.theta * math.exp(theta_step), MAX_THETA)
-        if is_last:
-            coefficients, theta = solution.coefficients, solution.theta
-        closing_centre = centre if is_closing or is_last else None
-        sums = yield partial(likelihood, design=design, coefficients=coefficients, theta=theta, centre=closing_centre)
-        if solution.sums and not is_last and not _is_no_worse(sums, solution.sums):
-            step, theta_step = step / 2, theta_step / 2
-            continue
-        is_first = solution.sums is None
-        solution.coefficients, solution.theta, solution.sums = coefficients, theta, sums
-        if is_last:
-            return
-
-        hessian = sums["hessian"][square]
-        direction, theta_step = _newton_step(sums, hessian, free, theta)
-        size = max(np.abs(direction * reach).max(initial=0.0), abs(theta_step))
-        if is_first:
-            first_hessian = hessian
-            unit, tolerance = (max(size, 1.0), LINEAR_TOLERANCE) if family.is_linear else (1.0, TOLERANCE)
-        if is_closing and (size <= tolerance * unit or last_size / 2 <= size <= NOISE_FLOOR * unit):
-            solution.coefficients[free] += direction
-            solution.converged = theta < MAX_THETA
-            return
-
-        damping = 1.0 if family.is_linear or size <= 1 else (1 + math.log(size)) / size
-        step[free], theta_step = damping * direction, damping * theta_step
-        is_flat = not direction @ hessian @ direction >= FLATTENED * (direction @ first_hessian @ direction)
-        is_closing, last_size = family.is_linear or size < NEARLY_DONE, size
-
-
-def _is_no_worse(sums: Sums, before: Sums) -> bool:
-    floor = before["log_likelihood"] - 1e-9 * (abs(before["log_likelihood"]) + 1)
-    return bool(sums["log_likelihood"] >= floor) and all(np.isfinite(cells).all() for cells in sums.values())
-
-
-def _newton_step(sums: Sums, hessian: np.ndarray, free: np.ndarray, theta: float) -> tuple[np.ndarray, float]:
-    """The joint step in the free coefficients and in log(theta)."""
-    if "theta_gradient" not in sums:
-        return solve(hessian, sums["gradient"][free]), 0.0
-    mixed = sums["theta_mixed"][free]
-    direction, response = solve(hessian, np.column_stack([sums["gradient"][free], mixed])).T
-    slope, bend = sums["theta_gradient"] - mixed @ direction, sums["theta_hessian"] - mixed @ response
-    # The likelihood is concave in log(theta) only near its peak. Elsewhere, just go uphill.
-    theta_step = float(np.arcsinh(slope / bend) if bend > 0 else np.sign(slope))
-    if theta >= MAX_THETA:
-        theta_step = min(theta_step, 0.0)
-    return direction - response * theta_step, theta_step
-
-
-def _report(key: Hashable, model: Model, panel: EntityPanel, solution: _Solution) -> Fit:
-    design, counts, sums = solution.design, solution.counts, solution.sums
-    n_obs = int(np.rint(counts["n_obs"]))
+def _report(key: Hashable, model: Model, panel: EntityPanel, solution: Solution) -> Fit:
+    design, counts, has_rows = solution.design, solution.counts, solution.n_obs > 0
     clusters, time_levels = (int(np.count_nonzero(counts[f"rows {line}"])) for line in (design.cluster, design.time))
-    first_term = len(panel.levels[model.time])
-    influences = _influences(solution, n_obs, clusters, time_levels + int((solution.free >= first_term).sum()))
-
-    labels = [
-        (term.name, level)
-        for term in model.named_terms
-        for level in (panel.levels[term] if isinstance(term, Factor) else [()])
-    ]
-    free = set(solution.free.tolist())
-    coefficients = [
-        Coefficient(
-            term=name,
-            estimate=float(solution.coefficients[column]) if column in free else None,
-            influence=influences.get(column),
-            degrees_of_freedom=clusters - 1 if model.family.is_linear else None,
-            level=level,
-            level_rows=int(np.rint(counts["squares"][column])) if level else None,
-            level_weight=float(counts["weights"][column]) if level else None,
-        )
-        for column, (name, level) in enumerate(labels, start=first_term)
-        if not level or counts["squares"][column] > 0
-    ]
     fit = Fit(
-        coefficients=coefficients,
-        n_obs=n_obs,
+        coefficients=list(_coefficients(model, panel, solution, clusters, time_levels)),
+        n_obs=solution.n_obs,
         entities=int(np.rint(counts["entities"])),
         clusters=clusters,
         time_levels=time_levels,
-        mean_outcome=float(counts["outcome"]) / n_obs if n_obs else None,
-        squared_correlation=_squared_correlation(sums["moments"], float(counts["outcome"]) / n_obs) if n_obs else None,
-        theta=solution.theta if n_obs and model.family.has_dispersion else None,
-        converged=solution.converged if n_obs else None,
+        mean_outcome=solution.mean_outcome if has_rows else None,
+        squared_correlation=_squared_correlation(solution.sums["moments"], solution.mean_outcome) if has_rows else None,
+        theta=solution.theta if has_rows and model.family.has_dispersion else None,
+        converged=solution.converged if has_rows else None,
         steps=solution.steps,
     )
     if fit.converged is False:
         logger.warning("fit %s did not converge in %d steps; it may have no finite optimum", key, fit.steps)
-    logger.info("fit %s: %d rows, converged: %s, omitted terms: %s", key, n_obs, fit.converged, fit.omitted or "none")
+    logger.info("fit %s: %d rows, converged: %s, omitted: %s", key, fit.n_obs, fit.converged, fit.omitted or "nothing")
     return fit
 
 
-def _influences(solution: _Solution, n_obs: int, clusters: int, parameters: int) -> dict[int, np.ndarray]:
-    """Each cluster's pull on each free coefficient, scaled so that inner products are covariances."""
+def _coefficients(
+    model: Model, panel: EntityPanel, solution: Solution, clusters: int, time_levels: int
+) -> Iterator[Coefficient]:
+    """Every numeric term, and every level of a factor term that occurs among the fitted rows."""
+    first = len(panel.levels[model.time])
+    estimates = {column: float(solution.coefficients[column]) for column in solution.free.tolist() if column >= first}
+    influences = _influences(solution, clusters, parameters=time_levels + len(estimates))
+    freedom = clusters - 1 if model.family.is_linear else None
+    labels = (
+        (term.name, level)
+        for term in model.named_terms
+        for level in (panel.levels[term] if isinstance(term, Factor) else [()])
+    )
+    for column, (name, level) in enumerate(labels, start=first):
+        result = name, estimates.get(column), influences.get(column), freedom
+        if not level:
+            yield Coefficient(*result)
+        elif rows := int(np.rint(solution.counts["squares"][column])):
+            yield Coefficient(*result, level, rows, float(solution.counts["weights"][column]))
+
+
+def _influences(solution: Solution, clusters: int, parameters: int) -> dict[int, np.ndarray]:
+    """Each cluster's pull on each free coefficient, scaled so that inner products are covariances.
+
+    The small-sample correction counts ``parameters`` without the entity effects, taking those to be
+    nested in the clusters.
+    """
+    sums, free, n_obs = solution.sums, solution.free, solution.n_obs
     if clusters < 2 or n_obs <= parameters:
         return {}
-    sums, free = solution.sums, solution.free
     information = sums.get("information", sums["hessian"])[np.ix_(free, free)]
     correction = clusters / (clusters - 1) * (n_obs - 1) / (n_obs - parameters)
     return dict(zip(free.tolist(), math.sqrt(correction) * solve(information, sums["cluster_scores"][:, free].T)))
@@ -238,6 +122,7 @@ def _squared_correlation(moments: np.ndarray, centre: float) -> float | None:
     means = moments[0, 1:] / moments[0, 0]
     covariance = moments[1:, 1:] / moments[0, 0] - np.outer(means, means)
     variances = np.diag(covariance)
+    # What is left of a constant is noise: that of the values themselves, and that of the subtraction.
     if not variances.min() > 1e-20 * (centre**2 + variances.max()) + 1e-12 * (means**2).max():
         return None
     return float(covariance[0, 1] ** 2 / variances.prod())

@@ -48,7 +48,8 @@ class EntityPanel:
         self._factors = list(dict.fromkeys(factor for model in models for factor in model.factors))
         row_count, levels = self._find_levels()
         self.levels = {factor: list(found) for factor, found in zip(self._factors, levels)}
-        self._to_block = partial(_to_block, numbers=len(self._numbers), hashes=[list(found.values()) for found in levels])
+        hashes = [list(found.values()) for found in levels]
+        self._to_block = partial(_to_block, numbers=len(self._numbers), hashes=hashes)
         cores = df.sparkSession.sparkContext.defaultParallelism
         self._partitions = partitions or max(cores, math.ceil(row_count / ROWS_PER_PARTITION))
         packed = "entity binary, numbers binary, codes binary"
@@ -109,7 +110,8 @@ class EntityPanel:
     def score(self, fits: Sequence[tuple[Design, np.ndarray | None, float]], keep: Sequence[str]) -> DataFrame:
         """The rows that each (design, coefficients, theta) uses: ``keep``, ``model`` and ``fitted``."""
         schema = StructType([self._df.schema[name] for name in keep]).add("model", "integer").add("fitted", "double")
-        return self._sorted_rows(*keep).mapInArrow(partial(_score, fits=fits, keep=keep, to_block=self._to_block), schema)
+        score = partial(_score, fits=fits, keep=keep, to_block=self._to_block)
+        return self._sorted_rows(*keep).mapInArrow(score, schema)
 
     def _labels(self) -> dict[str, str]:
         """For each factor, a name and the expression of a row's level as a struct."""

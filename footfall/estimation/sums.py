@@ -126,7 +126,7 @@ class Rows:
 
 
 def census(block: Block, design: Design) -> Sums:
-    """Counts of the rows, groups and levels in use, and unweighted cross-products to judge rank by."""
+    """Counts of the rows, groups and levels in use, and unweighted cross-products to find the rank by."""
     rows = Rows(block, design)
     unit, everything = np.ones_like(rows.y), np.zeros_like(rows.entity)
     sums = {

@@ -32,7 +32,11 @@ def epi_columns(day: Sql) -> dict[str, Sql]:
     Week 1 holds 4 January, which is to say that a week belongs to the year of its Wednesday.
     """
     wednesday = f"date_add({day}, 4 - dayofweek({day}))"
-    return {"eyear": f"year({wednesday})", "eweek": f"int(ceil(dayofyear({wednesday}) / 7))", "dow": f"dayofweek({day})"}
+    return {
+        "eyear": f"year({wednesday})",
+        "eweek": f"int(ceil(dayofyear({wednesday}) / 7))",
+        "dow": f"dayofweek({day})",
+    }
 
 
 def epi_week_start(year: int, week: int) -> date:

@@ -27,7 +27,8 @@ def interval_value(day: Sql, intervals: Sql, field: str) -> Sql:
 
 def on_epi_days(days: Iterable[tuple[int, int, int]]) -> Sql:
     """1 where the columns (``eyear``, ``eweek``, ``dow``) are one of ``days``."""
-    return flag(" or ".join(f"eyear = {year} and eweek = {week} and dow = {dow}" for year, week, dow in days) or "false")
+    matches = (f"eyear = {year} and eweek = {week} and dow = {dow}" for year, week, dow in days)
+    return flag(" or ".join(matches) or "false")
 
 
 def event_time(day: Sql, start: Sql, end: Sql = "null") -> Sql:

@@ -13,7 +13,7 @@ from footfall.jobs.build import OUTPUTS
 from footfall.plans import benchmarks, descriptives, devices, estimates, models, report
 from footfall.plans.columns import STATE_DAY
 from footfall.plans.models import Fits, Suite
-from footfall.runtime import materialize, run_concurrently
+from footfall.runtime import run_concurrently
 from footfall.sources.store import CsvDataset, Versions, fingerprint
 from footfall.study import Study
 
@@ -48,8 +48,7 @@ def analyze(spark: SparkSession, panel_dir: str, tables_dir: str, output_dir: st
     )
     sites, states = samples["site_sample"], samples["state_sample"]
     fits, _ = run_concurrently(
-        spark,
-        [partial(fit_all, sites, states, comparison), lambda: _write(spark, _descriptive_tables(study, sites), output_dir)],
+        spark, [partial(fit_all, sites, states, comparison), partial(_write_descriptives, study, sites, output_dir)]
     )
 
     failed = [(family, *key) for family, suite in fits.items() for key, fit in suite.items() if fit.converged is False]
@@ -98,9 +97,9 @@ def fit_all(
     return {**site_fits, **state_fits, benchmarks.ELASTICITY: elasticities}
 
 
-def _descriptive_tables(study: Study, sample: DataFrame) -> dict[str, DataFrame]:
+def _write_descriptives(study: Study, sample: DataFrame, folder: str) -> None:
     classes = descriptives.site_classes(sample)
-    return {
+    tables = {
         "summary_statistics": descriptives.summary_statistics(sample),
         "balanced_site_counts": descriptives.balanced_site_counts(sample, study.state_population),
         "site_exposure_map": descriptives.site_exposure_map(classes, study.tables["places"]),
@@ -112,6 +111,7 @@ def _descriptive_tables(study: Study, sample: DataFrame) -> dict[str, DataFrame]
         "benchmark_comparison": study.benchmark_comparison,
         "benchmark_proportional_fit": benchmarks.proportional_fit(study.benchmark_comparison),
     }
+    _write(study.spark, tables, folder)
 
 
 def _write(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> None:

@@ -17,7 +17,9 @@ def expand_runs(runs: DataFrame, value: str) -> DataFrame:
     return derive(cells.where(f"{value} is not null"), date="date_add(date, days_later)").drop("days_later")
 
 
-def to_wide(df: DataFrame, keys: Sequence[str], level: str, levels: Sequence[Value], measures: Sequence[str]) -> DataFrame:
+def to_wide(
+    df: DataFrame, keys: Sequence[str], level: str, levels: Sequence[Value], measures: Sequence[str]
+) -> DataFrame:
     """One column ``<measure>_<level>`` per measure and level, from rows unique on ``keys`` and ``level``."""
     cells = {
         f"{measure}_{value}": f"max(if({level} = {literal(value)}, {measure}, null))"

@@ -6,7 +6,7 @@ entity holds most of the feed. Series are shuffled and joined at one row per ent
 numerous daily rows are unfolded afterwards, look their values up in place, and are never shuffled.
 
 Daily feeds come as *runs*: rows of a ``date`` and an array ``cells`` with the values of that day and
-of up to 31 following ones. A row of a wide monthly feed is a run, and so is a single day.
+the following ones. A row of a wide monthly feed is a run, and so is a single day.
 """
 
 from __future__ import annotations
@@ -50,8 +50,8 @@ def day_value(name: str) -> Sql:
 
 def run_dates(runs: DataFrame) -> DataFrame:
     """The distinct dates on which any run has a value."""
-    merged = summarize(runs, ["date"], cells=array_of(f"max(get(cells, {day}))" for day in range(_BLOCK_DAYS)))
-    return expand_runs(merged, "cell").select("date").distinct()
+    patterns = runs.selectExpr("date", "transform(cells, cell -> if(cell is null, null, true)) as cells").distinct()
+    return expand_runs(patterns, "is_filled").select("date").distinct()
 
 
 def pack_periods(rows: DataFrame, key: str, name: str, measures: Mapping[str, Sql], only: Sql = "true") -> DataFrame:
@@ -75,7 +75,8 @@ def period_value(name: str, measure: str, gap: Sql = "null") -> Sql:
 
     Without a value it is ``gap`` within the entity's span, and null outside it.
     """
-    return f"coalesce({name}.values[date].{measure}, if(date between {name}.first_date and {name}.last_date, {gap}, null))"
+    is_within = f"{name}.first_date <= date and date <= {name}.last_date"
+    return f"coalesce({name}.values[date].{measure}, if({is_within}, {gap}, null))"
 
 
 def period_dates(packed: DataFrame, name: str) -> DataFrame:

@@ -30,7 +30,8 @@ def with_containing_shapes(
     """
     side = f"(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
     is_crossed = f"e.y1 <= {y} and {y} < e.y2 and {side} > 0"
-    is_touched = f"e.y1 <= {y} and {y} <= e.y2 and least(e.x1, e.x2) <= {x} and {x} <= greatest(e.x1, e.x2) and {side} = 0"
+    in_box = f"e.y1 <= {y} and {y} <= e.y2 and least(e.x1, e.x2) <= {x} and {x} <= greatest(e.x1, e.x2)"
+    is_touched = f"{in_box} and {side} = 0"
     is_odd = "(size(_crossed) - size(array_remove(_crossed, shape))) % 2 = 1"
     return (
         points.selectExpr("*", f"{_cell_of(x, cell[0])} as _column", f"{_cell_of(y, cell[1])} as _row")

@@ -49,13 +49,9 @@ def coefficients(spark: SparkSession, suite: Suite, fits: Fits) -> DataFrame:
 
 def statistics(spark: SparkSession, suite: Suite, fits: Fits) -> DataFrame:
     """Sample size, fixed-effect counts, mean outcome and goodness of fit."""
-    return _per_fit(
-        spark,
-        suite.keys,
-        fits,
-        "n_obs bigint, sites bigint, states bigint, time_levels bigint, mean_outcome double, squared_correlation double",
-        lambda fit: [_measures(fit)],
-    )
+    counts = typed(("n_obs", "sites", "states", "time_levels"), "bigint")
+    schema = f"{counts}, mean_outcome double, squared_correlation double"
+    return _per_fit(spark, suite.keys, fits, schema, lambda fit: [_measures(fit)])
 
 
 def year_gap_tests(spark: SparkSession, suite: Suite, fits: Fits) -> DataFrame:
@@ -97,7 +93,9 @@ def covariance(spark: SparkSession, fit: Fit) -> DataFrame:
 
 def proportional_effects(spark: SparkSession, fit: Fit) -> DataFrame:
     """Each term as a proportional change in the outcome. The test stays on the log scale."""
-    rows = [(name, term.effect, term.effect_error, term.z, term.p_value, term.stars) for name, term in fit.terms.items()]
+    rows = [
+        (name, term.effect, term.effect_error, term.z, term.p_value, term.stars) for name, term in fit.terms.items()
+    ]
     values = typed(("effect", "effect_error", "z", "p_value"), "double")
     return local_frame(spark, rows, f"term string, {values}, stars string")
 

@@ -57,7 +57,8 @@ def as_runs(daily_visits: DataFrame) -> DataFrame:
 
 def weekly_stats(weekly: DataFrame, listed: KeySet, years: Sequence[int] = YEARS) -> DataFrame:
     """Weekly visits, visitors, travel distance and dwell times."""
-    return _listed_rows(weekly, listed, "patterns", years).selectExpr("placekey", "start_date as date", *WEEKLY_MEASURES)
+    rows = _listed_rows(weekly, listed, "patterns", years)
+    return rows.selectExpr("placekey", "start_date as date", *WEEKLY_MEASURES)
 
 
 def tract_visits(flows: DataFrame, listed: KeySet, years: Sequence[int] = YEARS) -> DataFrame:

@@ -38,11 +38,10 @@ def capped_county_flows(tract_visits: DataFrame, tract_devices: DataFrame, copie
     Small counts are reported as 4, which can be more devices than the tract has. A flow whose tract
     and week have no device row is dropped, and a null on either side makes the county's sum null.
     ``copies`` is the number of equal flows that a row stands for. Pass ``tract_devices`` as a stored
-    table, so that Spark knows its size and can split hot tracts.
+    table: adaptive execution splits a hot tract only if neither side of the join is still aggregating.
     """
-    matched = domestic_flows(tract_visits).join(tract_devices.withColumnRenamed("census_tract", _TRACT), [_TRACT, "date"])
     capped = derive(
-        matched,
+        domestic_flows(tract_visits).join(tract_devices.withColumnRenamed("census_tract", _TRACT), [_TRACT, "date"]),
         county_fips=parent_code(_TRACT, COUNTY),
         capped=f"{strict_least('visitor_count', 'number_devices_residing')} * {copies}",
     )
@@ -84,7 +83,8 @@ def flow_series(origin_flows: DataFrame, roster: DataFrame, only: Sql = "true")
 
 def with_flow_split(days: DataFrame, flow_dates: DataFrame) -> DataFrame:
     """Put the series ``flows`` on the days that start a week of both the weekly feed and the flow feed."""
-    split = {name: f"if(starts_week and has_flows, {period_value('flows', name, gap='0')}, null)" for name in SITE_FLOWS}
+    counts = {name: period_value("flows", name, gap="0") for name in SITE_FLOWS}
+    split = {name: f"if(starts_week and has_flows, {count}, null)" for name, count in counts.items()}
     return derive(mark_dates(days, flow_dates, "has_flows"), **split).drop("flows", "has_flows")
 
 
@@ -106,5 +106,6 @@ def state_flows(origin_flows: DataFrame, roster: DataFrame) -> DataFrame:
         moved=_FROM_OTHER_STATES,
     )
     # Each cell of the matrix counts once for its destination and once for its origin.
-    sides = f"stack(2, state_fips, stayed, moved, 0L, origin_state, 0L, 0L, moved) as (state_fips, {', '.join(STATE_FLOWS)})"
+    as_destination, as_origin = "state_fips, stayed, moved, 0L", "origin_state, 0L, 0L, moved"
+    sides = f"stack(2, {as_destination}, {as_origin}) as (state_fips, {', '.join(STATE_FLOWS)})"
     return summarize(matrix.selectExpr("date", sides), STATE_DAY, **{name: f"sum({name})" for name in STATE_FLOWS})

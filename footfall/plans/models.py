@@ -6,7 +6,7 @@ an effect per site and per weekday of each week, and errors clustered by state.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -31,6 +31,7 @@ class Suite:
     keys: tuple[str, ...]
     models: Mapping[Key, Model]
     unit: str = SITE
+    finish: Callable[[Fit], Fit] = lambda fit: fit
 
 
 WEEKDAY_OF_WEEK = Factor("weekday_of_week", ("eweek", "dow"))
@@ -110,6 +111,12 @@ def by_cohort(model: Model, period: str, baseline_periods: Iterable[int]) -> Mod
     return replace(model, terms=(Factor(COHORT_CELLS, ("elective_start", period), is_estimated), *COHORT_CONTROLS))
 
 
+def with_average_effect(fit: Fit) -> Fit:
+    """Give a fit by cohort the term ``att``: the mean effect of its cells from the ban's start on."""
+    treated = [cell for cell in fit.indicators if cell.level[1] >= 0]
+    return replace(fit, coefficients=[*fit.coefficients, average_of(AVERAGE_EFFECT, treated)])
+
+
 def event_study_model() -> Model:
     """An effect per day relative to the elective ban and to the stay-home order, in 2020 and in either year."""
     terms, screens = [], []
@@ -164,12 +171,14 @@ SITE_COHORTS = Suite(
         ("visitors",): by_cohort(site_log_model("visitors"), "elective_days", (-21, -14)),
         **{(y,): by_cohort(site_log_model(y), "elective_weeks", (-3, -2)) for y in SITE_OUTCOMES[1:]},
     },
+    finish=with_average_effect,
 )
 STATE_COHORTS = Suite(
     "state_average_effects",
     ("outcome",),
     {(y,): by_cohort(state_log_model(y), "elective_weeks", (-7,)) for y in WEEKLY_STATE_OUTCOMES},
     STATE,
+    finish=with_average_effect,
 )
 TWO_PART = Suite(
     "two_part_models",
@@ -229,13 +238,6 @@ def fit_suites(sample: DataFrame, suites: Iterable[Suite]) -> dict[str, Fits]:
     rows = core_rows(sample)
     if "before_repeal" in columns_read(suites):
         rows = with_cohorts(rows, unit)
-    fits = fit_models(rows, unit, {(suite.name, *key): model for suite in suites for key, model in suite.models.items()})
-    return {suite.name: {key: _with_average_effect(fits[suite.name, *key]) for key in suite.models} for suite in suites}
-
-
-def _with_average_effect(fit: Fit) -> Fit:
-    """Give a cohort model the term ``att``: the mean effect of its cells from the ban's start on."""
-    if tuple(fit.terms) != COHORT_CONTROLS:
-        return fit
-    treated = [cell for cell in fit.indicators if cell.level[1] >= 0]
-    return replace(fit, coefficients=[*fit.coefficients, average_of(AVERAGE_EFFECT, treated)])
+    models = {(suite.name, *key): model for suite in suites for key, model in suite.models.items()}
+    fits = fit_models(rows, unit, models)
+    return {suite.name: {key: suite.finish(fits[(suite.name, *key)]) for key in suite.models} for suite in suites}

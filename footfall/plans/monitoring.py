@@ -76,8 +76,8 @@ def catchment_sizes(origin_flows: DataFrame) -> DataFrame:
     Tasks exchange sketches of bounded size, so a place that holds much of the feed costs no more to
     shuffle than any other.
     """
-    feed = f"case when contains({SOURCE_FILE}, '_tract_') then 'tract' when contains({SOURCE_FILE}, '_cbgs_') then 'cbgs' end"
-    rows = derive_or_drop(origin_flows.where(is_domestic("origin_code")), "feed", feed)
+    feeds = " ".join(f"when contains({SOURCE_FILE}, '_{feed}_') then '{feed}'" for feed in ("tract", "cbgs"))
+    rows = derive_or_drop(origin_flows.where(is_domestic("origin_code")), "feed", f"case {feeds} end")
     sketch = f"hll_sketch_agg(origin_code, {SKETCH_BITS})"
     # A sketch that was never merged estimates from its update history, which depends on row order.
     # Merging it with itself makes the estimate depend on the set of origins alone.

@@ -42,7 +42,7 @@ EpiDays = Sequence[tuple[int, int, int]]
 
 def epi_calendar(dates: DataFrame, holidays: EpiDays = HOLIDAYS) -> DataFrame:
     """For each of the distinct ``dates``: its week, holiday flag, aligned date and nearest month start."""
-    return _with_calendar(dates, holidays).selectExpr("date", *CALENDAR, f"{nearest_month_start('date')} as month_start")
+    return derive(_with_calendar(dates, holidays), month_start=nearest_month_start("date"))
 
 
 def policy_periods(state_policies: DataFrame, states: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ _MONTH_START = f"{nearest_month_start('date')} as month_start"
 class StudyWindow:
     """The weeks of the policy year and of the base year that are compared.
 
-    Balance is judged on all weeks up to ``last_week``, while the models use the *core*: the working
+    Balance is decided on all weeks up to ``last_week``, while the models use the *core*: the working
     days up to ``last_core_week``.
     """
 
@@ -137,8 +137,9 @@ def origin_sample(
 ) -> DataFrame:
     """The window's weeks of the site and home county pairs that had a visitor in it."""
     pair = ["placekey", "home_county_fips"]
-    rows = derive(origin_panel.where(window.holds_date()), peak=over_series("max(visitor_count)", pair)).where("peak > 0")
-    rows = rows.join(county_devices.withColumnRenamed("county_fips", "home_county_fips"), ["home_county_fips", "date"])
+    rows = derive(origin_panel.where(window.holds_date()), peak=over_series("max(visitor_count)", pair))
+    home_devices = county_devices.withColumnRenamed("county_fips", "home_county_fips")
+    rows = rows.where("peak > 0").join(home_devices, ["home_county_fips", "date"])
     rows = _with_unemployment(rows.selectExpr("*", _MONTH_START), unemployment, "home_county_fips", window)
     covariates = ("number_devices_residing", "month_start", "unemployment_rate")
     return rows.selectExpr(*pair, "date", "state_fips", "visitor_count", "pop", *RATES, *CALENDAR, *POLICY, *covariates)
@@ -168,8 +169,9 @@ def _with_imputation(site_panel: DataFrame, window: StudyWindow) -> DataFrame:
 
 def _rescaled(rows: DataFrame, scale: DataFrame, strata: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Attach everything that depends only on the state and day, and scale ``counts`` to the population."""
-    state_days = scale.selectExpr(*STATE_DAY, "rescale", "total_visits", _MONTH_START).join(F.broadcast(strata), "state_fips")
-    return derive(rows.join(F.broadcast(state_days), STATE_DAY), **{name: f"{name} * rescale" for name in counts})
+    state_days = scale.selectExpr(*STATE_DAY, "rescale", "total_visits", _MONTH_START)
+    matched = rows.join(F.broadcast(state_days.join(F.broadcast(strata), "state_fips")), STATE_DAY)
+    return derive(matched, **{name: f"{name} * rescale" for name in counts})
 
 
 def _with_unemployment(rows: DataFrame, unemployment: DataFrame, area: str, window: StudyWindow) -> DataFrame:

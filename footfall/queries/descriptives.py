@@ -24,7 +24,8 @@ def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed gap in mean daily visits between 2020 and 2019, per class of state policy."""
-    return descriptives.trend_difference(Study.of_window(spark, data_dir).site_sample([*_CLASS_INPUTS, "cf_date", "visitors"]))
+    sample = Study.of_window(spark, data_dir).site_sample([*_CLASS_INPUTS, "cf_date", "visitors"])
+    return descriptives.trend_difference(sample)
 
 
 def class_case_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,12 +48,12 @@ def poisson_control_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and goodness of fit of the ten daily-visit models."""
-    return estimates.statistics(spark, models.CONTROL_GRID, Study.of_window(spark, data_dir).fit(models.CONTROL_GRID))
+    return estimates.statistics(spark, models.CONTROL_GRID, _fits(spark, data_dir, models.CONTROL_GRID))
 
 
 def wald_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each daily-visit model, the joint test that the year and unemployment terms are zero."""
-    return estimates.year_gap_tests(spark, models.CONTROL_GRID, Study.of_window(spark, data_dir).fit(models.CONTROL_GRID))
+    return estimates.year_gap_tests(spark, models.CONTROL_GRID, _fits(spark, data_dir, models.CONTROL_GRID))
 
 
 def poisson_by_site_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +113,12 @@ def loglinear_state_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_cohort_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elective ban's effect per start cohort and relative period, against never-treated sites."""
-    return estimates.cohort_effects(spark, models.SITE_COHORTS, Study.of_window(spark, data_dir).fit(models.SITE_COHORTS))
+    return estimates.cohort_effects(spark, models.SITE_COHORTS, _fits(spark, data_dir, models.SITE_COHORTS))
 
 
 def state_cohort_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elective ban's effect per start cohort and relative week, against never-treated states."""
-    return estimates.cohort_effects(spark, models.STATE_COHORTS, Study.of_window(spark, data_dir).fit(models.STATE_COHORTS))
+    return estimates.cohort_effects(spark, models.STATE_COHORTS, _fits(spark, data_dir, models.STATE_COHORTS))
 
 
 def site_average_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def state_average_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline table: five daily-visit models side by side, as text cells."""
     (suite,) = report.suites_shown([report.DAILY_VISITS])
-    table = report.regression_tables(spark, {suite.name: Study.of_window(spark, data_dir).fit(suite)}, [report.DAILY_VISITS])
+    table = report.regression_tables(spark, {suite.name: _fits(spark, data_dir, suite)}, [report.DAILY_VISITS])
     return table.where(F.col("kind") != "heading").drop("table_no", "title")
 
 
@@ -149,10 +149,14 @@ def report_tables(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return stored_as(CsvDataset.like("report_tables", tables), tables, output_dir)
 
 
+def _fits(spark: SparkSession, data_dir: str, suite: models.Suite) -> models.Fits:
+    return Study.of_window(spark, data_dir).fit(suite)
+
+
 def _coefficients(spark: SparkSession, data_dir: str, suite: models.Suite) -> DataFrame:
-    return estimates.coefficients(spark, suite, Study.of_window(spark, data_dir).fit(suite))
+    return estimates.coefficients(spark, suite, _fits(spark, data_dir, suite))
 
 
 def _only_fit(spark: SparkSession, data_dir: str, suite: models.Suite) -> Fit:
-    (fit,) = Study.of_window(spark, data_dir).fit(suite).values()
+    (fit,) = _fits(spark, data_dir, suite).values()
     return fit

@@ -1,7 +1,8 @@
 -- uses: state_codes
 WITH typed AS (
     SELECT state_fips, bound,
-           regexp_extract(trim(text, ' '), '^([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{2}|[0-9]{4})$', ['m', 'd', 'y']) AS part
+           regexp_extract(trim(text, ' '), '^([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{2}|[0-9]{4})$',
+                              ['m', 'd', 'y']) AS part
     FROM (SELECT * FROM state_policies JOIN state_codes USING (state_name))
     UNPIVOT INCLUDE NULLS (text FOR bound IN (COLUMNS('_(start|end)$')))
 ), parsed AS (

@@ -13,6 +13,7 @@ WITH earlier AS (
     GROUP BY ALL
 )
 SELECT placekey, date, visitors, previous_visitors,
-       CASE WHEN previous_visitors IS NULL THEN 'inserted' WHEN previous_visitors = visitors THEN 'kept' ELSE 'updated' END
-           AS change
+       CASE WHEN previous_visitors IS NULL THEN 'inserted'
+            WHEN previous_visitors = visitors THEN 'kept'
+            ELSE 'updated' END AS change
 FROM daily_visits_filled LEFT JOIN first_panel USING (placekey, date)

@@ -3,7 +3,8 @@ WITH totals AS (
     SELECT state_fips, date,
            if(count(visitors) = count(*), sum(visitors), NULL)::BIGINT AS visitors,
            if(count(weekly_visit_counts) = count(*), sum(weekly_visit_counts), NULL)::BIGINT AS weekly_visit_counts,
-           if(count(weekly_visitor_counts) = count(*), sum(weekly_visitor_counts), NULL)::BIGINT AS weekly_visitor_counts,
+           if(count(weekly_visitor_counts) = count(*), sum(weekly_visitor_counts), NULL)::BIGINT
+               AS weekly_visitor_counts,
            if(count(visitors_dur_1h) = count(*), sum(visitors_dur_1h), NULL)::BIGINT AS visitors_dur_1h,
            if(count(visitors_dur_1_4h) = count(*), sum(visitors_dur_1_4h), NULL)::BIGINT AS visitors_dur_1_4h,
            if(count(visitors_dur_4h) = count(*), sum(visitors_dur_4h), NULL)::BIGINT AS visitors_dur_4h,

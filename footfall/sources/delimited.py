@@ -9,7 +9,6 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.sources.files import Folder

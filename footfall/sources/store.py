@@ -128,7 +128,9 @@ class MonthlyTable:
         root = self._versions.folder.path
         current = self._current().items()
         paths = [f"{root}/{version}/month={month}" for month, version in current if months is None or month in months]
-        return self._spark.read.schema(self._schema).parquet(*paths) if paths else local_frame(self._spark, [], self._schema)
+        if not paths:
+            return local_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def has_applied(self, tag: str) -> bool:
         return tag in self._versions.tags()

@@ -93,4 +93,5 @@ def _revise_county_flows(path: str, tract_visits: DataFrame, residents: DataFram
     )
     months, result = {*flow_months, *device_months}, county_flows_table(spark, path)
     if months and not result.has_applied(tag):
-        result.replace_months(capped_county_flows(stored_flows.read(months), stored_devices.read(months), "copies"), tag)
+        capped = capped_county_flows(stored_flows.read(months), stored_devices.read(months), "copies")
+        result.replace_months(capped, tag)

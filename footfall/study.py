@@ -317,4 +317,5 @@ class Study:
 def _narrowed(matched: DataFrame, columns: Collection[str] | None) -> DataFrame:
     if columns is None:
         return matched
-    return matched.selectExpr([name for name in matched.columns if name in columns or name in samples.ESSENTIAL_COLUMNS])
+    wanted = {*columns, *samples.ESSENTIAL_COLUMNS}
+    return matched.selectExpr([name for name in matched.columns if name in wanted])

@@ -23,7 +23,8 @@ INSERT INTO monthly_patterns
 INSERT INTO monthly_patterns
     SELECT * REPLACE (start_date - 11 AS start_date) FROM monthly_patterns WHERE hash(placekey, start_date) % 101 = 1;
 INSERT INTO monthly_patterns BY NAME
-    SELECT min(placekey) AS placekey, DATE '2016-01-01' AS start_date, 'monthly_patterns_2018_01_01.csv.gz' AS source_file
+    SELECT min(placekey) AS placekey, DATE '2016-01-01' AS start_date,
+           'monthly_patterns_2018_01_01.csv.gz' AS source_file
     FROM facilities WHERE placekey <> '';
 
 -- Restated weeks, weeks without visits, and a week that starts on a Wednesday.

@@ -24,4 +24,6 @@ def assert_same_rows(df, wanted, rtol=1e-9, atol=1e-12):
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=rtol, atol=atol, err_msg=name)
         elif not ours.equals(theirs):
             at = next(at for at, pair in enumerate(zip(ours.to_pylist(), theirs.to_pylist())) if pair[0] != pair[1])
-            raise AssertionError(f"{name} differs: {found.slice(at, 1).to_pylist()} != {wanted.slice(at, 1).to_pylist()}")
+            raise AssertionError(
+                f"{name} differs: {found.slice(at, 1).to_pylist()} != {wanted.slice(at, 1).to_pylist()}"
+            )

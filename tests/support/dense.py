@@ -48,7 +48,7 @@ def fit_dense(rows, terms, effects, cluster, family):
     y = (y > 0) * 1.0 if family == "probit" else y
 
     theta = 1.0 if family == "negbin" else None
-    eta = {"ols": y, "probit": y - 0.5}.get(family) if family in ("ols", "probit") else np.log((y + y.mean()) / 2)
+    eta = y - 0.5 if family in ("ols", "probit") else np.log((y + y.mean()) / 2)
     beta = np.linalg.lstsq(x.T @ x, x.T @ eta)[0]
     for _ in range(200):
         mean, slope, variance = _moments(family, x @ beta, theta)
@@ -71,7 +71,8 @@ def fit_dense(rows, terms, effects, cluster, family):
     pulls = pd.DataFrame(x * scores[:, None]).groupby(rows[cluster].to_numpy()).sum().to_numpy() @ inverse[:, first:]
     n, clusters, parameters = len(rows), len(pulls), len(kept) + dummies[1].shape[1]
     if clusters > 1 and n > parameters:
-        fit.covariance = pd.DataFrame(pulls.T @ pulls, kept, kept) * clusters / (clusters - 1) * (n - 1) / (n - parameters)
+        correction = clusters / (clusters - 1) * (n - 1) / (n - parameters)
+        fit.covariance = correction * pd.DataFrame(pulls.T @ pulls, kept, kept)
     return fit
 
 

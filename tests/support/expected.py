@@ -52,7 +52,8 @@ class Expected:
         return pa.table(self.database.sql(self._definitions.texts[name]))
 
     def _html_table_cells(self):
-        for page_id, page in self.database.sql("SELECT page_id, html FROM report_pages WHERE html IS NOT NULL").fetchall():
+        pages = self.database.sql("SELECT page_id, html FROM report_pages WHERE html IS NOT NULL").fetchall()
+        for page_id, page in pages:
             for cell in page_cells(page):
                 yield dict(zip(("page_id", "table_no", "row_no", "col_no", "cell_text"), (page_id, *cell)))
 

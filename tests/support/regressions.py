@@ -229,7 +229,9 @@ class Regressions:
         rows = rows[day.between(-49, -1) | (day.between(0, 49) & (rows.elective_ban == 1))]
         clocks = {"elective": rows.relative_time_elective, "stay_home": rows.relative_time_stayhome}
         rows = rows.assign(**{name: days.where(days != -1) for name, days in clocks.items()})
-        rows = drop_separated(rows, [["placekey"], ["cf_date"], ["eyear", "elective"], ["eyear", "stay_home"]], "poisson")
+        rows = drop_separated(
+            rows, [["placekey"], ["cf_date"], ["eyear", "elective"], ["eyear", "stay_home"]], "poisson"
+        )
         columns = {}
         for name, (suffix, years) in product(clocks, (("_2020", [2020]), ("", [2019, 2020]))):
             days = rows[name].where(rows.eyear.isin(years))
@@ -239,7 +241,9 @@ class Regressions:
         for term, b in result.estimates.items():
             (block, day), s = term.split(), zero_below(result.error(term), 1e-6)
             low, high = (None, None) if s is None else (b - 1.959964 * s, b + 1.959964 * s)
-            yield dict(block=block, relative_day=int(day), estimate=b, std_error=s, ci_low=low, ci_high=high, n_obs=len(rows))
+            yield dict(
+                block=block, relative_day=int(day), estimate=b, std_error=s, ci_low=low, ci_high=high, n_obs=len(rows)
+            )
 
     def loglinear_site_fits(self):
         for y, logs in self._site_logs.items():
@@ -265,7 +269,8 @@ class Regressions:
 def _cohort_fit(rows, y, unit, clock, baseline):
     rows = usable(rows, y, WITH_COHORTS, "ols", unit)
     found = rows[rows.elective_start.notna() & ~rows[clock].isin(baseline)]
-    cells = {f"{cohort} {period}": (cohort, period) for cohort, period in sorted(set(zip(found.elective_start, found[clock])))}
+    levels = sorted(set(zip(found.elective_start, found[clock])))
+    cells = {f"{cohort} {period}": (cohort, period) for cohort, period in levels}
     labels = rows.elective_start.astype(str) + " " + rows[clock].astype(str)
     rows = pd.concat([rows, pd.get_dummies(labels)[list(cells)]], axis=1)
     return cells, fit_dense(rows, [*cells, *WITH_COHORTS], [[unit], TIME], "state_fips", "ols")
@@ -275,7 +280,9 @@ def _cell_rows(fits):
     for y, (cells, result) in fits.items():
         for term, (cohort, period) in cells.items():
             b, s = zero_below(result.estimates[term], 1e-9), zero_below(result.error(term), 1e-9)
-            yield dict(outcome=y, cohort=cohort, period=period, estimate=b, std_error=s, cell_rows=result.rows[term].sum())
+            yield dict(
+                outcome=y, cohort=cohort, period=period, estimate=b, std_error=s, cell_rows=result.rows[term].sum()
+            )
 
 
 def _average_rows(fits):

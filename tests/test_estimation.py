@@ -40,7 +40,8 @@ def simulate(sites, weeks, seed):
     panel["ban"] = (panel.week >= panel.start) * 1
     panel["x"] = 1000 + draw.normal(size=len(panel))
     panel["w"] = draw.uniform(0.5, 4, len(panel))
-    panel["eta"] = draw.normal(0.5, 1, sites)[panel.site] + np.sin(panel.week) / 3 - 0.4 * panel.ban + (panel.x - 1000) / 5
+    effects = draw.normal(0.5, 1, sites)[panel.site] + np.sin(panel.week) / 3
+    panel["eta"] = effects - 0.4 * panel.ban + (panel.x - 1000) / 5
     panel["y"] = 1.5 * draw.poisson(np.exp(panel.eta) * draw.gamma(3, 1 / 3, len(panel)))
     return panel.sample(frac=0.9, random_state=seed)
 
@@ -106,8 +107,8 @@ def test_degenerate_samples_give_nulls(df):
     samples = {"no rows": "false", "no visits": "y = 0", "one state": "state = 4", "one row each": "week = 5"}
     fits = fit_models(df, "site", {name: replace(BASE, where=where) for name, where in samples.items()})
     fits["no input"] = fit_models(df.limit(0), "site", {0: BASE})[0]
-    for name in ("no rows", "no visits", "no input"):
-        assert (fits[name].n_obs, fits[name].omitted, fits[name].converged, fits[name].mean_outcome) == (0, TERMS, None, None)
+    for fit in (fits["no rows"], fits["no visits"], fits["no input"]):
+        assert (fit.n_obs, fit.omitted, fit.converged, fit.mean_outcome) == (0, TERMS, None, None)
     assert fits["one state"].terms["x"].estimate is not None
     assert fits["one state"].terms["x"].std_error is None
     assert fits["one state"].wald_test(["x"]).statistic is None
@@ -180,7 +181,9 @@ def test_a_model_too_wide_to_solve_is_refused(spark):
 def test_lines_have_robust_errors(spark):
     x, y = np.array([1.0, 2, 4, 7, 8]), np.array([2.0, 1, 6, 5, 12])
     few, flat = [("few", 1, 1), ("few", 2, 3), ("few", None, 4)], [("flat", 3, value) for value in range(4)]
-    df = local_frame(spark, [*few, *flat, *(("full", *point) for point in zip(x, y))], "name string, x double, y double")
+    df = local_frame(
+        spark, [*few, *flat, *(("full", *point) for point in zip(x, y))], "name string, x double, y double"
+    )
     pull = np.linalg.pinv(np.column_stack([np.ones(5), x]))
     estimates = pull @ y
     errors = np.sqrt(pull**2 @ (y - estimates[0] - estimates[1] * x) ** 2 * 5 / 3)

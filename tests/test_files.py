@@ -19,7 +19,9 @@ def put(folder, name, text):
 def test_any_text_survives_csv(spark, tmp_path, compression):
     # Made-up text: every short combination of the characters that CSV treats specially.
     texts = ["".join(parts) for size in range(4) for parts in itertools.product('",\\\n\r #é\t', repeat=size)]
-    original = local_frame(spark, [(text, text, 0.1) for text in [*texts, None, "x" * 100_000]], "a string, b string, c double")
+    original = local_frame(
+        spark, [(text, text, 0.1) for text in [*texts, None, "x" * 100_000]], "a string, b string, c double"
+    )
     write_csv(original, str(tmp_path / "rows"), compression)
     assert rows(read_csv(spark, str(tmp_path / "rows"), "a string, b string, c double")) == rows(original)
 
@@ -38,7 +40,7 @@ def test_values_follow_their_column_names(spark, tmp_path):
     files = {
         "one.csv.gz": "code,a,b\n007,1,2\n",
         "two, [a+b] 100%.csv": 'b,extra,"a",code\r\n3,x,4,NA\r\n',
-        "three.csv": "﻿a\n5\n",
+        "three.csv": "\ufeffa\n5\n",
         "empty.csv": "",
         "header only.csv": "code,a,b\n",
     }
@@ -73,7 +75,9 @@ def test_missing_weekly_files_are_reported_or_refused(spark, tmp_path):
 
 
 def test_labor_files_lose_their_padding_but_no_row(spark, tmp_path):
-    put(tmp_path, "a.tsv", 'series_id   \tobs_year\t  obs_value\tarea_code\nS1  \t 2019\t   4.5\t"01\n NA \t2020\t-\t\n')
+    put(
+        tmp_path, "a.tsv", 'series_id   \tobs_year\t  obs_value\tarea_code\nS1  \t 2019\t   4.5\t"01\n NA \t2020\t-\t\n'
+    )
     put(tmp_path, "b.tsv", "obs_value\tseries_id\tobs_year\n1e3\tS2\tlast\n")
     found = feeds.read_labor_files(spark, tmp_path).select("series_id", "obs_year", "obs_value", "area_code")
     assert rows(found) == [(None, 2020, None, None), ("S1", 2019, 4.5, '"01'), ("S2", None, None, None)]

@@ -37,7 +37,9 @@ def test_epi_weeks_follow_their_definition(spark):
     span = days(date(1990, 1, 1), date(2030, 12, 31))
     df = local_frame(spark, [(day,) for day in span], "x date").selectExpr("x", *named(dates.epi_columns("x")))
     assert rows(df) == [by_definition(day) for day in span]
-    assert all(dates.epi_week_start(year, week) == sunday_before(day) for day, year, week, _ in map(by_definition, span))
+    assert all(
+        dates.epi_week_start(year, week) == sunday_before(day) for day, year, week, _ in map(by_definition, span)
+    )
 
 
 def test_nearest_month_start_breaks_ties_upwards(evaluate):
@@ -61,7 +63,12 @@ CASES = {
     "date in name": (
         dates.date_in_name("x"),
         "string",
-        {"a_2020_03_07.csv": MARCH_7, "2020_03_07_2021_01_01": MARCH_7, "a_2019_02_30_2020_03_07": None, "a_2020": None},
+        {
+            "a_2020_03_07.csv": MARCH_7,
+            "2020_03_07_2021_01_01": MARCH_7,
+            "a_2019_02_30_2020_03_07": None,
+            "a_2020": None,
+        },
     ),
     "date from parts": (dates.date_from_parts("2020", "x", "30"), "int", {1: date(2020, 1, 30), 2: None, 13: None}),
     "count": (text.parse_count("x"), "string", {"1,234 (5.6)": 1234, "12a3": 12, "--": 0, "-5": 0, "": 0, None: 0}),
@@ -79,7 +86,9 @@ CASES = {
         {"01003": True, "99": True} | dict.fromkeys(["1", "1x", "CA:01", " 01", "٠١", ""], False),
     ),
     "in states": (geocodes.is_in_states("x"), "string", {"56999": True, "57": False, "57001": False, "CA:1": False}),
-    "band": (numeric.band("x", BANDS), "int", {-7: "low", -6: "low", -5: "it's middling", 6: "high", 7: None, None: None}),
+    "band": (
+        numeric.band("x", BANDS), "int", {-7: "low", -6: "low", -5: "it's middling", 6: "high", 7: None, None: None}
+    ),
     "strict least": (numeric.strict_least("x", "4"), "int", {2: 2, 9: 4, None: None}),
     "flag": (numeric.flag("x > 0"), "int", {1: 1, 0: 0, None: 0}),
     "no values": (is_in("x", []), "int", {1: False}),
@@ -126,7 +135,9 @@ def test_missing_values_make_aggregates_missing(spark):
         "null weight": [(10, 2), (40, None)],
         "weightless": [(10, 0)],
     }
-    df = local_frame(spark, [(name, *row) for name, group in groups.items() for row in group], "name string, x int, w int")
+    df = local_frame(
+        spark, [(name, *row) for name, group in groups.items() for row in group], "name string, x int, w int"
+    )
     found = summarize(
         df,
         ["name"],

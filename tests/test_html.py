@@ -26,7 +26,9 @@ PAGES = [
 
 
 def test_spans_nesting_and_malformed_markup(spark):
-    pages = local_frame(spark, [(number, html) for number, (html, _) in enumerate(PAGES)], "page_id bigint, html string")
+    pages = local_frame(
+        spark, [(number, html) for number, (html, _) in enumerate(PAGES)], "page_id bigint, html string"
+    )
     assert rows(table_cells(pages)) == [
         (page, table_no, row_no, col_no, text)
         for page, (_, tables) in enumerate(PAGES)
@@ -38,7 +40,12 @@ def test_spans_nesting_and_malformed_markup(spark):
 
 
 def test_only_the_latest_capture_counts_even_if_it_is_empty(spark):
-    captures = [(1, "a", "<table><tr><td>old"), (3, "a", "<table><tr><td>new"), (2, "b", "<table><tr><td>b"), (4, "b", None)]
+    captures = [
+        (1, "a", "<table><tr><td>old"),
+        (3, "a", "<table><tr><td>new"),
+        (2, "b", "<table><tr><td>b"),
+        (4, "b", None),
+    ]
     pages = local_frame(spark, captures, "page_id bigint, url string, html string")
     assert rows(latest_table_cells(pages, "a")) == [(3, 1, 1, 1, "new")]
     assert rows(latest_table_cells(pages, "b")) == []

@@ -101,7 +101,9 @@ def test_merging_fills_grown_spans_and_survives_repeats_and_interruptions(spark,
 
     def merge(*cells):
         runs = [(site, day, [visitors]) for site, day, visitors in cells]
-        return rows(merge_deliveries(local_frame(spark, runs, "placekey string, date date, cells array<bigint>"), tmp_path))
+        return rows(
+            merge_deliveries(local_frame(spark, runs, "placekey string, date date, cells array<bigint>"), tmp_path)
+        )
 
     first = [("a", january, 1), ("b", february, 2), ("b", march, 3)]
     assert merge(*first) == [(*row, None, "inserted") for row in first]

@@ -64,7 +64,9 @@ def test_a_large_key_set_splits_a_third_of_the_feed_that_are_copies_of_one_row(s
     configure(HOT_KEY_ROWS_SETTING, "200")
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.shuffle.partitions", "32")
-    feed = spark.range(0, 90_000, numPartitions=30).selectExpr("if(id % 3 = 0, 0, nullif(id % 1000, 1)) as site", "7 as x")
+    feed = spark.range(0, 90_000, numPartitions=30).selectExpr(
+        "if(id % 3 = 0, 0, nullif(id % 1000, 1)) as site", "7 as x"
+    )
     kept = KeySet(spark.range(900).toDF("site"), 900).filter(feed)
     assert rows(kept.groupBy("site", "x").count()) == rows(feed.where("site < 900").groupBy("site", "x").count())
     assert max(size for _, size in rows(kept.groupBy(F.spark_partition_id()).count())) < 9_000
@@ -77,7 +79,10 @@ def test_spark_can_split_a_hot_tract(spark, configure):
     configure("spark.sql.shuffle.partitions", "32")
     week = "date'2020-01-06' as date"
     visits = spark.range(0, 90_000, numPartitions=8).selectExpr(
-        "string(id % 7) as placekey", "lpad(if(id % 3 = 0, 0, id % 999), 11, '0') as origin_census_tract", "id as visitor_count", week
+        "string(id % 7) as placekey",
+        "lpad(if(id % 3 = 0, 0, id % 999), 11, '0') as origin_census_tract",
+        "id as visitor_count",
+        week,
     )
     devices = spark.range(999).selectExpr("lpad(id, 11, '0') as census_tract", "5 as number_devices_residing", week)
     capped = flows.capped_county_flows(visits, materialize(devices))

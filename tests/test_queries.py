@@ -30,7 +30,9 @@ def shared_panels(built, monkeypatch):
         monkeypatch.setattr(Study, name, stored)
 
 
-@pytest.mark.parametrize("name", [*names_in(feeds, context, panels), "site_sample", "state_sample", "refresh_daily_panel"])
+@pytest.mark.parametrize(
+    "name", [*names_in(feeds, context, panels), "site_sample", "state_sample", "refresh_daily_panel"]
+)
 def test_from_the_input_tables(spark, data_dir, expected, name):
     assert expected(name).num_rows > 0
     assert_same_rows(QUERIES[name](spark, data_dir), expected(name))
@@ -49,8 +51,11 @@ def test_regression(spark, data_dir, expected, shared_panels, name):
 
 def test_the_report_shows_the_fits_of_the_other_queries(spark, data_dir, expected, shared_panels):
     tables = regressions.report_tables(spark, data_dir)
-    assert rows(tables.select("table_no", "title").distinct()) == list(enumerate((t.title for t in report.TABLES), start=1))
-    assert_same_rows(tables.where("table_no = 1 and row_no > 0").drop("table_no", "title"), expected("daily_results_table"))
+    titles = [table.title for table in report.TABLES]
+    assert rows(tables.select("table_no", "title").distinct()) == list(enumerate(titles, start=1))
+    assert_same_rows(
+        tables.where("table_no = 1 and row_no > 0").drop("table_no", "title"), expected("daily_results_table")
+    )
     sizes = {(row["family"], row["model"]): f"{row['n_obs']:,}" for row in expected("run_analysis").to_pylist()}
     shown = rows(tables.where("label = 'N'").select("table_no", *report.MODEL_COLUMNS))
     for table, (_, *cells) in zip(report.TABLES, shown, strict=True):

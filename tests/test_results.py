@@ -19,14 +19,18 @@ def independent_fit(*estimates):
 def test_wald_tests():
     assert independent_fit(1, 2).wald_test(["b0", "b1"]) == pytest.approx((5, 2, 0.082085), rel=1e-5)
     assert independent_fit(1.959964).wald_test(["b0"]).p_value == pytest.approx(0.05, rel=1e-5)
-    assert independent_fit(math.sqrt(7.814728), 0, 0).wald_test(["b0", "b1", "b2"]).p_value == pytest.approx(0.05, rel=1e-5)
+    three_terms = independent_fit(math.sqrt(7.814728), 0, 0).wald_test(["b0", "b1", "b2"])
+    assert three_terms.p_value == pytest.approx(0.05, rel=1e-5)
     assert independent_fit(1, 2).wald_test(["b0", "b0"]) == (None, 2, None)
     assert independent_fit(1, 2).wald_test(["b0", "absent"]) == (None, 2, None)
 
 
-@pytest.mark.parametrize("freedom, critical", [(1, 12.706205), (2, 4.302653), (5, 2.570582), (30, 2.042272), (None, 1.959964)])
+@pytest.mark.parametrize(
+    "freedom, critical", [(1, 12.706205), (2, 4.302653), (5, 2.570582), (30, 2.042272), (None, 1.959964)]
+)
 def test_p_values_match_printed_tables(freedom, critical):
-    assert Coefficient.with_error("b", -critical, 1.0, degrees_of_freedom=freedom).p_value == pytest.approx(0.05, rel=1e-5)
+    coefficient = Coefficient.with_error("b", -critical, 1.0, degrees_of_freedom=freedom)
+    assert coefficient.p_value == pytest.approx(0.05, rel=1e-5)
 
 
 def test_effects_are_proportional_changes():
@@ -40,12 +44,14 @@ def test_effects_are_proportional_changes():
 def test_numbers_are_plain_decimals_with_ties_to_even():
     values = [-0.05, 0.1225, 0.1235, 12345.0, 1.234e-7, 0.9996, -0.0, None, math.inf]
     assert list(map(significant, values)) == ["-0.05", "0.122", "0.124", "12300", "0.000000123", "1", "0", None, None]
-    assert [decimals(value, 3) for value in (0.0625, 0.1875, 1e-9, -1e-9, 0.5, 10.0)] == ["0.062", "0.188", "0", "0", "0.5", "10"]
+    values = [0.0625, 0.1875, 1e-9, -1e-9, 0.5, 10.0]
+    assert [decimals(value, 3) for value in values] == ["0.062", "0.188", "0", "0", "0.5", "10"]
 
 
 def test_a_table_shows_the_labelled_terms_that_occur():
     labels = {"b1": "Second", "b9": "Unused"}
-    assert list(table_rows([independent_fit(0), independent_fit(0, 2)], labels, {"N": lambda fit: grouped(fit.n_obs)})) == [
+    fits = [independent_fit(0), independent_fit(0, 2)]
+    assert list(table_rows(fits, labels, {"N": lambda fit: grouped(fit.n_obs)})) == [
         ("Second", "effect", [None, "6.39**"]),
         ("Second", "error", [None, "(7.39)"]),
         ("N", "statistic", ["1,234", "1,234"]),
@@ -69,7 +75,7 @@ def test_derivatives_match_finite_differences(family):
     np.testing.assert_allclose(curvature, (2 * here - left - right) / h**2, rtol=1e-4)
 
 
-def test_rank_is_judged_correctly_for_columns_of_very_different_size():
+def test_rank_is_right_for_columns_of_very_different_size():
     # The third column is the tiny difference of the first two, which have a hundred million rows.
     sizes = np.array([1e8 / 3, 1e8 / 7, 1.0, 1.0])
     columns = np.array([[1, 1, 0, 0], [1, 1, 1, 0], [0, 0, 1, 0], [0, 0, 0, 0], [0, 0, 0, 1], [1, 0, 0, 0]])

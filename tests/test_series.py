@@ -41,7 +41,10 @@ def fill_by_brute_force(runs):
                 values[site][when] = max(cell, values[site].get(when, 0))
     seen = {when for days in values.values() for when in days}
     return sorted(
-        (site, when, days.get(when, 0)) for site, days in values.items() for when in seen if min(days) <= when <= max(days)
+        (site, when, days.get(when, 0))
+        for site, days in values.items()
+        for when in seen
+        if min(days) <= when <= max(days)
     )
 
 
@@ -50,7 +53,11 @@ def random_runs():
     draw = random.Random(7)
     sites = ["hot"] * 10 + [f"site {number}" for number in range(20)]
     runs = [
-        (draw.choice(sites), day(draw.randrange(900)), draw.choices([None, None, 0, 3, 2**40], k=draw.choice([1, 31, 70])))
+        (
+            draw.choice(sites),
+            day(draw.randrange(900)),
+            draw.choices([None, None, 0, 3, 2**40], k=draw.choice([1, 31, 70])),
+        )
         for _ in range(70)
     ]
     return [*runs, *runs[:9], ("blank", day(5), [None, None]), ("empty", day(61), []), ("null", day(5), None)]
@@ -100,7 +107,12 @@ def test_grids_and_wide_tables(spark):
 
 
 def test_cohort_time_stops_at_the_first_repeal(spark):
-    treated = [(date(2019, 3, 20), 0, 0), (date(2020, 3, 2), 0, 0), (date(2020, 3, 10), 1, 1), (date(2020, 3, 17), 1, 0)]
+    treated = [
+        (date(2019, 3, 20), 0, 0),
+        (date(2020, 3, 2), 0, 0),
+        (date(2020, 3, 10), 1, 1),
+        (date(2020, 3, 17), 1, 0),
+    ]
     panel = [*(("treated", *row) for row in treated), ("untreated", date(2020, 3, 17), 0, 0)]
     df = local_frame(spark, panel, "site string, date date, general int, special int")
     found = with_cohort_time(df, ["site"], {"a": "general", "b": "special"}, base_year=2019, untreated_day=-7)

@@ -58,7 +58,10 @@ def test_daily_visits_count_a_replayed_batch_once(spark, study, batch, deliver,
     fail_after_the_first_writes(monkeypatch, lambda: start(1))
     start(0).awaitTermination()
     batch("extract_daily_visits")
-    wanted = "SELECT placekey, date, max(visitors) AS visitors, count(*) AS deliveries FROM extract_daily_visits GROUP BY ALL"
+    wanted = """
+        SELECT placekey, date, max(visitors) AS visitors, count(*) AS deliveries
+        FROM extract_daily_visits
+        GROUP BY ALL"""
     assert_same_rows(visits.daily_visits_table(spark, tmp_path / "table").read(), pa.table(batch.database.sql(wanted)))
 
 
