@@ -13,9 +13,11 @@ from footfall.jobs import datasets, headline
 from footfall.jobs.analysis import analyze
 from footfall.jobs.build import build_panels
 from footfall.jobs.extract import extract_from_files
+from footfall.jobs.load import FILE_TOKENS, load_feed
 from footfall.jobs.refresh import merge_deliveries
 from footfall.plans import extracts
 from footfall.queries import context, descriptives, feeds, jobs, panels, regressions, samples
+from footfall.runtime import local_frame
 from footfall.session import get_session
 from footfall.sources.feeds import SIDE_FEEDS, read_weekly_files
 from footfall.streaming.deliveries import read_deliveries
@@ -42,6 +44,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Append newly delivered files of the six feeds to their input tables."""
+    loaded = [(table, len(load_feed(spark, table, options.files, options.tables))) for table in FILE_TOKENS]
+    return local_frame(spark, loaded, "feed string, files_loaded int")
+
+
 def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep the listed sites from folders of vendor files."""
     folders = options.monthly, options.weekly, options.flows
@@ -104,6 +112,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 _PATHS = {
     "tables": "folder of the input tables",
+    "files": "folder of delivered files",
     "monthly": "folder of the monthly visit files",
     "weekly": "folder of the weekly visit files",
     "flows": "folder of the weekly tract and block-group files",
@@ -129,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         return job
 
     years = {"type": int, "nargs": "+", "default": extracts.YEARS, "help": "years in the names of the files to read"}
+    add(_load, "files", "tables")
     add(_extract, "monthly", "weekly", "flows", "sites", "output").add_argument("--years", **years)
     build = add(_build, "extracts", "tables", "output")
     build.add_argument("--side-files", help="read the two side feeds from this folder of weekly files")

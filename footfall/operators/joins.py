@@ -28,12 +28,12 @@ def lookup_side(lookup: DataFrame, max_rows: int) -> DataFrame:
 
 
 class KeySet:
-    """A single column of at most ``max_rows`` distinct keys, by which raw feeds are filtered."""
+    """A single column of at most ``max_rows`` keys, by which raw feeds are filtered."""
 
     def __init__(self, keys: DataFrame, max_rows: int):
         (self._key,) = keys.columns
         self._is_small = max_rows <= _setting(keys, BROADCAST_ROWS_SETTING)
-        self._keys = keys if self._is_small else materialize(keys)
+        self._keys = keys if self._is_small else materialize(keys.distinct())
 
     def filter(self, feed: DataFrame) -> DataFrame:
         """The rows of ``feed`` whose key is in the set.

@@ -33,7 +33,7 @@ def name_tokens(feed: str, years: Sequence[int] = YEARS) -> list[str]:
 
 def listed_keys(facilities: DataFrame, row_count: int) -> KeySet:
     """Every placekey on a site list of ``row_count`` rows, eligible or not."""
-    return KeySet(facilities.select("placekey").where("placekey is not null").distinct(), row_count)
+    return KeySet(facilities.select("placekey"), row_count)
 
 
 def daily_runs(monthly: DataFrame, listed: KeySet, years: Sequence[int] = YEARS) -> DataFrame:

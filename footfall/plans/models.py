@@ -107,7 +107,7 @@ def state_log_model(outcome: str) -> Model:
 
 def by_cohort(model: Model, period: str, baseline_periods: Iterable[int]) -> Model:
     """Replace the elective ban by an effect per start cohort and period (Sun and Abraham, 2021)."""
-    is_estimated = f"{period} not in ({', '.join(map(str, baseline_periods))})"
+    is_estimated = f"({model.where}) and {period} not in ({', '.join(map(str, baseline_periods))})"
     return replace(model, terms=(Factor(COHORT_CELLS, ("elective_start", period), is_estimated), *COHORT_CONTROLS))
 
 

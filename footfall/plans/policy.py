@@ -58,7 +58,7 @@ def policy_calendar(periods: DataFrame, dates: DataFrame, holidays: EpiDays = HO
     is in force. Event times are measured at ``cf_date``, so a day of an earlier year has the same
     event time as its counterpart in the policy year.
     """
-    days = _with_calendar(along(spread(periods, "state_fips"), dates), holidays, "state_fips")
+    days = _with_calendar(spread(along(periods, dates), "state_fips"), holidays, "state_fips")
     days = derive(days, **{name: in_period("date", f"{order}_start", f"{order}_end") for name, order in ORDERS.items()})
     days = derive(
         days,

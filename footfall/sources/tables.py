@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.sources import schemas
 from footfall.sources.files import Folder
 
+# The tables that are delivered as many files, with the schema of those files.
+FEEDS = {
+    "monthly_patterns": schemas.MONTHLY_PATTERNS,
+    "weekly_patterns": schemas.WEEKLY_PATTERNS,
+    "origin_flows": schemas.ORIGIN_FLOWS,
+    "home_panel": schemas.HOME_PANEL,
+    "device_coverage": schemas.DEVICE_COVERAGE,
+    "labor_series": schemas.LABOR_SERIES,
+}
 SCHEMAS = {
     "facilities": schemas.FACILITIES,
     "places": schemas.PLACES,
     "counties": schemas.COUNTIES,
     "state_policies": schemas.STATE_POLICIES,
     "report_pages": schemas.REPORT_PAGES,
-    "monthly_patterns": schemas.with_source_file(schemas.MONTHLY_PATTERNS),
-    "weekly_patterns": schemas.with_source_file(schemas.WEEKLY_PATTERNS),
-    "origin_flows": schemas.with_source_file(schemas.ORIGIN_FLOWS),
-    "home_panel": schemas.with_source_file(schemas.HOME_PANEL),
-    "device_coverage": schemas.with_source_file(schemas.DEVICE_COVERAGE),
-    "labor_series": schemas.with_source_file(schemas.LABOR_SERIES),
+    **{name: schemas.with_source_file(schema) for name, schema in FEEDS.items()},
     # Gains a column with every day, so its schema is taken from the file.
     "county_cases": None,
 }

@@ -96,6 +96,19 @@ def test_extraction_from_files_by_the_command_line(spark, tmp_path, capsys):
     assert "weekly_tract_visits" in capsys.readouterr().out
 
 
+def test_loading_appends_each_delivered_file_once(spark, tmp_path):
+    files, tables = tmp_path / "files", tmp_path / "tables"
+    files.mkdir()
+    names = ["weekly_tract_2019_02_04.csv", "weekly_cbgs_2019_02_11.csv"]
+    (files / "labor.tsv").write_text("series_id\tobs_year\tobs_value\nS1 \t2019\t  4.5\n")
+    for name in names:
+        (files / name).write_text("visitor_count,placekey,origin_code\n4,a,01\n4,a,01\n")
+        cli.main(["load", f"--files={files}", f"--tables={tables}"])
+    loaded = Study(spark, tables).tables
+    assert rows(loaded["origin_flows"]) == [("a", "01", 4, name) for name in sorted(names * 2)]
+    assert [row[:4] for row in rows(loaded["labor_series"])] == [("S1 ", 2019, None, "  4.5")]
+
+
 def test_merging_fills_grown_spans_and_survives_repeats_and_interruptions(spark, tmp_path):
     january, february, march, april = (date(2020, month, 1) for month in (1, 2, 3, 4))
 

@@ -30,11 +30,11 @@ def test_no_plan_pairs_all_rows_or_calls_python_per_row(study):
         assert "windowspecdefinition(specifiedwindowframe" not in plan
 
 
-def test_extraction_filters_at_the_scan_and_shuffles_only_the_site_list(study):
+def test_extraction_filters_at_the_scan_and_needs_no_shuffle(study):
     plan = plan_of(study.tract_visits)
     assert "StringContains(source_file,_tract_2019)" in plan
     assert "BroadcastHashJoin" in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning" not in plan
 
 
 def test_feeds_behind_unused_columns_are_not_read(study):
