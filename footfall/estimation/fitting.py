@@ -78,7 +78,11 @@ def _report(key: Hashable, model: Model, panel: EntityPanel, solution: Solution)
     )
     if fit.converged is False:
         logger.warning("fit %s did not converge in %d steps; it may have no finite optimum", key, fit.steps)
-    logger.info("fit %s: %d rows, converged: %s, omitted: %s", key, fit.n_obs, fit.converged, fit.omitted or "nothing")
+    if has_rows and fit.omitted_terms:
+        logger.warning("fit %s omits %s, which depend on its effects and earlier terms", key, fit.omitted_terms)
+    logger.info(
+        "fit %s: %d rows, converged: %s, %d coefficients omitted", key, fit.n_obs, fit.converged, len(fit.omitted)
+    )
     return fit
 
 

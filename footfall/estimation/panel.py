@@ -29,8 +29,8 @@ ROWS_PER_PARTITION = 1_000_000
 
 # Sums travel in slices of this many cells, so that a wide model is added up by many reducers.
 CELLS_PER_SLICE = 8192
-# The sums of this many partitions are cheaper to fetch than to shuffle first.
-MAX_FETCHED_PARTITIONS = 16
+# If all partitions' sums come to no more cells than this, they are fetched without being shuffled first.
+MAX_UNREDUCED_CELLS = 1_000_000
 
 
 class EntityPanel:
@@ -92,16 +92,16 @@ class EntityPanel:
     def add_up(self, requests: Sequence[Callable[[Block], Sums]]) -> list[Sums]:
         """Apply every request to every block in one pass, and return each request's totals."""
         unpack = partial(_unpack, numbers=len(self._numbers), factors=len(self._factors))
+        # An empty block gives totals of zero in the right shapes.
+        nothing = unpack(b"", b"", b"")
+        totals = [{name: np.zeros(np.shape(cells)) for name, cells in request(nothing).items()} for request in requests]
         slices = self._blocks.mapInArrow(
             partial(_partition_sums, requests=requests, unpack=unpack),
             "request int, name string, start int, cells array<double>",
         )
-        if self._partitions > MAX_FETCHED_PARTITIONS:
+        if self._partitions * sum(cells.size for sums in totals for cells in sums.values()) > MAX_UNREDUCED_CELLS:
             total = vector_to_array(Summarizer.sum(array_to_vector("cells")))
             slices = slices.groupBy("request", "name", "start").agg(total.alias("cells"))
-
-        nothing = unpack(b"", b"", b"")
-        totals = [{name: np.zeros(np.shape(cells)) for name, cells in request(nothing).items()} for request in requests]
         for request, name, start, cells in zip(*slices.toArrow().columns):
             values = cells.values.to_numpy()
             totals[request.as_py()][name.as_py()].reshape(-1)[start.as_py() :][: len(values)] += values

@@ -106,10 +106,14 @@ class Fit:
         return [coefficient for coefficient in self.coefficients if coefficient.level]
 
     @property
-    def omitted(self) -> list[str]:
+    def omitted(self) -> list[Coefficient]:
         """The terms and levels that depend linearly on the fixed effects and on earlier terms."""
-        left_out = (coefficient for coefficient in self.coefficients if coefficient.estimate is None)
-        return [":".join(map(str, (coefficient.term, *coefficient.level))) for coefficient in left_out]
+        return [coefficient for coefficient in self.coefficients if coefficient.estimate is None]
+
+    @property
+    def omitted_terms(self) -> list[str]:
+        """The names of the numeric terms among them."""
+        return [coefficient.term for coefficient in self.omitted if not coefficient.level]
 
     def wald_test(self, terms: Sequence[str]) -> WaldTest:
         """The chi-squared test that all ``terms`` are zero. It needs more clusters than terms."""

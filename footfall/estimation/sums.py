@@ -24,7 +24,7 @@ _MAX_ENTITY_STEPS = 50
 
 @dataclass(frozen=True)
 class Block:
-    """Rows of whole entities, sorted by entity. ``numbers`` and ``codes`` hold one variable per line."""
+    """Rows of whole entities, numbered from 0 in order. ``numbers`` and ``codes`` hold a variable per line."""
 
     entity: np.ndarray
     numbers: np.ndarray
@@ -55,7 +55,7 @@ class Rows:
     def __init__(self, block: Block, design: Design):
         self.design = design
         self.positions = at = np.flatnonzero(_is_usable(block, design))
-        self.starts = np.flatnonzero(np.diff(block.entity[at], prepend=-1))
+        self.starts = _run_starts(block.entity[at])
         self.sizes = np.diff(self.starts, append=len(at))
         self.entity = self.per_row(np.arange(len(self.starts)))
         self.y = design.family.response(block.numbers[design.outcome][at])
@@ -63,8 +63,10 @@ class Rows:
 
         # Entity effects absorb any shift, so measuring from the entity's first row only gains precision.
         self.x_columns = list(design.regressors)
-        self.x = block.numbers[list(design.regressors.values())].take(at, axis=1)
-        self.x -= self.per_row(self.x[:, self.starts])
+        self.x = np.empty((len(self.x_columns), len(at)))
+        for shifted, line in zip(self.x, design.regressors.values()):
+            values = block.numbers[line][at]
+            np.subtract(values, self.per_row(values[self.starts]), out=shifted)
 
         # Rows without a level point at a spare column past the end.
         codes = ((first, block.codes[line][at].astype(np.intp)) for first, line in design.indicators.items())
@@ -84,11 +86,17 @@ class Rows:
         width = self.design.width + 1
         sums = sum(_tally(group * width + ones, values, groups * width) for ones in self.ones).reshape(groups, width)
         # Rows of a group mostly follow each other, so runs are summed first.
-        runs = np.flatnonzero(np.diff(group, prepend=-1))
+        runs = _run_starts(group)
         for column, run_sums in zip(self.x_columns, np.add.reduceat(self.x * values, runs, axis=1)):
             sums[:, column] = _tally(group[runs], run_sums, groups)
         return sums[:, :-1]
 
+    def column_totals(self, values: np.ndarray) -> np.ndarray:
+        """The same over all rows."""
+        totals = sum(_tally(ones, values, self.design.width + 1) for ones in self.ones)[:-1]
+        totals[self.x_columns] = self.x @ values
+        return totals
+
     def cross_products(self, weight: np.ndarray) -> np.ndarray:
         """The weighted cross-products of the design columns."""
         width = self.design.width + 1
@@ -128,14 +136,14 @@ class Rows:
 def census(block: Block, design: Design) -> Sums:
     """Counts of the rows, groups and levels in use, and unweighted cross-products to find the rank by."""
     rows = Rows(block, design)
-    unit, everything = np.ones_like(rows.y), np.zeros_like(rows.entity)
+    unit = np.ones_like(rows.y)
     sums = {
         "n_obs": np.array(len(rows.y), float),
         "entities": np.array(len(rows.starts), float),
         "outcome": rows.y.sum(),
         "within": rows.within(unit)[0],
-        "squares": rows.column_sums(unit, everything, 1)[0],
-        "weights": rows.column_sums(rows.weight, everything, 1)[0],
+        "squares": rows.column_totals(unit),
+        "weights": rows.column_totals(rows.weight),
     }
     sums["squares"][rows.x_columns] = (rows.x * rows.x).sum(axis=1)
     for line in {design.time, design.cluster, *design.screens}:
@@ -156,7 +164,7 @@ def likelihood(block: Block, design: Design, coefficients: np.ndarray, theta: fl
     hessian, means = rows.within(curvature)
 
     def project(values: np.ndarray) -> np.ndarray:
-        return rows.column_sums(values, np.zeros_like(rows.entity), 1)[0] - rows.entity_sum(values) @ means
+        return rows.column_totals(values) - rows.entity_sum(values) @ means
 
     sums = {
         "log_likelihood": rows.weight @ family.log_likelihood(rows.y, eta, theta),
@@ -187,10 +195,17 @@ def _is_usable(block: Block, design: Design) -> np.ndarray:
         usable &= block.codes[line] != NO_LEVEL
     for line, levels in design.dropped_levels.items():
         usable &= ~np.isin(block.codes[line], levels)
-    counts = (np.bincount(block.entity, counted) for counted in (usable, usable & (y > 0)))
+    starts = _run_starts(block.entity)
+    counts = (np.add.reduceat(counted, starts, dtype=np.int32) for counted in (usable, usable & (y > 0)))
     return usable & design.family.has_finite_effect(*counts)[block.entity]
 
 
+def _run_starts(labels: np.ndarray) -> np.ndarray:
+    is_start = np.ones(len(labels), bool)
+    is_start[1:] = labels[1:] != labels[:-1]
+    return np.flatnonzero(is_start)
+
+
 def _tally(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(index, values, size).astype(float, copy=False)
 

@@ -127,11 +127,12 @@ def all_statistics(spark: SparkSession, fits: Mapping[str, Fits]) -> DataFrame:
 
     def rows(fit: Fit) -> Iterable[tuple]:
         ban = fit.terms.get("elective_ban") or fit.terms.get(AVERAGE_EFFECT)
-        yield *_measures(fit), fit.theta, ban and ban.estimate, fit.converged, fit.steps, len(fit.omitted)
+        omitted = " ".join(fit.omitted_terms) or None, len(fit.omitted) - len(fit.omitted_terms)
+        yield *_measures(fit), fit.theta, ban and ban.estimate, fit.converged, fit.steps, *omitted
 
     counts = typed(("n_obs", "units", "states", "time_levels"), "bigint")
     values = typed(("mean_outcome", "squared_correlation", "theta", "elective_effect"), "double")
-    schema = f"{counts}, {values}, converged boolean, steps int, omitted_terms int"
+    schema = f"{counts}, {values}, converged boolean, steps int, omitted_terms string, omitted_indicators int"
     return _per_fit(spark, ("family", "model"), _by_family(fits), schema, rows)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,13 +141,20 @@ def daily_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All sixteen regression tables of the report, as text cells."""
-    suites = report.suites_shown()
+    tables = report.regression_tables(spark, _all_fits(spark, data_dir, report.suites_shown()))
+    return stored_as(CsvDataset.like("report_tables", tables), tables, output_dir)
+
+
+def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the 138 fits: its size and goodness, whether it converged, and what it had to omit."""
+    return estimates.all_statistics(spark, _all_fits(spark, data_dir, models.ALL_SUITES))
+
+
+def _all_fits(spark: SparkSession, data_dir: str, suites: Sequence[models.Suite]) -> dict[str, models.Fits]:
     shared = ("located_sites", "dates", "daily_series", "weekly_series", "policy_calendar", "scale", "unemployment")
     study = Study(spark, data_dir).storing(*shared, "origin_state_flows", "benchmark_comparison")
     samples = [partial(study.sample_for, of_unit) for of_unit in models.by_unit(suites)]
-    sites, states, comparison = run_concurrently(spark, [*samples, lambda: study.benchmark_comparison])
-    tables = report.regression_tables(spark, fit_all(sites, states, comparison, suites))
-    return stored_as(CsvDataset.like("report_tables", tables), tables, output_dir)
+    return fit_all(*run_concurrently(spark, [*samples, lambda: study.benchmark_comparison]), suites)
 
 
 def _fits(spark: SparkSession, data_dir: str, suite: models.Suite) -> models.Fits:

@@ -39,13 +39,14 @@ def dataset(plan: Callable) -> property:
         with study._locks.setdefault(name, threading.Lock()):
             if name not in study._planned:
                 study._planned[name] = plan(study)
-            if name in study._to_store:
+            if name in study._to_store - study._stored:
                 study._planned[name] = materialize(study._planned[name])
-                study._to_store.remove(name)
+                study._stored.add(name)
             return study._planned[name]
 
     def replace(study: Study, rows: DataFrame) -> None:
         study._planned[name] = rows
+        study._stored.discard(name)
 
     return property(get, replace, doc=plan.__doc__)
 
@@ -69,7 +70,8 @@ class Study:
         self.spark = spark
         self.tables = InputTables(spark, data_dir)
         self.only = only
-        self._planned, self._locks, self._to_store = {}, {}, set()
+        self._planned, self._locks = {}, {}
+        self._to_store, self._stored = set(), set()
 
     @classmethod
     def of_window(cls, spark: SparkSession, data_dir: str) -> Study:

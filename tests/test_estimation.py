@@ -80,8 +80,9 @@ def assert_same_fit(fit, wanted):
     assert fit.theta == (None if wanted.theta is None else pytest.approx(wanted.theta, rel=1e-6))
 
 
-@pytest.mark.parametrize("partitions", [1, 8, 20])
-def test_every_family_matches_a_dense_fit_however_it_is_partitioned(df, panel, partitions):
+@pytest.mark.parametrize("partitions, unreduced_cells", [(1, 10**9), (8, 10**9), (20, 0)])
+def test_every_family_matches_a_dense_fit_in_any_partitioning(df, panel, monkeypatch, partitions, unreduced_cells):
+    monkeypatch.setattr("footfall.estimation.panel.MAX_UNREDUCED_CELLS", unreduced_cells)
     models = {
         (name, cluster, weighted): replace(
             BASE, family=family, cluster=Factor(cluster, (cluster,)), weight="w * 1e6" if weighted else "1"
@@ -97,7 +98,7 @@ def test_dependent_terms_are_omitted_in_order(df, panel, caplog):
     dependent = [Regressor("mix", "3 * ban - x / 7 + week"), Regressor("trait", "sqrt(site)"), Regressor("zero", "0")]
     with caplog.at_level(logging.INFO, "footfall"):
         fit = fit_models(df, "site", {"wide": replace(BASE, terms=("week", *TERMS, *dependent))})["wide"]
-    assert fit.omitted == ["week", "mix", "trait", "zero"]
+    assert fit.omitted_terms == ["week", "mix", "trait", "zero"]
     assert (fit.terms["mix"].estimate, fit.terms["mix"].std_error) == (None, None)
     assert "'mix'" in caplog.text
     assert_same_fit(fit, dense(panel))
@@ -108,12 +109,12 @@ def test_degenerate_samples_give_nulls(df):
     fits = fit_models(df, "site", {name: replace(BASE, where=where) for name, where in samples.items()})
     fits["no input"] = fit_models(df.limit(0), "site", {0: BASE})[0]
     for fit in (fits["no rows"], fits["no visits"], fits["no input"]):
-        assert (fit.n_obs, fit.omitted, fit.converged, fit.mean_outcome) == (0, TERMS, None, None)
+        assert (fit.n_obs, fit.omitted_terms, fit.converged, fit.mean_outcome) == (0, TERMS, None, None)
     assert fits["one state"].terms["x"].estimate is not None
     assert fits["one state"].terms["x"].std_error is None
     assert fits["one state"].wald_test(["x"]).statistic is None
     assert fits["one row each"].n_obs > 0
-    assert fits["one row each"].omitted == TERMS
+    assert fits["one row each"].omitted_terms == TERMS
 
 
 def test_a_missing_optimum_is_reported(df, caplog):

@@ -9,13 +9,13 @@ from footfall.queries import context, descriptives, feeds, panels, regressions,
 from footfall.study import Study
 from tests.support.compare import assert_same_rows, rows
 
-ESTIMATED = ("approx_catchment_sizes", "approx_weekly_quantiles", "report_tables")
+TESTED_APART = ("approx_catchment_sizes", "approx_weekly_quantiles", "report_tables", "fit_diagnostics")
 PANELS = ("site_day_panel", "state_day_panel", "scale", "strata", "unemployment", "official_counts")
 
 
 def names_in(*modules):
     wanted = {module.__name__ for module in modules}
-    return [name for name, query in QUERIES.items() if query.__module__ in wanted and name not in ESTIMATED]
+    return [name for name, query in QUERIES.items() if query.__module__ in wanted and name not in TESTED_APART]
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,14 @@ def test_the_report_shows_the_fits_of_the_other_queries(spark, data_dir, expecte
         assert list(filter(None, cells)) == [sizes[table.family, "|".join(key)] for key in table.columns]
 
 
+def test_diagnostics_cover_every_fit(spark, data_dir, expected, shared_panels):
+    fits = regressions.fit_diagnostics(spark, data_dir)
+    assert_same_rows(fits.select("family", "model", "n_obs", "elective_effect"), expected("run_analysis"), rtol=1e-6)
+    assert rows(fits.select("converged").distinct()) == [(True,)]
+    omitted_days = expected("event_study")["estimate"].null_count
+    assert rows(fits.where("family = 'event_study'").select("omitted_indicators")) == [(omitted_days,)]
+
+
 def test_lookups_too_large_to_broadcast_give_the_same_panel(spark, data_dir, expected, configure):
     configure(BROADCAST_ROWS_SETTING, "0")
     configure(HOT_KEY_ROWS_SETTING, "30")
