@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.estimation import POISSON, PROBIT, Coefficient, Fit, fitted_rows, usable_rows
+from footfall.estimation.designs import AVERAGE_EFFECT
 from footfall.functions.literals import array_of, literal
 from footfall.functions.numeric import row_sum
-from footfall.plans.models import AVERAGE_EFFECT, SITE, YEAR_GAP_TERMS, Fits, Suite, policy_model
+from footfall.plans.models import SITE, YEAR_GAP_TERMS, Fits, Suite, policy_model
 from footfall.plans.samples import core_rows
 from footfall.runtime import local_frame
 from footfall.sources.schemas import typed

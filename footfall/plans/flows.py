@@ -15,7 +15,7 @@ from footfall.functions.geocodes import COUNTY, STATE, is_domestic, parent_code
 from footfall.functions.literals import Sql, literal, struct_of
 from footfall.functions.numeric import or_zero, strict_least
 from footfall.operators.relational import derive, summarize
-from footfall.operators.reshape import along
+from footfall.operators.reshape import along, as_array
 from footfall.operators.series import mark_dates, pack_periods, period_value, unfold
 from footfall.plans.columns import SITE_FLOWS, STATE_DAY, STATE_FLOWS
 from footfall.runtime import materialize, spread
@@ -23,8 +23,6 @@ from footfall.runtime import materialize, spread
 ORIGIN_PANEL_START = date(2019, 1, 1)
 
 _TRACT = "origin_census_tract"
-_FROM_OWN_STATE = sum_if("origin_state = state_fips", "visitor_count")
-_FROM_OTHER_STATES = sum_if("origin_state != state_fips", "visitor_count")
 
 
 def domestic_flows(tract_visits: DataFrame) -> DataFrame:
@@ -53,7 +51,7 @@ def county_flow_grid(county_flows: DataFrame, start: date = ORIGIN_PANEL_START)
     pair = ["placekey", "county_fips"]
     recent = materialize(county_flows.where(f"date >= {literal(start)}"))
     pairs = summarize(spread(recent, *pair), pair, counts=map_by("date", "visitor_count"))
-    weeks = along(pairs, recent.select("date").distinct())
+    weeks = along(pairs, _axis(recent, "date"))
     return weeks.selectExpr(*pair, "date", f"{or_zero('counts[date]')} as visitor_count")
 
 
@@ -66,9 +64,9 @@ def origin_state_flows(tract_visits: DataFrame) -> DataFrame:
 def state_flow_grid(origin_flows: DataFrame) -> DataFrame:
     """Stored :func:`origin_state_flows`, with zeros for every other home state and week of a site's span."""
     series = pack_periods(origin_flows, "placekey", "flows", {"counts": map_by("origin_state", "visitor_count")})
-    weeks = unfold(series, "flows", origin_flows.select("date").distinct())
+    weeks = unfold(series, "flows", _axis(origin_flows, "date"))
     sparse = weeks.selectExpr("placekey", "date", f"{period_value('flows', 'counts')} as counts")
-    dense = along(sparse, origin_flows.select("origin_state").distinct())
+    dense = along(sparse, _axis(origin_flows, "origin_state"))
     return dense.selectExpr("placekey", "origin_state", "date", f"{or_zero('counts[origin_state]')} as visitor_count")
 
 
@@ -78,7 +76,11 @@ def flow_series(origin_flows: DataFrame, roster: DataFrame, only: Sql = "true")
     Sites that are not on the roster stay, because their weeks count among the weeks of the feed.
     """
     rows = origin_flows.join(roster.select("placekey", "state_fips"), "placekey", "left")
-    return pack_periods(rows, "placekey", "flows", {"in_state": _FROM_OWN_STATE, "out_state": _FROM_OTHER_STATES}, only)
+    split = {
+        "in_state": sum_if("origin_state = state_fips", "visitor_count"),
+        "out_state": sum_if("origin_state != state_fips", "visitor_count"),
+    }
+    return pack_periods(rows, "placekey", "flows", split, only)
 
 
 def with_flow_split(days: DataFrame, flow_dates: DataFrame) -> DataFrame:
@@ -96,16 +98,22 @@ def state_flows(origin_flows: DataFrame, roster: DataFrame) -> DataFrame:
     than per site. ``origin_flows`` is read several times and should be stored.
     """
     rows = origin_flows.join(roster.select("placekey", "state_fips"), "placekey")
-    spans = summarize(rows, ["placekey", "state_fips"], span=struct_of(first_date="min(date)", last_date="max(date)"))
-    open_weeks = unfold(spans.drop("placekey").distinct(), "span", origin_flows.select("date").distinct())
-    zeros = along(open_weeks.select(STATE_DAY).distinct(), origin_flows.select("origin_state").distinct())
-    matrix = summarize(
-        rows.unionByName(zeros, allowMissingColumns=True),
-        [*STATE_DAY, "origin_state"],
-        stayed=_FROM_OWN_STATE,
-        moved=_FROM_OTHER_STATES,
-    )
-    # Each cell of the matrix counts once for its destination and once for its origin.
-    as_destination, as_origin = "state_fips, stayed, moved, 0L", "origin_state, 0L, 0L, moved"
-    sides = f"stack(2, {as_destination}, {as_origin}) as (state_fips, {', '.join(STATE_FLOWS)})"
-    return summarize(matrix.selectExpr("date", sides), STATE_DAY, **{name: f"sum({name})" for name in STATE_FLOWS})
+    # Each flow counts once for the state of its site and once for that of its origin.
+    stayed, moved = (f"if(origin_state {test} state_fips, visitor_count, 0)" for test in ("=", "!="))
+    sides = f"stack(2, state_fips, {stayed}, {moved}, 0L, origin_state, 0L, 0L, {moved})"
+    counts = rows.selectExpr("date", f"{sides} as (state_fips, {', '.join(STATE_FLOWS)})")
+    counts = counts.unionByName(_reported_states(rows, origin_flows), allowMissingColumns=True)
+    return summarize(counts, STATE_DAY, **{name: or_zero(f"sum({name})") for name in STATE_FLOWS})
+
+
+def _reported_states(roster_flows: DataFrame, origin_flows: DataFrame) -> DataFrame:
+    """For each week within some site's span: the states of those sites, and all home states ever seen."""
+    span = struct_of(first_date="min(date)", last_date="max(date)")
+    spans = summarize(roster_flows, ["placekey", "state_fips"], span=span).drop("placekey").distinct()
+    weeks = summarize(unfold(spans, "span", _axis(origin_flows, "date")), ["date"], hosts="collect_set(state_fips)")
+    weeks = weeks.withColumn("homes", as_array(_axis(origin_flows, "origin_state")))
+    return weeks.selectExpr("explode(array_union(hosts, homes)) as state_fips", "date")
+
+
+def _axis(flows: DataFrame, column: str) -> DataFrame:
+    return flows.select(column).distinct()

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from footfall.estimation import LEAST_SQUARES, NEGATIVE_BINOMIAL, PROBIT, Factor, Fit, Model, Regressor, fit_models
-from footfall.estimation.results import average_of
+from footfall.estimation.designs import by_cohort, event_study, two_part, with_average_effect
 from footfall.functions.periods import NEVER
 from footfall.plans.policy import SURGICAL_CODINGS
 from footfall.plans.samples import COHORT_INPUTS, core_rows, with_cohorts
@@ -82,9 +82,6 @@ STATE_STRATA = {
 # The event study covers this many days on either side of the elective ban's start.
 EVENT_DAYS = 49
 
-COHORT_CELLS = "cohort_period"
-AVERAGE_EFFECT = "att"
-
 
 def policy_model(outcome: str, coding: str = "surgical2", controls: str = "new_home", **options) -> Model:
     """The main specification, with a chosen coding of the surgical ban and set of controls."""
@@ -105,29 +102,17 @@ def state_log_model(outcome: str) -> Model:
     return policy_model(f"ln({outcome})", family=LEAST_SQUARES, where="before_repeal", weight="pop")
 
 
-def by_cohort(model: Model, period: str, baseline_periods: Iterable[int]) -> Model:
-    """Replace the elective ban by an effect per start cohort and period (Sun and Abraham, 2021)."""
-    is_estimated = f"({model.where}) and {period} not in ({', '.join(map(str, baseline_periods))})"
-    return replace(model, terms=(Factor(COHORT_CELLS, ("elective_start", period), is_estimated), *COHORT_CONTROLS))
-
-
-def with_average_effect(fit: Fit) -> Fit:
-    """Give a fit by cohort the term ``att``: the mean effect of its cells from the ban's start on."""
-    treated = [cell for cell in fit.indicators if cell.level[1] >= 0]
-    return replace(fit, coefficients=[*fit.coefficients, average_of(AVERAGE_EFFECT, treated)])
+def cohort_model(model: Model, period: str, baseline: Iterable[int]) -> Model:
+    """A log model in which effects per start cohort and ``period`` take the place of the elective ban."""
+    return by_cohort(replace(model, terms=COHORT_CONTROLS), "elective_start", period, baseline)
 
 
 def event_study_model() -> Model:
-    """An effect per day relative to the elective ban and to the stay-home order, in 2020 and in either year."""
-    terms, screens = [], []
-    for name, clock in (("elective", "relative_time_elective"), ("stay_home", "relative_time_stayhome")):
-        is_estimated = f"{clock} != {NEVER}"
-        terms.append(Factor(f"{name}_2020", (clock,), f"{is_estimated} and year20 = 1"))
-        terms.append(Factor(name, (clock,), is_estimated))
-        screens.append(Factor(f"{name}_by_year", ("year20", clock), is_estimated))
+    """Daily visits around the elective ban and the stay-home order, against the same days a year before."""
+    clocks = {"elective": "relative_time_elective", "stay_home": "relative_time_stayhome"}
     rows = f"abs(relative_time_elective) <= {EVENT_DAYS} and (relative_time_elective < 0 or elective_ban = 1)"
-    aligned_date = Factor("aligned_date", ("cf_date",))
-    return Model("visitors", tuple(terms), aligned_date, BY_STATE, where=rows, screens=tuple(screens))
+    days = Model("visitors", (), Factor("aligned_date", ("cf_date",)), BY_STATE, where=rows)
+    return event_study(days, clocks, treated="year20 = 1", suffix="_2020", baseline=NEVER)
 
 
 DAILY_VISITS = Suite("poisson_daily_visits", (), {(): policy_model("visitors")})
@@ -168,25 +153,22 @@ SITE_COHORTS = Suite(
     "site_average_effects",
     ("outcome",),
     {
-        ("visitors",): by_cohort(site_log_model("visitors"), "elective_days", (-21, -14)),
-        **{(y,): by_cohort(site_log_model(y), "elective_weeks", (-3, -2)) for y in SITE_OUTCOMES[1:]},
+        ("visitors",): cohort_model(site_log_model("visitors"), "elective_days", (-21, -14)),
+        **{(y,): cohort_model(site_log_model(y), "elective_weeks", (-3, -2)) for y in SITE_OUTCOMES[1:]},
     },
     finish=with_average_effect,
 )
 STATE_COHORTS = Suite(
     "state_average_effects",
     ("outcome",),
-    {(y,): by_cohort(state_log_model(y), "elective_weeks", (-7,)) for y in WEEKLY_STATE_OUTCOMES},
+    {(y,): cohort_model(state_log_model(y), "elective_weeks", (-7,)) for y in WEEKLY_STATE_OUTCOMES},
     STATE,
     finish=with_average_effect,
 )
 TWO_PART = Suite(
     "two_part_models",
     ("outcome", "part"),
-    {
-        **{(y, "any"): policy_model(y, family=PROBIT) for y in COUNT_OUTCOMES},
-        **{(y, "positive"): policy_model(y, where=f"{y} > 0") for y in COUNT_OUTCOMES},
-    },
+    {(y, part): model for y in COUNT_OUTCOMES for part, model in two_part(policy_model(y)).items()},
 )
 BY_STATE_STRATA = Suite(
     "poisson_by_state_strata",

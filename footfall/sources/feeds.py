@@ -19,6 +19,9 @@ from footfall.sources.files import Folder
 # The first and last Monday for which the study expects a file of each side feed.
 FIRST_WEEK, LAST_WEEK = date(2018, 1, 1), date(2021, 1, 4)
 
+# The columns of the labour statistics that describe a series rather than an observation.
+CATALOG_COLUMNS = ("area_type_code", "area_code", "measure_code")
+
 
 class MissingFilesError(FileNotFoundError):
     """Expected deliveries are absent; ``names`` lists them."""
@@ -83,13 +86,20 @@ def read_site_list(spark: SparkSession, path: str) -> DataFrame:
     return read_by_name(spark, folder or ".", names, schemas.FACILITIES, empty_is_null=True).drop(schemas.SOURCE_FILE)
 
 
-def read_labor_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_labor_files(spark: SparkSession, folder: str, catalog: str | None = None) -> DataFrame:
     """Read the padded ``.tsv`` files of labour statistics as one typed table.
 
-    Cells are read as text and typed afterwards, so a bad value becomes null and costs no row.
+    Cells are read as text and typed afterwards, so a bad value becomes null and costs no row. If the
+    codes of the series come in a file of their own, name it as ``catalog``.
     """
     names = StructType.fromDDL(schemas.LABOR_SERIES).names
-    files = files_containing(spark, folder, [".tsv"])
-    padded = read_by_name(spark, folder, files, schemas.typed(names, "string"), separator="\t")
-    cells = padded.selectExpr(*(f"{strip_padding(name)} as {name}" for name in names))
+
+    def read(files: Iterable[str]) -> DataFrame:
+        padded = read_by_name(spark, folder, files, schemas.typed(names, "string"), separator="\t")
+        return padded.selectExpr(*(f"{strip_padding(name)} as {name}" for name in names))
+
+    cells = read(name for name in files_containing(spark, folder, [".tsv"]) if name != catalog)
+    if catalog:
+        codes = read([catalog]).select("series_id", *CATALOG_COLUMNS).distinct()
+        cells = cells.drop(*CATALOG_COLUMNS).join(codes, "series_id", "left").select(names)
     return derive(cells, obs_year="try_cast(obs_year as int)", obs_value=parse_decimal("obs_value"))

@@ -20,8 +20,8 @@ from footfall.estimation import (
     fitted_rows,
     usable_rows,
 )
+from footfall.estimation.designs import by_cohort, with_average_effect
 from footfall.estimation.lines import fit_lines, fit_multiple
-from footfall.estimation.results import average_of
 from footfall.runtime import local_frame, materialize
 from tests.support.compare import rows
 from tests.support.dense import drop_separated, fit_dense
@@ -163,13 +163,13 @@ def test_cohort_effects_are_exact_without_noise(spark):
     panel = simulate(60, 12, seed=3)
     panel["effect"] = (panel.ban * (panel.start / 10 + (panel.week - panel.start) / 7)).fillna(0)
     panel["y"] = np.cos(panel.site) + np.sin(panel.week) + panel.effect
-    cells = Factor("cell", ("int(start)", "int(week - start)"), "week - start != -1")
-    fit = fit_models(stored(spark, panel), "site", {0: replace(BASE, terms=(cells,), family=LEAST_SQUARES)})[0]
+    model = by_cohort(replace(BASE, terms=(), family=LEAST_SQUARES), "int(start)", "int(week - start)", baseline=[-1])
+    fit = fit_models(stored(spark, panel), "site", {0: model})[0]
     for cell in fit.indicators:
         start, period = cell.level
         assert cell.estimate == pytest.approx((period >= 0) * (start / 10 + period / 7), abs=1e-10)
         assert cell.level_rows == ((panel.start == start) & (panel.week == start + period)).sum()
-    average = average_of("att", [cell for cell in fit.indicators if cell.level[1] >= 0])
+    average = with_average_effect(fit).terms["att"]
     assert (average.estimate, average.std_error) == pytest.approx((panel.effect[panel.ban == 1].mean(), 0), abs=1e-10)
 
 

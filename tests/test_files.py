@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from footfall.plans.monitoring import day_column_report, weekly_file_report
+from footfall.plans.published import unemployment_rates
 from footfall.runtime import local_frame
 from footfall.sources import feeds, schemas
 from footfall.sources.delimited import read_by_name, read_csv, write_csv
@@ -83,6 +84,15 @@ def test_labor_files_lose_their_padding_but_no_row(spark, tmp_path):
     assert rows(found) == [(None, 2020, None, None), ("S1", 2019, 4.5, '"01'), ("S2", None, None, None)]
 
 
+def test_unemployment_can_be_decoded_from_files_with_a_separate_catalog(spark, tmp_path):
+    observations = ["S1 \t2020\tM04\t 14.5", "S1 \t2020\tM13\t 8.0", "S2\t2020\tM04\t 3.0"]
+    put(tmp_path, "data.tsv", "\n".join(["series_id\tobs_year\tperiod_code\tobs_value", *observations]))
+    put(tmp_path, "series.tsv", "series_id\tarea_type_code\tarea_code\tmeasure_code\nS1\tF\tKC01003000\t03\n")
+    series = feeds.read_labor_files(spark, tmp_path, catalog="series.tsv")
+    assert series.count() == 3
+    assert rows(unemployment_rates(series)) == [("01003", date(2020, 4, 1), "county", 14.5)]
+
+
 def test_the_site_list_may_be_a_single_file(spark, tmp_path):
     put(tmp_path, "sites.csv", 'notes,placekey,offers_surgical\n"two\nlines",a,""\n')
     found = feeds.read_site_list(spark, tmp_path / "sites.csv").select("placekey", "notes", "offers_surgical")

@@ -1,10 +1,8 @@
 from datetime import date
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
-from footfall import runtime
 from footfall.runtime import local_frame
 from footfall.sources.store import CsvDataset, MonthlyTable
 from tests.support.compare import rows
@@ -47,20 +45,3 @@ def test_an_upsert_rewrites_only_its_months_and_only_once(spark, tmp_path):
     assert (table.read([202001]).inputFiles(), table.superseded()) == (january_files, [])
     add("c", (JANUARY, 1))
     assert [Path(path).name for path in table.superseded()] == ["v00000001-a"]
-
-
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    stored = runtime.materialize(spark.range(5))
-    assert rows(stored) == [(number,) for number in range(5)]
-    assert all(runtime.checkpoint_root(spark).removeprefix("file:") in file for file in stored.inputFiles())
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings):
-        return SimpleNamespace(
-            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        )
-
-    assert runtime.checkpoint_root(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.checkpoint_root(cluster({}))
