@@ -119,7 +119,7 @@ class Fit:
         """The chi-squared test that all ``terms`` are zero. It needs more clusters than terms."""
         tested = [self.terms.get(term) for term in terms]
         undefined = WaldTest(None, len(terms), None)
-        if any(term is None or not term.std_error for term in tested) or self.clusters <= len(terms):
+        if any(term is None or not term.std_error for term in tested) or (self.clusters or 0) <= len(terms):
             return undefined
         directions = np.array([term.influence / term.std_error for term in tested])
         correlation = directions @ directions.T

@@ -16,7 +16,7 @@ from footfall.functions.text import contains_any
 from footfall.operators.joins import KeySet
 from footfall.operators.relational import derive_or_drop
 from footfall.operators.reshape import expand_runs
-from footfall.runtime import spread
+from footfall.runtime import has_few_files, spread
 from footfall.sources.schemas import DAY_COLUMNS, DWELL_COLUMNS, SOURCE_FILE
 
 # Deliveries are chosen by the year in their file name, not by the dates of their rows.
@@ -45,9 +45,10 @@ def daily_runs(monthly: DataFrame, listed: KeySet, years: Sequence[int] = YEARS)
 def daily_visits(monthly: DataFrame, listed: KeySet, years: Sequence[int] = YEARS) -> DataFrame:
     """The monthly feed as one row per day that has a value.
 
-    A compressed file is read by one task, so the rows that it keeps are spread before they grow 31-fold.
+    A compressed file is read by one task, so the rows of few files are spread before they grow 31-fold.
     """
-    return expand_runs(spread(daily_runs(monthly, listed, years)), "visitors")
+    runs = daily_runs(monthly, listed, years)
+    return expand_runs(spread(runs) if has_few_files(monthly) else runs, "visitors")
 
 
 def as_runs(daily_visits: DataFrame) -> DataFrame:

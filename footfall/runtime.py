@@ -80,6 +80,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def has_few_files(scan: DataFrame) -> bool:
+    """Whether a scan has fewer files than the cluster has cores, and so may leave most of them idle."""
+    return len(scan.inputFiles()) < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

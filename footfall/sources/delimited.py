@@ -6,11 +6,12 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from footfall.runtime import CONCURRENT_JOBS, local_frame, run_concurrently
 from footfall.sources.files import Folder
 from footfall.sources.schemas import SOURCE_FILE, with_source_file
 
@@ -23,6 +24,8 @@ _DIALECT = {
     "header": True,
     "nullValue": NULL_TEXT,
     "escape": '"',
+    # The parser swallows this character next to a quotation mark. It is NUL unless a noncharacter is named.
+    "charToEscapeQuoteEscaping": "\uffff",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -30,12 +33,12 @@ _DIALECT = {
 
 def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write a new folder of CSV files with headers, doubled quotation marks and null as ``NA``."""
-    df.write.options(**_DIALECT, compression=compression, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    df.write.options(**_DIALECT, lineSep="\n", compression=compression, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, *, empty_is_null: bool = False) -> DataFrame:
-    """Read CSV whose columns are those of ``schema``. Any other header, or a bad value, is an error."""
-    return _reader(spark, ",", empty_is_null).schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read what :func:`write_csv` wrote. A header other than that of ``schema``, or a bad value, is an error."""
+    return _reader(spark, ",", empty_is_null=False).option("lineSep", "\n").schema(schema).csv(path)
 
 
 def files_containing(spark: SparkSession, folder: str, tokens: Iterable[str]) -> list[str]:
@@ -60,14 +63,9 @@ def read_by_name(
     them differently. Files are therefore grouped by header and each layout gets its own scan. A
     declared column that a file lacks is null, and an undeclared one is ignored.
     """
-    layouts = defaultdict(list)
-    for name, line in Folder(spark, folder).first_lines(list(names)).items():
-        if line is not None:
-            layouts[tuple(next(csv.reader([line.lstrip("\ufeff")], delimiter=separator)))].append(name)
-
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     scans = []
-    for header, files in layouts.items():
+    for header, files in _by_header(spark, folder, list(names), separator).items():
         written = {heading.strip(): heading for heading in header}
         if declared.keys().isdisjoint(written):
             raise ValueError(f"{folder}/{files[0]} does not start with a header of the expected columns")
@@ -80,7 +78,19 @@ def read_by_name(
         # Spark reports the name as it stands in a URI, where a plus sign is not a space.
         file_name = f"url_decode(replace(_metadata.file_name, '+', '%2B')) as {SOURCE_FILE}"
         scans.append(reader.csv(str(folder)).selectExpr(*columns, file_name))
-    return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], with_source_file(schema))
+    return reduce(DataFrame.union, scans) if scans else local_frame(spark, [], with_source_file(schema))
+
+
+def _by_header(spark: SparkSession, folder: str, names: list[str], separator: str) -> dict[tuple[str, ...], list[str]]:
+    """Group files by their header, which is all that is read of them here. Empty files are left out."""
+    shares = (names[first::CONCURRENT_JOBS] for first in range(min(len(names), CONCURRENT_JOBS)))
+    first_lines = Folder(spark, folder).first_lines
+    layouts = defaultdict(list)
+    for lines in run_concurrently(spark, [partial(first_lines, share) for share in shares]):
+        for name, line in lines.items():
+            if line is not None:
+                layouts[tuple(next(csv.reader([line.lstrip("\ufeff")], delimiter=separator)))].append(name)
+    return layouts
 
 
 def _reader(spark: SparkSession, separator: str, empty_is_null: bool) -> DataFrameReader:

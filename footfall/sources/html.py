@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.runtime import ship_with_tasks, spread
+from footfall.runtime import has_few_files, ship_with_tasks, spread
 
 CELLS = "page_id bigint, table_no int, row_no int, col_no int, cell_text string"
 
@@ -26,7 +26,8 @@ def table_cells(pages: DataFrame) -> DataFrame:
     Tables are numbered by their opening tags, nested ones included. A cell that spans rows or
     columns is repeated in each position that it covers.
     """
-    return _parse(spread(pages.select("page_id", "html"), "page_id"))
+    pages = pages.select("page_id", "html")
+    return _parse(spread(pages, "page_id") if has_few_files(pages) else pages)
 
 
 def latest_table_cells(pages: DataFrame, url: str) -> DataFrame:

@@ -22,6 +22,7 @@ from footfall.estimation import (
 )
 from footfall.estimation.designs import by_cohort, with_average_effect
 from footfall.estimation.lines import fit_lines, fit_multiple
+from footfall.estimation.panel import EntityPanel
 from footfall.runtime import local_frame, materialize
 from tests.support.compare import rows
 from tests.support.dense import drop_separated, fit_dense
@@ -94,6 +95,18 @@ def test_every_family_matches_a_dense_fit_in_any_partitioning(df, panel, monkeyp
         assert_same_fit(fit, dense(panel, *key))
 
 
+def test_a_fit_survives_losing_its_cached_blocks(spark, df, panel, monkeypatch):
+    add_up = EntityPanel.add_up
+
+    def add_up_and_lose_the_cache(self, requests):
+        totals = add_up(self, requests)
+        spark.catalog.clearCache()
+        return totals
+
+    monkeypatch.setattr(EntityPanel, "add_up", add_up_and_lose_the_cache)
+    assert_same_fit(fit_models(df, "site", {0: BASE})[0], dense(panel))
+
+
 def test_dependent_terms_are_omitted_in_order(df, panel, caplog):
     dependent = [Regressor("mix", "3 * ban - x / 7 + week"), Regressor("trait", "sqrt(site)"), Regressor("zero", "0")]
     with caplog.at_level(logging.INFO, "footfall"):

@@ -1,11 +1,14 @@
 """The ready-made queries against their SQL definitions, or against brute force where they have none."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall.cli import QUERIES
 from footfall.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from footfall.plans import report
 from footfall.queries import context, descriptives, feeds, panels, regressions, samples
+from footfall.runtime import materialize
 from footfall.study import Study
 from tests.support.compare import assert_same_rows, rows
 
@@ -18,56 +21,65 @@ def names_in(*modules):
     return [name for name, query in QUERIES.items() if query.__module__ in wanted and name not in TESTED_APART]
 
 
-@pytest.fixture(scope="module")
-def built(spark, data_dir):
-    return Study(spark, data_dir).storing(*PANELS).get_all(*PANELS)
+@pytest.fixture(scope="class")
+def running(request, spark, data_dir):
+    """Futures of the class's selected queries. On tables this small, one alone leaves most cores idle."""
+    tests = [test for test in request.session.items if test.cls is request.cls and "running" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda query: materialize(query(spark, data_dir)), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture
-def shared_panels(built, monkeypatch):
+@pytest.fixture(scope="class")
+def shared_panels(spark, data_dir):
     """Let every study use panels that were built once, so that a test covers only the steps after them."""
-    for name, stored in zip(PANELS, built):
-        monkeypatch.setattr(Study, name, stored)
-
-
-@pytest.mark.parametrize(
-    "name", [*names_in(feeds, context, panels), "site_sample", "state_sample", "refresh_daily_panel"]
-)
-def test_from_the_input_tables(spark, data_dir, expected, name):
-    assert expected(name).num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected(name))
-
-
-@pytest.mark.parametrize("name", names_in(samples, descriptives))
-def test_from_the_panels(spark, data_dir, expected, shared_panels, name):
-    assert expected(name).num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected(name))
-
-
-@pytest.mark.parametrize("name", names_in(regressions))
-def test_regression(spark, data_dir, expected, shared_panels, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), expected(name), rtol=1e-6, atol=1e-8)
+    built = Study(spark, data_dir).storing(*PANELS).get_all(*PANELS)
+    with pytest.MonkeyPatch.context() as patch:
+        for name, stored in zip(PANELS, built):
+            patch.setattr(Study, name, stored)
+        yield
 
 
-def test_the_report_shows_the_fits_of_the_other_queries(spark, data_dir, expected, shared_panels):
-    tables = regressions.report_tables(spark, data_dir)
-    titles = [table.title for table in report.TABLES]
-    assert rows(tables.select("table_no", "title").distinct()) == list(enumerate(titles, start=1))
-    assert_same_rows(
-        tables.where("table_no = 1 and row_no > 0").drop("table_no", "title"), expected("daily_results_table")
+class TestFromTheInputTables:
+    @pytest.mark.parametrize(
+        "name", ["refresh_daily_panel", "site_sample", "state_sample", *names_in(feeds, context, panels)]
     )
-    sizes = {(row["family"], row["model"]): f"{row['n_obs']:,}" for row in expected("run_analysis").to_pylist()}
-    shown = rows(tables.where("label = 'N'").select("table_no", *report.MODEL_COLUMNS))
-    for table, (_, *cells) in zip(report.TABLES, shown, strict=True):
-        assert list(filter(None, cells)) == [sizes[table.family, "|".join(key)] for key in table.columns]
-
-
-def test_diagnostics_cover_every_fit(spark, data_dir, expected, shared_panels):
-    fits = regressions.fit_diagnostics(spark, data_dir)
-    assert_same_rows(fits.select("family", "model", "n_obs", "elective_effect"), expected("run_analysis"), rtol=1e-6)
-    assert rows(fits.select("converged").distinct()) == [(True,)]
-    omitted_days = expected("event_study")["estimate"].null_count
-    assert rows(fits.where("family = 'event_study'").select("omitted_indicators")) == [(omitted_days,)]
+    def test_query(self, running, expected, name):
+        assert expected(name).num_rows > 0
+        assert_same_rows(running[name].result(), expected(name))
+
+
+@pytest.mark.usefixtures("shared_panels")
+class TestFromThePanels:
+    @pytest.mark.parametrize("name", names_in(regressions))
+    def test_regression(self, running, expected, name):
+        assert expected(name).num_rows > 0
+        assert_same_rows(running[name].result(), expected(name), rtol=1e-6, atol=1e-8)
+
+    @pytest.mark.parametrize("name", names_in(samples, descriptives))
+    def test_query(self, running, expected, name):
+        assert expected(name).num_rows > 0
+        assert_same_rows(running[name].result(), expected(name))
+
+    def test_the_report_shows_the_fits_of_the_other_queries(self, spark, data_dir, expected):
+        tables = regressions.report_tables(spark, data_dir)
+        titles = [table.title for table in report.TABLES]
+        assert rows(tables.select("table_no", "title").distinct()) == list(enumerate(titles, start=1))
+        first = tables.where("table_no = 1 and row_no > 0").drop("table_no", "title")
+        assert_same_rows(first, expected("daily_results_table"))
+        sizes = {(row["family"], row["model"]): f"{row['n_obs']:,}" for row in expected("run_analysis").to_pylist()}
+        shown = rows(tables.where("label = 'N'").select("table_no", *report.MODEL_COLUMNS))
+        for table, (_, *cells) in zip(report.TABLES, shown, strict=True):
+            assert list(filter(None, cells)) == [sizes[table.family, "|".join(key)] for key in table.columns]
+
+    def test_diagnostics_cover_every_fit(self, spark, data_dir, expected):
+        fits = regressions.fit_diagnostics(spark, data_dir)
+        sizes_and_effects = fits.select("family", "model", "n_obs", "elective_effect")
+        assert_same_rows(sizes_and_effects, expected("run_analysis"), rtol=1e-6)
+        assert rows(fits.select("converged").distinct()) == [(True,)]
+        omitted_days = expected("event_study")["estimate"].null_count
+        assert rows(fits.where("family = 'event_study'").select("omitted_indicators")) == [(omitted_days,)]
 
 
 def test_lookups_too_large_to_broadcast_give_the_same_panel(spark, data_dir, expected, configure):
