@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from footfall.estimation.model import Factor, Model
 from footfall.estimation.sums import NO_LEVEL, Block, Design, Rows, Sums
+from footfall.functions.literals import Sql, named
+from footfall.operators.relational import summarize
 from footfall.runtime import ship_with_tasks
 
 # A model's Hessian is dense in its time levels and terms. Entities are not counted: they are unlimited.
@@ -46,6 +48,8 @@ class EntityPanel:
         self._df, self._entity = df.where(F.col(entity).isNotNull()), entity
         self._numbers = list(dict.fromkeys(number for model in models for number in model.numbers))
         self._factors = list(dict.fromkeys(factor for model in models for factor in model.factors))
+        parts = dict.fromkeys(part for factor in self._factors for part in (factor.where, *factor.columns))
+        self._parts = {f"_part{number}": expression for number, expression in enumerate(parts)}
         row_count, levels = self._find_levels()
         self.levels = {factor: list(found) for factor, found in zip(self._factors, levels)}
         hashes = [list(found.values()) for found in levels]
@@ -113,21 +117,25 @@ class EntityPanel:
         score = partial(_score, fits=fits, keep=keep, to_block=self._to_block)
         return self._sorted_rows(*keep).mapInArrow(score, schema)
 
-    def _labels(self) -> dict[str, str]:
-        """For each factor, a name and the expression of a row's level as a struct."""
+    def _labels(self) -> dict[str, Sql]:
+        """For each factor, a name and a row's level as a struct, in terms of the columns of ``_parts``."""
+        name = {expression: part for part, expression in self._parts.items()}
         labels = {}
         for line, factor in enumerate(self._factors):
-            has_level = " and ".join([f"({factor.where})", *(f"({column}) is not null" for column in factor.columns)])
-            labels[f"_factor{line}"] = f"if({has_level}, struct({', '.join(factor.columns)}), null)"
+            values = [name[column] for column in factor.columns]
+            has_level = " and ".join([name[factor.where], *(f"{value} is not null" for value in values)])
+            labels[f"_factor{line}"] = f"if({has_level}, struct({', '.join(values)}), null)"
         return labels
 
     def _find_levels(self) -> tuple[int, list[dict[tuple, int]]]:
         """Count the rows and list each factor's levels in order, with the hashes that stand for them."""
         labels = self._labels()
+        # Rows share few combinations of levels, so they are counted before they are repeated per factor.
+        combinations = summarize(self._df.selectExpr(named(self._parts)), list(self._parts), size="count(*)")
         groups = (
-            self._df.selectExpr(*(f"{label} as {name}" for name, label in labels.items()))
+            combinations.selectExpr("size", *named(labels))
             .groupingSets([[name] for name in labels], *labels)
-            .count()
+            .agg(F.sum("size").alias("size"))
             .withColumn("hash", F.xxhash64(*labels))
             .take(MAX_LEVELS + 1)
         )
@@ -136,10 +144,10 @@ class EntityPanel:
         levels = [dict(sorted((tuple(row[name]), row["hash"]) for row in groups if row[name])) for name in labels]
         if any(len(set(found.values())) < len(found) for found in levels):
             raise ValueError("two levels of a factor have the same hash")
-        return sum(row["count"] for row in groups) // len(labels), levels
+        return sum(row["size"] for row in groups) // len(labels), levels
 
     def _sorted_rows(self, *keep: str) -> DataFrame:
-        rows = self._df.selectExpr(
+        rows = self._df.selectExpr("*", *named(self._parts)).selectExpr(
             *(f"`{name}`" for name in keep),
             f"`{self._entity}` as _entity",
             *(f"cast({number} as double) as _number{line}" for line, number in enumerate(self._numbers)),

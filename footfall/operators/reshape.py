@@ -13,7 +13,8 @@ from footfall.operators.relational import derive, summarize
 
 def expand_runs(runs: DataFrame, value: str) -> DataFrame:
     """One row per non-null element of the array ``cells``, dated ``date`` plus its position in days."""
-    cells = runs.selectExpr("* except (cells)", f"posexplode(cells) as (days_later, {value})")
+    # Before a plain explode, Spark adds a test for emptiness that builds the array again.
+    cells = runs.selectExpr("* except (cells)", f"posexplode_outer(cells) as (days_later, {value})")
     return derive(cells.where(f"{value} is not null"), date="date_add(date, days_later)").drop("days_later")
 
 

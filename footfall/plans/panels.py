@@ -31,7 +31,9 @@ MEDIAN_WEIGHTS = {"distance_from_home": "weekly_visitor_counts", "median_dwell":
 _RATES_OR_ZERO = tuple(f"{or_zero(name)} as {name}" for name in RATES)
 
 
-def site_days(sites: DataFrame, daily: DataFrame, dates: DataFrame, weekly: DataFrame, flows: DataFrame) -> DataFrame:
+def site_days(
+    sites: DataFrame, daily: DataFrame, dates: DataFrame, weekly: DataFrame, week_dates: DataFrame, flows: DataFrame
+) -> DataFrame:
     """One row per site and day of its daily series, with all visit measures and the columns of ``sites``.
 
     The three series are joined per site, before they are unfolded; freshly packed ones are already
@@ -41,7 +43,7 @@ def site_days(sites: DataFrame, daily: DataFrame, dates: DataFrame, weekly: Data
     for series in (weekly, flows):
         packed = packed.join(spread(series, "placekey").hint("merge"), "placekey", "left")
     days = daily_filled(packed.join(sites, "placekey"), dates)
-    days = with_weekly_measures(days, period_dates(weekly, "weekly"))
+    days = with_weekly_measures(days, week_dates)
     return with_flow_split(days, period_dates(flows, "flows"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from footfall.functions.literals import Sql, named
 from footfall.functions.numeric import or_zero, row_sum
 from footfall.operators.relational import derive
-from footfall.operators.series import day_value, mark_dates, pack_days, pack_periods, period_dates, period_value, unfold
+from footfall.operators.series import day_value, mark_dates, pack_days, pack_periods, period_value, unfold
 from footfall.plans.columns import SITE_DAY, WEEKLY_COUNTS, WEEKLY_MEDIANS
 from footfall.plans.extracts import WEEKLY_MEASURES
 
@@ -35,11 +35,16 @@ def daily_filled(series: DataFrame, dates: DataFrame) -> DataFrame:
     return derive(unfold(series, "daily", dates), visitors=or_zero(day_value("daily"))).drop("daily")
 
 
+def week_dates(weekly_stats: DataFrame) -> DataFrame:
+    """The dates on which a week of any site starts."""
+    return weekly_stats.select("date").distinct()
+
+
 def weekly_filled(weekly_stats: DataFrame) -> DataFrame:
     """The feed's own measures for every week of each site's span."""
     series = pack_periods(weekly_stats, "placekey", "weekly", {name: f"max({name})" for name in WEEKLY_MEASURES})
     measures = {name: _weekly_value(name) for name in WEEKLY_MEASURES}
-    return unfold(series, "weekly", period_dates(series, "weekly")).selectExpr(*SITE_DAY, *named(measures))
+    return unfold(series, "weekly", week_dates(weekly_stats)).selectExpr(*SITE_DAY, *named(measures))
 
 
 def weekly_series(weekly_stats: DataFrame, only: Sql = "true") -> DataFrame:
@@ -49,7 +54,7 @@ def weekly_series(weekly_stats: DataFrame, only: Sql = "true") -> DataFrame:
     return pack_periods(weekly_stats, "placekey", "weekly", counts | medians, only)
 
 
-def with_weekly_measures(days: DataFrame, week_dates: DataFrame) -> DataFrame:
+def with_weekly_measures(days: DataFrame, week_starts: DataFrame) -> DataFrame:
     """Put the measures of the series ``weekly`` on the days that start a week; other days get nulls.
 
     Outside the span of its weekly series a site gets zero counts, and neither distance nor dwell.
@@ -57,13 +62,13 @@ def with_weekly_measures(days: DataFrame, week_dates: DataFrame) -> DataFrame:
     counts = {name: or_zero(period_value("weekly", name)) for name in WEEKLY_COUNTS}
     medians = {name: _weekly_value(name) for name in WEEKLY_MEDIANS}
     measures = {name: f"if(starts_week, {value}, null)" for name, value in (counts | medians).items()}
-    return derive(mark_dates(days, week_dates, "starts_week"), **measures).drop("weekly")
+    return derive(mark_dates(days, week_starts, "starts_week"), **measures).drop("weekly")
 
 
-def site_weeks(daily: DataFrame, dates: DataFrame, weekly: DataFrame) -> DataFrame:
+def site_weeks(daily: DataFrame, dates: DataFrame, weekly: DataFrame, week_starts: DataFrame) -> DataFrame:
     """Weekly measures for just those weeks whose first day the site's daily series covers."""
     days = unfold(daily.join(weekly.hint("merge"), "placekey", "left"), "daily", dates)
-    weeks = with_weekly_measures(days, period_dates(weekly, "weekly")).where("starts_week")
+    weeks = with_weekly_measures(days, week_starts).where("starts_week")
     return weeks.selectExpr(*SITE_DAY, *WEEKLY_COUNTS, *WEEKLY_MEDIANS)
 
 

@@ -26,7 +26,7 @@ def weekly_stats_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly measures for the weeks that each site's daily series covers, with three dwell buckets."""
     study = Study(spark, data_dir)
-    return visits.site_weeks(study.daily_series, study.dates, study.weekly_series)
+    return visits.site_weeks(study.daily_series, study.dates, study.weekly_series, study.week_dates)
 
 
 def capped_county_flows(spark: SparkSession, data_dir: str) -> DataFrame:

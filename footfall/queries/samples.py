@@ -26,7 +26,12 @@ def state_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks of the study window for the site and home county pairs that had visitors."""
-    return Study.of_window(spark, data_dir).origin_sample()
+    study, in_window = Study(spark, data_dir), samples.WINDOW.holds_date()
+    # A pair without flows in the window is dropped in the end, so the other weeks need not be capped at all.
+    study.tract_visits = study.tract_visits.where(in_window)
+    study.tract_devices = study.tract_devices.where(in_window)
+    study.county_devices = study.county_devices.where(in_window)
+    return study.origin_sample()
 
 
 def site_cohort_sample(spark: SparkSession, data_dir: str) -> DataFrame:

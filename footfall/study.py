@@ -211,6 +211,10 @@ class Study:
     def daily_series(self) -> DataFrame:
         return visits.daily_series(self.daily_runs)
 
+    @dataset
+    def week_dates(self) -> DataFrame:
+        return visits.week_dates(self.weekly_stats.where(self.only))
+
     @dataset
     def weekly_series(self) -> DataFrame:
         return visits.weekly_series(self.weekly_stats, self.only)
@@ -241,12 +245,14 @@ class Study:
     def days_of(self, site_lookup: DataFrame) -> DataFrame:
         """The given sites' days with all visit measures, before policy and cases are attached."""
         dates = self.dates.where(self.only)
-        return panels.site_days(site_lookup, self.daily_series, dates, self.weekly_series, self.flow_series)
+        return panels.site_days(
+            site_lookup, self.daily_series, dates, self.weekly_series, self.week_dates, self.flow_series
+        )
 
     @dataset
     def site_days(self) -> DataFrame:
-        panel_sites, *_ = self.get_all("panel_sites", "daily_series", "weekly_series", "flow_series")
-        return self.days_of(panel_sites)
+        self.get_all("panel_sites", "daily_series", "weekly_series", "week_dates", "flow_series")
+        return self.days_of(self.panel_sites)
 
     @dataset
     def state_days(self) -> DataFrame:
