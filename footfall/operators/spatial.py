@@ -67,7 +67,10 @@ def _edge_index(shapes: DataFrame, shape_id: str, cell: tuple[float, float]) ->
         .selectExpr("*", f"explode({rows}) as _row")
         .selectExpr("*", f"explode({columns}) as _column")
     )
-    return summarize(edges, ["_column", "_row"], _edges="collect_list(struct(shape, x1, y1, x2, y2))")
+    index = summarize(edges, ["_column", "_row"], _edges="collect_list(struct(shape, x1, y1, x2, y2))")
+    # Should the index be too large to broadcast, adaptive execution splits a cell crowded with points,
+    # but only if the aggregation has ended in a stage before the join.
+    return index.hint("rebalance")
 
 
 def _cell_of(coordinate: Sql, size: float) -> Sql:

@@ -37,7 +37,8 @@ def site_days(
     """One row per site and day of its daily series, with all visit measures and the columns of ``sites``.
 
     The three series are joined per site, before they are unfolded; freshly packed ones are already
-    partitioned for it. Spark drops the weekly or the flow feed from the plan if none of its measures is selected.
+    partitioned for it. Spark drops the weekly or the flow feed from the plan if none of its
+    measures is selected.
     """
     packed = spread(daily, "placekey")
     for series in (weekly, flows):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, KeySet, lookup_side
-from footfall.plans import flows, samples
+from footfall.plans import flows, samples, sites
 from footfall.runtime import materialize
 from footfall.study import Study
 from tests.support.compare import rows
@@ -72,11 +72,27 @@ def test_a_large_key_set_splits_a_third_of_the_feed_that_are_copies_of_one_row(s
     assert max(size for _, size in rows(kept.groupBy(F.spark_partition_id()).count())) < 9_000
 
 
-def test_spark_can_split_a_hot_tract(spark, configure):
+@pytest.fixture
+def skew_prone(configure):
+    """Settings under which small tables are joined as large ones would be."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     configure("spark.sql.shuffle.partitions", "32")
+
+
+def test_spark_can_split_a_crowded_grid_cell(spark, study, skew_prone):
+    places = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "string(id) as placekey",
+        "if(id % 3 = 0, -95.1D, -120 + id % 499 / 10) as longitude",
+        "if(id % 3 = 0, 30.2D, 26 + id % 199 / 10) as latitude",
+    )
+    located = sites.place_counties(places, study.tables["counties"])
+    assert len({placekey for placekey, _ in located.collect()}) == 60_000
+    assert "SortMergeJoin(skew=true)" in plan_of(located)
+
+
+def test_spark_can_split_a_hot_tract(spark, skew_prone):
     week = "date'2020-01-06' as date"
     visits = spark.range(0, 90_000, numPartitions=8).selectExpr(
         "string(id % 7) as placekey",
