@@ -12,8 +12,10 @@ BROADCAST_ROWS_SETTING = "spark.footfall.broadcastRows"
 HOT_KEY_ROWS_SETTING = "spark.footfall.hotKeyRows"
 _DEFAULTS = {BROADCAST_ROWS_SETTING: 2_000_000, HOT_KEY_ROWS_SETTING: 1_000_000}
 
-# Only this many keys are split. Any other has less than a hundred-thousandth of the rows, and joins whole.
-_MAX_HOT_KEYS = 100_000
+
+def fits_broadcast(lookup: DataFrame, max_rows: int) -> bool:
+    """Whether a narrow table of at most ``max_rows`` rows is within ``spark.footfall.broadcastRows``."""
+    return max_rows <= _setting(lookup, BROADCAST_ROWS_SETTING)
 
 
 def lookup_side(lookup: DataFrame, max_rows: int) -> DataFrame:
@@ -24,7 +26,7 @@ def lookup_side(lookup: DataFrame, max_rows: int) -> DataFrame:
     the wrong side. The large side should be aggregated, so that no key has unboundedly many rows;
     for a raw feed use a :class:`KeySet`.
     """
-    return F.broadcast(lookup) if max_rows <= _setting(lookup, BROADCAST_ROWS_SETTING) else lookup.hint("merge")
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup.hint("merge")
 
 
 class KeySet:
@@ -32,7 +34,7 @@ class KeySet:
 
     def __init__(self, keys: DataFrame, max_rows: int):
         (self._key,) = keys.columns
-        self._is_small = max_rows <= _setting(keys, BROADCAST_ROWS_SETTING)
+        self._is_small = fits_broadcast(keys, max_rows)
         self._keys = keys if self._is_small else materialize(keys.distinct())
 
     def filter(self, feed: DataFrame) -> DataFrame:
@@ -47,7 +49,8 @@ class KeySet:
         if self._is_small:
             return feed.join(F.broadcast(self._keys), key, "left_semi")
         sizes = summarize(feed, [key], _pieces=f"ceil(count(*) / {_setting(feed, HOT_KEY_ROWS_SETTING)})")
-        hot = F.broadcast(sizes.where("_pieces > 1").orderBy(F.desc("_pieces"), key).limit(_MAX_HOT_KEYS))
+        hot = materialize(sizes.where("_pieces > 1"))
+        hot = F.broadcast(hot) if hot.count() <= _DEFAULTS[BROADCAST_ROWS_SETTING] else hot
         # The piece does not depend on row order, so a retried task sends each row to the same place.
         piece = "if(_pieces is null, 0, pmod(xxhash64(spark_partition_id(), *), _pieces))"
         pieces = "explode(sequence(0, coalesce(_pieces, 1) - 1)) as _piece"

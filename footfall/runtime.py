@@ -20,8 +20,13 @@ from footfall.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+INPUT_BYTES_PER_TASK = 64 << 20
+
+# Spark gives this size to rows whose size it does not know.
+_UNKNOWN_SIZE = 2**63 - 1
 
 T = TypeVar("T")
+Store = Callable[[DataFrame], DataFrame]
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,12 +49,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared Parquet files and return their scan.
 
-    The result outlives lost executors, has no lineage, and tells the optimizer its true size.
+    The result outlives lost executors, has no lineage, and tells the optimizer its true size. Its files
+    stay until the application ends; see :func:`scratch_tables` for those that are needed less long.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    return _written(df, scratch_folder(df.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like :func:`materialize`, whose tables are removed at the end of the ``with`` block."""
+    with Folder(spark, checkpoint_root(spark)).temporary(f"footfall-steps-{uuid.uuid4().hex}") as folder:
+        yield lambda df: _written(df, folder)
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
@@ -73,11 +89,18 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     The partition count is explicit, because adaptive execution would merge partitions by their
     small size and leave the costly step to a few tasks. It is ``spark.sql.shuffle.partitions`` where
-    that is set, and at least the number of cores.
+    that is set, and otherwise follows the size of the input; it is at least the number of cores.
     """
     spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions", None) or input_bytes(df) // INPUT_BYTES_PER_TASK)
+    return df.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of everything that ``df`` reads, as far as Spark knows it without running a job."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(at).computeStats().sizeInBytes())) for at in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
 def has_few_files(scan: DataFrame) -> bool:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +36,16 @@ class Folder:
         self._fs.deleteOnExit(child)
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Create a subfolder that does not exist yet, and remove it at the end of the ``with`` block."""
+        path = self.make_temporary(name)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._child(name), True)
+            self._fs.cancelDeleteOnExit(self._child(name))
+
     def signature(self, name: str) -> str:
         """Size, file count and modification time of a file or subfolder: it changes with the content."""
         child = self._child(name)
