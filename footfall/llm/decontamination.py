@@ -16,11 +16,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.literals import Sql, array_of
-from footfall.llm.expressions import covered_length, gram_hashes, words_of
+from footfall.functions.literals import Sql
+from footfall.llm.expressions import covered_length, gram_hashes, let, sliding, words_of
 from footfall.llm.frames import KEY, filter_by_key, keyed
 from footfall.operators.joins import fits_broadcast, lookup_side
-from footfall.operators.relational import summarize
+from footfall.operators.relational import derive, summarize
 from footfall.runtime import materialize
 
 WINDOW_WORDS = 10
@@ -30,6 +30,7 @@ _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _WORDS = words_of(f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')", _WORD)
 # A k-gram is ranked by the high bits of its hash. The low bits hold its position, so ties go to the leftmost.
 _POSITION_MASK = 2**31 - 1
+_RANKS = f"transform(grams, (gram, i) -> (gram & {~_POSITION_MASK}L) | i)"
 _SIEVE_ROWS = 2**20
 # A row of passages counts towards the broadcast limit as one narrow row for every so many bytes.
 _NARROW_ROW_BYTES = 32
@@ -55,11 +56,14 @@ def shared_windows(
     anchors = materialize(windows.select("fingerprint", "lead", "length").distinct())
     passages = windows.select("passage", "length", "item_id")
 
-    fingerprints = _document_fingerprints(docs, guarantees, window_words)
-    if not fits_broadcast(anchors, count):
-        fingerprints = _sieve(fingerprints, anchors)
-    extended = fingerprints.join(lookup_side(anchors, count), "fingerprint").where("position >= lead")
-    extended = extended.selectExpr(
+    # Taking the words around a fingerprint is costly, so it waits until a broadcast table has thinned them out.
+    nearby = f"slice(words, greatest(position - {window_words}, 0) + 1, {2 * window_words})"
+    fingerprints = _document_fingerprints(docs, guarantees)
+    if fits_broadcast(anchors, count):
+        hits = derive(fingerprints.join(F.broadcast(anchors), "fingerprint"), nearby=nearby)
+    else:
+        hits = derive(_sieve(fingerprints, anchors), nearby=nearby).join(anchors.hint("merge"), "fingerprint")
+    extended = hits.where("position >= lead").selectExpr(
         *KEY,
         "position - lead as start",
         "length",
@@ -107,48 +111,36 @@ def _guarantees(window_lengths: Iterable[int], gram_words: int) -> dict[int, int
     return {min(length, gram_words): length for length in sorted(window_lengths, reverse=True)}
 
 
-def _rank(gram: Sql, position: Sql) -> Sql:
-    return f"({gram} & {~_POSITION_MASK}L) | {position}"
-
-
 def _item_windows(items: DataFrame, gram_sizes: Iterable[int], gram_words: int) -> DataFrame:
     """Each window as a ``passage``, with its ``fingerprint`` and the ``lead`` of words before that."""
     by_size = " ".join(f"when {size} then {gram_hashes('words', size)}" for size in gram_sizes)
-    ranks = f"transform(grams, (gram, i) -> {_rank('gram', 'i')})"
     return (
         items.selectExpr("*", "explode(sequence(1, size(words) - length + 1)) as start")
         .selectExpr("item_id", "length", "slice(words, start, length) as words")
         .distinct()
         .selectExpr("*", f"case least(length, {gram_words}) {by_size} end as grams")
-        .selectExpr("*", f"int(array_min({ranks}) & {_POSITION_MASK}) as lead")
+        .selectExpr("*", f"int(array_min({_RANKS}) & {_POSITION_MASK}) as lead")
         .selectExpr("item_id", "length", "lead", "grams[lead] as fingerprint", "concat_ws(' ', words) as passage")
     )
 
 
-def _document_fingerprints(docs: DataFrame, guarantees: dict[int, int], window_words: int) -> DataFrame:
-    """Each winnowed ``fingerprint`` with its ``position`` and the words ``nearby``, a window to either side.
-
-    The windows slide as generated rows and not within a lambda. Spark compiles that step, and then neither
-    copies a document's arrays for each row nor takes the nearby words of a fingerprint that finds no partner.
-    """
-    widths = {size: length - size + 1 for size, length in guarantees.items()}
-    hashed = (f"struct({gram_hashes('words', size)} as grams, {width} as width)" for size, width in widths.items())
-
-    def smallest(shift: int) -> Sql:
-        places = {step: f"(first + {step + shift})" for step in range(max(widths.values()))}
-        ranks = (f"if({step} < width, {_rank(f'grams[{place}]', place)}, null)" for step, place in places.items())
-        return f"least(null, {', '.join(ranks)})"
-
-    nearby = f"slice(words, greatest(position - {window_words}, 0) + 1, {2 * window_words}) as nearby"
+def _document_fingerprints(docs: DataFrame, guarantees: dict[int, int]) -> DataFrame:
+    """Each winnowed ``fingerprint`` with its ``position`` and its document's ``words``."""
+    position = f"int(rank & {_POSITION_MASK})"
+    winnowed = [
+        let(
+            f"transform(array_distinct({sliding(_RANKS, length - size + 1, 'least')}),"
+            f" rank -> struct(grams[{position}] as fingerprint, {position} as position))",
+            grams=gram_hashes("words", size),
+        )
+        for size, length in guarantees.items()
+    ]
     return (
         keyed(docs, "text")
         .selectExpr(*KEY, f"explode(array({_WORDS})) as words")
-        .selectExpr("*", f"inline({array_of(hashed)})")
-        .where("size(grams) >= width")
-        .selectExpr("*", "explode(sequence(0, size(grams) - width)) as first")
-        .where(f"if(first = 0, true, {smallest(0)} != {smallest(-1)})")
-        .selectExpr("*", f"int({smallest(0)} & {_POSITION_MASK}) as position")
-        .selectExpr(*KEY, "grams[position] as fingerprint", "position", nearby)
+        .selectExpr("*", f"explode(array(concat({', '.join(winnowed)}))) as chosen")
+        # As a step of its own this is compiled, and then does not copy the words for every fingerprint.
+        .selectExpr(*KEY, "words", "inline(chosen)")
     )
 
 

@@ -28,17 +28,23 @@ def count_characters(text: Sql, characters: str) -> Sql:
     return f"length(regexp_replace(coalesce({text}, ''), {literal(f'[^{characters}]+')}, ''))"
 
 
-def gram_hashes(words: Sql, width: int) -> Sql:
-    """A 64-bit hash of every ``width`` consecutive words; none if there are fewer.
+def sliding(values: Sql, width: int, function: str) -> Sql:
+    """Fold every ``width`` consecutive values with a two-argument ``function``, such as ``least`` or ``xxhash64``.
 
-    Each pass doubles the width covered, so the last two halves may overlap.
+    Each pass doubles the width covered, so the last two halves may overlap. A shorter array gives an empty one.
     """
-    grams, covered = words, 1
+    covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        grams = let(f"transform(slice(run, {step + 1}, size(run)), (later, i) -> xxhash64(run[i], later))", run=grams)
+        paired = f"transform(slice(run, {step + 1}, size(run)), (later, i) -> {function}(run[i], later))"
+        values = let(paired, run=values)
         covered += step
-    return grams if width > 1 else f"transform({words}, word -> xxhash64(word))"
+    return values
+
+
+def gram_hashes(words: Sql, width: int) -> Sql:
+    """A 64-bit hash of every ``width`` consecutive words."""
+    return sliding(words, width, "xxhash64") if width > 1 else f"transform({words}, word -> xxhash64(word))"
 
 
 def running(values: Sql, combine: str) -> Sql:
