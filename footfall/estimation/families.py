@@ -179,7 +179,29 @@ def normal_density(z: np.ndarray) -> np.ndarray:
 
 
 def normal_cdf(z: np.ndarray) -> np.ndarray:
-    return 0.5 * np.fromiter(map(math.erfc, (z / -math.sqrt(2)).tolist()), float, len(z))
+    """The normal distribution function, with full relative precision far into the lower tail."""
+    size = np.fmin(np.abs(z), _MILLS_NODES[-1])
+    node = np.rint(size * _NODES_PER_UNIT).astype(np.intp)
+    offset, ratio = size - _MILLS_NODES.take(node), np.zeros(len(z))
+    for coefficients in reversed(_MILLS_SERIES):
+        ratio *= offset
+        ratio += coefficients.take(node)
+    tail = ratio * normal_density(z)
+    return np.where(z < 0, tail, 1 - tail)
+
+
+def _mills_series(x: np.ndarray, terms: int) -> list[np.ndarray]:
+    """Taylor coefficients at ``x`` of the Mills ratio M, the upper tail over the density, from M' = x M - 1."""
+    ratio = np.array([math.erfc(value / math.sqrt(2)) / 2 for value in x]) / normal_density(x)
+    series = [ratio, x * ratio - 1]
+    for power in range(2, terms):
+        series.append((x * series[-1] + series[-2]) / power)
+    return series
+
+
+_NODES_PER_UNIT = 32
+_MILLS_NODES = np.arange(37 * _NODES_PER_UNIT + 1) / _NODES_PER_UNIT
+_MILLS_SERIES = _mills_series(_MILLS_NODES, terms=7)
 
 
 def log_gamma(x: np.ndarray, derivative: int) -> np.ndarray:

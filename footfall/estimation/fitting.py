@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Hashable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import TypeVar
 
 import numpy as np
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame
 
 from footfall.estimation.algebra import solve
 from footfall.estimation.model import Factor, Model
-from footfall.estimation.newton import Passes, Solution, maximise, screen
+from footfall.estimation.newton import MAX_THETA, Passes, Solution, maximise, screen
 from footfall.estimation.panel import EntityPanel
 from footfall.estimation.results import Coefficient, Fit
+from footfall.estimation.sums import hashed_cluster_scores
 
 logger = logging.getLogger(__name__)
 
@@ -29,15 +31,16 @@ def fit_models(df: DataFrame, entity: str, models: Mapping[K, Model], partitions
     """
     with EntityPanel(df, entity, models.values(), partitions) as panel:
         solutions = _run_together(panel, {key: maximise(panel.design(model)) for key, model in models.items()})
-    return {key: _report(key, model, panel, solutions[key]) for key, model in models.items()}
+        return {key: _report(key, model, panel, solutions[key]) for key, model in models.items()}
 
 
 def fitted_rows(df: DataFrame, entity: str, model: Model, keep: Sequence[str]) -> tuple[Fit, DataFrame]:
     """Fit one model. Also returns the columns ``keep`` of its rows, with the expected outcome ``fitted``."""
     with EntityPanel(df, entity, [model]) as panel:
         solution = _run_together(panel, {model: maximise(panel.design(model))})[model]
+        fit = _report(model.outcome, model, panel, solution)
     rows = panel.score([(solution.design, solution.coefficients, solution.theta)], keep).drop("model")
-    return _report(model.outcome, model, panel, solution), rows
+    return fit, rows
 
 
 def usable_rows(df: DataFrame, entity: str, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
@@ -64,6 +67,10 @@ def _run_together(panel: EntityPanel, fits: Mapping[K, Passes[T]]) -> dict[K, T]
 def _report(key: Hashable, model: Model, panel: EntityPanel, solution: Solution) -> Fit:
     design, counts, has_rows = solution.design, solution.counts, solution.n_obs > 0
     clusters, time_levels = (int(np.count_nonzero(counts[f"rows {line}"])) for line in (design.cluster, design.time))
+    if has_rows and panel.hashes_clusters:
+        scores = partial(hashed_cluster_scores, design=design, coefficients=solution.coefficients, theta=solution.theta)
+        clusters, solution.sums["cluster_scores"] = panel.condense_clusters(scores)
+    has_theta = has_rows and model.family.has_dispersion and solution.theta < MAX_THETA
     fit = Fit(
         coefficients=list(_coefficients(model, panel, solution, clusters, time_levels)),
         n_obs=solution.n_obs,
@@ -72,12 +79,15 @@ def _report(key: Hashable, model: Model, panel: EntityPanel, solution: Solution)
         time_levels=time_levels,
         mean_outcome=solution.mean_outcome if has_rows else None,
         squared_correlation=_squared_correlation(solution.sums["moments"], solution.mean_outcome) if has_rows else None,
-        theta=solution.theta if has_rows and model.family.has_dispersion else None,
+        theta=solution.theta if has_theta else None,
+        theta_error=_theta_error(solution, clusters, time_levels) if has_theta else None,
         converged=solution.converged if has_rows else None,
         steps=solution.steps,
     )
     if fit.converged is False:
         logger.warning("fit %s did not converge in %d steps; it may have no finite optimum", key, fit.steps)
+    if has_rows and solution.sums["unfinished"]:
+        logger.warning("fit %s did not find the effects of %d entities", key, solution.sums["unfinished"])
     if has_rows and fit.omitted_terms:
         logger.warning("fit %s omits %s, which depend on its effects and earlier terms", key, fit.omitted_terms)
     logger.info(
@@ -117,8 +127,24 @@ def _influences(solution: Solution, clusters: int, parameters: int) -> dict[int,
     if clusters < 2 or n_obs <= parameters:
         return {}
     information = sums.get("information", sums["hessian"])[np.ix_(free, free)]
-    correction = clusters / (clusters - 1) * (n_obs - 1) / (n_obs - parameters)
-    return dict(zip(free.tolist(), math.sqrt(correction) * solve(information, sums["cluster_scores"][:, free].T)))
+    pulls = solve(information, sums["cluster_scores"][:, free].T)
+    return dict(zip(free.tolist(), _small_sample_factor(clusters, n_obs, parameters) * pulls))
+
+
+def _theta_error(solution: Solution, clusters: int, time_levels: int) -> float | None:
+    """The clustered error of theta itself, from the observed information of all parameters together."""
+    sums, free, design = solution.sums, solution.free, solution.design
+    parameters = time_levels + np.count_nonzero(free >= design.level_counts[design.time]) + 1
+    if clusters < 2 or solution.n_obs <= parameters:
+        return None
+    mixed, scores = sums["theta_mixed"][free], sums["cluster_scores"]
+    response = solve(solution.hessian, mixed)
+    pulls = (scores[:, -1] - scores[:, design.width + free] @ response) / (sums["theta_hessian"] - mixed @ response)
+    return float(solution.theta * _small_sample_factor(clusters, solution.n_obs, parameters) * np.linalg.norm(pulls))
+
+
+def _small_sample_factor(clusters: int, n_obs: int, parameters: int) -> float:
+    return math.sqrt(clusters / (clusters - 1) * (n_obs - 1) / (n_obs - parameters))
 
 
 def _squared_correlation(moments: np.ndarray, centre: float) -> float | None:

@@ -31,7 +31,7 @@ NOISE_FLOOR = 1e-6
 LIKELIHOOD_NOISE = 1e-9
 # The likelihood has no finite optimum if its curvature along the step has fallen by this factor.
 FLATTENED = 1e-8
-# A dispersion parameter this large means that the outcome is not overdispersed at all.
+# A dispersion parameter this large means that the outcome is not overdispersed at all. It is no estimate.
 MAX_THETA = 1e6
 
 
@@ -101,7 +101,7 @@ def _search(solution: Solution) -> Passes[bool]:
         size = max(np.abs(step * reach).max(initial=0.0) / unit, abs(theta_step))
         if is_closing and (size <= TOLERANCE or last_size / 2 <= size <= NOISE_FLOOR):
             solution.coefficients[solution.free] += step
-            return solution.theta < MAX_THETA
+            return solution.theta < MAX_THETA and not solution.sums["unfinished"]
         if not step @ solution.hessian @ step >= FLATTENED * (step @ first_hessian @ step):
             return False
         damping = 1.0 if is_linear or size <= 1 else (1 + math.log(size)) / size

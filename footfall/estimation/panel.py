@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -17,14 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.estimation.model import Factor, Model
-from footfall.estimation.sums import NO_LEVEL, Block, Design, Rows, Sums
+from footfall.estimation.sums import NO_LEVEL, SYMMETRIC, Block, Design, Rows, Sums
 from footfall.functions.literals import Sql, named
 from footfall.operators.relational import summarize
 from footfall.runtime import ship_with_tasks
 
-# A model's Hessian is dense in its time levels and terms. Entities are not counted: they are unlimited.
-MAX_COLUMNS = 10_000
-MAX_LEVELS = 100_000
+logger = logging.getLogger(__name__)
+
+# A model's Hessian is dense in its time levels and terms. From this many, a warning gives the memory needed.
+WIDE_MODEL_COLUMNS = 5_000
+# A task, and the driver, hold about this many such matrices at a time.
+MATRICES_HELD = 6
+# With more levels than this in all, clusters are not listed on the driver but told apart by hash on the executors.
+LISTED_LEVELS = 5_000
 
 ROWS_PER_BLOCK = 30_000
 ROWS_PER_PARTITION = 1_000_000
@@ -46,11 +53,13 @@ class EntityPanel:
     def __init__(self, df: DataFrame, entity: str, models: Iterable[Model], partitions: int | None = None):
         models = list(models)
         self._df, self._entity = df.where(F.col(entity).isNotNull()), entity
-        self._numbers = list(dict.fromkeys(number for model in models for number in model.numbers))
-        self._factors = list(dict.fromkeys(factor for model in models for factor in model.factors))
-        parts = dict.fromkeys(part for factor in self._factors for part in (factor.where, *factor.columns))
-        self._parts = {f"_part{number}": expression for number, expression in enumerate(parts)}
-        row_count, levels = self._find_levels()
+        numbers = [number for model in models for number in model.numbers]
+        listed = self._find_levels(models, LISTED_LEVELS)
+        self.hashes_clusters = listed is None
+        if self.hashes_clusters:
+            numbers += [half for model in models for half in _hash_halves(model.cluster)]
+        self._numbers = list(dict.fromkeys(numbers))
+        row_count, levels = listed or self._find_levels(list(map(_with_pooled_clusters, models)))
         self.levels = {factor: list(found) for factor, found in zip(self._factors, levels)}
         hashes = [list(found.values()) for found in levels]
         self._to_block = partial(_to_block, numbers=len(self._numbers), hashes=hashes)
@@ -68,7 +77,10 @@ class EntityPanel:
 
     def design(self, model: Model) -> Design:
         """Lay out a model's columns: time levels first, then its terms in order."""
-        line = self._factors.index
+        line, cluster_key = self._factors.index, ()
+        if self.hashes_clusters:
+            cluster_key = tuple(map(self._numbers.index, _hash_halves(model.cluster)))
+            model = _with_pooled_clusters(model)
         regressors, indicators, width = {}, {}, 0
         for term in (model.time, *model.named_terms):
             if isinstance(term, Factor):
@@ -78,8 +90,9 @@ class EntityPanel:
             else:
                 regressors[width] = self._numbers.index(term.expression)
                 width += 1
-        if width > MAX_COLUMNS:
-            raise ValueError(f"the model of {model.outcome} has {width} columns; at most {MAX_COLUMNS} are supported")
+        if width >= WIDE_MODEL_COLUMNS:
+            gigabytes = MATRICES_HELD * 8 * width**2 / 1e9
+            logger.warning("the model of %s has %d columns and needs %.1f GB per task", model.outcome, width, gigabytes)
         return Design(
             family=model.family,
             outcome=self._numbers.index(model.outcome),
@@ -91,6 +104,7 @@ class EntityPanel:
             indicators=indicators,
             width=width,
             level_counts=tuple(map(len, self.levels.values())),
+            cluster_key=cluster_key,
         )
 
     def add_up(self, requests: Sequence[Callable[[Block], Sums]]) -> list[Sums]:
@@ -98,7 +112,8 @@ class EntityPanel:
         unpack = partial(_unpack, numbers=len(self._numbers), factors=len(self._factors))
         # An empty block gives totals of zero in the right shapes.
         nothing = unpack(b"", b"", b"")
-        totals = [{name: np.zeros(np.shape(cells)) for name, cells in request(nothing).items()} for request in requests]
+        shapes = [{name: np.shape(cells) for name, cells in request(nothing).items()} for request in requests]
+        totals = [{name: _flattened(name, np.zeros(shape)) for name, shape in sums.items()} for sums in shapes]
         slices = self._blocks.mapInArrow(
             partial(_partition_sums, requests=requests, unpack=unpack),
             "request int, name string, start int, cells array<double>",
@@ -108,8 +123,26 @@ class EntityPanel:
             slices = slices.groupBy("request", "name", "start").agg(total.alias("cells"))
         for request, name, start, cells in zip(*slices.toArrow().columns):
             values = cells.values.to_numpy()
-            totals[request.as_py()][name.as_py()].reshape(-1)[start.as_py() :][: len(values)] += values
-        return totals
+            totals[request.as_py()][name.as_py()][start.as_py() :][: len(values)] += values
+        return [
+            {name: _restored(name, cells, shape[name]) for name, cells in sums.items()}
+            for sums, shape in zip(totals, shapes)
+        ]
+
+    def condense_clusters(self, request: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray]:
+        """Sum the scores that ``request`` gives per cluster hash, on the executors.
+
+        Returns the number of clusters, and a triangle with the same cross-products as their summed scores.
+        """
+        unpack = partial(_unpack, numbers=len(self._numbers), factors=len(self._factors))
+        scores = self._blocks.mapInArrow(
+            partial(_keyed_scores, request=request, unpack=unpack), "cluster long, cells array<double>"
+        )
+        total = vector_to_array(Summarizer.sum(array_to_vector("cells")))
+        summed = scores.groupBy("cluster").agg(total.alias("cells")).selectExpr("1L as clusters", "cells")
+        schema = "clusters long, cells array<double>"
+        rows = summed.mapInArrow(_triangulate, schema).repartition(1).mapInArrow(_triangulate, schema).collect()
+        return sum(row.clusters for row in rows), np.array([row.cells for row in rows])
 
     def score(self, fits: Sequence[tuple[Design, np.ndarray | None, float]], keep: Sequence[str]) -> DataFrame:
         """The rows that each (design, coefficients, theta) uses: ``keep``, ``model`` and ``fitted``."""
@@ -127,8 +160,13 @@ class EntityPanel:
             labels[f"_factor{line}"] = f"if({has_level}, struct({', '.join(values)}), null)"
         return labels
 
-    def _find_levels(self) -> tuple[int, list[dict[tuple, int]]]:
-        """Count the rows and list each factor's levels in order, with the hashes that stand for them."""
+    def _find_levels(
+        self, models: Sequence[Model], most: int | None = None
+    ) -> tuple[int, list[dict[tuple, int]]] | None:
+        """Count the rows and list each factor's levels in order, with their hashes; None if there are over ``most``."""
+        self._factors = list(dict.fromkeys(factor for model in models for factor in model.factors))
+        parts = dict.fromkeys(part for factor in self._factors for part in (factor.where, *factor.columns))
+        self._parts = {f"_part{number}": expression for number, expression in enumerate(parts)}
         labels = self._labels()
         # Rows share few combinations of levels, so they are counted before they are repeated per factor.
         combinations = summarize(self._df.selectExpr(named(self._parts)), list(self._parts), size="count(*)")
@@ -137,10 +175,10 @@ class EntityPanel:
             .groupingSets([[name] for name in labels], *labels)
             .agg(F.sum("size").alias("size"))
             .withColumn("hash", F.xxhash64(*labels))
-            .take(MAX_LEVELS + 1)
         )
-        if len(groups) > MAX_LEVELS:
-            raise ValueError(f"time, cluster and indicator factors may have at most {MAX_LEVELS} levels in all")
+        groups = groups.collect() if most is None else groups.take(most + 1)
+        if most is not None and len(groups) > most:
+            return None
         levels = [dict(sorted((tuple(row[name]), row["hash"]) for row in groups if row[name])) for name in labels]
         if any(len(set(found.values())) < len(found) for found in levels):
             raise ValueError("two levels of a factor have the same hash")
@@ -156,6 +194,18 @@ class EntityPanel:
         return rows.repartition(self._partitions, "_entity").sortWithinPartitions("_entity")
 
 
+def _hash_halves(factor: Factor) -> tuple[Sql, Sql]:
+    """A level's hash in two parts, each of which a double holds exactly."""
+    whole = f"xxhash64({', '.join(factor.columns)})"
+    return f"shiftright({whole}, 32)", f"{whole} & {2**32 - 1}"
+
+
+def _with_pooled_clusters(model: Model) -> Model:
+    """The model with one level for all rows that have a cluster."""
+    has_level = [f"({model.cluster.where})", *(f"({column}) is not null" for column in model.cluster.columns)]
+    return replace(model, cluster=Factor(model.cluster.name, ("'any'",), " and ".join(has_level)))
+
+
 def _whole_entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches into tables of about ``ROWS_PER_BLOCK`` rows that split no entity."""
     pending = []
@@ -198,23 +248,58 @@ def _unpack(entity_bytes, number_bytes, code_bytes, numbers: int, factors: int)
     )
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], unpack: Callable) -> Iterator[Block]:
+    for batch in batches:
+        for packed in zip(*batch.columns):
+            yield unpack(*(cell.as_buffer() for cell in packed))
+
+
+def _flattened(name: str, cells: np.ndarray) -> np.ndarray:
+    """The cells that travel: of a symmetric matrix, one triangle."""
+    return cells[np.tri(len(cells), dtype=bool)] if name in SYMMETRIC else np.ravel(cells)
+
+
+def _restored(name: str, cells: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    if name not in SYMMETRIC:
+        return cells.reshape(shape)
+    matrix, is_lower = np.empty(shape), np.tri(shape[0], dtype=bool)
+    matrix[is_lower] = matrix.T[is_lower] = cells
+    return matrix
+
+
+def _keyed_scores(batches: Iterator[pa.RecordBatch], request: Callable, unpack: Callable) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches, unpack):
+        clusters, scores = request(block)
+        yield pa.record_batch({"cluster": clusters, "cells": pa.array(list(scores), pa.list_(pa.float64()))})
+
+
+def _triangulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Condense rows to their QR triangle, which keeps small errors more precisely than their outer products would."""
+    clusters, held = 0, []
+    for batch in batches:
+        clusters += pc.sum(batch["clusters"]).as_py()
+        held = list(np.linalg.qr(np.vstack([*held, batch["cells"].flatten().to_numpy().reshape(len(batch), -1)]), "r"))
+    if held:
+        yield pa.record_batch({"clusters": [clusters] + [0] * (len(held) - 1), "cells": held})
+
+
 def _partition_sums(
     batches: Iterator[pa.RecordBatch], requests: Sequence[Callable], unpack: Callable
 ) -> Iterator[pa.RecordBatch]:
     totals = {}
     # A step that overshoots may overflow. Its likelihood is then not finite, and the step is taken back.
     with np.errstate(all="ignore"):
-        for batch in batches:
-            for packed in zip(*batch.columns):
-                block = unpack(*(cell.as_buffer() for cell in packed))
-                for number, request in enumerate(requests):
-                    for name, cells in request(block).items():
-                        totals[number, name] = totals.get((number, name), 0.0) + np.ravel(cells)
+        for block in _blocks(batches, unpack):
+            for number, request in enumerate(requests):
+                for name, cells in request(block).items():
+                    totals[number, name] = totals.get((number, name), 0.0) + cells
 
+    totals = {(number, name): _flattened(name, cells) for (number, name), cells in totals.items()}
     slices = [
         (number, name, start, cells[start : start + CELLS_PER_SLICE])
         for (number, name), cells in totals.items()
         for start in range(0, len(cells), CELLS_PER_SLICE)
+        if cells[start : start + CELLS_PER_SLICE].any()
     ]
     if slices:
         types = {"request": pa.int32(), "name": pa.utf8(), "start": pa.int32(), "cells": pa.list_(pa.float64())}

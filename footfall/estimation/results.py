@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -14,15 +15,15 @@ from footfall.estimation.algebra import solve
 # Upper bounds of the p-value, with their marks.
 STARS = ((0.01, "***"), (0.05, "**"), (0.1, "*"))
 
-_LARGEST_EXPONENT = 700
+_LARGEST_EXPONENT = math.log(sys.float_info.max)
 
 
 @dataclass(frozen=True, eq=False)
 class Coefficient:
     """One term of a fit, or one ``level`` of a factor. An omitted term has no estimate.
 
-    ``influence`` holds each cluster's pull on the estimate. The inner product of two such vectors is
-    the coefficients' covariance, so no covariance matrix of a wide model is ever formed.
+    ``influence`` holds each cluster's pull on the estimate, or a rotation of those pulls. The inner product
+    of two such vectors is their covariance, so no covariance matrix of a wide model is ever formed.
     """
 
     term: str
@@ -47,13 +48,16 @@ class Coefficient:
 
     @property
     def effect(self) -> float | None:
-        """The proportional change in the outcome, for a coefficient on the log scale."""
-        return None if self.estimate is None else math.expm1(min(self.estimate, _LARGEST_EXPONENT))
+        """The proportional change in the outcome, for a coefficient on the log scale; None if it overflows."""
+        return None if self.estimate is None or self.estimate >= _LARGEST_EXPONENT else math.expm1(self.estimate)
 
     @property
     def effect_error(self) -> float | None:
         """The standard error of ``effect``, by the delta method."""
-        return None if self.std_error is None else math.exp(min(self.estimate, _LARGEST_EXPONENT)) * self.std_error
+        if self.effect is None or self.std_error is None:
+            return None
+        error = math.exp(self.estimate) * self.std_error
+        return error if math.isfinite(error) else None
 
     @property
     def z(self) -> float | None:
@@ -92,6 +96,7 @@ class Fit:
     mean_outcome: float | None = None
     squared_correlation: float | None = None
     theta: float | None = None
+    theta_error: float | None = None
     converged: bool | None = None
     steps: int = 0
 

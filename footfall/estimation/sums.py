@@ -17,6 +17,8 @@ from footfall.runtime import ship_with_tasks
 Sums = dict[str, np.ndarray]
 
 NO_LEVEL = -1
+# The names of the sums that are symmetric matrices.
+SYMMETRIC = ("within", "hessian", "information")
 
 _ENTITY_TOLERANCE = 1e-10
 _MAX_ENTITY_STEPS = 50
@@ -47,6 +49,8 @@ class Design:
     width: int
     level_counts: tuple[int, ...]
     dropped_levels: dict[int, np.ndarray] = field(default_factory=dict)
+    # Where clusters are too many to list, the two lines of ``numbers`` that hold their hash.
+    cluster_key: tuple[int, ...] = ()
 
 
 class Rows:
@@ -54,6 +58,8 @@ class Rows:
 
     def __init__(self, block: Block, design: Design):
         self.design = design
+        # How many entities' effects were still moving when the last search for them gave up.
+        self.unfinished = 0
         self.positions = at = np.flatnonzero(_is_usable(block, design))
         self.starts = _run_starts(block.entity[at])
         self.sizes = np.diff(self.starts, append=len(at))
@@ -127,7 +133,8 @@ class Rows:
             if family.is_canonical:
                 break
             step = self.entity_sum(score) / self.entity_sum(curvature)
-            if not np.abs(step).max(initial=0.0) > _ENTITY_TOLERANCE:
+            self.unfinished = np.count_nonzero(np.abs(step) > _ENTITY_TOLERANCE)
+            if not self.unfinished:
                 break
             eta += self.per_row(np.arcsinh(step))
         return eta, score, curvature
@@ -170,6 +177,7 @@ def likelihood(block: Block, design: Design, coefficients: np.ndarray, theta: fl
         "log_likelihood": rows.weight @ family.log_likelihood(rows.y, eta, theta),
         "gradient": project(score),
         "hessian": hessian,
+        "unfinished": np.array(rows.unfinished, float),
     }
     if family.has_dispersion:
         slope, bend, mixed = (rows.weight * values for values in family.dispersion_derivatives(rows.y, eta, theta))
@@ -177,15 +185,51 @@ def likelihood(block: Block, design: Design, coefficients: np.ndarray, theta: fl
         sums |= {"theta_gradient": slope.sum(), "theta_hessian": bend.sum() - absorbed, "theta_mixed": project(mixed)}
     if centre is not None:
         if not family.is_canonical:
-            sums["information"], means = rows.within(rows.weight * family.information(eta, theta))
+            sums["information"], _ = rows.within(rows.weight * family.information(eta, theta))
         cluster, clusters = block.codes[design.cluster][rows.positions], design.level_counts[design.cluster]
-        shared = _tally(rows.entity * clusters + cluster, score, len(means) * clusters).reshape(len(means), clusters)
-        sums["cluster_scores"] = rows.column_sums(score, cluster.astype(np.intp), clusters) - shared.T @ means
+        sums["cluster_scores"] = _cluster_scores(rows, eta, theta, cluster.astype(np.intp), clusters)
         deviations = np.stack([np.ones_like(eta), rows.y - centre, family.mean(eta) - centre])
         sums["moments"] = deviations @ deviations.T
     return sums
 
 
+def hashed_cluster_scores(
+    block: Block, design: Design, coefficients: np.ndarray, theta: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the block's clusters, and their scores."""
+    rows = Rows(block, design)
+    high, low = (block.numbers[line][rows.positions].astype(np.int64) for line in design.cluster_key)
+    hashes, cluster = np.unique(high << 32 | low, return_inverse=True)
+    return hashes, _cluster_scores(rows, rows.predictor(coefficients, theta)[0], theta, cluster, len(hashes))
+
+
+def _cluster_scores(rows: Rows, eta: np.ndarray, theta: float, cluster: np.ndarray, clusters: int) -> np.ndarray:
+    """Each cluster's score for every column, less what the entity effects take up under expected information.
+
+    A family with dispersion appends the same under observed information, and then the score for log(theta).
+    """
+    family = rows.design.family
+    score, curvature = (rows.weight * values for values in family.derivatives(rows.y, eta, theta))
+    pairs, pair = np.unique(rows.entity * clusters + cluster, return_inverse=True)
+    pair_scores = _tally(pair, score, len(pairs))
+
+    def profiled(totals: np.ndarray, mixed: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        means = mixed / rows.entity_sum(weight)[:, None]
+        np.subtract.at(totals, pairs % clusters, pair_scores[:, None] * means[pairs // clusters])
+        return totals
+
+    def of_columns(weight: np.ndarray) -> np.ndarray:
+        mixed = rows.column_sums(weight, rows.entity, len(rows.starts))
+        return profiled(rows.column_sums(score, cluster, clusters), mixed, weight)
+
+    expected = of_columns(curvature if family.is_canonical else rows.weight * family.information(eta, theta))
+    if not family.has_dispersion:
+        return expected
+    slope, _, mixed = (rows.weight * values for values in family.dispersion_derivatives(rows.y, eta, theta))
+    of_theta = profiled(_tally(cluster, slope, clusters)[:, None], rows.entity_sum(mixed)[:, None], curvature)
+    return np.hstack([expected, of_columns(curvature), of_theta])
+
+
 def _is_usable(block: Block, design: Design) -> np.ndarray:
     y = block.numbers[design.outcome]
     usable = design.family.admits(y) & (block.numbers[design.weight] > 0)

@@ -16,6 +16,7 @@ class DenseFit:
     covariance: pd.DataFrame | None = None
     fitted: np.ndarray | None = None
     theta: float | None = None
+    theta_error: float | None = None
 
     def error(self, term):
         if self.estimates[term] is None or self.covariance is None:
@@ -36,7 +37,7 @@ def drop_separated(rows, groups, family):
 
 
 def fit_dense(rows, terms, effects, cluster, family):
-    """Regress the column ``y`` on the columns ``terms``, weighted by the column ``w`` if there is one."""
+    """Regress the column ``y`` on the columns ``terms``, with the weights ``w`` and the ``offset`` if there are any."""
     if rows.empty:
         return DenseFit(rows, dict.fromkeys(terms))
     dummies = [pd.get_dummies(rows.groupby(list(group)).ngroup()).to_numpy(float) for group in effects]
@@ -49,9 +50,10 @@ def fit_dense(rows, terms, effects, cluster, family):
 
     theta = 1.0 if family == "negbin" else None
     eta = y - 0.5 if family in ("ols", "probit") else np.log((y + y.mean()) / 2)
-    beta = np.linalg.lstsq(x.T @ x, x.T @ eta)[0]
+    offset = rows.offset.to_numpy(float) if "offset" in rows else 0.0
+    beta = np.linalg.lstsq(x.T @ x, x.T @ (eta - offset))[0]
     for _ in range(200):
-        mean, slope, variance = _moments(family, x @ beta, theta)
+        mean, slope, variance = _moments(family, x @ beta + offset, theta)
         inverse = _inverse((x.T * (w * slope**2 / variance)) @ x)
         scores = w * (y - mean) * slope / variance
         step = inverse @ (x.T @ scores)
@@ -73,9 +75,25 @@ def fit_dense(rows, terms, effects, cluster, family):
     if clusters > 1 and n > parameters:
         correction = clusters / (clusters - 1) * (n - 1) / (n - parameters)
         fit.covariance = correction * pd.DataFrame(pulls.T @ pulls, kept, kept)
+        if family == "negbin":
+            spread = _theta_pulls(x, y, x @ beta, theta).groupby(rows[cluster].to_numpy()).sum()
+            fit.theta_error = math.sqrt(correction * (n - parameters) / (n - parameters - 1) * (spread**2).sum())
     return fit
 
 
+def _theta_pulls(x, y, eta, theta):
+    """Each row's pull on theta under the joint observed information, with derivatives in theta by differences."""
+    mean, h = np.exp(eta), theta / 100
+    thetas = [theta + k * h for k in range(-2, 3)]
+    values = np.array([_lgamma(y + t) - math.lgamma(t) + t * math.log(t) - (y + t) * np.log(t + mean) for t in thetas])
+    slope = np.array([1, -8, 0, 8, -1]) @ values / (12 * h)
+    bend = np.array([1, -16, 30, -16, 1]) @ values / (12 * h * h)
+    curvature, mixed = theta * mean * (y + theta) / (mean + theta) ** 2, x.T @ (mean * (mean - y) / (mean + theta) ** 2)
+    information = np.block([[(x.T * curvature) @ x, mixed[:, None]], [mixed, bend.sum()]])
+    scores = np.column_stack([x * (theta * (y - mean) / (mean + theta))[:, None], slope])
+    return pd.Series(scores @ _inverse(information)[-1])
+
+
 def _is_independent(x):
     """Gram-Schmidt in column order, on the triangle that has the same column geometry as ``x``."""
     triangle = np.linalg.qr(x, mode="r")

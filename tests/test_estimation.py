@@ -79,6 +79,7 @@ def assert_same_fit(fit, wanted):
         assert fit.terms[name].std_error == pytest.approx(wanted.error(name), rel=1e-6)
     assert fit.terms["ban"].covariance(fit.terms["x"]) == pytest.approx(wanted.covariance.at["ban", "x"], rel=1e-5)
     assert fit.theta == (None if wanted.theta is None else pytest.approx(wanted.theta, rel=1e-6))
+    assert fit.theta_error == (None if wanted.theta is None else pytest.approx(wanted.theta_error, rel=1e-5))
 
 
 @pytest.mark.parametrize("partitions, unreduced_cells", [(1, 10**9), (8, 10**9), (20, 0)])
@@ -140,6 +141,29 @@ def test_a_missing_optimum_is_reported(df, caplog):
     fits = fit_models(df, "site", models)
     assert [(fit.converged, fit.steps < 40) for fit in fits.values()] == [(False, True)] * 3
     assert caplog.text.count("did not converge") == 3
+    assert (fits["underdispersed"].theta, fits["underdispersed"].theta_error) == (None, None)
+
+
+def test_unfinished_entity_effects_are_reported(df, monkeypatch, caplog):
+    monkeypatch.setattr("footfall.estimation.sums._ENTITY_TOLERANCE", -1)
+    assert fit_models(df, "site", {0: replace(BASE, family=PROBIT)})[0].converged is False
+    assert "did not find the effects of" in caplog.text
+
+
+def test_clusters_too_many_to_list_give_the_same_errors(df, panel, monkeypatch):
+    monkeypatch.setattr("footfall.estimation.panel.LISTED_LEVELS", 0)
+    keys = [("poisson", "site"), ("ols", "shift"), ("negbin", "shift")]
+    models = {(name, by): replace(BASE, family=FAMILIES[name], cluster=Factor(by, (by,))) for name, by in keys}
+    for key, fit in fit_models(df, "site", models).items():
+        assert_same_fit(fit, dense(panel, *key))
+
+
+def test_a_fit_can_be_clustered_on_very_many_sites(spark):
+    panel = simulate(120_000, 3, seed=4)
+    model = replace(BASE, terms=("x",), family=LEAST_SQUARES, cluster=Factor("site", ("site",)))
+    fit = fit_models(stored(spark, panel), "site", {0: model})[0]
+    assert fit.clusters == panel.site.nunique() > 100_000
+    assert len(fit.terms["x"].influence) <= 4 and fit.terms["x"].std_error > 0
 
 
 def test_a_distant_optimum_is_reached(spark, panel):
@@ -186,10 +210,11 @@ def test_cohort_effects_are_exact_without_noise(spark):
     assert (average.estimate, average.std_error) == pytest.approx((panel.effect[panel.ban == 1].mean(), 0), abs=1e-10)
 
 
-def test_a_model_too_wide_to_solve_is_refused(spark):
+def test_a_very_wide_model_is_accepted_with_a_warning(spark, caplog):
     df = spark.range(10_050).selectExpr("id % 7 as site", "id as week", "1 as state", "1 as y")
-    with pytest.raises(ValueError, match="10050 columns"):
-        fit_models(df, "site", {0: replace(BASE, terms=())})
+    model = replace(BASE, terms=())
+    assert EntityPanel(df, "site", [model]).design(model).width == 10_050
+    assert "10050 columns and needs 4.8 GB" in caplog.text
 
 
 def test_lines_have_robust_errors(spark):

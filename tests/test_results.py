@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from footfall.estimation import Coefficient, Fit
 from footfall.estimation.algebra import independent_columns, solve
-from footfall.estimation.families import LEAST_SQUARES, NEGATIVE_BINOMIAL, POISSON, PROBIT, log_gamma
+from footfall.estimation.families import LEAST_SQUARES, NEGATIVE_BINOMIAL, POISSON, PROBIT, log_gamma, normal_cdf
 from footfall.estimation.tables import decimals, grouped, significant, table_rows
 
 
@@ -39,6 +39,13 @@ def test_effects_are_proportional_changes():
     assert [Coefficient.with_error("b", z, 1.0).stars for z in (1.6, 1.7, 2.0)] == ["", "*", "**"]
     exact = Coefficient.with_error("b", 1.0, 0.0)
     assert (exact.effect_error, exact.z, exact.p_value, exact.stars) == (0, None, None, None)
+    enormous = Coefficient.with_error("b", 800.0, 1.0)
+    assert (enormous.effect, enormous.effect_error) == (None, None)
+
+
+def test_the_normal_distribution_is_precise_in_both_tails():
+    z = np.append(np.linspace(-37, 37, 20_001), [-np.inf, -50, 0, 50, np.inf, np.nan])
+    np.testing.assert_allclose(normal_cdf(z), [math.erfc(-value / math.sqrt(2)) / 2 for value in z], rtol=1e-12)
 
 
 def test_numbers_are_plain_decimals_with_ties_to_even():
