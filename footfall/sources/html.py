@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -79,18 +80,29 @@ class _Table:
         self.row.append((_span(attributes.get("rowspan")), _span(attributes.get("colspan")), self.text))
 
     def positions(self) -> Iterator[tuple[int, int, str]]:
-        """Lay the cells on a grid. Each starts in its row's next free column, and earlier cells win."""
-        grid = [{} for _ in self.rows]
-        for index, row in enumerate(self.rows):
-            column = 1
+        """Lay the cells on a grid. Each starts in its row's next free column, and earlier cells win.
+
+        Cells are held as ranges of columns, so memory does not grow with their spans.
+        """
+        spanning = []
+        for row_no, row in enumerate(self.rows, start=1):
+            spanning, taken, column = [cell for cell in spanning if cell[0] >= row_no], [], 1
+            for _, start, stop, text in spanning:
+                yield from ((row_no, position, text) for position in _claim(taken, start, stop))
             for height, width, pieces in row:
-                while column in grid[index]:
-                    column += 1
-                text = " ".join("".join(pieces).split())
-                for covered in grid[index : index + height]:
-                    for position in range(column, column + width):
-                        covered.setdefault(position, text)
-            yield from ((index + 1, position, text) for position, text in grid[index].items())
+                at = bisect_right(taken, column)
+                column, text = taken[at] if at % 2 else column, " ".join("".join(pieces).split())
+                spanning.append((row_no + height - 1, column, column + width, text))
+                yield from ((row_no, position, text) for position in _claim(taken, column, column + width))
+
+
+def _claim(taken: list[int], start: int, stop: int) -> Iterator[int]:
+    """The free columns of a range, which joins ``taken``: the ascending starts and stops of the occupied ranges."""
+    first, last = bisect_left(taken, start), bisect_right(taken, stop)
+    opening, closing = [start][first % 2 :], [stop][last % 2 :]
+    free = opening + taken[first:last] + closing
+    taken[first:last] = opening + closing
+    return chain.from_iterable(map(range, free[::2], free[1::2]))
 
 
 class _TableCollector(HTMLParser):
@@ -117,9 +129,17 @@ class _TableCollector(HTMLParser):
         elif tag in self._ROW_BOUNDARIES:
             self.handle_endtag(tag)
 
+    def handle_startendtag(self, tag, attrs):
+        # Browsers ignore the slash of ``<td/>``, so the text after it is the cell's.
+        self.handle_starttag(tag, attrs)
+        if tag not in ("td", "th"):
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag):
         if tag in ("script", "style"):
             self._hidden = False
+        elif tag == "br":
+            self.handle_data(" ")
         elif self._open and tag == "table":
             self._open.pop()
         elif self._open and tag in ("td", "th"):

@@ -1,5 +1,7 @@
+import tracemalloc
+
 from footfall.runtime import local_frame
-from footfall.sources.html import latest_table_cells, table_cells
+from footfall.sources.html import _page_cells, latest_table_cells, table_cells
 from tests.support.compare import rows
 
 # Made-up pages, several of them malformed on purpose, each with its tables as rows of cells.
@@ -22,6 +24,7 @@ PAGES = [
         [[["a", "b"], ["c", "b", "c", "d"], [None, "b"]]],
     ),
     ("<table><tr><td colspan=0>a<td colspan=x>b<td colspan=-2>c<td colspan>d<td colspan=1.5>e", [[list("abcde")]]),
+    ("<table><tr><td/>a<td>b</br>c<br/>d", [[["a", "b c d"]]]),
 ]
 
 
@@ -54,3 +57,11 @@ def test_only_the_latest_capture_counts_even_if_it_is_empty(spark):
 def test_a_long_page_is_read_to_its_end(spark):
     pages = local_frame(spark, [(1, "<table>" + "<tr><td colspan=3>x" * 15_000)], "page_id bigint, html string")
     assert tuple(table_cells(pages).selectExpr("count(*)", "max(row_no)").first()) == (45_000, 15_000)
+
+
+def test_a_huge_span_gives_every_cell_in_flat_memory():
+    tracemalloc.start()
+    cells = sum(1 for _ in _page_cells("<table><tr><td colspan=200000 rowspan=2>x<tr><td>y"))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert cells == 400_001 and peak < 1_000_000
