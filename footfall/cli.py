@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +14,14 @@ from footfall.jobs import datasets, headline
 from footfall.jobs.analysis import analyze
 from footfall.jobs.build import build_panels
 from footfall.jobs.extract import extract_from_files
-from footfall.jobs.load import FILE_TOKENS, load_feed
+from footfall.jobs.load import load_deliveries
 from footfall.jobs.refresh import merge_deliveries
+from footfall.jobs.sensitivity import VARIATIONS, compare_studies
 from footfall.plans import extracts
 from footfall.queries import context, descriptives, feeds, jobs, panels, regressions, samples
 from footfall.runtime import local_frame
 from footfall.session import get_session
+from footfall.settings import DEFAULTS, Settings
 from footfall.sources.feeds import SIDE_FEEDS, read_weekly_files
 from footfall.streaming.deliveries import read_deliveries
 from footfall.streaming.flows import follow_county_flows, follow_state_matrix
@@ -45,9 +48,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Append newly delivered files of the six feeds to their input tables."""
-    loaded = [(table, len(load_feed(spark, table, options.files, options.tables))) for table in FILE_TOKENS]
-    return local_frame(spark, loaded, "feed string, files_loaded int")
+    """Bring the input tables up to date with newly delivered feed files and side inputs."""
+    loaded = load_deliveries(spark, options.files, options.tables)
+    return local_frame(spark, [(table, len(names)) for table, names in loaded.items()], "name string, files_loaded int")
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -59,25 +62,32 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build the five analytic datasets from stored extracts and side inputs."""
-    study = Study(spark, options.tables)
+    study = Study(spark, options.tables, settings=options.settings)
     if options.side_files:
+        dates = options.settings.side_file_dates
         for feed in SIDE_FEEDS:
-            study.tables[feed.table], _ = read_weekly_files(spark, options.side_files, feed)
+            study.tables[feed.table], _ = read_weekly_files(spark, options.side_files, feed, *dates)
     build_panels(study, options.extracts, options.output, strict=options.strict)
     return datasets.summarize(spark, datasets.PANELS, options.output)
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Make the samples, descriptive tables and all regression fits from stored panels."""
-    return analyze(spark, options.panels, options.tables, options.output)
+    return analyze(spark, options.panels, options.tables, options.output, options.settings)
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Go from the input tables to the policy effects, reusing the stages that are finished."""
-    headline.run_stages(spark, options.tables, options.output, options.until)
+    headline.run_stages(spark, options.tables, options.output, options.until, options.settings)
     return headline.read_effects(spark, options.output) if options.until == headline.STAGES[-1] else None
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run one study per settings file, and set their policy effects side by side."""
+    studies = {Path(path).stem: _read_settings(path) for path in options.studies} or VARIATIONS
+    return compare_studies(spark, options.tables, options.output, studies).drop("files_passed_over", "settings")
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge some years' monthly deliveries into a stored gap-filled daily panel."""
     study = Study(spark, options.tables)
@@ -87,7 +97,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stored table current with the Parquet files that arrive in <inbox>/<table name>."""
-    study, target = Study(spark, options.tables), (options.output, options.interval)
+    study, target = Study(spark, options.tables), (options.output, options.interval, options.settings)
 
     def feed(table: str) -> DataFrame:
         return read_deliveries(spark, f"{options.inbox}/{table}", table, options.files_per_batch)
@@ -110,6 +120,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(options.save)
 
 
+def _read_settings(path: str) -> Settings:
+    return Settings.from_json(Path(path).read_text(encoding="utf-8"))
+
+
 _PATHS = {
     "tables": "folder of the input tables",
     "files": "folder of delivered files",
@@ -135,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
         job.set_defaults(command=command)
         for name in paths:
             job.add_argument(f"--{name}", required=True, help=_PATHS[name])
+        if command in (_build, _analyze, _study, _follow):
+            job.add_argument("--settings", type=_read_settings, default=DEFAULTS, help="JSON file of study settings")
         return job
 
     years = {"type": int, "nargs": "+", "default": extracts.YEARS, "help": "years in the names of the files to read"}
@@ -145,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--strict", action="store_true", help="stop if an expected weekly side file is missing")
     add(_analyze, "panels", "tables", "output")
     add(_study, "tables", "output").add_argument("--until", choices=headline.STAGES, default=headline.STAGES[-1])
+    add(_compare, "tables", "output").add_argument("studies", nargs="*", help="JSON files of study settings")
     add(_refresh, "tables", "output").add_argument("--years", **years)
     follow = add(_follow, "inbox", "tables", "output")
     follow.add_argument("table", choices=("daily-visits", "state-matrix", "county-flows"))

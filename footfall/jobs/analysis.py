@@ -14,6 +14,7 @@ from footfall.plans import benchmarks, descriptives, devices, estimates, models,
 from footfall.plans.columns import STATE_DAY
 from footfall.plans.models import Fits, Suite
 from footfall.runtime import run_concurrently
+from footfall.settings import DEFAULTS, Settings
 from footfall.sources.store import CsvDataset, Versions, fingerprint
 from footfall.study import Study
 
@@ -25,31 +26,36 @@ SAMPLES = ("site_sample", "state_sample", "origin_sample")
 SAMPLE_TABLES = ("counties", "state_policies", "labor_series", "report_pages")
 
 
-def open_panels(spark: SparkSession, panel_dir: str, tables_dir: str) -> Study:
-    """A study that takes its panels from what the build job stored, and reads none of the feeds."""
-    study = Study(spark, tables_dir)
+def open_panels(
+    spark: SparkSession, panel_dir: str, tables_dir: str, settings: Settings = DEFAULTS, *, window_only: bool = False
+) -> Study:
+    """A study that takes its panels from what the build job stored, and reads none of the feeds.
+
+    ``window_only`` is enough for the samples and fits, and opens the large panels' files of those months alone.
+    """
+    study = Study(spark, tables_dir, settings=settings)
     for dataset, name in OUTPUTS.items():
-        setattr(study, name, dataset.read(spark, panel_dir))
+        setattr(study, name, dataset.read(spark, panel_dir, settings.window.months() if window_only else None))
     study.state_days = study.state_day_panel.select(STATE_DAY)
     study.state_population = study.state_day_panel.select("state_fips", "pop").distinct()
     return study
 
 
-def analyze(spark: SparkSession, panel_dir: str, tables_dir: str, output_dir: str) -> DataFrame:
+def analyze(
+    spark: SparkSession, panel_dir: str, tables_dir: str, output_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Run the whole analysis, store all its results in ``output_dir``, and return the fit statistics.
 
-    The three samples are stored as Parquet and reused by a rerun for as long as the panels and the
+    The three samples are stored as Parquet and reused by a rerun for as long as the settings, panels and
     outside tables are unchanged. Everything else is stored as CSV and replaced. A fit that does not
     converge is logged, and has ``converged`` false in the statistics.
     """
-    study = open_panels(spark, panel_dir, tables_dir).storing("benchmark_comparison")
-    samples, comparison = run_concurrently(
-        spark, [partial(store_samples, spark, panel_dir, tables_dir, output_dir), lambda: study.benchmark_comparison]
-    )
+    study = open_panels(spark, panel_dir, tables_dir, settings).storing("benchmark_comparison")
+    sampling = partial(store_samples, spark, panel_dir, tables_dir, output_dir, settings)
+    samples, comparison = run_concurrently(spark, [sampling, lambda: study.benchmark_comparison])
     sites, states = samples["site_sample"], samples["state_sample"]
-    fits, _ = run_concurrently(
-        spark, [partial(fit_all, sites, states, comparison), partial(_write_descriptives, study, sites, output_dir)]
-    )
+    fitting = partial(fit_all, sites, states, comparison, settings=settings)
+    fits, _ = run_concurrently(spark, [fitting, partial(_write_descriptives, study, sites, output_dir)])
 
     failed = [(family, *key) for family, suite in fits.items() for key, fit in suite.items() if fit.converged is False]
     if failed:
@@ -64,11 +70,14 @@ def analyze(spark: SparkSession, panel_dir: str, tables_dir: str, output_dir: st
     return results["fit_statistics"]
 
 
-def store_samples(spark: SparkSession, panel_dir: str, tables_dir: str, output_dir: str) -> dict[str, DataFrame]:
+def store_samples(
+    spark: SparkSession, panel_dir: str, tables_dir: str, output_dir: str, settings: Settings = DEFAULTS
+) -> dict[str, DataFrame]:
     """The three samples by name, read from ``output_dir`` and made first unless they are current there."""
-    study = open_panels(spark, panel_dir, tables_dir).storing("scale", "strata", "unemployment")
+    study = open_panels(spark, panel_dir, tables_dir, settings, window_only=True)
+    study.storing("scale", "strata", "unemployment")
     panels = [dataset.path(spark, panel_dir) for dataset in datasets.PANELS]
-    tag = fingerprint([*panels, *study.tables.signatures(*SAMPLE_TABLES)])
+    tag = fingerprint([settings.to_json(), *panels, *study.tables.signatures(*SAMPLE_TABLES)])
 
     def stored(name: str) -> DataFrame:
         versions = Versions(spark, f"{output_dir}/{name}")
@@ -82,15 +91,19 @@ def store_samples(spark: SparkSession, panel_dir: str, tables_dir: str, output_d
 
 
 def fit_all(
-    site_sample: DataFrame, state_sample: DataFrame, comparison: DataFrame, suites: Sequence[Suite] = models.ALL_SUITES
+    site_sample: DataFrame,
+    state_sample: DataFrame,
+    comparison: DataFrame,
+    suites: Sequence[Suite] = models.ALL_SUITES,
+    settings: Settings = DEFAULTS,
 ) -> dict[str, Fits]:
     """Fit the site and state suites and the benchmark regressions at the same time."""
     site_suites, state_suites = models.by_unit(suites)
     site_fits, state_fits, elasticities = run_concurrently(
         comparison.sparkSession,
         [
-            partial(models.fit_suites, site_sample, site_suites),
-            partial(models.fit_suites, state_sample, state_suites),
+            partial(models.fit_suites, site_sample, site_suites, settings),
+            partial(models.fit_suites, state_sample, state_suites, settings),
             lambda: estimates.elasticity_fits(benchmarks.elasticity(comparison)),
         ],
     )
@@ -98,14 +111,15 @@ def fit_all(
 
 
 def _write_descriptives(study: Study, sample: DataFrame, folder: str) -> None:
-    classes = descriptives.site_classes(sample)
+    window = study.settings.window
+    classes = descriptives.site_classes(sample, window)
     tables = {
         "summary_statistics": descriptives.summary_statistics(sample),
         "balanced_site_counts": descriptives.balanced_site_counts(sample, study.state_population),
         "site_exposure_map": descriptives.site_exposure_map(classes, study.tables["places"]),
         "state_exposure_map": descriptives.state_exposure_map(classes, study.states),
-        "trend_difference": descriptives.trend_difference(sample),
-        "class_case_rates": descriptives.class_case_rates(sample),
+        "trend_difference": descriptives.trend_difference(sample, window),
+        "class_case_rates": descriptives.class_case_rates(sample, window),
         "outcome_histograms": descriptives.outcome_histograms(sample),
         "coverage_totals": devices.coverage_totals(study.panel_scale),
         "benchmark_comparison": study.benchmark_comparison,

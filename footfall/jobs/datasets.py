@@ -39,6 +39,7 @@ SITE_PANEL = CsvDataset(
     "combined_analytic",
     "placekey string, date date, state_fips string, county_fips string, pop bigint, "
     f"{_VISITS}, {_POLICY}, {_RATES}, {_TRAITS}",
+    by_month=True,
 )
 STATE_PANEL = CsvDataset(
     "state_analytic",
@@ -48,6 +49,7 @@ ORIGIN_PANEL = CsvDataset(
     "county_analytic",
     "placekey string, home_county_fips string, date date, visitor_count bigint, pop bigint, "
     f"{_RATES}, state_fips string, {_POLICY}, {_TRAITS}",
+    by_month=True,
 )
 COUNTY_DEVICES = CsvDataset(
     "county_home_panel_summaries", "county_fips string, date date, number_devices_residing bigint"

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+from functools import partial, reduce
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from footfall.functions.literals import Sql, array_of, literal, struct_of
+from footfall.functions.text import strip_padding
+from footfall.runtime import run_concurrently
+from footfall.sources import schemas
+from footfall.sources.commits import Commits
 from footfall.sources.delimited import files_containing, read_by_name
+from footfall.sources.feeds import read_sheet, read_site_list
 from footfall.sources.files import Folder
-from footfall.sources.schemas import SOURCE_FILE
+from footfall.sources.sheets import read_county_cases, read_state_policies
 from footfall.sources.tables import FEEDS, InputTables
 
 # What the names of each feed's files contain.
@@ -18,20 +28,98 @@ FILE_TOKENS = {
     "device_coverage": ("normalization_",),
     "labor_series": (".tsv",),
 }
+# For each side input, its reader and the files that it takes. Each may also be a folder of CSV files.
+SIDE_INPUTS = {
+    "facilities": (read_site_list, ("facilities.csv",)),
+    "places": (partial(read_sheet, schema=schemas.PLACES), ("places.csv",)),
+    "county_cases": (read_county_cases, ("county_cases.csv", "county_population.csv")),
+    "state_policies": (read_state_policies, ("state_policies.csv", "stance_scores.csv", "ban_intervals.csv")),
+}
+TABLES = (*FILE_TOKENS, *SIDE_INPUTS)
+
+# What a value of each type adds to its column's control total. A number adds itself.
+_MAGNITUDES = {
+    "string": "length({})",
+    "array": "size({})",
+    "date": "unix_date({})",
+    "timestamp_ntz": "timestampdiff(microsecond, timestamp_ntz'1970-01-01', {}) / 86400e6",
+}
+
+
+def load_deliveries(spark: SparkSession, files_dir: str, tables_dir: str) -> dict[str, list[str]]:
+    """Bring the input tables up to date with a folder of deliveries. Returns the files read for each table.
+
+    Each table changes in one commit, so an interrupted load, run again, holds every delivered row once.
+    """
+    steps = {table: load_feed if table in FEEDS else load_side_input for table in TABLES}
+    loads = [partial(step, spark, table, files_dir, tables_dir) for table, step in steps.items()]
+    return dict(zip(TABLES, run_concurrently(spark, loads)))
 
 
 def load_feed(spark: SparkSession, table: str, files_dir: str, tables_dir: str) -> list[str]:
-    """Append a feed's files to its input table, as they are, and return the names of those loaded.
+    """Add the files of a feed that its table does not list yet, and return their names.
 
-    A file whose rows are already in the table is skipped, so the job can follow a growing folder.
+    Every row stays. Empty text and ``NA`` become null, and the labour statistics lose their padding.
     Loading pays the cost of reading compressed text once, for all later jobs.
     """
-    names = set(files_containing(spark, files_dir, FILE_TOKENS[table]))
-    if names and Folder(spark, tables_dir).glob(f"{table}.parquet"):
-        loaded = InputTables(spark, tables_dir)[table].select(SOURCE_FILE).distinct()
-        names -= {name for (name,) in loaded.where(loaded[SOURCE_FILE].isin(names)).collect()}
-    if names:
-        separator = "\t" if table == "labor_series" else ","
-        rows = read_by_name(spark, files_dir, sorted(names), FEEDS[table], separator=separator)
-        rows.write.mode("append").parquet(f"{tables_dir}/{table}.parquet")
-    return sorted(names)
+    commits = Commits(spark, f"{tables_dir}/{table}.parquet")
+    manifest = _manifest_of(commits)
+    names = sorted(set(files_containing(spark, files_dir, FILE_TOKENS[table])) - set(manifest["files"]))
+    if names or not manifest["folders"]:
+        folder = _write(_read_feed(spark, table, files_dir, names), commits)
+        commits.publish({"folders": [*manifest["folders"], folder], "files": [*manifest["files"], *names]})
+    return names
+
+
+def load_side_input(spark: SparkSession, table: str, files_dir: str, tables_dir: str) -> list[str]:
+    """Replace a side input if its files have changed, and return their names. One not delivered is left alone."""
+    (read, names), delivered = SIDE_INPUTS[table], Folder(spark, files_dir)
+    if not any(map(delivered.exists, names)):
+        return []
+    commits, signatures = Commits(spark, f"{tables_dir}/{table}.parquet"), list(map(delivered.signature, names))
+    if _manifest_of(commits)["files"] == signatures:
+        return []
+    folder = _write(read(spark, *(f"{files_dir}/{name}" for name in names)), commits)
+    commits.publish({"folders": [folder], "files": signatures})
+    return list(names)
+
+
+def control_totals(spark: SparkSession, tables_dir: str, tables: Iterable[str] = TABLES) -> DataFrame:
+    """Per stored table and column: the rows, the values that are not null, and their total.
+
+    Text and lists count by their length, and dates and times by their days since 1970.
+    """
+    stored = InputTables(spark, tables_dir)
+    return reduce(DataFrame.union, (_column_totals(stored[table], table) for table in tables))
+
+
+def _manifest_of(commits: Commits) -> dict:
+    manifest = commits.latest()
+    if not manifest and commits.folder.glob("*.parquet"):
+        raise FileExistsError(f"{commits.folder.path} was not made by the loading job, which would hide its rows")
+    return manifest or {"folders": [], "files": []}
+
+
+def _write(rows: DataFrame, commits: Commits) -> str:
+    folder = commits.new_folder()
+    rows.write.parquet(f"{commits.folder.path}/{folder}")
+    return folder
+
+
+def _read_feed(spark: SparkSession, table: str, folder: str, names: list[str]) -> DataFrame:
+    if table != "labor_series":
+        return read_by_name(spark, folder, names, FEEDS[table], empty_is_null=True)
+    fields = StructType.fromDDL(FEEDS[table])
+    padded = read_by_name(spark, folder, names, schemas.typed(fields.names, "string"), separator="\t")
+    cells = (f"cast({strip_padding(one.name)} as {one.dataType.simpleString()}) as {one.name}" for one in fields)
+    return padded.selectExpr(*cells, schemas.SOURCE_FILE)
+
+
+def _column_totals(rows: DataFrame, table: str) -> DataFrame:
+    def totals(name: str, type_name: str) -> Sql:
+        magnitude = _MAGNITUDES.get(type_name, "{}").format(name)
+        total = f"sum(if({name} is null, null, double({magnitude})))"
+        return struct_of(column_name=literal(name), row_count="count(*)", filled=f"count({name})", total=total)
+
+    columns = array_of(totals(field.name, field.dataType.typeName()) for field in rows.schema)
+    return rows.selectExpr(f"{columns} as totals").selectExpr(f"{literal(table)} as table_name", "inline(totals)")

@@ -11,9 +11,11 @@ from footfall.operators.relational import derive, summarize
 from footfall.operators.series import day_value, pack_days, run_dates, unfold
 from footfall.plans.extracts import as_runs
 from footfall.runtime import materialize, run_concurrently, spread
-from footfall.sources.store import MONTH, MonthlyTable, months_of
+from footfall.sources.commits import PeriodTable
+from footfall.sources.store import MONTH
 
 SCHEMA = "placekey string, date date, visitors bigint, previous_visitors bigint"
+_SPANS = "placekey string, stored_first date, stored_last date"
 
 _CHANGE = """case
     when previous_visitors is null then 'inserted'
@@ -23,38 +25,43 @@ _CHANGE = """case
 
 def read_daily_panel(spark: SparkSession, path: str) -> DataFrame:
     """The stored panel: ``visitors`` per site and day."""
-    return MonthlyTable(spark, path, SCHEMA).read().drop("previous_visitors")
+    return PeriodTable(spark, path, SCHEMA).read().drop("previous_visitors")
 
 
 def merge_deliveries(daily_runs: DataFrame, path: str) -> DataFrame:
     """Merge newly extracted runs of daily visits into the panel at ``path``, which may not exist yet.
 
-    The result equals gap-filling all deliveries at once, though the old ones are not read: the panel
-    holds every span and date that they gave, and a filled zero loses to any value that comes later.
-    Only the months that can change are rewritten, all in one step, and merging the same rows again
+    The result equals gap-filling all deliveries at once, though the old ones are not read: the spans
+    and dates that they gave are stored with the panel, and a filled zero loses to any value that comes later.
+    Only the months that can change are read and rewritten, all in one step, and merging the same rows again
     leaves the panel as it is.
 
     Returns the whole panel with each row's ``previous_visitors`` and its ``change`` in this merge.
     """
     spark = daily_runs.sparkSession
-    table = MonthlyTable(spark, path, SCHEMA)
-    plans = _sites(daily_runs, table.read()), _dates(daily_runs, table.read())
+    table = PeriodTable(spark, path, SCHEMA)
+    stored_spans, stored_dates = table.read_summary("spans", _SPANS), table.read_summary("dates", "date date")
+    plans = _sites(daily_runs, stored_spans), _dates(daily_runs, stored_dates)
     sites, dates = run_concurrently(spark, [partial(materialize, plan) for plan in plans])
-    months = months_of(dates.where("is_delivered").select("date").union(_newly_spanned(sites, dates.select("date"))))
+    delivered = dates.where("is_delivered").select("date")
+    months = table.periods_of(delivered.union(_newly_spanned(sites, dates.select("date"))))
     if months:
         stored = pack_days(as_runs(table.read(months)), "placekey", "old")
         packed = spread(sites, "placekey").join(stored.hint("merge"), "placekey", "left")
         days = unfold(packed, "span", dates.where(is_in(MONTH, months)).select("date"))
         old, new = day_value("old"), day_value("new")
-        table.replace_months(derive(days, visitors=f"greatest({old}, {new}, 0)", previous_visitors=old), "merge")
+        table.replace_periods(
+            derive(days, visitors=f"greatest({old}, {new}, 0)", previous_visitors=old),
+            spans=sites.selectExpr("placekey", "span.first_date as stored_first", "span.last_date as stored_last"),
+            dates=dates.select("date"),
+        )
 
-    untouched = derive(table.read(set(table.months()) - set(months)), previous_visitors="visitors")
+    untouched = derive(table.read(set(table.periods()) - set(months)), previous_visitors="visitors")
     return derive(table.read(months).unionByName(untouched), change=_CHANGE)
 
 
-def _sites(daily_runs: DataFrame, stored: DataFrame) -> DataFrame:
+def _sites(daily_runs: DataFrame, ends: DataFrame) -> DataFrame:
     """Each site's ``new`` series, the ends of its stored one, and its ``span`` over both."""
-    ends = summarize(stored, ["placekey"], stored_first="min(date)", stored_last="max(date)")
     span = struct_of(first_date="least(stored_first, new.first_date)", last_date="greatest(stored_last, new.last_date)")
     return derive(pack_days(daily_runs, "placekey", "new").join(ends, "placekey", "full"), span=span)
 

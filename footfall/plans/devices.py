@@ -12,7 +12,7 @@ from footfall.functions.geocodes import COUNTY, TRACT, is_in_states, parent_code
 from footfall.functions.literals import Sql, literal, named
 from footfall.operators.relational import derive, derive_or_drop, summarize
 from footfall.plans.columns import STATE_DAY
-from footfall.sources.feeds import FIRST_WEEK, LAST_WEEK
+from footfall.sources.feeds import SIDE_FILE_DATES
 from footfall.sources.schemas import SOURCE_FILE
 
 COUNTRY = "US"
@@ -21,10 +21,13 @@ TOTALS_BEFORE = date(2022, 1, 1)
 _IN_COUNTRY = f"iso_country_code = '{COUNTRY}'"
 _TOTALS = ("total_visits", "total_devices_seen")
 
+# The first and last date in the names of the side files that count.
+FileDates = tuple[date, date]
 
-def coverage_table(device_coverage: DataFrame, states: DataFrame) -> DataFrame:
+
+def coverage_table(device_coverage: DataFrame, states: DataFrame, file_dates: FileDates = SIDE_FILE_DATES) -> DataFrame:
     """Visits and devices seen per state and day. Of restated values the largest is kept."""
-    rows = derive(_from_expected_files(device_coverage, _IN_COUNTRY), region_code="upper(region_code)")
+    rows = derive(_from_expected_files(device_coverage, _IN_COUNTRY, file_dates), region_code="upper(region_code)")
     rows = rows.join(F.broadcast(states.where(is_in_states("state_fips"))), "region_code")
     rows = derive_or_drop(rows, "date", date_from_parts("cal_year", "cal_month", "cal_day"))
     days = summarize(rows, STATE_DAY, **{name: f"max({name})" for name in _TOTALS})
@@ -49,23 +52,23 @@ def coverage_totals(scale: DataFrame, before: date = TOTALS_BEFORE) -> DataFrame
     )
 
 
-def county_devices(home_panel: DataFrame) -> DataFrame:
+def county_devices(home_panel: DataFrame, file_dates: FileDates = SIDE_FILE_DATES) -> DataFrame:
     """Resident devices per county and week."""
-    return _sum_devices(_residents(home_panel, _IN_COUNTRY, COUNTY, "county_fips"), "county_fips")
+    return _sum_devices(_residents(home_panel, _IN_COUNTRY, COUNTY, "county_fips", file_dates), "county_fips")
 
 
-def tract_residents(home_panel: DataFrame) -> DataFrame:
+def tract_residents(home_panel: DataFrame, file_dates: FileDates = SIDE_FILE_DATES) -> DataFrame:
     """The device counts of the states' block groups, labelled by tract and week but not yet summed."""
-    return _residents(home_panel, is_in_states("census_block_group"), TRACT, "census_tract")
+    return _residents(home_panel, is_in_states("census_block_group"), TRACT, "census_tract", file_dates)
 
 
-def tract_devices(home_panel: DataFrame) -> DataFrame:
+def tract_devices(home_panel: DataFrame, file_dates: FileDates = SIDE_FILE_DATES) -> DataFrame:
     """Resident devices per tract of the states and week."""
-    return _sum_devices(tract_residents(home_panel), "census_tract")
+    return _sum_devices(tract_residents(home_panel, file_dates), "census_tract")
 
 
-def _residents(home_panel: DataFrame, condition: Sql, level: int, area: str) -> DataFrame:
-    return _from_expected_files(home_panel, condition).selectExpr(
+def _residents(home_panel: DataFrame, condition: Sql, level: int, area: str, file_dates: FileDates) -> DataFrame:
+    return _from_expected_files(home_panel, condition, file_dates).selectExpr(
         f"{parent_code('census_block_group', level)} as {area}",
         "date(date_range_start) as date",
         "number_devices_residing",
@@ -76,6 +79,6 @@ def _sum_devices(residents: DataFrame, area: str) -> DataFrame:
     return summarize(residents, [area, "date"], number_devices_residing="sum(number_devices_residing)")
 
 
-def _from_expected_files(feed: DataFrame, condition: Sql) -> DataFrame:
+def _from_expected_files(feed: DataFrame, condition: Sql, file_dates: FileDates) -> DataFrame:
     dated = derive_or_drop(feed.where(condition), "file_date", date_in_name(SOURCE_FILE))
-    return dated.where(f"file_date between {literal(FIRST_WEEK)} and {literal(LAST_WEEK)}")
+    return dated.where(f"file_date between {literal(file_dates[0])} and {literal(file_dates[1])}")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.estimation import POISSON, PROBIT, Coefficient, Fit, fitted_rows, usable_rows
-from footfall.estimation.designs import AVERAGE_EFFECT
+from footfall.estimation.designs import AVERAGE_EFFECT, period_effects
 from footfall.functions.literals import array_of, literal
 from footfall.functions.numeric import row_sum
 from footfall.plans.models import SITE, YEAR_GAP_TERMS, Fits, Suite, policy_model
@@ -73,6 +73,31 @@ def cohort_effects(spark: SparkSession, suite: Suite, fits: Fits) -> DataFrame:
     return _per_fit(spark, suite.keys, fits, schema, cells)
 
 
+def relative_period_effects(spark: SparkSession, fits_by_level: Mapping[str, Fits]) -> DataFrame:
+    """A row per level, outcome and relative period: the effect averaged over cohorts by their weight."""
+
+    def periods(fit: Fit) -> Iterable[tuple]:
+        for period, mean, cells in period_effects(fit):
+            values = _denoised(mean.estimate, COHORT_NOISE), _denoised(mean.std_error, EVENT_NOISE)
+            yield period, *values, len(cells), sum(cell.level_rows for cell in cells)
+
+    fits = {(level, *key): fit for level, of_level in fits_by_level.items() for key, fit in of_level.items()}
+    schema = "period int, estimate double, std_error double, cohorts bigint, cell_rows bigint"
+    return _per_fit(spark, ("level", "outcome"), fits, schema, periods)
+
+
+def dispersion(spark: SparkSession, suite: Suite, fits: Fits) -> DataFrame:
+    """Each fit's theta and its clustered error; both are null where the outcome is not overdispersed."""
+    schema = "theta double, theta_error double, n_obs bigint"
+    return _per_fit(spark, suite.keys, fits, schema, lambda fit: [(fit.theta, fit.theta_error, fit.n_obs)])
+
+
+def pair_coefficients(spark: SparkSession, fit: Fit) -> DataFrame:
+    """A row per term of a fit whose entities are pairs of a site and a home county."""
+    rows = [(name, term.estimate, term.std_error, fit.n_obs, fit.entities) for name, term in fit.terms.items()]
+    return local_frame(spark, rows, "term string, estimate double, std_error double, n_obs bigint, pairs bigint")
+
+
 def event_effects(spark: SparkSession, fit: Fit) -> DataFrame:
     """A row per block of the event study and relative day, with a 95 percent interval."""
 

@@ -15,7 +15,9 @@ from footfall.estimation import LEAST_SQUARES, NEGATIVE_BINOMIAL, PROBIT, Factor
 from footfall.estimation.designs import by_cohort, event_study, two_part, with_average_effect
 from footfall.functions.periods import NEVER
 from footfall.plans.policy import SURGICAL_CODINGS
-from footfall.plans.samples import COHORT_INPUTS, core_rows, with_cohorts
+from footfall.plans.samples import COHORT_INPUTS, WINDOW, StudyWindow, core_rows, with_cohorts
+from footfall.runtime import materialize
+from footfall.settings import DEFAULTS, Settings
 
 Key = tuple[str, ...]
 Fits = dict[Key, Fit]
@@ -213,13 +215,29 @@ def columns_read(suites: Iterable[Suite]) -> set[str]:
     return words | set(COHORT_INPUTS) if "before_repeal" in words else words
 
 
-def fit_suites(sample: DataFrame, suites: Iterable[Suite]) -> dict[str, Fits]:
+def fit_suites(sample: DataFrame, suites: Iterable[Suite], settings: Settings = DEFAULTS) -> dict[str, Fits]:
     """Fit suites of the same unit to its sample, sharing every pass. Returns the fits by suite name."""
     suites = list(suites)
     (unit,) = {suite.unit for suite in suites}
     rows = core_rows(sample)
     if "before_repeal" in columns_read(suites):
-        rows = with_cohorts(rows, unit)
+        rows = with_cohorts(rows, unit, settings.window)
     models = {(suite.name, *key): model for suite in suites for key, model in suite.models.items()}
+    if unit == SITE:
+        cluster = Factor("cluster", (settings.cluster_by,))
+        models = {key: replace(model, cluster=cluster) for key, model in models.items()}
     fits = fit_models(rows, unit, models)
     return {suite.name: {key: suite.finish(fits[(suite.name, *key)]) for key in suite.models} for suite in suites}
+
+
+def fit_origin_flows(origin_sample: DataFrame, window: StudyWindow = WINDOW) -> Fit:
+    """Weekly visitors per resident device, with an effect for each pair of a site and a home county.
+
+    A Poisson fit of that rate, weighted by the devices, has the same scores and information as a fit
+    of the count with the logarithm of the devices as its offset.
+    """
+    devices = "number_devices_residing"
+    rows = origin_sample.where(f"eweek <= {window.last_core_week} and {devices} > 0")
+    pairs = materialize(rows.selectExpr("*", f"to_json(struct({SITE}, home_county_fips)) as pair"))
+    (fit,) = fit_models(pairs, "pair", {"flows": policy_model(f"visitor_count / {devices}", weight=devices)}).values()
+    return fit

@@ -42,7 +42,7 @@ EpiDays = Sequence[tuple[int, int, int]]
 
 def epi_calendar(dates: DataFrame, holidays: EpiDays = HOLIDAYS) -> DataFrame:
     """For each of the distinct ``dates``: its week, holiday flag, aligned date and nearest month start."""
-    return derive(_with_calendar(dates, holidays), month_start=nearest_month_start("date"))
+    return derive(_with_calendar(dates, holidays, POLICY_YEAR), month_start=nearest_month_start("date"))
 
 
 def policy_periods(state_policies: DataFrame, states: DataFrame) -> DataFrame:
@@ -51,14 +51,16 @@ def policy_periods(state_policies: DataFrame, states: DataFrame) -> DataFrame:
     return state_policies.join(F.broadcast(states), "state_name").selectExpr("state_fips", *dates, "ban_intervals")
 
 
-def policy_calendar(periods: DataFrame, dates: DataFrame, holidays: EpiDays = HOLIDAYS) -> DataFrame:
+def policy_calendar(
+    periods: DataFrame, dates: DataFrame, holidays: EpiDays = HOLIDAYS, policy_year: int = POLICY_YEAR
+) -> DataFrame:
     """One row per state and each of the distinct ``dates``, with policy flags and event times.
 
     Orders exclude their end date. Surgical bans include theirs, and count only while the elective ban
     is in force. Event times are measured at ``cf_date``, so a day of an earlier year has the same
     event time as its counterpart in the policy year.
     """
-    days = _with_calendar(spread(along(periods, dates), "state_fips"), holidays, "state_fips")
+    days = _with_calendar(spread(along(periods, dates), "state_fips"), holidays, policy_year, "state_fips")
     days = derive(days, **{name: in_period("date", f"{order}_start", f"{order}_end") for name, order in ORDERS.items()})
     days = derive(
         days,
@@ -78,11 +80,11 @@ def _surgical_ban(coding: str) -> Sql:
     return f"if(elective_ban = 1, {in_force}, 0)"
 
 
-def _with_calendar(days: DataFrame, holidays: EpiDays, *keys: str) -> DataFrame:
+def _with_calendar(days: DataFrame, holidays: EpiDays, policy_year: int, *keys: str) -> DataFrame:
     """Add the calendar columns. ``cf_date`` is the latest date with the same week and weekday."""
     return derive(
         derive(days, **epi_columns("date")),
-        year20=flag(f"eyear = {POLICY_YEAR}"),
+        year20=flag(f"eyear = {policy_year}"),
         holiday=on_epi_days(holidays),
         cf_date=over_series("max(date)", [*keys, "eweek", "dow"]),
     )

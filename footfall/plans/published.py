@@ -29,10 +29,18 @@ TOTALS_TABLE, METHODS_TABLE = 2, 12
 TOTALS_COLUMNS = {"total_reported": (2,), "out_of_state": (5,)}
 METHODS_COLUMNS = {"surgical_count": (2, 3, 4), "medical_count": (5, 6, 7), "other_count": (8, 9), "known": (10,)}
 
-# The matrix of refusal rules, and the columns in which a mark means that staff may refuse.
+# The matrix of refusal rules: after the state's name, who may refuse which of three services.
 REFUSAL_URL = "https://reports.example/refusal"
 REFUSAL_TABLE = 1
-REFUSAL_COLUMNS = (4, 5)
+REFUSAL_FLAGS = (
+    "provider_a",
+    "institution_a",
+    "provider_b",
+    "pharmacist_b",
+    "institution_b",
+    "provider_c",
+    "institution_c",
+)
 
 # Inclusive upper bounds of the policy score, with their labels.
 STANCE_BANDS = (
@@ -79,17 +87,28 @@ def official_counts(pages: DataFrame, states: DataFrame, url: str = ANNUAL_REPOR
     )
 
 
+def refusal_flags(states: DataFrame, pages: DataFrame, url: str = REFUSAL_URL) -> DataFrame:
+    """Each state with its ``REFUSAL_FLAGS``: 1 where the latest matrix has any mark in its row, and else 0."""
+    marks = {
+        name: "max({})".format(flag(f"col_no = {column} and cell_text != ''"))
+        for column, name in enumerate(REFUSAL_FLAGS, start=2)
+    }
+    matrix = _table_rows(latest_table_cells(pages, url), REFUSAL_TABLE, "state_name", **marks)
+    return (
+        states.where(is_in_states("state_fips"))
+        .join(summarize(matrix, ["state_name"], **{name: f"max({name})" for name in marks}), "state_name", "left")
+        .selectExpr("state_fips", "state_name", *(f"coalesce({name}, 0) as {name}" for name in marks))
+    )
+
+
 def state_strata(states: DataFrame, state_policies: DataFrame, pages: DataFrame, url: str = REFUSAL_URL) -> DataFrame:
     """Each state's refusal rule and policy stance. A state absent from the matrix has no such rule."""
-    is_marked = flag(f"{is_in('col_no', REFUSAL_COLUMNS)} and cell_text != ''")
-    matrix = _table_rows(latest_table_cells(pages, url), REFUSAL_TABLE, "state_name", marked=f"max({is_marked})")
     return (
-        states.where(is_in_states("state_fips"))
+        refusal_flags(states, pages, url)
         .join(summarize(state_policies, ["state_name"], score="max(stance_score)"), "state_name", "left")
-        .join(summarize(matrix, ["state_name"], marked="max(marked)"), "state_name", "left")
         .selectExpr(
             "state_fips",
-            "coalesce(marked, 0) as may_refuse",
+            "greatest(provider_b, pharmacist_b) as may_refuse",
             f"{band('score', STANCE_BANDS)} as stance_band",
             f"{band('score', STANCES)} as stance",
         )

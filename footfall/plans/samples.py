@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +70,12 @@ class StudyWindow:
         )
         return f"({' or '.join(ranges)})"
 
+    def months(self) -> set[int]:
+        """The months that the window touches, as numbers yyyyMM."""
+        starts = (epi_week_start(year, self.first_week) for year in (self.base_year, self.policy_year))
+        length = 7 * (self.last_week - self.first_week + 1)
+        return {int(f"{start + timedelta(days):%Y%m}") for start in starts for days in range(length)}
+
     def is_working_day(self) -> Sql:
         return f"(dow between {self.working_days[0]} and {self.working_days[1]})"
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans import cases, policy, sites
+from footfall.plans import cases, policy, published, sites
 from footfall.sources.html import table_cells
 from footfall.sources.tables import InputTables
 from footfall.study import Study
@@ -69,3 +69,9 @@ def official_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's refusal rule and policy stance."""
     return Study(spark, data_dir).strata
+
+
+def refusal_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each state, seven flags that say who may refuse which of three services."""
+    study = Study(spark, data_dir)
+    return published.refusal_flags(study.states, study.tables["report_pages"]).drop("state_name")

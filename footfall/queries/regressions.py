@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.estimation import Fit
+from footfall.estimation import Fit, usable_rows
 from footfall.jobs.analysis import fit_all
-from footfall.plans import estimates, models, report
+from footfall.plans import attrition, estimates, models, report, samples
 from footfall.queries.output import stored_as
 from footfall.runtime import run_concurrently
 from footfall.sources.store import CsvDataset
@@ -22,6 +22,24 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.model_rows(Study.of_window(spark, data_dir).sample_for([estimates.SCREENED]))
 
 
+def site_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listed site, the stage at which the study loses it, and how many of its days reach the main fit."""
+    study, main = Study(spark, data_dir).storing("located_sites", "dates", "daily_series"), models.DAILY_VISITS
+    sample = study.sample_for([main])
+    stages = {
+        "roster": study.roster,
+        "county": study.located_sites,
+        "visits": study.daily_runs.where("exists(cells, visitors -> visitors is not null)"),
+        "policy": study.site_day_panel,
+        "window": samples.imputed_weeks(study.site_day_panel),
+        "sample": sample,
+        "balance": samples.core_rows(sample),
+        "fit": usable_rows(samples.core_rows(sample), models.SITE, list(main.models.values()), [models.SITE]),
+    }
+    counted = {"panel_days": "policy", "sample_days": "sample", "fitted_days": "fit"}
+    return attrition.site_attrition(study.tables["facilities"], stages, **counted)
+
+
 def poisson_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fit: daily visits on policies and controls, with site and time effects."""
     return _coefficients(spark, data_dir, models.DAILY_VISITS)
@@ -87,6 +105,16 @@ def negbin_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coefficients(spark, data_dir, models.OVERDISPERSED)
 
 
+def negbin_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How precisely those fits estimate overdispersion: theta with its state-clustered error."""
+    return estimates.dispersion(spark, models.OVERDISPERSED, _fits(spark, data_dir, models.OVERDISPERSED))
+
+
+def origin_flow_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a site's bans and a home county's conditions change weekly visitors per resident device."""
+    return estimates.pair_coefficients(spark, models.fit_origin_flows(Study(spark, data_dir).origin_sample()))
+
+
 def probit_any_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A probit model of whether a site has any visit on a day."""
     return _coefficients(spark, data_dir, models.ANY_VISIT)
@@ -132,6 +160,13 @@ def state_average_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coefficients(spark, data_dir, models.STATE_COHORTS)
 
 
+def relative_period_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The elective ban's effect in each period before and after its start, averaged over cohorts, at both levels."""
+    suites = {"site": models.SITE_COHORTS, "state": models.STATE_COHORTS}
+    fits = run_concurrently(spark, [partial(_fits, spark, data_dir, suite) for suite in suites.values()])
+    return estimates.relative_period_effects(spark, dict(zip(suites, fits)))
+
+
 def daily_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline table: five daily-visit models side by side, as text cells."""
     (suite,) = report.suites_shown([report.DAILY_VISITS])
@@ -153,8 +188,8 @@ def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _all_fits(spark: SparkSession, data_dir: str, suites: Sequence[models.Suite]) -> dict[str, models.Fits]:
     shared = ("located_sites", "dates", "daily_series", "weekly_series", "policy_calendar", "scale", "unemployment")
     study = Study(spark, data_dir).storing(*shared, "origin_state_flows", "benchmark_comparison")
-    samples = [partial(study.sample_for, of_unit) for of_unit in models.by_unit(suites)]
-    return fit_all(*run_concurrently(spark, [*samples, lambda: study.benchmark_comparison]), suites)
+    sampling = [partial(study.sample_for, of_unit) for of_unit in models.by_unit(suites)]
+    return fit_all(*run_concurrently(spark, [*sampling, lambda: study.benchmark_comparison]), suites)
 
 
 def _fits(spark: SparkSession, data_dir: str, suite: models.Suite) -> models.Fits:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -31,9 +31,10 @@ _DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+def write_csv(df: DataFrame, path: str, compression: str = "none", partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files with headers, doubled quotation marks and null as ``NA``."""
-    df.write.options(**_DIALECT, lineSep="\n", compression=compression, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    writer = df.write.options(**_DIALECT, lineSep="\n", compression=compression, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -81,6 +82,12 @@ def read_by_name(
     return reduce(DataFrame.union, scans) if scans else local_frame(spark, [], with_source_file(schema))
 
 
+def headings(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The column names that occur in the headers of the named CSV files."""
+    layouts = _by_header(spark, folder, list(names), ",")
+    return list(dict.fromkeys(heading.strip() for header in layouts for heading in header))
+
+
 def _by_header(spark: SparkSession, folder: str, names: list[str], separator: str) -> dict[tuple[str, ...], list[str]]:
     """Group files by their header, which is all that is read of them here. Empty files are left out."""
     shares = (names[first::CONCURRENT_JOBS] for first in range(min(len(names), CONCURRENT_JOBS)))

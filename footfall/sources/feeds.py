@@ -17,7 +17,7 @@ from footfall.sources.delimited import files_containing, read_by_name
 from footfall.sources.files import Folder
 
 # The first and last Monday for which the study expects a file of each side feed.
-FIRST_WEEK, LAST_WEEK = date(2018, 1, 1), date(2021, 1, 4)
+FIRST_WEEK, LAST_WEEK = SIDE_FILE_DATES = date(2018, 1, 1), date(2021, 1, 4)
 
 # The columns of the labour statistics that describe a series rather than an observation.
 CATALOG_COLUMNS = ("area_type_code", "area_code", "measure_code")
@@ -77,13 +77,21 @@ def read_weekly_files(
     return read_by_name(spark, folder, sorted(present), feed.schema), missing
 
 
+def csv_files(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """The folder and the file names of a table that is one CSV file or a folder of them."""
+    names = files_containing(spark, path, [".csv"])
+    folder, name = posixpath.split(str(path))
+    return (str(path), names) if names else (folder or ".", [name])
+
+
+def read_sheet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read one CSV file, or a folder of them, by column name. Empty cells become null."""
+    return read_by_name(spark, *csv_files(spark, path), schema, empty_is_null=True).drop(schemas.SOURCE_FILE)
+
+
 def read_site_list(spark: SparkSession, path: str) -> DataFrame:
     """Read the hand-kept site list from one CSV file or a folder of them. Empty answers become null."""
-    folder, names = str(path), files_containing(spark, path, [".csv"])
-    if not names:
-        folder, name = posixpath.split(folder)
-        names = [name]
-    return read_by_name(spark, folder or ".", names, schemas.FACILITIES, empty_is_null=True).drop(schemas.SOURCE_FILE)
+    return read_sheet(spark, path, schemas.FACILITIES)
 
 
 def read_labor_files(spark: SparkSession, folder: str, catalog: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -24,6 +25,27 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern)) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def publish(self, name: str, text: str) -> None:
+        """Create a small file that does not exist yet. It appears with all its text or not at all."""
+        draft = self._child(f"{name}.{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(name) or not self._fs.rename(draft, self._child(name)):
+            raise FileExistsError(f"another writer has made {self.path}/{name}")
+
     def touch(self, name: str) -> None:
         """Create an empty file that does not exist yet."""
         self._fs.create(self._child(name), False).close()

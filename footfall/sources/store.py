@@ -9,21 +9,20 @@ longer read, for whatever retention rule you keep. A dataset has one writer at a
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from footfall.functions.literals import Sql
-from footfall.operators.relational import summarize
-from footfall.runtime import local_frame
+from footfall.functions.literals import is_in, named
 from footfall.sources.delimited import read_csv, write_csv
 from footfall.sources.files import Folder
 
 COMPLETE = "_COMPLETE"
 
-# A row's partition in a monthly table: the number yyyyMM.
+# The month of a row, as the number yyyyMM.
 MONTH = "(year(date) * 100 + month(date))"
 
 
@@ -64,20 +63,24 @@ class Versions:
         write(f"{self.folder.path}/{name}")
         self.folder.touch(f"{name}/{COMPLETE}")
 
-    def superseded(self, in_use: Collection[str] = ()) -> list[str]:
-        """Paths of the versions before the newest complete one that are not ``in_use``."""
+    def superseded(self) -> list[str]:
+        """Paths of the versions before the newest complete one."""
         newest = max(self.complete(), default="")
         names = self.folder.glob("v[0-9]*-*")
-        return [f"{self.folder.path}/{name}" for name in names if name < newest and name not in in_use]
+        return [f"{self.folder.path}/{name}" for name in names if name < newest]
 
 
 @dataclass(frozen=True)
 class CsvDataset:
-    """A named CSV dataset with a declared schema, replaced as a whole by each write."""
+    """A named CSV dataset with a declared schema, replaced as a whole by each write.
+
+    One stored ``by_month`` has a subfolder for each month of its ``date``, so that a window is read alone.
+    """
 
     name: str
     schema: str
     compression: str = "none"
+    by_month: bool = False
 
     @classmethod
     def like(cls, name: str, df: DataFrame) -> CsvDataset:
@@ -86,11 +89,17 @@ class CsvDataset:
 
     def write(self, df: DataFrame, folder: str, tag: str = "run") -> None:
         """Replace the dataset in ``folder`` by ``df``."""
-        rows = df.selectExpr(StructType.fromDDL(self.schema).names)
-        self._versions(df.sparkSession, folder).add(tag, lambda path: write_csv(rows, path, self.compression))
-
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        return read_csv(spark, self.path(spark, folder), self.schema)
+        subfolders = {"month": MONTH} if self.by_month else {}
+        rows = df.selectExpr(*StructType.fromDDL(self.schema).names, *named(subfolders))
+        write = partial(write_csv, rows, compression=self.compression, partition_by=list(subfolders))
+        self._versions(df.sparkSession, folder).add(tag, write)
+
+    def read(self, spark: SparkSession, folder: str, months: Collection[int] | None = None) -> DataFrame:
+        """The current rows. If ``months`` are named, the files of other months need not be opened."""
+        if not self.by_month:
+            return read_csv(spark, self.path(spark, folder), self.schema)
+        rows = read_csv(spark, self.path(spark, folder), f"{self.schema}, month int")
+        return (rows if months is None else rows.where(is_in("month", months))).drop("month")
 
     def path(self, spark: SparkSession, folder: str) -> str:
         """The folder that holds the dataset's current CSV files."""
@@ -104,59 +113,3 @@ class CsvDataset:
 
     def _versions(self, spark: SparkSession, folder: str) -> Versions:
         return Versions(spark, f"{folder}/{self.name}")
-
-
-def months_of(df: DataFrame) -> list[int]:
-    """The partitions of a :class:`MonthlyTable` into which the rows of ``df`` fall."""
-    return sorted(month for (month,) in df.selectExpr(MONTH).distinct().collect())
-
-
-class MonthlyTable:
-    """A Parquet table partitioned by the month of its ``date``, in which a write replaces whole months.
-
-    The cost of a change thus follows the months that it touches rather than the table's history.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._schema, self._versions = spark, schema, Versions(spark, path)
-
-    def months(self) -> list[int]:
-        return sorted(self._current())
-
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all months or of the given ones."""
-        root = self._versions.folder.path
-        current = self._current().items()
-        paths = [f"{root}/{version}/month={month}" for month, version in current if months is None or month in months]
-        if not paths:
-            return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def has_applied(self, tag: str) -> bool:
-        return tag in self._versions.tags()
-
-    def replace_months(self, df: DataFrame, tag: str) -> None:
-        """In one step, make ``df`` the content of every month in which it has rows."""
-        rows = df.selectExpr(*StructType.fromDDL(self._schema).names, f"{MONTH} as month")
-        # Rebalancing gathers each month into few files, and splits one that is too large for a single task.
-        self._versions.add(tag, rows.hint("rebalance", "month").write.partitionBy("month").parquet)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], tag: str, **merged: Sql) -> list[int]:
-        """Aggregate ``changes`` with the stored rows of the same ``keys``. Returns the months touched.
-
-        A ``tag`` is applied once: repeating the call, as a restarted stream does, changes nothing.
-        """
-        months = months_of(changes)
-        if months and not self.has_applied(tag):
-            rows = self.read(months).unionByName(changes.select(*keys, *merged))
-            self.replace_months(summarize(rows, keys, **merged), tag)
-        return months
-
-    def superseded(self) -> list[str]:
-        return self._versions.superseded(in_use=set(self._current().values()))
-
-    def _current(self) -> dict[int, str]:
-        """The newest complete version of each month."""
-        complete = set(self._versions.complete())
-        found = (path.split("/month=") for path in self._versions.folder.glob("v*/month=*"))
-        return {int(month): version for version, month in found if version in complete}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources import schemas
+from footfall.sources.commits import Commits
 from footfall.sources.files import Folder
 
 # The tables that are delivered as many files, with the schema of those files.
@@ -29,7 +30,10 @@ SCHEMAS = {
 
 
 class InputTables:
-    """Scans of ``<folder>/<name>.parquet``, opened on first use: ``tables["places"]``."""
+    """Scans of ``<folder>/<name>.parquet``, opened on first use: ``tables["places"]``.
+
+    Of a table that the loading job keeps, only the committed parts are read.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -39,7 +43,9 @@ class InputTables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._scans:
             reader = self.spark.read.schema(SCHEMAS[name]) if SCHEMAS[name] else self.spark.read
-            self._scans[name] = reader.parquet(f"{self.folder}/{name}.parquet")
+            path = f"{self.folder}/{name}.parquet"
+            committed = [f"{path}/{part}" for part in Commits(self.spark, path).latest().get("folders", ())]
+            self._scans[name] = reader.parquet(*committed or [path])
         return self._scans[name]
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:

@@ -1,16 +1,19 @@
 """Reading a feed as a stream, and applying each of its batches exactly once.
 
 A vendor can restate any past period, so no row is ever too late and no watermark could expire state.
-The state therefore lives in month-partitioned Parquet tables rather than in executor memory.
+The state therefore lives in Parquet tables, partitioned by period, rather than in executor memory.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.sources.commits import Batch
+from footfall.sources.files import Folder
 from footfall.sources.tables import SCHEMAS
 
 
@@ -21,14 +24,20 @@ def read_deliveries(spark: SparkSession, inbox: str, table: str, files_per_batch
 
 
 def apply_batches(
-    stream: DataFrame, path: str, apply: Callable[[DataFrame, str], None], interval: str | None = None
+    stream: DataFrame, path: str, apply: Callable[[DataFrame, Batch], None], interval: str | None = None
 ) -> StreamingQuery:
-    """Start calling ``apply`` with each batch and a tag that names it, checkpointing under ``path``.
+    """Start calling ``apply`` with the rows and the name of each batch, checkpointing under ``path``.
 
-    After a failure Spark replays the unfinished batch with the same rows and the same tag, so a table
-    that applies each tag once neither loses nor double-counts a row. Without an ``interval`` such as
-    ``"1 hour"``, the stream stops when it has caught up.
+    After a failure Spark replays the unfinished batch with the same rows and name, so a table that
+    applies each batch once neither loses nor double-counts a row. A new checkpoint gives the stream a new
+    id, which the table refuses. Without an ``interval`` such as ``"1 hour"``, the stream stops when it
+    has caught up.
     """
+    checkpoint = Folder(stream.sparkSession, f"{path}/_checkpoint")
+
+    def apply_named(rows: DataFrame, number: int) -> None:
+        apply(rows, Batch(json.loads(checkpoint.read_text("metadata"))["id"], number))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, f"batch{batch_id}"))
-    return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(apply_named)
+    return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()

@@ -12,8 +12,10 @@ from footfall.operators.joins import KeySet
 from footfall.operators.relational import derive, summarize
 from footfall.plans import devices, extracts
 from footfall.plans.flows import capped_county_flows, domestic_flows
+from footfall.plans.selection import report_passed_over
 from footfall.runtime import cached, run_concurrently
-from footfall.sources.store import MonthlyTable
+from footfall.settings import DEFAULTS, Settings
+from footfall.sources.commits import WEEK, Batch, PeriodTable
 from footfall.streaming.deliveries import apply_batches
 
 _MATRIX_KEYS = ("date", "origin_state", "site_state")
@@ -26,15 +28,24 @@ _DEVICES = "census_tract string, date date, number_devices_residing bigint"
 _COUNTY_FLOWS = "placekey string, county_fips string, date date, visitor_count bigint"
 
 
-def state_matrix_table(spark: SparkSession, path: str) -> MonthlyTable:
+def state_matrix_table(spark: SparkSession, path: str) -> PeriodTable:
     """Per week, home state and site state: visitors, flow rows, and flow rows without a count."""
-    return MonthlyTable(spark, path, _MATRIX)
+    return PeriodTable(spark, path, _MATRIX)
 
 
 def follow_state_matrix(
-    flows: DataFrame, listed: KeySet, roster: DataFrame, path: str, interval: str | None = None
+    flows: DataFrame,
+    listed: KeySet,
+    roster: DataFrame,
+    path: str,
+    interval: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
-    """Start, or resume, adding a stream of the flow feed to :func:`state_matrix_table`."""
+    """Start, or resume, adding a stream of the flow feed to :func:`state_matrix_table`.
+
+    Files outside the years of ``settings`` are logged and passed over for good.
+    """
+    table = state_matrix_table(flows.sparkSession, path)
     counts = {
         "visitor_count": "coalesce(sum(visitor_count), 0)",
         "flow_rows": "count(*)",
@@ -42,56 +53,62 @@ def follow_state_matrix(
     }
     sums = {name: f"sum({name})" for name in counts}
 
-    def add(batch: DataFrame, tag: str) -> None:
-        rows = domestic_flows(extracts.tract_visits(batch, listed))
+    def add(arrived: DataFrame, batch: Batch) -> None:
+        report_passed_over(arrived, "origin_flows", settings)
+        rows = domestic_flows(extracts.tract_visits(arrived, listed, settings.years))
         by_site = summarize(rows, ["placekey", "origin_state", "date"], **counts)
         located = by_site.join(roster.selectExpr("placekey", "state_fips as site_state"), "placekey")
         with cached(summarize(located, _MATRIX_KEYS, **sums)) as cells:
-            state_matrix_table(batch.sparkSession, path).upsert(cells, _MATRIX_KEYS, tag, **sums)
+            table.upsert(cells, _MATRIX_KEYS, batch, **sums)
 
     return apply_batches(flows, path, add, interval)
 
 
-def county_flows_table(spark: SparkSession, path: str) -> MonthlyTable:
+def county_flows_table(spark: SparkSession, path: str) -> PeriodTable:
     """Capped visitors per site, home county and week."""
-    return MonthlyTable(spark, f"{path}/county_flows", _COUNTY_FLOWS)
+    return PeriodTable(spark, f"{path}/county_flows", _COUNTY_FLOWS, WEEK)
 
 
 def follow_county_flows(
-    flows: DataFrame, home_panel: DataFrame, listed: KeySet, path: str, interval: str | None = None
+    flows: DataFrame,
+    home_panel: DataFrame,
+    listed: KeySet,
+    path: str,
+    interval: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
     """Start, or resume, keeping :func:`county_flows_table` right while both feeds arrive in any order.
 
     A capped sum cannot be revised from its old value. So both feeds are also kept by tract, and every
-    month that a batch touches in either of them is capped again.
+    week that a batch touches in either of them is capped again. Files outside the years and dates of
+    ``settings`` are logged and passed over for good.
     """
-    arrivals = flows.unionByName(devices.tract_residents(home_panel), allowMissingColumns=True)
-
-    def revise(batch: DataFrame, tag: str) -> None:
-        tract_visits = derive(extracts.tract_visits(batch.select(flows.columns), listed), copies="1")
-        residents = batch.where("census_tract is not null").select(*_DEVICE_KEYS, "number_devices_residing")
-        _revise_county_flows(path, tract_visits, residents, tag)
-
+    spark = flows.sparkSession
+    stored_flows = PeriodTable(spark, f"{path}/tract_flows", _FLOWS, WEEK)
+    stored_devices = PeriodTable(spark, f"{path}/tract_devices", _DEVICES, WEEK)
+    result = county_flows_table(spark, path)
+
+    def add_flows(rows: DataFrame, batch: Batch) -> list[int]:
+        report_passed_over(rows, "origin_flows", settings)
+        tract_visits = derive(extracts.tract_visits(rows.select(flows.columns), listed, settings.years), copies="1")
+        return _add(stored_flows, tract_visits, _FLOW_KEYS, "copies", batch)
+
+    def add_devices(rows: DataFrame, batch: Batch) -> list[int]:
+        report_passed_over(rows, "home_panel", settings)
+        residents = devices.tract_residents(rows, settings.side_file_dates)
+        return _add(stored_devices, residents, _DEVICE_KEYS, "number_devices_residing", batch)
+
+    def revise(rows: DataFrame, batch: Batch) -> None:
+        feeds = ((add_flows, rows.where("is_flow")), (add_devices, rows.where("not is_flow")))
+        weeks = set().union(*run_concurrently(spark, [partial(add, feed, batch) for add, feed in feeds]))
+        if not result.has_applied(batch):
+            capped = capped_county_flows(stored_flows.read(weeks), stored_devices.read(weeks), "copies")
+            result.replace_periods(capped if weeks else None, batch)
+
+    arrivals = derive(flows, is_flow="true").unionByName(derive(home_panel, is_flow="false"), allowMissingColumns=True)
     return apply_batches(arrivals, path, revise, interval)
 
 
-def _revise_county_flows(path: str, tract_visits: DataFrame, residents: DataFrame, tag: str) -> None:
-    spark = tract_visits.sparkSession
-    stored_flows = MonthlyTable(spark, f"{path}/tract_flows", _FLOWS)
-    stored_devices = MonthlyTable(spark, f"{path}/tract_devices", _DEVICES)
-
-    def add(table: MonthlyTable, rows: DataFrame, keys: Sequence[str], count: str) -> list[int]:
-        with cached(rows):
-            return table.upsert(rows, keys, tag, **{count: f"sum({count})"})
-
-    flow_months, device_months = run_concurrently(
-        spark,
-        [
-            partial(add, stored_flows, tract_visits, _FLOW_KEYS, "copies"),
-            partial(add, stored_devices, residents, _DEVICE_KEYS, "number_devices_residing"),
-        ],
-    )
-    months, result = {*flow_months, *device_months}, county_flows_table(spark, path)
-    if months and not result.has_applied(tag):
-        capped = capped_county_flows(stored_flows.read(months), stored_devices.read(months), "copies")
-        result.replace_months(capped, tag)
+def _add(table: PeriodTable, rows: DataFrame, keys: Sequence[str], count: str, batch: Batch) -> list[int]:
+    with cached(rows):
+        return table.upsert(rows, keys, batch, **{count: f"sum({count})"})

@@ -9,21 +9,30 @@ from footfall.operators.joins import KeySet
 from footfall.operators.relational import derive
 from footfall.plans import extracts
 from footfall.plans.columns import SITE_DAY
-from footfall.sources.store import MonthlyTable
+from footfall.plans.selection import report_passed_over
+from footfall.runtime import cached
+from footfall.settings import DEFAULTS, Settings
+from footfall.sources.commits import Batch, PeriodTable
 from footfall.streaming.deliveries import apply_batches
 
 
-def daily_visits_table(spark: SparkSession, path: str) -> MonthlyTable:
+def daily_visits_table(spark: SparkSession, path: str) -> PeriodTable:
     """Per site and day, the largest value delivered and the number of rows that gave one."""
-    return MonthlyTable(spark, path, "placekey string, date date, visitors bigint, deliveries bigint")
+    return PeriodTable(spark, path, "placekey string, date date, visitors bigint, deliveries bigint")
 
 
-def follow_daily_visits(monthly: DataFrame, listed: KeySet, path: str, interval: str | None = None) -> StreamingQuery:
-    """Start, or resume, upserting a stream of the monthly feed into :func:`daily_visits_table`."""
+def follow_daily_visits(
+    monthly: DataFrame, listed: KeySet, path: str, interval: str | None = None, settings: Settings = DEFAULTS
+) -> StreamingQuery:
+    """Start, or resume, upserting a stream of the monthly feed into :func:`daily_visits_table`.
 
-    def upsert(batch: DataFrame, tag: str) -> None:
-        table = daily_visits_table(batch.sparkSession, path)
-        rows = derive(extracts.daily_visits(batch, listed), deliveries="1")
-        table.upsert(rows, SITE_DAY, tag, visitors="max(visitors)", deliveries="sum(deliveries)")
+    Files outside the years of ``settings`` are logged and passed over for good.
+    """
+    table = daily_visits_table(monthly.sparkSession, path)
+
+    def upsert(rows: DataFrame, batch: Batch) -> None:
+        report_passed_over(rows, "monthly_patterns", settings)
+        with cached(derive(extracts.daily_visits(rows, listed, settings.years), deliveries="1")) as days:
+            table.upsert(days, SITE_DAY, batch, visitors="max(visitors)", deliveries="sum(deliveries)")
 
     return apply_batches(monthly, path, upsert, interval)

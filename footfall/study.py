@@ -28,6 +28,7 @@ from footfall.plans import (
 )
 from footfall.plans.columns import STATE_DAY, STATE_FLOWS
 from footfall.runtime import materialize, run_concurrently
+from footfall.settings import DEFAULTS, Settings
 from footfall.sources.tables import InputTables
 
 
@@ -52,7 +53,7 @@ def dataset(plan: Callable) -> property:
 
 
 class Study:
-    """Every dataset of the study as a plan over one folder of input tables.
+    """Every dataset of the study as a plan over one folder of input tables, under one set of ``settings``.
 
     A dataset is planned on first use, and only the tables behind it are opened. Assigning to an
     attribute replaces that dataset in everything planned afterwards, which is how a job continues
@@ -66,17 +67,18 @@ class Study:
     as filtering them afterwards, but the other weeks' values are left behind before they are shuffled.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, only: Sql = "true"):
+    def __init__(self, spark: SparkSession, data_dir: str, only: Sql = "true", settings: Settings = DEFAULTS):
         self.spark = spark
+        self.settings = settings
         self.tables = InputTables(spark, data_dir)
         self.only = only
         self._planned, self._locks = {}, {}
         self._to_store, self._stored = set(), set()
 
     @classmethod
-    def of_window(cls, spark: SparkSession, data_dir: str) -> Study:
+    def of_window(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Study:
         """A study whose panels cover just the weeks that the samples and models use."""
-        return cls(spark, data_dir, samples.WINDOW.holds_date())
+        return cls(spark, data_dir, settings.window.holds_date(), settings)
 
     def storing(self, *names: str) -> Study:
         """Compute the named datasets into shared tables on their next use, for plans that read them often."""
@@ -107,7 +109,8 @@ class Study:
 
     @dataset
     def roster(self) -> DataFrame:
-        return sites.roster(self.tables["facilities"], self.states)
+        eligible = self.settings.industries, self.settings.excluded_facilities
+        return sites.roster(self.tables["facilities"], self.states, *eligible)
 
     @dataset
     def roster_lookup(self) -> DataFrame:
@@ -127,23 +130,23 @@ class Study:
 
     @dataset
     def daily_runs(self) -> DataFrame:
-        return extracts.daily_runs(self.tables["monthly_patterns"], self.listed_keys)
+        return extracts.daily_runs(self.tables["monthly_patterns"], self.listed_keys, self.settings.years)
 
     @dataset
     def daily_visits(self) -> DataFrame:
-        return extracts.daily_visits(self.tables["monthly_patterns"], self.listed_keys)
+        return extracts.daily_visits(self.tables["monthly_patterns"], self.listed_keys, self.settings.years)
 
     @dataset
     def weekly_stats(self) -> DataFrame:
-        return extracts.weekly_stats(self.tables["weekly_patterns"], self.listed_keys)
+        return extracts.weekly_stats(self.tables["weekly_patterns"], self.listed_keys, self.settings.years)
 
     @dataset
     def tract_visits(self) -> DataFrame:
-        return extracts.tract_visits(self.tables["origin_flows"], self.listed_keys)
+        return extracts.tract_visits(self.tables["origin_flows"], self.listed_keys, self.settings.years)
 
     @dataset
     def block_group_visits(self) -> DataFrame:
-        return extracts.block_group_visits(self.tables["origin_flows"], self.listed_keys)
+        return extracts.block_group_visits(self.tables["origin_flows"], self.listed_keys, self.settings.years)
 
     # Population, cases and policy
 
@@ -174,21 +177,22 @@ class Study:
 
     @dataset
     def policy_calendar(self) -> DataFrame:
-        return policy.policy_calendar(self.policy_periods, self.dates)
+        calendar = self.settings.holidays, self.settings.window.policy_year
+        return policy.policy_calendar(self.policy_periods, self.dates, *calendar)
 
     # The device panel
 
     @dataset
     def coverage(self) -> DataFrame:
-        return devices.coverage_table(self.tables["device_coverage"], self.states)
+        return devices.coverage_table(self.tables["device_coverage"], self.states, self.settings.side_file_dates)
 
     @dataset
     def county_devices(self) -> DataFrame:
-        return devices.county_devices(self.tables["home_panel"])
+        return devices.county_devices(self.tables["home_panel"], self.settings.side_file_dates)
 
     @dataset
     def tract_devices(self) -> DataFrame:
-        return devices.tract_devices(self.tables["home_panel"])
+        return devices.tract_devices(self.tables["home_panel"], self.settings.side_file_dates)
 
     @dataset
     def scale(self) -> DataFrame:
@@ -295,31 +299,34 @@ class Study:
 
     def site_sample(self, columns: Collection[str] | None = None) -> DataFrame:
         """Compute and store the site sample. Naming the ``columns`` you need spares the other feeds."""
-        matched = samples.match_sites(*self.get_all("site_day_panel", "scale", "strata", "unemployment"))
-        return samples.balance_sites(_narrowed(matched, columns))
+        window = self.settings.window
+        matched = samples.match_sites(*self.get_all("site_day_panel", "scale", "strata", "unemployment"), window)
+        return samples.balance_sites(_narrowed(matched, columns), window)
 
     def state_sample(self, columns: Collection[str] | None = None) -> DataFrame:
         """Compute and store the state sample, likewise."""
         if columns is None or not set(STATE_FLOWS).isdisjoint(columns):
             self.storing("origin_state_flows")
-        matched = samples.match_states(*self.get_all("state_day_panel", "scale", "strata", "unemployment"))
-        return samples.balance_states(_narrowed(matched, columns))
+        window = self.settings.window
+        matched = samples.match_states(*self.get_all("state_day_panel", "scale", "strata", "unemployment"), window)
+        return samples.balance_states(_narrowed(matched, columns), window)
 
     def origin_sample(self) -> DataFrame:
         """The sample of site and home county pairs."""
         self.storing("county_devices")
-        return samples.origin_sample(*self.get_all("origin_week_panel", "county_devices", "unemployment"))
+        inputs = self.get_all("origin_week_panel", "county_devices", "unemployment")
+        return samples.origin_sample(*inputs, self.settings.window)
 
     # Models
 
     def sample_for(self, suites: Sequence[models.Suite]) -> DataFrame:
         """The sample that suites of one unit are fitted on, with just the columns that they read."""
         sample = self.site_sample if suites[0].unit == models.SITE else self.state_sample
-        return sample(models.columns_read(suites))
+        return sample(models.columns_read(suites) | {self.settings.cluster_by})
 
     def fit(self, suite: models.Suite) -> models.Fits:
         """Fit every model of a suite."""
-        return models.fit_suites(self.sample_for([suite]), [suite])[suite.name]
+        return models.fit_suites(self.sample_for([suite]), [suite], self.settings)[suite.name]
 
 
 def _narrowed(matched: DataFrame, columns: Collection[str] | None) -> DataFrame:

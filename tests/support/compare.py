@@ -1,8 +1,20 @@
 """Comparison of results as bags of rows."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 
+_LISTED_COLUMNS = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+RESULT_COLUMNS = dict(line.split(": ") for line in _LISTED_COLUMNS)
+
+
+def assert_result(name, df, wanted, **tolerances):
+    """Assert that a query's result has its published column names and types, and the wanted rows."""
+    assert ", ".join(map(" ".join, df.dtypes)) == RESULT_COLUMNS[name]
+    assert wanted.num_rows > 0
+    assert_same_rows(df, wanted, **tolerances)
+
 
 def rows(df):
     """The rows of a small DataFrame as sorted tuples, nulls first."""

@@ -1,5 +1,7 @@
 """What each query should return on a folder of input tables, computed without Spark."""
 
+from collections import Counter
+
 import duckdb
 import pyarrow as pa
 
@@ -57,6 +59,26 @@ class Expected:
             for cell in page_cells(page):
                 yield dict(zip(("page_id", "table_no", "row_no", "col_no", "cell_text"), (page_id, *cell)))
 
+    def _site_attrition(self):
+        stages = {
+            "roster": "site_roster",
+            "county": "site_counties",
+            "visits": "daily_visits_filled",
+            "policy": "site_day_panel",
+            "window": "imputed_weeks",
+            "sample": "site_sample",
+            "balance": "site_sample WHERE core = 1",
+            "fit": "model_rows WHERE family = 'poisson' AND outcome = 'visitors'",
+        }
+        days = {}
+        for stage, rows in stages.items():
+            self(rows.split()[0])
+            days[stage] = Counter(site for (site,) in self.database.sql(f"SELECT placekey FROM {rows}").fetchall())
+        for (site,) in self.database.sql("SELECT DISTINCT placekey FROM facilities WHERE placekey NOT NULL").fetchall():
+            lost_at = next((stage for stage in stages if not days[stage][site]), None)
+            panel, sample, fitted = (days[stage][site] for stage in ("policy", "sample", "fit"))
+            yield dict(placekey=site, lost_at=lost_at, panel_days=panel, sample_days=sample, fitted_days=fitted)
+
     def _run_analysis(self):
         fits = {}
         for family in FAMILIES:

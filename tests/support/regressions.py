@@ -210,9 +210,22 @@ class Regressions:
         for y in FIVE:
             yield from term_rows(fit(rows, y, [*REORDERED, "log_total_visits"]), outcome=y)
 
+    @cached_property
+    def _overdispersed(self):
+        return {y: fit(self._sites, y, REORDERED, "negbin") for y in FIVE}
+
+    def negbin_dispersion(self):
+        for y, result in self._overdispersed.items():
+            yield dict(outcome=y, theta=result.theta, theta_error=result.theta_error, n_obs=len(result.rows))
+
+    def origin_flow_model(self):
+        rows = self._frame("origin_sample").query("eweek <= 22 and number_devices_residing > 0")
+        rows = rows.assign(pair=rows.home_county_fips + rows.placekey, offset=np.log(rows.number_devices_residing))
+        result = fit(rows, "visitor_count", MAIN, unit="pair")
+        return [dict(row, pairs=result.rows.pair.nunique()) for row in term_rows(result)]
+
     def negbin_outcomes(self):
-        for y in FIVE:
-            result = fit(self._sites, y, REORDERED, "negbin")
+        for y, result in self._overdispersed.items():
             yield from (dict(row, theta=result.theta) for row in term_rows(result, outcome=y))
 
     def probit_any_visit(self):
@@ -265,6 +278,16 @@ class Regressions:
     def state_average_effects(self):
         return _average_rows(self._state_cohorts)
 
+    def relative_period_effects(self):
+        for level, fits in (("site", self._site_cohorts), ("state", self._state_cohorts)):
+            for y, (cells, result) in fits.items():
+                for period in {period for _, period in cells.values()}:
+                    kept = [term for term in cells if cells[term][1] == period and result.estimates[term] is not None]
+                    b, s = _weighted_mean(result, kept)
+                    values = dict(estimate=zero_below(b, 1e-9), std_error=zero_below(s, 1e-6))
+                    sizes = dict(cohorts=len(kept), cell_rows=int(result.rows[kept].to_numpy().sum()))
+                    yield dict(level=level, outcome=y, period=period, **values, **sizes)
+
 
 def _cohort_fit(rows, y, unit, clock, baseline):
     rows = usable(rows, y, WITH_COHORTS, "ols", unit)
@@ -289,10 +312,14 @@ def _average_rows(fits):
     for y, (cells, result) in fits.items():
         yield from term_rows(result, WITH_COHORTS, outcome=y)
         treated = [term for term, (_, period) in cells.items() if period >= 0 and result.estimates[term] is not None]
-        b = s = None
-        if treated:
-            sizes = result.rows[treated].mul(result.rows.get("w", 1.0), axis=0).sum()
-            shares = sizes / sizes.sum()
-            b = shares @ np.array([result.estimates[term] for term in treated])
-            s = math.sqrt(shares @ result.covariance.loc[treated, treated] @ shares)
+        b, s = _weighted_mean(result, treated)
         yield dict(outcome=y, term="att", estimate=b, std_error=s, n_obs=len(result.rows))
+
+
+def _weighted_mean(result, terms):
+    if not terms:
+        return None, None
+    sizes = result.rows[terms].mul(result.rows.get("w", 1.0), axis=0).sum()
+    shares = sizes / sizes.sum()
+    b = shares @ np.array([result.estimates[term] for term in terms])
+    return b, math.sqrt(max(shares @ result.covariance.loc[terms, terms] @ shares, 0))

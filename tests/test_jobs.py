@@ -7,14 +7,20 @@ import pytest
 
 from footfall import cli
 from footfall.jobs import datasets, headline
-from footfall.jobs.analysis import analyze, store_samples
+from footfall.jobs.analysis import analyze, open_panels, store_samples
 from footfall.jobs.build import build_panels
+from footfall.jobs.load import control_totals, load_deliveries
 from footfall.jobs.refresh import merge_deliveries, read_daily_panel
+from footfall.jobs.sensitivity import VARIATIONS, compare_studies
+from footfall.queries.jobs import run_sensitivity
 from footfall.runtime import local_frame
+from footfall.settings import Settings
+from footfall.sources.commits import MANIFESTS, Commits
 from footfall.sources.feeds import MissingFilesError
 from footfall.sources.store import COMPLETE, CsvDataset
 from footfall.study import Study
-from tests.support.compare import assert_same_rows, rows
+from tests.support.compare import assert_result, assert_same_rows, rows
+from tests.support.variations import expected_variations
 
 PANEL_QUERIES = ("coverage_table", "site_day_panel", "state_day_panel", "origin_week_panel", "county_devices")
 
@@ -62,6 +68,24 @@ def test_the_analysis_stores_every_fit_and_reuses_its_samples(spark, data_dir, o
         assert_same_rows(sample, expected(name))
 
 
+def test_a_fit_opens_only_the_months_of_its_window(spark, data_dir, output):
+    panel = open_panels(spark, output / "build", data_dir, window_only=True).site_day_panel
+    opened = rows(panel.selectExpr("int(regexp_extract(input_file_name(), 'month=([0-9]+)'))").distinct())
+    assert opened == [(100 * year + month,) for year in (2019, 2020) for month in range(2, 7)]
+
+
+def test_studies_follow_their_settings_and_are_reused_only_while_those_stay(spark, data_dir, tmp_path, caplog):
+    found = run_sensitivity(spark, data_dir, tmp_path)
+    assert_result("run_sensitivity", found, expected_variations(data_dir), rtol=1e-6)
+    changed = dict.fromkeys(("calendar", "roster"), VARIATIONS["calendar"])
+    with caplog.at_level(logging.INFO, "footfall"):
+        again = compare_studies(spark, data_dir, tmp_path, changed)
+    assert caplog.text.count("reusing") == 1
+    ((settings, converged, _),) = rows(again.select("settings", "converged", "n_obs").distinct())
+    assert Settings.from_json(settings) == VARIATIONS["calendar"] and converged
+    assert "_2021_" in again.first().files_passed_over
+
+
 def test_a_strict_build_names_missing_side_files(spark, small_dir, tmp_path):
     study, lost = Study(spark, small_dir), "home_panel_summary_2019_03_04.csv.gz"
     study.tables["home_panel"] = study.tables["home_panel"].where(f"source_file != '{lost}'")
@@ -106,7 +130,36 @@ def test_loading_appends_each_delivered_file_once(spark, tmp_path):
         cli.main(["load", f"--files={files}", f"--tables={tables}"])
     loaded = Study(spark, tables).tables
     assert rows(loaded["origin_flows"]) == [("a", "01", 4, name) for name in sorted(names * 2)]
-    assert [row[:4] for row in rows(loaded["labor_series"])] == [("S1 ", 2019, None, "  4.5")]
+    assert [row[:4] for row in rows(loaded["labor_series"])] == [("S1", 2019, None, "4.5")]
+
+
+def test_an_interrupted_load_holds_every_row_once_and_assembles_the_side_inputs(spark, tmp_path, monkeypatch):
+    files = {
+        "weekly_tract_2019_02_04.csv": 'placekey,origin_code,visitor_count\na,"",4\na,NA,4\n',
+        "county_cases.csv": "d2020_01_23,state_fips,county_fips,d2020_01_22\n5,01,1003,2\n",
+        "county_population.csv": "county_fips,state_fips,population\n1003,01,90\n1003,02,7\n",
+        "state_policies.csv": "state_name,elective_start\nA,3/1/20\nNA,\n",
+        "stance_scores.csv": "state_name,stance_score\nA,-2\nNA,3\n",
+        "ban_intervals.csv": "state_name,position,coding,in_force\nA,1,a,0\nA,0,b,1\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Commits, "publish", lambda *_: 1 / 0)
+        load_deliveries(spark, tmp_path, tmp_path / "tables")
+    assert sorted(sum(load_deliveries(spark, tmp_path, tmp_path / "tables").values(), [])) == sorted(files)
+    assert not any(load_deliveries(spark, tmp_path, tmp_path / "tables").values())
+
+    loaded = Study(spark, tmp_path / "tables").tables
+    assert rows(loaded["county_cases"]) == [("1003", None, None, "01", 90, 2, 5)]
+    policies = loaded["state_policies"].select("state_name", "stance_score", "ban_intervals.coding")
+    assert rows(policies) == [(None, None, None), ("A", -2, ["b", "a"])]
+    assert [row[1:] for row in rows(control_totals(spark, tmp_path / "tables", ["origin_flows"]))] == [
+        ("origin_code", 2, 0, None),
+        ("placekey", 2, 2, 2),
+        ("source_file", 2, 2, 54),
+        ("visitor_count", 2, 2, 8),
+    ]
 
 
 def test_merging_fills_grown_spans_and_survives_repeats_and_interruptions(spark, tmp_path):
@@ -122,7 +175,7 @@ def test_merging_fills_grown_spans_and_survives_repeats_and_interruptions(spark,
     assert merge(*first) == [(*row, None, "inserted") for row in first]
     later = [("a", april, 4), ("b", march, 9), ("b", march, 1)]
     merge(*later)
-    max(tmp_path.glob(f"*/{COMPLETE}")).unlink()
+    max(tmp_path.glob(f"{MANIFESTS}/*.json")).unlink()
     assert rows(read_daily_panel(spark, tmp_path)) == first
 
     merged = merge(*later)
@@ -134,5 +187,5 @@ def test_merging_fills_grown_spans_and_survives_repeats_and_interruptions(spark,
         ("b", february, 2, 2, "kept"),
         ("b", march, 9, 3, "updated"),
     ]
-    assert len(list(tmp_path.glob("*/month=202001"))) == 1
+    assert len(list(tmp_path.glob("*/period=202001"))) == 1
     assert merge(*later) == [(site, day, visitors, visitors, "kept") for site, day, visitors, _, _ in merged]

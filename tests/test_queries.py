@@ -1,6 +1,7 @@
 """The ready-made queries against their SQL definitions, or against brute force where they have none."""
 
 from concurrent.futures import ThreadPoolExecutor
+from math import exp, expm1
 
 import pytest
 
@@ -10,9 +11,11 @@ from footfall.plans import report
 from footfall.queries import context, descriptives, feeds, panels, regressions, samples
 from footfall.runtime import materialize
 from footfall.study import Study
-from tests.support.compare import assert_same_rows, rows
+from tests.support.compare import assert_result, assert_same_rows, rows
 
+CELL_KINDS = ("effect", "error", "estimate", "std_error")
 TESTED_APART = ("approx_catchment_sizes", "approx_weekly_quantiles", "report_tables", "fit_diagnostics")
+FITTED_FROM_THE_TABLES = ("poisson_daily_visits", "loglinear_state_fits", "run_study", "run_build", "run_analysis")
 PANELS = ("site_day_panel", "state_day_panel", "scale", "strata", "unemployment", "official_counts")
 
 
@@ -46,21 +49,22 @@ class TestFromTheInputTables:
         "name", ["refresh_daily_panel", "site_sample", "state_sample", *names_in(feeds, context, panels)]
     )
     def test_query(self, running, expected, name):
-        assert expected(name).num_rows > 0
-        assert_same_rows(running[name].result(), expected(name))
+        assert_result(name, running[name].result(), expected(name))
+
+    @pytest.mark.parametrize("name", FITTED_FROM_THE_TABLES)
+    def test_fit_or_job(self, running, expected, name):
+        assert_result(name, running[name].result(), expected(name), rtol=1e-6, atol=1e-8)
 
 
 @pytest.mark.usefixtures("shared_panels")
 class TestFromThePanels:
     @pytest.mark.parametrize("name", names_in(regressions))
     def test_regression(self, running, expected, name):
-        assert expected(name).num_rows > 0
-        assert_same_rows(running[name].result(), expected(name), rtol=1e-6, atol=1e-8)
+        assert_result(name, running[name].result(), expected(name), rtol=1e-6, atol=1e-8)
 
     @pytest.mark.parametrize("name", names_in(samples, descriptives))
     def test_query(self, running, expected, name):
-        assert expected(name).num_rows > 0
-        assert_same_rows(running[name].result(), expected(name))
+        assert_result(name, running[name].result(), expected(name))
 
     def test_the_report_shows_the_fits_of_the_other_queries(self, spark, data_dir, expected):
         tables = regressions.report_tables(spark, data_dir)
@@ -73,6 +77,16 @@ class TestFromThePanels:
         for table, (_, *cells) in zip(report.TABLES, shown, strict=True):
             assert list(filter(None, cells)) == [sizes[table.family, "|".join(key)] for key in table.columns]
 
+        compared = {(row.table_no, row.label, row.kind): row[5:] for row in tables.collect() if row.kind in CELL_KINDS}
+        for table_no, table in enumerate(report.TABLES, start=1):
+            for term in expected(table.family).to_pylist():
+                key, label = tuple(term.values())[: list(term).index("term")], report.TERM_LABELS.get(term["term"])
+                if key in table.columns and label and term["std_error"] is not None:
+                    b, s = term["estimate"], term["std_error"]
+                    for kind, value in zip(CELL_KINDS[: 4 if table.with_raw else 2], (expm1(b), exp(b) * s, b, s)):
+                        cell = compared[table_no, label, kind][list(table.columns).index(key)]
+                        assert float(cell.strip("()*")) == pytest.approx(value, rel=0.006, abs=1e-8)
+
     def test_diagnostics_cover_every_fit(self, spark, data_dir, expected):
         fits = regressions.fit_diagnostics(spark, data_dir)
         sizes_and_effects = fits.select("family", "model", "n_obs", "elective_effect")

@@ -1,10 +1,12 @@
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from footfall.runtime import local_frame
-from footfall.sources.store import CsvDataset, MonthlyTable
+from footfall.sources.commits import WEEK, Batch, CheckpointMismatchError, PeriodTable
+from footfall.sources.store import MONTH, CsvDataset
 from tests.support.compare import rows
 
 CODES = CsvDataset("codes", "code string, n bigint")
@@ -30,18 +32,35 @@ def test_a_write_replaces_the_dataset_and_a_failed_one_does_not(spark, tmp_path)
     assert CODES.path(spark, tmp_path) not in CODES.superseded(spark, tmp_path)
 
 
-def test_an_upsert_rewrites_only_its_months_and_only_once(spark, tmp_path):
-    table = MonthlyTable(spark, tmp_path / "table", "date date, n bigint")
+def add(spark, table, number, *changes, stream="one"):
+    changes = local_frame(spark, changes, "date date, n bigint")
+    return table.upsert(changes, ["date"], Batch(stream, number), n="sum(n)")
 
-    def add(tag, *changes):
-        return table.upsert(local_frame(spark, changes, "date date, n bigint"), ["date"], tag, n="sum(n)")
 
-    assert (add("nothing"), rows(table.read())) == ([], [])
-    assert add("a", (JANUARY, 1), (FEBRUARY, 2), (FEBRUARY, 3)) == [202001, 202002]
-    january_files = table.read([202001]).inputFiles()
+@pytest.mark.parametrize("period, first, second", [(MONTH, 202001, 202002), (WEEK, 20191230, 20200203)])
+def test_an_upsert_rewrites_only_its_periods_and_only_once(spark, tmp_path, period, first, second):
+    table = PeriodTable(spark, tmp_path / "table", "date date, n bigint", period)
+    assert (add(spark, table, 0), rows(table.read())) == ([], [])
+    assert add(spark, table, 1, (JANUARY, 1), (FEBRUARY, 2), (FEBRUARY, 3)) == [first, second]
+    january_files = table.read([first]).inputFiles()
     for _ in range(2):
-        assert add("b", (FEBRUARY, 10)) == [202002]
+        assert add(spark, table, 2, (FEBRUARY, 10)) == [second]
         assert rows(table.read()) == [(JANUARY, 1), (FEBRUARY, 15)]
-    assert (table.read([202001]).inputFiles(), table.superseded()) == (january_files, [])
-    add("c", (JANUARY, 1))
-    assert [Path(path).name for path in table.superseded()] == ["v00000001-a"]
+    assert (table.read([first]).inputFiles(), table.superseded()) == (january_files, [])
+    add(spark, table, 3, (JANUARY, 1))
+    assert [Path(path).name for path in table.superseded()] == [Path(january_files[0]).parents[1].name]
+    for stream, number in (("another", 0), ("another", 4), ("one", 2), ("one", 5)):
+        with pytest.raises(CheckpointMismatchError):
+            add(spark, table, number, (JANUARY, 1), stream=stream)
+
+
+def test_a_late_commit_reads_no_more_metadata_than_an_early_one(spark, tmp_path):
+    table, calls = PeriodTable(spark, tmp_path, "date date, n bigint"), []
+    table._commits.folder = folder = Mock(wraps=table._commits.folder)
+    for number in range(50):
+        folder.reset_mock()
+        assert not table.has_applied(Batch("one", number))
+        table.replace_periods(None, Batch("one", number))
+        calls.append([call[0] for call in folder.mock_calls])
+    assert calls[49] == calls[2] and "glob" not in calls[49]
+    assert PeriodTable(spark, tmp_path, "date date, n bigint").has_applied(Batch("one", 49))

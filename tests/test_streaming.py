@@ -1,11 +1,14 @@
 """The streams against the SQL definitions of batch queries, with restarts and a failure in between."""
 
+import shutil
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from footfall.sources.store import MonthlyTable
+from footfall.settings import Settings
+from footfall.sources.commits import PeriodTable
 from footfall.streaming import flows, visits
 from footfall.streaming.deliveries import read_deliveries
 from footfall.study import Study
@@ -40,14 +43,14 @@ def deliver(spark, small_dir, tmp_path):
 
 def fail_after_the_first_writes(monkeypatch, start):
     """Run a stream that dies when its tables are written but its batch is not yet checkpointed."""
-    upsert = MonthlyTable.upsert
+    upsert = PeriodTable.upsert
 
     def upsert_and_fail(*arguments, **merged):
         upsert(*arguments, **merged)
         raise OSError("made-up outage")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
-        patch.setattr(MonthlyTable, "upsert", upsert_and_fail)
+        patch.setattr(PeriodTable, "upsert", upsert_and_fail)
         start().awaitTermination()
 
 
@@ -92,3 +95,30 @@ def test_late_devices_revise_the_caps_of_earlier_flows(spark, study, batch, deli
     fail_after_the_first_writes(monkeypatch, lambda: start(1, 0))
     start(None, 1).awaitTermination()
     assert_same_rows(table.read(), batch("capped_county_flows"))
+
+
+@pytest.mark.parametrize("name", ["daily visits", "state matrix", "county flows"])
+def test_a_table_restored_without_its_checkpoint_is_refused(study, small_dir, deliver, tmp_path, name):
+    monthly, origin_flows, home_panel = map(deliver, ("monthly_patterns", "origin_flows", "home_panel"))
+    for table in ("monthly_patterns", "origin_flows"):
+        pq.write_table(pq.read_table(f"{small_dir}/{table}.parquet")[:5], tmp_path / table / "few.parquet")
+    follow = {
+        "daily visits": lambda path: visits.follow_daily_visits(monthly, study.listed_keys, path),
+        "state matrix": lambda path: flows.follow_state_matrix(origin_flows, study.listed_keys, study.roster, path),
+        "county flows": lambda path: flows.follow_county_flows(origin_flows, home_panel, study.listed_keys, path),
+    }[name]
+    follow(tmp_path / "table").awaitTermination()
+    shutil.copytree(tmp_path / "table", tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(StreamingQueryException, match="together with its checkpoint"):
+        follow(tmp_path / "restored").awaitTermination()
+
+
+def test_files_of_a_later_year_are_reported_or_followed(spark, study, deliver, tmp_path, caplog):
+    stream, name = deliver("monthly_patterns"), "monthly_patterns_2021_02_01.csv.gz"
+    row = study.listed_keys.filter(study.tables["monthly_patterns"]).where("visits_by_day0 is not null").limit(1)
+    row = row.drop("source_file").selectExpr("*", f"'{name}' as source_file")
+    pq.write_table(row.toArrow(), tmp_path / "monthly_patterns" / "late.parquet")
+    for years, is_followed in (((2021,), True), ((2020,), False)):
+        path = tmp_path / str(years[0])
+        visits.follow_daily_visits(stream, study.listed_keys, path, settings=Settings(years=years)).awaitTermination()
+        assert (visits.daily_visits_table(spark, path).read().count() > 0) == is_followed == (name not in caplog.text)
