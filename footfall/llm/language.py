@@ -69,7 +69,9 @@ def train_language_model(
     that returns expected counts per language and piece.
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).selectExpr("string(lang) as lang", "text")
-    sizes = dict(usable.groupBy("lang").count().orderBy("lang").limit(max_languages + 1).collect())
+    # Copies are drawn or passed over together, so a language's sampling rate must follow its distinct texts.
+    distinct_texts = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(distinct_texts.orderBy("lang").limit(max_languages + 1).collect())
     if len(sizes) > max_languages:
         raise ValueError(f"more than {max_languages} languages; raise max_languages if that is intended")
     model = LanguageModel(vocabulary, tuple(sizes), np.full((len(vocabulary), len(sizes)), 1 / len(vocabulary)))

@@ -42,9 +42,9 @@ def test_sums_equal_those_over_listed_segmentations():
 
 def test_odd_rows_and_whole_texts(spark):
     # Two made-up languages with the same letters, which only pieces tell apart.
-    labelled = [(1, "ab abab ab", "one")] * 2 + [(None, "ba baba ba", "two")]
+    labelled = [(1, "ab abab ab", "one")] * 500 + [(None, "ba baba ba", "two")]
     labelled += [(3, "ba", None), (4, None, "x"), (5, "1", "y")]
-    model = train_language_model(local_frame(spark, labelled, SCHEMA), VOCABULARY)
+    model = train_language_model(local_frame(spark, labelled, SCHEMA), VOCABULARY, texts_per_language=1)
     assert model.languages == ("one", "two")
     np.testing.assert_allclose(model.probabilities.sum(axis=0), 1)
     cases = {"AB ab": "one", "ab " * 100_000 + "ba " * 300_000: "two", "baba" + "x" * 200_000: "two"}
