@@ -24,8 +24,8 @@ _DIALECT = {
     "header": True,
     "nullValue": NULL_TEXT,
     "escape": '"',
-    # The parser swallows this character next to a quotation mark. It is NUL unless a noncharacter is named.
-    "charToEscapeQuoteEscaping": "\uffff",
+    # Left unset this is NUL, which the parser would then swallow next to a quotation mark.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

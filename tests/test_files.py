@@ -19,7 +19,8 @@ def put(folder, name, text):
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_any_text_survives_csv(spark, tmp_path, compression):
     # Made-up text: every short combination of the characters that CSV treats specially.
-    texts = ["".join(parts) for size in range(4) for parts in itertools.product('",\\\n\r #é\t\0 ', repeat=size)]
+    special = '",\\\n\r #é\t\0 ' + "\uffff"
+    texts = ["".join(parts) for size in range(4) for parts in itertools.product(special, repeat=size)]
     original = local_frame(
         spark, [(text, text, 0.1) for text in [*texts, None, "x" * 100_000]], "a string, b string, c double"
     )
