@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, KeySet, lookup_side
 from footfall.plans import flows, samples, sites
+from footfall.queries.feeds import extract_tract_visits
 from footfall.runtime import materialize
 from footfall.study import Study
 from tests.support.compare import rows
@@ -37,6 +38,10 @@ def test_extraction_filters_at_the_scan_and_needs_no_shuffle(study):
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_a_stored_extract_does_not_read_its_feed_again(spark, small_dir):
+    assert "origin_flows" not in " ".join(extract_tract_visits(spark, small_dir).inputFiles())
+
+
 def test_feeds_behind_unused_columns_are_not_read(study):
     plan = plan_of(study.site_day_panel.select("placekey", "date", "visitors", "elective_ban"))
     assert "monthly_patterns" in plan

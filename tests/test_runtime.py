@@ -1,6 +1,8 @@
 import subprocess
 import sys
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import cloudpickle
@@ -18,6 +20,23 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(runtime.checkpoint_root(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_scratch_tables_end_with_their_block_and_take_nothing_else(spark):
+    with runtime.scratch_tables(spark) as store:
+        step = store(spark.range(5))
+        files, result = step.inputFiles(), runtime.materialize(step)
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert result.count() == 5
+
+
+def test_rows_are_spread_by_their_size_unless_a_count_is_set(spark, configure, monkeypatch):
+    stored = runtime.materialize(spark.range(50_000))
+    monkeypatch.setattr(runtime, "INPUT_BYTES_PER_TASK", runtime.input_bytes(stored) // 300)
+    configure("spark.sql.shuffle.partitions", "200")
+    assert runtime.spread(stored).rdd.getNumPartitions() == 200
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    assert runtime.spread(stored).rdd.getNumPartitions() == 300
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         return SimpleNamespace(
