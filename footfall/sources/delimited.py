@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import csv
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from footfall.runtime import CONCURRENT_JOBS, local_frame, run_concurrently
+from footfall.functions.literals import is_in
+from footfall.runtime import local_frame
 from footfall.sources.files import Folder
 from footfall.sources.schemas import SOURCE_FILE, with_source_file
 
@@ -29,6 +30,15 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark reports the name as it stands in a URI, where a plus sign is not a space.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_HEADER_SCAN = {
+    # No file is large enough to be split, and opening one costs so much that no two share a task.
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    # Adaptive execution would drop a scan that finds no row from the plan, and its observation with it.
+    "spark.sql.adaptive.enabled": "false",
+}
 
 
 def write_csv(df: DataFrame, path: str, compression: str = "none", partition_by: Sequence[str] = ()) -> None:
@@ -66,40 +76,67 @@ def read_by_name(
     """
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     scans = []
-    for header, files in _by_header(spark, folder, list(names), separator).items():
+    for header, files in _by_header(spark, folder, names, separator).items():
         written = {heading.strip(): heading for heading in header}
         if declared.keys().isdisjoint(written):
             raise ValueError(f"{folder}/{files[0]} does not start with a header of the expected columns")
         layout = StructType([StructField(heading, declared.get(heading.strip(), StringType())) for heading in header])
-        reader = _reader(spark, separator, empty_is_null).schema(layout).option("pathGlobFilter", _glob_for(files))
+        scan = _only_files(_reader(spark, separator, empty_is_null).schema(layout).csv(str(folder)), files)
         columns = [
             f"`{written[name]}` as {name}" if name in written else f"cast(null as {data_type.simpleString()}) as {name}"
             for name, data_type in declared.items()
         ]
-        # Spark reports the name as it stands in a URI, where a plus sign is not a space.
-        file_name = f"url_decode(replace(_metadata.file_name, '+', '%2B')) as {SOURCE_FILE}"
-        scans.append(reader.csv(str(folder)).selectExpr(*columns, file_name))
+        scans.append(scan.selectExpr(*columns, f"{_FILE_NAME} as {SOURCE_FILE}"))
     return reduce(DataFrame.union, scans) if scans else local_frame(spark, [], with_source_file(schema))
 
 
 def headings(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
     """The column names that occur in the headers of the named CSV files."""
-    layouts = _by_header(spark, folder, list(names), ",")
+    layouts = _by_header(spark, folder, names, ",")
     return list(dict.fromkeys(heading.strip() for header in layouts for heading in header))
 
 
-def _by_header(spark: SparkSession, folder: str, names: list[str], separator: str) -> dict[tuple[str, ...], list[str]]:
+def first_lines(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, str]:
+    """The first line of each named file, plain or compressed. Empty files are left out, and a missing one is an error.
+
+    The executors open the files: each gets a task, which a limit of one row ends after the first line. The
+    lines are observed on their way to that limit. A file counts as empty only once a scan of nothing but
+    such files has found no line, so none is lost if Spark meets the limit without running every task.
+    """
+    waiting, lines = set(names), {}
+    if missing := waiting.difference(Folder(spark, folder).glob()):
+        raise FileNotFoundError(f"{folder} has no file {min(missing)}")
+    session = spark.newSession()
+    storage_settings = {key: value for key, value in spark.conf.getAll.items() if not key.startswith("spark.")}
+    for key, value in (storage_settings | _HEADER_SCAN).items():
+        session.conf.set(key, value)
+    is_first = "_metadata.file_block_start = 0 and monotonically_increasing_id() % shiftleft(1L, 33) = 0"
+    while waiting:
+        scan, seen = _only_files(session.read.text(str(folder)), waiting), Observation()
+        heads = scan.selectExpr(f"if({is_first}, struct({_FILE_NAME}, value), null) as head")
+        heads.observe(seen, F.collect_set("head").alias("heads")).limit(1).write.format("noop").mode("append").save()
+        if not (found := dict(seen.get["heads"])):
+            break
+        lines |= found
+        waiting -= found.keys()
+    return lines
+
+
+def _by_header(
+    spark: SparkSession, folder: str, names: Iterable[str], separator: str
+) -> dict[tuple[str, ...], list[str]]:
     """Group files by their header, which is all that is read of them here. Empty files are left out."""
-    shares = (names[first::CONCURRENT_JOBS] for first in range(min(len(names), CONCURRENT_JOBS)))
-    first_lines = Folder(spark, folder).first_lines
     layouts = defaultdict(list)
-    for lines in run_concurrently(spark, [partial(first_lines, share) for share in shares]):
-        for name, line in lines.items():
-            if line is not None:
-                layouts[tuple(next(csv.reader([line.lstrip("\ufeff")], delimiter=separator)))].append(name)
+    for name, line in sorted(first_lines(spark, folder, names).items()):
+        layouts[tuple(next(csv.reader([line.lstrip("\ufeff")], delimiter=separator)))].append(name)
     return layouts
 
 
+def _only_files(scan: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Spark applies this filter to the folder's listing, so the other files are never opened."""
+    return scan.where(is_in(_FILE_NAME, sorted(names)))
+
+
 def _reader(spark: SparkSession, separator: str, empty_is_null: bool) -> DataFrameReader:
     # Tab-separated text knows no quoting, so its records are lines and its files can be split.
     quoting = {"quote": ""} if separator == "\t" else {"multiLine": True}
@@ -107,7 +144,3 @@ def _reader(spark: SparkSession, separator: str, empty_is_null: bool) -> DataFra
     return spark.read.options(
         **_DIALECT, **quoting, sep=separator, emptyValue=empty, enforceSchema=False, mode="FAILFAST"
     )
-
-
-def _glob_for(names: Iterable[str]) -> str:
-    return "{" + ",".join(re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) for name in names) + "}"

@@ -14,10 +14,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._conf = spark._jsc.hadoopConfiguration()
-        self._path_type = self._java("org.apache.hadoop.fs.Path")
-        self._fs = self._path_type(self.path).getFileSystem(self._conf)
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path_type(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def glob(self, pattern: str = "*") -> list[str]:
         """Sorted paths that match ``pattern``, relative to the folder; none if it does not exist."""
@@ -75,23 +73,5 @@ class Folder:
         modified = self._fs.getFileStatus(child).getModificationTime()
         return f"{name}:{summary.getLength()}:{summary.getFileCount()}:{modified}"
 
-    def first_lines(self, names: list[str]) -> dict[str, str | None]:
-        """The first line of each plain or compressed file, without reading the rest; None if empty."""
-        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._conf)
-        decoder, buffered = self._java("java.io.InputStreamReader"), self._java("java.io.BufferedReader")
-        lines = {}
-        for name in names:
-            child = self._child(name)
-            codec, stream = codecs.getCodec(child), self._fs.open(child)
-            try:
-                stream = codec.createInputStream(stream) if codec else stream
-                lines[name] = buffered(decoder(stream, "UTF-8")).readLine()
-            finally:
-                stream.close()
-        return lines
-
     def _child(self, name: str):
         return self._path_type(f"{self.path}/{name}")
-
-    def _java(self, class_name: str):
-        return getattr(self._jvm, class_name)

@@ -8,7 +8,7 @@ from footfall.plans.monitoring import day_column_report, weekly_file_report
 from footfall.plans.published import unemployment_rates
 from footfall.runtime import local_frame
 from footfall.sources import feeds, schemas
-from footfall.sources.delimited import read_by_name, read_csv, write_csv
+from footfall.sources.delimited import first_lines, read_by_name, read_csv, write_csv
 from tests.support.compare import rows
 
 
@@ -55,6 +55,28 @@ def test_values_follow_their_column_names(spark, tmp_path):
     ]
 
 
+def test_thousands_of_files_of_mixed_layout(spark, tmp_path):
+    layouts = ("a,b\n{0},-{0}\n", "b,a\n-{0},{0}\n", "b,note,a\n-{0},x,{0}\n")
+    names = [f"part_{number}.csv{'.gz' * (number % 2)}" for number in range(2_000)]
+    for number, name in enumerate(names):
+        put(tmp_path, name, layouts[number % 3].format(number))
+    found = read_by_name(spark, tmp_path, names, "a int, b int")
+    assert rows(found) == [(number, -number, name) for number, name in enumerate(names)]
+
+
+def test_only_the_start_of_a_file_is_read_for_its_header(spark, tmp_path):
+    # Corrupted on purpose: reading either of these files to its end is an error.
+    whole = gzip.compress("\n".join(["a,b", *map(str, range(500_000))]).encode())
+    (tmp_path / "cut.csv.gz").write_bytes(whole[: len(whole) // 2])
+    (tmp_path / "unwanted.csv.gz").write_bytes(b"not gzip")
+    put(tmp_path, "empty.csv.gz", "")
+    put(tmp_path, "plain.csv", "b\r\n1\r\n")
+    found = first_lines(spark, tmp_path, ["cut.csv.gz", "empty.csv.gz", "plain.csv"])
+    assert found == {"cut.csv.gz": "a,b", "plain.csv": "b"}
+    with pytest.raises(FileNotFoundError, match="lost.csv"):
+        first_lines(spark, tmp_path, ["plain.csv", "lost.csv"])
+
+
 def test_monthly_files_are_chosen_by_name(spark, tmp_path):
     put(tmp_path, "m_patterns_2019_01.csv.gz", "visits_by_day1,placekey,visits_by_day0\n5,a,NA\n6,b,2\n")
     put(tmp_path, "m_patterns_2021_01.csv.gz", "not even CSV")
