@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import datasets
+from footfall.operators.joins import narrow_rows
 from footfall.plans import extracts
-from footfall.runtime import materialize, run_concurrently
+from footfall.runtime import materialize, run_concurrently, scratch_tables
 from footfall.sources import schemas
 from footfall.sources.feeds import read_matching_files, read_site_list
 from footfall.sources.store import CsvDataset
@@ -27,11 +28,12 @@ def extract_from_files(
 ) -> None:
     """Extract from folders of delivered CSV files. The flows may share the weekly feed's folder.
 
-    Files are chosen by the feed and year in their names. Each feed is read once, and other places are
-    dropped at the scan if the site list is small enough to broadcast. A rerun replaces the earlier output.
+    Files are chosen by the feed and year in their names. Each feed is parsed once, and other places are
+    dropped at the scan: all of them if the site list is small enough to broadcast, and otherwise most. A rerun
+    replaces the earlier output.
     """
     sites = materialize(read_site_list(spark, site_list).select("placekey"))
-    listed = extracts.listed_keys(sites, sites.count())
+    listed = extracts.listed_keys(sites, narrow_rows(sites))
     feeds = (
         (datasets.DAILY_VISITS, extracts.daily_visits, monthly_dir, "patterns", schemas.MONTHLY_PATTERNS),
         (datasets.WEEKLY_STATS, extracts.weekly_stats, weekly_dir, "patterns", schemas.WEEKLY_PATTERNS),
@@ -41,7 +43,8 @@ def extract_from_files(
 
     def extract(dataset: CsvDataset, plan: Callable[..., DataFrame], folder: str, feed: str, schema: str) -> None:
         rows = read_matching_files(spark, folder, extracts.name_tokens(feed, years), schema)
-        dataset.write(plan(rows, listed, years), output_dir)
+        with scratch_tables(spark) as store:
+            dataset.write(plan(listed.parsed_once(rows, store), listed, years), output_dir)
 
     run_concurrently(spark, [partial(extract, *feed) for feed in feeds])
 

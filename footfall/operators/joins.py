@@ -4,22 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from footfall.operators.relational import derive, summarize
-from footfall.runtime import materialize
+from footfall.runtime import Store, materialize
 
 BROADCAST_ROWS_SETTING = "spark.footfall.broadcastRows"
 HOT_KEY_ROWS_SETTING = "spark.footfall.hotKeyRows"
 _DEFAULTS = {BROADCAST_ROWS_SETTING: 2_000_000, HOT_KEY_ROWS_SETTING: 1_000_000}
 
+# The broadcast limit counts rows that hold at most this much text on average.
+NARROW_ROW_BYTES = 32
+
+# A Bloom filter of fixed size: a key's hash picks one of these 64-bit cells, and three bits within it.
+_BLOOM_CELLS = 2**21
+
+
+def narrow_rows(df: DataFrame) -> int:
+    """How many narrow rows ``df`` is worth: its rows, or more if its string and binary values are long."""
+    texts = [field.name for field in df.schema if isinstance(field.dataType, (StringType, BinaryType))]
+    count, *sizes = df.select(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
+    return max(count, sum(filter(None, sizes)) // NARROW_ROW_BYTES)
+
 
 def fits_broadcast(lookup: DataFrame, max_rows: int) -> bool:
-    """Whether a narrow table of at most ``max_rows`` rows is within ``spark.footfall.broadcastRows``."""
+    """Whether a table of at most ``max_rows`` :func:`narrow_rows` is within ``spark.footfall.broadcastRows``."""
     return max_rows <= _setting(lookup, BROADCAST_ROWS_SETTING)
 
 
 def lookup_side(lookup: DataFrame, max_rows: int) -> DataFrame:
-    """Mark how a narrow table of at most ``max_rows`` rows is to be joined to a much larger one.
+    """Mark how a table of at most ``max_rows`` :func:`narrow_rows` is to be joined to a much larger one.
 
     Up to ``spark.footfall.broadcastRows`` rows it is broadcast, and beyond that merge joined. Spark's
     own estimates ignore how far rows multiply when they are unfolded, so it could otherwise broadcast
@@ -30,27 +44,36 @@ def lookup_side(lookup: DataFrame, max_rows: int) -> DataFrame:
 
 
 class KeySet:
-    """A single column of at most ``max_rows`` keys, by which raw feeds are filtered."""
+    """A single column of keys, at most ``max_rows`` :func:`narrow_rows`, by which raw feeds are filtered."""
 
     def __init__(self, keys: DataFrame, max_rows: int):
         (self._key,) = keys.columns
         self._is_small = fits_broadcast(keys, max_rows)
-        self._keys = keys if self._is_small else materialize(keys.distinct())
+        self._keys = keys
+        if not self._is_small:
+            self._keys = materialize(keys.distinct())
+            self._bloom = materialize(summarize(self._hashed(self._keys), ["_cell"], _bits="bit_or(_mask)"))
+
+    def parsed_once(self, feed: DataFrame, store: Store) -> DataFrame:
+        """Prepare a feed that is costly to scan for :meth:`filter`, which looks twice at it if the set is large."""
+        return feed if self._is_small else store(self._sieve(feed))
 
     def filter(self, feed: DataFrame) -> DataFrame:
         """The rows of ``feed`` whose key is in the set.
 
-        A set too large to broadcast needs a shuffle, in which one key could bring much of the feed to
-        one task. Keys with more than ``spark.footfall.hotKeyRows`` rows are therefore cut into pieces
-        of that size. Adaptive execution cannot be left to do this: it declines to split a join whose
-        partitioning a later aggregation by the same key would reuse.
+        A set too large to broadcast needs a shuffle. A Bloom filter keeps most other keys' rows out of it,
+        but one key could still bring much of the feed to one task. Keys with more than
+        ``spark.footfall.hotKeyRows`` rows are therefore cut into pieces of that size. Adaptive execution
+        cannot be left to do this: it declines to split a join whose partitioning a later aggregation by
+        the same key would reuse.
         """
         key = self._key
         if self._is_small:
             return feed.join(F.broadcast(self._keys), key, "left_semi")
+        feed = self._sieve(feed)
         sizes = summarize(feed, [key], _pieces=f"ceil(count(*) / {_setting(feed, HOT_KEY_ROWS_SETTING)})")
         hot = materialize(sizes.where("_pieces > 1"))
-        hot = F.broadcast(hot) if hot.count() <= _DEFAULTS[BROADCAST_ROWS_SETTING] else hot
+        hot = F.broadcast(hot) if narrow_rows(hot) <= _DEFAULTS[BROADCAST_ROWS_SETTING] else hot
         # The piece does not depend on row order, so a retried task sends each row to the same place.
         piece = "if(_pieces is null, 0, pmod(xxhash64(spark_partition_id(), *), _pieces))"
         pieces = "explode(sequence(0, coalesce(_pieces, 1) - 1)) as _piece"
@@ -60,6 +83,17 @@ class KeySet:
             .drop("_piece", "_pieces")
         )
 
+    def _sieve(self, feed: DataFrame) -> DataFrame:
+        """All rows whose key is in the set, and the few others that pass its Bloom filter."""
+        probed = self._hashed(feed).join(F.broadcast(self._bloom), "_cell")
+        return probed.where("(_bits & _mask) = _mask").drop("_cell", "_mask", "_bits")
+
+    def _hashed(self, df: DataFrame) -> DataFrame:
+        # Hashed as text, a key is the same in columns of different integer types.
+        hashed = f"xxhash64(string({self._key}))"
+        mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+        return derive(df, _cell=f"pmod(shiftright({hashed}, 18), {_BLOOM_CELLS})", _mask=mask)
+
 
 def _setting(df: DataFrame, name: str) -> int:
     return int(df.sparkSession.conf.get(name, str(_DEFAULTS[name])))

@@ -32,7 +32,7 @@ def name_tokens(feed: str, years: Sequence[int] = YEARS) -> list[str]:
 
 
 def listed_keys(facilities: DataFrame, row_count: int) -> KeySet:
-    """Every placekey on a site list of ``row_count`` rows, eligible or not."""
+    """Every placekey on a site list whose keys are worth ``row_count`` narrow rows, eligible or not."""
     return KeySet(facilities.select("placekey"), row_count)
 
 

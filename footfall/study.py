@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.literals import Sql
-from footfall.operators.joins import KeySet, lookup_side
+from footfall.operators.joins import KeySet, lookup_side, narrow_rows
 from footfall.operators.series import run_dates
 from footfall.plans import (
     benchmarks,
@@ -93,7 +93,7 @@ class Study:
 
     @dataset
     def _site_list_rows(self) -> int:
-        return self.tables["facilities"].count()
+        return narrow_rows(self.tables["facilities"].select("placekey"))
 
     def site_lookup(self, per_site: DataFrame) -> DataFrame:
         """Prepare a table with at most one row per listed site for joining to a larger one."""
@@ -226,7 +226,7 @@ class Study:
     @dataset
     def county_flows(self) -> DataFrame:
         residents = materialize(self.tract_devices)
-        return flows.capped_county_flows(self.tract_visits, lookup_side(residents, residents.count()))
+        return flows.capped_county_flows(self.tract_visits, lookup_side(residents, narrow_rows(residents)))
 
     @dataset
     def county_flow_grid(self) -> DataFrame:

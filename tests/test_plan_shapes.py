@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, KeySet, lookup_side
+from footfall.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, KeySet, lookup_side, narrow_rows
 from footfall.plans import flows, samples, sites
 from footfall.queries.feeds import extract_tract_visits
 from footfall.runtime import materialize
@@ -64,6 +64,24 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure):
     assert "BroadcastHashJoin" not in plan_of(spark.range(9).join(lookup_side(spark.range(101), 101), "id"))
 
 
+def test_long_keys_count_towards_the_broadcast_limit(spark, study, configure):
+    assert narrow_rows(spark.range(50).selectExpr("id", "string(id) as short", "string(null) as missing")) == 50
+    assert narrow_rows(spark.range(0).selectExpr("string(id) as short")) == 0
+    configure(BROADCAST_ROWS_SETTING, "100")
+    study.tables["facilities"] = spark.range(50).selectExpr("lpad(id, 1000, '0') as placekey")
+    assert "SortMergeJoin" in plan_of(study.weekly_stats)
+
+
+def test_a_large_key_set_parses_a_feed_once_and_stores_little_beyond_its_own_rows(spark, tmp_path, configure):
+    configure(BROADCAST_ROWS_SETTING, "100")
+    (tmp_path / "feed.csv").write_text("".join(f"{site},7\n" for site in ["", *range(50_000)]))
+    keys = KeySet(spark.range(900).toDF("site"), 900)
+    parsed = keys.parsed_once(spark.read.csv(str(tmp_path), "site int, x int"), materialize)
+    assert parsed.count() < 950
+    (tmp_path / "feed.csv").write_text("")
+    assert rows(keys.filter(parsed)) == [(site, 7) for site in range(900)]
+
+
 def test_a_large_key_set_splits_a_third_of_the_feed_that_are_copies_of_one_row(spark, configure):
     configure(BROADCAST_ROWS_SETTING, "100")
     configure(HOT_KEY_ROWS_SETTING, "200")
