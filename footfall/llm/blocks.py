@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from typing import NamedTuple
 
 from footfall.llm.markup import BLOCK_TAGS, attributes_of, plain, tokens
@@ -23,6 +24,11 @@ _ZONE_WORDS = {
     "content": "article content entry main post story",
 }
 _ZONES = {word: (rank, zone) for rank, (zone, words) in enumerate(_ZONE_WORDS.items()) for word in words.split()}
+# Zone words that keep their meaning at the end of a longer word, as in "pagefooter".
+_ZONE_ENDING = re.compile(r"(?:banner|comments?|content|footer|header|menu|nav|sidebar)\Z")
+# The zones that wrappers around a whole page are often named after, and the tags that are never such wrappers.
+_WRAPPER_ZONES = ("form", "header", "menu", "sidebar")
+_LANDMARK_TAGS = ("aside", "header", "nav")
 # For a start tag, the open elements that it ends. Any block ends a paragraph.
 _IMPLIED_ENDS = {
     "li": ("p", "li"),
@@ -37,14 +43,14 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Element:
-    """A block-level element. Inline elements only contribute text."""
+    """A block-level element, or another that stands for a part of the page. The rest only contribute text."""
 
-    __slots__ = ("tag", "parent", "depth", "names", "zone", "prose", "has_headline", "context", "core_depth")
+    __slots__ = ("tag", "parent", "depth", "names", "zone", "prose", "has_headline", "context", "core_depth", "fork")
 
     def __init__(self, tag: str, raw_attributes: str = "", parent: Element | None = None):
         self.tag, self.parent, self.depth = tag, parent or self, parent.depth + 1 if parent else 0
         self.names, self.zone = _describe(tag, raw_attributes)
-        self.prose, self.has_headline, self.core_depth = 0.0, False, None
+        self.prose, self.has_headline, self.core_depth, self.fork = 0.0, False, None, None
         self.context = _Context(frozenset(), "page", "page", False)
 
 
@@ -68,11 +74,18 @@ class Block(NamedTuple):
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks that have text, in page order. Missing end tags are implied, and stray ones ignored."""
     root = current = Element("")
-    elements, blocks, open_tags = [], [], dict.fromkeys(BLOCK_TAGS, 0)
+    elements, blocks, open_tags, open_inline = [], [], defaultdict(int), defaultdict(list)
     pending, linked, in_link = [], 0, False
     for tag, attributes, text in (*tokens(html), ("/html", "", "")):
         name = tag.lstrip("/")
-        if name in BLOCK_TAGS:
+        is_boundary = name in BLOCK_TAGS
+        if name in ("ins", "span") or "-" in name:
+            if tag == name:
+                is_boundary = not pending and current.tag != "p" and _is_page_part(name, attributes)
+                open_inline[name].append(is_boundary)
+            elif open_inline[name]:
+                is_boundary = open_inline[name].pop()
+        if is_boundary:
             if pending and (shown := plain(raw := "".join(pending))):
                 blocks.append(Block(shown, min(linked / len(raw.strip()), 1), current))
             pending, linked = [], 0
@@ -90,9 +103,9 @@ def leaf_blocks(html: str) -> list[Block]:
                     current = current.parent
         elif name == "a":
             in_link = tag == name
-        elif name == "br":
+        elif name == "br" and pending:
             pending.append(" ")
-        if text:
+        if text and (pending or not text.isspace()):
             pending.append(text)
             linked += in_link * len(text)
     _survey([root, *elements], blocks)
@@ -101,7 +114,7 @@ def leaf_blocks(html: str) -> list[Block]:
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features that each block has."""
-    features, place, after_headline = [], "before", False
+    features, place, after_headline, last_link = [], "before", False, None
     for text, link_share, element in blocks:
         tag, parent, context = element.tag, element.parent, element.context
         if element.core_depth is not None:
@@ -109,6 +122,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         elif place == "inside":
             place = "after"
         links, length = round(3 * link_share), min(len(text).bit_length(), 10)
+        after_link, last_link = last_link is parent, parent if links == 3 else None
         features.append(
             [
                 *context.tags,
@@ -122,10 +136,13 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 f"core={place}/{element.core_depth}",
                 f"core={place}/{tag}",
                 f"core={place}/{context.zone}",
+                f"fork={element.fork}",
+                f"fork={element.fork}/{place}/{context.is_aside}",
                 f"headline={after_headline}/{parent.has_headline}",
                 f"links={links}",
                 f"length={length}",
                 f"links={links}/{length // 3}",
+                f"after_link={after_link}/{place}",
                 f"sentence={text[-1] in '.!?'}",
                 f"copyright={'©' in text}",
             ]
@@ -145,30 +162,41 @@ def block_relations(blocks: list[Block]) -> list[int]:
     return relations
 
 
+def _is_page_part(tag: str, raw_attributes: str) -> bool:
+    """Whether an inline element is hidden or an advert, or a custom element is named after any zone."""
+    zone = _describe(tag, raw_attributes)[1]
+    return not raw_attributes.endswith("/") and (zone is not None if "-" in tag else zone in ("advert", "hidden"))
+
+
 def _describe(tag: str, raw_attributes: str) -> tuple[tuple[str, ...], str | None]:
     """The words that name an element, as features, and the zone that they or its tag suggest."""
-    words = []
+    words = tag.split("-") if "-" in tag else []
     if raw_attributes:
         attributes = attributes_of(raw_attributes)
         if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
             return (), "hidden"
-        naming = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-        words = [word.lower() for word in _NAME_WORD.findall(naming)]
+        naming = " ".join(attributes.get(key, "") for key in ("class", "id", "itemprop", "role"))
+        words += [word.lower() for word in _NAME_WORD.findall(naming)]
+        words = [ending[0] if (ending := _ZONE_ENDING.search(word)) else word for word in words]
     zones = [_ZONES[word] for word in (tag, *words) if word in _ZONES]
     return tuple(f"name={word}" for word in dict.fromkeys(words)), min(zones)[1] if zones else None
 
 
 def _survey(elements: list[Element], blocks: list[Block]) -> None:
-    """Work out what takes the whole tree: each element's context, and its depth in the core, where most prose is."""
+    """Work out what takes the whole tree: each element's context, and its place relative to the core.
+
+    The core is where most prose is. Elements within it get their depth there, and all get their ``fork``: the
+    tag and zone of the ancestor at which their path leaves the one to the core.
+    """
     for _, _, element in blocks:
         is_headline = element.tag == "h1"
         while is_headline and not element.has_headline:
             element.has_headline, element = True, element.parent
+    _unname_wrappers(elements, blocks)
     for element in elements[1:]:
         tags, zone, outer_zone, is_aside = element.parent.context
         if element.zone and element.zone != zone:
             zone, outer_zone = element.zone, zone
-        # A wrapper around the whole page is often named after a part of it, as in "has-sidebar".
         is_aside |= element.zone not in (None, "content") and not element.has_headline and element.tag != "body"
         element.context = _Context(tags | {f"in={element.tag}"}, zone, outer_zone, is_aside)
     for text, link_share, element in blocks:
@@ -176,11 +204,27 @@ def _survey(elements: list[Element], blocks: list[Block]) -> None:
         element.parent.prose += prose
         element.parent.parent.prose += prose / 4
     core = max(elements, key=_claim_to_core)
-    core.core_depth = 0
+    core.core_depth, core.fork, ancestor = 0, "core", core.parent
+    while ancestor.fork is None:
+        ancestor.fork, ancestor = f"{ancestor.tag}/{ancestor.zone}", ancestor.parent
     for element in elements[1:]:
+        element.fork = element.fork or element.parent.fork
         if element is not core and element.parent.core_depth is not None:
             element.core_depth = min(element.parent.core_depth + 1, 3)
 
 
+def _unname_wrappers(elements: list[Element], blocks: list[Block]) -> None:
+    """Forget the zone of what holds the whole page, or its headline and most text: "has-sidebar" is no sidebar."""
+    sizes = dict.fromkeys(elements, 0)
+    for text, _, element in blocks:
+        sizes[element] += len(text)
+    for element in reversed(elements[1:]):
+        sizes[element.parent] += sizes[element]
+    for element, size in sizes.items():
+        holds_page = size * (2 if element.has_headline else 1) >= sizes[elements[0]]
+        if holds_page and element.zone in _WRAPPER_ZONES and element.tag not in _LANDMARK_TAGS:
+            element.names, element.zone = (), None
+
+
 def _claim_to_core(element: Element) -> float:
     return element.prose * (3 if element.context.zone == "content" else 1) * (2 if element.has_headline else 1)

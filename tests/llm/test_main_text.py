@@ -46,6 +46,8 @@ def model(spark):
         ('<script>var t="</p>x";</script><style>p{}</style>a<!-- <p>b -->c', ["ac"]),
         ("<div>a<p>b</p>c</div></div>d", ["a", "b", "c", "d"]),
         ('<p title="x > y">1 < 2<svg/> 3<svg><text>4</text></svg>', ["1 < 2 3"]),
+        ('<div> <span class="ad">a <span>b</span> c</span>d <span class="ad">e</span>', ["a b c", "d e"]),
+        ("<site-footer>a</site-footer><user-name>b</user-name> c<p><x-ad>d</x-ad> e", ["a", "b c", "d e"]),
         ("<!DOCTYPE html><p> </p>a<script>b", ["a"]),
         ("a &#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", ["a � A"]),
     ],
@@ -54,7 +56,24 @@ def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<a ", '<a b="', "<!--", "<", "</p>", "<script ", "<div id=a", "<p x= "])
+@pytest.mark.parametrize(
+    "html, zones",
+    [
+        ('<div id="pagefooter">a</div><div id="research">b</div>', ["footer", "page"]),
+        ('<div itemprop="comment">a</div><cookie-banner>b</cookie-banner><x-ad/>c', ["comments", "notice", "page"]),
+        ('<nav>a</nav><div class="has-sidebar"><h1>b</h1>c</div>', ["menu", "page", "page"]),
+        ("<form><p>a<p>b</form>", ["page", "page"]),
+        ("<aside><h1>a</h1>b</aside>", ["sidebar", "sidebar"]),
+        ('<div class="comments">a</div>', ["comments"]),
+    ],
+)
+def test_zones(html, zones):
+    assert [block.element.context.zone for block in leaf_blocks(html)] == zones
+
+
+@pytest.mark.parametrize(
+    "piece", ["<div>x", "<a ", '<a b="', "<!--", "<", "</p>", "<script ", "<div id=a", "<p x= ", "<hr><x-ad></span>"]
+)
 def test_hostile_pages_are_read_in_linear_time(piece):
     blocks = leaf_blocks("<p>start" + piece * 50_000)
     assert blocks[0].text.startswith("start") and len(block_features(blocks)) == len(blocks)
