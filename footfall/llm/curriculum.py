@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from math import isqrt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.literals import Sql, array_of, literal
 from footfall.llm.expressions import let, words_of
 from footfall.llm.frames import on_all_cores, other_columns
-from footfall.operators.joins import lookup_side
+from footfall.operators.joins import lookup_side, narrow_rows
 from footfall.operators.relational import derive, summarize
 from footfall.runtime import local_frame, materialize
 
@@ -34,10 +34,18 @@ def named_schedules(spark: SparkSession, schedules: Mapping[str | None, Schedule
 
 
 def alternating_schedules(docs: DataFrame, schedules: Sequence[Schedule]) -> DataFrame:
-    """A table of schedules that deals ``schedules`` out in turn to the sources by code point, null last."""
+    """A table of schedules that deals ``schedules`` out in turn to the sources by code point, null last.
+
+    There may be as many sources as documents: they are numbered within the partitions of a range sort, and only
+    the sizes of those partitions meet in one task.
+    """
+    sources = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    sources = materialize(derive(sources, part="spark_partition_id()", number="monotonically_increasing_id()"))
+    parts = summarize(sources, ["part"], first="min(number)", size="count(*)")
+    parts = derive(parts, ahead=f"coalesce(sum(size) over (order by part {_EARLIER_ROWS}), 0)")
     choices = F.array(*(F.lit(list(map(float, weights))) for weights in schedules))
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().select("source", F.get(choices, turn % len(schedules)).alias("weights"))
+    turn = F.expr(f"int((ahead + number - first) % {len(schedules)})")
+    return sources.join(F.broadcast(parts), "part").select("source", F.get(choices, turn).alias("weights"))
 
 
 def plan_mix(
@@ -78,7 +86,8 @@ def plan_mix(
     ahead = f"coalesce(sum(size) over (partition by queue order by shard {_EARLIER_ROWS}), 0) as ahead"
     starts = shard_sizes.selectExpr("queue", "shard", ahead).join(sources, "queue")
     within = f"coalesce(sum(size) over (partition by queue, shard order by draw {_EARLIER_ROWS}), 0)"
-    placed = derive(queued, within=within).join(lookup_side(starts, shard_sizes.count()), ["queue", "shard"])
+    starts = lookup_side(starts, narrow_rows(shard_sizes.select("queue.source")))
+    placed = derive(queued, within=within).join(starts, ["queue", "shard"])
     placed = derive(placed, middle="ahead + within + size / 2")
 
     due = f"transform(sequence(0, {max_epochs - 1}), epoch -> epoch * source_size + middle)"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from footfall.functions.literals import Sql
 from footfall.llm.expressions import covered_length, gram_hashes, let, sliding, words_of
 from footfall.llm.frames import KEY, filter_by_key, keyed
-from footfall.operators.joins import fits_broadcast, lookup_side
+from footfall.operators.joins import NARROW_ROW_BYTES, fits_broadcast, lookup_side
 from footfall.operators.relational import derive, summarize
 from footfall.runtime import materialize
 
@@ -32,8 +32,6 @@ _WORDS = words_of(f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')",
 _POSITION_MASK = 2**31 - 1
 _RANKS = f"transform(grams, (gram, i) -> (gram & {~_POSITION_MASK}L) | i)"
 _SIEVE_ROWS = 2**20
-# A row of passages counts towards the broadcast limit as one narrow row for every so many bytes.
-_NARROW_ROW_BYTES = 32
 
 
 def shared_windows(
@@ -69,7 +67,7 @@ def shared_windows(
         "length",
         f"concat_ws(' ', slice(nearby, greatest(least(position, {window_words}) - lead, 0) + 1, length)) as passage",
     )
-    matched = extended.join(lookup_side(passages, count + size // _NARROW_ROW_BYTES), ["passage", "length"])
+    matched = extended.join(lookup_side(passages, count + size // NARROW_ROW_BYTES), ["passage", "length"])
     return matched.selectExpr(*KEY, "item_id", "start", "start + length as stop")
 
 

@@ -23,6 +23,14 @@ def test_what_full_sources_cannot_give_is_shared_by_weight(spark):
     assert rows(totals) == [(None, 300, 600, 600), ("Z", 100, 200, 200), ("a", 150, 300, 300), ("é", 450, 400, 400)]
 
 
+def test_schedules_alternate_across_the_partitions_of_many_sources(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [*(f"host{number}" for number in range(5_000)), "", "\uffff", "\U0001f600"]
+    schedules = alternating_schedules(corpus(spark, dict.fromkeys([None, *names], 2)), [(0, 0), (1, 1), (2, 2)])
+    found = {source: weights[0] for source, weights in schedules.collect()}
+    assert found == {name: turn % 3 for turn, name in enumerate([*sorted(names), None])}
+
+
 def test_the_stream_follows_the_integrated_schedules(spark):
     schedules = {"fading": (4, 1, 0, 0), "late": (0, 0, 2, 6), "steady": (1, 1, 1, 1)}
     stream = mix(corpus(spark, dict.fromkeys(schedules, 200)), named_schedules(spark, schedules), 1, 2).collect()
