@@ -14,14 +14,19 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_type = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._path_type(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def glob(self, pattern: str = "*") -> list[str]:
         """Sorted paths that match ``pattern``, relative to the folder; none if it does not exist."""
         depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._child(pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        if not (found := self._fs.globStatus(self._child(pattern))):
+            return []
+        # The paths come as one string, which spares several calls into the JVM for each of them.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
@@ -75,3 +80,6 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_type(f"{self.path}/{name}")
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)
