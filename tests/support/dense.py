@@ -14,6 +14,7 @@ class DenseFit:
     rows: pd.DataFrame
     estimates: dict
     covariance: pd.DataFrame | None = None
+    response: np.ndarray | None = None
     fitted: np.ndarray | None = None
     theta: float | None = None
     theta_error: float | None = None
@@ -69,7 +70,7 @@ def fit_dense(rows, terms, effects, cluster, family):
         raise ArithmeticError("the dense fit has no finite optimum")
 
     first = x.shape[1] - len(kept)
-    fit = DenseFit(rows, {**dict.fromkeys(terms), **dict(zip(kept, beta[first:]))}, fitted=mean, theta=theta)
+    fit = DenseFit(rows, dict.fromkeys(terms) | dict(zip(kept, beta[first:])), response=y, fitted=mean, theta=theta)
     pulls = pd.DataFrame(x * scores[:, None]).groupby(rows[cluster].to_numpy()).sum().to_numpy() @ inverse[:, first:]
     n, clusters, parameters = len(rows), len(pulls), len(kept) + dummies[1].shape[1]
     if clusters > 1 and n > parameters:

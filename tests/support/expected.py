@@ -27,6 +27,12 @@ FAMILIES = (
     "negbin_outcomes",
     "poisson_mobility_control",
 )
+TERM_COLUMNS = ("term", "estimate", "std_error")
+
+
+def model_key(row):
+    """The values that name a model: those before the column ``term``."""
+    return tuple(row.values())[: list(row).index("term")]
 
 
 class Expected:
@@ -35,7 +41,7 @@ class Expected:
     def __init__(self, data_dir, definitions=None):
         self._definitions = definitions or Definitions()
         self._regressions = Regressions(self)
-        self._results = {}
+        self._results, self._fits = {}, {}
         self.database = duckdb.connect()
         for table in SCHEMAS:
             self.database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
@@ -46,9 +52,27 @@ class Expected:
             self.database.register(name, self._results[name])
         return self._results[name]
 
+    def fit(self, family, key):
+        """The dense fit behind the rows of one model of a query."""
+        self(family)
+        return self._fits[family, key]
+
+    def terms(self):
+        """The family, model, term, estimate and error of every numeric term of the full analysis."""
+        return pa.Table.from_pylist(
+            [
+                dict(family=family, model="|".join(model_key(row)), **{name: row[name] for name in TERM_COLUMNS})
+                for family in FAMILIES
+                for row in self(family).to_pylist()
+                if "term" in row
+            ]
+        )
+
     def _compute(self, name):
         if name not in self._definitions.texts:
-            return pa.Table.from_pylist(list((getattr(self, f"_{name}", None) or getattr(self._regressions, name))()))
+            rows = list((getattr(self, f"_{name}", None) or getattr(self._regressions, name))())
+            self._fits |= {(name, model_key(row)): row.pop("fit") for row in rows if "fit" in row}
+            return pa.Table.from_pylist(rows)
         for needed in self._definitions.needs(name):
             self(needed)
         return pa.table(self.database.sql(self._definitions.texts[name]))
@@ -83,7 +107,7 @@ class Expected:
         fits = {}
         for family in FAMILIES:
             for row in self(family).to_pylist():
-                keys = list(row.values())[: list(row).index("term")] if "term" in row else ["visitors"]
+                keys = model_key(row) if "term" in row else ["visitors"]
                 blank = {"family": family, "model": "|".join(keys), "n_obs": row["n_obs"], "elective_effect": None}
                 fit = fits.setdefault((family, *keys), blank)
                 if row.get("term") in ("elective_ban", "att"):

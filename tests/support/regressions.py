@@ -34,12 +34,35 @@ def fit(rows, y, terms, family="poisson", unit="placekey"):
 
 
 def term_rows(result, terms=None, **key):
+    """A row per term. Beyond the query's columns, each carries the whole ``fit``."""
+    shared = dict(n_obs=len(result.rows), fit=result)
     return [
-        dict(key, term=term, estimate=result.estimates[term], std_error=result.error(term), n_obs=len(result.rows))
+        dict(key, term=term, estimate=result.estimates[term], std_error=result.error(term), **shared)
         for term in terms or result.estimates
     ]
 
 
+def report_statistics(result):
+    """The values of a fit's statistic rows in the report, by label."""
+    rows, terms = result.rows, ["year20", "unemployment_rate"]
+    if rows.empty:
+        return {"N": 0}
+    wald_p = None
+    if rows.state_fips.nunique() > len(terms) and all(map(result.error, terms)):
+        b = np.array([result.estimates[term] for term in terms])
+        wald_p = math.exp(-b @ np.linalg.pinv(result.covariance.loc[terms, terms]) @ b / 2)
+    return {
+        "N": len(rows),
+        "Mean outcome": result.response.mean(),
+        "Squared correlation": np.corrcoef(result.response, result.fitted)[0, 1] ** 2,
+        "Sites": rows.placekey.nunique() if "placekey" in rows else None,
+        "States": rows.state_fips.nunique(),
+        "Wald p": wald_p,
+        "Theta": result.theta,
+        "Theta error": result.theta_error,
+    }
+
+
 def logged(values):
     return np.log(values.where(values > 0))
 

@@ -12,6 +12,7 @@ from footfall.jobs.build import build_panels
 from footfall.jobs.load import control_totals, load_deliveries
 from footfall.jobs.refresh import merge_deliveries, read_daily_panel
 from footfall.jobs.sensitivity import VARIATIONS, compare_studies
+from footfall.operators.joins import BROADCAST_ROWS_SETTING
 from footfall.queries.jobs import run_sensitivity
 from footfall.runtime import local_frame
 from footfall.settings import Settings
@@ -20,6 +21,7 @@ from footfall.sources.feeds import MissingFilesError
 from footfall.sources.store import COMPLETE, CsvDataset
 from footfall.study import Study
 from tests.support.compare import assert_result, assert_same_rows, rows
+from tests.support.expected import TERM_COLUMNS
 from tests.support.variations import expected_variations
 
 PANEL_QUERIES = ("coverage_table", "site_day_panel", "state_day_panel", "origin_week_panel", "county_devices")
@@ -60,6 +62,9 @@ def test_the_analysis_stores_every_fit_and_reuses_its_samples(spark, data_dir, o
     for name in ("summary_statistics", "balanced_site_counts", "coverage_totals", "trend_difference", "event_study"):
         stored = CsvDataset.like(name, spark.createDataFrame(expected(name))).read(spark, tmp_path)
         assert_same_rows(stored, expected(name), rtol=1e-6, atol=1e-8)
+    schema = "family string, model string, term string, level string, estimate double, std_error double, p_value double"
+    terms = CsvDataset("coefficients", schema).read(spark, tmp_path).where("level is null")
+    assert_same_rows(terms.select("family", "model", *TERM_COLUMNS), expected.terms(), rtol=1e-6, atol=1e-8)
 
     with caplog.at_level(logging.INFO, "footfall"):
         samples = store_samples(spark, output / "build", data_dir, tmp_path)
@@ -94,7 +99,7 @@ def test_a_strict_build_names_missing_side_files(spark, small_dir, tmp_path):
     assert not (tmp_path / "panels").exists()
 
 
-def test_extraction_from_files_by_the_command_line(spark, tmp_path, capsys):
+def test_extraction_from_files_by_the_command_line(spark, tmp_path, capsys, configure):
     files = {
         "sites.csv": "placekey\na\na\nNA\n",
         "monthly/m_patterns_2019_02_01.csv": "visits_by_day30,start_date,placekey\n7,2019-02-01,a\n8,2019-02-01,b\n",
@@ -108,7 +113,8 @@ def test_extraction_from_files_by_the_command_line(spark, tmp_path, capsys):
         (tmp_path / name).write_text(text)
     folders = {"monthly": "monthly", "weekly": "weekly", "flows": "weekly", "sites": "sites.csv", "output": "out"}
     monday, late = date(2019, 2, 4), date(2019, 3, 3)
-    for _ in range(2):
+    for broadcast_rows in (100, 0):
+        configure(BROADCAST_ROWS_SETTING, broadcast_rows)
         cli.main(["extract", *(f"--{option}={tmp_path / name}" for option, name in folders.items())])
         assert rows(datasets.summarize(spark, datasets.EXTRACTS, tmp_path / "out")) == [
             ("daily_visits", 1, 1, late, late, 7),

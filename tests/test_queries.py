@@ -8,12 +8,21 @@ import pytest
 from footfall.cli import QUERIES
 from footfall.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from footfall.plans import report
+from footfall.plans.benchmarks import ELASTICITY
 from footfall.queries import context, descriptives, feeds, panels, regressions, samples
 from footfall.runtime import materialize
 from footfall.study import Study
 from tests.support.compare import assert_result, assert_same_rows, rows
+from tests.support.expected import model_key
+from tests.support.regressions import report_statistics
 
 CELL_KINDS = ("effect", "error", "estimate", "std_error")
+# How far rounding may move each statistic of the report. Counts are exact.
+ROUNDING = {
+    "Squared correlation": {"abs": 0.00051},
+    "Wald p": {"abs": 0.00001},
+    **dict.fromkeys(("Mean outcome", "Theta", "Theta error"), {"rel": 0.006}),
+}
 TESTED_APART = ("approx_catchment_sizes", "approx_weekly_quantiles", "report_tables", "fit_diagnostics")
 FITTED_FROM_THE_TABLES = ("poisson_daily_visits", "loglinear_state_fits", "run_study", "run_build", "run_analysis")
 PANELS = ("site_day_panel", "state_day_panel", "scale", "strata", "unemployment", "official_counts")
@@ -80,13 +89,27 @@ class TestFromThePanels:
         compared = {(row.table_no, row.label, row.kind): row[5:] for row in tables.collect() if row.kind in CELL_KINDS}
         for table_no, table in enumerate(report.TABLES, start=1):
             for term in expected(table.family).to_pylist():
-                key, label = tuple(term.values())[: list(term).index("term")], report.TERM_LABELS.get(term["term"])
+                key, label = model_key(term), report.TERM_LABELS.get(term["term"])
                 if key in table.columns and label and term["std_error"] is not None:
                     b, s = term["estimate"], term["std_error"]
                     for kind, value in zip(CELL_KINDS[: 4 if table.with_raw else 2], (expm1(b), exp(b) * s, b, s)):
                         cell = compared[table_no, label, kind][list(table.columns).index(key)]
                         assert float(cell.strip("()*")) == pytest.approx(value, rel=0.006, abs=1e-8)
 
+        lines = {
+            (row["model"],): {"N": row["n_obs"], "Squared correlation": row["squared_correlation"]}
+            for row in expected(ELASTICITY).to_pylist()
+        }
+        compared = {(row.table_no, row.label): row[5:] for row in tables.where("kind = 'statistic'").collect()}
+        for table_no, table in enumerate(report.TABLES, start=1):
+            for at, key in enumerate(table.columns):
+                is_line = table.family == ELASTICITY
+                wanted = lines[key] if is_line else report_statistics(expected.fit(table.family, key))
+                for label in table.statistics:
+                    cell = compared[table_no, label][at]
+                    value = pytest.approx(wanted.get(label), **ROUNDING.get(label, {"abs": 0}))
+                    assert (cell and float(cell.replace(",", ""))) == value, (table_no, key, label)
+
     def test_diagnostics_cover_every_fit(self, spark, data_dir, expected):
         fits = regressions.fit_diagnostics(spark, data_dir)
         sizes_and_effects = fits.select("family", "model", "n_obs", "elective_effect")
