@@ -15,7 +15,7 @@ from typing import TypeVar
 import numpy as np
 
 from footfall.estimation.algebra import independent_columns, solve
-from footfall.estimation.sums import Block, Design, Sums, census, likelihood
+from footfall.estimation.sums import START_THETA, Block, Design, Sums, census, census_and_start, likelihood
 
 T = TypeVar("T")
 Passes = Generator[Callable[[Block], Sums], Sums, T]
@@ -43,7 +43,7 @@ class Solution:
     counts: Sums
     free: np.ndarray
     coefficients: np.ndarray
-    theta: float = 1.0
+    theta: float = START_THETA
     sums: Sums | None = None
     converged: bool = False
     steps: int = 0
@@ -61,10 +61,10 @@ class Solution:
         return self.sums["hessian"][np.ix_(self.free, self.free)]
 
 
-def screen(design: Design) -> Passes[tuple[Design, Sums]]:
+def screen(design: Design, count: Callable[..., Sums] = census) -> Passes[tuple[Design, Sums]]:
     """Drop levels without a finite effect until none is left. Tasks drop such entities on their own."""
     while True:
-        counts = yield partial(census, design=design)
+        counts = yield partial(count, design=design)
         dropped = {}
         for line in (design.time, *design.screens):
             rows, positives = np.rint(counts[f"rows {line}"]), np.rint(counts[f"positives {line}"])
@@ -77,11 +77,15 @@ def screen(design: Design) -> Passes[tuple[Design, Sums]]:
 
 
 def maximise(design: Design) -> Passes[Solution]:
-    """Screen the rows, omit dependent columns, and search for the optimum in the others."""
-    design, counts = yield from screen(design)
+    """Screen the rows, omit dependent columns, and search for the optimum in the others.
+
+    The search starts from sums taken in the last screening pass, so least squares needs two passes in all.
+    """
+    design, counts = yield from screen(design, census_and_start)
     free = independent_columns(counts.pop("within"), counts["squares"])
     solution = Solution(design, counts, free, np.zeros(design.width))
     if solution.n_obs:
+        solution.sums, solution.steps = counts, 1
         solution.converged = yield from _search(solution)
         if "cluster_scores" not in solution.sums:
             yield from _move(solution, 0.0, 0.0, is_closing=True)
@@ -91,7 +95,6 @@ def maximise(design: Design) -> Passes[Solution]:
 def _search(solution: Solution) -> Passes[bool]:
     """Take damped Newton steps. Returns whether they reached a finite optimum."""
     is_linear, reach = solution.design.family.is_linear, _reach(solution)
-    yield from _move(solution, 0.0, 0.0, is_closing=False)
     first_hessian = solution.hessian
     # A linear predictor has the outcome's unit; the others have none.
     unit = max(1.0, abs(solution.mean_outcome)) if is_linear else 1.0

@@ -17,6 +17,7 @@ from footfall.runtime import ship_with_tasks
 Sums = dict[str, np.ndarray]
 
 NO_LEVEL = -1
+START_THETA = 1.0
 # The names of the sums that are symmetric matrices.
 SYMMETRIC = ("within", "hessian", "information")
 
@@ -142,8 +143,36 @@ class Rows:
 
 def census(block: Block, design: Design) -> Sums:
     """Counts of the rows, groups and levels in use, and unweighted cross-products to find the rank by."""
+    return _census(block, Rows(block, design))
+
+
+def census_and_start(block: Block, design: Design) -> Sums:
+    """The :func:`census`, together with the :func:`likelihood` at coefficients of zero and ``START_THETA``."""
     rows = Rows(block, design)
-    unit = np.ones_like(rows.y)
+    return _census(block, rows) | _likelihood(block, rows, np.zeros(design.width), START_THETA, None)
+
+
+def likelihood(block: Block, design: Design, coefficients: np.ndarray, theta: float, centre: float | None) -> Sums:
+    """The profile log-likelihood with its gradient and Hessian.
+
+    Given ``centre``, the mean outcome, it adds what a finished fit needs: expected information, the
+    score of each cluster, and the moments of outcomes and fitted values about ``centre``.
+    """
+    return _likelihood(block, Rows(block, design), coefficients, theta, centre)
+
+
+def hashed_cluster_scores(
+    block: Block, design: Design, coefficients: np.ndarray, theta: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the block's clusters, and their scores."""
+    rows = Rows(block, design)
+    high, low = (block.numbers[line][rows.positions].astype(np.int64) for line in design.cluster_key)
+    hashes, cluster = np.unique(high << 32 | low, return_inverse=True)
+    return hashes, _cluster_scores(rows, rows.predictor(coefficients, theta)[0], theta, cluster, len(hashes))
+
+
+def _census(block: Block, rows: Rows) -> Sums:
+    design, unit = rows.design, np.ones_like(rows.y)
     sums = {
         "n_obs": np.array(len(rows.y), float),
         "entities": np.array(len(rows.starts), float),
@@ -160,13 +189,8 @@ def census(block: Block, design: Design) -> Sums:
     return sums
 
 
-def likelihood(block: Block, design: Design, coefficients: np.ndarray, theta: float, centre: float | None) -> Sums:
-    """The profile log-likelihood with its gradient and Hessian.
-
-    Given ``centre``, the mean outcome, it adds what a finished fit needs: expected information, the
-    score of each cluster, and the moments of outcomes and fitted values about ``centre``.
-    """
-    family, rows = design.family, Rows(block, design)
+def _likelihood(block: Block, rows: Rows, coefficients: np.ndarray, theta: float, centre: float | None) -> Sums:
+    design, family = rows.design, rows.design.family
     eta, score, curvature = rows.predictor(coefficients, theta)
     hessian, means = rows.within(curvature)
 
@@ -193,16 +217,6 @@ def likelihood(block: Block, design: Design, coefficients: np.ndarray, theta: fl
     return sums
 
 
-def hashed_cluster_scores(
-    block: Block, design: Design, coefficients: np.ndarray, theta: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the block's clusters, and their scores."""
-    rows = Rows(block, design)
-    high, low = (block.numbers[line][rows.positions].astype(np.int64) for line in design.cluster_key)
-    hashes, cluster = np.unique(high << 32 | low, return_inverse=True)
-    return hashes, _cluster_scores(rows, rows.predictor(coefficients, theta)[0], theta, cluster, len(hashes))
-
-
 def _cluster_scores(rows: Rows, eta: np.ndarray, theta: float, cluster: np.ndarray, clusters: int) -> np.ndarray:
     """Each cluster's score for every column, less what the entity effects take up under expected information.
 

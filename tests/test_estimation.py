@@ -108,6 +108,18 @@ def test_a_fit_survives_losing_its_cached_blocks(spark, df, panel, monkeypatch):
     assert_same_fit(fit_models(df, "site", {0: BASE})[0], dense(panel))
 
 
+def test_least_squares_takes_two_passes(df, panel, monkeypatch):
+    add_up, passes = EntityPanel.add_up, []
+
+    def add_up_and_count(self, requests):
+        passes.append(requests)
+        return add_up(self, requests)
+
+    monkeypatch.setattr(EntityPanel, "add_up", add_up_and_count)
+    assert_same_fit(fit_models(df, "site", {0: replace(BASE, family=LEAST_SQUARES)})[0], dense(panel, "ols"))
+    assert len(passes) == 2
+
+
 def test_dependent_terms_are_omitted_in_order(df, panel, caplog):
     dependent = [Regressor("mix", "3 * ban - x / 7 + week"), Regressor("trait", "sqrt(site)"), Regressor("zero", "0")]
     with caplog.at_level(logging.INFO, "footfall"):
