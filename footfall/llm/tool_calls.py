@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from footfall.functions.literals import Sql, literal, named
 from footfall.llm.expressions import let
+from footfall.llm.frames import on_all_cores
 from footfall.llm.json_schema import Schema, problem_if, violations
 from footfall.operators.relational import derive, summarize
 from footfall.runtime import materialize
@@ -24,6 +25,8 @@ from footfall.runtime import materialize
 ORDER = ("conv_id", "turn", "message", "step")
 
 _COLUMNS = ("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
+# A hash skips null values, so their places are hashed too.
+_CONTENT_HASH = f"xxhash64({', '.join(f'{name} is null, {name}' for name in _COLUMNS)})"
 _IS_RESULT = "role <=> 'tool'"
 _CALL_LIST = "try_cast(try_parse_json(tool_calls) as array<variant>)"
 _IS_REFERENCE = "kind = 'OBJECT<`$ref`: STRING>'"
@@ -48,16 +51,15 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     Repeated rows count once, and other columns are ignored. Different messages of one turn are ordered
     by ``message``, a hash of their content. Of calls or results that share an id, the first in that order is
     linked. Null turns come first, null ``conv_id`` values form one conversation, and a null role or text
-    is null in the JSON.
+    is null in the JSON. ``messages`` is scanned four times and never copied, so it should be a stored table.
     """
-    messages = materialize(derive(messages.select(*_COLUMNS).distinct(), message="xxhash64(to_json(struct(*)))"))
-    spoken = messages.where(f"not {_IS_RESULT}")
-    calls = materialize(_checked_calls(spoken, tools))
-    results = derive(messages.where(_IS_RESULT), link=_link("tool_call_id"))
+    messages = derive(messages.select(*_COLUMNS), message=_CONTENT_HASH)
+    spoken, results = messages.where(f"not {_IS_RESULT}"), messages.where(_IS_RESULT)
+    calls = materialize(_checked_calls(on_all_cores(spoken), tools))
 
     # One row per identifier on either side, so the hash table is small and a reused id multiplies nothing.
-    asked = summarize(calls.where("id is not null"), ["link"], asked="min(struct(turn, message, step, name))")
-    answered = summarize(results.where("tool_call_id is not null"), ["link"], answered="min(struct(turn, message))")
+    asked = _by_link(calls, "id", asked="min(struct(turn, message, step, name))")
+    answered = _by_link(results, "tool_call_id", answered="min(struct(turn, message))")
     links = materialize(asked.join(answered.hint("shuffle_hash"), "link", "left")).hint("shuffle_hash")
     return _message_rows(spoken).unionByName(_call_rows(calls, links)).unionByName(_result_rows(results, links))
 
@@ -66,6 +68,10 @@ def _link(call_id: Sql) -> Sql:
     return f"struct(conv_id, {call_id} as call_id)"
 
 
+def _by_link(rows: DataFrame, call_id: str, **first: Sql) -> DataFrame:
+    return summarize(derive(rows.where(f"{call_id} is not null"), link=_link(call_id)), ["link"], **first)
+
+
 def _checked_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """One row per call, with its ``step``, its own ``faults`` and its references to ``earlier`` turns."""
     by_tool = " ".join(
@@ -80,7 +86,6 @@ def _checked_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFram
         .selectExpr("*", "placed.one.*")
         .selectExpr(
             *("conv_id", "turn", "message", "2 * rank + 1 as step", "id", "name", "placed.earlier"),
-            f"{_link('id')} as link",
             "to_json(arguments) as arguments",
             f"concat({problem_if('placed.depth is null', 'cyclic_reference')}, {faults}) as faults",
         )
@@ -124,28 +129,32 @@ def _in_dependency_order(calls: Sql) -> Sql:
 def _message_rows(messages: DataFrame) -> DataFrame:
     is_malformed = f"trim(tool_calls) not in ('', 'null') and {_CALL_LIST} is null"
     return _rows(
-        derive(messages, step="0"),
+        derive(messages, step="0", is_malformed=is_malformed).select(*ORDER, "role", "text", "is_malformed").distinct(),
         kind="'message'",
         call_id="string(null)",
         json=_canonical(role="role", content="text"),
-        problems=problem_if(is_malformed, "malformed_calls"),
+        problems=problem_if("is_malformed", "malformed_calls"),
     )
 
 
 def _call_rows(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """Calls meet their links by place, which no two share, so their arguments are shuffled once and evenly."""
     calls = derive(calls, place=f"struct({', '.join(ORDER)})")
     references = derive(calls.selectExpr("conv_id", "place", "explode(earlier) as id"), link=_link("id"))
     dangling = references.join(links, "link", "left").where("not coalesce(asked.turn < place.turn, false)")
     dangling = dangling.selectExpr("place", "true as dangles").distinct()
-    is_linked = "struct(turn, message, step, name) = asked"
+    linked = links.selectExpr(
+        "struct(link.conv_id, asked.turn, asked.message, asked.step) as place", "answered is not null as is_answered"
+    )
+    judged = calls.drop(*ORDER).dropDuplicates(["place"]).join(linked, "place", "left").join(dangling, "place", "left")
     problems = (
         problem_if("id is null", "missing_id"),
-        problem_if(f"not {is_linked}", "duplicate_id"),
-        problem_if(f"{is_linked} and answered is null", "unanswered"),
+        problem_if("id is not null and is_answered is null", "duplicate_id"),
+        problem_if("not is_answered", "unanswered"),
         problem_if("dangles", "unknown_reference"),
     )
     return _rows(
-        calls.join(links, "link", "left").join(dangling, "place", "left"),
+        judged.select("*", "place.*"),
         kind="'call'",
         call_id="id",
         json=_canonical(role="'tool_call'", id="id", name="name", arguments="try_parse_json(arguments)"),
@@ -159,9 +168,10 @@ def _result_rows(results: DataFrame, links: DataFrame) -> DataFrame:
         problem_if("asked is not null and not is_linked", "duplicate_result"),
         problem_if("is_linked and answered.turn < asked.turn", "early_result"),
     )
-    results = derive(results.join(links, "link", "left"), is_linked="struct(turn, message) <=> answered")
+    results = results.select("conv_id", "turn", "message", "text", "tool_call_id").distinct()
+    results = derive(results, link=_link("tool_call_id")).join(links, "link", "left")
     moved = derive(
-        results,
+        derive(results, is_linked="struct(turn, message) <=> answered"),
         turn="if(is_linked, asked.turn, turn)",
         message="if(is_linked, asked.message, message)",
         step="if(is_linked, asked.step + 1, 0)",
@@ -170,7 +180,7 @@ def _result_rows(results: DataFrame, links: DataFrame) -> DataFrame:
         moved,
         kind="'result'",
         call_id="tool_call_id",
-        json=_canonical(role="role", id="tool_call_id", name="asked.name", content="text"),
+        json=_canonical(role="'tool'", id="tool_call_id", name="asked.name", content="text"),
         problems=f"concat({', '.join(problems)})",
     )
 

@@ -3,6 +3,7 @@
 import graphlib
 import json
 import random
+from collections import Counter
 
 import pytest
 
@@ -95,6 +96,24 @@ def test_calls_are_ordered_like_a_topological_sort(spark):
         assert [(row.call_id, "cyclic_reference" in row.problems) for row in calls] == wanted
 
 
+def test_an_id_that_a_whole_conversation_reuses_is_linked_once(spark):
+    messages = [row for turn in range(0, 2000, 2) for row in (ask(1, turn, call("a")), answer(1, turn + 1, "a"))]
+    found = transcript(spark, messages * 2)
+    assert [(row.turn, row.kind) for row in found[:3]] == [(0, "message"), (0, "call"), (0, "result")]
+    assert Counter((row.kind, *row.problems) for row in found) == {
+        ("message",): 1000,
+        ("call",): 1,
+        ("result",): 1,
+        ("call", "duplicate_id"): 999,
+        ("result", "duplicate_result"): 999,
+    }
+
+
+def test_messages_that_differ_only_in_where_the_null_is_both_stay(spark):
+    found = transcript(spark, [(1, 1, "user", None, None, None), (1, 1, None, "user", None, None)])
+    assert len({row.message for row in found}) == 2
+
+
 def test_odd_tables(spark):
     messages = local_frame(spark, [(None,) * 6, ask(None, None, call("a")), answer(None, None, "a")], SCHEMA)
     messages = messages.selectExpr("*", "1 as message", "2 as step", "3 as link")
