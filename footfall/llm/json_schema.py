@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Mapping
-from typing import Any
+from functools import reduce
+from operator import getitem
+from typing import Any, NamedTuple
 
-from footfall.functions.literals import Sql, is_in, literal
+from footfall.functions.literals import Sql, array_of, is_in, literal
 from footfall.llm.expressions import let
 
 Schema = Mapping[str, Any]
@@ -14,6 +16,7 @@ Schema = Mapping[str, Any]
 _NUMBER = "try_cast(node as double)"
 _STRING = "cast(node as string)"
 _ITEMS = "cast(node as array<variant>)"
+_DISTINCT_ITEMS = f"array_distinct(transform({_ITEMS}, item -> to_json(item)))"
 _IS_NUMBER = "kind rlike '^(BIGINT|DECIMAL|DOUBLE)'"
 _IS_TYPE = {
     "null": "kind = 'VOID'",
@@ -28,29 +31,47 @@ _IS_TYPE = {
 _LIMITS = {
     "minimum": ("number", f"{_NUMBER} < {{}}"),
     "maximum": ("number", f"{_NUMBER} > {{}}"),
+    "exclusiveMinimum": ("number", f"{_NUMBER} <= {{}}"),
+    "exclusiveMaximum": ("number", f"{_NUMBER} >= {{}}"),
     "minLength": ("string", f"length({_STRING}) < {{}}"),
     "maxLength": ("string", f"length({_STRING}) > {{}}"),
     "pattern": ("string", f"not {_STRING} rlike {{}}"),
     "minItems": ("array", f"size({_ITEMS}) < {{}}"),
     "maxItems": ("array", f"size({_ITEMS}) > {{}}"),
+    "uniqueItems": ("array", f"{{}} and size({_DISTINCT_ITEMS}) < size({_ITEMS})"),
 }
-_STRUCTURE = ("type", "enum", "items", "properties", "required", "additionalProperties")
-_ANNOTATIONS = ("$schema", "default", "description", "examples", "format", "title")
+_STRUCTURE = ("type", "enum", "const", "items", "properties", "required", "additionalProperties")
+_COMPOSITION = ("$ref", "$defs", "definitions", "allOf", "anyOf", "oneOf", "not")
+_ANNOTATIONS = ("$comment", "$schema", "default", "deprecated", "description", "examples", "format", "title")
 NO_PROBLEMS = "cast(array() as array<string>)"
 
 
-def violations(value: Sql, schema: Schema, exempt: Sql = "false", path: str = "$") -> Sql:
+class _Scope(NamedTuple):
+    """Where a check stands: the whole schema, the value's ``path``, and the references followed to get there.
+
+    An ``exempt`` part could be anything. It passes when asked whether a value may match, and fails when
+    asked whether it ``must_match``.
+    """
+
+    root: Schema
+    exempt: Sql
+    path: str = "$"
+    followed: tuple[str, ...] = ()
+    must_match: bool = False
+
+    def below(self, step: str) -> _Scope:
+        return self._replace(path=self.path + step)
+
+
+def violations(value: Sql, schema: Schema, exempt: Sql = "false") -> Sql:
     """What a variant breaks of a JSON Schema, as an array of texts such as ``$.limit: maximum``.
 
     An absent value breaks nothing, nor does any part for which ``exempt`` holds: a condition on that
-    ``node`` and its ``kind``, which is its ``schema_of_variant``. A keyword that is not supported
-    raises ``ValueError``, so that no constraint is skipped unnoticed.
+    ``node`` and its ``kind``, which is its ``schema_of_variant``. A ``$ref`` may name a definition within the
+    schema. One that is recursive or points elsewhere raises ``ValueError``, as does a keyword that is not
+    supported, so that no constraint is skipped unnoticed.
     """
-    unknown = schema.keys() - {*_LIMITS, *_STRUCTURE, *_ANNOTATIONS}
-    if unknown:
-        raise ValueError(f"unsupported schema keywords at {path}: {', '.join(sorted(unknown))}")
-    checks = _joined(_checks(schema, exempt, path))
-    return let(f"if(node is null or {exempt}, {NO_PROBLEMS}, {checks})", node=value, kind="schema_of_variant(node)")
+    return _violations(value, schema, _Scope(schema, exempt))
 
 
 def problem_if(condition: Sql, problem: str) -> Sql:
@@ -58,37 +79,84 @@ def problem_if(condition: Sql, problem: str) -> Sql:
     return f"if({condition}, array({literal(problem)}), {NO_PROBLEMS})"
 
 
-def _checks(schema: Schema, exempt: Sql, path: str) -> Iterator[Sql]:
+def _violations(value: Sql, schema: Schema, scope: _Scope) -> Sql:
+    of_exempt = "array('unknown')" if scope.must_match else NO_PROBLEMS
+    checks = f"if({scope.exempt}, {of_exempt}, {_joined(_checks(schema, scope))})"
+    return let(f"if(node is null, {NO_PROBLEMS}, {checks})", node=value, kind="schema_of_variant(node)")
+
+
+def _checks(schema: Schema, scope: _Scope) -> Iterator[Sql]:
+    path = scope.path
+    if unknown := schema.keys() - {*_LIMITS, *_STRUCTURE, *_COMPOSITION, *_ANNOTATIONS}:
+        raise ValueError(f"unsupported schema keywords at {path}: {', '.join(sorted(unknown))}")
     if "type" in schema:
         types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         yield problem_if(f"not ({' or '.join(_IS_TYPE[name] for name in types)})", f"{path}: type")
     if "enum" in schema:
-        choices = ", ".join(f"to_json(parse_json({literal(json.dumps(choice))}))" for choice in schema["enum"])
-        yield problem_if(f"to_json(node) not in ({choices})", f"{path}: enum")
+        yield problem_if(f"to_json(node) not in ({', '.join(map(_canonical, schema['enum']))})", f"{path}: enum")
+    if "const" in schema:
+        yield problem_if(f"to_json(node) != {_canonical(schema['const'])}", f"{path}: const")
     for keyword, (applies_to, broken) in _LIMITS.items():
         if keyword in schema:
             condition = f"{_IS_TYPE[applies_to]} and {broken.format(literal(schema[keyword]))}"
             yield problem_if(condition, f"{path}: {keyword}")
     if "items" in schema:
-        each = f"transform({_ITEMS}, item -> {violations('item', schema['items'], exempt, f'{path}[]')})"
+        each = f"transform({_ITEMS}, item -> {_violations('item', schema['items'], scope.below('[]'))})"
         yield f"if({_IS_TYPE['array']}, array_distinct(flatten({each})), {NO_PROBLEMS})"
-    if members := list(_member_checks(schema, exempt, path)):
+    if members := list(_member_checks(schema, scope)):
         checked = let(_joined(members), members="cast(node as map<string, variant>)")
         yield f"if({_IS_TYPE['object']}, {checked}, {NO_PROBLEMS})"
+    yield from _composed_checks(schema, scope)
 
 
-def _member_checks(schema: Schema, exempt: Sql, path: str) -> Iterator[Sql]:
+def _member_checks(schema: Schema, scope: _Scope) -> Iterator[Sql]:
     properties = schema.get("properties", {})
     for name in schema.get("required", ()):
-        yield problem_if(f"not array_contains(map_keys(members), {literal(name)})", f"{path}.{name}: required")
+        yield problem_if(f"not array_contains(map_keys(members), {literal(name)})", f"{scope.path}.{name}: required")
     for name, inner in properties.items():
-        yield violations(f"members[{literal(name)}]", inner, exempt, f"{path}.{name}")
+        yield _violations(f"members[{literal(name)}]", inner, scope.below(f".{name}"))
     others = f"filter(map_keys(members), member -> not {is_in('member', properties)})"
     allowed = schema.get("additionalProperties", True)
     if allowed is False:
-        yield problem_if(f"size({others}) > 0", f"{path}: additionalProperties")
+        yield problem_if(f"size({others}) > 0", f"{scope.path}: additionalProperties")
     elif allowed is not True:
-        yield f"flatten(transform({others}, member -> {violations('members[member]', allowed, exempt, f'{path}.*')}))"
+        yield f"flatten(transform({others}, member -> {_violations('members[member]', allowed, scope.below('.*'))}))"
+
+
+def _composed_checks(schema: Schema, scope: _Scope) -> Iterator[Sql]:
+    """The checks that apply further schemas to the same value."""
+
+    def matching(schemas: Iterable[Schema], within: _Scope) -> Sql:
+        problems = array_of(_joined(_checks(inner, within)) for inner in schemas)
+        return f"size(filter({problems}, found -> size(found) = 0))"
+
+    negated = scope._replace(must_match=not scope.must_match)
+    if "$ref" in schema:
+        yield from _checks(_target(schema["$ref"], scope), scope._replace(followed=(*scope.followed, schema["$ref"])))
+    for inner in schema.get("allOf", ()):
+        yield from _checks(inner, scope)
+    if "anyOf" in schema:
+        yield problem_if(f"{matching(schema['anyOf'], scope)} = 0", f"{scope.path}: anyOf")
+    if "oneOf" in schema:
+        is_broken = f"{matching(schema['oneOf'], scope)} = 0 or {matching(schema['oneOf'], negated)} > 1"
+        yield problem_if(is_broken, f"{scope.path}: oneOf")
+    if "not" in schema:
+        yield problem_if(f"{matching([schema['not']], negated)} = 1", f"{scope.path}: not")
+
+
+def _target(reference: str, scope: _Scope) -> Schema:
+    """The part of the schema that a JSON pointer such as ``#/$defs/Point`` names."""
+    if reference in scope.followed:
+        raise ValueError(f"recursive schema reference at {scope.path}: {reference}")
+    names = (name.replace("~1", "/").replace("~0", "~") for name in reference.split("/"))
+    try:
+        return reduce(getitem, names, {"#": scope.root})
+    except (KeyError, TypeError):
+        raise ValueError(f"unresolved schema reference at {scope.path}: {reference}") from None
+
+
+def _canonical(value: Any) -> Sql:
+    return f"to_json(parse_json({literal(json.dumps(value))}))"
 
 
 def _joined(arrays: Iterable[Sql]) -> Sql:

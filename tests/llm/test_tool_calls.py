@@ -150,5 +150,49 @@ def test_schema_keywords(spark):
     }
     values = local_frame(spark, zip(cases), "json string")
     assert dict(values.selectExpr("json", violations("parse_json(json)", schema)).collect()) == cases
-    with pytest.raises(ValueError, match="oneOf"):
-        violations("value", {"properties": {"x": {"oneOf": []}}})
+
+
+def test_composed_schemas(spark):
+    schema = {
+        "$defs": {"Size": {"type": "number", "exclusiveMinimum": 0, "exclusiveMaximum": 9}},
+        "properties": {
+            "size": {"$ref": "#/$defs/Size"},
+            "gap": {"anyOf": [{"$ref": "#/$defs/Size"}, {"type": "null"}]},
+            "shape": {"oneOf": [{"required": ["radius"]}, {"properties": {"kind": {"const": "box"}}}]},
+            "tags": {"allOf": [{"uniqueItems": True}, {"items": {"not": {"const": None}}}]},
+            "marks": {"uniqueItems": False},
+        },
+    }
+    cases = {
+        '{"size": 0.5, "gap": null, "shape": {"kind": "box"}, "tags": [1, "1"], "marks": [1, 1]}': [],
+        '{"size": 0, "gap": 3, "shape": {"kind": "disc", "radius": 1}}': ["$.size: exclusiveMinimum"],
+        '{"size": 9, "gap": 9}': ["$.size: exclusiveMaximum", "$.gap: anyOf"],
+        '{"shape": {"kind": "disc"}}': ["$.shape: oneOf"],
+        '{"shape": {"kind": "box", "radius": 1}}': ["$.shape: oneOf"],
+        '{"tags": [{"a": 1, "b": 2}, {"b": 2.0, "a": 1}, null]}': ["$.tags: uniqueItems", "$.tags[]: not"],
+    }
+    values = local_frame(spark, zip(cases), "json string")
+    assert dict(values.selectExpr("json", violations("parse_json(json)", schema)).collect()) == cases
+
+
+def test_a_pending_result_decides_no_alternative(spark):
+    schema = {
+        "oneOf": [{"properties": {"n": {"type": "integer"}}}, {"properties": {"n": {"type": "string"}}}],
+        "not": {"properties": {"n": {"const": 0}}},
+    }
+    messages = [ask(1, 1, call("a", n=0), call("b", n={"$ref": "a"})), answer(1, 2, "a"), answer(1, 2, "b")]
+    calls = link_tool_calls(local_frame(spark, messages, SCHEMA), {"any": schema}).where("kind = 'call'")
+    assert dict(calls.select("call_id", "problems").collect()) == {"a": ["$: not"], "b": []}
+
+
+@pytest.mark.parametrize(
+    "inner, message",
+    [
+        ({"anyOf": [{"patternProperties": {}}]}, "unsupported .* patternProperties"),
+        ({"items": {"$ref": "#"}}, "recursive"),
+        ({"$ref": "other.json#/$defs/Size"}, "unresolved"),
+    ],
+)
+def test_a_schema_that_cannot_be_checked_is_refused(inner, message):
+    with pytest.raises(ValueError, match=message):
+        violations("value", {"properties": {"x": inner}})
