@@ -12,11 +12,40 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.sources.commits import Batch
+from footfall.plans.selection import is_counted, report_passed_over
+from footfall.runtime import local_frame
+from footfall.settings import Settings
+from footfall.sources.commits import Batch, CheckpointMismatchError, Commits
 from footfall.sources.files import Folder
+from footfall.sources.schemas import SOURCE_FILE
 from footfall.sources.tables import SCHEMAS
 
 
+class PassedOverFiles:
+    """The files of one feed that the stream under ``path`` has consumed without counting them.
+
+    A checkpoint never delivers a file twice. Settings that would count one of these files are therefore
+    refused, while a new year can still be added at any time before its first file arrives.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, table: str, settings: Settings):
+        self._table, self._settings, self._commits = table, settings, Commits(spark, f"{path}/_passed_over/{table}")
+        files = local_frame(spark, zip(self.names()), f"{SOURCE_FILE} string")
+        if missing := [name for (name,) in files.where(is_counted(table, settings)).collect()]:
+            raise CheckpointMismatchError(
+                f"{path} was built without files of {table} that these settings count: {', '.join(missing)}."
+                " Keep the earlier years and dates, or rebuild the table in a new folder."
+            )
+
+    def names(self) -> list[str]:
+        return self._commits.latest().get("files", [])
+
+    def record(self, rows: DataFrame) -> None:
+        """Log and remember the files among a batch's ``rows`` that the settings leave out."""
+        if new := set(report_passed_over(rows, self._table, self._settings)).difference(self.names()):
+            self._commits.publish({"files": sorted(new.union(self.names()))})
+
+
 def read_deliveries(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream with the declared schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])

@@ -12,11 +12,10 @@ from footfall.operators.joins import KeySet
 from footfall.operators.relational import derive, summarize
 from footfall.plans import devices, extracts
 from footfall.plans.flows import capped_county_flows, domestic_flows
-from footfall.plans.selection import report_passed_over
 from footfall.runtime import cached, run_concurrently
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources.commits import WEEK, Batch, PeriodTable
-from footfall.streaming.deliveries import apply_batches
+from footfall.streaming.deliveries import PassedOverFiles, apply_batches
 
 _MATRIX_KEYS = ("date", "origin_state", "site_state")
 _MATRIX = "date date, origin_state string, site_state string, visitor_count bigint, flow_rows bigint, null_rows bigint"
@@ -43,9 +42,10 @@ def follow_state_matrix(
 ) -> StreamingQuery:
     """Start, or resume, adding a stream of the flow feed to :func:`state_matrix_table`.
 
-    Files outside the years of ``settings`` are logged and passed over for good.
+    Files outside the years of ``settings`` are left out for good; see :class:`PassedOverFiles`.
     """
     table = state_matrix_table(flows.sparkSession, path)
+    passed_over = PassedOverFiles(flows.sparkSession, path, "origin_flows", settings)
     counts = {
         "visitor_count": "coalesce(sum(visitor_count), 0)",
         "flow_rows": "count(*)",
@@ -54,7 +54,7 @@ def follow_state_matrix(
     sums = {name: f"sum({name})" for name in counts}
 
     def add(arrived: DataFrame, batch: Batch) -> None:
-        report_passed_over(arrived, "origin_flows", settings)
+        passed_over.record(arrived)
         rows = domestic_flows(extracts.tract_visits(arrived, listed, settings.years))
         by_site = summarize(rows, ["placekey", "origin_state", "date"], **counts)
         located = by_site.join(roster.selectExpr("placekey", "state_fips as site_state"), "placekey")
@@ -81,20 +81,21 @@ def follow_county_flows(
 
     A capped sum cannot be revised from its old value. So both feeds are also kept by tract, and every
     week that a batch touches in either of them is capped again. Files outside the years and dates of
-    ``settings`` are logged and passed over for good.
+    ``settings`` are left out for good; see :class:`PassedOverFiles`.
     """
     spark = flows.sparkSession
     stored_flows = PeriodTable(spark, f"{path}/tract_flows", _FLOWS, WEEK)
     stored_devices = PeriodTable(spark, f"{path}/tract_devices", _DEVICES, WEEK)
     result = county_flows_table(spark, path)
+    passed_over = {table: PassedOverFiles(spark, path, table, settings) for table in ("origin_flows", "home_panel")}
 
     def add_flows(rows: DataFrame, batch: Batch) -> list[int]:
-        report_passed_over(rows, "origin_flows", settings)
+        passed_over["origin_flows"].record(rows)
         tract_visits = derive(extracts.tract_visits(rows.select(flows.columns), listed, settings.years), copies="1")
         return _add(stored_flows, tract_visits, _FLOW_KEYS, "copies", batch)
 
     def add_devices(rows: DataFrame, batch: Batch) -> list[int]:
-        report_passed_over(rows, "home_panel", settings)
+        passed_over["home_panel"].record(rows)
         residents = devices.tract_residents(rows, settings.side_file_dates)
         return _add(stored_devices, residents, _DEVICE_KEYS, "number_devices_residing", batch)
 

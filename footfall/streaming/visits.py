@@ -9,11 +9,10 @@ from footfall.operators.joins import KeySet
 from footfall.operators.relational import derive
 from footfall.plans import extracts
 from footfall.plans.columns import SITE_DAY
-from footfall.plans.selection import report_passed_over
 from footfall.runtime import cached
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources.commits import Batch, PeriodTable
-from footfall.streaming.deliveries import apply_batches
+from footfall.streaming.deliveries import PassedOverFiles, apply_batches
 
 
 def daily_visits_table(spark: SparkSession, path: str) -> PeriodTable:
@@ -26,12 +25,13 @@ def follow_daily_visits(
 ) -> StreamingQuery:
     """Start, or resume, upserting a stream of the monthly feed into :func:`daily_visits_table`.
 
-    Files outside the years of ``settings`` are logged and passed over for good.
+    Files outside the years of ``settings`` are left out for good; see :class:`PassedOverFiles`.
     """
     table = daily_visits_table(monthly.sparkSession, path)
+    passed_over = PassedOverFiles(monthly.sparkSession, path, "monthly_patterns", settings)
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        report_passed_over(rows, "monthly_patterns", settings)
+        passed_over.record(rows)
         with cached(derive(extracts.daily_visits(rows, listed, settings.years), deliveries="1")) as days:
             table.upsert(days, SITE_DAY, batch, visitors="max(visitors)", deliveries="sum(deliveries)")
 

@@ -1,16 +1,18 @@
 """The streams against the SQL definitions of batch queries, with restarts and a failure in between."""
 
 import shutil
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall.runtime import local_frame
 from footfall.settings import Settings
-from footfall.sources.commits import PeriodTable
+from footfall.sources.commits import CheckpointMismatchError, PeriodTable
 from footfall.streaming import flows, visits
-from footfall.streaming.deliveries import read_deliveries
+from footfall.streaming.deliveries import PassedOverFiles, read_deliveries
 from footfall.study import Study
 from tests.support.compare import assert_same_rows
 from tests.support.expected import Expected
@@ -122,3 +124,21 @@ def test_files_of_a_later_year_are_reported_or_followed(spark, study, deliver, t
         path = tmp_path / str(years[0])
         visits.follow_daily_visits(stream, study.listed_keys, path, settings=Settings(years=years)).awaitTermination()
         assert (visits.daily_visits_table(spark, path).read().count() > 0) == is_followed == (name not in caplog.text)
+
+    both = Settings(years=(2020, 2021))
+    visits.follow_daily_visits(stream, study.listed_keys, tmp_path / "2021", settings=both).awaitTermination()
+    with pytest.raises(CheckpointMismatchError, match=name):
+        visits.follow_daily_visits(stream, study.listed_keys, tmp_path / "2020", settings=both)
+
+
+def test_dates_can_be_widened_up_to_the_first_file_passed_over(spark, tmp_path):
+    def resume(last_day):
+        settings = Settings(side_file_dates=(date(2021, 1, 1), date(2021, 1, last_day)))
+        return PassedOverFiles(spark, tmp_path, "home_panel", settings)
+
+    names = [f"home_panel_summary_2021_01_{day:02d}.csv.gz" for day in (4, 18, 25)]
+    for delivered in (names[:2], names[:2], [names[2], "undated.csv.gz", None]):
+        resume(10).record(local_frame(spark, zip(delivered), "source_file string"))
+    assert resume(17).names() == [*names[1:], "undated.csv.gz"]
+    with pytest.raises(CheckpointMismatchError, match=f"count: {names[1]}. Keep"):
+        resume(18)
