@@ -2,25 +2,49 @@
 
 Spark partitions the panel by entity. Each task then solves its own entities' effects and reduces its
 rows to a gradient and a Hessian of the remaining coefficients; only those sums leave the executors.
-Any number of models share each pass over the data.
+Any number of models, and of strata, share each pass over the data.
+
+==================  ==============================================================================
+``fit_models``      many models of one panel, in four families
+``fit_by``          the same for every stratum that some columns define
+``fit_multiway``    any sets of fixed effects, several of them large
+``fit_cells``       an indicator for each of very many cells, estimated jointly
+``fit_regression``  plain least squares with heteroskedasticity-robust errors
+==================  ==============================================================================
 """
 
+from footfall.estimation.cells import CellFit, fit_cells
 from footfall.estimation.families import LEAST_SQUARES, NEGATIVE_BINOMIAL, POISSON, PROBIT
-from footfall.estimation.fitting import fit_models, fitted_rows, usable_rows
-from footfall.estimation.model import Factor, Model, Regressor
+from footfall.estimation.fitting import POOLED, Stratum, fit_by, fit_models, fitted_rows, usable_rows
+from footfall.estimation.model import Factor, Lookup, Model, Regressor
+from footfall.estimation.multiway import MultiwayModel, fit_multiway
+from footfall.estimation.regression import INTERCEPT, fit_regression
 from footfall.estimation.results import Coefficient, Fit
+from footfall.estimation.statistics import FittedBlock, Statistic
 
 __all__ = [
+    "INTERCEPT",
     "LEAST_SQUARES",
     "NEGATIVE_BINOMIAL",
     "POISSON",
+    "POOLED",
     "PROBIT",
+    "CellFit",
     "Coefficient",
     "Factor",
     "Fit",
+    "FittedBlock",
+    "Lookup",
     "Model",
+    "MultiwayModel",
     "Regressor",
+    "Statistic",
+    "Stratum",
+    "fit_by",
+    "fit_cells",
     "fit_models",
+    "fit_multiway",
+    "fit_regression",
     "fitted_rows",
     "usable_rows",
 ]

@@ -1,6 +1,6 @@
-"""The two operations on coefficient-sized matrices that a fit needs.
+"""The operations on coefficient-sized matrices that a fit needs: finding the rank, and solving.
 
-Both rest on Cholesky factors. ``numpy.linalg.solve`` is avoided on purpose: the threaded LU routine
+They rest on triangular factors. ``numpy.linalg.solve`` is avoided on purpose: the threaded LU routine
 of OpenBLAS 0.3.30 can deadlock in a process that has forked, as a PySpark application does.
 """
 
@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import numpy as np
 
+from footfall.runtime import ship_with_tasks
+
 # Shares of a column's own squared length. If less than the first is left unexplained by earlier
 # columns it is dependent, and if more than the second it is independent.
 CLEARLY_DEPENDENT, CLEARLY_INDEPENDENT = 1e-11, 1e-3
 # The share of each contributing column's squared length that floating-point noise can reach.
 NOISE = 1e-13
+# In a QR triangle nothing is squared: a column is dependent if less than this share of its length is left.
+LEFT_OF_DEPENDENT = 1e-9
 
 
 def independent_columns(cross_products: np.ndarray, squares: np.ndarray) -> np.ndarray:
@@ -39,6 +43,19 @@ def independent_columns(cross_products: np.ndarray, squares: np.ndarray) -> np.n
     return np.array(kept, dtype=np.intp)
 
 
+def independent_in_triangle(triangle: np.ndarray) -> list[int]:
+    """The same from the columns' QR triangle, by Gram-Schmidt in the given order."""
+    basis, kept = np.zeros((0, len(triangle))), []
+    for position, column in enumerate(triangle.T):
+        left = column
+        for _ in range(2):
+            left = left - (basis @ left) @ basis
+        if (length := np.linalg.norm(left)) > LEFT_OF_DEPENDENT * np.linalg.norm(column):
+            basis = np.vstack([basis, left / length])
+            kept.append(position)
+    return kept
+
+
 def solve(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Solve a positive definite system.
 
@@ -48,7 +65,16 @@ def solve(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
         factor = np.linalg.cholesky(matrix)
     except np.linalg.LinAlgError:
         return np.linalg.lstsq(matrix, right)[0]
-    return _substitute_back(factor, _substitute_forward(factor, right))
+    return solve_factored(factor, right)
+
+
+def solve_factored(lower: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve the system whose matrix is ``lower`` times its transpose."""
+    return _substitute_back(lower, _substitute_forward(lower, right))
+
+
+def solve_triangle(upper: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return _substitute_back(upper.T, right)
 
 
 def _substitute_forward(lower: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -61,3 +87,6 @@ def _substitute_forward(lower: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _substitute_back(lower: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Solve with the transpose of ``lower``, which is a lower triangle when read backwards."""
     return _substitute_forward(np.ascontiguousarray(lower.T[::-1, ::-1]), right[::-1])[::-1]
+
+
+ship_with_tasks(__name__)

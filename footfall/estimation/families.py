@@ -99,15 +99,19 @@ class Poisson(Family):
 
 
 class NegativeBinomial(Poisson):
-    """Mean m and variance m + m^2 / theta, in gamma form so that outcomes need not be whole."""
+    """Mean m and variance m + m^2 / theta, in gamma form so that outcomes need not be whole.
+
+    The leading terms of Stirling's formula are cancelled by hand, so no precision is lost at a very large theta.
+    """
 
     name = "negative binomial"
     has_dispersion = True
     is_canonical = False
 
     def log_likelihood(self, y, eta, theta):
-        gammas = log_gamma(y + theta, 0) - log_gamma(np.array([theta]), 0)
-        return gammas + y * (eta - math.log(theta)) - (y + theta) * np.log1p(np.exp(eta) / theta)
+        growth = np.log1p(y / theta)
+        gap = growth - np.log1p(np.exp(eta) / theta)
+        return y * (eta - 1) + (y + theta) * gap - growth / 2 + _stirling_gap(y, theta, 0)
 
     def derivatives(self, y, eta, theta):
         mean = np.exp(eta)
@@ -121,12 +125,15 @@ class NegativeBinomial(Poisson):
 
     def dispersion_derivatives(self, y, eta, theta):
         """Each row's score and curvature in log(theta), and its mixed curvature with ``eta``."""
-        mean, alone = np.exp(eta), np.array([theta])
-        total = theta + mean
-        excess = (mean - y) / total
-        score = theta * (log_gamma(y + theta, 1) - log_gamma(alone, 1) - np.log1p(mean / theta) + excess)
-        second = theta * (theta * (log_gamma(y + theta, 2) - log_gamma(alone, 2)) + (mean - theta * excess) / total)
-        return score, -second - score, theta * mean * excess / total
+        mean = np.exp(eta)
+        total, share = theta + mean, y / (y + theta)
+        excess = (y - mean) / total
+        # The logarithm of 1 + excess, less its first term: by its series where the two would cancel.
+        series = -(excess**2) * np.polyval([1 / power for power in range(7, 1, -1)], -excess)
+        shortfall = np.where(np.abs(excess) < 0.003, series, np.log((y + theta) / total) - excess)
+        score = theta * (shortfall + _stirling_gap(y, theta, 1)) + share / 2
+        second = theta**2 * (excess**2 / (y + theta) + _stirling_gap(y, theta, 2)) - share * (1 - share / 2)
+        return score, -second - score, -theta * mean * excess / total
 
 
 class Probit(Family):
@@ -206,24 +213,33 @@ _MILLS_SERIES = _mills_series(_MILLS_NODES, terms=7)
 
 def log_gamma(x: np.ndarray, derivative: int) -> np.ndarray:
     """The logarithm of the gamma function at positive ``x``, or its first or second derivative."""
+    return _stirling_lead(x, derivative) + _stirling_rest(x, derivative)
+
+
+def _stirling_lead(x: np.ndarray, derivative: int) -> np.ndarray:
+    if derivative == 0:
+        return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi)
+    return np.log(x) - 0.5 / x if derivative == 1 else (1 + 0.5 / x) / x
+
+
+def _stirling_rest(x: np.ndarray, derivative: int) -> np.ndarray:
+    """What :func:`log_gamma` has beyond the leading terms of Stirling's formula."""
     is_small = x < _STIRLING_FROM
     z = x + _STIRLING_FROM * is_small
-    inverse_square, series = 1 / (z * z), 0.0
+    inverse_square, rest = 1 / (z * z), 0.0
     for k, bernoulli in reversed(list(enumerate(_BERNOULLI, start=1))):
-        series = (series + bernoulli / math.perm(2 * k, 2 - derivative)) * inverse_square
+        rest = (rest + bernoulli / math.perm(2 * k, 2 - derivative)) * inverse_square
+    rest = rest * z if derivative == 0 else -rest if derivative == 1 else rest / z
 
     # Small arguments were moved up by whole steps, which the gamma function's recurrence takes back.
     steps = x[is_small] + np.arange(_STIRLING_FROM)[:, None]
-    if derivative == 0:
-        value = (z - 0.5) * np.log(z) - z + 0.5 * math.log(2 * math.pi) + series * z
-        value[is_small] -= np.log(steps.prod(axis=0))
-    elif derivative == 1:
-        value = np.log(z) - 0.5 / z - series
-        value[is_small] -= (1 / steps).sum(axis=0)
-    else:
-        value = (1 + 0.5 / z + series) / z
-        value[is_small] += (1 / (steps * steps)).sum(axis=0)
-    return value
+    back = -np.log(steps.prod(axis=0)) if derivative == 0 else ((-1 / steps) ** derivative).sum(axis=0)
+    rest[is_small] += _stirling_lead(z[is_small], derivative) + back - _stirling_lead(x[is_small], derivative)
+    return rest
+
+
+def _stirling_gap(y: np.ndarray, theta: float, derivative: int) -> np.ndarray:
+    return _stirling_rest(y + theta, derivative) - _stirling_rest(np.array([theta]), derivative)
 
 
 ship_with_tasks(__name__)

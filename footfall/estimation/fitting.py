@@ -3,26 +3,38 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Hashable, Iterator, Mapping, Sequence
-from functools import partial
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from footfall.estimation.algebra import solve
 from footfall.estimation.model import Factor, Model
-from footfall.estimation.newton import MAX_THETA, Passes, Solution, maximise, screen
-from footfall.estimation.panel import EntityPanel
-from footfall.estimation.results import Coefficient, Fit
+from footfall.estimation.newton import Passes, Solution, maximise, screen
+from footfall.estimation.panel import WHOLE, EntityPanel, Request
+from footfall.estimation.results import Coefficient, Fit, small_sample_factor
 from footfall.estimation.sums import hashed_cluster_scores
+from footfall.functions.literals import array_of, literal
 
 logger = logging.getLogger(__name__)
 
 K = TypeVar("K", bound=Hashable)
 T = TypeVar("T")
 
+# Strata are fitted in waves whose Hessians have at most this many cells together, which bounds the memory needed.
+CELLS_PER_WAVE = 4_000_000
+
+
+class Stratum(NamedTuple):
+    """The rows on which the column ``split``, as text, has one ``value``."""
+
+    split: str
+    value: str
+
+
+POOLED = Stratum("all", "all")
+
 
 def fit_models(df: DataFrame, entity: str, models: Mapping[K, Model], partitions: int | None = None) -> dict[K, Fit]:
     """Fit all ``models`` to a stored panel with one row per ``entity`` and period.
@@ -30,14 +42,42 @@ def fit_models(df: DataFrame, entity: str, models: Mapping[K, Model], partitions
     Omitted terms and failures to converge are logged, and recorded in each :class:`Fit`.
     """
     with EntityPanel(df, entity, models.values(), partitions) as panel:
-        solutions = _run_together(panel, {key: maximise(panel.design(model)) for key, model in models.items()})
-        return {key: _report(key, model, panel, solutions[key]) for key, model in models.items()}
+        return {key: _report(key, models[key], panel, found) for (_, key), found in _solve(panel, models).items()}
+
+
+def fit_by(
+    df: DataFrame,
+    entity: str,
+    models: Mapping[K, Model],
+    splits: Sequence[str],
+    pooled: bool = False,
+    partitions: int | None = None,
+) -> dict[Stratum, dict[K, Fit]]:
+    """Fit all ``models`` separately for every value, other than null, that each of the columns ``splits`` has.
+
+    With ``pooled``, the fits on all rows are added as the stratum ``POOLED``. Every fit has its own effects,
+    drops its own rows and omits its own terms, and one without an optimum disturbs no other. They share their
+    passes, in which a row is worked on once per split and model, however many strata there are.
+    """
+    # A stratum's label is the number of its split, a colon, and its value.
+    names, given = [*splits, POOLED.split], [f"{len(splits)}:{POOLED.value}"] if pooled else []
+    labels = [*(f"concat('{number}:', string({split}))" for number, split in enumerate(splits)), *map(literal, given)]
+    rows = df.selectExpr("*", f"explode({array_of(labels)}) as _label").where("_label is not null")
+    found, fits = sorted({*given, *(label for (label,) in rows.select("_label").distinct().collect())}), {}
+    with EntityPanel(rows, entity, models.values(), partitions, stratum="_label") as panel:
+        wave = max(1, CELLS_PER_WAVE // (1 + sum(panel.design(model).width ** 2 for model in models.values())))
+        for first in range(0, len(found), wave):
+            for (label, key), solution in _solve(panel, models, found[first : first + wave]).items():
+                number, _, value = label.partition(":")
+                stratum = Stratum(names[int(number)], value)
+                fits.setdefault(stratum, {})[key] = _report((*stratum, key), models[key], panel, solution)
+    return fits
 
 
 def fitted_rows(df: DataFrame, entity: str, model: Model, keep: Sequence[str]) -> tuple[Fit, DataFrame]:
     """Fit one model. Also returns the columns ``keep`` of its rows, with the expected outcome ``fitted``."""
     with EntityPanel(df, entity, [model]) as panel:
-        solution = _run_together(panel, {model: maximise(panel.design(model))})[model]
+        (solution,) = _solve(panel, {model: model}).values()
         fit = _report(model.outcome, model, panel, solution)
     rows = panel.score([(solution.design, solution.coefficients, solution.theta)], keep).drop("model")
     return fit, rows
@@ -46,31 +86,44 @@ def fitted_rows(df: DataFrame, entity: str, model: Model, keep: Sequence[str]) -
 def usable_rows(df: DataFrame, entity: str, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     """The columns ``keep`` of the rows that each model would be fitted on, with its position as ``model``."""
     with EntityPanel(df, entity, models) as panel:
-        screened = _run_together(panel, {number: screen(panel.design(model)) for number, model in enumerate(models)})
-    designs = [screened[number][0] for number in range(len(models))]
+        screens = {(WHOLE, number): screen(panel.design(model)) for number, model in enumerate(models)}
+        designs = [design for design, _ in _run_together(panel, screens).values()]
     return panel.score([(design, None, 1.0) for design in designs], keep).drop("fitted")
 
 
-def _run_together(panel: EntityPanel, fits: Mapping[K, Passes[T]]) -> dict[K, T]:
-    results = {}
-    requests = {key: next(fit) for key, fit in fits.items()}
-    while requests:
-        for key, totals in zip(list(requests), panel.add_up(list(requests.values()))):
+def _solve(
+    panel: EntityPanel, models: Mapping[K, Model], strata: Sequence[str] = (WHOLE,)
+) -> dict[tuple[str, K], Solution]:
+    """The optimum of every model in every stratum, with its clusters' scores."""
+    designs = {key: panel.design(model) for key, model in models.items()}
+    solutions = _run_together(panel, {(stratum, key): maximise(designs[key]) for stratum in strata for key in models})
+    hashed = [(stratum, found) for (stratum, _), found in solutions.items() if panel.hashes_clusters and found.n_obs]
+    if hashed:
+        requests = [Request(stratum, found.bind(hashed_cluster_scores)) for stratum, found in hashed]
+        for (_, found), triangle in zip(hashed, panel.condense_clusters(requests)):
+            found.clusters, found.sums["cluster_scores"] = triangle
+    return solutions
+
+
+def _run_together(panel: EntityPanel, fits: Mapping[tuple[str, K], Passes[T]]) -> dict[tuple[str, K], T]:
+    """Drive searches, keyed by their stratum and model, to their results."""
+    results = dict.fromkeys(fits)
+    wanted = {key: next(fit) for key, fit in fits.items()}
+    while wanted:
+        requests = [Request(stratum, compute) for (stratum, _), compute in wanted.items()]
+        for key, totals in zip(list(wanted), panel.add_up(requests)):
             try:
-                requests[key] = fits[key].send(totals)
+                wanted[key] = fits[key].send(totals)
             except StopIteration as finished:
                 results[key] = finished.value
-                del requests[key]
+                del wanted[key]
     return results
 
 
 def _report(key: Hashable, model: Model, panel: EntityPanel, solution: Solution) -> Fit:
-    design, counts, has_rows = solution.design, solution.counts, solution.n_obs > 0
-    clusters, time_levels = (int(np.count_nonzero(counts[f"rows {line}"])) for line in (design.cluster, design.time))
-    if has_rows and panel.hashes_clusters:
-        scores = partial(hashed_cluster_scores, design=design, coefficients=solution.coefficients, theta=solution.theta)
-        clusters, solution.sums["cluster_scores"] = panel.condense_clusters(scores)
-    has_theta = has_rows and model.family.has_dispersion and solution.theta < MAX_THETA
+    counts, clusters, has_rows = solution.counts, solution.clusters, solution.n_obs > 0
+    time_levels = int(np.count_nonzero(counts[f"rows {solution.design.time}"]))
+    has_theta = has_rows and model.family.has_dispersion and not solution.is_at_poisson_limit
     fit = Fit(
         coefficients=list(_coefficients(model, panel, solution, clusters, time_levels)),
         n_obs=solution.n_obs,
@@ -83,17 +136,14 @@ def _report(key: Hashable, model: Model, panel: EntityPanel, solution: Solution)
         theta_error=_theta_error(solution, clusters, time_levels) if has_theta else None,
         converged=solution.converged if has_rows else None,
         steps=solution.steps,
+        statistics={
+            one.name: one.value(solution.sums[f"statistic {one.name}"]) if has_rows else one.of_no_rows
+            for one in model.statistics
+        },
     )
-    if fit.converged is False:
-        logger.warning("fit %s did not converge in %d steps; it may have no finite optimum", key, fit.steps)
     if has_rows and solution.sums["unfinished"]:
         logger.warning("fit %s did not find the effects of %d entities", key, solution.sums["unfinished"])
-    if has_rows and fit.omitted_terms:
-        logger.warning("fit %s omits %s, which depend on its effects and earlier terms", key, fit.omitted_terms)
-    logger.info(
-        "fit %s: %d rows, converged: %s, %d coefficients omitted", key, fit.n_obs, fit.converged, len(fit.omitted)
-    )
-    return fit
+    return fit.logged(key)
 
 
 def _coefficients(
@@ -128,7 +178,7 @@ def _influences(solution: Solution, clusters: int, parameters: int) -> dict[int,
         return {}
     information = sums.get("information", sums["hessian"])[np.ix_(free, free)]
     pulls = solve(information, sums["cluster_scores"][:, free].T)
-    return dict(zip(free.tolist(), _small_sample_factor(clusters, n_obs, parameters) * pulls))
+    return dict(zip(free.tolist(), small_sample_factor(clusters, n_obs, parameters) * pulls))
 
 
 def _theta_error(solution: Solution, clusters: int, time_levels: int) -> float | None:
@@ -140,11 +190,7 @@ def _theta_error(solution: Solution, clusters: int, time_levels: int) -> float |
     mixed, scores = sums["theta_mixed"][free], sums["cluster_scores"]
     response = solve(solution.hessian, mixed)
     pulls = (scores[:, -1] - scores[:, design.width + free] @ response) / (sums["theta_hessian"] - mixed @ response)
-    return float(solution.theta * _small_sample_factor(clusters, solution.n_obs, parameters) * np.linalg.norm(pulls))
-
-
-def _small_sample_factor(clusters: int, n_obs: int, parameters: int) -> float:
-    return math.sqrt(clusters / (clusters - 1) * (n_obs - 1) / (n_obs - parameters))
+    return float(solution.theta * small_sample_factor(clusters, solution.n_obs, parameters) * np.linalg.norm(pulls))
 
 
 def _squared_correlation(moments: np.ndarray, centre: float) -> float | None:

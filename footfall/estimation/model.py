@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from footfall.estimation.families import POISSON, Family
+from footfall.estimation.statistics import Statistic
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,27 @@ class Factor:
     columns: tuple[str, ...]
     where: str = "true"
 
+    @property
+    def has_level(self) -> str:
+        return " and ".join([f"({self.where})", *(f"({column}) is not null" for column in self.columns)])
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A numeric term that is not stored with the rows: ``value`` gives it from the values of the columns ``keys``.
+
+    Models that differ only in such terms share one copy of the panel. Each carries a table of all combinations
+    of its keys' values, so these must be few, such as states by days. None stands for a missing value.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    value: Callable[..., float | None]
+
+    @property
+    def factors(self) -> list[Factor]:
+        return [Factor(key, (key,)) for key in self.keys]
+
 
 @dataclass(frozen=True)
 class Model:
@@ -36,21 +59,22 @@ class Model:
     A row is used if it meets ``where``, has a positive ``weight``, and has no null or non-finite
     value. Entities, time levels and levels of ``screens`` whose outcome leaves their effect infinite
     are dropped until none is left. A term that depends linearly on the effects and on earlier terms
-    is omitted. Errors are clustered by ``cluster``.
+    is omitted. Errors are clustered by ``cluster``. The fit reports ``statistics`` besides its usual ones.
     """
 
     outcome: str
-    terms: tuple[str | Regressor | Factor, ...]
+    terms: tuple[str | Regressor | Lookup | Factor, ...]
     time: Factor
     cluster: Factor
     family: Family = POISSON
     where: str = "true"
     weight: str = "1"
     screens: tuple[Factor, ...] = ()
+    statistics: tuple[Statistic, ...] = ()
 
     @property
-    def named_terms(self) -> list[Regressor | Factor]:
-        return [Regressor(term, term) if isinstance(term, str) else term for term in self.terms]
+    def named_terms(self) -> list[Regressor | Lookup | Factor]:
+        return with_names(self.terms)
 
     @property
     def row_weight(self) -> str:
@@ -60,13 +84,24 @@ class Model:
     @property
     def numbers(self) -> list[str]:
         regressors = [term.expression for term in self.named_terms if isinstance(term, Regressor)]
-        return [self.outcome, self.row_weight, *regressors]
+        return [self.outcome, self.row_weight, *regressors, *self.statistic_columns]
+
+    @property
+    def statistic_columns(self) -> list[str]:
+        return [column for statistic in self.statistics for column in statistic.reads]
 
     @property
     def factors(self) -> list[Factor]:
-        return [self.time, self.cluster, *self.screens, *(term for term in self.terms if isinstance(term, Factor))]
+        terms = [term for term in self.terms if isinstance(term, Factor)]
+        keys = [factor for term in self.terms if isinstance(term, Lookup) for factor in term.factors]
+        return [self.time, self.cluster, *self.screens, *terms, *keys]
 
     def words(self) -> set[str]:
         """The words of the model's expressions, which include every column that it reads."""
         texts = [*self.numbers, *(text for factor in self.factors for text in (*factor.columns, factor.where))]
         return set(re.findall(r"\w+", " ".join(texts)))
+
+
+def with_names(terms: Iterable[str | Regressor | Lookup | Factor]) -> list:
+    """The terms, with each bare expression as a :class:`Regressor` that is named by it."""
+    return [Regressor(term, term) if isinstance(term, str) else term for term in terms]

@@ -15,6 +15,7 @@ from typing import TypeVar
 import numpy as np
 
 from footfall.estimation.algebra import independent_columns, solve
+from footfall.estimation.statistics import Part
 from footfall.estimation.sums import START_THETA, Block, Design, Sums, census, census_and_start, likelihood
 
 T = TypeVar("T")
@@ -31,8 +32,8 @@ NOISE_FLOOR = 1e-6
 LIKELIHOOD_NOISE = 1e-9
 # The likelihood has no finite optimum if its curvature along the step has fallen by this factor.
 FLATTENED = 1e-8
-# A dispersion parameter this large means that the outcome is not overdispersed at all. It is no estimate.
-MAX_THETA = 1e6
+# Once theta is this many times the size of the outcomes, the likelihood is a parabola in 1 / theta.
+NEARLY_POISSON = 1e4
 
 
 @dataclass
@@ -43,6 +44,7 @@ class Solution:
     counts: Sums
     free: np.ndarray
     coefficients: np.ndarray
+    clusters: int
     theta: float = START_THETA
     sums: Sums | None = None
     converged: bool = False
@@ -60,6 +62,23 @@ class Solution:
     def hessian(self) -> np.ndarray:
         return self.sums["hessian"][np.ix_(self.free, self.free)]
 
+    @property
+    def is_at_poisson_limit(self) -> bool:
+        """Whether the likelihood rises all the way to an infinite theta, so that no finite one is an estimate.
+
+        Near that limit it is s / theta - j / (2 theta^2), where s is the score for overdispersion of a Poisson
+        fit. The slope and bend in log(theta) give the sign of s, which alone decides; theta has no bound.
+        """
+        outcome_size = 1 + self.counts["outcome_squares"] / self.counts["outcome"]
+        if self.theta < NEARLY_POISSON * outcome_size:
+            return False
+        *_, slope, bend = _profile_in_theta(self)
+        return bool(bend <= 2 * slope)
+
+    def bind(self, compute: Callable[..., T]) -> Callable[[Block], T]:
+        """A function of a block alone, from one that also takes the design, the coefficients and theta."""
+        return partial(compute, design=self.design, coefficients=self.coefficients, theta=self.theta)
+
 
 def screen(design: Design, count: Callable[..., Sums] = census) -> Passes[tuple[Design, Sums]]:
     """Drop levels without a finite effect until none is left. Tasks drop such entities on their own."""
@@ -83,7 +102,8 @@ def maximise(design: Design) -> Passes[Solution]:
     """
     design, counts = yield from screen(design, census_and_start)
     free = independent_columns(counts.pop("within"), counts["squares"])
-    solution = Solution(design, counts, free, np.zeros(design.width))
+    clusters = int(np.count_nonzero(counts[f"rows {design.cluster}"]))
+    solution = Solution(design, counts, free, np.zeros(design.width), clusters)
     if solution.n_obs:
         solution.sums, solution.steps = counts, 1
         solution.converged = yield from _search(solution)
@@ -104,7 +124,8 @@ def _search(solution: Solution) -> Passes[bool]:
         size = max(np.abs(step * reach).max(initial=0.0) / unit, abs(theta_step))
         if is_closing and (size <= TOLERANCE or last_size / 2 <= size <= NOISE_FLOOR):
             solution.coefficients[solution.free] += step
-            return solution.theta < MAX_THETA and not solution.sums["unfinished"]
+            lacks_theta = solution.design.family.has_dispersion and solution.is_at_poisson_limit
+            return not (lacks_theta or solution.sums["unfinished"])
         if not step @ solution.hessian @ step >= FLATTENED * (step @ first_hessian @ step):
             return False
         damping = 1.0 if is_linear or size <= 1 else (1 + math.log(size)) / size
@@ -118,11 +139,11 @@ def _move(solution: Solution, step: np.ndarray | float, theta_step: float, is_cl
     while True:
         coefficients = solution.coefficients.copy()
         coefficients[solution.free] += step
-        theta = min(solution.theta * math.exp(theta_step), MAX_THETA)
+        theta = solution.theta * math.exp(theta_step)
         centre = solution.mean_outcome if is_closing else None
         sums = yield partial(likelihood, design=solution.design, coefficients=coefficients, theta=theta, centre=centre)
         solution.steps += 1
-        if not (np.any(step) or theta_step) or _is_no_worse(sums, solution.sums):
+        if not (np.any(step) or theta_step) or is_no_worse(sums, solution.sums):
             solution.coefficients, solution.theta, solution.sums = coefficients, theta, sums
             return
         if solution.steps >= MAX_STEPS:
@@ -130,9 +151,11 @@ def _move(solution: Solution, step: np.ndarray | float, theta_step: float, is_cl
         step, theta_step = step / 2, theta_step / 2
 
 
-def _is_no_worse(sums: Sums, before: Sums) -> bool:
+def is_no_worse(sums: Sums, before: Sums) -> bool:
+    """Whether a step has left all sums finite, and has not lowered the likelihood by more than noise."""
     floor = before["log_likelihood"] - LIKELIHOOD_NOISE * (abs(before["log_likelihood"]) + 1)
-    return bool(sums["log_likelihood"] >= floor) and all(np.isfinite(cells).all() for cells in sums.values())
+    own_sums = (cells for cells in sums.values() if not isinstance(cells, Part))
+    return bool(sums["log_likelihood"] >= floor) and all(np.isfinite(cells).all() for cells in own_sums)
 
 
 def _reach(solution: Solution) -> np.ndarray:
@@ -143,14 +166,17 @@ def _reach(solution: Solution) -> np.ndarray:
 
 def _newton_step(solution: Solution) -> tuple[np.ndarray, float]:
     """The joint step in the free coefficients and in log(theta)."""
-    sums, gradient = solution.sums, solution.sums["gradient"][solution.free]
-    if not solution.design.family.has_dispersion:
-        return solve(solution.hessian, gradient), 0.0
-    mixed = sums["theta_mixed"][solution.free]
-    step, response = solve(solution.hessian, np.column_stack([gradient, mixed])).T
-    slope, bend = sums["theta_gradient"] - mixed @ step, sums["theta_hessian"] - mixed @ response
+    if not solution.design.family.has_dispersion or solution.is_at_poisson_limit:
+        return solve(solution.hessian, solution.sums["gradient"][solution.free]), 0.0
+    step, response, slope, bend = _profile_in_theta(solution)
     # The likelihood is concave in log(theta) only near its peak. Elsewhere, just go uphill.
     theta_step = float(np.arcsinh(slope / bend) if bend > 0 else np.sign(slope))
-    if solution.theta >= MAX_THETA:
-        theta_step = min(theta_step, 0.0)
     return step - response * theta_step, theta_step
+
+
+def _profile_in_theta(solution: Solution) -> tuple[np.ndarray, np.ndarray, float, float]:
+    """The coefficients' step at this theta and its response to log(theta); the slope and bend that then remain."""
+    sums, free = solution.sums, solution.free
+    mixed = sums["theta_mixed"][free]
+    step, response = solve(solution.hessian, np.column_stack([sums["gradient"][free], mixed])).T
+    return step, response, sums["theta_gradient"] - mixed @ step, sums["theta_hessian"] - mixed @ response

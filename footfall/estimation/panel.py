@@ -4,23 +4,26 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import chain, groupby, pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.estimation.model import Factor, Model
-from footfall.estimation.sums import NO_LEVEL, SYMMETRIC, Block, Design, Rows, Sums
-from footfall.functions.literals import Sql, named
+from footfall.estimation.model import Factor, Lookup, Model
+from footfall.estimation.statistics import Part
+from footfall.estimation.sums import NO_LEVEL, SYMMETRIC, Block, Design, Rows, Sums, Table, add_sums
+from footfall.estimation.triangles import Triangle, add_cells, as_cells, condense
+from footfall.functions.literals import Sql, literal, named
 from footfall.operators.relational import summarize
 from footfall.runtime import ship_with_tasks
 
@@ -33,6 +36,9 @@ MATRICES_HELD = 6
 # With more levels than this in all, clusters are not listed on the driver but told apart by hash on the executors.
 LISTED_LEVELS = 5_000
 
+# The only stratum of a panel that is not divided.
+WHOLE = ""
+
 ROWS_PER_BLOCK = 30_000
 ROWS_PER_PARTITION = 1_000_000
 
@@ -42,19 +48,38 @@ CELLS_PER_SLICE = 8192
 MAX_UNREDUCED_CELLS = 1_000_000
 
 
+class Request(NamedTuple):
+    """Something to ``compute`` from every block of one ``stratum``."""
+
+    stratum: str
+    compute: Callable[[Block], Sums | tuple[np.ndarray, np.ndarray]]
+
+
 class EntityPanel:
-    """The variables of some models, hash-partitioned by entity and cached as numeric blocks.
+    """The variables of some models, partitioned by entity and cached as numeric blocks.
 
-    ``df`` is read twice, so it should be stored. It must be a panel: an entity's rows meet in one
+    ``df`` is read more than once, so it should be stored. It must be a panel: an entity's rows meet in one
     task, which is safe because there is at most one per period. Use it as a context manager, which
     releases the cache. The cache keeps its lineage, so Spark rebuilds the blocks of a lost executor.
+
+    ``stratum`` is a text, never null, that divides the rows into separate panels. A block then lies within one
+    stratum. Partitions are ranges of strata and entities, so a large stratum is shared by many tasks, while
+    a small one returns its sums from one or two.
     """
 
-    def __init__(self, df: DataFrame, entity: str, models: Iterable[Model], partitions: int | None = None):
+    def __init__(
+        self,
+        df: DataFrame,
+        entity: str,
+        models: Iterable[Model],
+        partitions: int | None = None,
+        stratum: Sql | None = None,
+    ):
         models = list(models)
-        self._df, self._entity = df.where(F.col(entity).isNotNull()), entity
+        self._df, self._entity, self._stratum = df.where(F.col(entity).isNotNull()), entity, stratum
         numbers = [number for model in models for number in model.numbers]
-        listed = self._find_levels(models, LISTED_LEVELS)
+        # A stratum may hold few of the clusters, and must not return a score for each of the others.
+        listed = None if stratum else self._find_levels(models, LISTED_LEVELS)
         self.hashes_clusters = listed is None
         if self.hashes_clusters:
             numbers += [half for model in models for half in _hash_halves(model.cluster)]
@@ -63,9 +88,10 @@ class EntityPanel:
         self.levels = {factor: list(found) for factor, found in zip(self._factors, levels)}
         hashes = [list(found.values()) for found in levels]
         self._to_block = partial(_to_block, numbers=len(self._numbers), hashes=hashes)
+        self._unpack = partial(_unpack, numbers=len(self._numbers), factors=len(self._factors))
         cores = df.sparkSession.sparkContext.defaultParallelism
         self._partitions = partitions or max(cores, math.ceil(row_count / ROWS_PER_PARTITION))
-        packed = "entity binary, numbers binary, codes binary"
+        packed = "stratum string, entity binary, numbers binary, codes binary"
         self._blocks = self._sorted_rows().mapInArrow(partial(_pack, to_block=self._to_block), packed)
 
     def __enter__(self) -> EntityPanel:
@@ -88,7 +114,8 @@ class EntityPanel:
                     indicators[width] = line(term)
                 width += len(self.levels[term])
             else:
-                regressors[width] = self._numbers.index(term.expression)
+                is_stored = not isinstance(term, Lookup)
+                regressors[width] = self._numbers.index(term.expression) if is_stored else self._table(term)
                 width += 1
         if width >= WIDE_MODEL_COLUMNS:
             gigabytes = MATRICES_HELD * 8 * width**2 / 1e9
@@ -105,44 +132,54 @@ class EntityPanel:
             width=width,
             level_counts=tuple(map(len, self.levels.values())),
             cluster_key=cluster_key,
+            statistics=model.statistics,
+            statistic_columns={column: self._numbers.index(column) for column in model.statistic_columns},
         )
 
-    def add_up(self, requests: Sequence[Callable[[Block], Sums]]) -> list[Sums]:
-        """Apply every request to every block in one pass, and return each request's totals."""
-        unpack = partial(_unpack, numbers=len(self._numbers), factors=len(self._factors))
+    def add_up(self, requests: Sequence[Request]) -> list[Sums]:
+        """Apply every request to the blocks of its stratum in one pass, and return each request's totals."""
         # An empty block gives totals of zero in the right shapes.
-        nothing = unpack(b"", b"", b"")
-        shapes = [{name: np.shape(cells) for name, cells in request(nothing).items()} for request in requests]
-        totals = [{name: _flattened(name, np.zeros(shape)) for name, shape in sums.items()} for sums in shapes]
-        slices = self._blocks.mapInArrow(
-            partial(_partition_sums, requests=requests, unpack=unpack),
+        nothing = self._unpack(b"", b"", b"")
+        blanks = [request.compute(nothing) for request in requests]
+        totals = [{name: _zeroed(name, cells) for name, cells in sums.items()} for sums in blanks]
+        slices = self._blocks_for(requests).mapInArrow(
+            partial(_partition_sums, requests=requests, unpack=self._unpack),
             "request int, name string, start int, cells array<double>",
         )
-        if self._partitions * sum(cells.size for sums in totals for cells in sums.values()) > MAX_UNREDUCED_CELLS:
-            total = vector_to_array(Summarizer.sum(array_to_vector("cells")))
-            slices = slices.groupBy("request", "name", "start").agg(total.alias("cells"))
+        cell_count = sum(np.size(cells) for sums in totals for cells in sums.values())
+        strata = len({request.stratum for request in requests})
+        if cell_count * (self._partitions + strata - 1) / strata > MAX_UNREDUCED_CELLS:
+            slices = add_cells(slices, "request", "name", "start")
         for request, name, start, cells in zip(*slices.toArrow().columns):
-            values = cells.values.to_numpy()
-            totals[request.as_py()][name.as_py()][start.as_py() :][: len(values)] += values
+            sums, name, values = totals[request.as_py()], name.as_py(), cells.values.to_numpy()
+            if isinstance(sums[name], Part):
+                sums[name] = sums[name].with_cells(values)
+            else:
+                sums[name][start.as_py() :][: len(values)] += values
         return [
-            {name: _restored(name, cells, shape[name]) for name, cells in sums.items()}
-            for sums, shape in zip(totals, shapes)
+            {name: _restored(name, cells, blank[name]) for name, cells in sums.items()}
+            for sums, blank in zip(totals, blanks)
         ]
 
-    def condense_clusters(self, request: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray]:
-        """Sum the scores that ``request`` gives per cluster hash, on the executors.
+    def condense_clusters(self, requests: Sequence[Request]) -> list[Triangle]:
+        """Sum the scores that each request gives per cluster hash, in one pass and on the executors.
 
-        Returns the number of clusters, and a triangle with the same cross-products as their summed scores.
+        Each must give some. Its result has the number of clusters, and the cross-products of their summed scores.
         """
-        unpack = partial(_unpack, numbers=len(self._numbers), factors=len(self._factors))
-        scores = self._blocks.mapInArrow(
-            partial(_keyed_scores, request=request, unpack=unpack), "cluster long, cells array<double>"
+        scores = self._blocks_for(requests).mapInArrow(
+            partial(_keyed_scores, requests=requests, unpack=self._unpack),
+            "matrix int, cluster long, cells array<double>",
         )
-        total = vector_to_array(Summarizer.sum(array_to_vector("cells")))
-        summed = scores.groupBy("cluster").agg(total.alias("cells")).selectExpr("1L as clusters", "cells")
-        schema = "clusters long, cells array<double>"
-        rows = summed.mapInArrow(_triangulate, schema).repartition(1).mapInArrow(_triangulate, schema).collect()
-        return sum(row.clusters for row in rows), np.array([row.cells for row in rows])
+        triangles = condense(add_cells(scores, "matrix", "cluster"))
+        return [triangles[number] for number in range(len(requests))]
+
+    def per_stratum(
+        self, reduce_blocks: Callable[[Iterator[Block]], bytes], name: str, keep: Sequence[str]
+    ) -> DataFrame:
+        """A row per partition and stratum: the columns ``keep`` of its first row, and its blocks as ``name``."""
+        schema = StructType([self._df.schema[column] for column in keep]).add(name, "binary")
+        reduce = partial(_reduce_strata, reduce_blocks=reduce_blocks, name=name, keep=keep, to_block=self._to_block)
+        return self._sorted_rows(*keep).mapInArrow(reduce, schema)
 
     def score(self, fits: Sequence[tuple[Design, np.ndarray | None, float]], keep: Sequence[str]) -> DataFrame:
         """The rows that each (design, coefficients, theta) uses: ``keep``, ``model`` and ``fitted``."""
@@ -150,6 +187,15 @@ class EntityPanel:
         score = partial(_score, fits=fits, keep=keep, to_block=self._to_block)
         return self._sorted_rows(*keep).mapInArrow(score, schema)
 
+    def _blocks_for(self, requests: Sequence[Request]) -> DataFrame:
+        strata = [request.stratum for request in requests]
+        return self._blocks.where(F.col("stratum").between(min(strata), max(strata))) if self._stratum else self._blocks
+
+    def _table(self, term: Lookup) -> Table:
+        axes = [[value for (value,) in self.levels[factor]] for factor in term.factors]
+        cells = np.array([term.value(*key) for key in product(*axes)], float).reshape(tuple(map(len, axes)))
+        return Table(tuple(map(self._factors.index, term.factors)), np.pad(cells, (0, 1), constant_values=np.nan))
+
     def _labels(self) -> dict[str, Sql]:
         """For each factor, a name and a row's level as a struct, in terms of the columns of ``_parts``."""
         name = {expression: part for part, expression in self._parts.items()}
@@ -187,10 +233,14 @@ class EntityPanel:
     def _sorted_rows(self, *keep: str) -> DataFrame:
         rows = self._df.selectExpr("*", *named(self._parts)).selectExpr(
             *(f"`{name}`" for name in keep),
+            f"{self._stratum or literal(WHOLE)} as _stratum",
             f"`{self._entity}` as _entity",
             *(f"cast({number} as double) as _number{line}" for line, number in enumerate(self._numbers)),
             *(f"nvl2({label}, xxhash64({label}), null) as {name}" for name, label in self._labels().items()),
         )
+        if self._stratum:
+            order = "_stratum", "_entity"
+            return rows.repartitionByRange(self._partitions, *order).sortWithinPartitions(*order)
         return rows.repartition(self._partitions, "_entity").sortWithinPartitions("_entity")
 
 
@@ -202,8 +252,19 @@ def _hash_halves(factor: Factor) -> tuple[Sql, Sql]:
 
 def _with_pooled_clusters(model: Model) -> Model:
     """The model with one level for all rows that have a cluster."""
-    has_level = [f"({model.cluster.where})", *(f"({column}) is not null" for column in model.cluster.columns)]
-    return replace(model, cluster=Factor(model.cluster.name, ("'any'",), " and ".join(has_level)))
+    return replace(model, cluster=Factor(model.cluster.name, ("'any'",), model.cluster.has_level))
+
+
+def _by_stratum(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.Table]]]:
+    """Each stratum of some sorted batches, with its rows as :func:`_whole_entities`."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in pairwise([0, *pc.run_end_encode(batch["_stratum"]).run_ends.to_pylist()]):
+                yield batch.slice(start, stop - start)
+
+    for stratum, rows in groupby(runs(), lambda run: run["_stratum"][0].as_py()):
+        yield stratum, _whole_entities(rows)
 
 
 def _whole_entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -235,8 +296,10 @@ def _to_block(table: pa.Table, numbers: int, hashes: list[list[int]]) -> Block:
 
 def _pack(batches: Iterator[pa.RecordBatch], to_block: Callable) -> Iterator[pa.RecordBatch]:
     """Hold each block as raw bytes, so that later passes convert no rows between the JVM and Python."""
-    for table in _whole_entities(batches):
-        yield pa.record_batch({name: [values.tobytes()] for name, values in vars(to_block(table)).items()})
+    for stratum, tables in _by_stratum(batches):
+        for table in tables:
+            packed = {name: [values.tobytes()] for name, values in vars(to_block(table)).items()}
+            yield pa.record_batch({"stratum": [stratum], **packed})
 
 
 def _unpack(entity_bytes, number_bytes, code_bytes, numbers: int, factors: int) -> Block:
@@ -248,10 +311,16 @@ def _unpack(entity_bytes, number_bytes, code_bytes, numbers: int, factors: int)
     )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], unpack: Callable) -> Iterator[Block]:
+def _answers(batches: Iterator[pa.RecordBatch], requests: Sequence[Request], unpack: Callable) -> Iterator[tuple]:
+    """The number of each request and its result, for every block. A block meets only the requests of its stratum."""
+    of_stratum = defaultdict(list)
+    for number, (stratum, compute) in enumerate(requests):
+        of_stratum[stratum].append((number, compute))
     for batch in batches:
-        for packed in zip(*batch.columns):
-            yield unpack(*(cell.as_buffer() for cell in packed))
+        for stratum, *packed in zip(*batch.columns):
+            block = unpack(*(cell.as_buffer() for cell in packed))
+            for number, compute in of_stratum[stratum.as_py()]:
+                yield number, compute(block)
 
 
 def _flattened(name: str, cells: np.ndarray) -> np.ndarray:
@@ -259,53 +328,60 @@ def _flattened(name: str, cells: np.ndarray) -> np.ndarray:
     return cells[np.tri(len(cells), dtype=bool)] if name in SYMMETRIC else np.ravel(cells)
 
 
-def _restored(name: str, cells: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+def _zeroed(name: str, blank: np.ndarray | Part) -> np.ndarray | Part:
+    return blank if isinstance(blank, Part) else _flattened(name, np.zeros(np.shape(blank)))
+
+
+def _restored(name: str, cells: np.ndarray | Part, blank: np.ndarray | Part) -> np.ndarray | Part:
     if name not in SYMMETRIC:
-        return cells.reshape(shape)
-    matrix, is_lower = np.empty(shape), np.tri(shape[0], dtype=bool)
+        return cells if isinstance(cells, Part) else cells.reshape(np.shape(blank))
+    matrix, is_lower = np.empty(blank.shape), np.tri(len(blank), dtype=bool)
     matrix[is_lower] = matrix.T[is_lower] = cells
     return matrix
 
 
-def _keyed_scores(batches: Iterator[pa.RecordBatch], request: Callable, unpack: Callable) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, unpack):
-        clusters, scores = request(block)
-        yield pa.record_batch({"cluster": clusters, "cells": pa.array(list(scores), pa.list_(pa.float64()))})
-
-
-def _triangulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Condense rows to their QR triangle, which keeps small errors more precisely than their outer products would."""
-    clusters, held = 0, []
-    for batch in batches:
-        clusters += pc.sum(batch["clusters"]).as_py()
-        held = list(np.linalg.qr(np.vstack([*held, batch["cells"].flatten().to_numpy().reshape(len(batch), -1)]), "r"))
-    if held:
-        yield pa.record_batch({"clusters": [clusters] + [0] * (len(held) - 1), "cells": held})
+def _keyed_scores(
+    batches: Iterator[pa.RecordBatch], requests: Sequence[Request], unpack: Callable
+) -> Iterator[pa.RecordBatch]:
+    for number, (clusters, scores) in _answers(batches, requests, unpack):
+        matrix = np.full(len(clusters), number, np.int32)
+        yield pa.record_batch({"matrix": matrix, "cluster": clusters, "cells": as_cells(scores)})
 
 
 def _partition_sums(
-    batches: Iterator[pa.RecordBatch], requests: Sequence[Callable], unpack: Callable
+    batches: Iterator[pa.RecordBatch], requests: Sequence[Request], unpack: Callable
 ) -> Iterator[pa.RecordBatch]:
-    totals = {}
+    answers = _answers(batches, requests, unpack)
     # A step that overshoots may overflow. Its likelihood is then not finite, and the step is taken back.
     with np.errstate(all="ignore"):
-        for block in _blocks(batches, unpack):
-            for number, request in enumerate(requests):
-                for name, cells in request(block).items():
-                    totals[number, name] = totals.get((number, name), 0.0) + cells
-
-    totals = {(number, name): _flattened(name, cells) for (number, name), cells in totals.items()}
-    slices = [
-        (number, name, start, cells[start : start + CELLS_PER_SLICE])
-        for (number, name), cells in totals.items()
-        for start in range(0, len(cells), CELLS_PER_SLICE)
-        if cells[start : start + CELLS_PER_SLICE].any()
-    ]
+        totals = add_sums({(number, name): cells for name, cells in sums.items()} for number, sums in answers)
+    slices = [(number, name, *one) for (number, name), cells in totals.items() for one in _slices(name, cells)]
     if slices:
         types = {"request": pa.int32(), "name": pa.utf8(), "start": pa.int32(), "cells": pa.list_(pa.float64())}
         yield pa.record_batch([list(column) for column in zip(*slices)], schema=pa.schema(types))
 
 
+def _slices(name: str, total: np.ndarray | Part) -> list[tuple[int, np.ndarray]]:
+    """The start and cells of each slice that is not zero.
+
+    A statistic's part travels whole, with its partition's number as its start, so that Spark adds it to no other.
+    """
+    if isinstance(total, Part):
+        return [] if total.cells is None else [(TaskContext.get().partitionId(), total.cells)]
+    cells = _flattened(name, total)
+    slices = ((start, cells[start : start + CELLS_PER_SLICE]) for start in range(0, len(cells), CELLS_PER_SLICE))
+    return [(start, values) for start, values in slices if values.any()]
+
+
+def _reduce_strata(
+    batches: Iterator[pa.RecordBatch], reduce_blocks: Callable, name: str, keep: Sequence[str], to_block: Callable
+) -> Iterator[pa.RecordBatch]:
+    for _, tables in _by_stratum(batches):
+        first = next(tables)
+        reduced = reduce_blocks(map(to_block, chain([first], tables)))
+        yield from first.select(list(keep)).slice(0, 1).append_column(name, [[reduced]]).to_batches()
+
+
 def _score(
     batches: Iterator[pa.RecordBatch], fits: Sequence[tuple], keep: Sequence[str], to_block: Callable
 ) -> Iterator[pa.RecordBatch]:

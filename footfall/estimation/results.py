@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ import numpy as np
 
 from footfall.estimation.algebra import solve
 
+logger = logging.getLogger(__name__)
+
 # Upper bounds of the p-value, with their marks.
 STARS = ((0.01, "***"), (0.05, "**"), (0.1, "*"))
 
@@ -86,7 +89,11 @@ class WaldTest(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Fit:
-    """A fitted model. Everything is measured on its own rows; ``converged`` is None if it has none."""
+    """A fitted model. Everything is measured on its own rows; ``converged`` is None if it has none.
+
+    ``statistics`` holds those that the model asked for, and ``levels`` the size of each freely chosen set of
+    fixed effects, both by name.
+    """
 
     coefficients: Sequence[Coefficient]
     n_obs: int
@@ -99,6 +106,8 @@ class Fit:
     theta_error: float | None = None
     converged: bool | None = None
     steps: int = 0
+    statistics: Mapping[str, float | None] = field(default_factory=dict)
+    levels: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def terms(self) -> dict[str, Coefficient]:
@@ -120,6 +129,16 @@ class Fit:
         """The names of the numeric terms among them."""
         return [coefficient.term for coefficient in self.omitted if not coefficient.level]
 
+    def logged(self, name: Hashable) -> Fit:
+        """Log whether the fit converged and what it omits, and return it."""
+        if self.converged is False:
+            logger.warning("fit %s did not converge in %d steps; it may have no finite optimum", name, self.steps)
+        if self.n_obs and self.omitted_terms:
+            logger.warning("fit %s omits %s, which depend on its effects and earlier terms", name, self.omitted_terms)
+        summary = name, self.n_obs, self.converged, len(self.omitted)
+        logger.info("fit %s: %d rows, converged: %s, %d coefficients omitted", *summary)
+        return self
+
     def wald_test(self, terms: Sequence[str]) -> WaldTest:
         """The chi-squared test that all ``terms`` are zero. It needs more clusters than terms."""
         tested = [self.terms.get(term) for term in terms]
@@ -135,6 +154,11 @@ class Fit:
         return WaldTest(statistic, len(terms), _chi_squared_tail(statistic, len(terms)))
 
 
+def small_sample_factor(clusters: int, n_obs: int, parameters: int) -> float:
+    """The usual correction of clustered standard errors. It needs two clusters, and more rows than parameters."""
+    return math.sqrt(clusters / (clusters - 1) * (n_obs - 1) / (n_obs - parameters))
+
+
 def average_of(name: str, indicators: Sequence[Coefficient]) -> Coefficient:
     """The mean of the indicators that are not omitted, each weighted by the weight of its rows."""
     kept = [indicator for indicator in indicators if indicator.estimate is not None]

@@ -7,14 +7,17 @@ subtract each entity's curvature-weighted mean from every column.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 
 from footfall.estimation.families import Family
+from footfall.estimation.statistics import FittedBlock, Part, Statistic
 from footfall.runtime import ship_with_tasks
 
-Sums = dict[str, np.ndarray]
+Sums = dict[str, np.ndarray | Part]
 
 NO_LEVEL = -1
 START_THETA = 1.0
@@ -25,6 +28,13 @@ _ENTITY_TOLERANCE = 1e-10
 _MAX_ENTITY_STEPS = 50
 
 
+class Table(NamedTuple):
+    """Numbers with an axis for each of some ``lines`` of codes. Every axis ends in NaN, for rows without a level."""
+
+    lines: tuple[int, ...]
+    cells: np.ndarray
+
+
 @dataclass(frozen=True)
 class Block:
     """Rows of whole entities, numbered from 0 in order. ``numbers`` and ``codes`` hold a variable per line."""
@@ -33,6 +43,12 @@ class Block:
     numbers: np.ndarray
     codes: np.ndarray
 
+    def values(self, source: int | Table) -> np.ndarray:
+        """A line of ``numbers``, or what a table holds for each row."""
+        if isinstance(source, int):
+            return self.numbers[source]
+        return source.cells[tuple(self.codes[line] for line in source.lines)]
+
 
 @dataclass(frozen=True)
 class Design:
@@ -44,14 +60,17 @@ class Design:
     time: int
     cluster: int
     screens: tuple[int, ...]
-    # The line of ``numbers`` for each numeric column, and that of ``codes`` for each first indicator column.
-    regressors: dict[int, int]
+    # The source of each numeric column's values, and the line of ``codes`` for each first indicator column.
+    regressors: dict[int, int | Table]
     indicators: dict[int, int]
     width: int
     level_counts: tuple[int, ...]
     dropped_levels: dict[int, np.ndarray] = field(default_factory=dict)
     # Where clusters are too many to list, the two lines of ``numbers`` that hold their hash.
     cluster_key: tuple[int, ...] = ()
+    # The caller's statistics, and the line of ``numbers`` for each expression that they read.
+    statistics: tuple[Statistic, ...] = ()
+    statistic_columns: dict[str, int] = field(default_factory=dict)
 
 
 class Rows:
@@ -62,7 +81,7 @@ class Rows:
         # How many entities' effects were still moving when the last search for them gave up.
         self.unfinished = 0
         self.positions = at = np.flatnonzero(_is_usable(block, design))
-        self.starts = _run_starts(block.entity[at])
+        self.starts = run_starts(block.entity[at])
         self.sizes = np.diff(self.starts, append=len(at))
         self.entity = self.per_row(np.arange(len(self.starts)))
         self.y = design.family.response(block.numbers[design.outcome][at])
@@ -71,8 +90,8 @@ class Rows:
         # Entity effects absorb any shift, so measuring from the entity's first row only gains precision.
         self.x_columns = list(design.regressors)
         self.x = np.empty((len(self.x_columns), len(at)))
-        for shifted, line in zip(self.x, design.regressors.values()):
-            values = block.numbers[line][at]
+        for shifted, source in zip(self.x, design.regressors.values()):
+            values = block.values(source)[at]
             np.subtract(values, self.per_row(values[self.starts]), out=shifted)
 
         # Rows without a level point at a spare column past the end.
@@ -93,7 +112,7 @@ class Rows:
         width = self.design.width + 1
         sums = sum(_tally(group * width + ones, values, groups * width) for ones in self.ones).reshape(groups, width)
         # Rows of a group mostly follow each other, so runs are summed first.
-        runs = _run_starts(group)
+        runs = run_starts(group)
         for column, run_sums in zip(self.x_columns, np.add.reduceat(self.x * values, runs, axis=1)):
             sums[:, column] = _tally(group[runs], run_sums, groups)
         return sums[:, :-1]
@@ -156,7 +175,7 @@ def likelihood(block: Block, design: Design, coefficients: np.ndarray, theta: fl
     """The profile log-likelihood with its gradient and Hessian.
 
     Given ``centre``, the mean outcome, it adds what a finished fit needs: expected information, the
-    score of each cluster, and the moments of outcomes and fitted values about ``centre``.
+    score of each cluster, the moments of outcomes and fitted values about ``centre``, and the caller's statistics.
     """
     return _likelihood(block, Rows(block, design), coefficients, theta, centre)
 
@@ -171,12 +190,29 @@ def hashed_cluster_scores(
     return hashes, _cluster_scores(rows, rows.predictor(coefficients, theta)[0], theta, cluster, len(hashes))
 
 
+def add_sums(parts: Iterable[Sums]) -> Sums:
+    """Add sums name by name. A name need not occur in every part."""
+    totals = {}
+    for sums in parts:
+        for name, cells in sums.items():
+            totals[name] = totals[name] + cells if name in totals else cells
+    return totals
+
+
+def run_starts(labels: np.ndarray) -> np.ndarray:
+    """Where each run of equal labels begins."""
+    is_start = np.ones(len(labels), bool)
+    is_start[1:] = labels[1:] != labels[:-1]
+    return np.flatnonzero(is_start)
+
+
 def _census(block: Block, rows: Rows) -> Sums:
     design, unit = rows.design, np.ones_like(rows.y)
     sums = {
         "n_obs": np.array(len(rows.y), float),
         "entities": np.array(len(rows.starts), float),
         "outcome": rows.y.sum(),
+        "outcome_squares": rows.y @ rows.y,
         "within": rows.within(unit)[0],
         "squares": rows.column_totals(unit),
         "weights": rows.column_totals(rows.weight),
@@ -212,8 +248,11 @@ def _likelihood(block: Block, rows: Rows, coefficients: np.ndarray, theta: float
             sums["information"], _ = rows.within(rows.weight * family.information(eta, theta))
         cluster, clusters = block.codes[design.cluster][rows.positions], design.level_counts[design.cluster]
         sums["cluster_scores"] = _cluster_scores(rows, eta, theta, cluster.astype(np.intp), clusters)
-        deviations = np.stack([np.ones_like(eta), rows.y - centre, family.mean(eta) - centre])
+        columns = {name: block.numbers[line][rows.positions] for name, line in design.statistic_columns.items()}
+        fitted = FittedBlock(rows.y, family.mean(eta), rows.weight, rows.entity, columns)
+        deviations = np.stack([np.ones_like(eta), rows.y - centre, fitted.fitted - centre])
         sums["moments"] = deviations @ deviations.T
+        sums |= {f"statistic {statistic.name}": Part.of(statistic, fitted) for statistic in design.statistics}
     return sums
 
 
@@ -247,23 +286,17 @@ def _cluster_scores(rows: Rows, eta: np.ndarray, theta: float, cluster: np.ndarr
 def _is_usable(block: Block, design: Design) -> np.ndarray:
     y = block.numbers[design.outcome]
     usable = design.family.admits(y) & (block.numbers[design.weight] > 0)
-    for line in (design.outcome, design.weight, *design.regressors.values()):
-        usable &= np.isfinite(block.numbers[line])
+    for source in (design.outcome, design.weight, *design.regressors.values()):
+        usable &= np.isfinite(block.values(source))
     for line in (design.time, design.cluster):
         usable &= block.codes[line] != NO_LEVEL
     for line, levels in design.dropped_levels.items():
         usable &= ~np.isin(block.codes[line], levels)
-    starts = _run_starts(block.entity)
+    starts = run_starts(block.entity)
     counts = (np.add.reduceat(counted, starts, dtype=np.int32) for counted in (usable, usable & (y > 0)))
     return usable & design.family.has_finite_effect(*counts)[block.entity]
 
 
-def _run_starts(labels: np.ndarray) -> np.ndarray:
-    is_start = np.ones(len(labels), bool)
-    is_start[1:] = labels[1:] != labels[:-1]
-    return np.flatnonzero(is_start)
-
-
 def _tally(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(index, values, size).astype(float, copy=False)
 

@@ -17,6 +17,11 @@ def or_zero(value: Sql) -> Sql:
     return f"coalesce({value}, 0)"
 
 
+def all_finite(values: Iterable[Sql]) -> Sql:
+    """Whether every value is a finite number. It is null rather than false if one is null."""
+    return "(" + " and ".join(f"abs(double({value})) < double('inf')" for value in values) + ")"
+
+
 def row_sum(values: Iterable[Sql]) -> Sql:
     """The sum of several values; null if any of them is."""
     return f"({' + '.join(values)})"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from footfall.operators.relational import derive, summarize
 from footfall.runtime import Store, materialize
@@ -15,15 +15,16 @@ _DEFAULTS = {BROADCAST_ROWS_SETTING: 2_000_000, HOT_KEY_ROWS_SETTING: 1_000_000}
 
 # The broadcast limit counts rows that hold at most this much text on average.
 NARROW_ROW_BYTES = 32
+_TYPES_OF_ANY_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 # A Bloom filter of fixed size: a key's hash picks one of these 64-bit cells, and three bits within it.
 _BLOOM_CELLS = 2**21
 
 
 def narrow_rows(df: DataFrame) -> int:
-    """How many narrow rows ``df`` is worth: its rows, or more if its string and binary values are long."""
-    texts = [field.name for field in df.schema if isinstance(field.dataType, (StringType, BinaryType))]
-    count, *sizes = df.select(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
+    """How many narrow rows ``df`` is worth: its rows, or more if its texts, bytes and nested values are long."""
+    texts = [df[field.name].cast("string") for field in df.schema if isinstance(field.dataType, _TYPES_OF_ANY_SIZE)]
+    count, *sizes = df.select(F.count("*"), *(F.sum(F.octet_length(text)) for text in texts)).first()
     return max(count, sum(filter(None, sizes)) // NARROW_ROW_BYTES)
 
 
@@ -43,6 +44,16 @@ def lookup_side(lookup: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup.hint("merge")
 
 
+def hot_key_rows(df: DataFrame) -> int:
+    """With more rows than this, ``spark.footfall.hotKeyRows``, a key is split over several tasks."""
+    return _setting(df, HOT_KEY_ROWS_SETTING)
+
+
+def hot_keys_side(hot_keys: DataFrame) -> DataFrame:
+    """Mark a stored table of hot keys for broadcast if it is small. A shuffle to meet it would gather those keys."""
+    return F.broadcast(hot_keys) if narrow_rows(hot_keys) <= _DEFAULTS[BROADCAST_ROWS_SETTING] else hot_keys
+
+
 class KeySet:
     """A single column of keys, at most ``max_rows`` :func:`narrow_rows`, by which raw feeds are filtered."""
 
@@ -71,9 +82,8 @@ class KeySet:
         if self._is_small:
             return feed.join(F.broadcast(self._keys), key, "left_semi")
         feed = self._sieve(feed)
-        sizes = summarize(feed, [key], _pieces=f"ceil(count(*) / {_setting(feed, HOT_KEY_ROWS_SETTING)})")
-        hot = materialize(sizes.where("_pieces > 1"))
-        hot = F.broadcast(hot) if narrow_rows(hot) <= _DEFAULTS[BROADCAST_ROWS_SETTING] else hot
+        sizes = summarize(feed, [key], _pieces=f"ceil(count(*) / {hot_key_rows(feed)})")
+        hot = hot_keys_side(materialize(sizes.where("_pieces > 1")))
         # The piece does not depend on row order, so a retried task sends each row to the same place.
         piece = "if(_pieces is null, 0, pmod(xxhash64(spark_partition_id(), *), _pieces))"
         pieces = "explode(sequence(0, coalesce(_pieces, 1) - 1)) as _piece"

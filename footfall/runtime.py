@@ -88,12 +88,16 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to the whole cluster, by ``keys`` if given, before a step that multiplies or parses them.
 
     The partition count is explicit, because adaptive execution would merge partitions by their
-    small size and leave the costly step to a few tasks. It is ``spark.sql.shuffle.partitions`` where
-    that is set, and otherwise follows the size of the input; it is at least the number of cores.
+    small size and leave the costly step to a few tasks.
     """
+    return df.repartition(wanted_partitions(df), *keys)
+
+
+def wanted_partitions(df: DataFrame) -> int:
+    """``spark.sql.shuffle.partitions`` where that is set, otherwise by the size of the input; at least the cores."""
     spark = df.sparkSession
     wanted = int(spark.conf.get("spark.sql.shuffle.partitions", None) or input_bytes(df) // INPUT_BYTES_PER_TASK)
-    return df.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
+    return max(wanted, spark.sparkContext.defaultParallelism)
 
 
 def input_bytes(df: DataFrame) -> int:

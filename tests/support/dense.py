@@ -37,8 +37,11 @@ def drop_separated(rows, groups, family):
     return rows
 
 
-def fit_dense(rows, terms, effects, cluster, family):
-    """Regress the column ``y`` on the columns ``terms``, with the weights ``w`` and the ``offset`` if there are any."""
+def fit_dense(rows, terms, effects, cluster, family, counted=(1,)):
+    """Regress the column ``y`` on the columns ``terms``, with the weights ``w`` and the ``offset`` if there are any.
+
+    The small-sample correction counts the levels of the effects at the positions ``counted``.
+    """
     if rows.empty:
         return DenseFit(rows, dict.fromkeys(terms))
     dummies = [pd.get_dummies(rows.groupby(list(group)).ngroup()).to_numpy(float) for group in effects]
@@ -52,7 +55,7 @@ def fit_dense(rows, terms, effects, cluster, family):
     theta = 1.0 if family == "negbin" else None
     eta = y - 0.5 if family in ("ols", "probit") else np.log((y + y.mean()) / 2)
     offset = rows.offset.to_numpy(float) if "offset" in rows else 0.0
-    beta = np.linalg.lstsq(x.T @ x, x.T @ (eta - offset))[0]
+    beta = _inverse(x.T @ x) @ (x.T @ (eta - offset))
     for _ in range(200):
         mean, slope, variance = _moments(family, x @ beta + offset, theta)
         inverse = _inverse((x.T * (w * slope**2 / variance)) @ x)
@@ -72,7 +75,7 @@ def fit_dense(rows, terms, effects, cluster, family):
     first = x.shape[1] - len(kept)
     fit = DenseFit(rows, dict.fromkeys(terms) | dict(zip(kept, beta[first:])), response=y, fitted=mean, theta=theta)
     pulls = pd.DataFrame(x * scores[:, None]).groupby(rows[cluster].to_numpy()).sum().to_numpy() @ inverse[:, first:]
-    n, clusters, parameters = len(rows), len(pulls), len(kept) + dummies[1].shape[1]
+    n, clusters, parameters = len(rows), len(pulls), len(kept) + sum(dummies[at].shape[1] for at in counted)
     if clusters > 1 and n > parameters:
         correction = clusters / (clusters - 1) * (n - 1) / (n - parameters)
         fit.covariance = correction * pd.DataFrame(pulls.T @ pulls, kept, kept)
@@ -99,16 +102,28 @@ def _is_independent(x):
     """Gram-Schmidt in column order, on the triangle that has the same column geometry as ``x``."""
     triangle = np.linalg.qr(x, mode="r")
     basis, is_kept = np.zeros((0, len(triangle))), []
-    for column in triangle.T:
-        rest = column - basis.T @ (basis @ column)
-        rest -= basis.T @ (basis @ rest)
-        is_kept.append(np.linalg.norm(rest) > 1e-8 * np.linalg.norm(column))
-        if is_kept[-1]:
-            basis = np.vstack([basis, rest / np.linalg.norm(rest)])
+    for columns in np.array_split(triangle.T, x.shape[1] // 100 + 1):
+        added, rests = basis[:0], columns
+        for _ in range(2):
+            rests = rests - rests @ basis.T @ basis
+        for column, rest in zip(columns, rests):
+            for _ in range(2):
+                rest = rest - added.T @ (added @ rest)
+            is_kept.append(np.linalg.norm(rest) > 1e-8 * np.linalg.norm(column))
+            if is_kept[-1]:
+                added = np.vstack([added, rest / np.linalg.norm(rest)])
+        basis = np.vstack([basis, added])
     return np.array(is_kept)
 
 
 def _inverse(matrix):
+    if len(matrix) > 1_000:
+        half = len(matrix) // 2
+        first = _inverse(matrix[:half, :half])
+        response = first @ matrix[:half, half:]
+        second = _inverse(matrix[half:, half:] - matrix[half:, :half] @ response)
+        corner = -response @ second
+        return np.block([[first - corner @ response.T, corner], [corner.T, second]])
     scale = np.sqrt(np.outer(np.diag(matrix), np.diag(matrix)))
     return np.linalg.pinv(matrix / scale, hermitian=True) / scale
 

@@ -4,8 +4,6 @@ import logging
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 import pytest
 
 from footfall.estimation import (
@@ -14,7 +12,7 @@ from footfall.estimation import (
     POISSON,
     PROBIT,
     Factor,
-    Model,
+    Lookup,
     Regressor,
     fit_models,
     fitted_rows,
@@ -23,32 +21,9 @@ from footfall.estimation import (
 from footfall.estimation.designs import by_cohort, with_average_effect
 from footfall.estimation.lines import fit_lines, fit_multiple
 from footfall.estimation.panel import EntityPanel
-from footfall.runtime import local_frame, materialize
+from footfall.runtime import local_frame
 from tests.support.compare import rows
-from tests.support.dense import drop_separated, fit_dense
-
-FAMILIES = {"ols": LEAST_SQUARES, "poisson": POISSON, "probit": PROBIT, "negbin": NEGATIVE_BINOMIAL}
-TERMS = ["ban", "x"]
-BASE = Model("y", tuple(TERMS), Factor("week", ("week",)), Factor("state", ("state",)))
-
-
-def simulate(sites, weeks, seed):
-    """An unbalanced panel of overdispersed counts, which a staggered ban lowers by 0.4 on the log scale."""
-    draw = np.random.default_rng(seed)
-    panel = pd.DataFrame({"site": np.repeat(np.arange(sites), weeks), "week": np.tile(np.arange(weeks), sites)})
-    panel["state"] = np.maximum(panel.site % 12, 3)
-    panel["start"] = np.where(panel.state % 3 == 0, np.nan, 4 + panel.state % 4)
-    panel["ban"] = (panel.week >= panel.start) * 1
-    panel["x"] = 1000 + draw.normal(size=len(panel))
-    panel["w"] = draw.uniform(0.5, 4, len(panel))
-    effects = draw.normal(0.5, 1, sites)[panel.site] + np.sin(panel.week) / 3
-    panel["eta"] = effects - 0.4 * panel.ban + (panel.x - 1000) / 5
-    panel["y"] = 1.5 * draw.poisson(np.exp(panel.eta) * draw.gamma(3, 1 / 3, len(panel)))
-    return panel.sample(frac=0.9, random_state=seed)
-
-
-def stored(spark, panel):
-    return materialize(spark.createDataFrame(pa.Table.from_pandas(panel, preserve_index=False)))
+from tests.support.panels import BASE, FAMILIES, TERMS, assert_same_fit, dense, record_passes, simulate, stored
 
 
 @pytest.fixture(scope="module")
@@ -66,22 +41,6 @@ def df(spark, panel):
     return stored(spark, panel)
 
 
-def dense(panel, family="poisson", cluster="state", weighted=False):
-    usable = drop_separated(panel.dropna(subset=["y", *TERMS]), [["site"], ["week"]], family)
-    return fit_dense(usable if weighted else usable.drop(columns="w"), TERMS, [["site"], ["week"]], cluster, family)
-
-
-def assert_same_fit(fit, wanted):
-    assert fit.converged
-    assert (fit.n_obs, fit.entities) == (len(wanted.rows), wanted.rows.site.nunique())
-    for name in TERMS:
-        assert fit.terms[name].estimate == pytest.approx(wanted.estimates[name], rel=1e-7)
-        assert fit.terms[name].std_error == pytest.approx(wanted.error(name), rel=1e-6)
-    assert fit.terms["ban"].covariance(fit.terms["x"]) == pytest.approx(wanted.covariance.at["ban", "x"], rel=1e-5)
-    assert fit.theta == (None if wanted.theta is None else pytest.approx(wanted.theta, rel=1e-6))
-    assert fit.theta_error == (None if wanted.theta is None else pytest.approx(wanted.theta_error, rel=1e-5))
-
-
 @pytest.mark.parametrize("partitions, unreduced_cells", [(1, 10**9), (8, 10**9), (20, 0)])
 def test_every_family_matches_a_dense_fit_in_any_partitioning(df, panel, monkeypatch, partitions, unreduced_cells):
     monkeypatch.setattr("footfall.estimation.panel.MAX_UNREDUCED_CELLS", unreduced_cells)
@@ -109,13 +68,7 @@ def test_a_fit_survives_losing_its_cached_blocks(spark, df, panel, monkeypatch):
 
 
 def test_least_squares_takes_two_passes(df, panel, monkeypatch):
-    add_up, passes = EntityPanel.add_up, []
-
-    def add_up_and_count(self, requests):
-        passes.append(requests)
-        return add_up(self, requests)
-
-    monkeypatch.setattr(EntityPanel, "add_up", add_up_and_count)
+    passes = record_passes(monkeypatch)
     assert_same_fit(fit_models(df, "site", {0: replace(BASE, family=LEAST_SQUARES)})[0], dense(panel, "ols"))
     assert len(passes) == 2
 
@@ -156,6 +109,21 @@ def test_a_missing_optimum_is_reported(df, caplog):
     assert (fits["underdispersed"].theta, fits["underdispersed"].theta_error) == (None, None)
 
 
+def test_a_very_large_theta_is_found(spark):
+    panel = simulate(100, 40, seed=5)
+    draw, theta = np.random.default_rng(5), 3e7
+    panel["y"] = draw.poisson(1e8 * np.exp(panel.eta) * draw.gamma(theta, 1 / theta, len(panel))) * 1.0
+    fit = fit_models(stored(spark, panel), "site", {0: replace(BASE, family=NEGATIVE_BINOMIAL)})[0]
+    assert fit.converged and fit.theta == pytest.approx(theta, rel=0.1)
+    assert 0.005 < fit.theta_error / fit.theta < 0.1
+
+
+def test_a_looked_up_term_equals_the_stored_one(df, panel):
+    bans = panel.groupby(["state", "week"]).ban.max().drop((4, 6)).to_dict()
+    model = replace(BASE, terms=(Lookup("ban", ("state", "week"), lambda *key: bans.get(key)), "x"))
+    assert_same_fit(fit_models(df, "site", {0: model})[0], dense(panel.query("state != 4 or week != 6")))
+
+
 def test_unfinished_entity_effects_are_reported(df, monkeypatch, caplog):
     monkeypatch.setattr("footfall.estimation.sums._ENTITY_TOLERANCE", -1)
     assert fit_models(df, "site", {0: replace(BASE, family=PROBIT)})[0].converged is False

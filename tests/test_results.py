@@ -82,6 +82,14 @@ def test_derivatives_match_finite_differences(family):
     np.testing.assert_allclose(curvature, (2 * here - left - right) / h**2, rtol=1e-4)
 
 
+@pytest.mark.parametrize("theta", [1e9, 1e13])
+def test_dispersion_derivatives_keep_their_precision_near_the_poisson_limit(theta):
+    y, eta = np.array([0, 0.5, 3, 40]), np.array([-1, 0.1, 2, 3])
+    limit_score = ((y - np.exp(eta)) ** 2 - y) / 2
+    score, curvature, _ = NEGATIVE_BINOMIAL.dispersion_derivatives(y, eta, theta)
+    np.testing.assert_allclose([score * theta, curvature * theta], [-limit_score] * 2, rtol=1e-6)
+
+
 def test_rank_is_right_for_columns_of_very_different_size():
     # The third column is the tiny difference of the first two, which have a hundred million rows.
     sizes = np.array([1e8 / 3, 1e8 / 7, 1.0, 1.0])
