@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import datasets
 from footfall.operators.joins import narrow_rows
-from footfall.plans import extracts
+from footfall.plans import extracts, monitoring
 from footfall.runtime import materialize, run_concurrently, scratch_tables
 from footfall.sources import schemas
-from footfall.sources.feeds import read_matching_files, read_site_list
+from footfall.sources.feeds import read_matching_files, read_sheet, read_site_list
 from footfall.sources.store import CsvDataset
 from footfall.study import Study
 
@@ -49,6 +49,17 @@ def extract_from_files(
     run_concurrently(spark, [partial(extract, *feed) for feed in feeds])
 
 
+def scan_flow_file(spark: SparkSession, flow_file: str, site_list: str) -> DataFrame:
+    """Control totals per listed site, from a flow feed that came as one CSV file. Empty cells count as null.
+
+    A plain file in which no record crosses a line is read by many tasks, which drop the other places as they go.
+    """
+    sites = materialize(read_site_list(spark, site_list).select("placekey", "notes"))
+    listed = extracts.listed_keys(sites, narrow_rows(sites.select("placekey")))
+    flows = listed.parsed_once(read_sheet(spark, flow_file, schemas.ORIGIN_FLOWS), materialize)
+    return monitoring.listed_site_totals(sites, listed.filter(flows))
+
+
 def extract_from_tables(
     study: Study, output_dir: str, wanted: Sequence[CsvDataset] = datasets.EXTRACTS, tag: str = "run"
 ) -> None:

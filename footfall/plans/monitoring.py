@@ -70,6 +70,20 @@ def weekly_file_report(feed: WeeklyFeed, rows: DataFrame, missing: Collection[st
     )
 
 
+def listed_site_totals(facilities: DataFrame, site_flows: DataFrame) -> DataFrame:
+    """Per listed site: its entries and the size of their notes, and its rows and visitors in the flow feed."""
+    listings = summarize(
+        facilities.where("placekey is not null"),
+        ["placekey"],
+        listings="count(*)",
+        note_chars=or_zero("sum(length(notes))"),
+        note_breaks=or_zero(r"sum(regexp_count(notes, '\n'))"),
+    )
+    counts = {"flow_rows": "count(*)", "coded_rows": "count(origin_code)"}
+    flows = summarize(site_flows, ["placekey"], **counts, visitors="sum(visitor_count)")
+    return listings.join(flows, "placekey", "left").fillna(0, list(counts))
+
+
 def catchment_sizes(origin_flows: DataFrame) -> DataFrame:
     """The estimated number of distinct home tracts, and of home block groups, of each place's visitors.
 

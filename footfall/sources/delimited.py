@@ -1,10 +1,17 @@
-"""CSV and tab-separated files with headers, plain or compressed, where ``NA`` means null."""
+"""CSV and tab-separated files with headers, plain or compressed, where ``NA`` means null.
+
+Spark can divide a plain file among tasks only at line ends, which would break a record that has a line break
+within quotation marks. So a quick scan of the lines, itself divided, first finds the files without such a
+record. Those are parsed in many parts, and every other file by one task.
+"""
 
 from __future__ import annotations
 
 import csv
+import logging
+import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
@@ -12,10 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.functions.literals import is_in
-from footfall.runtime import local_frame
+from footfall.runtime import input_bytes, local_frame
 from footfall.sources.files import Folder
 from footfall.sources.schemas import SOURCE_FILE, with_source_file
 
+logger = logging.getLogger(__name__)
+
 NULL_TEXT = "NA"
 
 # A file whose text may hold line breaks is read by a single task, so written files are kept short.
@@ -32,6 +41,11 @@ _DIALECT = {
 }
 # Spark reports the name as it stands in a URI, where a plus sign is not a space.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+# The name endings by which Spark knows a compressed file.
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst", ".zstd")
+# A line is a whole record if each of its fields either is not quoted or closes its quotation marks.
+_FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^{separator}]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:{{separator}}{_FIELD})*+\z"
 _HEADER_SCAN = {
     # No file is large enough to be split, and opening one costs so much that no two share a task.
     "spark.sql.files.maxPartitionBytes": "1t",
@@ -49,7 +63,19 @@ def write_csv(df: DataFrame, path: str, compression: str = "none", partition_by:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what :func:`write_csv` wrote. A header other than that of ``schema``, or a bad value, is an error."""
-    return _reader(spark, ",", empty_is_null=False).option("lineSep", "\n").schema(schema).csv(path)
+
+    def scan(by_line: bool) -> DataFrame:
+        return _reader(spark, ",", False, by_line).option("lineSep", "\n").schema(schema).csv(path)
+
+    whole = scan(by_line=False)
+    split_bytes = _split_bytes(whole)
+    if input_bytes(whole) <= split_bytes:
+        return whole
+    is_plain = " and ".join(f"not endswith(_metadata.file_name, '{ending}')" for ending in _COMPRESSED)
+    divisible = _divisible(spark.read.text(path).where(f"_metadata.file_size > {split_bytes} and {is_plain}"))
+    if not divisible:
+        return whole
+    return _only_files(scan(by_line=True), divisible).union(whole.where(f"not {is_in(_FILE_NAME, sorted(divisible))}"))
 
 
 def files_containing(spark: SparkSession, folder: str, tokens: Iterable[str]) -> list[str]:
@@ -75,21 +101,32 @@ def read_by_name(
     declared column that a file lacks is null, and an undeclared one is ignored.
     """
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    scans = []
-    for header, files in _by_header(spark, folder, names, separator).items():
+    layouts, scans = _by_header(spark, folder, names, separator), []
+    names = [name for files in layouts.values() for name in files]
+    # Tab-separated text knows no quoting, so its records are always lines.
+    divisible = set(names) if separator == "\t" else divisible_files(spark, folder, names, separator)
+    for header, files in layouts.items():
         written = {heading.strip(): heading for heading in header}
         if declared.keys().isdisjoint(written):
             raise ValueError(f"{folder}/{files[0]} does not start with a header of the expected columns")
         layout = StructType([StructField(heading, declared.get(heading.strip(), StringType())) for heading in header])
-        scan = _only_files(_reader(spark, separator, empty_is_null).schema(layout).csv(str(folder)), files)
         columns = [
             f"`{written[name]}` as {name}" if name in written else f"cast(null as {data_type.simpleString()}) as {name}"
             for name, data_type in declared.items()
         ]
-        scans.append(scan.selectExpr(*columns, f"{_FILE_NAME} as {SOURCE_FILE}"))
+        for by_line, chosen in ((True, divisible.intersection(files)), (False, set(files) - divisible)):
+            if chosen:
+                scan = _reader(spark, separator, empty_is_null, by_line).schema(layout).csv(str(folder))
+                scans.append(_only_files(scan, chosen).selectExpr(*columns, f"{_FILE_NAME} as {SOURCE_FILE}"))
     return reduce(DataFrame.union, scans) if scans else local_frame(spark, [], with_source_file(schema))
 
 
+def divisible_files(spark: SparkSession, folder: str, names: Iterable[str], separator: str = ",") -> set[str]:
+    """Which of the named CSV files can be read in parts: the plain ones in which no record crosses a line."""
+    plain = [name for name in names if not name.endswith(_COMPRESSED)]
+    return _divisible(_only_files(spark.read.text(str(folder)), plain), separator) if plain else set()
+
+
 def headings(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
     """The column names that occur in the headers of the named CSV files."""
     layouts = _by_header(spark, folder, names, ",")
@@ -132,14 +169,33 @@ def _by_header(
     return layouts
 
 
-def _only_files(scan: DataFrame, names: Iterable[str]) -> DataFrame:
+def _divisible(lines: DataFrame, separator: str = ",") -> set[str]:
+    """The files of a text scan whose lines are all whole records. Where quoting is in doubt, a file is left whole."""
+    line = F.col("value")
+    is_whole = F.every(~line.contains('"') | line.rlike(_WHOLE_RECORD.format(separator=re.escape(separator))))
+    # Rows are grouped by the name as it stands, which is then decoded once per file.
+    files = lines.groupBy(F.struct("_metadata.file_name").alias("_metadata")).agg(is_whole.alias("is_whole"))
+    verdicts = dict(files.selectExpr(_FILE_NAME, "is_whole").collect())
+    if crossing := sorted(name for name, is_divisible in verdicts.items() if not is_divisible):
+        logger.info("records cross lines in %s; each such file is read by one task", ", ".join(crossing))
+    return verdicts.keys() - crossing
+
+
+def _split_bytes(scan: DataFrame) -> int:
+    """The size beyond which one of a scan's files is worth dividing: twice that of the parts Spark would make."""
+    spark = scan.sparkSession
+    settings = spark._jsparkSession.sessionState().conf()
+    per_core = input_bytes(scan) // spark.sparkContext.defaultParallelism
+    return 2 * min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
+
+
+def _only_files(scan: DataFrame, names: Collection[str]) -> DataFrame:
     """Spark applies this filter to the folder's listing, so the other files are never opened."""
     return scan.where(is_in(_FILE_NAME, sorted(names)))
 
 
-def _reader(spark: SparkSession, separator: str, empty_is_null: bool) -> DataFrameReader:
-    # Tab-separated text knows no quoting, so its records are lines and its files can be split.
-    quoting = {"quote": ""} if separator == "\t" else {"multiLine": True}
+def _reader(spark: SparkSession, separator: str, empty_is_null: bool, by_line: bool) -> DataFrameReader:
+    quoting = {"quote": ""} if separator == "\t" else {"multiLine": not by_line}
     empty = NULL_TEXT if empty_is_null else ""
     return spark.read.options(
         **_DIALECT, **quoting, sep=separator, emptyValue=empty, enforceSchema=False, mode="FAILFAST"

@@ -4,11 +4,12 @@ from datetime import date
 
 import pytest
 
+from footfall.jobs.extract import scan_flow_file
 from footfall.plans.monitoring import day_column_report, weekly_file_report
 from footfall.plans.published import unemployment_rates
 from footfall.runtime import local_frame
 from footfall.sources import feeds, schemas
-from footfall.sources.delimited import first_lines, read_by_name, read_csv, write_csv
+from footfall.sources.delimited import divisible_files, first_lines, read_by_name, read_csv, write_csv
 from tests.support.compare import rows
 
 
@@ -55,6 +56,50 @@ def test_values_follow_their_column_names(spark, tmp_path):
     ]
 
 
+def test_a_file_is_divisible_unless_a_record_crosses_a_line(spark, tmp_path):
+    lines = {
+        "bare.csv": "1,2\r\n3,",
+        "quoted.csv": '"1,""2""","\\"\n"",5" pipe',
+        "feed.csv": '1,"two\nlines"',
+        "return.csv": '1,"two\rlines"',
+        "escaped end.csv": '1,"two""\n""lines"',
+        # Each of these lines has an even number of quotation marks.
+        "stray.csv": '5" pipe,"two\nlines",6" pipe',
+        "packed.csv.gz": "1,2",
+    }
+    for name, text in lines.items():
+        put(tmp_path, name, f"a,b\n{text}\n")
+    assert divisible_files(spark, tmp_path, lines) == {"bare.csv", "quoted.csv"}
+    put(tmp_path, "bars.csv", 'a|b\n1|"two\nlines"\n')
+    assert divisible_files(spark, tmp_path, ["bars.csv"], "|") == set()
+
+
+def test_a_large_plain_file_is_read_in_parts_and_line_breaks_survive(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1009")
+    # Made-up text: every short combination of the characters that CSV treats specially within a line.
+    texts = ["".join(parts) for size in range(1, 4) for parts in itertools.product('",\\ #é\t\0', repeat=size)]
+    files = {"lines.csv": [*texts, "a", "b"], "records.csv": [*texts, "a\nb,c\n" * 900, "d\r\ne\r"]}
+    for name, values in files.items():
+        records = ('"{0}","{0}"'.format(text.replace('"', '""')) for text in values)
+        put(tmp_path, name, "\n".join(["a,b", *records, "a,b"]))
+    wanted = {name: sorted([*((text, text) for text in values), ("a", "b")]) for name, values in files.items()}
+
+    for name in files:
+        by_name = read_by_name(spark, tmp_path, [name], "a string, b string").drop("source_file")
+        for scan in (by_name, read_csv(spark, str(tmp_path / name), "a string, b string")):
+            assert rows(scan) == wanted[name]
+            tasks = scan.selectExpr("spark_partition_id()").distinct().count()
+            assert tasks > 5 if name == "lines.csv" else tasks == 1
+    assert rows(read_csv(spark, str(tmp_path), "a string, b string")) == sorted(sum(wanted.values(), []))
+
+
+def test_a_flow_file_is_totalled_for_the_listed_sites(spark, tmp_path):
+    put(tmp_path, "sites.csv", 'placekey,notes\na,"né\n\n"\na,x\nb,NA\n"",lost\n')
+    put(tmp_path, "flows.csv", 'placekey,origin_code,visitor_count\na,01,4\na,"",4\na,NA,NA\n a,01,9\n"",01,9\n')
+    found = scan_flow_file(spark, tmp_path / "flows.csv", tmp_path / "sites.csv")
+    assert rows(found) == [("a", 2, 5, 2, 3, 1, 8), ("b", 1, 0, 0, 0, 0, None)]
+
+
 def test_thousands_of_files_of_mixed_layout(spark, tmp_path):
     layouts = ("a,b\n{0},-{0}\n", "b,a\n-{0},{0}\n", "b,note,a\n-{0},x,{0}\n")
     names = [f"part_{number}.csv{'.gz' * (number % 2)}" for number in range(2_000)]
