@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs import datasets, headline
 from footfall.jobs.analysis import analyze
 from footfall.jobs.build import build_panels
-from footfall.jobs.extract import extract_from_files
+from footfall.jobs.extract import extract_from_files, scan_flow_file
 from footfall.jobs.load import load_deliveries
+from footfall.jobs.placebo import run_placebos
+from footfall.jobs.reconcile import reconcile_flows
 from footfall.jobs.refresh import merge_deliveries
 from footfall.jobs.sensitivity import VARIATIONS, compare_studies
 from footfall.plans import extracts
@@ -60,6 +62,16 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return datasets.summarize(spark, datasets.EXTRACTS, options.output)
 
 
+def _scan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Total a flow feed that came as one large CSV file, for each listed site."""
+    return scan_flow_file(spark, options.feed, options.sites)
+
+
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check the block-group flow feed against the tract feed, and store where they disagree."""
+    return reconcile_flows(spark, options.tables, options.output).groupBy("status").count().orderBy("status")
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build the five analytic datasets from stored extracts and side inputs."""
     study = Study(spark, options.tables, settings=options.settings)
@@ -88,6 +100,11 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return compare_studies(spark, options.tables, options.output, studies).drop("files_passed_over", "settings")
 
 
+def _placebo(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rank the elective ban's effect among those that other states' ban calendars would give."""
+    return run_placebos(spark, options.tables, options.output, options.settings).orderBy("shift")
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge some years' monthly deliveries into a stored gap-filled daily panel."""
     study = Study(spark, options.tables)
@@ -130,6 +147,7 @@ _PATHS = {
     "monthly": "folder of the monthly visit files",
     "weekly": "folder of the weekly visit files",
     "flows": "folder of the weekly tract and block-group files",
+    "feed": "the flow feed as one CSV file",
     "sites": "the site list as CSV",
     "extracts": "output folder of the extract job",
     "panels": "output folder of the build job",
@@ -149,19 +167,22 @@ def _parser() -> argparse.ArgumentParser:
         job.set_defaults(command=command)
         for name in paths:
             job.add_argument(f"--{name}", required=True, help=_PATHS[name])
-        if command in (_build, _analyze, _study, _follow):
+        if command in (_build, _analyze, _study, _placebo, _follow):
             job.add_argument("--settings", type=_read_settings, default=DEFAULTS, help="JSON file of study settings")
         return job
 
     years = {"type": int, "nargs": "+", "default": extracts.YEARS, "help": "years in the names of the files to read"}
     add(_load, "files", "tables")
     add(_extract, "monthly", "weekly", "flows", "sites", "output").add_argument("--years", **years)
+    add(_scan, "feed", "sites")
+    add(_reconcile, "tables", "output")
     build = add(_build, "extracts", "tables", "output")
     build.add_argument("--side-files", help="read the two side feeds from this folder of weekly files")
     build.add_argument("--strict", action="store_true", help="stop if an expected weekly side file is missing")
     add(_analyze, "panels", "tables", "output")
     add(_study, "tables", "output").add_argument("--until", choices=headline.STAGES, default=headline.STAGES[-1])
     add(_compare, "tables", "output").add_argument("studies", nargs="*", help="JSON files of study settings")
+    add(_placebo, "tables", "output")
     add(_refresh, "tables", "output").add_argument("--years", **years)
     follow = add(_follow, "inbox", "tables", "output")
     follow.add_argument("table", choices=("daily-visits", "state-matrix", "county-flows"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.plans.columns import POLICY, RATES, SITE_FLOWS, STATE_FLOWS, WEEKLY_COUNTS, WEEKLY_MEDIANS
 from footfall.runtime import run_concurrently
+from footfall.sources.ordered import OrderedDataset
 from footfall.sources.schemas import DWELL_COLUMNS, typed
 from footfall.sources.store import CsvDataset
 
@@ -56,6 +57,9 @@ COUNTY_DEVICES = CsvDataset(
 )
 PANELS = (COVERAGE, SITE_PANEL, STATE_PANEL, ORIGIN_PANEL, COUNTY_DEVICES)
 
+# The site panel in the order of event time, from which an event study reads only its own days.
+EVENT_ORDERED_PANEL = OrderedDataset("site_days_by_event_time", ("relative_time_elective", "placekey", "date"))
+
 # The unit that a summary counts in each dataset, and the measure that it totals.
 _SUMMARIES = {
     DAILY_VISITS: ("placekey", "visitors"),

@@ -36,6 +36,11 @@ def state_population(county_cases: DataFrame) -> DataFrame:
     return summarize(_reported(county_cases), ["state_fips"], pop="sum(pop)")
 
 
+def area_population(county_cases: DataFrame) -> DataFrame:
+    """``pop`` of each county, and of each state under a null county."""
+    return county_population(county_cases).unionByName(state_population(county_cases), allowMissingColumns=True)
+
+
 def case_counts(county_cases: DataFrame) -> DataFrame:
     """Cumulative cases per county and day, and state totals under a null county."""
     return _county_and_state_days(county_cases).selectExpr(*_KEYS, "cum_cases", "pop")

@@ -25,6 +25,8 @@ Z_95 = 1.959964
 EVENT_NOISE = 1e-6
 COHORT_NOISE = 1e-9
 
+_TERM_COLUMNS = "term string, estimate double, std_error double, n_obs bigint"
+
 SCREENED = Suite(
     "model_rows",
     ("family", "outcome"),
@@ -42,7 +44,7 @@ def coefficients(spark: SparkSession, suite: Suite, fits: Fits) -> DataFrame:
         spark,
         suite.keys,
         fits,
-        "term string, estimate double, std_error double, n_obs bigint, theta double",
+        f"{_TERM_COLUMNS}, theta double",
         lambda fit: [(name, term.estimate, term.std_error, fit.n_obs, fit.theta) for name, term in fit.terms.items()],
     )
     return frame if any(model.family.has_dispersion for model in suite.models.values()) else frame.drop("theta")
@@ -55,6 +57,32 @@ def statistics(spark: SparkSession, suite: Suite, fits: Fits) -> DataFrame:
     return _per_fit(spark, suite.keys, fits, schema, lambda fit: [_measures(fit)])
 
 
+def own_statistics(spark: SparkSession, suite: Suite, fits: Fits) -> DataFrame:
+    """A row per fit and statistic that its model asked for."""
+    return _per_fit(spark, suite.keys, fits, "statistic string, value double", lambda fit: fit.statistics.items())
+
+
+def stratum_coefficients(spark: SparkSession, fits: Fits) -> DataFrame:
+    """A row per split column, value and term, with the rows and sites of that fit."""
+
+    def terms(fit: Fit) -> Iterable[tuple]:
+        for name, term in fit.terms.items():
+            values = (denoised(value, EVENT_NOISE) for value in (term.estimate, term.std_error))
+            yield name, *values, fit.n_obs, fit.entities
+
+    return _per_fit(spark, ("split", "stratum"), fits, f"{_TERM_COLUMNS}, sites bigint", terms)
+
+
+def term_table(spark: SparkSession, keys: Sequence[str], fits: Fits, **level_counts: str) -> DataFrame:
+    """A row per fit and numeric term. Each of ``level_counts`` is a column with the size of a set of effects."""
+
+    def terms(fit: Fit) -> Iterable[tuple]:
+        for name, term in fit.terms.items():
+            yield name, term.estimate, term.std_error, fit.n_obs, *map(fit.levels.get, level_counts.values())
+
+    return _per_fit(spark, keys, fits, ", ".join([_TERM_COLUMNS, *(f"{name} bigint" for name in level_counts)]), terms)
+
+
 def year_gap_tests(spark: SparkSession, suite: Suite, fits: Fits) -> DataFrame:
     """Wald tests that the year and unemployment coefficients are both zero."""
     schema = "statistic double, df int, p_value double"
@@ -66,7 +94,7 @@ def cohort_effects(spark: SparkSession, suite: Suite, fits: Fits) -> DataFrame:
 
     def cells(fit: Fit) -> Iterable[tuple]:
         for cell in fit.indicators:
-            values = (_denoised(value, COHORT_NOISE) for value in (cell.estimate, cell.std_error))
+            values = (denoised(value, COHORT_NOISE) for value in (cell.estimate, cell.std_error))
             yield *cell.level, *values, cell.level_rows
 
     schema = "cohort date, period int, estimate double, std_error double, cell_rows bigint"
@@ -78,7 +106,7 @@ def relative_period_effects(spark: SparkSession, fits_by_level: Mapping[str, Fit
 
     def periods(fit: Fit) -> Iterable[tuple]:
         for period, mean, cells in period_effects(fit):
-            values = _denoised(mean.estimate, COHORT_NOISE), _denoised(mean.std_error, EVENT_NOISE)
+            values = denoised(mean.estimate, COHORT_NOISE), denoised(mean.std_error, EVENT_NOISE)
             yield period, *values, len(cells), sum(cell.level_rows for cell in cells)
 
     fits = {(level, *key): fit for level, of_level in fits_by_level.items() for key, fit in of_level.items()}
@@ -95,14 +123,14 @@ def dispersion(spark: SparkSession, suite: Suite, fits: Fits) -> DataFrame:
 def pair_coefficients(spark: SparkSession, fit: Fit) -> DataFrame:
     """A row per term of a fit whose entities are pairs of a site and a home county."""
     rows = [(name, term.estimate, term.std_error, fit.n_obs, fit.entities) for name, term in fit.terms.items()]
-    return local_frame(spark, rows, "term string, estimate double, std_error double, n_obs bigint, pairs bigint")
+    return local_frame(spark, rows, f"{_TERM_COLUMNS}, pairs bigint")
 
 
 def event_effects(spark: SparkSession, fit: Fit) -> DataFrame:
     """A row per block of the event study and relative day, with a 95 percent interval."""
 
     def row(day: Coefficient) -> tuple:
-        error = _denoised(day.std_error, EVENT_NOISE)
+        error = denoised(day.std_error, EVENT_NOISE)
         limits = (None if error is None else day.estimate + side * Z_95 * error for side in (-1, 1))
         return day.term, *day.level, day.estimate, error, *limits, fit.n_obs
 
@@ -201,6 +229,11 @@ def fitted_visits(sample: DataFrame) -> DataFrame:
     return rows.selectExpr(SITE, "date", "visitors", "fitted as fitted_visitors", without_bans)
 
 
+def denoised(value: float | None, noise: float) -> float | None:
+    """The value, or zero if it is smaller than ``noise``."""
+    return 0.0 if value is not None and abs(value) < noise else value
+
+
 def _per_fit(
     spark: SparkSession, keys: Sequence[str], fits: Fits, schema: str, rows: Callable[[Fit], Iterable[Sequence]]
 ) -> DataFrame:
@@ -214,7 +247,3 @@ def _by_family(fits: Mapping[str, Fits]) -> Fits:
 
 def _measures(fit: Fit) -> tuple:
     return fit.n_obs, fit.entities, fit.clusters, fit.time_levels, fit.mean_outcome, fit.squared_correlation
-
-
-def _denoised(value: float | None, noise: float) -> float | None:
-    return 0.0 if value is not None and abs(value) < noise else value

@@ -81,6 +81,8 @@ STATE_STRATA = {
     "supportive": "stance = 'Supportive'",
 }
 
+# The days before a ban's start against which the daily effects of its cohort are measured.
+BASELINE_DAYS = (-21, -14)
 # The event study covers this many days on either side of the elective ban's start.
 EVENT_DAYS = 49
 
@@ -155,7 +157,7 @@ SITE_COHORTS = Suite(
     "site_average_effects",
     ("outcome",),
     {
-        ("visitors",): cohort_model(site_log_model("visitors"), "elective_days", (-21, -14)),
+        ("visitors",): cohort_model(site_log_model("visitors"), "elective_days", BASELINE_DAYS),
         **{(y,): cohort_model(site_log_model(y), "elective_weeks", (-3, -2)) for y in SITE_OUTCOMES[1:]},
     },
     finish=with_average_effect,
@@ -215,6 +217,11 @@ def columns_read(suites: Iterable[Suite]) -> set[str]:
     return words | set(COHORT_INPUTS) if "before_repeal" in words else words
 
 
+def clustered(model: Model, settings: Settings) -> Model:
+    """A site-level model with its errors clustered as the settings ask."""
+    return replace(model, cluster=Factor("cluster", (settings.cluster_by,)))
+
+
 def fit_suites(sample: DataFrame, suites: Iterable[Suite], settings: Settings = DEFAULTS) -> dict[str, Fits]:
     """Fit suites of the same unit to its sample, sharing every pass. Returns the fits by suite name."""
     suites = list(suites)
@@ -224,8 +231,7 @@ def fit_suites(sample: DataFrame, suites: Iterable[Suite], settings: Settings =
         rows = with_cohorts(rows, unit, settings.window)
     models = {(suite.name, *key): model for suite in suites for key, model in suite.models.items()}
     if unit == SITE:
-        cluster = Factor("cluster", (settings.cluster_by,))
-        models = {key: replace(model, cluster=cluster) for key, model in models.items()}
+        models = {key: clustered(model, settings) for key, model in models.items()}
     fits = fit_models(rows, unit, models)
     return {suite.name: {key: suite.finish(fits[(suite.name, *key)]) for key in suite.models} for suite in suites}
 

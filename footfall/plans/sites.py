@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.literals import is_in
+from footfall.functions.literals import is_in, recode
 from footfall.operators.relational import summarize
 from footfall.operators.spatial import with_containing_shapes
+from footfall.operators.tiled_join import join_tables
 
 # Industry codes of physicians' offices, family planning centres and specialty hospitals.
 INDUSTRIES = (621111, 621410, 622310)
@@ -52,6 +53,16 @@ def place_counties(places: DataFrame, counties: DataFrame) -> DataFrame:
     return _with_counties(places, counties).selectExpr("placekey", "explode_outer(counties) as county_fips")
 
 
+def place_populations(place_counties: DataFrame, areas: DataFrame, how: str) -> DataFrame:
+    """Join places to areas by county, with a missing county matching every area that has none: the state totals.
+
+    ``found_in`` says whether a row comes from ``both`` sides, or only from the ``places`` or the ``areas``.
+    """
+    joined = join_tables(place_counties, areas, ["county_fips"], how, null_safe=True, indicator="side")
+    found_in = recode("side", {"left": "places", "right": "areas"}, otherwise="side")
+    return joined.selectExpr("placekey", "county_fips", "state_fips", "pop", f"{found_in} as found_in")
+
+
 def located_sites(roster: DataFrame, places: DataFrame, counties: DataFrame, population: DataFrame) -> DataFrame:
     """The roster with each site's ``county_fips`` and that county's ``pop``.
 

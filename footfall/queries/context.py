@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.literals import literal
+from footfall.operators.tiled_join import JOIN_TYPES
 from footfall.plans import cases, policy, published, sites
+from footfall.runtime import materialize, run_concurrently
 from footfall.sources.html import table_cells
 from footfall.sources.tables import InputTables
 from footfall.study import Study
@@ -26,6 +31,15 @@ def site_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).located_sites.select("placekey", "county_fips", "pop")
 
 
+def null_safe_joins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Populations attached to all places by an inner, a left and a full join in which missing counties match."""
+    places = materialize(place_counties(spark, data_dir))
+    areas = materialize(cases.area_population(InputTables(spark, data_dir)["county_cases"]))
+    joins = run_concurrently(spark, [partial(sites.place_populations, places, areas, how) for how in JOIN_TYPES])
+    labelled = (rows.selectExpr(f"{literal(how)} as join_type", "*") for how, rows in zip(JOIN_TYPES, joins))
+    return reduce(DataFrame.union, labelled)
+
+
 def case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative cases per county and day, with state totals under a null county."""
     return cases.case_counts(InputTables(spark, data_dir)["county_cases"])

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs import datasets
 from footfall.plans import flows, panels, visits
 from footfall.plans.columns import SITE_DAY, SITE_FLOWS
-from footfall.queries.output import stored_as
+from footfall.plans.models import EVENT_DAYS
+from footfall.queries.output import output_folder, stored_as
 from footfall.runtime import materialize
 from footfall.study import Study
 
@@ -57,13 +58,23 @@ def state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_day_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main panel: daily visits with weekly measures, visitor origins, state policy and case rates."""
-    return stored_as(datasets.SITE_PANEL, materialize(Study(spark, data_dir).site_day_panel), output_dir)
+    return stored_as(datasets.SITE_PANEL, Study(spark, data_dir).site_day_panel, output_dir)
+
+
+def sorted_panel_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the main panel in the order of event time: each row's place, and whether the event window's read has it."""
+    store, folder = datasets.EVENT_ORDERED_PANEL, output_folder(spark, output_dir)
+    store.write(Study(spark, data_dir).site_day_panel, folder)
+    window = store.read(spark, folder, [-EVENT_DAYS], [EVENT_DAYS], position="position")
+    rows = store.read(spark, folder, position="position")
+    flagged = rows.join(window.selectExpr("position", "true as found").hint("merge"), "position", "left")
+    return flagged.selectExpr(*SITE_DAY, "relative_time_elective", "visitors", "position", "found <=> true as in_range")
 
 
 def state_day_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The site panel rolled up to states, with cross-border flows."""
     study = Study(spark, data_dir).storing("origin_state_flows")
-    return stored_as(datasets.STATE_PANEL, materialize(study.state_day_panel), output_dir)
+    return stored_as(datasets.STATE_PANEL, study.state_day_panel, output_dir)
 
 
 def origin_week_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.estimation import Fit, usable_rows
+from footfall.estimation import Fit, Statistic, usable_rows
 from footfall.jobs.analysis import fit_all
-from footfall.plans import attrition, estimates, models, report, samples
+from footfall.plans import attrition, estimates, goodness, heterogeneity, models, report, samples
 from footfall.queries.output import stored_as
-from footfall.runtime import run_concurrently
+from footfall.runtime import materialize, run_concurrently
 from footfall.sources.store import CsvDataset
 from footfall.study import Study
 
@@ -25,6 +25,7 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every listed site, the stage at which the study loses it, and how many of its days reach the main fit."""
     study, main = Study(spark, data_dir).storing("located_sites", "dates", "daily_series"), models.DAILY_VISITS
+    study.storing("weekly_series", "week_dates", "policy_calendar")
     sample = study.sample_for([main])
     stages = {
         "roster": study.roster,
@@ -70,6 +71,14 @@ def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.statistics(spark, models.CONTROL_GRID, _fits(spark, data_dir, models.CONTROL_GRID))
 
 
+def custom_fit_statistics(
+    spark: SparkSession, data_dir: str, statistics: Sequence[Statistic] = goodness.POISSON_STATISTICS
+) -> DataFrame:
+    """Statistics of your own for the ten daily-visit models; by default deviance, pseudo R-squared and four more."""
+    suite = goodness.measured(models.CONTROL_GRID, statistics)
+    return estimates.own_statistics(spark, suite, _fits(spark, data_dir, suite))
+
+
 def wald_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each daily-visit model, the joint test that the year and unemployment terms are zero."""
     return estimates.year_gap_tests(spark, models.CONTROL_GRID, _fits(spark, data_dir, models.CONTROL_GRID))
@@ -95,6 +104,33 @@ def poisson_by_state_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coefficients(spark, data_dir, models.BY_STATE_STRATA)
 
 
+def fits_by_stratum(spark: SparkSession, data_dir: str, splits: Sequence[str] = heterogeneity.SPLITS) -> DataFrame:
+    """The main fit for every value that the columns ``splits`` have, by default each state and each industry."""
+    study = Study.of_window(spark, data_dir)
+    industries = study.site_lookup(materialize(study.roster.select(models.SITE, "naics_code")))
+    sample = study.site_sample(heterogeneity.COLUMNS_READ | {*splits}).join(industries, models.SITE)
+    return estimates.stratum_coefficients(spark, heterogeneity.fit_by_stratum(sample, splits))
+
+
+def county_week_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-linear and Poisson fits of daily visits with effects per site, per county and week, and per weekday."""
+    sample = Study.of_window(spark, data_dir).site_sample(heterogeneity.COLUMNS_READ)
+    fits = heterogeneity.fit_within_county_weeks(sample)
+    return estimates.term_table(spark, ["family"], fits, county_weeks=heterogeneity.COUNTY_WEEK.name)
+
+
+def county_ban_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The elective ban's effect for every county, start cohort and relative day, all estimated jointly."""
+    return heterogeneity.county_ban_effects(Study.of_window(spark, data_dir).site_sample(heterogeneity.COLUMNS_READ))
+
+
+def site_change_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sites lost most visits: their change between the two years, regressed on their exposure and traits."""
+    study = Study.of_window(spark, data_dir)
+    fit = heterogeneity.fit_site_changes(study.site_sample(heterogeneity.COLUMNS_READ), study.roster_lookup)
+    return estimates.term_table(spark, [], {(): fit})
+
+
 def poisson_mobility_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five site outcomes, controlling for overall foot traffic in the state."""
     return _coefficients(spark, data_dir, models.MOBILITY_CONTROL)

@@ -28,9 +28,9 @@ def usable(rows, y, terms, family="poisson", unit="placekey"):
     return drop_separated(rows, [[unit], TIME], family)
 
 
-def fit(rows, y, terms, family="poisson", unit="placekey"):
+def fit(rows, y, terms, family="poisson", unit="placekey", cluster="state_fips"):
     y = rows[y] if isinstance(y, str) else y
-    return fit_dense(usable(rows, y, terms, family, unit), terms, [[unit], TIME], "state_fips", family)
+    return fit_dense(usable(rows, y, terms, family, unit), terms, [[unit], TIME], cluster, family)
 
 
 def term_rows(result, terms=None, **key):
@@ -165,6 +165,90 @@ class Regressions:
                 squared_correlation=np.corrcoef(rows.y, result.fitted)[0, 1] ** 2,
             )
 
+    def custom_fit_statistics(self):
+        for key, result in self._grid:
+            y, m, treated = result.response, result.fitted, result.rows.query("elective_ban == 1")
+            factorials = sum(math.lgamma(value + 1) for value in y)
+            fitted, constant = ((y * np.log(mean) - mean).sum() - factorials for mean in (m, y.mean()))
+            values = {
+                "deviance": 2 * (sum(a * math.log(a / b) for a, b in zip(y, m) if a) - (y - m).sum()),
+                "log_likelihood": fitted,
+                "pseudo_r2": 1 - fitted / constant,
+                "largest_error": np.abs(y - m).max(),
+                "treated_mean": treated.y.mean(),
+                "treated_sites": treated.placekey.nunique(),
+            }
+            yield from (dict(key, statistic=name, value=float(value)) for name, value in values.items())
+
+    def fits_by_stratum(self):
+        """A stratum without a finite optimum has NaN for its estimates and errors."""
+        sites = self._sites.merge(self._frame("site_roster")[["placekey", "naics_code"]]).assign(all="all")
+        for split in ("all", "state_fips", "naics_code"):
+            for value, rows in sites.groupby(split):
+                used = usable(rows, rows.visitors, MAIN)
+                try:
+                    with np.errstate(invalid="raise"):
+                        result = fit(rows, "visitors", MAIN, cluster="placekey")
+                    terms = [(term, b, result.error(term)) for term, b in result.estimates.items()]
+                except ArithmeticError:
+                    terms = [(term, math.nan, math.nan) for term in MAIN]
+                for term, b, s in terms:
+                    values = dict(estimate=zero_below(b, 1e-6), std_error=zero_below(s, 1e-6))
+                    sizes = dict(n_obs=len(used), sites=used.placekey.nunique())
+                    yield dict(split=split, stratum=str(value), term=term, **values, **sizes)
+
+    def county_week_fits(self):
+        rows = self._sites.dropna(subset=["visitors", *MAIN])
+        effects = [["placekey"], ["dow"], ["county_fips", "eyear", "eweek"]]
+        for family, y in (("ols", np.log1p(rows.visitors)), ("poisson", rows.visitors)):
+            result = fit_dense(drop_separated(rows.assign(y=y), effects, family), MAIN, effects, "state_fips", family)
+            county_weeks = result.rows.groupby(effects[2]).ngroups
+            yield from (dict(row, county_weeks=county_weeks) for row in term_rows(result, family=family))
+
+    def county_ban_effects(self):
+        rows = usable(*self._site_logs["visitors"], WITH_COHORTS, "ols")
+        found = rows[rows.elective_start.notna() & ~rows.elective_days.isin((-21, -14))]
+        cells = found.groupby(["county_fips", "elective_start", "elective_days"]).groups
+        rows = rows.join(pd.DataFrame({str(key): rows.index.isin(at) for key, at in cells.items()}, rows.index))
+        result = fit_dense(rows, [*map(str, cells), *WITH_COHORTS], [["placekey"], TIME], "state_fips", "ols")
+        for key, at in cells.items():
+            b, s = zero_below(result.estimates[str(key)], 1e-6), zero_below(result.error(str(key)), 1e-6)
+            keys = zip(("county_fips", "cohort", "period"), key)
+            yield dict(keys, estimate=b, std_error=s, cell_rows=len(at), n_obs=len(rows))
+
+    def site_change_regression(self):
+        exposures = ["elective_ban", "surgical2", HOME, NEW, "unemployment_rate", "surgical_site"]
+        before, after = (self._sites.query(f"eyear == {year}").groupby("placekey") for year in (2019, 2020))
+        sites = after[exposures].mean().assign(log_pop=logged(after["pop"].mean()))
+        sites.insert(0, "intercept", 1.0)
+        for code in (621111, 621410, 622310):
+            sites[f"naics_{code}"] = (self._frame("site_roster").set_index("placekey").naics_code == code) * 1.0
+        y = logged(after.visitors.mean()) - logged(before.visitors.mean())
+        sites = sites.assign(y=y).dropna()
+        y, kept = sites.pop("y").to_numpy(), []
+        for term in sites:
+            kept += [term] * int(np.linalg.matrix_rank(sites[[*kept, term]]) > len(kept))
+        x, n = sites[kept].to_numpy(), len(sites)
+        pulls = np.linalg.pinv(x)
+        errors = np.sqrt(pulls**2 @ (y - x @ pulls @ y) ** 2 * n / (n - len(kept)))
+        b, s = dict(zip(kept, pulls @ y)), dict(zip(kept, errors))
+        return [dict(term=term, estimate=b.get(term), std_error=s.get(term), n_obs=n) for term in sites]
+
+    def run_placebo(self):
+        rows, bans = self._main.rows, ["elective_ban", "surgical2"]
+        calendar = self._frame("policy_calendar").set_index(["state_fips", "date"])[bans]
+        states, tests = sorted(set(rows.state_fips)), []
+        for shift in range(len(states)):
+            donors = rows.state_fips.map(lambda state: states[(states.index(state) + shift) % len(states)])
+            shifted = rows.drop(columns=bans).assign(donor=donors).join(calendar, ["donor", "date"])
+            result = fit(shifted, "visitors", MAIN)
+            b, s = zero_below(result.estimates[bans[0]], 1e-6), zero_below(result.error(bans[0]), 1e-6)
+            tests.append((shift, b, s, b / s if s else None, int(shifted.elective_ban.sum())))
+        sizes = np.abs([z for *_, z, _ in tests if z is not None])
+        for shift, b, s, z, treated in tests:
+            p = None if z is None else (sizes >= 0.999999 * abs(z)).mean()
+            yield dict(shift=shift, estimate=b, std_error=s, z=z, p_value=p, treated_rows=treated)
+
     def wald_tests(self):
         terms = ["year20", "unemployment_rate"]
         for key, result in self._grid:

@@ -3,6 +3,7 @@ import logging
 from datetime import date
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 
 from footfall import cli
@@ -10,6 +11,7 @@ from footfall.jobs import datasets, headline
 from footfall.jobs.analysis import analyze, open_panels, store_samples
 from footfall.jobs.build import build_panels
 from footfall.jobs.load import control_totals, load_deliveries
+from footfall.jobs.reconcile import DISAGREEMENTS, SET_ASIDE, compare_feeds, reconcile_flows
 from footfall.jobs.refresh import merge_deliveries, read_daily_panel
 from footfall.jobs.sensitivity import VARIATIONS, compare_studies
 from footfall.operators.joins import BROADCAST_ROWS_SETTING
@@ -91,6 +93,34 @@ def test_studies_follow_their_settings_and_are_reused_only_while_those_stay(spar
     assert "_2021_" in again.first().files_passed_over
 
 
+def test_reconciliation_stores_disagreements_and_accounts_for_every_row(spark, data_dir, expected, tmp_path, caplog):
+    compared, wanted = reconcile_flows(spark, data_dir, tmp_path), expected("run_flow_reconciliation")
+    assert_result("run_flow_reconciliation", compared, wanted)
+    assert_same_rows(DISAGREEMENTS.read(spark, tmp_path), wanted.filter(pc.field("status") != "equal"))
+    ((file, reason, set_aside),) = rows(SET_ASIDE.read(spark, tmp_path))
+    assert (file, reason) == ("weekly_tract_2019_02_30.csv.gz", "no date") and f"aside {set_aside} " in caplog.text
+    (counted,) = compared.selectExpr("sum(tract_rows + group_rows)").first()
+    assert counted + set_aside == Study(spark, data_dir).tables["origin_flows"].count()
+
+
+def test_feeds_are_compared_by_exact_codes(spark):
+    tracts, groups, week = "w_tract_cbgs_2021_01_04", "w_cbgs_2021_01_04", date(2021, 1, 4)
+    flows = [
+        *(("a", code, 4, tracts) for code in ("01003000100", "010030001001", None, "")),
+        *(("a", code, count, groups) for code, count in (("010030001001", 4), ("010030001002", 4), (None, None))),
+        *[("a", "01", 4, "w_2021_01_04")] * 2,
+    ]
+    schema = "placekey string, origin_code string, visitor_count long, source_file string"
+    compared, set_aside = compare_feeds(local_frame(spark, flows, schema))
+    assert rows(compared) == [
+        ("a", week, None, 1, 1, 4, None, "unknown"),
+        ("a", week, "", 1, 0, 4, None, "tract_only"),
+        ("a", week, "01003000100", 1, 2, 4, 8, "groups_higher"),
+        ("a", week, "010030001001", 1, 0, 4, None, "tract_only"),
+    ]
+    assert rows(set_aside) == [("w_2021_01_04", "no feed", 2)]
+
+
 def test_a_strict_build_names_missing_side_files(spark, small_dir, tmp_path):
     study, lost = Study(spark, small_dir), "home_panel_summary_2019_03_04.csv.gz"
     study.tables["home_panel"] = study.tables["home_panel"].where(f"source_file != '{lost}'")

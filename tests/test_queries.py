@@ -3,13 +3,15 @@
 from concurrent.futures import ThreadPoolExecutor
 from math import exp, expm1
 
+import pyarrow.compute as pc
 import pytest
 
 from footfall.cli import QUERIES
+from footfall.jobs.placebo import PLACEBOS
 from footfall.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from footfall.plans import report
 from footfall.plans.benchmarks import ELASTICITY
-from footfall.queries import context, descriptives, feeds, panels, regressions, samples
+from footfall.queries import context, descriptives, feeds, jobs, panels, regressions, samples
 from footfall.runtime import materialize
 from footfall.study import Study
 from tests.support.compare import assert_result, assert_same_rows, rows
@@ -23,7 +25,13 @@ ROUNDING = {
     "Wald p": {"abs": 0.00001},
     **dict.fromkeys(("Mean outcome", "Theta", "Theta error"), {"rel": 0.006}),
 }
-TESTED_APART = ("approx_catchment_sizes", "approx_weekly_quantiles", "report_tables", "fit_diagnostics")
+TESTED_APART = (
+    "approx_catchment_sizes",
+    "approx_weekly_quantiles",
+    "report_tables",
+    "fit_diagnostics",
+    "fits_by_stratum",
+)
 FITTED_FROM_THE_TABLES = ("poisson_daily_visits", "loglinear_state_fits", "run_study", "run_build", "run_analysis")
 PANELS = ("site_day_panel", "state_day_panel", "scale", "strata", "unemployment", "official_counts")
 
@@ -75,6 +83,20 @@ class TestFromThePanels:
     def test_query(self, running, expected, name):
         assert_result(name, running[name].result(), expected(name))
 
+    def test_strata_equal_separate_fits_wherever_those_have_an_optimum(self, spark, data_dir, expected, caplog):
+        found, wanted = regressions.fits_by_stratum(spark, data_dir), expected("fits_by_stratum")
+        assert_same_rows(found.drop("estimate", "std_error"), wanted.drop(["estimate", "std_error"]))
+        unbounded = pc.unique(wanted.filter(pc.is_nan(wanted["estimate"]))["stratum"])
+        assert caplog.text.count("did not converge") == len(unbounded) < len(pc.unique(wanted["stratum"])) / 2
+        bounded = found.where(~found.stratum.isin(unbounded.to_pylist()))
+        assert_result("fits_by_stratum", bounded, wanted.filter(~pc.field("stratum").isin(unbounded)), rtol=1e-6)
+
+    def test_every_placebo_equals_a_fit_on_swapped_calendars_and_is_stored(self, spark, data_dir, expected, tmp_path):
+        assert_result("run_placebo", jobs.run_placebo(spark, data_dir, tmp_path), expected("run_placebo"), rtol=1e-6)
+        stored = PLACEBOS.read(spark, tmp_path).orderBy("shift").collect()
+        assert stored[0].estimate == pytest.approx(expected.fit("poisson_daily_visits", ()).estimates["elective_ban"])
+        assert all(row.converged and row.rank == round(row.p_value * len(stored)) for row in stored)
+
     def test_the_report_shows_the_fits_of_the_other_queries(self, spark, data_dir, expected):
         tables = regressions.report_tables(spark, data_dir)
         titles = [table.title for table in report.TABLES]
@@ -119,6 +141,14 @@ class TestFromThePanels:
         assert rows(fits.where("family = 'event_study'").select("omitted_indicators")) == [(omitted_days,)]
 
 
+@pytest.mark.parametrize("query", [panels.site_day_panel, panels.state_day_panel])
+def test_a_panel_is_stored_once(spark, small_dir, monkeypatch, query):
+    written = []
+    monkeypatch.setattr("footfall.runtime._written", lambda df, folder: written.append(df.columns) or df)
+    monkeypatch.setattr("footfall.sources.store.CsvDataset.write", lambda *_: None)
+    assert written.count(query(spark, small_dir).columns) == 1
+
+
 def test_lookups_too_large_to_broadcast_give_the_same_panel(spark, data_dir, expected, configure):
     configure(BROADCAST_ROWS_SETTING, "0")
     configure(HOT_KEY_ROWS_SETTING, "30")
