@@ -11,6 +11,9 @@
 ``personal_data``       addresses, account numbers and secrets, found and redacted
 ``curriculum``          sources mixed to weights that change during training
 ``tool_calls``          chat logs with tool calls linked, ordered, validated and serialised
+``credentials``         secrets, with the identifiers and endpoints that belong to them
+``search``              an inverted index, and the exact best documents for each query by BM25
+``manifest``            a Merkle tree over the corpus, with proofs and a version for each changed row
 ======================  ==========================================================================
 
 A document is a row with a whole-number ``doc_id`` and a ``text``. An operator that adds columns keeps

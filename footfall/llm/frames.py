@@ -20,7 +20,11 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 def keyed(docs: DataFrame, *columns: str) -> DataFrame:
     """The ``KEY`` and ``columns`` of each row. Rows that lack or share a doc_id are told apart by their text."""
-    return on_all_cores(docs.select(*(part.alias(name) for name, part in zip(KEY, _key_of(docs))), *columns))
+    return on_all_cores(docs.select(*key_columns(docs), *columns))
+
+
+def key_columns(docs: DataFrame) -> list[Column]:
+    return [part.alias(name) for name, part in zip(KEY, _key_of(docs))]
 
 
 def has_key(docs: DataFrame, found: DataFrame) -> list[Column]:

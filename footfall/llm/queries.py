@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.literals import Sql, is_in
-from footfall.llm import quality
+from footfall.llm import manifest, quality
+from footfall.llm.credentials import find_secrets
 from footfall.llm.curriculum import alternating_schedules, plan_mix
 from footfall.llm.decontamination import find_contamination
 from footfall.llm.language import identify_languages, train_language_model
@@ -17,7 +19,9 @@ from footfall.llm.lattice import Vocabulary
 from footfall.llm.near_duplicates import Similarity, find_near_duplicates
 from footfall.llm.personal_data import find_personal_data
 from footfall.llm.repeats import remove_repeats
+from footfall.llm.search import build_index, search
 from footfall.operators.relational import derive
+from footfall.runtime import materialize
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # Weights at the start, middle and end of training that average 5, 2 and 1: heavy sources fade, light ones come in.
@@ -26,6 +30,7 @@ MIX_BUDGET = 1.5
 MIX_EPOCHS = 2
 # The kinds of personal data that are certain enough to be reported in any context.
 CORE_KINDS = ("email", "ip", "card", "phone")
+CORE_SECRETS = ("assign", "access", "hex")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,17 +39,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: counts and a digest of its e-mail addresses, IP addresses, cards and phones, and all spans."""
+    return _span_report(find_personal_data(read_table(spark, folder, "documents")), CORE_KINDS)
 
-    def listed(spans: Sql) -> Sql:
-        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.stop)), ',')"
 
-    core = f"filter(spans, span -> {is_in('span.kind', CORE_KINDS)})"
-    return find_personal_data(read_table(spark, folder, "documents")).selectExpr(
-        "doc_id",
-        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) as n_{kind}" for kind in CORE_KINDS),
-        f"sha2({listed(core)}, 256) as base_sha256",
-        f"{listed('spans')} as spans",
-    )
+def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts and a digest of its assigned secrets, access keys and hexadecimal runs, and all spans."""
+    return _span_report(find_secrets(read_table(spark, folder, "documents")), CORE_SECRETS)
 
 
 def curriculum_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +98,42 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its group among those that share 85 % of their three-word shingles, and whether it leads it."""
     return find_near_duplicates(read_table(spark, folder, "documents"), Similarity(shingle_words=3, threshold=0.85))
+
+
+def tamper_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its place in the corpus's Merkle manifest, and whether it still verifies after a drill.
+
+    The drill strips the line feeds from half of the texts, chosen by doc_id, as a careless copy would.
+    """
+    docs = read_table(spark, folder, "documents")
+    tree, fields = manifest.build_manifest(docs), manifest.FIELDS
+    tampered = manifest.leaf_digest([r"replace(text, '\n')" if field == "text" else field for field in fields])
+    changes = derive(docs.where("crc32(string(doc_id)) % 2 = 0"), leaf=manifest.leaf_digest(), new_leaf=tampered)
+    versions = tree.versions(changes).selectExpr("struct(source, position) as place", "new_root")
+    proofs = tree.proofs().selectExpr(
+        *("struct(source, position) as place", "doc_id", "leaf", "subroot", "root"),
+        f"sha2(concat_ws('', {manifest.siblings('path')}), 256) as proof_sha256",
+        f"{manifest.fold('leaf', 'path')} as folded_root",
+    )
+    audited = derive(proofs.join(versions.hint("merge"), "place", "left"), folded_root="nvl(new_root, folded_root)")
+    return derive(audited, verified="folded_root = root").drop("place", "new_root")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match it best."""
+    index = materialize(build_index(read_table(spark, folder, "documents")))
+    items = read_table(spark, folder, "benchmark").distinct()
+    return search(index, items).select("item_id", "rank", "doc_id", "score")
+
+
+def _span_report(found: DataFrame, core_kinds: Sequence[str]) -> DataFrame:
+    def listed(spans: Sql) -> Sql:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.stop)), ',')"
+
+    core = f"filter(spans, span -> {is_in('span.kind', core_kinds)})"
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) as n_{kind}" for kind in core_kinds),
+        f"sha2({listed(core)}, 256) as base_sha256",
+        f"{listed('spans')} as spans",
+    )

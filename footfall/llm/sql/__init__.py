@@ -7,3 +7,4 @@ _FOLDER = Path(__file__).parent
 CONTAMINATION_REPORT = (_FOLDER / "contamination_report.sql").read_text(encoding="utf-8")
 NEAR_DUPLICATE_GROUPS = (_FOLDER / "near_duplicate_groups.sql").read_text(encoding="utf-8")
 QUALITY_REPORT = (_FOLDER / "quality_report.sql").read_text(encoding="utf-8")
+BENCHMARK_SEARCH = (_FOLDER / "benchmark_search.sql").read_text(encoding="utf-8")
