@@ -34,6 +34,24 @@ def map_chunks(
     return df.mapInArrow(run, struct)
 
 
+def map_rows(df: DataFrame, expand: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Stream a partition's rows through ``expand``. Its rows leave in batches that their last column keeps small."""
+    struct = StructType.fromDDL(schema)
+    target = to_arrow_schema(struct)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in expand(row for batch in batches for row in zip(*batch.to_pydict().values())):
+            held.append(row)
+            if (size := size + len(row[-1])) >= CHUNK_BYTES:
+                yield _as_batch(list(zip(*held)), target)
+                held, size = [], 0
+        if held:
+            yield _as_batch(list(zip(*held)), target)
+
+    return df.mapInArrow(run, struct)
+
+
 def add_columns(
     df: DataFrame, compute: Compute, schema: str, chunk_bytes: int = CHUNK_BYTES, **inputs: Column
 ) -> DataFrame:

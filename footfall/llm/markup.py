@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 # Elements that a browser sets apart from the text around them.
@@ -16,14 +16,17 @@ BLOCK_TAGS = frozenset(
 _OPAQUE_TAGS = "iframe noscript script select style svg template textarea title".split()
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
+_REST_OF_TAG = rf"(?=[\s/>]){_ATTRIBUTES}"
 _TOKEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    rf"|({'|'.join(_OPAQUE_TAGS)})(?:\s[^<>]*)?(?<!/)>(.*?)(?:</\1\s*>|\Z)"
+    rf"|({'|'.join(_OPAQUE_TAGS)}){_REST_OF_TAG}(?:(?<=/)>|>?(.*?)(?:</\1{_REST_OF_TAG}>?|\Z))"
     rf"|(/?[a-z][^\s/>]*)({_ATTRIBUTES})>?"
     r"|[!?/][^>]*>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_OPEN_END = re.compile(r"(?:<|&#?\w*)\Z")
+_OPEN_QUOTE = re.compile(r"""=\s*(?:"[^"]*|'[^']*)\Z""")
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -39,17 +42,43 @@ def tokens(html: str) -> Iterator[tuple[str, str, str]]:
         yield (tag or opaque or "").lower(), attributes or content or "", text
 
 
+def recut(pieces: Iterable[str]) -> Iterator[str]:
+    """Move the borders between the pieces of a page out of its tags, scripts and character references."""
+    held = ""
+    for piece in pieces:
+        if cut := _settled_length(held):
+            yield held[:cut]
+        held = held[cut:] + piece
+    yield held
+
+
 def attributes_of(raw: str) -> dict[str, str]:
     """Decoded values by lower-case name; of a repeated attribute, the first."""
-    return {name.lower(): _decoded("".join(values)) for name, *values in reversed(_ATTRIBUTE.findall(raw))}
+    return {name.lower(): decoded("".join(values)) for name, *values in reversed(_ATTRIBUTE.findall(raw))}
 
 
 def plain(raw: str) -> str:
     """Decode character references, turn each run of white space into one space, and trim."""
-    text = _decoded(raw)
+    return collapsed(decoded(raw))
+
+
+def collapsed(text: str) -> str:
     return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
-def _decoded(raw: str) -> str:
-    """Eight digits are already beyond Unicode, and Python refuses to convert thousands of them."""
+def decoded(raw: str) -> str:
+    """Decode character references. Eight digits are already beyond Unicode, and Python refuses thousands of them."""
     return unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
+def _settled_length(html: str) -> int:
+    """How much of the start of a page reads the same whatever follows."""
+    open_quote, stop = _OPEN_QUOTE.search(html), 0
+    for token in _TOKEN.finditer(html):
+        start, stop = token.span()
+        if open_quote and open_quote.start() < start:
+            open_quote = _OPEN_QUOTE.search(html, start)
+        if stop == len(html) or (open_quote and open_quote.start() < stop):
+            return start
+    open_end = _OPEN_END.search(html, stop)
+    return open_end.start() if open_end else len(html)

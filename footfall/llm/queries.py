@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 from pathlib import Path
@@ -16,12 +17,16 @@ from footfall.llm.curriculum import alternating_schedules, plan_mix
 from footfall.llm.decontamination import find_contamination
 from footfall.llm.language import identify_languages, train_language_model
 from footfall.llm.lattice import Vocabulary
+from footfall.llm.main_text import extract_main_text, train_extractor
 from footfall.llm.near_duplicates import Similarity, find_near_duplicates
 from footfall.llm.personal_data import find_personal_data
 from footfall.llm.repeats import remove_repeats
 from footfall.llm.search import build_index, search
+from footfall.llm.tool_calls import link_tool_calls
+from footfall.llm.web_archives import build_derivatives, read_archives
 from footfall.operators.relational import derive
 from footfall.runtime import materialize
+from footfall.sources.files import Folder
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # Weights at the start, middle and end of training that average 5, 2 and 1: heavy sources fade, light ones come in.
@@ -59,7 +64,9 @@ def document_languages(spark: SparkSession, folder: str, tokenizer_folder: str |
 
     The vocabulary is read from ``tokenizer_folder``, by default the one that ``TOKENIZER_DIR`` names.
     """
-    vocabulary = Vocabulary.from_rank_file(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    if not (tokenizer_folder := tokenizer_folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"set TOKENIZER_DIR, or pass tokenizer_folder, to the folder that holds {VOCABULARY_FILE}")
+    vocabulary = Vocabulary.from_rank_file(Path(tokenizer_folder, VOCABULARY_FILE))
     docs = derive(read_table(spark, folder, "documents"), held_out="crc32(string(doc_id)) % 4 <=> 2")
     model = train_language_model(docs.where("not held_out"), vocabulary)
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
@@ -126,6 +133,24 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     return search(index, items).select("item_id", "rank", "doc_id", "score")
 
 
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``chat_log`` as transcripts, with calls checked against the schemas by name in ``tools.json``."""
+    tools = json.loads(Folder(spark, folder).read_text("tools.json"))
+    return link_tool_calls(read_table(spark, folder, "chat_log"), tools)
+
+
+def page_articles(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """The main text of all ``pages``, as learnt from ``labelled`` ones: by default the table ``labelled_pages``."""
+    model = train_extractor(read_table(spark, folder, "labelled_pages") if labelled is None else labelled)
+    extracted = extract_main_text(read_table(spark, folder, "pages"), model)
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) as n_chars")
+
+
+def derive_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata and plain-text records for every response in a folder of WARC files."""
+    return build_derivatives(read_archives(spark, folder))
+
+
 def _span_report(found: DataFrame, core_kinds: Sequence[str]) -> DataFrame:
     def listed(spans: Sql) -> Sql:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.stop)), ',')"

@@ -8,20 +8,24 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 VERSION = "WARC/1.1"
 # An empty line. It follows the headers of a record, and again its block.
 SEPARATOR = b"\r\n\r\n"
-# A compressed payload may expand to this size; beyond it, it is reported as undecodable.
-MAX_PAYLOAD_BYTES = 256 << 20
+# A compressed payload is expanded this much at a time, however large it grows.
+PIECE_BYTES = 16 << 20
 
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?\s*([\w.:-]+)""", re.IGNORECASE)
-_CHARSET_SEARCH_BYTES = 1024
+_META_CHARSET = re.compile(rb"<meta\s[^<>]*?" + _CHARSET.pattern, re.IGNORECASE)
+_LINE_ENDS = re.compile(rb"[\r\n]*")
+_GZIP_MARK = 0x1F8B
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+_READ_AS = {"ascii": "cp1252", "iso8859-1": "cp1252", "utf-16": "utf-16-le", "utf-32": "utf-32-le", "punycode": "utf-8"}
 
 
 class Malformed(ValueError):
@@ -65,25 +69,26 @@ def format_record(headers: Iterable[tuple[str, str | None]], block: bytes) -> by
     return "\r\n".join(lines).encode() + SEPARATOR + block
 
 
-def assemble_records(parts: Iterable[bytes]) -> Iterator[bytes]:
-    """The records of a file that was split at every ``SEPARATOR``, those within blocks included.
+def assemble_records(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """The records of a file that comes in pieces, cut anywhere.
 
-    Whatever lies between records is passed on as if it were one, to be reported as malformed.
+    Whatever lies between records, and a last one that is cut short, is passed on to be reported as malformed.
     """
-    unread, needed = bytearray(), 0
-    for part in parts:
-        unread += part + SEPARATOR
-        while needed <= len(unread):
-            if needed:
-                yield bytes(unread[: needed - len(SEPARATOR)])
-            unread, needed = unread[needed:].lstrip(b"\r\n"), 0
-            if not unread:
+    unread = bytearray()
+    for piece in pieces:
+        unread += piece
+        while True:
+            del unread[: _LINE_ENDS.match(unread).end()]
+            if (end := unread.find(SEPARATOR)) < 0:
                 break
-            needed = unread.index(SEPARATOR) + len(SEPARATOR)
-            length = _block_length(Message.parse(unread[:needed]))
-            needed += 0 if length is None else length + len(SEPARATOR)
+            if (length := _block_length(Message.parse(unread[:end]))) is not None:
+                end += len(SEPARATOR) + length
+            if end > len(unread):
+                break
+            yield bytes(unread[:end])
+            del unread[:end]
     if unread:
-        yield bytes(unread[: -len(SEPARATOR)])
+        yield bytes(unread)
 
 
 def digest(content: bytes) -> str:
@@ -99,23 +104,19 @@ def matches_digest(content: bytes, labelled: str | None) -> bool | None:
     return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def decode_payload(response: Message, max_bytes: int = MAX_PAYLOAD_BYTES) -> str:
-    """The text of an HTTP response: joined from its chunks, decompressed, and decoded from its character set."""
+def decode_payload(response: Message, problems: list[str], piece_bytes: int = PIECE_BYTES) -> Iterator[str]:
+    """The text of an HTTP response in pieces: joined from its chunks, decompressed, and decoded.
+
+    Of a damaged payload this gives all that can be read, and adds what is wrong to ``problems``.
+    """
     fields, payload = response.fields(), response.body
     if "chunked" in fields.get("transfer-encoding", "").lower() and _CHUNK_SIZE.match(payload):
-        payload = b"".join(_chunks(payload))
+        payload = b"".join(_chunks(payload, problems))
     coding = fields.get("content-encoding", "").lower()
-    if coding in ("gzip", "x-gzip", "deflate"):
-        payload = _inflated(payload, max_bytes)
-    elif coding not in ("", "identity"):
+    if coding not in ("", "identity", "gzip", "x-gzip", "deflate"):
         raise Malformed(f"unsupported content encoding {coding}")
-    try:
-        charset = _charset(fields.get("content-type", ""), payload)
-        text = payload.decode(charset, "replace")
-        # Other character sets can spell lone surrogates, which UTF-8 cannot hold.
-        return text if charset == "utf-8" else text.encode(errors="replace").decode()
-    except (LookupError, UnicodeError):
-        return payload.decode(errors="replace")
+    pieces = [payload] if coding in ("", "identity") else _inflated(payload, piece_bytes, problems)
+    return _as_text(_regrouped(pieces, piece_bytes), fields.get("content-type", ""), problems)
 
 
 def _block_length(record: Message) -> int | None:
@@ -123,24 +124,65 @@ def _block_length(record: Message) -> int | None:
     return int(length) if record.first_line.startswith("WARC/") and re.fullmatch("[0-9]{1,18}", length) else None
 
 
-def _chunks(payload: bytes) -> Iterator[bytes]:
+def _chunks(payload: bytes, problems: list[str]) -> Iterator[bytes]:
+    """After a bad chunk header, the rest is taken as it stands."""
     at = 0
-    while (header := _CHUNK_SIZE.match(payload, at)) and (size := int(header[1], 16)):
+    while header := _CHUNK_SIZE.match(payload, at):
+        if not (size := int(header[1], 16)):
+            return
         at = header.end() + size
         yield payload[header.end() : at]
-
-
-def _inflated(payload: bytes, max_bytes: int) -> bytes:
-    """Servers send "deflate" both with and without the zlib wrapper, so both are tried."""
-    for wrapping in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+    rest = payload[at:].strip(b"\r\n")
+    problems.append("a chunk has a bad header" if rest else "the final chunk is missing")
+    yield rest
+
+
+def _inflated(payload: bytes, piece_bytes: int, problems: list[str]) -> Iterator[bytes]:
+    """All members of a gzip stream, or a "deflate" one, which servers send both with and without the zlib wrapper."""
+    mark = int.from_bytes(payload[:2], "big")
+    is_wrapped = mark == _GZIP_MARK or (mark % 31 == 0 and mark >> 8 & 15 == zlib.DEFLATED)
+    while payload:
+        stream = zlib.decompressobj(zlib.MAX_WBITS | 32 if is_wrapped else -zlib.MAX_WBITS)
+        while not stream.eof:
+            try:
+                piece = stream.decompress(payload, piece_bytes)
+            except zlib.error:
+                problems.append("the compressed payload is corrupt")
+                return
+            if not piece and not stream.eof:
+                problems.append("the compressed payload is cut short")
+                return
+            payload = stream.unconsumed_tail
+            yield piece
+        payload = stream.unused_data.lstrip(b"\0\r\n")
+
+
+def _regrouped(pieces: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Join small pieces until they have ``size`` bytes."""
+    held = bytearray()
+    for piece in pieces:
+        if len(held) >= size and piece:
+            yield bytes(held)
+            held.clear()
+        held += piece
+    yield bytes(held)
+
+
+def _as_text(pieces: Iterator[bytes], content_type: str, problems: list[str]) -> Iterator[str]:
+    first = next(pieces)
+    charset = _charset(content_type, first)
+    decoder = codecs.getincrementaldecoder(charset)()
+    for piece, following in pairwise(chain([first], pieces, [None])):
+        state = decoder.getstate()
         try:
-            inflated = zlib.decompressobj(wrapping).decompress(payload, max_bytes + 1)
-        except zlib.error:
-            continue
-        if len(inflated) > max_bytes:
-            raise Malformed(f"the payload expands to more than {max_bytes} bytes")
-        return inflated
-    raise Malformed("the payload cannot be decompressed")
+            text = decoder.decode(piece, following is None)
+        except UnicodeError:
+            problems.append(f"bytes that are not {charset} were replaced")
+            decoder.setstate(state)
+            decoder.errors = "replace"
+            text = decoder.decode(piece, following is None)
+        # Other character sets can spell lone surrogates, which UTF-8 cannot hold.
+        yield text if charset == "utf-8" else text.encode(errors="replace").decode()
 
 
 def _charset(content_type: str, payload: bytes) -> str:
@@ -148,6 +190,10 @@ def _charset(content_type: str, payload: bytes) -> str:
     for mark, charset in _BYTE_ORDER_MARKS.items():
         if payload.startswith(mark):
             return charset
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, _CHARSET_SEARCH_BYTES)
-    charset = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
-    return "cp1252" if charset in ("ascii", "iso8859-1") else charset
+    declared = _CHARSET.search(content_type.encode()) or _META_CHARSET.search(payload)
+    try:
+        charset = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+        b"\xff".decode(charset, "replace")
+    except (LookupError, UnicodeError):
+        return "utf-8"
+    return _READ_AS.get(charset, charset)

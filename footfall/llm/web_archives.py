@@ -1,25 +1,27 @@
 """Read web archives, derive metadata and plain-text records from their responses, and write those as archives.
 
-All three steps work on tables with one WARC record per row, and none needs a shuffle.
+All three steps work on tables with one WARC record per row. Only very large plain files need a shuffle.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import warc
-from footfall.llm.batches import CHUNK_BYTES, map_chunks
+from footfall.llm.batches import map_rows
 from footfall.llm.frames import on_all_cores
-from footfall.llm.markup import BLOCK_TAGS, attributes_of, plain, tokens
+from footfall.llm.markup import BLOCK_TAGS, attributes_of, collapsed, decoded, plain, recut, tokens
+from footfall.runtime import spread
+
+WHOLE_FILE_BYTES = 64 << 20
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 # The attribute in which each element names another resource.
@@ -46,17 +48,26 @@ _DERIVATIVE_SCHEMA = ", ".join(
 )
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The ``file`` and the binary ``record`` of everything in the WARC files of a folder or a glob.
 
-    A file is read by one task. One that ends in ``.gz`` is streamed; a plain one is loaded whole, as
-    Spark would otherwise split it within a record.
+    Only its lengths tell where a record ends, so one task assembles each file. A file that ends in ``.gz`` is
+    streamed to it, and a plain one of up to ``whole_file_bytes`` is loaded whole. A larger one is read in
+    parts, which are put back in order on disk, so a file may have any size.
     """
-    streamed = spark.read.text(path, lineSep=warc.SEPARATOR.decode(), pathGlobFilter="*.gz", recursiveFileLookup=True)
-    whole = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where("_metadata.file_name not like '%.gz'")
-    parts = streamed.selectExpr("_metadata.file_path as file", "binary(value) as part")
-    parts = parts.union(whole.select("_metadata.file_path", "content"))
-    return parts.mapInArrow(_records, "file string, record binary")
+    file, is_packed = "_metadata.file_path as file", "_metadata.file_name like '%.gz'"
+    is_large = f"_metadata.file_size > {whole_file_bytes}"
+
+    def pieces_between(separator: bytes, files: str) -> DataFrame:
+        rows = spark.read.text(path, lineSep=separator.decode(), recursiveFileLookup=True).where(files)
+        place = "_metadata.file_block_start as part", "monotonically_increasing_id() as line"
+        return rows.selectExpr(file, f"concat(x'{separator.hex()}', binary(value)) as piece", *place)
+
+    whole = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(f"not ({is_packed} or {is_large})")
+    lines = spread(pieces_between(b"\n", f"{is_large} and not {is_packed}"), "file")
+    streams = pieces_between(warc.SEPARATOR, is_packed), lines.sortWithinPartitions("file", "part", "line")
+    scans = whole.selectExpr(file, "content"), *(pieces.select("file", "piece") for pieces in streams)
+    return reduce(DataFrame.union, (map_rows(scan, _records, "file string, record binary") for scan in scans))
 
 
 def write_archives(records: DataFrame, folder: str, compression: str = "gzip") -> None:
@@ -65,43 +76,35 @@ def write_archives(records: DataFrame, folder: str, compression: str = "gzip") -
     lines.write.text(folder, compression=compression, lineSep=warc.SEPARATOR.decode())
 
 
-def build_derivatives(records: DataFrame, max_payload_bytes: int = warc.MAX_PAYLOAD_BYTES) -> DataFrame:
+def build_derivatives(records: DataFrame, piece_bytes: int = warc.PIECE_BYTES) -> DataFrame:
     """For each response in the column ``record``, a ``metadata`` record and, if it is text, a ``conversion`` record.
 
     The metadata is JSON with all WARC and HTTP headers of the source in their order, its digests as
     declared and as verified, and the title, meta tags and links of a page. The conversion is all visible
     text, one block to a line. Both refer to the source by ``WARC-Refers-To``, and the metadata to the
-    conversion by ``WARC-Concurrent-To``. The columns are those of :class:`Derivative`.
+    conversion by ``WARC-Concurrent-To``. A payload that expands beyond ``piece_bytes`` is converted in segments
+    of about that size, the later ones as ``continuation`` records. The columns are those of :class:`Derivative`.
 
     Identifiers follow from the source, so a retried task, a rerun and a repeated row give the same records.
-    Null rows, other types of record and other columns give nothing. Whatever cannot be read, such as a payload
-    that expands beyond ``max_payload_bytes``, gets only a metadata record that names the ``problem``.
+    Null rows, other types of record and other columns give nothing. What cannot be read gets only a metadata
+    record that names the ``problem``. A damaged payload is converted as far as it can be read; its metadata and
+    its last segment name the problem, and that segment is marked ``WARC-Truncated``.
     """
     sources = on_all_cores(records.selectExpr("binary(record) as record"))
-    return map_chunks(sources, partial(_derive_batch, max_payload_bytes), _DERIVATIVE_SCHEMA, "record")
+    return map_rows(sources, partial(_derive_all, piece_bytes), _DERIVATIVE_SCHEMA)
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for file, contents in groupby(rows, itemgetter(0)):
-        held, size = [], 0
-        for record in warc.assemble_records(part for _, content in contents for part in content.split(warc.SEPARATOR)):
-            held.append(record)
-            size += len(record)
-            if size >= CHUNK_BYTES:
-                yield pa.record_batch({"file": [file] * len(held), "record": held})
-                held, size = [], 0
-        if held:
-            yield pa.record_batch({"file": [file] * len(held), "record": held})
+def _records(pieces: Iterator[tuple[str, bytes]]) -> Iterator[tuple[str, bytes]]:
+    for file, rows in groupby(pieces, itemgetter(0)):
+        yield from ((file, record) for record in warc.assemble_records(map(itemgetter(1), rows)))
 
 
-def _derive_batch(max_payload_bytes: int, batch: pa.RecordBatch) -> Sequence:
-    rows = [row for raw in batch["record"].drop_null().to_pylist() for row in _derive(raw, max_payload_bytes)]
-    return [[row[at] for row in rows] for at in range(len(Derivative._fields))]
+def _derive_all(piece_bytes: int, records: Iterator[tuple[bytes | None]]) -> Iterator[Derivative]:
+    return (row for (raw,) in records if raw is not None for row in _derive(raw, piece_bytes))
 
 
-def _derive(raw: bytes, max_payload_bytes: int) -> Iterator[Derivative]:
-    source, metadata, text = {}, {}, None
+def _derive(raw: bytes, piece_bytes: int) -> Iterator[Derivative]:
+    source, metadata, texts, problems = {}, {}, (), []
     try:
         record = warc.parse_record(raw)
         source = record.fields()
@@ -111,19 +114,44 @@ def _derive(raw: bytes, max_payload_bytes: int) -> Iterator[Derivative]:
         response = warc.Message.parse(record.body)
         metadata |= _describe_response(source, record.body, response)
         media_type = response.fields().get("content-type", "").partition(";")[0].strip().lower()
+        if media_type in (*_HTML_TYPES, "text/plain"):
+            texts = warc.decode_payload(response, problems, piece_bytes)
         if media_type in _HTML_TYPES:
-            text, metadata["page"] = _read_page(warc.decode_payload(response, max_payload_bytes))
-        elif media_type == "text/plain":
-            text = warc.decode_payload(response, max_payload_bytes)
+            metadata["page"] = {"title": None, "meta": [], "links": []}
+            texts = _read_page(texts, metadata["page"])
     except warc.Malformed as problem:
         unchecked = warc.Message.parse(raw)
         source, metadata = unchecked.fields(), metadata | {"warc_headers": unchecked.headers, "problem": str(problem)}
 
-    derived = partial(_derivative, source.get("warc-record-id") or warc.digest(raw), source, metadata)
-    conversion = None if text is None else derived("conversion", "text/plain; charset=utf-8", text)
-    yield derived("metadata", "application/json", json.dumps(metadata, ensure_ascii=False), conversion)
-    if conversion:
-        yield conversion
+    origin = source.get("warc-record-id") or warc.digest(raw)
+    derived, conversion_id, length = partial(_derivative, source, metadata), _record_id(origin, "conversion"), 0
+
+    def description(*headers: tuple[str, str]) -> Derivative:
+        content = json.dumps(metadata, ensure_ascii=False).encode()
+        headers = [*headers, ("Content-Type", "application/json")]
+        return derived("metadata", _record_id(origin, "metadata"), content, headers)
+
+    if not texts:
+        yield description()
+    for number, (block, following) in enumerate(pairwise(chain(map(str.encode, texts), [None])), start=1):
+        length, is_last = length + len(block), following is None
+        if is_last:
+            metadata |= {"problem": "; ".join(problems)} if problems else {}
+            yield description(("WARC-Concurrent-To", conversion_id))
+        headers = [
+            ("WARC-Segment-Number", (number > 1 or not is_last) and str(number)),
+            ("WARC-Truncated", is_last and problems and "unspecified"),
+        ]
+        if number == 1:
+            yield derived("conversion", conversion_id, block, [*headers, ("Content-Type", "text/plain; charset=utf-8")])
+        else:
+            headers.append(("WARC-Segment-Origin-ID", conversion_id))
+            headers.append(("WARC-Segment-Total-Length", is_last and str(length)))
+            yield derived("continuation", _record_id(origin, f"continuation{number}"), block, headers)
+
+
+def _record_id(origin: str, name: str) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{origin}#{name}').urn}>"
 
 
 def _describe_response(source: dict[str, str], block: bytes, response: warc.Message) -> dict:
@@ -141,15 +169,8 @@ def _describe_response(source: dict[str, str], block: bytes, response: warc.Mess
 
 
 def _derivative(
-    origin: str,
-    source: dict[str, str],
-    metadata: dict,
-    warc_type: str,
-    content_type: str,
-    content: str,
-    companion: Derivative | None = None,
+    source: dict[str, str], metadata: dict, warc_type: str, record_id: str, block: bytes, own_headers: Sequence[tuple]
 ) -> Derivative:
-    block, record_id = content.encode(), f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{origin}#{warc_type}').urn}>"
     refers_to, uri, date = map(source.get, ("warc-record-id", "warc-target-uri", "warc-date"))
     block_digest, payload_digest = warc.digest(block), metadata.get("payload_digest", source.get("warc-payload-digest"))
     headers = [
@@ -158,21 +179,33 @@ def _derivative(
         ("WARC-Date", date),
         ("WARC-Target-URI", uri),
         ("WARC-Refers-To", refers_to),
-        ("WARC-Concurrent-To", companion and companion.record_id),
         ("WARC-Block-Digest", block_digest),
         ("WARC-Source-Block-Digest", source.get("warc-block-digest")),
         ("WARC-Source-Payload-Digest", payload_digest),
         ("WARC-Source-Truncated", source.get("warc-truncated")),
-        ("Content-Type", content_type),
+        *own_headers,
     ]
     checks = payload_digest, metadata.get("digests_match"), metadata.get("problem")
     record = warc.format_record(headers, block)
     return Derivative(warc_type, record_id, refers_to, uri, date, block_digest, *checks, record)
 
 
-def _read_page(html: str) -> tuple[str, dict]:
-    """The visible text of a page, and its title, meta tags and links."""
-    blocks, page = [[]], {"title": None, "meta": [], "links": []}
+def _read_page(pieces: Iterable[str], page: dict) -> Iterator[str]:
+    """The visible text of each piece of a page. Its title, meta tags and links are noted in ``page``."""
+    gap, has_begun = "", False
+    for html in recut(pieces):
+        shown = []
+        for number, block in enumerate(_raw_blocks(html, page)):
+            text = decoded("".join(block))
+            gap = "\n" if number else gap or " " * text[:1].isspace()
+            if words := collapsed(text):
+                shown += gap * has_begun, words
+                gap, has_begun = " " * text[-1].isspace(), True
+        yield "".join(shown)
+
+
+def _raw_blocks(html: str, page: dict) -> list[list[str]]:
+    blocks = [[]]
     for tag, detail, text in tokens(html):
         if tag in _LINK_ATTRIBUTES and (url := attributes_of(detail).get(_LINK_ATTRIBUTES[tag])):
             page["links"].append({"tag": tag, "url": url})
@@ -186,4 +219,4 @@ def _read_page(html: str) -> tuple[str, dict]:
             page["title"] = plain(detail)
         if text:
             blocks[-1].append(text)
-    return "\n".join(filter(None, (plain("".join(block)) for block in blocks if block))), page
+    return blocks

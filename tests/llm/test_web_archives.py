@@ -3,14 +3,20 @@
 import base64
 import gzip
 import hashlib
+import io
 import json
+import random
 import zlib
+from html.parser import HTMLParser
+from http.client import HTTPResponse, parse_headers
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from footfall.llm import warc
+from footfall.llm.queries import derive_archives
 from footfall.llm.web_archives import build_derivatives, read_archives, write_archives
 from footfall.runtime import local_frame
 
@@ -36,9 +42,41 @@ def response(number, payload, *headers, kind="response"):
     return head.encode() + block
 
 
-def derive(spark, records, **options):
+def derive(spark, records, piece_bytes=warc.PIECE_BYTES):
     table = local_frame(spark, zip(records), "record binary").selectExpr("*", "1 as problem")
-    return build_derivatives(table, **options)
+    return build_derivatives(table, piece_bytes)
+
+
+def decode(payload, header):
+    problems = []
+    pieces = warc.decode_payload(warc.Message.parse(warc.parse_record(response(1, payload, header)).body), problems)
+    return "".join(pieces), problems
+
+
+def read_with_the_standard_library(record):
+    stream = io.BytesIO(record)
+    assert stream.readline().startswith(b"WARC/1.")
+    fields, block = parse_headers(stream), stream.read()
+    assert (int(fields["Content-Length"]), fields["WARC-Block-Digest"]) == (len(block), sha1(block))
+    return fields, block
+
+
+class VisibleText(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.lines, self.in_script = [""], False
+
+    def handle_starttag(self, tag, attributes):
+        self.handle_endtag(tag)
+        self.in_script = tag == "script"
+
+    def handle_endtag(self, tag):
+        self.lines += [""] * (tag in ("p", "div"))
+        self.lines[-1] += " " * (tag == "br")
+        self.in_script = False
+
+    def handle_data(self, data):
+        self.lines[-1] += "" if self.in_script else data
 
 
 def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
@@ -68,6 +106,8 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
     [
         (b"2\r\n\xe2\x82\r\n3;x=y\r\n\xac\xc3\xa9\r\n0\r\n\r\n", "Transfer-Encoding: chunked"),
         (gzip.compress("€é".encode(), mtime=0), "Content-Encoding: gzip"),
+        (gzip.compress(b"\xe2", mtime=0) + gzip.compress(b"\x82\xac\xc3\xa9", mtime=0), "Content-Encoding: gzip"),
+        (zlib.compress("€é".encode()), "Content-Encoding: deflate"),
         (zlib.compress("€é".encode())[2:-4], "Content-Encoding: deflate"),
         (b"\x80\xe9", "Content-Type: text/html; charset=ISO-8859-1"),
         ("€é".encode("utf-16"), "Content-Type: text/html; charset=utf-8"),
@@ -75,15 +115,70 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
     ],
 )
 def test_payloads_are_decoded(payload, header):
-    assert warc.decode_payload(warc.Message.parse(warc.parse_record(response(1, payload, header)).body)) == "€é"
+    assert decode(payload, header) == ("€é", [])
+
+
+NUMBERS = " ".join(map(str, range(9_000)))
+
+
+@pytest.mark.parametrize(
+    "payload, header, start, problem",
+    [
+        (gzip.compress(NUMBERS.encode())[:9_000], "Content-Encoding: gzip", NUMBERS[:9_000], "cut short"),
+        (gzip.compress(b"whole") + b"junk", "Content-Encoding: gzip", "whole", "corrupt"),
+        (b"2\r\nab\r\nzz\r\ncd\r\n0\r\n\r\n", "Transfer-Encoding: chunked", "abzz\r\ncd", "bad header"),
+        (b"2\r\nab\r\n5\r\ncd", "Transfer-Encoding: chunked", "abcd", "final chunk"),
+        (b"caf\xe9 \xe2\x82", "Content-Type: text/html", "caf\ufffd \ufffd", "not utf-8"),
+    ],
+    ids=["cut", "junk", "bad chunk", "unfinished", "undeclared"],
+)
+def test_a_damaged_payload_gives_its_text_and_its_problem(payload, header, start, problem):
+    text, (found,) = decode(payload, header)
+    assert text.startswith(start) and problem in found
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 300, 10**6])
+def test_any_segments_add_up_to_what_the_standard_library_reads(spark, piece_bytes):
+    draw = random.Random(1)
+    parts = ["<p>", "</div>", "<b>", "<br>", '<a href="a>b">', "&amp;", "&#x20AC;", "&nbsp;", " ", "\n", "é€", "word"]
+    parts += ["<!-- <p>no -->", '<script data-x="a<b">1<2</script>']
+    pages = ["".join(draw.choices(parts, k=80)) for _ in range(30)]
+    headers = "Content-Type: text/html", "Content-Encoding: gzip", "Transfer-Encoding: chunked"
+    sources = []
+    for number, page in enumerate(pages):
+        members = gzip.compress(page.encode()[:number]), gzip.compress(page.encode()[number:])
+        chunks = (b"%x\r\n%b\r\n" % (len(member), member) for member in (*members, b""))
+        sources.append(response(number, b"".join(chunks), *headers))
+    derived = derive(spark, sources, piece_bytes).collect()
+    found = [read_with_the_standard_library(row.record.encode()) for row in derived]
+
+    for source in sources:
+        fields, block = read_with_the_standard_library(source)
+        reply, reader = HTTPResponse(SimpleNamespace(makefile=lambda mode: io.BytesIO(block))), VisibleText()
+        reply.begin()
+        reader.feed(gzip.decompress(reply.read()).decode())
+        reader.close()
+        wanted = "\n".join(filter(None, (" ".join(line.split()) for line in reader.lines))).encode()
+        own = [record for record in found if record[0]["WARC-Refers-To"] == fields["WARC-Record-ID"]]
+        (first, text), *later = [record for record in own if record[0]["WARC-Type"] != "metadata"]
+        assert b"".join([text, *(block for _, block in later)]) == wanted and len(own) == len(later) + 2
+        for number, (segment, _) in enumerate(later, start=2):
+            assert (segment["WARC-Type"], segment["WARC-Segment-Number"]) == ("continuation", str(number))
+            assert segment["WARC-Segment-Origin-ID"] == first["WARC-Record-ID"]
+            assert segment["WARC-Segment-Total-Length"] == (str(len(wanted)) if number > len(later) else None)
+
+
+def test_a_character_set_may_be_declared_late():
+    head = f"<head><style>{' ' * 50_000}</style><meta charset=windows-1252>café"
+    assert decode(head.encode("cp1252"), "Content-Type: text/html") == (head, [])
 
 
 def test_odd_records(spark):
-    bomb = response(7, gzip.compress(b"a" * 2000), "Content-Type: text/plain", "Content-Encoding: gzip")
+    bomb = response(7, gzip.compress(b"a" * 2500)[:-4], "Content-Type: text/plain", "Content-Encoding: gzip")
     records = [None, b"", b"\xff junk", response(1, b"x", kind="request")]
     records += [response(2, b"\x89", "Content-Type: image/png")]
     records += [response(3, b"whole")[:-1], response(4, b"old").replace(b"\nold", b"\nnew"), *[response(5, b"")] * 2]
-    rows = derive(spark, [*records, response(6, b"<p>word" * 300_000), bomb], max_payload_bytes=1000).collect()
+    rows = derive(spark, [*records, response(6, b"<p>word" * 300_000), bomb], piece_bytes=1000).collect()
     rows.sort(key=lambda row: row.refers_to or "")
     assert [(row.refers_to, row.source_digests_match, row.problem) for row in rows if row.warc_type == "metadata"] == [
         (None, None, "not a WARC record"),
@@ -94,19 +189,21 @@ def test_odd_records(spark):
         ("<urn:test:5>", True, None),
         ("<urn:test:5>", True, None),
         ("<urn:test:6>", True, None),
-        ("<urn:test:7>", True, "the payload expands to more than 1000 bytes"),
+        ("<urn:test:7>", True, "the compressed payload is cut short"),
     ]
-    conversions = [row for row in rows if row.warc_type == "conversion"]
-    assert [len(warc.parse_record(row.record.encode()).body) for row in conversions] == [3, 0, 0, 1_499_999]
+    conversions = [row for row in rows if row.warc_type != "metadata"]
+    sizes = [len(warc.parse_record(row.record.encode()).body) for row in conversions]
+    assert sizes == [3, 0, 0, 1_499_999, 1000, 1000, 500]
+    assert ["WARC-Truncated" in row.record for row in conversions] == [False] * 6 + [True]
     assert conversions[1] == conversions[2]
     assert derive(spark, []).collect() == []
 
 
-@given(st.lists(st.lists(st.sampled_from(BLOCK_PARTS)).map(b"".join)))
-def test_records_are_reassembled_whatever_their_blocks_hold(blocks):
+@given(st.lists(st.lists(st.sampled_from(BLOCK_PARTS)).map(b"".join)), st.integers(1, 99))
+def test_records_are_reassembled_whatever_their_blocks_hold(blocks, size):
     records = [warc.format_record([], block) for block in blocks]
     content = b"".join(record + warc.SEPARATOR for record in records)
-    assert list(warc.assemble_records(content.split(warc.SEPARATOR))) == records
+    assert list(warc.assemble_records(content[at : at + size] for at in range(0, len(content), size))) == records
 
 
 def test_round_trip_through_files(spark, tmp_path, configure):
@@ -115,10 +212,10 @@ def test_round_trip_through_files(spark, tmp_path, configure):
     (crawl := tmp_path / "crawl").mkdir()
     (crawl / "a.warc.gz").write_bytes(b"".join(gzip.compress(record + b"\r\n\r\n") for record in sources[:20]))
     (crawl / "b.warc").write_bytes(b"".join(record + b"\r\n\r\n" for record in sources[20:]))
-    records = read_archives(spark, str(crawl))
-    assert sorted(row.record for row in records.collect()) == sorted(sources)
+    for records in (read_archives(spark, str(crawl)), read_archives(spark, str(crawl), whole_file_bytes=100)):
+        assert sorted(row.record for row in records.collect()) == sorted(sources)
 
-    derived = build_derivatives(records)
+    derived = derive_archives(spark, str(crawl))
     write_archives(derived, str(tmp_path / "derived"))
     written = read_archives(spark, str(tmp_path / "derived")).collect()
     assert len(written) == 80
