@@ -68,6 +68,13 @@ def running(values: Sql, combine: str) -> Sql:
     )
 
 
+def count_below(ordered: Sql, value: Sql) -> Sql:
+    """How many items of a sorted array are less than ``value``, by binary search."""
+    strides = f"transform(sequence(int(log2(size({ordered}) + 1)), 0), power -> shiftleft(1, power))"
+    step = f"if(get({ordered}, below + stride - 1) < {value}, below + stride, below)"
+    return f"aggregate({strides}, 0, (below, stride) -> {step})"
+
+
 def covered_length(spans: Sql) -> Sql:
     """How many positions lie in at least one of ``spans``, which are structs of ``start`` and exclusive ``stop``."""
     gain = "greatest(0, span.stop - greatest(span.start, seen.reach))"

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from operator import getitem
 from typing import Any, NamedTuple
 
 from footfall.functions.literals import Sql, array_of, is_in, literal
 from footfall.llm.expressions import let
+from footfall.llm.json_text import ODD_NUMBER, with_plain_numbers
 
 Schema = Mapping[str, Any]
 
@@ -93,9 +95,9 @@ def _checks(schema: Schema, scope: _Scope) -> Iterator[Sql]:
         types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         yield problem_if(f"not ({' or '.join(_IS_TYPE[name] for name in types)})", f"{path}: type")
     if "enum" in schema:
-        yield problem_if(f"to_json(node) not in ({', '.join(map(_canonical, schema['enum']))})", f"{path}: enum")
+        yield problem_if(f"not {_is_among(schema['enum'])}", f"{path}: enum")
     if "const" in schema:
-        yield problem_if(f"to_json(node) != {_canonical(schema['const'])}", f"{path}: const")
+        yield problem_if(f"not {_is_among([schema['const']])}", f"{path}: const")
     for keyword, (applies_to, broken) in _LIMITS.items():
         if keyword in schema:
             condition = f"{_IS_TYPE[applies_to]} and {broken.format(literal(schema[keyword]))}"
@@ -155,8 +157,17 @@ def _target(reference: str, scope: _Scope) -> Schema:
         raise ValueError(f"unresolved schema reference at {scope.path}: {reference}") from None
 
 
+def _is_among(values: Sequence[Any]) -> Sql:
+    """Whether the node equals one of ``values``. A number that was written with an exponent is compared by value."""
+    numbers = [float(value) for value in values if type(value) in (int, float)]
+    by_value = f"if(kind = 'DOUBLE', {is_in(_NUMBER, numbers)}, false)"
+    return f"(to_json(node) in ({', '.join(map(_canonical, values))}) or {by_value})"
+
+
 def _canonical(value: Any) -> Sql:
-    return f"to_json(parse_json({literal(json.dumps(value))}))"
+    text = json.dumps(value)
+    spelled = f"{with_plain_numbers(literal(text))}.text" if re.search(ODD_NUMBER, text) else literal(text)
+    return f"to_json(parse_json({spelled}))"
 
 
 def _joined(arrays: Iterable[Sql]) -> Sql:

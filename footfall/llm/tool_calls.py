@@ -15,20 +15,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from footfall.functions.literals import Sql, literal, named
-from footfall.llm.expressions import let
+from footfall.functions.literals import Sql, literal, named, struct_of
+from footfall.llm.expressions import count_below, let
 from footfall.llm.frames import on_all_cores
 from footfall.llm.json_schema import Schema, problem_if, violations
+from footfall.llm.json_text import ODD_NUMBER, array_items, with_plain_numbers
+from footfall.operators.joins import lookup_side, narrow_rows
 from footfall.operators.relational import derive, summarize
 from footfall.runtime import materialize
 
 ORDER = ("conv_id", "turn", "message", "step")
+# The uses of an id are counted within runs of this many turns, and then across the runs.
+TURNS_PER_RUN = 1_024
 
 _COLUMNS = ("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
 # A hash skips null values, so their places are hashed too.
 _CONTENT_HASH = f"xxhash64({', '.join(f'{name} is null, {name}' for name in _COLUMNS)})"
 _IS_RESULT = "role <=> 'tool'"
 _CALL_LIST = "try_cast(try_parse_json(tool_calls) as array<variant>)"
+_SORT_STATE = "struct<ready: array<int>, waiting: array<int>, done: array<int>>"
 _IS_REFERENCE = "kind = 'OBJECT<`$ref`: STRING>'"
 # In canonical JSON a reference has one spelling, and within a string its quotation marks would be escaped.
 _REFERENCE = r'\{"\$ref":("(?:[^"\\]++|\\.)*+")\}'
@@ -41,31 +46,58 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     those it refers to and each followed by its result, wherever that was logged. Besides ``ORDER``, a row
     has its ``kind``, its ``call_id``, its ``json`` with sorted keys and no spacing, and its ``problems``:
 
-    - of a message: ``malformed_calls``;
-    - of a call: ``missing_id``, ``duplicate_id``, ``unanswered``, ``cyclic_reference`` (also for a call
-      that waits on a cycle; these go last), ``unknown_reference``, ``unknown_tool``,
-      ``malformed_arguments``, and what its arguments break of the schema;
+    - of a message: ``malformed_calls`` if they are no array; its JSON then has them as text;
+    - of a call: ``missing_id``, ``duplicate_id`` within its turn, ``unanswered``, ``cyclic_reference`` (also
+      for a call that waits on a cycle; these go last), ``unknown_reference``, ``unknown_tool``,
+      ``malformed_arguments`` or ``inexact_number``, both of which stay as text, and what its arguments
+      break of the schema. One bad call leaves the others of its message whole;
     - of a result: ``early_result`` if it was logged before its call; ``orphan_result`` and
       ``duplicate_result``, which stay in the turn where they were logged.
 
     Repeated rows count once, and other columns are ignored. Different messages of one turn are ordered
-    by ``message``, a hash of their content. Of calls or results that share an id, the first in that order is
-    linked. Null turns come first, null ``conv_id`` values form one conversation, and a null role or text
-    is null in the JSON. ``messages`` is scanned four times and never copied, so it should be a stored table.
+    by ``message``, a hash of their content. A later turn may use an id again: a result belongs to the latest
+    turn, up to its own, that made such a call, or else to the first. Of several calls or results for that
+    turn, the first is linked. Null turns come first, null ``conv_id`` values form one conversation, and a null
+    role or text is null in the JSON. ``messages`` is scanned several times, so it should be a stored table.
     """
     messages = derive(messages.select(*_COLUMNS), message=_CONTENT_HASH)
     spoken, results = messages.where(f"not {_IS_RESULT}"), messages.where(_IS_RESULT)
     calls = materialize(_checked_calls(on_all_cores(spoken), tools))
+    numbered_calls, results = _with_uses(calls, results)
 
-    # One row per identifier on either side, so the hash table is small and a reused id multiplies nothing.
-    asked = _by_link(calls, "id", asked="min(struct(turn, message, step, name))")
+    # One row per use of an identifier on either side, so the hash table is small and repeats multiply nothing.
+    asked = _by_link(numbered_calls, "id", asked="min(struct(turn, message, step, name))")
     answered = _by_link(results, "tool_call_id", answered="min(struct(turn, message))")
     links = materialize(asked.join(answered.hint("shuffle_hash"), "link", "left")).hint("shuffle_hash")
     return _message_rows(spoken).unionByName(_call_rows(calls, links)).unionByName(_result_rows(results, links))
 
 
-def _link(call_id: Sql) -> Sql:
-    return f"struct(conv_id, {call_id} as call_id)"
+def _link(call_id: Sql, use: Sql = "use") -> Sql:
+    return f"struct(conv_id, {call_id} as call_id, {use} as use)"
+
+
+def _with_uses(calls: DataFrame, results: DataFrame) -> list[DataFrame]:
+    """Give calls and results the ``use`` of their id that they belong to, counted from 0."""
+    sides = [
+        derive(rows, mention=f"struct({_link(call_id, '0L')} as link, turn)")
+        for rows, call_id in ((calls, "id"), (results, "tool_call_id"))
+    ]
+    asked, answered = (rows.select("mention.*").where("link.call_id is not null") for rows in sides)
+    reused = summarize(asked, ["link"], is_reused="min(struct(turn)) < max(struct(turn))").where("is_reused")
+    if (reused := materialize(reused.select("link"))).isEmpty():
+        return [derive(rows, use="0L") for rows in (calls, results)]
+
+    mentions = derive(asked, asks="1").union(derive(answered, asks="0"))
+    turns = summarize(mentions, ["link", "turn"], asks="max(asks)")
+    turns = turns.join(lookup_side(reused, narrow_rows(reused)), "link", "left_semi")
+    turns = materialize(derive(turns, run=f"struct(turn div {TURNS_PER_RUN})"))
+    runs = summarize(turns, ["link", "run"], asks="sum(asks)")
+    runs = runs.selectExpr("link", "run", "sum(asks) over (partition by link order by run) - asks as before")
+    use = "before + sum(asks) over (partition by link, run order by turn) - 1 as use"
+    uses = turns.join(runs, ["link", "run"]).selectExpr("struct(link, turn) as mention", use)
+    uses = materialize(uses.where("use > 0"))
+    uses = lookup_side(uses, narrow_rows(uses))
+    return [derive(rows.join(uses, "mention", "left"), use="nvl(use, 0)") for rows in sides]
 
 
 def _by_link(rows: DataFrame, call_id: str, **first: Sql) -> DataFrame:
@@ -78,69 +110,123 @@ def _checked_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFram
         f"when name = {literal(name)} then {violations('arguments', schema, _IS_REFERENCE)}"
         for name, schema in tools.items()
     )
-    faults = f"case when arguments is null then array('malformed_arguments') {by_tool} else array('unknown_tool') end"
+    faults = (
+        problem_if("placed.is_cyclic", "cyclic_reference"),
+        problem_if("not is_exact", "inexact_number"),
+        f"case when arguments is null then array('malformed_arguments') {by_tool} else array('unknown_tool') end",
+    )
     return (
-        messages.selectExpr("*", f"explode(array(transform({_CALL_LIST}, raw -> {_parsed_call('raw')}))) as calls")
+        messages.selectExpr("*", f"explode(array(transform({_listed_calls()}, item -> {_parsed_call()}))) as calls")
         .where("size(calls) > 0")
         .selectExpr("conv_id", "turn", "message", f"posexplode({_in_dependency_order('calls')}) as (rank, placed)")
         .selectExpr("*", "placed.one.*")
         .selectExpr(
             *("conv_id", "turn", "message", "2 * rank + 1 as step", "id", "name", "placed.earlier"),
-            "to_json(arguments) as arguments",
-            f"concat({problem_if('placed.depth is null', 'cyclic_reference')}, {faults}) as faults",
+            "to_json(coalesce(arguments, cast(unread as variant))) as arguments",
+            f"concat({', '.join(faults)}) as faults",
         )
     )
 
 
-def _parsed_call(raw: Sql) -> Sql:
+def _listed_calls() -> Sql:
+    """Each call's ``value`` and whether that ``is_exact``; and its ``text``, if the list had to be taken apart."""
+    apart = let(
+        struct_of(value="try_parse_json(spelled.text)", text="written", is_exact="spelled.is_exact"),
+        spelled=with_plain_numbers("written"),
+    )
+    whole = f"transform({_CALL_LIST}, value -> {struct_of(value='value', text='string(null)', is_exact='true')})"
+    return (
+        f"if(tool_calls is null, null, coalesce(if(tool_calls rlike {literal(ODD_NUMBER)}, null, {whole}),"
+        f" transform({array_items('tool_calls')}, written -> {apart})))"
+    )
+
+
+def _parsed_call() -> Sql:
+    """The parts of an ``item`` of :func:`_listed_calls`. Where that has no value, a lenient reader looks for them."""
+
     def part(name: str, of_type: str) -> Sql:
-        places = (f"try_variant_get({raw}, '{path}', '{of_type}')" for path in (f"$.{name}", f"$.function.{name}"))
-        return f"coalesce({', '.join(places)})"
+        paths = f"'$.{name}'", f"'$.function.{name}'"
+        strict = (f"try_variant_get(item.value, {path}, '{of_type}')" for path in paths)
+        lenient = (f"cast(get_json_object(refused, {path}) as {of_type})" for path in paths)
+        return f"coalesce({', '.join([*strict, *lenient])})"
 
     quoted = f"regexp_extract_all(coalesce(to_json(parsed), ''), {literal(_REFERENCE)}, 1)"
     return let(
-        f"named_struct('id', try_variant_get({raw}, '$.id', 'string'), 'name', {part('name', 'string')},"
-        f" 'arguments', parsed, 'needs', array_distinct(transform({quoted}, one -> string(parse_json(one)))))",
+        struct_of(
+            id=part("id", "string"),
+            name=part("name", "string"),
+            arguments="parsed",
+            unread="if(parsed is null, coalesce(written, refused), null)",
+            is_exact="item.is_exact and spelled.is_exact",
+            needs=f"array_distinct(transform({quoted}, one -> string(parse_json(one))))",
+        ),
+        refused="if(item.value is null, item.text, null)",
         given=f"coalesce({part('arguments', 'variant')}, parse_json('{{}}'))",
-        parsed="if(schema_of_variant(given) = 'STRING', try_parse_json(string(given)), given)",
+        written="if(schema_of_variant(given) = 'STRING', string(given), null)",
+        spelled=with_plain_numbers("written"),
+        parsed="if(refused is null, if(written is null, given, try_parse_json(spelled.text)), null)",
     )
 
 
 def _in_dependency_order(calls: Sql) -> Sql:
     """Sort one message's calls topologically: by the longest chain of references that leads to each, then as given.
 
-    Each round gives a depth to the calls whose references all have one. Calls on or behind a cycle get none.
+    References are numbered so that those of one call are consecutive. Each round follows only the references to
+    the calls that have just become ready, and a call is ready once its whole run has arrived. Calls on or
+    behind a cycle never are.
     """
-    deepest = "coalesce(array_max(transform(before, i -> state.depths[i])), -1)"
-    deeper = f"transform(inputs, before -> if(forall(before, i -> state.depths[i] is not null), {deepest} + 1, null))"
-    step = let("named_struct('depths', deeper, 'settled', deeper <=> state.depths)", deeper=deeper)
-    start = f"named_struct('depths', array_repeat(int(null), size({calls})), 'settled', false)"
-    earlier = "filter(one.needs, id -> array_position(ids, id) = 0)"
-    placed = f"named_struct('one', one, 'depth', depths[i], 'earlier', {earlier})"
-    by_depth = f"(a, b) -> coalesce(a.depth, size({calls})) - coalesce(b.depth, size({calls}))"
+    source = let("if(get(ids, at) = id, by_id[at].number, null)", at=count_below("ids", "id"))
+    reference = struct_of(source="source", target="target", run="if(i = 0, size(inputs), 0)")
+    of_call = let(f"transform(inputs, (source, i) -> {reference})", inputs="array_compact(found)")
+    arriving = let(
+        "transform(array_repeat(first, beyond - first), (at, i) -> leaving[at + i].number)",
+        first=count_below("starts", "ready"),
+        beyond=count_below("starts", "ready + 1"),
+    )
+    last = "number + refs[number].run - 1"
+    step = let(
+        struct_of(
+            ready="transform(complete, number -> refs[number].target)",
+            waiting=f"array_except(arrived, flatten(transform(complete, number -> sequence(number, {last}))))",
+            done="concat(state.done, state.ready)",
+        ),
+        arrived=f"sort_array(concat(state.waiting, flatten(transform(state.ready, ready -> {arriving}))))",
+        complete=f"filter(arrived, (number, i) -> refs[number].run > 0 and get(arrived, i - number + {last}) = {last})",
+    )
+    start = f"cast(struct(array_except(everyone, refs.target), array(), array()) as {_SORT_STATE})"
+    earlier = f"filter({calls}[number].needs, (id, i) -> sources[number][i] is null)"
+    placed = struct_of(one=f"{calls}[number]", is_cyclic="rank >= size(done)", earlier=earlier)
     return let(
-        f"array_sort(transform({calls}, (one, i) -> {placed}), {by_depth})",
-        ids=f"transform({calls}, one -> one.id)",
-        inputs=f"transform({calls}, one -> array_remove(transform(one.needs, id -> array_position(ids, id) - 1), -1L))",
-        depths=f"aggregate(ids, {start}, (state, unused) -> if(state.settled, state, {step})).depths",
+        f"transform(array_union(done, everyone), (number, rank) -> {placed})",
+        everyone=f"transform({calls}, (one, number) -> number)",
+        by_id=f"sort_array(transform(filter(everyone, i -> {calls}[i].id is not null),"
+        f" i -> {struct_of(id=f'{calls}[i].id', number='i')}))",
+        ids="by_id.id",
+        sources=f"transform({calls}, one -> transform(one.needs, id -> {source}))",
+        refs=f"flatten(transform(sources, (found, target) -> {of_call}))",
+        leaving=f"sort_array(transform(refs, (one, i) -> {struct_of(source='one.source', number='i')}))",
+        starts="leaving.source",
+        done=f"aggregate(everyone, {start}, (state, unused) -> if(size(state.ready) = 0, state, {step})).done",
     )
 
 
 def _message_rows(messages: DataFrame) -> DataFrame:
-    is_malformed = f"trim(tool_calls) not in ('', 'null') and {_CALL_LIST} is null"
+    is_malformed = f"trim(tool_calls) not in ('', 'null') and {_listed_calls()} is null"
+    messages = derive(messages, step="0", unread=f"if({is_malformed}, tool_calls, null)")
+    spoken = {"role": "role", "content": "text"}
     return _rows(
-        derive(messages, step="0", is_malformed=is_malformed).select(*ORDER, "role", "text", "is_malformed").distinct(),
+        messages.select(*ORDER, "role", "text", "unread").distinct(),
         kind="'message'",
         call_id="string(null)",
-        json=_canonical(role="role", content="text"),
-        problems=problem_if("is_malformed", "malformed_calls"),
+        json=f"if(unread is null, {_canonical(**spoken)}, {_canonical(**spoken, tool_calls='unread')})",
+        problems=problem_if("unread is not null", "malformed_calls"),
     )
 
 
 def _call_rows(calls: DataFrame, links: DataFrame) -> DataFrame:
     """Calls meet their links by place, which no two share, so their arguments are shuffled once and evenly."""
     calls = derive(calls, place=f"struct({', '.join(ORDER)})")
-    references = derive(calls.selectExpr("conv_id", "place", "explode(earlier) as id"), link=_link("id"))
+    references = derive(calls.selectExpr("conv_id", "place", "explode(earlier) as id"), link=_link("id", "0L"))
     dangling = references.join(links, "link", "left").where("not coalesce(asked.turn < place.turn, false)")
     dangling = dangling.selectExpr("place", "true as dangles").distinct()
     linked = links.selectExpr(
@@ -168,7 +254,7 @@ def _result_rows(results: DataFrame, links: DataFrame) -> DataFrame:
         problem_if("asked is not null and not is_linked", "duplicate_result"),
         problem_if("is_linked and answered.turn < asked.turn", "early_result"),
     )
-    results = results.select("conv_id", "turn", "message", "text", "tool_call_id").distinct()
+    results = results.select("conv_id", "turn", "message", "text", "tool_call_id", "use").distinct()
     results = derive(results, link=_link("tool_call_id")).join(links, "link", "left")
     moved = derive(
         derive(results, is_linked="struct(turn, message) <=> answered"),

@@ -3,11 +3,11 @@
 import graphlib
 import json
 import random
-from collections import Counter
 
 import pytest
 
 from footfall.llm.json_schema import violations
+from footfall.llm.queries import chat_transcripts
 from footfall.llm.tool_calls import ORDER, link_tool_calls
 from footfall.runtime import local_frame
 
@@ -57,7 +57,7 @@ def test_every_problem_is_named(spark):
         ([ask(0, 1, call("a"))], ["unanswered"]),
         ([answer(1, 1, "a"), answer(1, 2, None)], ["orphan_result"] * 2),
         ([*answered(2, call("a")), answer(2, 3, "a")], ["duplicate_result"]),
-        ([*answered(3, call("a")), ask(3, 5, call("a"))], ["duplicate_id"]),
+        ([*answered(3, call("a"), call("a")), ask(3, 5, call("a"))], ["duplicate_id", "unanswered"]),
         ([ask(4, 1, call("a")), answer(4, 0, "a")], ["early_result"]),
         ([ask(5, 1, call(None))], ["missing_id"]),
         (answered(6, call("a", "other")), ["unknown_tool"]),
@@ -96,17 +96,74 @@ def test_calls_are_ordered_like_a_topological_sort(spark):
         assert [(row.call_id, "cyclic_reference" in row.problems) for row in calls] == wanted
 
 
-def test_an_id_that_a_whole_conversation_reuses_is_linked_once(spark):
-    messages = [row for turn in range(0, 2000, 2) for row in (ask(1, turn, call("a")), answer(1, turn + 1, "a"))]
+def test_an_id_that_a_whole_conversation_reuses_is_linked_every_time(spark):
+    turns = range(1, 2000, 2)
+    messages = [row for turn in turns for row in (ask(1, turn, call("a")), answer(1, turn + 1, "a", str(turn)))]
     found = transcript(spark, messages * 2)
-    assert [(row.turn, row.kind) for row in found[:3]] == [(0, "message"), (0, "call"), (0, "result")]
-    assert Counter((row.kind, *row.problems) for row in found) == {
-        ("message",): 1000,
-        ("call",): 1,
-        ("result",): 1,
-        ("call", "duplicate_id"): 999,
-        ("result", "duplicate_result"): 999,
+    assert [(row.kind, row.problems) for row in found] == [("message", []), ("call", []), ("result", [])] * 1000
+    assert [(row.turn, json.loads(row.json)["content"]) for row in found[2::3]] == [(turn, str(turn)) for turn in turns]
+
+
+def link_in_python(messages):
+    """One conversation with a message per turn, in order: each row's JSON and problems."""
+    rows, calls = [], {}
+    for _, turn, role, text, listed, _ in messages:
+        if role != "tool":
+            rows.append([(turn, 0), {"role": role, "content": text}, []])
+            for at, one in enumerate(json.loads(listed)):
+                problem = "duplicate_id" if turn in calls.setdefault(one["id"], {}) else "unanswered"
+                rows.append([(turn, 2 * at + 1), {"role": "tool_call", **one}, [problem]])
+                calls[one["id"]].setdefault(turn, rows[-1])
+    for _, turn, _, text, _, call_id in (message for message in messages if message[2] == "tool"):
+        result, uses = {"role": "tool", "id": call_id, "name": None, "content": text}, calls.get(call_id)
+        if not uses:
+            rows.append([(turn, 0), result, ["orphan_result"]])
+            continue
+        (asked, step), one, problems = uses[max((use for use in uses if use <= turn), default=min(uses))]
+        result["name"] = one["name"]
+        if problems:
+            problems.clear()
+            rows.append([(asked, step + 1), result, ["early_result"] * (turn < asked)])
+        else:
+            rows.append([(turn, 0), result, ["duplicate_result"]])
+    return [(json.dumps(row, sort_keys=True, separators=",:"), problems) for _, row, problems in sorted(rows)]
+
+
+def test_random_logs_give_the_transcripts_of_a_plain_linker(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("footfall.llm.tool_calls.TURNS_PER_RUN", 4)
+    draw = random.Random(2)
+
+    def message(conv_id, turn):
+        calls = [call(draw.choice("abc"), draw.choice(list(TOOLS)), n=turn) for _ in range(draw.randrange(4))]
+        result = answer(conv_id, turn, draw.choice("abcd"), str(turn))
+        return ask(conv_id, turn, *calls) if draw.random() < 0.35 else result
+
+    logs = [[message(conv_id, turn) for turn in sorted(draw.sample(range(-9, 60), conv_id))] for conv_id in range(50)]
+    local_frame(spark, sum(logs, []), SCHEMA).write.parquet(str(tmp_path / "chat_log.parquet"))
+    (tmp_path / "tools.json").write_text(json.dumps(TOOLS))
+    found = chat_transcripts(spark, str(tmp_path)).orderBy(*ORDER).select("json", "problems").collect()
+    assert found == [row for log in logs for row in link_in_python(log)]
+
+
+def test_a_bad_call_spoils_no_other_and_no_number_changes_unnoticed(spark):
+    long, long_chain = "1234567890" * 4 + "12", [call(str(at), x={"$ref": str(at + 1)}) for at in range(12_000)]
+    cases = {
+        '{"a": 1, "a": "],"}': ('{"a":1,"a":"],"}', ["malformed_arguments"]),
+        '{"n": 1e2, "m": [1.50E+10, 0e0, -25e-9, 1e300]}': ({"n": 100, "m": [15 * 10**9, 0, -25e-9, 1e300]}, []),
+        '{"n": [1e-7], "m": "3e4"}': ({"n": [1e-7], "m": "3e4"}, []),
+        '{"n": 1e3}': ({"n": 1000}, ["$.n: enum"]),
+        '{"m": 1e400}': ({"m": "1e400"}, ["inexact_number"]),
+        f'{{"m": [{long}, {long[:38]}]}}': ({"m": [long, int(long[:38])]}, ["inexact_number"]),
     }
+    given = [*cases, *(json.dumps(arguments.replace(" ", "")) for arguments in cases)]
+    listed = ", ".join(f'{{"id": "{at}", "name": "any", "arguments": {text}}}' for at, text in enumerate(given))
+    messages = [(1, 1, "assistant", None, f"[{listed}]", None), (2, 1, "assistant", None, "[{", None)]
+    log = local_frame(spark, [*messages, ask(3, 1, *long_chain)], SCHEMA)
+    found = link_tool_calls(log, {"any": {"properties": {"n": {"enum": [100, [1e-7]]}}}}).orderBy(*ORDER).collect()
+    calls = [(row.call_id, json.loads(row.json)["arguments"], row.problems[1:]) for row in found[1 : len(given) + 1]]
+    assert calls == [(str(at), *wanted) for at, wanted in enumerate([*cases.values()] * 2)]
+    assert json.loads(found[len(given) + 1].json)["tool_calls"] == "[{"
+    assert [row.call_id for row in found[-12_000:]] == [one["id"] for one in reversed(long_chain)]
 
 
 def test_messages_that_differ_only_in_where_the_null_is_both_stay(spark):
