@@ -9,7 +9,8 @@ from typing import NamedTuple
 from footfall.llm.markup import BLOCK_TAGS, attributes_of, plain, tokens
 
 # How a block relates to the one before it: in the same parent, in the same grandparent, or further apart.
-SIBLING, COUSIN, APART = range(3)
+# Where only one of the two lies aside from the article, that counts instead.
+RELATIONS = SIBLING, COUSIN, APART, STEPS_ASIDE, STEPS_BACK = range(5)
 
 # Tags, roles and words of class names and ids that suggest a part of a page. The model learns what each part is worth.
 _ZONE_WORDS = {
@@ -26,6 +27,15 @@ _ZONE_WORDS = {
 _ZONES = {word: (rank, zone) for rank, (zone, words) in enumerate(_ZONE_WORDS.items()) for word in words.split()}
 # Zone words that keep their meaning at the end of a longer word, as in "pagefooter".
 _ZONE_ENDING = re.compile(r"(?:banner|comments?|content|footer|header|menu|nav|sidebar)\Z")
+# Words for the layout or the owner of a part. Beside any other word, as in "side-effects", a zone word may mislead.
+_LAYOUT_WORDS = frozenset(
+    "amp app area bar block blog body box button buttons col column container global inner item left link links list"
+    " outer page panel posts primary reader right secondary section site slot text thread top unit user wrap"
+    " wrapper".split()
+)
+# Inline elements whose content is shown only by browsers that lack them.
+_FALLBACK_TAGS = ("audio", "canvas", "object", "video")
+_INLINE_PARTS = frozenset(("ins", "span", *_FALLBACK_TAGS))
 # The zones that wrappers around a whole page are often named after, and the tags that are never such wrappers.
 _WRAPPER_ZONES = ("form", "header", "menu", "sidebar")
 _LANDMARK_TAGS = ("aside", "header", "nav")
@@ -43,24 +53,42 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Element:
-    """A block-level element, or another that stands for a part of the page. The rest only contribute text."""
+    """A block-level element, or an inset: an inline one that stands for a part of the page, such as an advert."""
 
-    __slots__ = ("tag", "parent", "depth", "names", "zone", "prose", "has_headline", "context", "core_depth", "fork")
+    __slots__ = (
+        *("tag", "parent", "depth", "host", "held", "names", "zone", "hint", "is_contested"),
+        *("prose", "has_headline", "context", "core_depth", "fork"),
+    )
 
-    def __init__(self, tag: str, raw_attributes: str = "", parent: Element | None = None):
+    def __init__(self, tag: str, raw_attributes: str = "", parent: Element | None = None, held: tuple | None = None):
         self.tag, self.parent, self.depth = tag, parent or self, parent.depth + 1 if parent else 0
-        self.names, self.zone = _describe(tag, raw_attributes)
+        # An inset holds the text that it interrupts, and its host is the nearest element that is no inset.
+        self.held, self.host = held, parent.host if held else self
+        self.names, self.zone, self.hint, self.is_contested = _describe(tag, raw_attributes)
         self.prose, self.has_headline, self.core_depth, self.fork = 0.0, False, None, None
-        self.context = _Context(frozenset(), "page", "page", False)
+        self.context = _Context(frozenset(), "page", "page", False, None)
 
 
 class _Context(NamedTuple):
-    """What an element inherits: its ancestors' tags, its two nearest zones, and whether one lies off the article."""
+    """What an element inherits: its ancestors' tags, two nearest zones and nearest hint, and if it lies aside."""
 
     tags: frozenset[str]
     zone: str
     outer_zone: str
     is_aside: bool
+    hint: str | None
+
+
+class _Description(NamedTuple):
+    """What an element's tag and names say: its ``zone``, and a ``hint`` of another that they suggest less surely.
+
+    A zone is contested if the tag or another name calls the element content.
+    """
+
+    names: tuple[str, ...]
+    zone: str | None
+    hint: str | None = None
+    is_contested: bool = False
 
 
 class Block(NamedTuple):
@@ -71,45 +99,81 @@ class Block(NamedTuple):
     element: Element
 
 
+class _Tree:
+    """A page as far as it has been read. ``pending`` is the text of the open block, ``linked`` how much is in links."""
+
+    def __init__(self):
+        self.current = Element("")
+        self.elements, self.blocks, self._open_tags = [self.current], [], defaultdict(int)
+        self.pending, self.linked = [], 0
+
+    def start(self, tag: str, attributes: str, is_inset: bool) -> None:
+        held = (self.pending, self.linked) if is_inset else None
+        if not is_inset:
+            while self.current.host.tag in _IMPLIED_ENDS.get(tag, ("p",)):
+                self._leave()
+            self._end_block()
+        if tag != "hr":
+            self.current, self.pending, self.linked = Element(tag, attributes, self.current, held), [], 0
+            self.elements.append(self.current)
+            self._open_tags[tag] += 1
+
+    def end(self, tag: str, is_inset: bool) -> None:
+        still_open = self._open_tags[tag]
+        while 0 < still_open == self._open_tags[tag]:
+            self._leave()
+        if not is_inset:
+            self._end_block()
+
+    def finish(self) -> None:
+        while self.current.depth:
+            self._leave()
+        self._end_block()
+
+    def _leave(self) -> None:
+        self._end_block()
+        self.pending, self.linked = self.current.held or ([], 0)
+        self._open_tags[self.current.tag] -= 1
+        self.current = self.current.parent
+
+    def _end_block(self) -> None:
+        if self.pending and (shown := plain(raw := "".join(self.pending))):
+            self.blocks.append(Block(shown, min(self.linked / len(raw.strip()), 1), self.current))
+        self.pending, self.linked = [], 0
+
+
 def leaf_blocks(html: str) -> list[Block]:
-    """The blocks that have text, in page order. Missing end tags are implied, and stray ones ignored."""
-    root = current = Element("")
-    elements, blocks, open_tags, open_inline = [], [], defaultdict(int), defaultdict(list)
-    pending, linked, in_link = [], 0, False
-    for tag, attributes, text in (*tokens(html), ("/html", "", "")):
+    """The blocks that have text, in the order in which they end. Missing end tags are implied, stray ones ignored.
+
+    An inset is a block of its own, and the text on either side of it stays one block.
+    """
+    tree, open_inline, in_link = _Tree(), defaultdict(list), False
+    for tag, attributes, text in tokens(html):
         name = tag.lstrip("/")
-        is_boundary = name in BLOCK_TAGS
-        if name in ("ins", "span") or "-" in name:
-            if tag == name:
-                is_boundary = not pending and current.tag != "p" and _is_page_part(name, attributes)
-                open_inline[name].append(is_boundary)
-            elif open_inline[name]:
-                is_boundary = open_inline[name].pop()
-        if is_boundary:
-            if pending and (shown := plain(raw := "".join(pending))):
-                blocks.append(Block(shown, min(linked / len(raw.strip()), 1), current))
-            pending, linked = [], 0
-            if tag == name:
-                while current.tag in _IMPLIED_ENDS.get(name, ("p",)):
-                    open_tags[current.tag] -= 1
-                    current = current.parent
-                if name != "hr":
-                    elements.append(current := Element(name, attributes, current))
-                    open_tags[name] += 1
-            else:
-                in_link, still_open = False, open_tags[name]
-                while 0 < still_open == open_tags[name]:
-                    open_tags[current.tag] -= 1
-                    current = current.parent
+        is_block, is_inset = name in BLOCK_TAGS, False
+        if name in _INLINE_PARTS or "-" in name:
+            if tag == name and not attributes.endswith("/"):
+                zone = _describe(name, attributes).zone
+                is_inset = zone in ("advert", "hidden")
+                is_block = zone and "-" in name and not tree.pending and tree.current.tag != "p"
+                open_inline[name].append((is_block, is_inset))
+            elif tag != name and open_inline[name]:
+                is_block, is_inset = open_inline[name].pop()
+        if (is_block or is_inset) and tag == name:
+            tree.start(name, attributes, is_inset)
+        elif is_block or is_inset:
+            tree.end(name, is_inset)
+            in_link &= is_inset
         elif name == "a":
             in_link = tag == name
-        elif name == "br" and pending:
-            pending.append(" ")
-        if text and (pending or not text.isspace()):
-            pending.append(text)
-            linked += in_link * len(text)
-    _survey([root, *elements], blocks)
-    return blocks
+        elif name == "br" and tree.pending:
+            tree.pending.append(" ")
+        if text and (tree.pending or not text.isspace()):
+            tree.pending.append(text)
+            tree.linked += in_link * len(text)
+    tree.finish()
+    _survey(tree.elements, tree.blocks)
+    return tree.blocks
 
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
@@ -133,6 +197,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 f"zone={context.zone}",
                 f"zones={context.outer_zone}/{context.zone}",
                 f"aside={context.is_aside}",
+                f"hint={context.hint}/{place}",
                 f"core={place}/{element.core_depth}",
                 f"core={place}/{tag}",
                 f"core={place}/{context.zone}",
@@ -157,29 +222,34 @@ def block_relations(blocks: list[Block]) -> list[int]:
     for _, _, element in blocks:
         one, other = previous.parent, element.parent
         is_near = one.parent is other.parent or one.parent is other or one is other.parent
-        relations.append(SIBLING if one is other else COUSIN if is_near else APART)
+        if element.context.is_aside != previous.context.is_aside:
+            relations.append(STEPS_ASIDE if element.context.is_aside else STEPS_BACK)
+        else:
+            relations.append(SIBLING if one is other else COUSIN if is_near else APART)
         previous = element
     return relations
 
 
-def _is_page_part(tag: str, raw_attributes: str) -> bool:
-    """Whether an inline element is hidden or an advert, or a custom element is named after any zone."""
-    zone = _describe(tag, raw_attributes)[1]
-    return not raw_attributes.endswith("/") and (zone is not None if "-" in tag else zone in ("advert", "hidden"))
+def _describe(tag: str, raw_attributes: str) -> _Description:
+    """Weigh the tag and each name separately. A name is plain if all its words are about zones or layout.
 
-
-def _describe(tag: str, raw_attributes: str) -> tuple[tuple[str, ...], str | None]:
-    """The words that name an element, as features, and the zone that they or its tag suggest."""
-    words = tag.split("-") if "-" in tag else []
-    if raw_attributes:
-        attributes = attributes_of(raw_attributes)
-        if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
-            return (), "hidden"
-        naming = " ".join(attributes.get(key, "") for key in ("class", "id", "itemprop", "role"))
-        words += [word.lower() for word in _NAME_WORD.findall(naming)]
+    Other names are heeded only if nothing plain is said, and ids not even then: those often repeat a heading.
+    """
+    attributes = attributes_of(raw_attributes) if raw_attributes else {}
+    if tag in _FALLBACK_TAGS or "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
+        return _Description((), "hidden")
+    names = [(key, name) for key in ("class", "id", "itemprop", "role") for name in attributes.get(key, "").split()]
+    features, sure, likely, doubtful = {}, [_ZONES[tag]] if tag in _ZONES else [], [], []
+    for key, name in names + [("tag", tag)] * ("-" in tag):
+        words = (word.lower() for word in _NAME_WORD.findall(name))
         words = [ending[0] if (ending := _ZONE_ENDING.search(word)) else word for word in words]
-    zones = [_ZONES[word] for word in (tag, *words) if word in _ZONES]
-    return tuple(f"name={word}" for word in dict.fromkeys(words)), min(zones)[1] if zones else None
+        is_plain = all(word in _ZONES or word in _LAYOUT_WORDS for word in words)
+        zones = [_ZONES[word] for word in words if word in _ZONES]
+        (sure if is_plain or "comment" in name.lower() else doubtful if key == "id" else likely).extend(zones)
+        features |= {f"name={word}": None for word in words if is_plain or word not in _ZONES}
+    heeded, passed_over = (sure, likely + doubtful) if sure else (likely, doubtful)
+    zone, hint = (min(zones)[1] if zones else None for zones in (heeded, passed_over))
+    return _Description(tuple(features), zone, hint, zone != "content" and _ZONES["content"] in sure)
 
 
 def _survey(elements: list[Element], blocks: list[Block]) -> None:
@@ -194,11 +264,13 @@ def _survey(elements: list[Element], blocks: list[Block]) -> None:
             element.has_headline, element = True, element.parent
     _unname_wrappers(elements, blocks)
     for element in elements[1:]:
-        tags, zone, outer_zone, is_aside = element.parent.context
+        tags, zone, outer_zone, is_aside, hint = element.parent.context
+        if element.is_contested and element.has_headline:
+            element.names, element.zone, element.hint = (), "content", element.zone
         if element.zone and element.zone != zone:
             zone, outer_zone = element.zone, zone
         is_aside |= element.zone not in (None, "content") and not element.has_headline and element.tag != "body"
-        element.context = _Context(tags | {f"in={element.tag}"}, zone, outer_zone, is_aside)
+        element.context = _Context(tags | {f"in={element.tag}"}, zone, outer_zone, is_aside, element.hint or hint)
     for text, link_share, element in blocks:
         prose = len(text) * (1 - link_share) * (0.01 if element.context.is_aside else 1)
         element.parent.prose += prose

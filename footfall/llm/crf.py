@@ -6,15 +6,17 @@ depends on how their steps are related.
 
 from __future__ import annotations
 
+import json
 from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 
-_MAX_ITERATIONS = 200
+MAX_ITERATIONS = 1_000
+
 _TOLERANCE = 1e-5
 _REMEMBERED_STEPS = 10
 
@@ -32,10 +34,21 @@ class Examples(NamedTuple):
 
 @dataclass(frozen=True)
 class ChainModel:
-    """``transitions[relation][earlier label][later label]``, and the weights of the features by name."""
+    """``transitions[relation][earlier label][later label]``, and the weights of the features by name.
+
+    ``converged`` is false if training ran out of iterations.
+    """
 
     weights: Mapping[str, float]
     transitions: Sequence[Sequence[Sequence[float]]]
+    converged: bool = True
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> ChainModel:
+        return cls(**json.loads(text))
 
     def decode(self, features: Iterable[Iterable[str]], relations: Iterable[int]) -> list[bool]:
         """The likeliest labels of one chain, by the Viterbi algorithm. Unknown features count for nothing."""
@@ -52,16 +65,18 @@ class ChainModel:
         return labels[::-1]
 
 
-def fit_chains(examples: Examples, relation_count: int, penalty: float) -> ChainModel:
+def fit_chains(
+    examples: Examples, relation_count: int, penalty: float, max_iterations: int = MAX_ITERATIONS
+) -> ChainModel:
     """Maximise the conditional likelihood of the labels, less ``penalty`` times half the squared weights."""
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         loss, gradient = negative_log_likelihood(examples, parameters)
         return loss + penalty * parameters @ parameters / 2, gradient + penalty * parameters
 
-    parameters = np.zeros(len(examples.names) + 4 * relation_count)
-    weights, transitions = np.split(_minimize(objective, parameters), [len(examples.names)])
-    return ChainModel(dict(zip(examples.names, weights.tolist())), transitions.reshape(-1, 2, 2).tolist())
+    parameters, converged = _minimize(objective, np.zeros(len(examples.names) + 4 * relation_count), max_iterations)
+    weights, transitions = np.split(parameters, [len(examples.names)])
+    return ChainModel(dict(zip(examples.names, weights.tolist())), transitions.reshape(-1, 2, 2).tolist(), converged)
 
 
 def negative_log_likelihood(examples: Examples, parameters: np.ndarray) -> tuple[float, np.ndarray]:
@@ -93,19 +108,21 @@ def negative_log_likelihood(examples: Examples, parameters: np.ndarray) -> tuple
     return loss, np.append(np.bincount(features, excess[feature_steps], len(names)), transition_gradient)
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, for a strictly convex objective."""
+def _minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_iterations: int
+) -> tuple[np.ndarray, bool]:
+    """Limited-memory BFGS with backtracking, for a strictly convex objective. Also says whether it converged."""
     value, gradient = objective(point)
     history = deque(maxlen=_REMEMBERED_STEPS)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         step = -_scale_by_curvature(gradient, history)
         while (trial := objective(point + step))[0] > value + 1e-4 * gradient @ step:
             step /= 2
         history.append((step, trial[1] - gradient))
         point, gain, (value, gradient) = point + step, value - trial[0], trial
         if gain <= _TOLERANCE * value:
-            break
-    return point
+            return point, True
+    return point, False
 
 
 def _scale_by_curvature(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:

@@ -6,33 +6,43 @@ in one pass, without a shuffle.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import add_columns, map_chunks, numbers
-from footfall.llm.blocks import APART, block_features, block_relations, leaf_blocks
-from footfall.llm.crf import ChainModel, Examples, fit_chains
+from footfall.llm.blocks import RELATIONS, block_features, block_relations, leaf_blocks
+from footfall.llm.crf import MAX_ITERATIONS, ChainModel, Examples, fit_chains
 from footfall.llm.frames import bounded_sample, on_all_cores
 from footfall.runtime import spread
+from footfall.sources.files import Folder
+
+log = logging.getLogger(__name__)
 
 TRAINING_PAGES = 1_500
 TRAINING_BLOCKS = 100_000
 PENALTY = 1.0
+MODEL_FILE = "extractor.json"
 
 
 def train_extractor(
-    labelled: DataFrame, max_pages: int = TRAINING_PAGES, max_blocks: int = TRAINING_BLOCKS, penalty: float = PENALTY
+    labelled: DataFrame,
+    max_pages: int = TRAINING_PAGES,
+    max_blocks: int = TRAINING_BLOCKS,
+    penalty: float = PENALTY,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> ChainModel:
     """Learn from pages with their ``html`` and their main ``text``, one block to a line.
 
     At most ``max_pages`` distinct pages are parsed, on the executors, and the features of at most
-    ``max_blocks`` of their blocks are fitted. Rows where either column is null are ignored.
+    ``max_blocks`` of their blocks are fitted. Rows where either column is null are ignored. If the fit does not
+    converge within ``max_iterations``, that is logged and recorded in the model.
     """
     sample = spread(bounded_sample(labelled.select("html", "text").dropna(), max_pages))
     sample = sample.selectExpr("xxhash64(html, text) as page", "make_valid_utf8(html) as html", "text")
@@ -48,7 +58,19 @@ def train_extractor(
         features=features.indices.to_numpy().astype(np.int64),
         names=features.dictionary.to_pylist(),
     )
-    return fit_chains(examples, APART + 1, penalty)
+    model = fit_chains(examples, len(RELATIONS), penalty, max_iterations)
+    if not model.converged:
+        log.warning("the extractor did not converge in %d iterations", max_iterations)
+    return model
+
+
+def save_extractor(spark: SparkSession, model: ChainModel, folder: str) -> None:
+    """Write a model into a folder that does not hold one yet."""
+    Folder(spark, folder).publish(MODEL_FILE, model.to_json())
+
+
+def load_extractor(spark: SparkSession, folder: str) -> ChainModel:
+    return ChainModel.from_json(Folder(spark, folder).read_text(MODEL_FILE))
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
@@ -75,7 +97,9 @@ def _label_blocks(batch: pa.RecordBatch) -> Sequence:
     pages, steps, labels, relations, features = columns = [], [], [], [], []
     for row in batch.to_pylist():
         blocks, lines = leaf_blocks(row["html"]), [" ".join(line.split()) for line in row["text"].split("\n")]
-        matches = SequenceMatcher(None, [block.text for block in blocks], lines).get_matching_blocks()
+        unlinked = {block.text for block in blocks if block.link_share < 1}
+        texts = [None if block.link_share == 1 and block.text in unlinked else block.text for block in blocks]
+        matches = SequenceMatcher(None, texts, lines).get_matching_blocks()
         main = {first + at for first, _, size in matches for at in range(size)}
         pages += [row["page"]] * len(blocks)
         steps += range(len(blocks))

@@ -8,10 +8,13 @@ import pytest
 
 from footfall.llm.blocks import block_features, leaf_blocks
 from footfall.llm.crf import ChainModel, Examples, negative_log_likelihood
-from footfall.llm.main_text import extract_main_text, train_extractor
+from footfall.llm.main_text import extract_main_text, load_extractor, save_extractor, train_extractor
+from footfall.llm.queries import page_articles
 from footfall.runtime import local_frame
 from tests.llm.support import prose, text
 
+INTERRUPTIONS = ('<div class="ad">{}</div>', '<span class="ad">{}</span>', "</p><audio>{}</audio>")
+
 
 def page(seed):
     """A page with semantic tags or with bare divisions, and its main text."""
@@ -25,7 +28,7 @@ def page(seed):
 
     lines = [phrase(6), *(phrase(draw.choice([6, 60])) for _ in range(draw.randint(2, 8)))]
     article = f"<h1>{lines[0]}</h1>" + "".join(
-        f"<p>{line}" + draw.choice(["", "</p>", f'<div class="ad">{phrase(20)}</div>']) for line in lines[1:]
+        f"<p>{line}" + draw.choice(["", "</p>", "</p>", *INTERRUPTIONS]).format(phrase(20)) for line in lines[1:]
     )
     menu = "".join(f'<li><a href="/">{line}</a>' for line in (phrase(3), phrase(3), lines[0]))
     comments = "".join(f"<div><p>{phrase(30)}</p></div>" for _ in range(draw.randint(0, 3)))
@@ -46,8 +49,10 @@ def model(spark):
         ('<script>var t="</p>x";</script><style>p{}</style>a<!-- <p>b -->c', ["ac"]),
         ("<div>a<p>b</p>c</div></div>d", ["a", "b", "c", "d"]),
         ('<p title="x > y">1 < 2<svg/> 3<svg><text>4</text></svg>', ["1 < 2 3"]),
-        ('<div> <span class="ad">a <span>b</span> c</span>d <span class="ad">e</span>', ["a b c", "d e"]),
-        ("<site-footer>a</site-footer><user-name>b</user-name> c<p><x-ad>d</x-ad> e", ["a", "b c", "d e"]),
+        ('<div> <span class="ad">a <span>b</span> c</span>d <span class="ad">e</span>', ["a b c", "e", "d"]),
+        ('<p>a <span class="ad">b</span> c<video>d<p>e<audio><b>f</b></audio>', ["b", "d", "a c", "f", "e"]),
+        ('<script data-x="a<b">var z=1;</script foo>a<scripted>b<style media=">">c</STYLE\n>d', ["abd"]),
+        ("<site-footer>a</site-footer><user-name>b</user-name> c<p><x-ad>d</x-ad> e", ["a", "b c", "d", "e"]),
         ("<!DOCTYPE html><p> </p>a<script>b", ["a"]),
         ("a &#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", ["a � A"]),
     ],
@@ -72,7 +77,8 @@ def test_zones(html, zones):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<div>x", "<a ", '<a b="', "<!--", "<", "</p>", "<script ", "<div id=a", "<p x= ", "<hr><x-ad></span>"]
+    "piece",
+    '<div>x|<a |<a b="|<!--|<|</p>|<script |<div id=a|<p x= |<hr><x-ad></span>|<video><p>'.split("|"),
 )
 def test_hostile_pages_are_read_in_linear_time(piece):
     blocks = leaf_blocks("<p>start" + piece * 50_000)
@@ -105,6 +111,29 @@ def test_held_out_accuracy(spark, model):
     assert extract_main_text(pages, model).where("text = wanted").count() >= 194
 
 
+def test_misleading_names_lose_nothing_and_parts_within_a_paragraph_go(spark, model):
+    title, first, second, extra = (text(prose(seed, size)) for seed, size in enumerate((5, 50, 40, 9)))
+    articles = [
+        '<article class="post tag-advertising"><h1>{0}</h1><p>{1}<p>{2}</article>',
+        '<article class="sponsored"><h1>{0}</h1><p>{1}<p>{2}</article>',
+        '<article><h1>{0}</h1><p>{1}<section id="side-effects"><p>{2}</section></article>',
+        '<article><h1>{0}</h1><p>{1} <span class="ad">{3}</span></p><video>{3}</video><p>{2}</article>',
+    ]
+    menu = '<nav><ul><li><a href="/">Home</a></ul></nav>'
+    pages = local_frame(spark, [(menu + one.format(title, first, second, extra),) for one in articles], "html string")
+    assert [row.text for row in extract_main_text(pages, model).collect()] == [f"{title}\n{first}\n{second}"] * 4
+
+
+def test_a_model_can_be_stored_and_says_whether_it_converged(spark, model, tmp_path, caplog):
+    save_extractor(spark, model, str(tmp_path))
+    assert load_extractor(spark, str(tmp_path)) == model and model.converged
+    labelled = local_frame(spark, map(page, range(9)), "html string, text string")
+    assert not train_extractor(labelled, max_iterations=2).converged and "did not converge" in caplog.text
+    labelled.write.parquet(str(tmp_path / "labelled_pages.parquet"))
+    labelled.selectExpr("1L as page_id", "text as url", "html").write.parquet(str(tmp_path / "pages.parquet"))
+    assert page_articles(spark, str(tmp_path)).where("text = url and n_chars = length(url)").count() == 9
+
+
 def test_odd_tables_and_a_very_long_page(spark, model):
     lines = ["Title", *(text(prose(seed, 30)) for seed in range(5_000))]
     long = "<article><h1>Title</h1><p>" + "<p>".join(lines[1:])
