@@ -3,12 +3,14 @@
 All languages share the pieces of one public vocabulary, and each has its own probabilities for them,
 learnt by expectation-maximisation. A text's likelihood is the sum over every way to spell it with pieces,
 by the forward algorithm. Pieces do not cross from one word into the next, so that sum is a product over
-words, and a word is scored once for all the texts of a chunk.
+words, and a word is scored once for all the texts of a chunk. A long word, such as a sentence of a script
+without spaces, is likewise a product over its stretches between the places that no piece crosses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,20 +21,22 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import add_columns, map_chunks, numbers
 from footfall.llm.frames import on_all_cores
-from footfall.llm.lattice import Lattice, Vocabulary
-from footfall.llm.words import cut_runs, hash_runs, split_words
+from footfall.llm.lattice import Lattice, LongLattice, Vocabulary
+from footfall.llm.words import hash_runs, run_starts, split_words
 from footfall.operators.relational import derive
 from footfall.runtime import scratch_tables, spread
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 2_000
-# The model travels to every task, at eight bytes per piece and language. More labels than this are refused.
-MAX_LANGUAGES = 1_000
+# The model travels to every task, at eight bytes per piece and language. Beyond this size, a warning says so.
+LARGE_MODEL_BYTES = 400 << 20
 ITERATIONS = 3
 # The share of each language's probability that is spread evenly over all pieces.
 SMOOTHING = 0.001
-# A word and the space before it are scored in units of at most this many bytes, whose likelihood cannot underflow.
-UNIT_BYTES = 32
+# The likelihood of a unit of at most this many bytes cannot underflow. Longer ones are summed in logarithms.
+SHORT_UNIT_BYTES = 32
 
 # Bytes of text and units in a lattice at a time, each times the number of languages.
 _CHUNK_CELLS = 16 << 20
@@ -49,10 +53,10 @@ class LanguageModel:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """For each lower-cased text (rows), its log-likelihood in each language (columns)."""
-        units = _Units(texts)
+        units = _Units(texts, self.vocabulary)
         scores = np.zeros((len(units.starts), len(self.languages)))
-        for block in units.blocks(_LATTICE_CELLS // len(self.languages)):
-            scores[block] = np.log(units.lattice(self.vocabulary, block).likelihoods(self.probabilities))
+        for block, lattice in units.lattices(_LATTICE_CELLS // len(self.languages) + 1):
+            scores[block] = lattice.log_likelihoods(self.probabilities)
         return np.column_stack([np.bincount(units.owners, one[units.occurrences], len(texts)) for one in scores.T])
 
 
@@ -61,7 +65,6 @@ def train_language_model(
     vocabulary: Vocabulary,
     texts_per_language: int = TEXTS_PER_LANGUAGE,
     iterations: int = ITERATIONS,
-    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Learn from at most ``texts_per_language`` distinct whole texts of each ``lang``, chosen by their hash.
 
@@ -71,9 +74,9 @@ def train_language_model(
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).selectExpr("string(lang) as lang", "text")
     # Copies are drawn or passed over together, so a language's sampling rate must follow its distinct texts.
     distinct_texts = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
-    sizes = dict(distinct_texts.orderBy("lang").limit(max_languages + 1).collect())
-    if len(sizes) > max_languages:
-        raise ValueError(f"more than {max_languages} languages; raise max_languages if that is intended")
+    sizes = dict(distinct_texts.orderBy("lang").collect())
+    if (size := 8 * len(vocabulary) * len(sizes)) > LARGE_MODEL_BYTES:
+        log.warning("a model of %d languages needs %.1f GB in every task", len(sizes), size / 1e9)
     model = LanguageModel(vocabulary, tuple(sizes), np.full((len(vocabulary), len(sizes)), 1 / len(vocabulary)))
     if not sizes:
         return model
@@ -88,7 +91,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its posterior probability.
 
     All languages are equally likely beforehand, and ties go to the first by name. A text that is null or
-    has no letter is ``und`` with a score of 0, as is every text if the model has learnt no language.
+    has no letter is ``und`` with a score of 0, as is every text if the model has learnt no language. Each row
+    is judged by itself, so repeated rows all stay and get the same result.
     """
 
     def predict(batch: pa.RecordBatch) -> Sequence:
@@ -136,10 +140,10 @@ def _improved(model: LanguageModel, sample: DataFrame) -> LanguageModel:
 def _expected_counts(model: LanguageModel, batch: pa.RecordBatch) -> Sequence:
     languages, found = numbers(batch, "language"), []
     for language in np.unique(languages):
-        units, counts = _Units(batch["text"].filter(languages == language)), np.zeros(len(model.vocabulary))
+        units = _Units(batch["text"].filter(languages == language), model.vocabulary)
         probabilities, frequencies = model.probabilities[:, language].copy(), np.bincount(units.occurrences)
-        for block in units.blocks(_LATTICE_CELLS):
-            counts += units.lattice(model.vocabulary, block).expected_counts(probabilities, frequencies[block])
+        lattices = units.lattices(_LATTICE_CELLS)
+        counts = sum(lattice.expected_counts(probabilities, frequencies[block]) for block, lattice in lattices)
         pieces = np.flatnonzero(counts)
         found.append((pieces, np.full(len(pieces), language), counts[pieces]))
     return [np.concatenate(column) for column in zip(*found)]
@@ -148,17 +152,25 @@ def _expected_counts(model: LanguageModel, batch: pa.RecordBatch) -> Sequence:
 class _Units:
     """The distinct units of some texts; and for every occurrence, which unit it is and which text owns it."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, vocabulary: Vocabulary):
         words = split_words(texts)
-        starts, stops, origins = cut_runs(words.starts - 1, words.stops, UNIT_BYTES)
+        starts, stops, self.owners = words.starts - 1, words.stops, words.owners()
+        is_long = stops - starts > SHORT_UNIT_BYTES
+        cuts = vocabulary.free_cuts(words.data, starts[is_long], stops[is_long])
+        if len(cuts):
+            cut_words = np.searchsorted(stops, cuts)
+            starts, stops = np.insert(starts, cut_words + 1, cuts), np.insert(stops, cut_words, cuts)
+            self.owners = np.insert(self.owners, cut_words, self.owners[cut_words])
         numbered = pa.array(hash_runs(words.data, starts, stops)).dictionary_encode()
-        self.occurrences, self.owners = numbered.indices.to_numpy(), words.owners()[origins]
+        self.occurrences, self._vocabulary = numbered.indices.to_numpy(), vocabulary
         examples = np.empty(len(numbered.dictionary), np.int64)
         examples[self.occurrences] = np.arange(len(starts))
         self.data, self.starts, self.stops = words.data, starts[examples], stops[examples]
 
-    def blocks(self, size: int) -> list[slice]:
-        return [slice(start, start + size) for start in range(0, len(self.starts), size)]
-
-    def lattice(self, vocabulary: Vocabulary, block: slice) -> Lattice:
-        return Lattice(vocabulary, self.data, self.starts[block], self.stops[block])
+    def lattices(self, size: int) -> Iterator[tuple[np.ndarray, Lattice | LongLattice]]:
+        """The units in blocks as large as ``size`` short ones, each with its lattice."""
+        lengths = np.maximum(self.stops - self.starts, SHORT_UNIT_BYTES)
+        for kind, is_of_kind in ((Lattice, lengths == SHORT_UNIT_BYTES), (LongLattice, lengths > SHORT_UNIT_BYTES)):
+            units = np.flatnonzero(is_of_kind)
+            for block in np.split(units, run_starts(np.cumsum(lengths[units]) // (size * SHORT_UNIT_BYTES)))[1:]:
+                yield block, kind(self._vocabulary, self.data, self.starts[block], self.stops[block])

@@ -1,13 +1,18 @@
-"""All ways to spell short byte strings with the pieces of a fixed vocabulary, and sums over those ways."""
+"""All ways to spell byte strings with the pieces of a fixed vocabulary, and sums over those ways."""
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 
+from footfall.llm.words import ranks_within, run_starts
+
+_POSITIONS_AT_ONCE = 1 << 19
+
 
 class Vocabulary:
     """Pieces of text as a trie of bytes. Every single byte is a piece, so any text can be spelled."""
@@ -43,6 +48,16 @@ class Vocabulary:
             goes_on = starts[rows] + length < stops[rows]
             rows, nodes = rows[goes_on], nodes[goes_on]
 
+    def free_cuts(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The places within ascending ranges that no piece crosses, and where every segmentation therefore cuts."""
+        positions = np.repeat(starts, stops - starts) + ranks_within(stops - starts)
+        ends, reach = np.repeat(stops, stops - starts), positions + 1
+        for first in range(0, len(positions), _POSITIONS_AT_ONCE):
+            part = slice(first, first + _POSITIONS_AT_ONCE)
+            for length, rows, _ in self.matches(data, positions[part], ends[part]):
+                reach[part][rows] = positions[part][rows] + length
+        return positions[(np.maximum.accumulate(reach) == positions + 1) & (positions + 1 < ends)] + 1
+
 
 class Lattice:
     """The segmentations of many ranges of bytes at once.
@@ -63,6 +78,9 @@ class Lattice:
         """Each range's probability, summed over its segmentations, under each column of piece probabilities."""
         return self._forward(probabilities)[self._ends]
 
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        return np.log(self.likelihoods(probabilities))
+
     def expected_counts(self, probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over segmentations, if the ranges occur ``weights`` times."""
         forward, backward, counts = self._forward(probabilities), np.zeros(self._shape), np.zeros(len(probabilities))
@@ -79,3 +97,40 @@ class Lattice:
         for start, stop, rows, pieces in self._edges:
             forward[stop][rows] += forward[start].take(rows, axis=0) * probabilities.take(pieces, axis=0)
         return forward
+
+
+class LongLattice:
+    """The same sums for ranges of any length. They are taken in logarithms, which is slower."""
+
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, stops: np.ndarray):
+        # A node is a place in a range, its end included, and an edge is a piece between two nodes.
+        nodes = stops - starts + 1
+        self._ranges, self._offsets = np.repeat(np.arange(len(starts)), nodes), ranks_within(nodes)
+        self._firsts, self._lasts = np.cumsum(nodes) - nodes, np.cumsum(nodes) - 1
+        found = vocabulary.matches(data, starts[self._ranges] + self._offsets, stops[self._ranges])
+        edges = [(origins, origins + length, pieces) for length, origins, pieces in found]
+        self._origins, self._targets, self._pieces = map(np.concatenate, zip(*edges))
+
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        return self._sums(np.log(probabilities), self._firsts, self._origins, self._targets, 1)[self._lasts]
+
+    def expected_counts(self, probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        logs, ranges = np.log(probabilities), self._ranges[self._origins]
+        forward = self._sums(logs, self._firsts, self._origins, self._targets, 1)
+        backward = self._sums(logs, self._lasts, self._targets, self._origins, -1)
+        shares = forward[self._origins] + logs[self._pieces] + backward[self._targets] - forward[self._lasts][ranges]
+        return np.bincount(self._pieces, weights[ranges] * np.exp(shares), len(probabilities))
+
+    def _sums(
+        self, logs: np.ndarray, seeds: np.ndarray, origins: np.ndarray, targets: np.ndarray, direction: int
+    ) -> np.ndarray:
+        """For each node, the sum over all paths to it from its seed. All ranges advance together, a byte at a time."""
+        sums = np.full((len(self._offsets), *logs.shape[1:]), -np.inf)
+        sums[seeds] = 0
+        order = np.lexsort((targets, direction * self._offsets[targets]))
+        origins, targets, pieces = origins[order], targets[order], self._pieces[order]
+        for start, stop in pairwise([*run_starts(self._offsets[targets]).tolist(), len(order)]):
+            reached, paths = targets[start:stop], sums[origins[start:stop]] + logs[pieces[start:stop]]
+            firsts = run_starts(reached)
+            sums[reached[firsts]] = np.logaddexp.reduceat(paths, firsts)
+        return sums

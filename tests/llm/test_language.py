@@ -3,11 +3,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from footfall.llm.language import identify_languages, train_language_model
-from footfall.llm.lattice import Lattice, Vocabulary
+from footfall.llm.language import LanguageModel, identify_languages, train_language_model
+from footfall.llm.lattice import Lattice, LongLattice, Vocabulary
 from footfall.llm.queries import document_languages
 from footfall.runtime import local_frame
 from tests.llm.support import by_id
@@ -24,11 +25,12 @@ def segmentations(data):
             yield from ([number, *rest] for rest in segmentations(data[len(piece) :]))
 
 
-def test_sums_equal_those_over_listed_segmentations():
+@pytest.mark.parametrize("kind", [Lattice, LongLattice])
+def test_sums_equal_those_over_listed_segmentations(kind):
     draw = random.Random(1)
     units = [bytes(draw.choices(b"aabb \0\xff", k=draw.randint(1, 9))) for _ in range(80)]
     stops = np.cumsum(list(map(len, units)))
-    lattice = Lattice(VOCABULARY, np.frombuffer(b"".join(units), np.uint8), np.append(0, stops[:-1]), stops)
+    lattice = kind(VOCABULARY, np.frombuffer(b"".join(units), np.uint8), np.append(0, stops[:-1]), stops)
     probabilities, weights = np.random.default_rng(1).random(len(VOCABULARY)), np.arange(80.0)
     totals, counts = [], np.zeros(len(VOCABULARY))
     for unit, weight in zip(units, weights):
@@ -36,10 +38,25 @@ def test_sums_equal_those_over_listed_segmentations():
         totals.append(sum(chance for _, chance in ways))
         for pieces, chance in ways:
             np.add.at(counts, pieces, weight * chance / totals[-1])
-    np.testing.assert_allclose(lattice.likelihoods(probabilities), totals)
+    np.testing.assert_allclose(np.exp(lattice.log_likelihoods(probabilities)), totals)
     np.testing.assert_allclose(lattice.expected_counts(probabilities, weights), counts)
 
 
+def test_long_words_score_as_by_one_uncut_forward_sum():
+    draw, probabilities = random.Random(2), np.random.default_rng(2).dirichlet(np.ones(len(VOCABULARY)), 3).T
+    texts = ["ab" * 5_000, "", "b" * 31 + " " + "b" * 32, *("".join(draw.choices("aabb語", k=k)) for k in (20, 10_000))]
+    texts.append(" ".join(texts))
+    logs, wanted = dict(zip(VOCABULARY.pieces, np.log(probabilities))), []
+    for data in ("".join(f" {word}" for word in text.split()).encode() for text in texts):
+        forward = [np.zeros(3)]
+        for stop in range(1, len(data) + 1):
+            starts = [start for start in range(max(stop - 4, 0), stop) if data[start:stop] in logs]
+            forward.append(np.logaddexp.reduce([forward[start] + logs[data[start:stop]] for start in starts]))
+        wanted.append(forward[-1])
+    model = LanguageModel(VOCABULARY, ("x", "y", "z"), probabilities)
+    np.testing.assert_allclose(model.log_likelihoods(pa.array(texts)), wanted, rtol=1e-10)
+
+
 def test_odd_rows_and_whole_texts(spark):
     # Two made-up languages with the same letters, which only pieces tell apart.
     labelled = [(1, "ab abab ab", "one")] * 500 + [(None, "ba baba ba", "two")]
@@ -49,9 +66,9 @@ def test_odd_rows_and_whole_texts(spark):
     np.testing.assert_allclose(model.probabilities.sum(axis=0), 1)
     cases = {"AB ab": "one", "ab " * 100_000 + "ba " * 300_000: "two", "baba" + "x" * 200_000: "two"}
     cases |= {"語" * 999: "one"} | dict.fromkeys([None, "", "12 ?"], "und")
-    docs = local_frame(spark, [(None, text, "two", "old") for text in cases], f"{SCHEMA}, score string")
+    docs = local_frame(spark, [(None, text, "two", "old") for text in [*cases, "AB ab"]], f"{SCHEMA}, score string")
     found = identify_languages(docs, model).collect()
-    assert {row.text: row.lang_pred for row in found} == cases
+    assert {(row.text, row.lang_pred) for row in found} == cases.items() and len(found) == len(cases) + 1
     assert all(row.score == 0 if row.lang_pred == "und" else 0.5 <= row.score <= 1 for row in found)
     assert identify_languages(docs.limit(0), model).collect() == []
 
@@ -61,9 +78,11 @@ def test_without_labels_nothing_is_determined(spark):
     assert identify_languages(docs, train_language_model(docs, VOCABULARY)).first()[3:] == ("und", 0)
 
 
-def test_too_many_labels_are_refused(spark):
-    with pytest.raises(ValueError, match="max_languages"):
-        train_language_model(local_frame(spark, [(1, "a", "x"), (2, "b", "y")], SCHEMA), VOCABULARY, max_languages=1)
+def test_a_large_model_is_learnt_with_a_warning(spark, monkeypatch, caplog):
+    monkeypatch.setattr("footfall.llm.language.LARGE_MODEL_BYTES", 3_000)
+    labelled = local_frame(spark, [(1, "a", "x"), (2, "b" * 99, "y")], SCHEMA)
+    model = train_language_model(labelled, VOCABULARY, iterations=1)
+    assert model.languages == ("x", "y") and "2 languages needs" in caplog.text
 
 
 def test_held_out_accuracy(spark, data_root):
