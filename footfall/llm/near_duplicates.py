@@ -22,19 +22,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.llm import hyperminhash
 from footfall.llm.batches import map_chunks, numbers
 from footfall.llm.components import connected_components
 from footfall.llm.frames import KEY, filter_by_key, keyed
 from footfall.llm.words import combine, run_starts, sliding, split_words
-from footfall.operators.joins import lookup_side
+from footfall.operators.joins import hot_keys_side, lookup_side
 from footfall.operators.relational import derive, summarize
 from footfall.runtime import Store, materialize, scratch_tables
 
 # A tile compares two blocks of about this many nodes. A long document counts as several.
 BLOCK_NODES = 2_000
 _SHINGLES_PER_NODE = 500
+# The nodes that are compared with one pivot are dealt into blocks of about this many.
+NODES_PER_PIVOT_BLOCK = 32
 
 
 @dataclass(frozen=True)
@@ -96,13 +99,17 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
-    """The rows that :func:`find_near_duplicates` keeps, unchanged. Of rows with the same id and text, one stays."""
+    """The rows that :func:`find_near_duplicates` keeps, unchanged.
+
+    Of rows with the same id and text, the one stays whose columns come first as JSON text.
+    """
     groups = summarize(_groups(docs, similarity, block_nodes), KEY, kept="any(kept)", copies="count(*)")
     affected = materialize(groups.where("not kept or copies > 1"))
     unique, repeated = filter_by_key(docs, affected, "left_anti"), affected.where("kept")
     if repeated.isEmpty():
         return unique
-    return unique.union(filter_by_key(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    tied = filter_by_key(docs, repeated, "left_semi").select("doc_id", "text", F.struct("*").alias("row"))
+    return unique.union(summarize(tied, ["doc_id", "text"], row="min_by(row, to_json(row))").select("row.*"))
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
@@ -121,7 +128,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
         candidates = store(nodes.join(members.select("node").distinct(), "node").select("first.*", "node"))
         sets = store(_full_sets(texts, candidates, similarity))
 
-        roots = connected_components(_pivot_links(members, sets, similarity), store)
+        roots = connected_components(_pivot_links(members, sets, similarity, store), store)
         remaining = _with_root(members.where("node != pivot"), roots)
         links = store(_remaining_links(remaining, sets, similarity, block_nodes, store))
         if not links.isEmpty():
@@ -170,10 +177,22 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> D
     return map_chunks(found, shingle, "node long, n_shingles long, registers binary, shingles binary")
 
 
-def _pivot_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _pivot_links(members: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The nodes that are linked with a pivot of theirs.
+
+    A large group shares a few pivots. Their nodes are dealt into blocks, and a pivot is sent once to each block.
+    """
+    pairs = store(members.where("node != pivot").select("node", "pivot").distinct())
+    blocks = summarize(pairs, ["pivot"], blocks=f"ceil(count(*) / {NODES_PER_PIVOT_BLOCK})")
+    blocks = hot_keys_side(store(blocks.where("blocks > 1")))
+
+    def dealt(rows: DataFrame, block: str) -> DataFrame:
+        return derive(rows.join(blocks, "pivot", "left"), block=block).drop("blocks")
+
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
         pivots = sets.selectExpr("node as pivot", *(f"{name} as pivot_{name}" for name in columns))
-        return pairs.join(pivots, "pivot").join(sets.select("node", *columns), "node")
+        nodes = dealt(pairs.join(sets.select("node", *columns), "node"), "pmod(xxhash64(node), nvl(blocks, 1))")
+        return nodes.join(dealt(pivots, "explode(sequence(0L, nvl(blocks, 1) - 1))"), ["pivot", "block"])
 
     def estimate(batch: pa.RecordBatch) -> Sequence:
         registers = _registers(batch["registers"]), _registers(batch["pivot_registers"])
@@ -186,7 +205,6 @@ def _pivot_links(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
         linked = [similarity.confirms(one, [other])[0] for one, other in both]
         return batch.select(["node", "pivot"]).filter(linked).columns
 
-    pairs = members.where("node != pivot").select("node", "pivot").distinct()
     pairs = map_chunks(with_both(pairs, "n_shingles", "registers"), estimate, "node long, pivot long", "registers")
     return map_chunks(with_both(pairs, "shingles"), verify, "node long, pivot long", "shingles")
 

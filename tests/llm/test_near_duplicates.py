@@ -3,9 +3,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from footfall.llm import hyperminhash
+from footfall.llm import hyperminhash, near_duplicates
 from footfall.llm.components import connected_components
+from footfall.llm.frames import keyed
 from footfall.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from footfall.llm.queries import near_duplicate_groups
 from footfall.llm.sql import NEAR_DUPLICATE_GROUPS
@@ -56,6 +58,26 @@ def test_one_row_of_each_group_stays_in_odd_tables(spark):
     assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=repr) == sorted(stay, key=repr)
 
 
+def test_the_comparisons_with_a_large_groups_pivot_are_spread_evenly(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    map_chunks, loads = near_duplicates.map_chunks, []
+
+    def measure_and_map(df, *arguments):
+        if "pivot_shingles" in df.columns:
+            loads.extend(size for _, size in df.groupBy(F.spark_partition_id()).count().collect())
+        return map_chunks(df, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_chunks", measure_and_map)
+    members = spark.range(1, 9_000).selectExpr("id as node", "if(id % 3 = 0, 0, id - 1) as pivot")
+    texts = documents(spark, [text(prose(at if at % 3 else 0, 40), [str(at)]) for at in range(9_000)])
+    nodes = keyed(texts, "doc_id").withColumnRenamed("doc_id", "node")
+    sets = materialize(near_duplicates._full_sets(keyed(texts, "text"), nodes, Similarity()))
+    links = near_duplicates._pivot_links(members, sets, Similarity(), materialize)
+    assert rows(links) == [(node, 0) for node in range(3, 9_000, 3)]
+    assert len(loads) == 8 and max(loads) < 1.5 * np.median(loads)
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
