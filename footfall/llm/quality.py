@@ -1,8 +1,8 @@
 """Reject poor documents by a short-circuit cascade of rules, with Spark's own functions.
 
 Each rule is timed on a sample, and the rules are ordered by how many of the documents still standing
-they reject per second. The cascade is one ``CASE`` expression, so a document pays only for the rules
-up to the first that rejects it. The order affects the cost, and never which documents are kept.
+they reject per second. The cascade is one conditional expression, so a document pays only for the rules
+up to the first that rejects it, and for each measure once. The order never affects which documents are kept.
 """
 
 from __future__ import annotations
@@ -63,10 +63,13 @@ class Rule:
     name: str
     rejects: Sql
 
+    def needs(self, known: Sequence[str] = ()) -> list[str]:
+        """The measures that it uses beyond the ``known`` ones."""
+        return [name for name in MEASURES if name not in known and re.search(rf"\b{name}\b", self.rejects)]
+
     def condition(self, known: Sequence[str] = ()) -> Sql:
-        """The condition together with the measures that it needs beyond the ``known`` ones."""
-        needed = [name for name in MEASURES if name not in known and re.search(rf"\b{name}\b", self.rejects)]
-        return let(f"coalesce({self.rejects}, false)", **_measures(needed))
+        """The condition together with those measures."""
+        return let(f"coalesce({self.rejects}, false)", **_measures(self.needs(known)))
 
 
 TOO_SHORT = Rule("too_short", "n_words < 20")
@@ -97,8 +100,9 @@ def judge_quality(
     """Add the ``MEASURES`` named in ``report``, then ``rejected_by`` and ``kept``.
 
     ``rejected_by`` is the first rule of the cascade that rejects the document. Where several would, it
-    depends on the timings; ``kept`` does not. A null text is judged as an empty one, whose measures are
-    all 0. Each row is judged by itself and whole, whatever its length, id or copies.
+    depends on the timings; ``kept`` does not. To repeat a run exactly, keep the order of :func:`plan_cascade`
+    and pass the rules in that order with ``sample_rows=0``. A null text is judged as an empty one, whose
+    measures are all 0. Each row is judged by itself and whole, whatever its length, id or copies.
     """
     verdict = let(
         f"struct({', '.join([*report, 'rejected_by', 'rejected_by is null'])})",
@@ -118,7 +122,12 @@ def drop_poor_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_r
 def plan_cascade(
     docs: DataFrame, rules: Sequence[Rule] = RULES, known: Sequence[str] = (), sample_rows: int = SAMPLE_ROWS
 ) -> list[Step]:
-    """Try the rules on at most ``sample_rows`` texts, and order them. The ``known`` measures come for free."""
+    """Try the rules on at most ``sample_rows`` texts, and order them. The ``known`` measures come for free.
+
+    Without a sample, the rules stay in the order given.
+    """
+    if not sample_rows:
+        return [Step(rule, 0.0, 0) for rule in rules]
     texts = derive(bounded_sample(docs.select("text"), sample_rows), words=words_of("text"))
     with cached(derive(texts, **_measures(known))) as sample:
         # This pass also fills the cache and warms the code up, so that neither is charged to a rule.
@@ -154,8 +163,11 @@ def _measures(names: Sequence[str]) -> dict[str, Sql]:
 
 
 def _first_rejection(steps: Sequence[Step], known: Sequence[str] = ()) -> Sql:
-    branches = " ".join(f"when {step.rule.condition(known)} then {literal(step.rule.name)}" for step in steps)
-    return f"(case {branches} end)" if steps else "string(null)"
+    if not steps:
+        return "string(null)"
+    rule, needed = steps[0].rule, steps[0].rule.needs(known)
+    later = _first_rejection(steps[1:], [*known, *needed])
+    return let(f"if({rule.rejects}, {literal(rule.name)}, {later})", **_measures(needed))
 
 
 def _seconds(sample: DataFrame, condition: Sql) -> float:

@@ -71,6 +71,12 @@ def test_later_rules_are_not_evaluated_on_rejected_rows(spark, monkeypatch):
     assert list(by_id(drop_poor_documents(documents(spark, ["short", text(prose(4, 30))]), rules))) == [1]
 
 
+def test_a_stored_order_decides_which_rule_is_named(spark):
+    docs, rules = documents(spark, ["spam " * 12]), [quality.TOO_SHORT, quality.REPETITIVE]
+    for order in (rules, rules[::-1]):
+        assert judge_quality(docs, order, sample_rows=0).first().rejected_by == order[0].name
+
+
 def test_odd_tables(spark):
     row = (None, text(prose(5, 30)), "x", 0, 7)
     docs = local_frame(spark, [row] * 2, "doc_id long, text string, kept string, n_words int, words int")
