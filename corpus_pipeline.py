@@ -19,30 +19,49 @@ from footfall.runtime import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, those with null or empty text among them."""
+    """Drop the documents that a quality rule rejects, those with null or empty text among them.
+
+    Each row is judged by its whole text alone, so repeated rows stay or go together.
+    """
     return drop_poor_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80 % of their five-word shingles, and of repeated rows, keep the first by doc_id."""
+    """Of documents that share 80 % of the five-word shingles of their whole texts, keep the first by doc_id.
+
+    A null doc_id comes last. Null and empty texts resemble nothing and stay. Of rows with the same id and text,
+    the one stays whose columns come first as JSON text.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold, anywhere, ten consecutive words of a benchmark item or all of a shorter one.
+
+    Null and empty texts stay. Each row is judged by its own text, so repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every row stays, and ``n_chars`` follows a text that changed."""
+    """Replace personal data, anywhere in a text, by placeholders.
+
+    Every row stays, repeated ones too, and null and empty texts are unchanged. If there is a column ``n_chars``,
+    it follows a text that changed.
+    """
     redacted = redact(docs.select("text", F.struct("*").alias("row")))
-    n_chars = F.expr("if(size(spans) > 0, length(text), row.n_chars)")
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.expr("if(size(spans) > 0, length(text), row.n_chars)"))
     return redacted.select(row.alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in training order, each up to twice, with their ``epoch`` and ``position``."""
+    """Lay the documents out in training order, each whole and up to twice.
+
+    This adds ``epoch`` and ``position``, in place of any columns of those names. Null and empty texts are never
+    taken, a null source is a source like any other, and repeated rows queue one after another.
+    """
     return mix(docs, alternating_schedules(docs, MIX_SCHEDULES), MIX_BUDGET, MIX_EPOCHS)
 
 
