@@ -16,7 +16,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.literals import Sql
 from footfall.llm.expressions import covered_length, gram_hashes, let, sliding, words_of
 from footfall.llm.frames import KEY, filter_by_key, keyed
 from footfall.operators.joins import NARROW_ROW_BYTES, fits_broadcast, lookup_side

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from footfall.llm.curriculum import alternating_schedules, mix, named_schedules, plan_mix
 from footfall.llm.queries import curriculum_plan
 from footfall.runtime import local_frame
+from tests.llm.support import words_of
 from tests.support.compare import rows
 
 SCHEMA = "doc_id long, source string, text string"
@@ -66,6 +68,27 @@ def test_bad_schedules_are_refused(spark, schedules):
         plan_mix(corpus(spark, {"a": 1}), named_schedules(spark, schedules))
 
 
+def test_every_target_and_position_equals_that_of_a_plain_plan(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").selectExpr("*", "xxhash64(0, doc_id, text) as draw")
+    docs, queues = docs.collect(), defaultdict(dict)
+    for doc in sorted(docs, key=lambda doc: (doc.source, doc.draw % (int(len(docs) ** 0.5) + 1), doc.draw)):
+        queues[doc.source][doc.doc_id] = len(words_of(doc.text))
+    sizes, weights = np.array([sum(queue.values()) for queue in queues.values()]), np.resize([5, 2, 1], len(queues))
+    levels = np.sort([0, *(2 * sizes / weights)])
+    level = np.interp(1.5 * sizes.sum(), np.minimum(2 * sizes, np.outer(levels, weights)).sum(axis=1), levels)
+    targets, moments = np.minimum(2 * sizes, level * weights), (np.arange(200_000) + 0.5) / 100_000
+    rates = [np.interp(moments, range(3), one) for _, one in zip(queues, cycle([(7, 5, 3), (1, 3, 1), (0, 1, 2)]))]
+    due = [np.append(0, np.cumsum(rate)) * target / rate.sum() for rate, target in zip(rates, targets)]
+
+    plan, all_due = {row.doc_id: row for row in curriculum_plan(spark, small_dir).collect()}, sum(due)
+    for queue, size, target, own in zip(queues.values(), sizes, targets, due):
+        lengths = np.array(list(queue.values()))
+        for doc_id, middle in zip(queue, np.cumsum(lengths) - lengths / 2):
+            positions = np.interp([words for words in (middle, size + middle) if words < target], own, all_due)
+            assert plan[doc_id][1:5] == pytest.approx((queue[doc_id], size, target, queue[doc_id] * len(positions)))
+            assert plan[doc_id].positions == pytest.approx(positions, abs=0.01)
+
+
 def test_plan_meets_its_targets_and_reruns_agree(spark, small_dir, configure):
     plan, sources = curriculum_plan(spark, small_dir).collect(), defaultdict(list)
     for row in plan:

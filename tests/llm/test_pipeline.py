@@ -1,7 +1,10 @@
 """The documents, and the address in one of them, are made up for the tests."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from footfall.runtime import local_frame
@@ -10,13 +13,47 @@ from tests.llm.support import prose, text
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, spans int, row int, id int, kept int"
 ITEM = prose(0, 20)
 
+# Without n_chars, and with columns that are named like the stages' own.
+ODD_SCHEMA = "doc_id long, text string, source string, row int, spans int"
+COPY, LONG = text(prose(6, 40)), text(prose(7, 60_000), ITEM, ["ann@example.org"])
+TEXTLESS = [(None, None, None, None, None), (1, "", "a", 1, 1)]
+TIED = [(2, COPY, "b", 2, 2), (2, COPY, "a", 3, 3), (2, COPY, "a", 3, 3), (None, COPY, "a", 4, 4)]
+ODD = [*TEXTLESS, *TIED, (3, LONG, None, 5, 5)]
+
 
 def run_on(spark, folder, docs):
     local_frame(spark, docs, SCHEMA).write.parquet(str(folder / "documents.parquet"))
-    pq.write_table(pa.table({"item_id": [1], "text": [text(ITEM)]}), folder / "benchmark.parquet")
     return corpus_pipeline.run(spark, str(folder))
 
 
+@pytest.fixture(autouse=True)
+def benchmark(tmp_path):
+    pq.write_table(pa.table({"item_id": [1], "text": [text(ITEM)]}), tmp_path / "benchmark.parquet")
+
+
+@pytest.mark.parametrize(
+    "name, wanted",
+    [
+        ("quality", ODD[2:]),
+        ("near_duplicates", [*TEXTLESS, TIED[1], ODD[-1]]),
+        ("decontamination", ODD[:-1]),
+        ("personal_data", [*ODD[:-1], (3, LONG.replace("ann@example.org", "[EMAIL]"), None, 5, 5)]),
+    ],
+)
+def test_a_stage_by_itself_on_odd_rows(spark, tmp_path, name, wanted):
+    docs = local_frame(spark, ODD, ODD_SCHEMA)
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert found.dtypes == docs.dtypes
+    assert Counter(map(tuple, found.collect())) == Counter(wanted)
+
+
+def test_mixing_by_itself_on_odd_rows(spark, tmp_path):
+    docs = local_frame(spark, ODD, ODD_SCHEMA).selectExpr("*", "'old' as epoch", "'old' as position")
+    stream = corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).collect()
+    assert Counter(row[:5] for row in stream) == Counter([*TIED * 2, ODD[-1]])
+    assert [row.position for row in stream] == sorted({row.position for row in stream})
+
+
 def test_every_stage_takes_effect(spark, tmp_path):
     clean, private, nameless, long = prose(1, 200), prose(2, 50), text(prose(3, 60)), text(prose(4, 100_000))
     texts = [(1, text(clean)), (1, text(clean)), (2, text(clean[1:])), (3, text(prose(5, 40), ITEM[3:13])), (4, None)]
