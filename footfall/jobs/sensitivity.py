@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+import threading
+from collections.abc import Callable, Hashable, Mapping
 from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +16,17 @@ from pyspark.sql import functions as F
 from footfall.jobs.headline import EFFECTS
 from footfall.plans import estimates, models
 from footfall.plans.selection import report_passed_over
-from footfall.runtime import run_concurrently
+from footfall.runtime import materialize, run_concurrently
 from footfall.settings import DEFAULTS, Settings
+from footfall.sources.schemas import SOURCE_FILE
 from footfall.sources.store import CsvDataset, fingerprint
 from footfall.sources.tables import SCHEMAS
 from footfall.study import Study
 
 logger = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 RESULTS = CsvDataset(
     "effects",
     f"setting string, {EFFECTS.schema}, panel_rows bigint, coverage_rows bigint, "
@@ -51,25 +56,47 @@ def compare_studies(
 
     A study's effects are stored in ``<output_dir>/<name>`` together with its settings, the sizes of its
     panel and coverage table, whether its fit converged, and the files that it passed over. They are
-    reused only while both the settings and the tables are unchanged. Studies share nothing.
+    reused only while both the settings and the tables are unchanged. Each step is keyed by the settings that it
+    reads, so studies that agree on those compute it once.
     """
-    running = [partial(_run, Study(spark, input_dir, settings=one), name, output_dir) for name, one in studies.items()]
+    run = partial(_run, _SharedSteps(), output_dir)
+    running = [partial(run, Study(spark, input_dir, settings=one), name) for name, one in studies.items()]
     return reduce(DataFrame.union, run_concurrently(spark, running))
 
 
-def _run(study: Study, name: str, output_dir: str) -> DataFrame:
+class _SharedSteps:
+    """Results by key, each computed by the first thread that asks for it."""
+
+    def __init__(self):
+        self._results, self._locks = {}, {}
+
+    def once(self, compute: Callable[[], T], *key: Hashable) -> T:
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._results:
+                self._results[key] = compute()
+            return self._results[key]
+
+
+def _run(shared: _SharedSteps, output_dir: str, study: Study, name: str) -> DataFrame:
     spark, settings, folder = study.spark, study.settings, f"{output_dir}/{name}"
     tag = fingerprint([settings.to_json(), *study.tables.signatures(*_TABLES)])
     if RESULTS.is_made_from(spark, folder, tag):
         logger.info("reusing the finished study %s", name)
         return RESULTS.read(spark, folder)
 
-    (fit,) = Study.of_window(spark, study.tables.folder, settings).fit(models.DAILY_VISITS).values()
-    passed_over = [file for table in _FEEDS for file in report_passed_over(study.tables[table], table, settings)]
+    def files_of(table: str) -> DataFrame:
+        return shared.once(lambda: materialize(study.tables[table].select(SOURCE_FILE).distinct()), "files", table)
+
+    suite, panel_choices = models.DAILY_VISITS, (settings.industries, settings.excluded_facilities, settings.years)
+    columns = frozenset({*models.columns_read([suite]), settings.cluster_by})
+    make_sample = partial(Study.of_window(spark, study.tables.folder, settings).site_sample, columns)
+    sample = shared.once(make_sample, "sample", replace(settings, cluster_by=DEFAULTS.cluster_by).to_json(), columns)
+    (fit,) = models.fit_suites(sample, [suite], settings)[suite.name].values()
+    passed_over = [file for table in _FEEDS for file in report_passed_over(files_of(table), table, settings)]
     facts = {
         "setting": name,
-        "panel_rows": study.site_day_panel.count(),
-        "coverage_rows": study.coverage.count(),
+        "panel_rows": shared.once(lambda: study.site_day_panel.count(), "panel", str(panel_choices)),
+        "coverage_rows": shared.once(study.coverage.count, "coverage", *settings.side_file_dates),
         "converged": None if fit.converged is None else str(fit.converged).lower(),
         "files_passed_over": " ".join(passed_over),
         "settings": settings.to_json(),
