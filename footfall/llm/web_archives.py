@@ -196,9 +196,9 @@ def _read_page(pieces: Iterable[str], page: dict) -> Iterator[str]:
     for html in recut(pieces):
         shown = []
         for number, block in enumerate(_raw_blocks(html, page)):
-            text = decoded("".join(block))
+            text = decoded("".join(block)) if block else ""
             gap = "\n" if number else gap or " " * text[:1].isspace()
-            if words := collapsed(text):
+            if text and (words := collapsed(text)):
                 shown += gap * has_begun, words
                 gap, has_begun = " " * text[-1].isspace(), True
         yield "".join(shown)
