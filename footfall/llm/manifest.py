@@ -184,11 +184,12 @@ def _build_tiers(nodes: DataFrame, shape: Shape, store: Store) -> list[DataFrame
 
 
 def _hand_down(top: DataFrame, lower_tiers: Sequence[DataFrame], shape: Shape) -> DataFrame:
-    """Give the lowest blocks the path ``above`` them. In every join, a block meets only its own children."""
+    """Give the lowest blocks the path ``above`` them. A block meets only the positions of its own children."""
     blocks = top.drop("width")
     for tier in reversed(lower_tiers):
-        nodes = shape.with_paths(tier.selectExpr("tree", "block as position", "levels as own_levels"), blocks)
-        blocks = nodes.withColumnsRenamed({"position": "block", "own_levels": "levels", "path": "above"})
+        paths = shape.with_paths(tier.selectExpr("tree", "block as position"), blocks)
+        paths = paths.withColumnsRenamed({"position": "block", "path": "above"})
+        blocks = tier.drop("width").join(paths.hint("merge"), ["tree", "block"])
     return blocks
 
 
