@@ -55,7 +55,9 @@ def fit_dense(rows, terms, effects, cluster, family, counted=(1,)):
     theta = 1.0 if family == "negbin" else None
     eta = y - 0.5 if family in ("ols", "probit") else np.log((y + y.mean()) / 2)
     offset = rows.offset.to_numpy(float) if "offset" in rows else 0.0
-    beta = _inverse(x.T @ x) @ (x.T @ (eta - offset))
+    # Weighted by the means, the start is close where counts are large, so the first step does not overshoot.
+    weighted = x.T * np.exp(eta) if family == "poisson" else x.T
+    beta = _inverse(weighted @ x) @ (weighted @ (eta - offset))
     for _ in range(200):
         mean, slope, variance = _moments(family, x @ beta + offset, theta)
         inverse = _inverse((x.T * (w * slope**2 / variance)) @ x)
