@@ -1,20 +1,19 @@
 """Remove repeated passages with a sparse suffix array.
 
-1. Every window of ``min_words`` chooses one suffix: the one whose head, half as many words, has the
-   smallest hash. Equal windows choose equal heads, and about one suffix in thirteen is retained.
-2. The retained suffixes are sorted and compared with their neighbours. One whose head is unique is done.
-3. A match is extended left and right over the suffix's stretch: all the windows that chose it. Where a
-   neighbour has the same stretch, that settles it. Otherwise the match is extended word by word: the
-   stretch's windows are sorted and compared in turn, which finds each one's partner even where that is
-   not the neighbouring suffix.
+1. Every window of ``min_words`` chooses one suffix: the one whose head, a quarter as many words, has the
+   smallest hash. Equal windows choose equal heads, and about one suffix in twenty is retained.
+2. A suffix whose head has a hash of its own cannot match, so its words never leave their document.
+3. The others are sorted by their words and compared with their neighbours. Matches are extended left and right
+   over the suffix's stretch: all the windows that chose it. See :mod:`footfall.llm.suffixes`.
+4. Matches that touch are joined into passages of any length.
 
 So every repeated window is found, and no pairs are listed, however often a passage occurs. Words are split at
-ASCII white space and compared exactly, by 64-bit hashes.
+ASCII white space and compared byte for byte. Colliding hashes cost time, but never change the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import add_columns, map_chunks, numbers
+from footfall.llm.batches import add_columns, map_chunks, map_rows, numbers
 from footfall.llm.frames import KEY, has_key, keyed, on_all_cores
 from footfall.llm.neighbours import matching_neighbours
-from footfall.llm.words import combine, ranks_within, run_starts, sliding, split_words
+from footfall.llm.suffixes import SUFFIX_COLUMNS, repeated_windows
+from footfall.llm.words import combine, run_starts, sliding, split_words
 from footfall.operators.joins import lookup_side
-from footfall.operators.relational import summarize
+from footfall.operators.relational import derive, summarize
 from footfall.runtime import Store, materialize, scratch_tables, spread
 
 MIN_WORDS = 50
@@ -48,6 +48,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Every row stays, even if nothing is left of its text. Null, empty and short texts are unchanged. A
     null doc_id ranks last. Rows with the same id and text are one document, not copies of each other.
     """
+    if min_words < 1:
+        raise ValueError("a window needs at least one word")
     with scratch_tables(docs.sparkSession) as store:
         found = _by_document(_repeated_runs(docs, min_words, store), "start, stop, is_copy", materialize)
     docs = on_all_cores(docs)
@@ -63,17 +65,13 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 def _repeated_runs(docs: DataFrame, min_words: int, store: Store) -> DataFrame:
     """Runs of words, from ``start`` to ``stop``, made of repeated windows; ``is_copy`` unless these occur first."""
-    texts = keyed(docs, "text")
-    schema = "head long, stretch long, id long, variant long, start int, windows int"
-    suffixes = matching_neighbours(map_chunks(texts, partial(_choose_suffixes, min_words), schema), 2, store)
-    settled = suffixes.where("before = 2 or after = 2").selectExpr(*KEY, "start", "windows", "before = 2 as is_copy")
-
-    # The first of equal stretches stands for them all.
-    unsettled = texts.join(_by_document(suffixes.where("before < 2"), "start, windows", store), list(KEY))
-    windows = map_chunks(unsettled, partial(_extend, min_words), "words long, id long, variant long, start int")
-    extended = matching_neighbours(windows, 1, store).selectExpr(*KEY, "start", "1 as windows", "before = 1 as is_copy")
-
-    runs = settled.union(extended).selectExpr(*KEY, "is_copy", "start", f"start + windows + {min_words - 1} as stop")
+    texts = derive(keyed(docs, "text"), text="make_valid_utf8(text)")
+    schema = "head long, id long, variant long, start int, suffix int, stop int"
+    shared = matching_neighbours(map_chunks(texts, partial(_choose_suffixes, min_words), schema), 1, store)
+    texts = texts.join(_by_document(shared, "start, suffix, stop", store), list(KEY))
+    texts = texts.selectExpr(*KEY, "binary(text) as text", "runs.start", "runs.suffix", "runs.stop")
+    runs = repeated_windows(map_rows(texts, _spell_suffixes, SUFFIX_COLUMNS), min_words, store)
+    runs = runs.selectExpr(*KEY, "is_copy", "start", f"start + windows + {min_words - 1} as stop")
     runs = spread(runs, *KEY).sortWithinPartitions(*runs.columns)
     return map_chunks(runs, _join_runs, "id long, variant long, is_copy boolean, start int, stop int", None)
 
@@ -85,30 +83,28 @@ def _by_document(rows: DataFrame, fields: str, store: Store) -> DataFrame:
 
 
 def _choose_suffixes(min_words: int, batch: pa.RecordBatch) -> Sequence:
-    words, head_words = split_words(batch["text"]), (min_words + 1) // 2
-    hashes, owners = words.hashes(), words.owners()
-    heads, windows = sliding(hashes, head_words, combine), sliding(hashes, min_words, combine)
-    starts = np.flatnonzero(owners[: len(windows)] == owners[min_words - 1 :])
+    """Each retained ``suffix`` with the hash of its ``head``, and the ``start`` and ``stop`` of its stretch."""
+    words, head_words = split_words(batch["text"]), (min_words + 3) // 4
+    heads, owners = sliding(words.hashes(), head_words, combine), words.owners()
+    last_owners = owners[min_words - 1 :]
+    starts = np.flatnonzero(owners[: len(last_owners)] == last_owners)
     ranks = heads & ~_POSITION_MASK | np.arange(len(heads), dtype=np.uint64)
-    chosen = sliding(ranks, min_words - head_words + 1, np.minimum)[starts] & _POSITION_MASK
+    chosen = (sliding(ranks, min_words - head_words + 1, np.minimum)[starts] & _POSITION_MASK).astype(np.int64)
     firsts = run_starts(chosen)
-    owners = owners[starts[firsts]]
+    windows, starts, chosen = np.diff(firsts, append=len(starts)), starts[firsts], chosen[firsts]
+    owners = owners[starts]
     return (
-        heads[chosen[firsts]].view(np.int64),
-        np.add.reduceat(windows[starts], firsts).view(np.int64),
+        heads[chosen].view(np.int64),
         *(numbers(batch, name)[owners] for name in KEY),
-        starts[firsts] - words.firsts[owners],
-        np.diff(firsts, append=len(starts)),
+        *(at - words.firsts[owners] for at in (starts, chosen, starts + windows + min_words - 1)),
     )
 
 
-def _extend(min_words: int, batch: pa.RecordBatch) -> Sequence:
-    words, stretches = split_words(batch["text"]), pa.RecordBatch.from_struct_array(batch["runs"].flatten())
-    counts = numbers(stretches, "windows")
-    owners = np.repeat(np.repeat(np.arange(batch.num_rows), batch["runs"].value_lengths()), counts)
-    starts = np.repeat(numbers(stretches, "start"), counts) + ranks_within(counts)
-    windows = sliding(words.hashes(), min_words, combine)[words.firsts[owners] + starts]
-    return windows.view(np.int64), *(numbers(batch, name)[owners] for name in KEY), starts
+def _spell_suffixes(texts: Iterator[tuple]) -> Iterator[tuple]:
+    for *key, text, starts, suffixes, stops in texts:
+        words = text.split()
+        for start, suffix, stop in zip(starts, suffixes, stops):
+            yield *key, start, b" ".join([*words[start:suffix], b""]), b" ".join([*words[suffix:stop], b""])
 
 
 def _join_runs(batch: pa.RecordBatch) -> Sequence:

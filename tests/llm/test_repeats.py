@@ -45,6 +45,21 @@ def test_every_repeated_window_is_found_across_partitions_and_batches(spark, con
     assert_equal_to_all_windows(by_id(remove_repeats(documents(spark, texts), width)), dict(enumerate(texts)), width)
 
 
+@pytest.mark.parametrize("hashes", [1, 3])
+def test_colliding_hashes_neither_cut_nor_spare_anything(spark, monkeypatch, hashes):
+    monkeypatch.setattr("footfall.llm.repeats.combine", lambda first, second: (first + second) % hashes << 40)
+    texts = [text(prose(seed, 70)) for seed in range(20)] + [text(prose(30, 9), prose(3, 70)[5:60], prose(31, 9))]
+    found = by_id(remove_repeats(documents(spark, texts)))
+    assert_equal_to_all_windows(found, dict(enumerate(texts)), 50)
+    assert {doc_id: row.n_removed_words for doc_id, row in found.items() if row.n_removed_words} == {20: 55}
+
+
+def test_a_match_is_found_past_neighbours_that_differ_on_the_left(spark):
+    leads, middle = [prose(seed, 20) for seed in range(3)], prose(9, 35)
+    texts = [text(leads[number % 3], middle, [f"end{number:02}"] * 20) for number in range(12)]
+    assert_equal_to_all_windows(by_id(remove_repeats(documents(spark, texts))), dict(enumerate(texts)), 50)
+
+
 def test_odd_tables_and_a_very_long_text(spark):
     passage, long = prose(1, 50), prose(2, 200_000)
     docs = [(1, text(passage), 7, 0)] * 2 + [(None, text(passage, ["end"]), 7, 0), (2, text(long, passage), 7, 0)]
