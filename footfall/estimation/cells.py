@@ -1,9 +1,10 @@
-"""Least squares with an indicator for every cell of every group of entities, however many there are.
+"""Least squares and Poisson fits with an indicator for every cell of every group of entities, however many there are.
 
 Cells of different groups share no entity, so their block of the Hessian is zero. Each group's own block is
 summed and eliminated on the executors, and only its Schur complement, as wide as the time levels and
 further terms, goes into the system that the driver solves. Estimates and errors of the cells are then
-substituted back group by group, and remain a DataFrame. The rows are reduced in a single pass.
+substituted back group by group, and remain a DataFrame. Least squares reduces the rows in a single pass. A Poisson
+fit solves one such system per Newton step, and its cell effects stay in a table between the steps.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import logging
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -24,18 +26,25 @@ from pyspark.sql.types import StructField, StructType
 
 from footfall.estimation.algebra import independent_columns, solve
 from footfall.estimation.model import Factor, Model
+from footfall.estimation.newton import FLATTENED, MAX_STEPS, is_no_worse
 from footfall.estimation.panel import EntityPanel
 from footfall.estimation.results import Coefficient, Fit, small_sample_factor
-from footfall.estimation.sums import Block, Design, Rows, Sums, add_sums
+from footfall.estimation.sums import NO_LEVEL, Block, Design, Rows, Sums, add_sums
 from footfall.estimation.triangles import add_cells, as_cells, as_matrix, condense
+from footfall.functions.literals import literal
 from footfall.operators.joins import NARROW_ROW_BYTES, lookup_side
 from footfall.operators.relational import derive, summarize
-from footfall.runtime import materialize, scratch_tables, ship_with_tasks, spread
+from footfall.runtime import Store, materialize, scratch_tables, ship_with_tasks, spread
 
 logger = logging.getLogger(__name__)
 
 # Indicators are 0 or 1, so one that takes part in a dependency does so with a weight far above this.
 _NO_PART = 1e-7
+# A Poisson fit has converged once no coefficient would move the linear predictor by more than this.
+TOLERANCE = 1e-7
+
+_COLUMN_SUMS = "squares", "rows", "positives"
+_TOTALS = "entities", "curvature", "log_likelihood"
 
 
 class CellFit(NamedTuple):
@@ -48,16 +57,19 @@ class CellFit(NamedTuple):
 def fit_cells(
     df: DataFrame, entity: str, model: Model, groups: Sequence[str], cell: Factor, partitions: int | None = None
 ) -> CellFit:
-    """Fit a least-squares ``model`` with one more indicator per value of the columns ``groups`` and level of ``cell``.
+    """Fit ``model`` with one more indicator per value of the columns ``groups`` and level of ``cell``.
 
     The indicators come before the model's own numeric terms, ascending by group and level. One that depends
     linearly on the fixed effects and on earlier ones is omitted and has null results. Rows with a null in
     ``groups`` have no indicator. The columns of ``cell`` are given by name; its levels, such as relative days,
     should be few. Every entity must lie in one group and one cluster, while a group may span some clusters and
     hold any share of the rows. ``df`` should be stored.
+
+    A Poisson fit drops the rows of an entity, a time level, a cell or a group's baseline whose outcomes are all
+    zero. Such a cell has null results and no ``cell_rows``. A failure to converge is logged and recorded.
     """
-    if not model.family.is_linear or model.screens or any(isinstance(term, Factor) for term in model.terms):
-        raise ValueError("cells are fitted by least squares, beside numeric terms only")
+    if not model.family.is_canonical or model.screens or any(isinstance(term, Factor) for term in model.terms):
+        raise ValueError("cells are fitted by least squares or Poisson, beside numeric terms only")
     rows = _labelled(df, entity, groups, model.cluster)
     cell = replace(cell, where=f"({cell.where}) and {Factor('group', tuple(groups)).has_level}")
     with_cells = replace(model, terms=(cell, *model.terms))
@@ -70,19 +82,19 @@ def fit_cells(
         [dict(zip(cell.columns, level)) for level in levels], to_arrow_schema(key_schema[len(groups) :])
     )
 
-    with scratch_tables(df.sparkSession) as store:
-        shares = panel.per_stratum(partial(_sum_blocks, design), "_sums", [*groups, "_group", "_cluster"])
-        pieces = store(spread(shares, "_group").groupBy("_group", "_cluster").applyInArrow(_add_shares, shares.schema))
-        system = _Groups(pieces, groups, layout)
-        shared = system.shared_sums()
-        if displaced := _displaced_cells(system, shared):
-            system = _Groups(pieces, groups, replace(layout, displaced=displaced))
-            shared = system.shared_sums()
-
-        complement, n_obs = shared["complement"], round(shared["rows"][-1])
-        free = independent_columns(complement[:-1, :-1], shared["squares"][:-1])
-        inverse = solve(complement[np.ix_(free, free)], np.eye(len(free)))
-        solution = _Solution(free, inverse @ complement[free, -1], inverse)
+    with scratch_tables(df.sparkSession) as store, ExitStack() as latest:
+        keep = [*groups, "_group", "_cluster"]
+        if model.family.is_linear:
+            shares = panel.per_stratum(partial(_sum_blocks, design, np.zeros(design.width)), "_sums", keep)
+            system, shared = _identified(_Groups.of(derive(shares, _effects=layout.no_effects), groups, layout, store))
+            reached, converged, steps = np.zeros(len(layout.shared)), True, 1
+        else:
+            search = _Search(panel.per_stratum(_pack_blocks, "_blocks", keep), design, groups, layout, store, latest)
+            converged = search.maximise()
+            system, shared, reached, steps = search.system, search.shared, search.coefficients, search.steps
+
+        solution, n_obs = _Solution.of(shared), round(shared["rows"][-1])
+        free = solution.free
         pulls = system.map(partial(_cluster_pulls, solution), "_cluster string, cells array<double>")
         pulls = store(add_cells(pulls, "_cluster"))
         clusters, triangle = condense(derive(pulls, matrix="0")).get(0, (0, None))
@@ -91,20 +103,20 @@ def fit_cells(
         parameters = time_levels + round(shared["free_cells"]) + len(terms)
         factor = small_sample_factor(clusters, n_obs, parameters) if clusters > 1 and n_obs > parameters else None
         pulls = lookup_side(pulls, clusters * (2 + 8 * len(free) // NARROW_ROW_BYTES))
-        system = replace(system, pieces=pieces.join(pulls, "_cluster"))
+        system = replace(system, pieces=system.pieces.join(pulls, "_cluster"))
         estimate = partial(_estimate_cells, solution, triangle, factor, level_keys)
         estimated = materialize(system.map(estimate, "estimate double, std_error double, cell_rows bigint", key_schema))
 
     if omitted := round(shared["found_cells"] - shared["free_cells"]):
         logger.warning("fit %s omits %d cells, which depend on its effects and earlier cells", model.outcome, omitted)
-    estimates = dict(zip(terms, solution.coefficients[free >= times].tolist()))
+    estimates = dict(zip(terms, (reached[free] + solution.coefficients)[free >= times].tolist()))
     influences = dict(zip(terms, factor * triangle.T[free >= times])) if factor else {}
     coefficients = [
-        Coefficient(term.name, estimates.get(at), influences.get(at), clusters - 1)
+        Coefficient(term.name, estimates.get(at), influences.get(at), clusters - 1 if model.family.is_linear else None)
         for at, term in enumerate(model.named_terms)
     ]
-    entities, converged = round(shared["entities"]), True if n_obs else None
-    fit = Fit(coefficients, n_obs, entities, clusters, int(time_levels), converged=converged, steps=1)
+    entities, converged = round(shared["entities"]), converged if n_obs else None
+    fit = Fit(coefficients, n_obs, entities, clusters, int(time_levels), converged=converged, steps=steps)
     return CellFit(fit.logged(model.outcome), estimated)
 
 
@@ -121,6 +133,11 @@ class _Layout:
     times: int
     displaced: frozenset[tuple[str, int]] = frozenset()
 
+    @property
+    def no_effects(self) -> str:
+        """A group's ``_effects`` at the start: its baseline's, then each cell's. Minus infinity drops their rows."""
+        return f"array_repeat(0d, {1 + len(self.cells)})"
+
 
 class _Solution(NamedTuple):
     """The shared columns that are not omitted, their coefficients, and the inverse of their Schur complement."""
@@ -129,6 +146,13 @@ class _Solution(NamedTuple):
     coefficients: np.ndarray
     inverse: np.ndarray
 
+    @classmethod
+    def of(cls, shared: Sums) -> _Solution:
+        complement = shared["complement"]
+        free = independent_columns(complement[:-1, :-1], shared["squares"][:-1])
+        inverse = solve(complement[np.ix_(free, free)], np.eye(len(free)))
+        return cls(free, inverse @ complement[free, -1], inverse)
+
 
 class _Group:
     """A group's sums, one piece per cluster. ``response`` regresses each shared column on its ``free`` cells."""
@@ -137,7 +161,7 @@ class _Group:
         self.table, self.layout, self.name = table, layout, table["_group"][0].as_py()
         self._key = table.select(list(groups)).slice(0, 1)
         self.pieces = [pickle.loads(piece.as_buffer()) for piece in table["_sums"]]
-        self.sums = add_sums(self.pieces)
+        self.sums, self.effects = add_sums(self.pieces), table["_effects"][0].values.to_numpy()
         self.found = layout.cells[self.sums["rows"][layout.cells] > 0]
         free = self.found[independent_columns(self.products(self.found, self.found), self.sums["squares"][self.found])]
         self.free = np.array([column for column in free if (self.name, column) not in layout.displaced], np.intp)
@@ -150,14 +174,16 @@ class _Group:
         """The group's own columns, ``count`` times."""
         return self._key.take(np.zeros(count, np.intp)).columns
 
-    def estimates(self, solution: _Solution) -> np.ndarray:
-        return self.response[:, -1] - self.response[:, solution.free] @ solution.coefficients
+    def step(self, solution: _Solution) -> np.ndarray:
+        """How far the solution moves the coefficient of each column from where the sums were taken."""
+        step = np.zeros(len(self.sums["rows"]) - 1)
+        step[self.layout.shared[solution.free]] = solution.coefficients
+        step[self.free] = self.response[:, -1] - self.response[:, solution.free] @ solution.coefficients
+        return step
 
     def scores(self, solution: _Solution) -> np.ndarray:
         """For each cluster, every column times the residuals. They are linear in the sums, so no row is needed."""
-        residual = np.zeros(len(self.sums["rows"]))
-        residual[self.layout.shared[solution.free]] = -solution.coefficients
-        residual[self.free], residual[-1] = -self.estimates(solution), 1
+        residual = np.append(-self.step(solution), 1)
         return np.array([piece["products"] @ residual for piece in self.pieces])
 
 
@@ -169,6 +195,11 @@ class _Groups:
     groups: Sequence[str]
     layout: _Layout
 
+    @classmethod
+    def of(cls, shares: DataFrame, groups: Sequence[str], layout: _Layout, store: Store) -> _Groups:
+        pieces = spread(shares, "_group").groupBy("_group", "_cluster").applyInArrow(_add_shares, shares.schema)
+        return cls(store(pieces), groups, layout)
+
     def map(self, compute: Callable[[_Group], Sequence], columns: str, keys: Iterable[StructField] = ()) -> DataFrame:
         """The rows that ``compute`` gives for each group, as the values of ``keys`` and then of ``columns``."""
         schema = StructType([*keys, *StructType.fromDDL(columns)])
@@ -179,13 +210,88 @@ class _Groups:
     def shared_sums(self) -> Sums:
         """The totals of :func:`_shared_sums` over all groups."""
         width = len(self.layout.shared)
-        shapes = {"complement": (width, width), "products": (width, width), "squares": width, "rows": width}
-        shapes |= dict.fromkeys(("entities", "found_cells", "free_cells"), ())
+        shapes = {"complement": (width, width), "products": (width, width)}
+        shapes |= dict.fromkeys(_COLUMN_SUMS, width) | dict.fromkeys((*_TOTALS, "found_cells", "free_cells"), ())
         found = add_cells(self.map(_shared_sums, "name string, cells array<double>"), "name")
         totals = dict(found.collect())
         return {name: np.reshape(totals.get(name, np.zeros(shape)), shape)[()] for name, shape in shapes.items()}
 
 
+class _Search:
+    """Newton's method on all coefficients. ``system`` and ``shared`` are the sums where it stands.
+
+    The rows are packed and stored once. A step sends each share of them the effects of its group, and keeps only
+    its own sums, in ``latest``. Everything lies in the shared folder, so a lost executor costs just its tasks.
+    """
+
+    def __init__(
+        self, rows: DataFrame, design: Design, groups: Sequence[str], layout: _Layout, store: Store, latest: ExitStack
+    ):
+        self._design, self._groups, self._layout, self._store, self._latest = design, groups, layout, store, latest
+        self._rows = store(derive(rows, _share="monotonically_increasing_id()"))
+        self._sent_rows = self._rows.count() * (2 + 8 * len(layout.cells) // NARROW_ROW_BYTES)
+        self.steps = 0
+        self._move_to(np.zeros(len(layout.shared)), derive(self._rows, _effects=layout.no_effects))
+        # Only zeros are dropped, which leaves no further level without a positive outcome.
+        empty_times = np.flatnonzero(np.rint(self.system.shared_sums()["positives"][: layout.times]) == 0)
+        self._design = replace(design, dropped_levels={design.time: empty_times})
+        screened = store(self.system.map(_screened_effects, "_group string, _effects array<double>"))
+        self._move_to(self.coefficients, self._with_effects(screened))
+        self.system, self.shared = _identified(self.system)
+        self._layout = self.system.layout
+
+    def maximise(self) -> bool:
+        """Step to the optimum. False if the steps run out, or if the likelihood flattens because there is none."""
+        columns = "_group string, _effects array<double>, _step array<double>, size double, gain double"
+        while self.shared["curvature"]:
+            solution, step = _Solution.of(self.shared), np.zeros(len(self.coefficients))
+            step[solution.free] = solution.coefficients
+            moves = self._store(self.system.map(partial(_cell_steps, solution), columns))
+            size, gain = moves.selectExpr("max(size)", "sum(gain)").first()
+            reach = np.sqrt(self.shared["squares"] / self.shared["curvature"])
+            reach[: self._layout.times] = 1
+            if (size := max(size, np.abs(reach * step).max())) <= TOLERANCE:
+                break
+            is_flat = gain <= FLATTENED * size**2 * self.shared["curvature"] / self.shared["rows"][-1]
+            if is_flat or self.steps >= MAX_STEPS:
+                return False
+            self._advance(step, moves)
+        return True
+
+    def _advance(self, step: np.ndarray, moves: DataFrame) -> None:
+        """Halve the step while it lowers the likelihood. A cell's is damped, so an outlier delays no other."""
+        start, before, length = self.coefficients, self.shared, 1.0
+        while True:
+            effects = f"zip_with(_effects, _step, (effect, step) -> effect + asinh({literal(length)} * step))"
+            self._move_to(start + length * step, self._with_effects(derive(moves, _effects=effects)))
+            self.shared = self.system.shared_sums()
+            if is_no_worse(self.shared, before) or not length:
+                return
+            length = length / 2 if self.steps < MAX_STEPS else 0.0
+
+    def _with_effects(self, effects: DataFrame) -> DataFrame:
+        """The join is by share, so the rows of a large group stay apart even if the effects cannot be broadcast."""
+        sent = self._rows.select("_group", "_share").join(effects.hint("merge"), "_group").select("_share", "_effects")
+        return self._rows.join(lookup_side(sent, self._sent_rows), "_share")
+
+    def _move_to(self, coefficients: np.ndarray, rows: DataFrame) -> None:
+        schema = StructType([*rows.drop("_blocks").schema]).add("_sums", "binary")
+        shares = rows.mapInArrow(partial(_sum_shares, self._design, self._layout, coefficients), schema)
+        self._latest.close()
+        store = self._latest.enter_context(scratch_tables(rows.sparkSession))
+        self.coefficients, self.system = coefficients, _Groups.of(shares, self._groups, self._layout, store)
+        self.steps += 1
+
+
+def _identified(system: _Groups) -> tuple[_Groups, Sums]:
+    """The system without its :func:`_displaced_cells`, and its shared sums."""
+    shared = system.shared_sums()
+    if displaced := _displaced_cells(system, shared):
+        system = replace(system, layout=replace(system.layout, displaced=displaced))
+        shared = system.shared_sums()
+    return system, shared
+
+
 def _labelled(df: DataFrame, entity: str, groups: Sequence[str], cluster: Factor) -> DataFrame:
     """Name each row's ``_group`` and ``_cluster``, and make sure that no entity has two."""
     group, cluster = (f"to_json(struct({', '.join(columns)}))" for columns in (groups, cluster.columns))
@@ -226,21 +332,46 @@ def _displaced_cells(system: _Groups, shared: Sums) -> frozenset[tuple[str, int]
     return frozenset(displaced)
 
 
-def _sum_blocks(design: Design, blocks: Iterator[Block]) -> bytes:
-    return pickle.dumps(add_sums(_block_sums(Rows(block, design)) for block in blocks))
+def _pack_blocks(blocks: Iterator[Block]) -> bytes:
+    return pickle.dumps([vars(block) for block in blocks])
+
+
+def _sum_shares(
+    design: Design, layout: _Layout, shared: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace packed rows by their sums at the ``shared`` coefficients and their own group's effects."""
+    for share in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
+        effects, coefficients = share["_effects"][0].values.to_numpy(), np.zeros(design.width + 1)
+        coefficients[layout.shared], coefficients[layout.cells] = shared, np.nan_to_num(effects[1:], neginf=0)
+        dropped = dict(design.dropped_levels)
+        if len(layout.cells):
+            dropped[design.indicators[layout.times]] = NO_LEVEL + np.flatnonzero(np.isneginf(effects))
+        blocks = (Block(**block) for block in pickle.loads(share["_blocks"][0].as_buffer()))
+        sums = _sum_blocks(replace(design, dropped_levels=dropped), coefficients[:-1], blocks)
+        yield share.drop_columns("_blocks").append_column("_sums", [sums])
 
 
-def _block_sums(rows: Rows) -> Sums:
-    """The cross-products within entities of all columns and, last, the outcome; and each column's size."""
-    within, means = rows.within(rows.weight)
-    outcome = rows.y - rows.per_row(rows.entity_mean(rows.y))
-    with_outcome = rows.column_totals(rows.weight * outcome)
-    squares = np.diag(within) + rows.entity_sum(rows.weight) @ means**2
+def _sum_blocks(design: Design, coefficients: np.ndarray, blocks: Iterator[Block]) -> bytes:
+    with np.errstate(all="ignore"):
+        sums = add_sums(_block_sums(Rows(block, design), coefficients) for block in blocks)
+    if coefficients.any() and not all(np.isfinite(cells).all() for cells in sums.values()):
+        # The step overshot. This likelihood has it taken back, and the zeros spare solving for nothing.
+        sums = {name: np.zeros_like(cells) for name, cells in sums.items()} | {"log_likelihood": -np.inf}
+    return pickle.dumps(sums)
+
+
+def _block_sums(rows: Rows, coefficients: np.ndarray) -> Sums:
+    """The cross-products within entities of all columns and, last, the working residual; and each column's size."""
+    eta, score, curvature = rows.predictor(coefficients, None)
+    (within, means), gradient = rows.within(curvature), rows.column_totals(score)
     return {
-        "products": np.block([[within, with_outcome[:, None]], [with_outcome, rows.weight @ outcome**2]]),
-        "squares": np.append(squares, 0),
-        "rows": np.append(rows.column_totals(np.ones_like(outcome)), len(outcome)),
+        "products": np.block([[within, gradient[:, None]], [gradient, 0]]),
+        "squares": np.append(np.diag(within) + rows.entity_sum(curvature) @ means**2, 0),
+        "rows": np.append(rows.column_totals(np.ones_like(eta)), len(eta)),
+        "positives": np.append(rows.column_totals(1.0 * (rows.y > 0)), np.count_nonzero(rows.y > 0)),
         "entities": len(rows.starts),
+        "curvature": curvature.sum(),
+        "log_likelihood": rows.weight @ rows.design.family.log_likelihood(rows.y, eta, None),
     }
 
 
@@ -258,15 +389,30 @@ def _shared_sums(group: _Group) -> Sequence:
     sums = {
         "products": group.products(shared, shared),
         "complement": group.products(shared, shared) - group.products(shared, group.free) @ group.response,
-        "squares": group.sums["squares"][shared],
-        "rows": group.sums["rows"][shared],
-        "entities": group.sums["entities"],
+        **{name: group.sums[name][shared] for name in _COLUMN_SUMS},
+        **{name: group.sums[name] for name in _TOTALS},
         "found_cells": len(group.found),
         "free_cells": len(group.free),
     }
     return [list(sums), [np.ravel(cells).astype(float) for cells in sums.values()]]
 
 
+def _screened_effects(group: _Group) -> Sequence:
+    """Minus infinity for the baseline and each cell that has rows but no positive outcome."""
+    counts = np.array([group.sums["rows"], group.sums["positives"]])
+    in_cells = counts[:, group.layout.cells]
+    rows, positives = np.column_stack([counts[:, -1] - in_cells.sum(axis=1), in_cells])
+    return [[group.name], [np.where((rows > 0) & (positives == 0), -np.inf, 0)]]
+
+
+def _cell_steps(solution: _Solution, group: _Group) -> Sequence:
+    """The effects, their Newton step and its size, and the group's part of the likelihood's slope along it."""
+    step = group.step(solution)
+    of_effects = np.append(0, step[group.layout.cells])
+    gain = step @ group.sums["products"][-1, :-1]
+    return [[group.name], [group.effects], [of_effects], [np.abs(of_effects).max()], [gain]]
+
+
 def _cells_taking_part(times: np.ndarray, dependencies: np.ndarray, group: _Group) -> Sequence:
     weights = group.response[:, times]
     at = np.flatnonzero(np.abs(weights @ dependencies).max(axis=1) > 2 * _NO_PART)
@@ -289,11 +435,12 @@ def _estimate_cells(
     indirect = response @ as_matrix(group.table["cells"]).T
     variances = ((response @ triangle.T) ** 2).sum(axis=1) + (direct * (direct - 2 * indirect)).sum(axis=1)
 
-    results = np.full((2, len(group.found)), np.nan)
-    errors = (factor or np.nan) * np.sqrt(np.maximum(variances, 0))
-    results[:, np.isin(group.found, group.free)] = group.estimates(solution), errors
-    keys = *group.keys(len(group.found)), *level_keys.take(group.found - group.layout.times).columns
-    cell_rows = np.rint(group.sums["rows"][group.found]).astype(np.int64)
+    listed = np.union1d(group.found, group.layout.cells[np.isneginf(group.effects[1:])])
+    estimates = group.effects[1:][group.free - group.layout.times] + group.step(solution)[group.free]
+    results = np.full((2, len(listed)), np.nan)
+    results[:, np.isin(listed, group.free)] = estimates, (factor or np.nan) * np.sqrt(np.maximum(variances, 0))
+    keys = *group.keys(len(listed)), *level_keys.take(listed - group.layout.times).columns
+    cell_rows = np.rint(group.sums["rows"][listed]).astype(np.int64)
     return [*keys, *(pa.array(values, from_pandas=True) for values in results), cell_rows]
 
 

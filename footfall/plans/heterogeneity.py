@@ -14,6 +14,7 @@ from footfall.estimation import (
     POISSON,
     Factor,
     Fit,
+    Model,
     MultiwayModel,
     Regressor,
     fit_by,
@@ -77,13 +78,26 @@ def fit_within_county_weeks(sample: DataFrame) -> Fits:
 
 def county_ban_effects(sample: DataFrame, window: StudyWindow = WINDOW) -> DataFrame:
     """The elective ban's effect on log daily visits for every county, start cohort and relative day, from one fit."""
+    days = Factor("period", ("period",), f"not {is_in('period', BASELINE_DAYS)}")
+    return _county_cells(sample, window, site_log_model("visitors"), days)[1]
+
+
+def county_poisson_effects(sample: DataFrame, window: StudyWindow = WINDOW) -> DataFrame:
+    """By what share visits changed on every day of the elective ban, per county and start cohort, from one fit.
+
+    Counts are fitted as they are, so ``effect`` is a proportional change even where many days have no visit.
+    The baseline is all days before the ban. A day without any visit in its county and cohort has no finite estimate.
+    """
+    fit, cells = _county_cells(sample, window, _MAIN_MODEL, Factor("period", ("period",), "period >= 0"))
+    return cells.selectExpr("*", "expm1(estimate) as effect", f"{bool(fit.converged)} as converged")
+
+
+def _county_cells(sample: DataFrame, window: StudyWindow, model: Model, days: Factor) -> tuple[Fit, DataFrame]:
     rows = with_cohorts(core_rows(sample), SITE, window).where("before_repeal")
     rows = materialize(rows.withColumnsRenamed({"elective_start": "cohort", "elective_days": "period"}))
-    days = Factor("period", ("period",), f"not {is_in('period', BASELINE_DAYS)}")
-    model = replace(site_log_model("visitors"), terms=COHORT_CONTROLS)
-    fit, cells = fit_cells(rows, SITE, model, ("county_fips", "cohort"), days)
+    fit, cells = fit_cells(rows, SITE, replace(model, terms=COHORT_CONTROLS), ("county_fips", "cohort"), days)
     values = (f"if(abs({name}) < {literal(EVENT_NOISE)}, 0, {name}) as {name}" for name in ("estimate", "std_error"))
-    return cells.selectExpr("county_fips", "cohort", "period", *values, "cell_rows", f"{fit.n_obs}L as n_obs")
+    return fit, cells.selectExpr("county_fips", "cohort", "period", *values, "cell_rows", f"{fit.n_obs}L as n_obs")
 
 
 def fit_site_changes(sample: DataFrame, roster: DataFrame, settings: Settings = DEFAULTS) -> Fit:

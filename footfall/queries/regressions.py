@@ -124,6 +124,12 @@ def county_ban_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return heterogeneity.county_ban_effects(Study.of_window(spark, data_dir).site_sample(heterogeneity.COLUMNS_READ))
 
 
+def county_poisson_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The proportional change in visits for every county, start cohort and day of the elective ban."""
+    sample = Study.of_window(spark, data_dir).site_sample(heterogeneity.COLUMNS_READ)
+    return heterogeneity.county_poisson_effects(sample)
+
+
 def site_change_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sites lost most visits: their change between the two years, regressed on their exposure and traits."""
     study = Study.of_window(spark, data_dir)

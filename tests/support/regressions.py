@@ -216,6 +216,21 @@ class Regressions:
             keys = zip(("county_fips", "cohort", "period"), key)
             yield dict(keys, estimate=b, std_error=s, cell_rows=len(at), n_obs=len(rows))
 
+    def county_poisson_effects(self):
+        rows, keys = self._site_logs["visitors"][0], ["county_fips", "elective_start", "elective_days"]
+        rows = rows.assign(y=rows.visitors).dropna(subset=["y", *WITH_COHORTS])
+        rows = drop_separated(rows, [["placekey"]], "poisson")
+        rows["elective_days"] = rows.elective_days.clip(lower=-1)
+        rows["cell"] = rows.groupby(keys, dropna=False).ngroup()
+        cells = rows.query("elective_days >= 0").groupby(keys).cell.first()
+        rows = drop_separated(rows, [["cell"], TIME], "poisson")
+        rows = rows.join(pd.DataFrame({str(cell): rows.cell == cell for cell in cells}))
+        result = fit_dense(rows, [*map(str, cells), *WITH_COHORTS], [["placekey"], TIME], "state_fips", "poisson")
+        for key, cell in cells.astype(str).items():
+            b, s = zero_below(result.estimates[cell], 1e-6), zero_below(result.error(cell), 1e-6)
+            values = dict(estimate=b, std_error=s, cell_rows=int(rows[cell].sum()), n_obs=len(rows), converged=True)
+            yield dict(zip(("county_fips", "cohort", "period"), key), **values, effect=b and math.expm1(b))
+
     def site_change_regression(self):
         exposures = ["elective_ban", "surgical2", HOME, NEW, "unemployment_rate", "surgical_site"]
         before, after = (self._sites.query(f"eyear == {year}").groupby("placekey") for year in (2019, 2020))

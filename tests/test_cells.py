@@ -1,14 +1,17 @@
 """Fits with an indicator per cell of each group, against dense dummy-variable fits."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from footfall.estimation import LEAST_SQUARES, POISSON, Factor, fit_cells
+from footfall.estimation import LEAST_SQUARES, POISSON, PROBIT, Factor, fit_cells
+from footfall.operators.joins import BROADCAST_ROWS_SETTING
+from footfall.runtime import run_concurrently
 from tests.support.compare import rows
-from tests.support.dense import fit_dense
+from tests.support.dense import drop_separated, fit_dense
 from tests.support.panels import BASE, simulate, stored
 
 MODEL = replace(BASE, terms=("ban", "x"), family=LEAST_SQUARES, weight="w")
@@ -83,4 +86,54 @@ def test_degenerate_samples_give_nulls_and_wrong_designs_are_refused(spark, pane
     with pytest.raises(ValueError, match="more than one group"):
         fit_cells(df, "site", MODEL, ["week"], cell)
     with pytest.raises(ValueError, match="least squares"):
-        fit_cells(df, "site", replace(MODEL, family=POISSON), GROUPS, cell)
+        fit_cells(df, "site", replace(MODEL, family=PROBIT), GROUPS, cell)
+
+
+def fit_poisson_cells(spark, panels, terms=MODEL.terms):
+    model, cell = replace(MODEL, family=POISSON, terms=terms), Factor("period", ("period",), "period >= 0")
+    fits = [partial(fit_cells, stored(spark, panel), "site", model, GROUPS, cell, partitions=3) for panel in panels]
+    return run_concurrently(spark, fits)
+
+
+def test_poisson_cells_match_dummies_once_rows_without_a_finite_effect_are_dropped(spark, panel, configure):
+    configure(BROADCAST_ROWS_SETTING, 0)
+    closed, group = panel.copy(), (panel.county == 1) & (panel.start == 5).fillna(False)
+    closed.loc[(panel.site == 7) | (panel.week == 1) | (group & (panel.period == 2)), "y"] = 0
+    closed.loc[(panel.county == 2) & (panel.start == 6) & (panel.period < 0), "y"] = 0
+    closed.loc[group & (panel.period == 1), "y"] *= 40
+    samples = [closed, panel.query("start.notna()")]
+    fits = fit_poisson_cells(spark, samples)
+    assert (1, 5, 2, None, None, 0) in rows(fits[0].cells)
+
+    for sample, (fit, cells) in zip(samples, fits):
+        usable = drop_separated(sample.dropna(subset="y"), [["site"]], "poisson")
+        usable = usable.assign(cell=usable.groupby([*GROUPS, usable.period.clip(lower=-1)], dropna=False).ngroup())
+        listed = usable[(usable.period >= 0).fillna(False)].groupby([*GROUPS, "period"]).cell.first()
+        usable = drop_separated(usable, [["week"], ["cell"]], "poisson")
+        indicators = pd.DataFrame({str(key): usable.cell == cell for key, cell in listed.items()})
+        terms = [*indicators, *MODEL.terms]
+        wanted, found = fit_dense(usable.join(indicators), terms, [["site"], ["week"]], "state", "poisson"), rows(cells)
+        assert fit.converged and fit.n_obs == len(usable)
+        assert [(*row[:3], row[5]) for row in found] == [(*key, indicators[str(key)].sum()) for key in listed.index]
+        results = [*(row[3:5] for row in found), *((term.estimate, term.std_error) for term in fit.coefficients)]
+        dense_results = [(wanted.estimates[term], wanted.error(term)) for term in terms]
+        np.testing.assert_allclose(np.array(results, float), np.array(dense_results, float), rtol=1e-6, atol=1e-6)
+
+
+def test_ten_thousand_poisson_cells_are_exact_without_noise(spark):
+    panel = with_cells(simulate(2_400, 40, seed=11), 18)
+    panel["county"] = np.maximum(panel.county, 44)
+    effect = np.sin(panel.county + panel.start * panel.period).where(panel.period >= 0).fillna(0)
+    panel["y"] = np.exp((np.cos(panel.site) + np.sin(panel.week) / 3 + (panel.x - 1000) / 4 + effect).astype(float))
+    ((fit, cells),) = fit_poisson_cells(spark, [panel], ("x",))
+    cells = cells.toArrow().to_pandas()
+    assert fit.converged and len(cells) > 10_000 and fit.terms["x"].estimate == pytest.approx(0.25)
+    np.testing.assert_allclose(cells.estimate, np.sin(cells.county + cells.start * cells.period), atol=1e-8)
+
+
+def test_poisson_cells_without_rows_or_without_enough_steps_are_reported(spark, panel, monkeypatch, caplog):
+    monkeypatch.setattr("footfall.estimation.cells.MAX_STEPS", 2)
+    *empty, unfinished = fit_poisson_cells(spark, [panel.head(0), panel.assign(y=0.0), panel])
+    for fit, cells in empty:
+        assert (fit.n_obs, fit.converged, fit.omitted_terms, cells.count()) == (0, None, ["ban", "x"], 0)
+    assert unfinished.fit.converged is False and "did not converge" in caplog.text
