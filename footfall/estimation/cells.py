@@ -70,6 +70,8 @@ def fit_cells(
     """
     if not model.family.is_canonical or model.screens or any(isinstance(term, Factor) for term in model.terms):
         raise ValueError("cells are fitted by least squares or Poisson, beside numeric terms only")
+    if model.statistics:
+        raise ValueError("a fit with cells gathers no statistics; use fit_models")
     rows = _labelled(df, entity, groups, model.cluster)
     cell = replace(cell, where=f"({cell.where}) and {Factor('group', tuple(groups)).has_level}")
     with_cells = replace(model, terms=(cell, *model.terms))

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from footfall.estimation import LEAST_SQUARES, POISSON, PROBIT, Factor, fit_cells
+from footfall.estimation import LEAST_SQUARES, POISSON, PROBIT, Factor, Statistic, fit_cells
 from footfall.operators.joins import BROADCAST_ROWS_SETTING
 from footfall.runtime import run_concurrently
 from tests.support.compare import rows
@@ -89,6 +89,11 @@ def test_degenerate_samples_give_nulls_and_wrong_designs_are_refused(spark, pane
         fit_cells(df, "site", replace(MODEL, family=PROBIT), GROUPS, cell)
 
 
+def test_statistics_are_refused_rather_than_ignored():
+    with pytest.raises(ValueError, match="no statistics"):
+        fit_cells(None, "site", replace(MODEL, statistics=(Statistic("rows", len),)), GROUPS, MODEL.time)
+
+
 def fit_poisson_cells(spark, panels, terms=MODEL.terms):
     model, cell = replace(MODEL, family=POISSON, terms=terms), Factor("period", ("period",), "period >= 0")
     fits = [partial(fit_cells, stored(spark, panel), "site", model, GROUPS, cell, partitions=3) for panel in panels]
