@@ -27,6 +27,10 @@ def key_columns(docs: DataFrame) -> list[Column]:
     return [part.alias(name) for name, part in zip(KEY, _key_of(docs))]
 
 
+def id_of(docs: DataFrame) -> Column:
+    return F.coalesce(docs["doc_id"].cast("long"), F.lit(_LAST_ID))
+
+
 def has_key(docs: DataFrame, found: DataFrame) -> list[Column]:
     """The condition that joins documents to what was found out about them."""
     return [part == found[name] for name, part in zip(KEY, _key_of(docs))]
@@ -64,4 +68,4 @@ def bounded_sample(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _key_of(docs: DataFrame) -> tuple[Column, Column]:
-    return F.coalesce(docs["doc_id"].cast("long"), F.lit(_LAST_ID)), F.xxhash64(docs["text"])
+    return id_of(docs), F.xxhash64(docs["text"])

@@ -9,6 +9,7 @@
 
 So every repeated window is found, and no pairs are listed, however often a passage occurs. Words are split at
 ASCII white space and compared byte for byte. Colliding hashes cost time, but never change the result.
+A text without a shared head is not shuffled; see :mod:`footfall.llm.findings`.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import add_columns, map_chunks, map_rows, numbers
-from footfall.llm.frames import KEY, has_key, keyed, on_all_cores
+from footfall.llm.findings import Findings
+from footfall.llm.frames import KEY, has_key, key_columns, keyed
 from footfall.llm.neighbours import matching_neighbours
 from footfall.llm.suffixes import SUFFIX_COLUMNS, repeated_windows
 from footfall.llm.words import combine, run_starts, sliding, split_words
-from footfall.operators.joins import lookup_side
 from footfall.operators.relational import derive, summarize
 from footfall.runtime import Store, materialize, scratch_tables, spread
 
@@ -52,15 +53,20 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         raise ValueError("a window needs at least one word")
     with scratch_tables(docs.sparkSession) as store:
         found = _by_document(_repeated_runs(docs, min_words, store), "start, stop, is_copy", materialize)
-    docs = on_all_cores(docs)
     cut = add_columns(
-        docs.join(found, has_key(docs, found), "left"),
+        found.suspects(docs).join(found.rows, has_key(docs, found.rows), "left"),
         _cut,
         f"text string, repeated_spans {_SPANS}, removed_spans {_SPANS}, n_repeated_words long, n_removed_words long",
         text=F.make_valid_utf8(docs["text"]),
-        runs=found["runs"],
+        runs=found.rows["runs"],
     )
-    return cut.drop(*(found[name] for name in found.columns))
+    whole = derive(
+        found.others(docs),
+        text="make_valid_utf8(text)",
+        **dict.fromkeys(("repeated_spans", "removed_spans"), f"cast(array() as {_SPANS})"),
+        **dict.fromkeys(("n_repeated_words", "n_removed_words"), "0L"),
+    )
+    return cut.drop(*(found.rows[name] for name in found.rows.columns)).unionByName(whole)
 
 
 def _repeated_runs(docs: DataFrame, min_words: int, store: Store) -> DataFrame:
@@ -68,18 +74,18 @@ def _repeated_runs(docs: DataFrame, min_words: int, store: Store) -> DataFrame:
     texts = derive(keyed(docs, "text"), text="make_valid_utf8(text)")
     schema = "head long, id long, variant long, start int, suffix int, stop int"
     shared = matching_neighbours(map_chunks(texts, partial(_choose_suffixes, min_words), schema), 1, store)
-    texts = texts.join(_by_document(shared, "start, suffix, stop", store), list(KEY))
-    texts = texts.selectExpr(*KEY, "binary(text) as text", "runs.start", "runs.suffix", "runs.stop")
+    found = _by_document(shared, "start, suffix, stop", store)
+    texts = found.suspects(docs).select(*key_columns(docs), "text").join(found.rows, list(KEY))
+    texts = texts.selectExpr(*KEY, "binary(make_valid_utf8(text)) as text", "runs.start", "runs.suffix", "runs.stop")
     runs = repeated_windows(map_rows(texts, _spell_suffixes, SUFFIX_COLUMNS), min_words, store)
     runs = runs.selectExpr(*KEY, "is_copy", "start", f"start + windows + {min_words - 1} as stop")
     runs = spread(runs, *KEY).sortWithinPartitions(*runs.columns)
     return map_chunks(runs, _join_runs, "id long, variant long, is_copy boolean, start int, stop int", None)
 
 
-def _by_document(rows: DataFrame, fields: str, store: Store) -> DataFrame:
+def _by_document(rows: DataFrame, fields: str, store: Store) -> Findings:
     """Each document's ``runs`` as one array, ready to be joined to the texts."""
-    packed = store(summarize(rows, KEY, runs=f"sort_array(collect_list(struct({fields})))"))
-    return lookup_side(packed, packed.selectExpr("coalesce(sum(size(runs)), 0)").first()[0])
+    return Findings(summarize(rows, KEY, runs=f"sort_array(collect_list(struct({fields})))"), store)
 
 
 def _choose_suffixes(min_words: int, batch: pa.RecordBatch) -> Sequence:

@@ -5,10 +5,10 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from footfall.llm.findings import Findings
 from footfall.llm.queries import repeated_passages
 from footfall.llm.repeats import remove_repeats
-from footfall.operators.joins import BROADCAST_ROWS_SETTING
-from footfall.runtime import local_frame
+from footfall.runtime import local_frame, materialize
 from tests.llm.support import by_id, documents, prose, text, words_of
 from tests.support.compare import rows
 
@@ -37,7 +37,6 @@ def assert_equal_to_all_windows(found, texts, width):
 def test_every_repeated_window_is_found_across_partitions_and_batches(spark, configure, width):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1 if width == 9 else 50)
-    configure(BROADCAST_ROWS_SETTING, 0)
     draw = random.Random(width)
     # So few words that suffixes agree for every length to the left and to the right.
     texts = ["".join(draw.choices(["a ", "a\n", "é😀  "], [1, 1, 2], k=draw.randint(0, 40))) for _ in range(60)]
@@ -60,6 +59,20 @@ def test_a_match_is_found_past_neighbours_that_differ_on_the_left(spark):
     assert_equal_to_all_windows(by_id(remove_repeats(documents(spark, texts))), dict(enumerate(texts)), 50)
 
 
+def test_few_documents_without_findings_are_suspected_and_none_with_them_is_missed(spark):
+    docs = spark.range(30_000).selectExpr("int(id) as doc_id", "0 as cell", "0 as bits")
+    found = Findings(spark.range(0, 30_000, 3), materialize)
+    suspects, others = ({row.doc_id for row in part(docs).collect()} for part in (found.suspects, found.others))
+    assert suspects >= set(range(0, 30_000, 3)) and len(suspects) < 10_010
+    assert others == set(range(30_000)) - suspects
+
+
+def test_a_full_bloom_filter_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr("footfall.llm.findings.BLOOM_CELLS", 1)
+    texts = [text(prose(seed % 60, 60)) for seed in range(100)] + [None, ""]
+    assert_equal_to_all_windows(by_id(remove_repeats(documents(spark, texts))), dict(enumerate(texts)), 50)
+
+
 def test_odd_tables_and_a_very_long_text(spark):
     passage, long = prose(1, 50), prose(2, 200_000)
     docs = [(1, text(passage), 7, 0)] * 2 + [(None, text(passage, ["end"]), 7, 0), (2, text(long, passage), 7, 0)]
