@@ -23,11 +23,13 @@ from footfall.estimation.families import POISSON, Family
 from footfall.estimation.model import Factor, Regressor, with_names
 from footfall.estimation.newton import MAX_STEPS, is_no_worse
 from footfall.estimation.results import Coefficient, Fit, small_sample_factor
+from footfall.estimation.statistics import Part, Statistic, expressions_read
 from footfall.estimation.sums import Sums
 from footfall.estimation.triangles import add_cells, condense
 from footfall.functions.literals import Sql, array_of, literal
 from footfall.functions.numeric import all_finite
 from footfall.operators.relational import derive, summarize
+from footfall.runtime import scratch_tables
 
 ROWS_PER_BLOCK = 500_000
 # Below this size a block is not worth a task of its own.
@@ -51,7 +53,8 @@ class MultiwayModel:
 
     Rows, omitted terms and clusters are as for a :class:`~footfall.estimation.model.Model`. The order of the
     effects does not matter. Those named in ``nested`` are taken to lie within the clusters, so the small-sample
-    correction does not count their levels. Levels and clusters are told apart by 64-bit hashes.
+    correction does not count their levels. Levels and clusters are told apart by 64-bit hashes. The ``statistics``
+    are gathered in the pass that finds the errors.
     """
 
     outcome: Sql
@@ -62,6 +65,7 @@ class MultiwayModel:
     where: Sql = "true"
     weight: Sql = "1"
     nested: tuple[str, ...] = ()
+    statistics: tuple[Statistic, ...] = ()
 
     def __post_init__(self):
         names = {factor.name for factor in self.effects}
@@ -69,6 +73,8 @@ class MultiwayModel:
             raise ValueError("a model needs sets of effects with different names, and only those can be nested")
         if not self.family.is_canonical:
             raise ValueError(f"{self.family} fits take one large set of effects only; use fit_models")
+        if len({statistic.name for statistic in self.statistics}) < len(self.statistics):
+            raise ValueError("the statistics of a model need different names")
 
 
 def fit_multiway(
@@ -87,19 +93,24 @@ def fit_multiway(
     row_count, cores = sizes[by_size[0]].rows if sizes else 1, df.sparkSession.sparkContext.defaultParallelism
     partitions = partitions or max(math.ceil(row_count / ROWS_PER_BLOCK), min(cores, row_count // FEWEST_BLOCK_ROWS))
 
-    with LevelExchange(_blocks(rows, model, entities, others, partitions), partitions) as exchange:
+    blocks = _blocks(rows, model, entities, others, partitions)
+    with LevelExchange(blocks, partitions) as exchange, scratch_tables(df.sparkSession) as store:
         search = _Search(exchange, model, len(others), max_sweeps)
         n_obs, names = int(search.sums.get("n_obs", 0)), [term.name for term in with_names(model.terms)]
         if not n_obs:
             levels = {factor.name: 0 for factor in model.effects}
-            return Fit([Coefficient(name, None) for name in names], 0, clusters=0, levels=levels).logged(model.outcome)
+            statistics = {statistic.name: statistic.of_no_rows for statistic in model.statistics}
+            omitted = [Coefficient(name, None) for name in names]
+            return Fit(omitted, 0, clusters=0, statistics=statistics, levels=levels).logged(model.outcome)
         converged = search.maximise()
-        scores = exchange.visit(
+        closing = exchange.visit(
             projections.send_projections,
-            search.bind(projections.cluster_scores),
-            "matrix int, cluster long, cells array<double>",
+            partial(search.bind(projections.close), statistics=model.statistics),
+            "matrix int, cluster long, cells array<double>, measured array<array<double>>",
         )
-        clusters, scores = condense(add_cells(scores, "matrix", "cluster"))[0]
+        closing = store(closing)
+        clusters, scores = condense(add_cells(closing.drop("measured"), "matrix", "cluster"))[0]
+        statistics = _statistics(closing, model.statistics) if model.statistics else {}
 
     counts = dict(zip(others, search.sums["levels"].tolist())) | {entities: search.sums["entities"]}
     levels, free, influences = {factor.name: int(counts[factor]) for factor in model.effects}, search.free.tolist(), {}
@@ -116,6 +127,7 @@ def fit_multiway(
         mean_outcome=float(search.sums["outcome"]) / n_obs,
         converged=converged,
         steps=search.steps,
+        statistics=statistics,
         levels=levels,
     ).logged((model.family, model.outcome))
 
@@ -207,6 +219,14 @@ class _Search:
         return True, explained
 
 
+def _statistics(closing: DataFrame, statistics: tuple[Statistic, ...]) -> dict[str, float | None]:
+    """Merge the few numbers that were ``measured`` of each block."""
+    totals = [Part(statistic.merge) for statistic in statistics]
+    for (measured,) in closing.select("measured").dropna().collect():
+        totals = [total.with_cells(cells) for total, cells in zip(totals, measured)]
+    return {statistic.name: statistic.value(total) for statistic, total in zip(statistics, totals)}
+
+
 def _usable_rows(df: DataFrame, model: MultiwayModel) -> DataFrame:
     numbers = [model.outcome, model.weight, *(term.expression for term in with_names(model.terms))]
     conditions = [
@@ -236,10 +256,12 @@ def _blocks(
 ) -> DataFrame:
     """Deal out the rows. Entities with the same least hash in the next set lie together, to keep sweeps small."""
     terms = array_of(f"double({term.expression})" for term in with_names(model.terms))
+    read = array_of(f"coalesce(double({value}), double('nan'))" for value in expressions_read(model.statistics))
     rows = rows.selectExpr(
         f"double({model.outcome}) as y",
         f"double({model.weight}) as weight",
         f"cast({terms} as array<double>) as x",
+        f"cast({read} as array<double>) as read",
         f"cast({array_of(map(_level, others))} as array<bigint>) as levels",
         f"{_level(model.cluster)} as cluster",
         f"{_level(entities) if entities else 0} as entity",

@@ -8,7 +8,7 @@ shards: each of its groups, called entities here, lies within a block and is sol
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark import TaskContext
 
 from footfall.estimation.exchange import Arrays, pack_block
 from footfall.estimation.families import Family
+from footfall.estimation.statistics import FittedBlock, Part, Statistic, expressions_read
 from footfall.estimation.sums import Sums, run_starts
 from footfall.estimation.triangles import as_cells, as_matrix
 from footfall.runtime import ship_with_tasks
@@ -34,6 +35,7 @@ def make_block(batches: Iterator[pa.RecordBatch], family: Family, has_entities:
         levels, codes = np.unique(as_matrix(rows["levels"]).view(np.uint64).T, return_inverse=True)
         block = {name: rows[name].to_numpy() for name in ("y", "weight", "cluster", *["entity"] * has_entities)}
         block |= {"x": as_matrix(rows["x"]).T.copy(), "levels": levels, "codes": codes.astype(np.int32)}
+        block["read"] = as_matrix(rows["read"]).T.copy()
         if has_entities:
             # Entity effects absorb any shift, so measuring from the entity's first row only gains precision.
             starts = run_starts(block["entity"])
@@ -53,7 +55,7 @@ class _Rows:
         at = ~is_dropped[block["codes"]].any(axis=0) if is_dropped.any() else slice(None)
         self.y, self.weight, self.cluster = (block[name][at] for name in ("y", "weight", "cluster"))
         self.x, self.codes, self.level_count = block["x"][:, at], block["codes"][:, at], len(sent)
-        self.starts = run_starts(block["entity"][at]) if "entity" in block else None
+        self.starts, self.positions = run_starts(block["entity"][at]) if "entity" in block else None, at
 
         spread, by_column = np.zeros((sent.shape[1], len(self.y))), sent.T.copy()
         for codes in self.codes:
@@ -179,13 +181,35 @@ def halve_step(shard: Arrays) -> None:
     shard["effects"] -= shard["step"]
 
 
-def cluster_scores(number: int, block: Arrays, sent: np.ndarray, family: Family, coefficients: np.ndarray) -> pa.Table:
-    """Each cluster's score for every term, less what all the effects take up."""
+def close(
+    number: int,
+    block: Arrays,
+    sent: np.ndarray,
+    family: Family,
+    coefficients: np.ndarray,
+    statistics: Sequence[Statistic],
+) -> pa.Table:
+    """Each cluster's score for every term, less what all the effects take up.
+
+    The first row also carries what each of the ``statistics`` has ``measured`` of the block.
+    """
     rows = _Rows(block, sent, family, coefficients)
     clusters, cluster = np.unique(rows.cluster, return_inverse=True)
     scores = np.zeros((len(clusters), len(coefficients)))
     np.add.at(scores, cluster, (rows.centred(rows.x - rows.spread[:-1]) * rows.score).T)
-    return pa.table({"matrix": np.zeros(len(clusters), np.int32), "cluster": clusters, "cells": as_cells(scores)})
+    measured = [None] * len(clusters)
+    if statistics and len(clusters):
+        columns = dict(zip(expressions_read(statistics), block["read"][:, rows.positions]))
+        fitted = FittedBlock(rows.y, family.mean(rows.eta), rows.weight, None, columns)
+        measured[0] = [Part.of(statistic, fitted).cells for statistic in statistics]
+    return pa.table(
+        {
+            "matrix": np.zeros(len(clusters), np.int32),
+            "cluster": clusters,
+            "cells": as_cells(scores),
+            "measured": pa.array(measured, pa.list_(pa.list_(pa.float64()))),
+        }
+    )
 
 
 ship_with_tasks(__name__)

@@ -15,13 +15,14 @@ class FittedBlock:
     """Some of a fit's rows, as arrays: all rows of some entities, which ``entity`` numbers within the block.
 
     ``fitted`` is the expected outcome with all fixed effects. ``columns`` holds what the statistics asked to
-    read, with null as NaN. A block is never empty.
+    read, with null as NaN. A block is never empty. A fit with freely chosen effects has no entities: its blocks
+    hold any rows, and ``entity`` is None.
     """
 
     y: np.ndarray
     fitted: np.ndarray
     weight: np.ndarray
-    entity: np.ndarray
+    entity: np.ndarray | None
     columns: Mapping[str, np.ndarray]
 
 
@@ -69,4 +70,9 @@ class Part:
         return self if other.cells is None else self.with_cells(other.cells)
 
 
+def expressions_read(statistics: Sequence[Statistic]) -> list[str]:
+    """What the statistics read, each expression once."""
+    return list(dict.fromkeys(expression for statistic in statistics for expression in statistic.reads))
+
+
 ship_with_tasks(__name__)

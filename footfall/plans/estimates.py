@@ -83,6 +83,16 @@ def term_table(spark: SparkSession, keys: Sequence[str], fits: Fits, **level_cou
     return _per_fit(spark, keys, fits, ", ".join([_TERM_COLUMNS, *(f"{name} bigint" for name in level_counts)]), terms)
 
 
+def measured_terms(spark: SparkSession, keys: Sequence[str], fits: Fits, names: Sequence[str]) -> DataFrame:
+    """A row per fit and numeric term, with a column for each of the fit's statistics in ``names``."""
+
+    def terms(fit: Fit) -> Iterable[tuple]:
+        for name, term in fit.terms.items():
+            yield name, term.estimate, term.std_error, fit.n_obs, *map(fit.statistics.get, names)
+
+    return _per_fit(spark, keys, fits, f"{_TERM_COLUMNS}, {typed(names, 'double')}", terms)
+
+
 def year_gap_tests(spark: SparkSession, suite: Suite, fits: Fits) -> DataFrame:
     """Wald tests that the year and unemployment coefficients are both zero."""
     schema = "statistic double, df int, p_value double"

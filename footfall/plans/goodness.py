@@ -43,10 +43,13 @@ def _treated_sites(rows: FittedBlock) -> int:
     return len(np.unique(rows.entity[rows.columns[_BAN] == 1]))
 
 
-POISSON_STATISTICS = (
+LIKELIHOOD_STATISTICS = (
     Statistic("deviance", _deviance),
     Statistic("log_likelihood", _log_likelihood),
     Statistic("pseudo_r2", _likelihood_sums, _pseudo_r2),
+)
+POISSON_STATISTICS = (
+    *LIKELIHOOD_STATISTICS,
     Statistic("largest_error", lambda rows: np.abs(rows.y - rows.fitted).max(), merge=np.maximum),
     Statistic("treated_mean", _treated_sums, lambda total, count: total / count if count else None, reads=(_BAN,)),
     Statistic("treated_sites", _treated_sites, reads=(_BAN,), of_no_rows=0.0),

@@ -25,6 +25,7 @@ from footfall.estimation import (
 from footfall.functions.literals import is_in, literal
 from footfall.operators.relational import summarize
 from footfall.plans.estimates import EVENT_NOISE
+from footfall.plans.goodness import LIKELIHOOD_STATISTICS
 from footfall.plans.models import (
     BASELINE_DAYS,
     BY_STATE,
@@ -41,6 +42,8 @@ from footfall.settings import DEFAULTS, Settings
 BY_SITE = Factor("site", (SITE,))
 COUNTY_WEEK = Factor("county_week", ("county_fips", "eyear", "eweek"))
 WEEKDAY = Factor("weekday", ("dow",))
+# Weekly shocks of ever smaller areas.
+WEEKLY_SHOCKS = Factor("week", ("eyear", "eweek")), Factor("state_week", ("state_fips", "eyear", "eweek")), COUNTY_WEEK
 
 SPLITS = ("state_fips", "naics_code")
 # The conditions that a site's change is regressed on, as its means over the policy year.
@@ -76,6 +79,22 @@ def fit_within_county_weeks(sample: DataFrame) -> Fits:
     return dict(zip(models, run_concurrently(sample.sparkSession, fitting)))
 
 
+def fit_by_weekly_shocks(sample: DataFrame, shocks: Sequence[Factor] = WEEKLY_SHOCKS) -> Fits:
+    """The main Poisson terms with effects per site, per weekday and per level of one of ``shocks``, by its name.
+
+    The likelihood statistics show what finer shocks explain, and the terms whether a policy's effect outlasts them.
+    """
+
+    def fit(shock: Factor) -> Fit:
+        within_states = not {"state_fips", "county_fips"}.isdisjoint(shock.columns)
+        nested = (BY_SITE.name, shock.name) if within_states else (BY_SITE.name,)
+        model = MultiwayModel("visitors", _MAIN_MODEL.terms, (BY_SITE, shock, WEEKDAY), BY_STATE, nested=nested)
+        return fit_multiway(core_rows(sample), replace(model, statistics=LIKELIHOOD_STATISTICS))
+
+    fits = run_concurrently(sample.sparkSession, [partial(fit, shock) for shock in shocks])
+    return {(shock.name,): fitted for shock, fitted in zip(shocks, fits)}
+
+
 def county_ban_effects(sample: DataFrame, window: StudyWindow = WINDOW) -> DataFrame:
     """The elective ban's effect on log daily visits for every county, start cohort and relative day, from one fit."""
     days = Factor("period", ("period",), f"not {is_in('period', BASELINE_DAYS)}")

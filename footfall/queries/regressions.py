@@ -119,6 +119,13 @@ def county_week_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.term_table(spark, ["family"], fits, county_weeks=heterogeneity.COUNTY_WEEK.name)
 
 
+def weekly_shock_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main Poisson terms under national, state and county weekly effects, and how well each choice fits."""
+    sample = Study.of_window(spark, data_dir).site_sample(heterogeneity.COLUMNS_READ)
+    names = [statistic.name for statistic in goodness.LIKELIHOOD_STATISTICS]
+    return estimates.measured_terms(spark, ["shocks"], heterogeneity.fit_by_weekly_shocks(sample), names)
+
+
 def county_ban_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elective ban's effect for every county, start cohort and relative day, all estimated jointly."""
     return heterogeneity.county_ban_effects(Study.of_window(spark, data_dir).site_sample(heterogeneity.COLUMNS_READ))

@@ -33,6 +33,13 @@ def fit(rows, y, terms, family="poisson", unit="placekey", cluster="state_fips")
     return fit_dense(usable(rows, y, terms, family, unit), terms, [[unit], TIME], cluster, family)
 
 
+def likelihood_statistics(y, m):
+    factorials = sum(math.lgamma(value + 1) for value in y)
+    fitted, constant = ((y * np.log(mean) - mean).sum() - factorials for mean in (m, y.mean()))
+    deviance = 2 * (sum(a * math.log(a / b) for a, b in zip(y, m) if a) - (y - m).sum())
+    return {"deviance": deviance, "log_likelihood": fitted, "pseudo_r2": 1 - fitted / constant}
+
+
 def term_rows(result, terms=None, **key):
     """A row per term. Beyond the query's columns, each carries the whole ``fit``."""
     shared = dict(n_obs=len(result.rows), fit=result)
@@ -168,12 +175,8 @@ class Regressions:
     def custom_fit_statistics(self):
         for key, result in self._grid:
             y, m, treated = result.response, result.fitted, result.rows.query("elective_ban == 1")
-            factorials = sum(math.lgamma(value + 1) for value in y)
-            fitted, constant = ((y * np.log(mean) - mean).sum() - factorials for mean in (m, y.mean()))
             values = {
-                "deviance": 2 * (sum(a * math.log(a / b) for a, b in zip(y, m) if a) - (y - m).sum()),
-                "log_likelihood": fitted,
-                "pseudo_r2": 1 - fitted / constant,
+                **likelihood_statistics(y, m),
                 "largest_error": np.abs(y - m).max(),
                 "treated_mean": treated.y.mean(),
                 "treated_sites": treated.placekey.nunique(),
@@ -205,6 +208,15 @@ class Regressions:
             county_weeks = result.rows.groupby(effects[2]).ngroups
             yield from (dict(row, county_weeks=county_weeks) for row in term_rows(result, family=family))
 
+    def weekly_shock_fits(self):
+        rows = self._sites.dropna(subset=["visitors", *MAIN])
+        for shocks, area in (("week", []), ("state_week", ["state_fips"]), ("county_week", ["county_fips"])):
+            effects = [["placekey"], ["dow"], [*area, "eyear", "eweek"]]
+            kept = drop_separated(rows.assign(y=rows.visitors), effects, "poisson")
+            result = fit_dense(kept, MAIN, effects, "state_fips", "poisson", counted=(1,) if area else (1, 2))
+            statistics = likelihood_statistics(result.response, result.fitted)
+            yield from (row | statistics for row in term_rows(result, shocks=shocks))
+
     def county_ban_effects(self):
         rows = usable(*self._site_logs["visitors"], WITH_COHORTS, "ols")
         found = rows[rows.elective_start.notna() & ~rows.elective_days.isin((-21, -14))]

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from footfall.estimation import PROBIT, Factor, MultiwayModel, Regressor, fit_multiway
+from footfall.estimation import PROBIT, Factor, MultiwayModel, Regressor, Statistic, fit_multiway
 from footfall.estimation.exchange import LevelExchange
 from footfall.runtime import run_concurrently
 from tests.support.dense import drop_separated, fit_dense
@@ -45,6 +45,7 @@ def assert_matches_dummies(fit, panel, model):
     for name in TERMS:
         assert fit.terms[name].estimate == pytest.approx(wanted.estimates[name], rel=1e-7)
         assert fit.terms[name].std_error == pytest.approx(wanted.error(name), rel=1e-6)
+    return wanted
 
 
 def fit_all(df, models, **options):
@@ -86,6 +87,37 @@ def test_terms_that_the_effects_absorb_are_omitted(df, panel, caplog):
     assert_matches_dummies(fit, panel, model)
 
 
+def test_statistics_match_a_dense_fit_and_share_the_pass_for_the_errors(df, panel, monkeypatch):
+    visit, passes = LevelExchange.visit, []
+
+    def visit_and_record(self, *steps):
+        passes.append(self)
+        return visit(self, *steps)
+
+    monkeypatch.setattr(LevelExchange, "visit", visit_and_record)
+    statistics = (
+        Statistic("squared_error", lambda rows: rows.weight @ (rows.y - rows.fitted) ** 2, of_no_rows=0.0),
+        Statistic("mean_fitted", lambda rows: (rows.fitted.sum(), len(rows.y)), lambda total, count: total / count),
+        Statistic("least_fitted", lambda rows: rows.fitted.min(), merge=np.minimum),
+        Statistic("never_treated", lambda rows: rows.fitted @ np.isnan(rows.columns["start"]), reads=("start",)),
+    )
+    model = replace(BASE, weight="w", statistics=statistics)
+    fit = fit_multiway(df, model, partitions=3)
+    assert len(passes) == passes[0].sweeps + 1
+    wanted = assert_matches_dummies(fit, panel, model)
+    assert fit.statistics == pytest.approx(
+        {
+            "squared_error": wanted.rows.w @ (wanted.response - wanted.fitted) ** 2,
+            "mean_fitted": wanted.fitted.mean(),
+            "least_fitted": wanted.fitted.min(),
+            "never_treated": wanted.fitted[wanted.rows.start.isna()].sum(),
+        }
+    )
+    assert list(fit_multiway(df, replace(model, where="false")).statistics.values()) == [0, None, None, None]
+    with pytest.raises(ValueError, match="different names"):
+        replace(model, statistics=statistics * 2)
+
+
 def test_degenerate_fits_are_reported(df):
     separating = (*TERMS, Regressor("closed", "int(y = 0 and week = 4)"))
     no_rows, no_visits, one_state, no_optimum = fit_all(
