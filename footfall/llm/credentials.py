@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.literals import is_in, struct_of
-from footfall.llm.batches import map_chunks
+from footfall.llm.batches import add_columns, map_chunks
 from footfall.llm.frames import KEY, key_columns, keyed, other_columns
 from footfall.operators.joins import lookup_side, narrow_rows
 from footfall.operators.relational import derive, summarize
@@ -134,6 +134,29 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
     return rows.selectExpr("row.*", f"coalesce(spans, {no_spans}) as spans")
 
 
+def redact_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH) -> DataFrame:
+    """Like :func:`find_secrets`, with each span of ``text`` replaced by its role, as in ``[SECRET]``.
+
+    Overlapping spans become one placeholder, named after the first. ``spans`` still refers to the original text.
+    A valid text without spans, null included, comes back unchanged.
+    """
+    found = find_secrets(docs, detectors, reach)
+    return add_columns(found, _redact, "text string", text=F.make_valid_utf8("text"), spans=F.col("spans"))
+
+
+def _redact(batch: pa.RecordBatch) -> Sequence:
+    return [list(map(_with_placeholders, batch["text"].to_pylist(), batch["spans"].to_pylist()))]
+
+
+def _with_placeholders(text: str | None, spans: Sequence[dict]) -> str | None:
+    pieces, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            pieces += text[done : span["start"]], f"[{span['role'].upper()}]"
+        done = max(done, span["stop"])
+    return "".join([*pieces, text[done:]]) if spans else text
+
+
 def _linked(candidates: DataFrame, reach: int) -> DataFrame:
     """The candidates to report, with their ``partners``."""
     places, columns = [*KEY, "scope", "bin"], candidates.columns

@@ -148,6 +148,25 @@ class Manifest:
         versions = with_fields(self._with_paths(changed), f"struct({copies})", ["copies"])
         return derive(versions, new_root=f"coalesce({_last('copies')}.digest, new_leaf)")
 
+    def differences(self, docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+        """Where a copy of the corpus departs from the manifest, which must have been built from the same ``fields``.
+
+        A row names a ``source`` and ``doc_id``, and counts the leaves that the copy lacks (``n_missing``) and its rows
+        that are no leaf (``n_added``). Its ``change`` is ``missing``, ``added`` or, with both, ``altered``. Every
+        repeat of a row counts, and a null id or source is one like any other. There is no row exactly if the copy
+        has the manifest's root. Only digests are shuffled, after each task has added up its repeats.
+        """
+        listed = self.leaves.selectExpr("source", "doc_id", "leaf", "-1 as surplus")
+        present = docs.selectExpr("source", "doc_id", f"{leaf_digest(fields)} as leaf", "1 as surplus")
+        balance = summarize(listed.union(present), ["source", "doc_id", "leaf"], surplus="sum(surplus)")
+        counts = summarize(
+            balance.where("surplus != 0"),
+            ["source", "doc_id"],
+            n_missing="sum(greatest(-surplus, 0))",
+            n_added="sum(greatest(surplus, 0))",
+        )
+        return derive(counts, change="if(n_added = 0, 'missing', if(n_missing = 0, 'added', 'altered'))")
+
     def _with_paths(self, leaves: DataFrame) -> DataFrame:
         return self.shape.with_paths(derive(leaves, tree="struct(source)"), self.blocks).drop("tree")
 

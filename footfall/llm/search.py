@@ -81,6 +81,16 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
     return map_chunks(texts, _invert, _INDEX_COLUMNS, chunk_bytes=segment_bytes)
 
 
+def further_segments(index: DataFrame, docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+    """The rows to append to a stored ``index`` so that it also holds ``docs``, which count as further documents.
+
+    Segments hold no figure of the whole corpus, so the old ones stay as they are, and a search gives the same
+    result as on an index built anew. Append one batch of documents before indexing the next.
+    """
+    (first_free,) = index.selectExpr("coalesce(max(segment) + 1, 0)").first()
+    return derive(build_index(docs, segment_bytes), segment=f"segment + {first_free}")
+
+
 def search(
     index: DataFrame, queries: DataFrame, k: int = 10, scoring: Bm25 = Bm25(), terms_per_block: int = TERMS_PER_BLOCK
 ) -> DataFrame:

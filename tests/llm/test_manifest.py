@@ -114,3 +114,21 @@ def test_the_audit_fails_exactly_the_texts_that_lost_a_line_feed(spark, small_di
         wanted.append((doc_id, leaf, subroot, root, digest(*proof), folded, seen == text))
     assert rows(tamper_audit(spark, small_dir)) == sorted(wanted)
     assert {row[-1] for row in wanted} == {True, False}
+
+
+def test_a_copy_is_compared_with_the_manifest_row_by_row(spark):
+    same = [(1, "a", "en", 1, "x"), (None, None, None, None, None), (2, "a", "en", 10**6, "long " * 200_000)]
+    twice = (3, "b", "en", 1, "y")
+    before = [*same, twice, twice, (4, "b", "en", 0, ""), (5, "b", "en", 1, "z")]
+    after = [*same, twice, (4, "b", "en", 0, None), (5, None, "en", 1, "z"), (None, None, None, None, "new")]
+    docs, copy = (local_frame(spark, table, SCHEMA).selectExpr("*", "7 as leaf") for table in (before, after))
+    manifest = build_manifest(docs)
+    assert manifest.differences(docs).collect() == []
+    assert set(map(tuple, manifest.differences(copy).collect())) == {
+        ("b", 3, 1, 0, "missing"),
+        ("b", 4, 1, 1, "altered"),
+        ("b", 5, 1, 0, "missing"),
+        (None, 5, 0, 1, "added"),
+        (None, None, 0, 1, "added"),
+    }
+    assert sum(row.n_missing for row in manifest.differences(docs.limit(0)).collect()) == len(before)

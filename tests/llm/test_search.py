@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from footfall.llm.queries import benchmark_search
-from footfall.llm.search import Bm25, Postings, best_documents, build_index, search
+from footfall.llm.search import Bm25, Postings, best_documents, build_index, further_segments, search
 from footfall.llm.sql import BENCHMARK_SEARCH
 from footfall.operators.joins import BROADCAST_ROWS_SETTING
 from footfall.runtime import local_frame, materialize
@@ -99,3 +99,14 @@ def test_the_benchmark_search_matches_its_sql(spark, data_root):
     found = benchmark_search(spark, folder)
     assert found.dtypes[1:] == [("rank", "int"), ("doc_id", "bigint"), ("score", "bigint")]
     assert_same_rows(found, run_sql(BENCHMARK_SEARCH, folder))
+
+
+def test_an_index_that_grew_in_batches_ranks_like_one_of_the_whole_corpus(spark, tmp_path):
+    draw, schema, path = random.Random(3), "doc_id long, text string", str(tmp_path / "index")
+    texts = [" ".join(f"w{int(draw.paretovariate(0.5))}" for _ in range(draw.randint(0, 30))) for _ in range(120)]
+    docs, asked = list(enumerate([None, *texts])), list(enumerate(texts[::10]))
+    build_index(local_frame(spark, [], schema)).write.parquet(path)
+    for batch in (docs[60:], [], docs[:60]):
+        further_segments(spark.read.parquet(path), local_frame(spark, batch, schema), 500).write.parquet(path, "append")
+    found = search(spark.read.parquet(path), local_frame(spark, asked, "name long, text string"), k=5)
+    assert rows(found.drop("text")) == sorted(score_everything(docs, asked, 5, 8, 75))
