@@ -98,13 +98,15 @@ def fit_cells(
         solution, n_obs = _Solution.of(shared), round(shared["rows"][-1])
         free = solution.free
         pulls = system.map(partial(_cluster_pulls, solution), "_cluster string, cells array<double>")
-        pulls = store(add_cells(pulls, "_cluster"))
-        clusters, triangle = condense(derive(pulls, matrix="0")).get(0, (0, None))
+        pulls = store(derive(add_cells(pulls, "_cluster"), _rows="cells[0]", cells=f"slice(cells, 2, {len(free)})"))
+        # A cluster whose rows were all dropped does not count, though its cells are still listed.
+        found = condense(derive(pulls.where("_rows > 0"), matrix="0"))
+        clusters, triangle = found.get(0, (0, np.zeros((0, len(free)))))
 
         time_levels, terms = np.count_nonzero(shared["rows"][:times]), (free[free >= times] - times).tolist()
         parameters = time_levels + round(shared["free_cells"]) + len(terms)
         factor = small_sample_factor(clusters, n_obs, parameters) if clusters > 1 and n_obs > parameters else None
-        pulls = lookup_side(pulls, clusters * (2 + 8 * len(free) // NARROW_ROW_BYTES))
+        pulls = lookup_side(pulls.drop("_rows"), pulls.count() * (2 + 8 * len(free) // NARROW_ROW_BYTES))
         system = replace(system, pieces=system.pieces.join(pulls, "_cluster"))
         estimate = partial(_estimate_cells, solution, triangle, factor, level_keys)
         estimated = materialize(system.map(estimate, "estimate double, std_error double, cell_rows bigint", key_schema))
@@ -422,10 +424,11 @@ def _cells_taking_part(times: np.ndarray, dependencies: np.ndarray, group: _Grou
 
 
 def _cluster_pulls(solution: _Solution, group: _Group) -> Sequence:
-    """How far the group's rows in each cluster pull the shared coefficients."""
+    """How many rows the group has in each cluster, and then how far they pull the shared coefficients."""
     scores = group.scores(solution)
     left = scores[:, group.layout.shared[solution.free]] - scores[:, group.free] @ group.response[:, solution.free]
-    return [group.table["_cluster"], as_cells(left @ solution.inverse)]
+    rows = [piece["rows"][-1] for piece in group.pieces]
+    return [group.table["_cluster"], as_cells(np.column_stack([rows, left @ solution.inverse]))]
 
 
 def _estimate_cells(

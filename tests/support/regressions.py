@@ -240,8 +240,9 @@ class Regressions:
         result = fit_dense(rows, [*map(str, cells), *WITH_COHORTS], [["placekey"], TIME], "state_fips", "poisson")
         for key, cell in cells.astype(str).items():
             b, s = zero_below(result.estimates[cell], 1e-6), zero_below(result.error(cell), 1e-6)
-            values = dict(estimate=b, std_error=s, cell_rows=int(rows[cell].sum()), n_obs=len(rows), converged=True)
-            yield dict(zip(("county_fips", "cohort", "period"), key), **values, effect=b and math.expm1(b))
+            values = dict(estimate=b, std_error=s, cell_rows=int(rows[cell].sum()), n_obs=len(rows))
+            values |= dict(effect=b and math.expm1(b), converged=True)
+            yield dict(zip(("county_fips", "cohort", "period"), key), **values)
 
     def site_change_regression(self):
         exposures = ["elective_ban", "surgical2", HOME, NEW, "unemployment_rate", "surgical_site"]

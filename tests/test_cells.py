@@ -125,6 +125,13 @@ def test_poisson_cells_match_dummies_once_rows_without_a_finite_effect_are_dropp
         np.testing.assert_allclose(np.array(results, float), np.array(dense_results, float), rtol=1e-6, atol=1e-6)
 
 
+def test_a_cluster_without_any_visit_changes_no_error(spark, panel):
+    is_open = panel.state != 9
+    closed, absent = fit_poisson_cells(spark, [panel.assign(y=panel.y.where(is_open, 0)), panel[is_open]])
+    assert closed.fit.clusters == absent.fit.clusters == panel.state.nunique() - 1
+    assert closed.fit.terms["x"].std_error == pytest.approx(absent.fit.terms["x"].std_error)
+
+
 def test_ten_thousand_poisson_cells_are_exact_without_noise(spark):
     panel = with_cells(simulate(2_400, 40, seed=11), 18)
     panel["county"] = np.maximum(panel.county, 44)
