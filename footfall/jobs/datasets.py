@@ -40,6 +40,7 @@ SITE_PANEL = CsvDataset(
     "combined_analytic",
     "placekey string, date date, state_fips string, county_fips string, pop bigint, "
     f"{_VISITS}, {_POLICY}, {_RATES}, {_TRAITS}",
+    compression="gzip",
     by_month=True,
 )
 STATE_PANEL = CsvDataset(

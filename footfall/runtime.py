@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,12 +23,52 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 INPUT_BYTES_PER_TASK = 64 << 20
 
+# A task that writes text into subfolders keeps a file open for each. Otherwise it would sort, and spill, all its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 400}
+
 # Spark gives this size to rows whose size it does not know.
 _UNKNOWN_SIZE = 2**63 - 1
 
 T = TypeVar("T")
 Store = Callable[[DataFrame], DataFrame]
 
+# Per session and setting: the session's own value, then that of each block that is open.
+_held_values: dict[tuple, list] = {}
+_held_lock = threading.Lock()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Hold session settings within a ``with`` block. Other threads see them too, so they must change no result.
+
+    Blocks may overlap in any order; the session gets its own value back when the last one ends.
+    """
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(_held(spark, key, value))
+        yield
+
+
+@contextmanager
+def _held(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    slot = spark._jsparkSession, key
+    with _held_lock:
+        own = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        values = _held_values.setdefault(slot, [own])
+        values.append(value)
+    try:
+        yield
+    finally:
+        with _held_lock:
+            del values[values.index(value, 1)]
+            if len(values) == 1:
+                del _held_values[slot]
+            if values[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[-1])
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may fall back to a temporary one."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.functions.literals import is_in
-from footfall.runtime import input_bytes, local_frame
+from footfall.runtime import UNSORTED_WRITES, configured, input_bytes, local_frame
 from footfall.sources.files import Folder
 from footfall.sources.schemas import SOURCE_FILE, with_source_file
 
@@ -58,7 +58,8 @@ _HEADER_SCAN = {
 def write_csv(df: DataFrame, path: str, compression: str = "none", partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files with headers, doubled quotation marks and null as ``NA``."""
     writer = df.write.options(**_DIALECT, lineSep="\n", compression=compression, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.partitionBy(*partition_by).csv(path)
+    with configured(df.sparkSession, UNSORTED_WRITES if partition_by else {}):
+        writer.partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
