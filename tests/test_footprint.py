@@ -1,12 +1,14 @@
 """What the jobs write, shuffle and hold in memory."""
 
 import gzip
+import time
 from pathlib import Path
 
 from pyspark.sql.types import StructType
 
 from footfall import runtime
-from footfall.jobs import datasets
+from footfall.jobs import build, datasets
+from footfall.study import Study
 from tests.support.compare import rows
 from tests.support.usage import stages_run
 
@@ -49,3 +51,23 @@ def test_overlapping_blocks_leave_the_settings_as_they_were(spark, configure):
         first.__exit__(None, None, None)
         assert [spark.conf.get(key) for key in keys] == ["b", "b"]
     assert [spark.conf.get(key, None) for key in keys] == ["a", None]
+
+
+def test_the_build_leaves_the_analysis_no_shuffle_files(spark, tmp_path, monkeypatch):
+    folders = [Path(folder.getPath()) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    for extract in datasets.EXTRACTS:
+        extract.write(filled(spark, extract), tmp_path)
+    monkeypatch.setattr(build, "SIDE_FEEDS", ())
+    monkeypatch.setattr(build, "OUTPUTS", {datasets.SITE_PANEL: "site_day_panel"})
+    study, before = Study(spark, tmp_path), shuffle_files()
+    study.site_day_panel = filled(spark, datasets.SITE_PANEL).repartition(2)
+    build.build_panels(study, tmp_path, tmp_path)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert datasets.SITE_PANEL.read(spark, tmp_path).count() == 1800
