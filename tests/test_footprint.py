@@ -4,6 +4,7 @@ import gzip
 import time
 from pathlib import Path
 
+import pytest
 from pyspark.sql.types import StructType
 
 from footfall import runtime
@@ -71,3 +72,8 @@ def test_the_build_leaves_the_analysis_no_shuffle_files(spark, tmp_path, monkeyp
         time.sleep(0.1)
     assert not shuffle_files() - before
     assert datasets.SITE_PANEL.read(spark, tmp_path).count() == 1800
+
+
+@pytest.mark.parametrize("dataset", [datasets.DAILY_VISITS, datasets.WEEKLY_STATS, datasets.TRACT_VISITS])
+def test_the_inputs_of_the_build_are_stored_compactly(spark, tmp_path, dataset):
+    assert_stored_compactly(spark, dataset, tmp_path)
