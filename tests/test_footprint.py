@@ -77,3 +77,7 @@ def test_the_build_leaves_the_analysis_no_shuffle_files(spark, tmp_path, monkeyp
 @pytest.mark.parametrize("dataset", [datasets.DAILY_VISITS, datasets.WEEKLY_STATS, datasets.TRACT_VISITS])
 def test_the_inputs_of_the_build_are_stored_compactly(spark, tmp_path, dataset):
     assert_stored_compactly(spark, dataset, tmp_path)
+
+
+def test_block_group_visits_are_stored_compactly(spark, tmp_path):
+    assert_stored_compactly(spark, datasets.BLOCK_GROUP_VISITS, tmp_path)
