@@ -54,12 +54,21 @@ def site_day_panel(site_days: DataFrame, calendar: DataFrame, county_rates: Data
     Case rates are matched on state and county together, so they are 0 for a site whose county lies
     outside its listed state, as they are before the first case report.
     """
+    return with_county_rates(site_days.join(F.broadcast(calendar), STATE_DAY), county_rates)
+
+
+def with_county_rates(policy_days: DataFrame, county_rates: DataFrame) -> DataFrame:
+    """The site panel, from site days that have their calendar and policy columns."""
     site = ("state_fips", "county_fips", "pop")
-    return (
-        site_days.join(F.broadcast(calendar), STATE_DAY)
-        .join(county_rates, ["state_fips", "county_fips", "date"], "left")
-        .selectExpr(*SITE_DAY, *site, *VISITS, *CALENDAR, *POLICY, *_RATES_OR_ZERO, *SITE_TRAITS)
-    )
+    rows = policy_days.join(county_rates, ["state_fips", "county_fips", "date"], "left")
+    return rows.selectExpr(*SITE_DAY, *site, *VISITS, *CALENDAR, *POLICY, *_RATES_OR_ZERO, *SITE_TRAITS)
+
+
+def widened(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add the other columns of a small ``lookup`` to ``rows`` in place, matching the shared ones, nulls included."""
+    shared = {name: f"_{name}" for name in lookup.columns if name in rows.columns}
+    matches = F.expr(" and ".join(f"{name} <=> {other}" for name, other in shared.items()))
+    return rows.join(F.broadcast(lookup.withColumnsRenamed(shared)), matches).drop(*shared.values())
 
 
 def state_day_panel(

@@ -64,11 +64,14 @@ def site_day_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
 def sorted_panel_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the main panel in the order of event time: each row's place, and whether the event window's read has it."""
     store, folder = datasets.EVENT_ORDERED_PANEL, output_folder(spark, output_dir)
-    store.write(Study(spark, data_dir).site_day_panel, folder)
-    window = store.read(spark, folder, [-EVENT_DAYS], [EVENT_DAYS], position="position")
+    study = Study(spark, data_dir)
+    with study.sized_by_feeds():
+        slim, complete = study.slim_site_panel(store.keys)
+        store.write(slim, folder, complete=complete)
+    window = store.positions(spark, folder, [-EVENT_DAYS], [EVENT_DAYS])
+    in_range = f"position >= {window.start} and position < {window.stop} as in_range"
     rows = store.read(spark, folder, position="position")
-    flagged = rows.join(window.selectExpr("position", "true as found").hint("merge"), "position", "left")
-    return flagged.selectExpr(*SITE_DAY, "relative_time_elective", "visitors", "position", "found <=> true as in_range")
+    return rows.selectExpr(*SITE_DAY, "relative_time_elective", "visitors", "position", in_range)
 
 
 def state_day_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

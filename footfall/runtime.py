@@ -8,7 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,6 +22,8 @@ from footfall.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 INPUT_BYTES_PER_TASK = 64 << 20
+# Feeds of small counts take some thirty times their stored size in a hash table or a sort.
+FEED_BYTES_PER_TASK = 8 << 20
 
 # A task that writes text into subfolders keeps a file open for each. Otherwise it would sort, and spill, all its rows.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 400}
@@ -143,6 +145,20 @@ def wanted_partitions(df: DataFrame) -> int:
     return max(wanted, spark.sparkContext.defaultParallelism)
 
 
+def small_tasks(*inputs: DataFrame) -> AbstractContextManager[None]:
+    """Within a ``with`` block, meet larger ``inputs`` with more tasks instead of larger ones.
+
+    Left alone, Spark makes one task per core until each has 128 MB of files or 64 MB of a shuffle, which for
+    a feed is gigabytes of rows. Session settings that already give smaller tasks stay.
+    """
+    spark, as_bytes = inputs[0].sparkSession, inputs[0].sparkSession._jvm.org.apache.spark.util.Utils.byteStringAsBytes
+    sizes = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    settings = {key: min(as_bytes(spark.conf.get(key)), FEED_BYTES_PER_TASK) for key in sizes}
+    if (partitions := sum(map(input_bytes, inputs)) // FEED_BYTES_PER_TASK) >= wanted_partitions(inputs[0]):
+        settings["spark.sql.shuffle.partitions"] = partitions
+    return configured(spark, settings)
+
+
 def input_bytes(df: DataFrame) -> int:
     """The stored size of everything that ``df`` reads, as far as Spark knows it without running a job."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()

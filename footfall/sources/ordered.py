@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +39,25 @@ class OrderedDataset:
     keys: tuple[str, ...]
     rows_per_file: int = ROWS_PER_FILE
 
-    def write(self, df: DataFrame, folder: str, tag: str = "run", partitions: int | None = None) -> None:
-        """Replace the dataset in ``folder`` by ``df``. The rows are shuffled once; the index reads only their keys."""
+    def write(
+        self,
+        df: DataFrame,
+        folder: str,
+        tag: str = "run",
+        partitions: int | None = None,
+        complete: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Replace the dataset in ``folder`` by ``df``. The rows are shuffled once; the index reads only their keys.
+
+        ``complete`` adds columns after that shuffle. It must leave each row in its partition, as a broadcast join does.
+        """
         spark, order = df.sparkSession, [F.asc_nulls_last(key) for key in self.keys]
-        ordered = df.repartitionByRange(partitions or wanted_partitions(df), *order).sortWithinPartitions(*order)
+        ranged = df.repartitionByRange(partitions or wanted_partitions(df), *order)
+        ordered = (complete(ranged) if complete else ranged).sortWithinPartitions(*order)
 
         def write_version(path: str) -> None:
-            ordered.write.option("maxRecordsPerFile", self.rows_per_file).parquet(path)
-            self._index_of(spark.read.schema(df.schema).parquet(path)).write.parquet(f"{path}/{INDEX}")
+            ordered.write.option("maxRecordsPerFile", self.rows_per_file).parquet(path, compression="zstd")
+            self._index_of(spark.read.schema(ordered.schema).parquet(path)).write.parquet(f"{path}/{INDEX}")
 
         self._versions(spark, folder).add(tag, write_version)
 
@@ -83,6 +94,17 @@ class OrderedDataset:
         placed = placed.join(lookup_side(starts, _ROWS_PER_NAME * len(paths)), "_file")
         return placed.withColumn(position, F.expr("_before + _row + 1")).drop("_file", "_row", "_before")
 
+    def positions(
+        self, spark: SparkSession, folder: str, low: Sequence[Value | None] = (), high: Sequence[Value | None] = ()
+    ) -> range:
+        """The positions of the rows that :meth:`read` returns for these bounds, which follow one another."""
+        found = self.read(spark, folder, low, high, "_place")
+        first, last, count = found.selectExpr("min(_place)", "max(_place)", "count(*)").first()
+        places = range(first, last + 1) if count else range(0)
+        if len(places) != count:
+            raise ValueError(f"{folder}/{self.name} is not in the order of {', '.join(self.keys)}")
+        return places
+
     def superseded(self, spark: SparkSession, folder: str) -> list[str]:
         return self._versions(spark, folder).superseded()
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.literals import Sql
-from footfall.operators.joins import KeySet, lookup_side, narrow_rows
+from footfall.operators.joins import KeySet, fits_broadcast, lookup_side, narrow_rows
 from footfall.operators.series import run_dates
 from footfall.plans import (
     benchmarks,
@@ -27,7 +28,7 @@ from footfall.plans import (
     visits,
 )
 from footfall.plans.columns import STATE_DAY, STATE_FLOWS
-from footfall.runtime import materialize, run_concurrently
+from footfall.runtime import materialize, run_concurrently, small_tasks
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources.tables import InputTables
 
@@ -163,9 +164,13 @@ class Study:
         return cases.county_rates(self.tables["county_cases"])
 
     @dataset
-    def county_rates_lookup(self) -> DataFrame:
+    def _county_rate_rows(self) -> int:
         wide = self.tables["county_cases"]
-        return lookup_side(self.county_rates, wide.count() * len(cases.date_columns(wide)))
+        return wide.count() * len(cases.date_columns(wide))
+
+    @dataset
+    def county_rates_lookup(self) -> DataFrame:
+        return lookup_side(self.county_rates, self._county_rate_rows)
 
     @dataset
     def state_rates(self) -> DataFrame:
@@ -246,6 +251,10 @@ class Study:
 
     # Panels
 
+    def sized_by_feeds(self) -> AbstractContextManager[None]:
+        """A ``with`` block whose plans get a number of tasks that follows the size of the three visit feeds."""
+        return small_tasks(*self.get_all("daily_runs", "weekly_stats", "tract_visits"))
+
     def days_of(self, site_lookup: DataFrame) -> DataFrame:
         """The given sites' days with all visit measures, before policy and cases are attached."""
         dates = self.dates.where(self.only)
@@ -266,6 +275,25 @@ class Study:
     def site_day_panel(self) -> DataFrame:
         return panels.site_day_panel(*self.get_all("site_days", "policy_calendar", "county_rates_lookup"))
 
+    def slim_site_panel(self, keys: Sequence[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame] | None]:
+        """The site panel in the form in which to shuffle it by ``keys``, and the function that then completes it.
+
+        Columns that broadcasts can supply afterwards are left out. If those are too large, the panel comes whole.
+        """
+        if not fits_broadcast(self.roster, max(self._site_list_rows, self._county_rate_rows)):
+            return self.site_day_panel, None
+        self.storing("located_sites", "policy_calendar")
+        located, calendar, rates = self.get_all("panel_sites", "policy_calendar", "county_rates_lookup")
+        site_keys = [name for name in located.columns if name in ("placekey", "state_fips", *keys)]
+        day_keys = [name for name in calendar.columns if name in (*STATE_DAY, *keys)]
+        days = self.days_of(self.site_lookup(self.located_sites.select(site_keys).distinct()))
+        days = days.join(F.broadcast(calendar.select(day_keys).distinct()), STATE_DAY)
+
+        def complete(rows: DataFrame) -> DataFrame:
+            return panels.with_county_rates(panels.widened(panels.widened(rows, located), calendar), rates)
+
+        return days.drop("starts_week"), complete
+
     @dataset
     def state_day_panel(self) -> DataFrame:
         inputs = self.get_all("site_days", "policy_calendar", "state_flows", "state_rates", "state_population")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from footfall.plans.panels import widened
 from footfall.runtime import local_frame
 from footfall.sources.ordered import OrderedDataset
 from tests.support.compare import rows
@@ -69,3 +70,16 @@ def test_an_empty_dataset_keeps_its_columns_and_a_rewrite_replaces_it(spark, tmp
     assert len(DATASET.superseded(spark, tmp_path)) == 1
     with pytest.raises(ValueError, match="more values"):
         DATASET.read(spark, tmp_path, [1, "a", 2])
+
+
+def test_columns_added_after_the_shuffle_are_stored_in_order(spark, ordered, tmp_path):
+    whole = local_frame(spark, random.Random(5).sample(ordered, len(ordered)), SCHEMA)
+    DATASET.write(whole.drop("visits"), tmp_path, partitions=3, complete=lambda keys: widened(keys, whole))
+    stored = DATASET.read(spark, tmp_path, position="position").orderBy("position").drop("position")
+    assert list(map(tuple, stored.collect())) == ordered
+
+
+def test_the_positions_of_a_range_are_those_of_its_rows(spark, folder, ordered):
+    wanted = [position for position, (day, *_) in enumerate(ordered, start=1) if day in range(-1, 6)]
+    assert list(DATASET.positions(spark, folder, [-1], [5])) == wanted
+    assert not DATASET.positions(spark, folder, [40], [50])

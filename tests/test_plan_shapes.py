@@ -58,6 +58,14 @@ def test_daily_rows_are_never_shuffled_and_never_copy_their_series(study, config
     assert len({re.search(r"\*\(\d+\)|$", step)[0] for step in steps}) == 1
 
 
+def test_the_slim_panel_is_completed_to_the_whole_one(study):
+    slim, complete = study.slim_site_panel(["relative_time_elective"])
+    whole, completed = study.site_day_panel, complete(slim)
+    assert completed.dtypes == whole.dtypes and 2 * len(slim.columns) < len(whole.columns)
+    digest = "count(*)", "bit_xor(xxhash64(to_json(struct(*))))"
+    assert rows(completed.selectExpr(*digest)) == rows(whole.selectExpr(*digest))
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure):
     configure(BROADCAST_ROWS_SETTING, "100")
     assert "BroadcastHashJoin" in plan_of(spark.range(9).join(lookup_side(spark.range(100), 100), "id"))
