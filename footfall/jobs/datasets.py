@@ -58,6 +58,7 @@ ORIGIN_PANEL = CsvDataset(
     "county_analytic",
     "placekey string, home_county_fips string, date date, visitor_count bigint, pop bigint, "
     f"{_RATES}, state_fips string, {_POLICY}, {_TRAITS}",
+    compression="gzip",
     by_month=True,
 )
 COUNTY_DEVICES = CsvDataset(

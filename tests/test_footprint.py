@@ -81,3 +81,7 @@ def test_the_inputs_of_the_build_are_stored_compactly(spark, tmp_path, dataset):
 
 def test_block_group_visits_are_stored_compactly(spark, tmp_path):
     assert_stored_compactly(spark, datasets.BLOCK_GROUP_VISITS, tmp_path)
+
+
+def test_the_origin_panel_is_stored_compactly(spark, tmp_path):
+    assert_stored_compactly(spark, datasets.ORIGIN_PANEL, tmp_path)
