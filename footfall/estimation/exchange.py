@@ -37,7 +37,7 @@ _OWN_STATE = -1
 
 
 class LevelExchange:
-    """Runs sweeps over ``blocks``: rows of a ``target`` below ``partitions`` and what :func:`pack_block` gives.
+    """Runs sweeps over ``blocks``: rows from :func:`pack_block`, which are dealt out to ``partitions`` in turn.
 
     Use it as a context manager. The shards are written to the shared folder after every sweep, and the cache
     of blocks keeps its lineage, so a lost executor costs only the tasks that it held.

@@ -31,7 +31,10 @@ from footfall.functions.numeric import all_finite
 from footfall.operators.relational import derive, summarize
 from footfall.runtime import scratch_tables
 
+# The rows of one task, and so the most that an entity may bring into a block.
 ROWS_PER_BLOCK = 500_000
+# A task works through its rows in blocks of about this size, as it needs several copies of the one at hand.
+USUAL_BLOCK_ROWS = 100_000
 # Below this size a block is not worth a task of its own.
 FEWEST_BLOCK_ROWS = 20_000
 MAX_SWEEPS = 5_000
@@ -93,7 +96,7 @@ def fit_multiway(
     row_count, cores = sizes[by_size[0]].rows if sizes else 1, df.sparkSession.sparkContext.defaultParallelism
     partitions = partitions or max(math.ceil(row_count / ROWS_PER_BLOCK), min(cores, row_count // FEWEST_BLOCK_ROWS))
 
-    blocks = _blocks(rows, model, entities, others, partitions)
+    blocks = _blocks(rows, model, entities, others, max(partitions, math.ceil(row_count / USUAL_BLOCK_ROWS)))
     with LevelExchange(blocks, partitions) as exchange, scratch_tables(df.sparkSession) as store:
         search = _Search(exchange, model, len(others), max_sweeps)
         n_obs, names = int(search.sums.get("n_obs", 0)), [term.name for term in with_names(model.terms)]
