@@ -77,6 +77,29 @@ class _SharedSteps:
             return self._results[key]
 
 
+def _share_datasets(shared: _SharedSteps, whole: Study, windowed: Study) -> None:
+    """Give a study its costly datasets, each stored once for all studies that agree on the settings it reads."""
+    settings = whole.settings
+    of_all_days = {
+        "located_sites": (settings.industries, settings.excluded_facilities),
+        "daily_series": settings.years,
+        "dates": settings.years,
+    }
+    of_the_window = {
+        "weekly_series": (settings.years, windowed.only),
+        "week_dates": (settings.years, windowed.only),
+        "strata": (),
+        "unemployment": (),
+    }
+
+    def share(name: str, choices: object) -> None:
+        stored = shared.once(lambda: getattr(windowed.storing(name), name), name, str(choices))
+        for study in (whole, windowed) if name in of_all_days else (windowed,):
+            study.take_stored(name, stored)
+
+    run_concurrently(whole.spark, [partial(share, *entry) for entry in (of_all_days | of_the_window).items()])
+
+
 def _run(shared: _SharedSteps, output_dir: str, study: Study, name: str) -> DataFrame:
     spark, settings, folder = study.spark, study.settings, f"{output_dir}/{name}"
     tag = fingerprint([settings.to_json(), *study.tables.signatures(*_TABLES)])
@@ -89,7 +112,9 @@ def _run(shared: _SharedSteps, output_dir: str, study: Study, name: str) -> Data
 
     suite, panel_choices = models.DAILY_VISITS, (settings.industries, settings.excluded_facilities, settings.years)
     columns = frozenset({*models.columns_read([suite]), settings.cluster_by})
-    make_sample = partial(Study.of_window(spark, study.tables.folder, settings).site_sample, columns)
+    windowed = Study.of_window(spark, study.tables.folder, settings)
+    _share_datasets(shared, study, windowed)
+    make_sample = partial(windowed.site_sample, columns)
     sample = shared.once(make_sample, "sample", replace(settings, cluster_by=DEFAULTS.cluster_by).to_json(), columns)
     (fit,) = models.fit_suites(sample, [suite], settings)[suite.name].values()
     passed_over = [file for table in _FEEDS for file in report_passed_over(files_of(table), table, settings)]

@@ -86,6 +86,11 @@ class Study:
         self._to_store.update(names)
         return self
 
+    def take_stored(self, name: str, rows: DataFrame) -> None:
+        """Replace a dataset by rows that another study has stored, and that are not to be stored again."""
+        self._planned[name] = rows
+        self._stored.add(name)
+
     def get_all(self, *names: str) -> list[DataFrame]:
         """Plan several datasets side by side, storing those that are marked for it."""
         return run_concurrently(self.spark, [partial(getattr, self, name) for name in names])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from footfall import runtime
-from footfall.jobs import build, datasets
+from footfall.jobs import build, datasets, sensitivity
 from footfall.study import Study
 from tests.support.compare import rows
 from tests.support.usage import stages_run
@@ -85,3 +85,21 @@ def test_block_group_visits_are_stored_compactly(spark, tmp_path):
 
 def test_the_origin_panel_is_stored_compactly(spark, tmp_path):
     assert_stored_compactly(spark, datasets.ORIGIN_PANEL, tmp_path)
+
+
+def test_studies_share_the_datasets_on_whose_settings_they_agree(spark, tmp_path):
+    names = "located_sites", "daily_series", "dates", "weekly_series", "week_dates", "strata", "unemployment"
+    shared, own = sensitivity._SharedSteps(), {}
+    for label, settings in sensitivity.VARIATIONS.items():
+        windowed = Study.of_window(spark, tmp_path, settings)
+        for name in names:
+            setattr(windowed, name, spark.sql(f"select '{label}' as made_by"))
+        sensitivity._share_datasets(shared, Study(spark, tmp_path, settings=settings), windowed)
+        own[label] = [name for name in names if getattr(windowed, name).first().made_by == label]
+    assert own == {
+        "default": list(names),
+        "calendar": ["weekly_series", "week_dates"],
+        "roster": ["located_sites"],
+        "later_files": ["daily_series", "dates", "weekly_series", "week_dates"],
+        "site_clusters": [],
+    }
