@@ -1,8 +1,9 @@
 """What the estimators hold in memory, and the work that fits share."""
 
+import numpy as np
 import pytest
 
-from footfall.estimation import LEAST_SQUARES, Factor, MultiwayModel, fit_multiway, multiway
+from footfall.estimation import LEAST_SQUARES, POISSON, PROBIT, Factor, MultiwayModel, fit_multiway, multiway, sums
 from footfall.runtime import materialize
 
 SITE, DAY, STATE = (Factor(name, (name,)) for name in ("site", "day", "state"))
@@ -29,3 +30,23 @@ def test_a_task_takes_its_rows_in_small_blocks_and_finds_the_same_fit(days, monk
     parted = fit_multiway(days, model, partitions=2).terms["x"]
     assert (parted.estimate, parted.std_error) == pytest.approx((whole.estimate, whole.std_error), rel=1e-9)
     assert 3 * sizes[1] < sizes[0]
+
+
+def small_block():
+    """Three entities: one always positive, one mixed with a missing term, and one always zero."""
+    y, x = [1, 2, 3, 0, 4, 0, 0, 0, 0], [1, 5, 2, 7, 3, np.nan, 4, 9, 8]
+    codes = np.array([[0, 1, 2] * 3, [0, 0, 0, 1, 1, 1, 0, 0, sums.NO_LEVEL]], np.int32)
+    return sums.Block(np.repeat(np.arange(3, dtype=np.int32), 3), np.array([y, [1] * 9, x], float), codes)
+
+
+def small_design(family, source=2):
+    return sums.Design(family, 0, 1, 0, 1, (), {3: source}, {0: 0}, 4, (3, 2))
+
+
+def test_models_share_their_choice_of_rows_only_where_it_is_the_same():
+    block = small_block()
+    assert sums.Rows(block, small_design(POISSON)).positions is sums.Rows(block, small_design(POISSON)).positions
+    for family, positions in ((POISSON, [0, 1, 2, 3, 4]), (PROBIT, [3, 4]), (LEAST_SQUARES, [0, 1, 2, 3, 4, 6, 7])):
+        shared, alone = (sums.Rows(one, small_design(family)) for one in (block, small_block()))
+        assert shared.positions.tolist() == positions
+        assert all(np.array_equal(getattr(shared, name), getattr(alone, name)) for name in ("x", "y", "ones", "entity"))
