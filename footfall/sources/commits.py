@@ -8,21 +8,28 @@ deletes a file, and a table has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall.functions.literals import Sql
-from footfall.operators.relational import summarize
+from footfall.operators.relational import derive, summarize
 from footfall.runtime import local_frame
 from footfall.sources.files import Folder
 from footfall.sources.store import MONTH
 
 MANIFESTS = "_manifests"
 
+# An upsert merges and writes about this many rows in one task.
+ROWS_PER_PIECE = 500_000
+# With more rows per key than this on some date, repeats are merged where they lie before they meet in a task.
+_MANY_REPEATS = 1.25
+
 # The week of a row, as the number yyyyMMdd of its Monday.
 WEEK = "int(date_format(trunc(date, 'week'), 'yyyyMMdd'))"
 
@@ -101,11 +108,17 @@ class PeriodTable:
 
     def replace_periods(self, df: DataFrame | None, batch: Batch | None = None, **summaries: DataFrame) -> None:
         """In one step: make ``df`` the content of every period in which it has rows, and store ``summaries``."""
-        manifest, folders, folder = self._commits.latest(), self._folders(), self._commits.new_folder()
         if df is not None:
-            rows = df.selectExpr(*StructType.fromDDL(self._schema).names, f"{self._period} as period")
             # Rebalancing gathers each period into few files, and splits one that is too large for a single task.
-            rows.hint("rebalance", "period").write.partitionBy("period").parquet(f"{self._path}/{folder}")
+            df = derive(df, period=self._period).hint("rebalance", "period")
+        self._commit(df, batch, summaries)
+
+    def _commit(self, gathered: DataFrame | None, batch: Batch | None, summaries: Mapping[str, DataFrame]) -> None:
+        """Store rows that are already ``gathered`` by their column ``period``."""
+        manifest, folders, folder = self._commits.latest(), self._folders(), self._commits.new_folder()
+        if gathered is not None:
+            rows = gathered.select(*StructType.fromDDL(self._schema).names, "period")
+            rows.write.partitionBy("period").parquet(f"{self._path}/{folder}", compression="zstd")
             written = self._commits.folder.glob(f"{folder}/period=*")
             folders |= {int(name.partition("=")[2]): folder for name in written}
         for name, summary in summaries.items():
@@ -121,7 +134,7 @@ class PeriodTable:
         is_replay, periods = self.has_applied(batch), self.periods_of(changes)
         if not is_replay:
             rows = self.read(periods).unionByName(changes.select(*keys, *merged))
-            self.replace_periods(summarize(rows, keys, **merged) if periods else None, batch)
+            self._commit(self._merged(rows, keys, merged) if periods else None, batch, {})
         return periods
 
     def superseded(self) -> list[str]:
@@ -130,6 +143,25 @@ class PeriodTable:
         names = (name for name in self._commits.folder.glob("v[0-9]*-*") if name < max(in_use, default=""))
         return [f"{self._path}/{name}" for name in names if name not in in_use]
 
+    def _merged(self, rows: DataFrame, keys: Sequence[str], merged: Mapping[str, Sql]) -> DataFrame:
+        """Merge rows by ``keys`` and gather them by period, both in one shuffle.
+
+        A large period is cut into pieces by the keys other than the date. An entity's days then stay side by
+        side, so they compress well in the shuffle and in the files, however many tasks there are.
+        """
+        dates = summarize(rows, ["date"], size="count(*)", found=f"approx_count_distinct(xxhash64({', '.join(keys)}))")
+        sizes, has_repeats = Counter(), False
+        for period, size, found in dates.selectExpr(self._period, "size", "found").collect():
+            sizes[period] += size
+            has_repeats |= size > _MANY_REPEATS * found
+        if has_repeats:
+            rows = summarize(rows, keys, **merged)
+        pieces, tasks = (math.ceil(of(sizes.values()) / ROWS_PER_PIECE) for of in (max, sum))
+        entity = ", ".join(key for key in keys if key != "date") or "date"
+        rows = derive(rows, period=self._period, _piece=f"pmod(xxhash64({entity}), {pieces})")
+        rows = rows.repartition(max(tasks, self._spark.sparkContext.defaultParallelism), "period", "_piece")
+        return summarize(rows, ["period", "_piece", *keys], **merged)
+
     def _folders(self) -> dict[int, str]:
         return {int(period): folder for period, folder in self._commits.latest().get("periods", {}).items()}
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from footfall import runtime
 from footfall.jobs import build, datasets, sensitivity
+from footfall.sources import commits
 from footfall.study import Study
 from tests.support.compare import rows
 from tests.support.usage import stages_run
@@ -103,3 +104,16 @@ def test_studies_share_the_datasets_on_whose_settings_they_agree(spark, tmp_path
         "later_files": ["daily_series", "dates", "weekly_series", "week_dates"],
         "site_clusters": [],
     }
+
+
+@pytest.mark.parametrize("copies, most_shuffled", [(0, 10_000), (90_000, 20_000)])
+def test_an_upsert_shuffles_distinct_rows_once_and_copies_never(spark, tmp_path, monkeypatch, copies, most_shuffled):
+    monkeypatch.setattr(commits, "ROWS_PER_PIECE", 2000)
+    table = commits.PeriodTable(spark, tmp_path, "site bigint, date date, n bigint")
+    numbers = spark.range(0, 9000 + copies, numPartitions=2).selectExpr("if(id < 9000, id, 0) as id")
+    changes = numbers.selectExpr("nullif(id div 60, 5) as site", "date'2020-01-01' + int(id % 60) as date", "1L as n")
+    with stages_run(spark) as stages:
+        table.upsert(changes, ["site", "date"], commits.Batch("one", 0), n="sum(n)")
+    assert sum(stage.shuffled_rows for stage in stages) < most_shuffled
+    assert set(map(tuple, table.read().collect())) == set(map(tuple, changes.groupBy("site", "date").count().collect()))
+    assert len(table.read([202001]).inputFiles()) > 1
