@@ -13,7 +13,7 @@ from footfall.functions.literals import array_of, is_in
 from footfall.functions.numeric import or_zero, row_sum
 from footfall.operators.relational import derive_or_drop, summarize
 from footfall.operators.summaries import approx_quantiles
-from footfall.runtime import local_frame
+from footfall.runtime import local_frame, materialize, small_tasks
 from footfall.sources.feeds import WeeklyFeed
 from footfall.sources.schemas import DAY_COLUMNS, DWELL_COLUMNS, SOURCE_FILE
 
@@ -26,7 +26,11 @@ SKETCH_BITS = 13
 
 
 def feed_audit(monthly: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Per delivered file: repeated keys, late rows, and totals that differ from the sum of their parts."""
+    """Per delivered file: repeated keys, late rows, and totals that differ from the sum of their parts.
+
+    Nearly every row is a group of its own, so a task holds all that it reads. The report is therefore computed
+    at once, in small tasks, and stored.
+    """
     rows = _audited(monthly, "monthly", DAY_COLUMNS).unionByName(_audited(weekly, "weekly", DWELL_COLUMNS))
     periods = summarize(
         rows,
@@ -35,7 +39,7 @@ def feed_audit(monthly: DataFrame, weekly: DataFrame) -> DataFrame:
         mismatched="count_if(is_mismatched)",
         no_total="count_if(is_mismatched is null)",
     )
-    return summarize(
+    files = summarize(
         periods,
         ["feed", SOURCE_FILE],
         row_count="sum(copies)",
@@ -45,6 +49,8 @@ def feed_audit(monthly: DataFrame, weekly: DataFrame) -> DataFrame:
         mismatched_rows="sum(mismatched)",
         no_total_rows="sum(no_total)",
     )
+    with small_tasks(monthly, weekly):
+        return materialize(files)
 
 
 def day_column_report(monthly: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from footfall import runtime
 from footfall.jobs import build, datasets, sensitivity
-from footfall.sources import commits
+from footfall.plans import monitoring
+from footfall.sources import commits, schemas
 from footfall.study import Study
 from tests.support.compare import rows
 from tests.support.usage import stages_run
@@ -117,3 +118,22 @@ def test_an_upsert_shuffles_distinct_rows_once_and_copies_never(spark, tmp_path,
     assert sum(stage.shuffled_rows for stage in stages) < most_shuffled
     assert set(map(tuple, table.read().collect())) == set(map(tuple, changes.groupBy("site", "date").count().collect()))
     assert len(table.read([202001]).inputFiles()) > 1
+
+
+def assert_tasks_follow_the_input(spark, monkeypatch, feed, run):
+    """A stored ``feed`` that is worth twelve tasks gets them, though it is a single small file."""
+    monkeypatch.setattr(runtime, "FEED_BYTES_PER_TASK", runtime.input_bytes(feed) // 12)
+    before = spark.conf.getAll
+    with stages_run(spark) as stages:
+        result = run()
+    assert stages[-1].tasks >= 12 and spark.conf.getAll == before
+    return result
+
+
+def test_a_larger_feed_is_audited_by_more_tasks(spark, monkeypatch):
+    parts = (f"1L as {name}" for name in (*schemas.DAY_COLUMNS, *schemas.DWELL_COLUMNS))
+    keys = "'a_2020_02_01' as source_file", "string(id % 4000) as placekey", "date'2020-01-01' as start_date"
+    feed = runtime.materialize(spark.range(0, 5000, 1, 1).selectExpr(*keys, "31L as raw_visit_counts", *parts))
+    audit = assert_tasks_follow_the_input(spark, monkeypatch, feed, lambda: rows(monitoring.feed_audit(feed, feed)))
+    counts = "a_2020_02_01", 5000, 4000, 1000, 5000
+    assert audit == [("monthly", *counts, 0, 0), ("weekly", *counts, 5000, 0)]
