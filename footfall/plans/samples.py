@@ -31,7 +31,7 @@ from footfall.plans.columns import (
     VISIT_COUNTS,
     VISITS,
 )
-from footfall.runtime import materialize
+from footfall.runtime import materialize, small_tasks
 
 IMPUTATION = ("interpolated", "max_interpolated")
 
@@ -108,7 +108,8 @@ def balance_sites(matched: DataFrame, window: StudyWindow = WINDOW) -> DataFrame
 
     States without a core row are dropped.
     """
-    rows = materialize(matched)
+    with small_tasks(matched):
+        rows = materialize(matched)
     longest, core_states = _longest_series(rows, window)
     return derive(
         rows.where(is_in("state_fips", core_states)),
@@ -134,7 +135,8 @@ def match_states(
 
 def balance_states(matched: DataFrame, window: StudyWindow = WINDOW) -> DataFrame:
     """Flag the model rows of the states with the most days as ``core``."""
-    rows = materialize(matched)
+    with small_tasks(matched):
+        rows = materialize(matched)
     longest, _ = _longest_series(rows, window)
     return derive(rows, core=flag(f"n_days = {longest} and {window.is_core_day()}"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.runtime import materialize, scratch_folder
+from footfall.runtime import materialize, scratch_folder, small_tasks
 from footfall.sources.store import CsvDataset
 
 
@@ -14,6 +14,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def stored_as(dataset: CsvDataset, rows: DataFrame, output_dir: str | None) -> DataFrame:
     """Compute ``rows`` once, write them as a CSV dataset and return them; CSV could not tell ``NA`` from null."""
-    rows = materialize(rows)
+    with small_tasks(rows):
+        rows = materialize(rows)
     dataset.write(rows, output_folder(rows.sparkSession, output_dir))
     return rows

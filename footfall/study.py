@@ -42,7 +42,8 @@ def dataset(plan: Callable) -> property:
             if name not in study._planned:
                 study._planned[name] = plan(study)
             if name in study._to_store - study._stored:
-                study._planned[name] = materialize(study._planned[name])
+                with small_tasks(study._planned[name]):
+                    study._planned[name] = materialize(study._planned[name])
                 study._stored.add(name)
             return study._planned[name]
 
@@ -269,8 +270,9 @@ class Study:
 
     @dataset
     def site_days(self) -> DataFrame:
-        self.get_all("panel_sites", "daily_series", "weekly_series", "week_dates", "flow_series")
-        return self.days_of(self.panel_sites)
+        with self.sized_by_feeds():
+            self.get_all("panel_sites", "daily_series", "weekly_series", "week_dates", "flow_series")
+            return self.days_of(self.panel_sites)
 
     @dataset
     def state_days(self) -> DataFrame:

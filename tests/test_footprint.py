@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from footfall import runtime
 from footfall.jobs import build, datasets, sensitivity
-from footfall.plans import monitoring
+from footfall.plans import monitoring, samples
 from footfall.sources import commits, schemas
 from footfall.study import Study
 from tests.support.compare import rows
@@ -137,3 +137,11 @@ def test_a_larger_feed_is_audited_by_more_tasks(spark, monkeypatch):
     audit = assert_tasks_follow_the_input(spark, monkeypatch, feed, lambda: rows(monitoring.feed_audit(feed, feed)))
     counts = "a_2020_02_01", 5000, 4000, 1000, 5000
     assert audit == [("monthly", *counts, 0, 0), ("weekly", *counts, 5000, 0)]
+
+
+@pytest.mark.parametrize("balance", [samples.balance_sites, samples.balance_states])
+def test_a_larger_sample_is_made_by_more_tasks(spark, monkeypatch, balance):
+    columns = "id", "'01' as state_fips", "7 as eweek", "3 as dow", "id % 2 as n_days"
+    matched = runtime.materialize(spark.range(0, 5000, 1, 1).selectExpr(*columns))
+    sample = assert_tasks_follow_the_input(spark, monkeypatch, matched, lambda: balance(matched))
+    assert rows(sample.groupBy("core").count()) == [(0, 2500), (1, 2500)]
