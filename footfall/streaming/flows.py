@@ -12,7 +12,7 @@ from footfall.operators.joins import KeySet
 from footfall.operators.relational import derive, summarize
 from footfall.plans import devices, extracts
 from footfall.plans.flows import capped_county_flows, domestic_flows
-from footfall.runtime import cached, run_concurrently
+from footfall.runtime import cached, run_concurrently, small_tasks
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources.commits import WEEK, Batch, PeriodTable
 from footfall.streaming.deliveries import PassedOverFiles, apply_batches
@@ -103,8 +103,11 @@ def follow_county_flows(
         feeds = ((add_flows, rows.where("is_flow")), (add_devices, rows.where("not is_flow")))
         weeks = set().union(*run_concurrently(spark, [partial(add, feed, batch) for add, feed in feeds]))
         if not result.has_applied(batch):
+            # A week that one feed still lacks has no capped flow, so its other rows need not be shuffled.
+            weeks = weeks.intersection(stored_flows.periods(), stored_devices.periods())
             capped = capped_county_flows(stored_flows.read(weeks), stored_devices.read(weeks), "copies")
-            result.replace_periods(capped if weeks else None, batch)
+            with small_tasks(capped):
+                result.replace_periods(capped if weeks else None, batch)
 
     arrivals = derive(flows, is_flow="true").unionByName(derive(home_panel, is_flow="false"), allowMissingColumns=True)
     return apply_batches(arrivals, path, revise, interval)

@@ -2,12 +2,14 @@
 
 import shutil
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall.operators.joins import KeySet
 from footfall.runtime import local_frame
 from footfall.settings import Settings
 from footfall.sources.commits import CheckpointMismatchError, PeriodTable
@@ -99,6 +101,17 @@ def test_late_devices_revise_the_caps_of_earlier_flows(spark, study, batch, deli
     assert_same_rows(table.read(), batch("capped_county_flows"))
 
 
+def test_flows_are_not_read_again_before_their_devices_come(spark, deliver, tmp_path, monkeypatch):
+    streams, cap = (deliver("origin_flows"), deliver("home_panel")), Mock(wraps=flows.capped_county_flows)
+    flow = {"placekey": "a", "origin_code": "01003000100", "visitor_count": 4, "source_file": "w_tract_2019_02_04.csv"}
+    pq.write_table(pa.Table.from_pylist([flow]), tmp_path / "origin_flows" / "early.parquet")
+    monkeypatch.setattr(flows, "capped_county_flows", cap)
+    listed = KeySet(local_frame(spark, [("a",)], "placekey string"), 1)
+    flows.follow_county_flows(*streams, listed, tmp_path / "table").awaitTermination()
+    assert list(tmp_path.glob("table/tract_flows/*/period=20190204"))
+    assert [call.args[0].inputFiles() for call in cap.call_args_list] == [[]]
+
+
 @pytest.mark.parametrize("name", ["daily visits", "state matrix", "county flows"])
 def test_a_table_restored_without_its_checkpoint_is_refused(study, small_dir, deliver, tmp_path, name):
     monthly, origin_flows, home_panel = map(deliver, ("monthly_patterns", "origin_flows", "home_panel"))
