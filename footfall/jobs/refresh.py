@@ -10,7 +10,7 @@ from footfall.functions.literals import is_in, struct_of
 from footfall.operators.relational import derive, summarize
 from footfall.operators.series import day_value, pack_days, run_dates, unfold
 from footfall.plans.extracts import as_runs
-from footfall.runtime import materialize, run_concurrently, spread
+from footfall.runtime import materialize, run_concurrently, small_tasks, spread
 from footfall.sources.commits import PeriodTable
 from footfall.sources.store import MONTH
 
@@ -38,8 +38,16 @@ def merge_deliveries(daily_runs: DataFrame, path: str) -> DataFrame:
 
     Returns the whole panel with each row's ``previous_visitors`` and its ``change`` in this merge.
     """
+    table = PeriodTable(daily_runs.sparkSession, path, SCHEMA)
+    with small_tasks(daily_runs, table.read()):
+        months = _merge(daily_runs, table)
+    untouched = derive(table.read(set(table.periods()) - set(months)), previous_visitors="visitors")
+    return derive(table.read(months).unionByName(untouched), change=_CHANGE)
+
+
+def _merge(daily_runs: DataFrame, table: PeriodTable) -> list[int]:
+    """Rewrite the months that the runs can change, and return them."""
     spark = daily_runs.sparkSession
-    table = PeriodTable(spark, path, SCHEMA)
     stored_spans, stored_dates = table.read_summary("spans", _SPANS), table.read_summary("dates", "date date")
     plans = _sites(daily_runs, stored_spans), _dates(daily_runs, stored_dates)
     sites, dates = run_concurrently(spark, [partial(materialize, plan) for plan in plans])
@@ -55,9 +63,7 @@ def merge_deliveries(daily_runs: DataFrame, path: str) -> DataFrame:
             spans=sites.selectExpr("placekey", "span.first_date as stored_first", "span.last_date as stored_last"),
             dates=dates.select("date"),
         )
-
-    untouched = derive(table.read(set(table.periods()) - set(months)), previous_visitors="visitors")
-    return derive(table.read(months).unionByName(untouched), change=_CHANGE)
+    return months
 
 
 def _sites(daily_runs: DataFrame, ends: DataFrame) -> DataFrame:

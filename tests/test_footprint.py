@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from footfall import runtime
-from footfall.jobs import build, datasets, sensitivity
+from footfall.jobs import build, datasets, refresh, sensitivity
 from footfall.plans import monitoring, samples
 from footfall.sources import commits, schemas
 from footfall.study import Study
@@ -145,3 +145,10 @@ def test_a_larger_sample_is_made_by_more_tasks(spark, monkeypatch, balance):
     matched = runtime.materialize(spark.range(0, 5000, 1, 1).selectExpr(*columns))
     sample = assert_tasks_follow_the_input(spark, monkeypatch, matched, lambda: balance(matched))
     assert rows(sample.groupBy("core").count()) == [(0, 2500), (1, 2500)]
+
+
+def test_a_larger_delivery_is_merged_by_more_tasks(spark, tmp_path, monkeypatch):
+    columns = "string(id) as placekey", "date'2020-01-31' as date", "array(id, 1L) as cells"
+    runs = runtime.materialize(spark.range(0, 2000, 1, 1).selectExpr(*columns))
+    panel = assert_tasks_follow_the_input(spark, monkeypatch, runs, lambda: refresh.merge_deliveries(runs, tmp_path))
+    assert rows(panel.groupBy("change").sum("visitors")) == [("inserted", sum(range(2000)) + 2000)]
