@@ -27,14 +27,14 @@ from pyspark.sql.types import StructField, StructType
 from footfall.estimation.algebra import independent_columns, solve
 from footfall.estimation.model import Factor, Model
 from footfall.estimation.newton import FLATTENED, MAX_STEPS, is_no_worse
-from footfall.estimation.panel import EntityPanel
+from footfall.estimation.panel import FEW_BLOCKS_PER_BATCH, EntityPanel
 from footfall.estimation.results import Coefficient, Fit, small_sample_factor
 from footfall.estimation.sums import NO_LEVEL, Block, Design, Rows, Sums, add_sums
 from footfall.estimation.triangles import add_cells, as_cells, as_matrix, condense
 from footfall.functions.literals import literal
 from footfall.operators.joins import NARROW_ROW_BYTES, lookup_side
 from footfall.operators.relational import derive, summarize
-from footfall.runtime import Store, materialize, scratch_tables, ship_with_tasks, spread
+from footfall.runtime import Store, configured, materialize, scratch_tables, ship_with_tasks, spread
 
 logger = logging.getLogger(__name__)
 
@@ -84,14 +84,16 @@ def fit_cells(
         [dict(zip(cell.columns, level)) for level in levels], to_arrow_schema(key_schema[len(groups) :])
     )
 
-    with scratch_tables(df.sparkSession) as store, ExitStack() as latest:
+    spark = df.sparkSession
+    with configured(spark, FEW_BLOCKS_PER_BATCH), scratch_tables(spark) as store, ExitStack() as latest:
         keep = [*groups, "_group", "_cluster"]
         if model.family.is_linear:
             shares = panel.per_stratum(partial(_sum_blocks, design, np.zeros(design.width)), "_sums", keep)
             system, shared = _identified(_Groups.of(derive(shares, _effects=layout.no_effects), groups, layout, store))
             reached, converged, steps = np.zeros(len(layout.shared)), True, 1
         else:
-            search = _Search(panel.per_stratum(_pack_blocks, "_blocks", keep), design, groups, layout, store, latest)
+            packed = panel.per_stratum(_pack_blocks, "_blocks", keep, most=1)
+            search = _Search(packed, design, groups, layout, store, latest)
             converged = search.maximise()
             system, shared, reached, steps = search.system, search.shared, search.coefficients, search.steps
 

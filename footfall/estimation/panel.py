@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import chain, groupby, pairwise, product
+from itertools import chain, groupby, islice, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +41,8 @@ WHOLE = ""
 
 ROWS_PER_BLOCK = 30_000
 ROWS_PER_PARTITION = 1_000_000
+# Packed blocks are rows of megabytes. Python is handed them one or two at a time, not most of a partition.
+FEW_BLOCKS_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20}
 
 # Sums travel in slices of this many cells, so that a wide model is added up by many reducers.
 CELLS_PER_SLICE = 8192
@@ -174,11 +176,16 @@ class EntityPanel:
         return [triangles[number] for number in range(len(requests))]
 
     def per_stratum(
-        self, reduce_blocks: Callable[[Iterator[Block]], bytes], name: str, keep: Sequence[str]
+        self, reduce_blocks: Callable[[Iterator[Block]], bytes], name: str, keep: Sequence[str], most: int | None = None
     ) -> DataFrame:
-        """A row per partition and stratum: the columns ``keep`` of its first row, and its blocks as ``name``."""
+        """A row per partition and stratum: the columns ``keep`` of its first row, and its blocks as ``name``.
+
+        A row stands for at ``most`` so many blocks, if that is given; further ones get further rows.
+        """
         schema = StructType([self._df.schema[column] for column in keep]).add(name, "binary")
-        reduce = partial(_reduce_strata, reduce_blocks=reduce_blocks, name=name, keep=keep, to_block=self._to_block)
+        reduce = partial(
+            _reduce_strata, reduce_blocks=reduce_blocks, name=name, keep=keep, to_block=self._to_block, most=most
+        )
         return self._sorted_rows(*keep).mapInArrow(reduce, schema)
 
     def score(self, fits: Sequence[tuple[Design, np.ndarray | None, float]], keep: Sequence[str]) -> DataFrame:
@@ -374,12 +381,17 @@ def _slices(name: str, total: np.ndarray | Part) -> list[tuple[int, np.ndarray]]
 
 
 def _reduce_strata(
-    batches: Iterator[pa.RecordBatch], reduce_blocks: Callable, name: str, keep: Sequence[str], to_block: Callable
+    batches: Iterator[pa.RecordBatch],
+    reduce_blocks: Callable,
+    name: str,
+    keep: Sequence[str],
+    to_block: Callable,
+    most: int | None,
 ) -> Iterator[pa.RecordBatch]:
     for _, tables in _by_stratum(batches):
-        first = next(tables)
-        reduced = reduce_blocks(map(to_block, chain([first], tables)))
-        yield from first.select(list(keep)).slice(0, 1).append_column(name, [[reduced]]).to_batches()
+        for first in tables:
+            reduced = reduce_blocks(map(to_block, islice(chain([first], tables), most)))
+            yield from first.select(list(keep)).slice(0, 1).append_column(name, [[reduced]]).to_batches()
 
 
 def _score(

@@ -4,6 +4,9 @@ import numpy as np
 import pytest
 
 from footfall.estimation import LEAST_SQUARES, POISSON, PROBIT, Factor, MultiwayModel, fit_multiway, multiway, sums
+from footfall.estimation.cells import fit_cells
+from footfall.estimation.model import Model
+from footfall.estimation.panel import EntityPanel
 from footfall.runtime import materialize
 
 SITE, DAY, STATE = (Factor(name, (name,)) for name in ("site", "day", "state"))
@@ -50,3 +53,25 @@ def test_models_share_their_choice_of_rows_only_where_it_is_the_same():
         shared, alone = (sums.Rows(one, small_design(family)) for one in (block, small_block()))
         assert shared.positions.tolist() == positions
         assert all(np.array_equal(getattr(shared, name), getattr(alone, name)) for name in ("x", "y", "ones", "entity"))
+
+
+@pytest.fixture(scope="module")
+def many_days(spark):
+    """Nine tenths of the sites lie in one state."""
+    keys = "id div 20 as site", "id % 20 as day", "greatest(id div 20 % 20 - 17, 0) as state"
+    return materialize(spark.range(200_000).selectExpr(*keys, "sin(id) as x", "pmod(hash(id), 9) as y"))
+
+
+def test_a_large_group_is_packed_block_by_block(many_days, monkeypatch):
+    per_stratum, sizes = EntityPanel.per_stratum, []
+
+    def watched(*arguments, **options):
+        packed = materialize(per_stratum(*arguments, **options))
+        sizes.extend(size for (size,) in packed.selectExpr("length(_blocks)").collect())
+        return packed
+
+    monkeypatch.setattr(EntityPanel, "per_stratum", watched)
+    last_day = Factor("cell", ("day",), "state = 0 and day = 19")
+    fit, cells = fit_cells(many_days, "site", Model("y", ("x",), DAY, STATE), ["state"], last_day, partitions=1)
+    assert (fit.converged, fit.n_obs, fit.entities, cells.first().cell_rows) == (True, 200_000, 10_000, 9000)
+    assert 4 * max(sizes) < sum(sizes)
