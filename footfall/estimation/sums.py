@@ -60,7 +60,10 @@ class Block:
         """A line of ``numbers``, or what a table holds for each row."""
         if isinstance(source, int):
             return self.numbers[source]
-        return source.cells[tuple(self.codes[line] for line in source.lines)]
+        lines, shape = source.lines, source.cells.shape
+        # Wrapping takes a row without a level to the end of its axis.
+        at = self.once(lambda: np.ravel_multi_index(self.codes[list(lines)], shape, mode="wrap"), "cell", lines, shape)
+        return source.cells.take(at)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """What the estimators hold in memory, and the work that fits share."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -75,3 +77,13 @@ def test_a_large_group_is_packed_block_by_block(many_days, monkeypatch):
     fit, cells = fit_cells(many_days, "site", Model("y", ("x",), DAY, STATE), ["state"], last_day, partitions=1)
     assert (fit.converged, fit.n_obs, fit.entities, cells.first().cell_rows) == (True, 200_000, 10_000, 9000)
     assert 4 * max(sizes) < sum(sizes)
+
+
+def test_tables_over_the_same_factors_locate_the_rows_once(monkeypatch):
+    block, locate = small_block(), Mock(wraps=np.ravel_multi_index)
+    monkeypatch.setattr(np, "ravel_multi_index", locate)
+    for shift in range(3):
+        cells = np.pad(np.arange(6.0).reshape(3, 2) + shift, (0, 1), constant_values=np.nan)
+        wanted = np.array([0, 2, 4, 1, 3, 5, 0, 2, np.nan]) + shift
+        assert np.array_equal(block.values(sums.Table((0, 1), cells)), wanted, equal_nan=True)
+    assert locate.call_count == 1
