@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, KeySet, lookup_side, narrow_rows
 from footfall.plans import flows, samples, sites
+from footfall.queries import regressions
 from footfall.queries.feeds import extract_tract_visits
 from footfall.runtime import materialize
 from footfall.study import Study
@@ -66,6 +67,16 @@ def test_the_slim_panel_is_completed_to_the_whole_one(study):
     assert rows(completed.selectExpr(*digest)) == rows(whole.selectExpr(*digest))
 
 
+def test_the_report_samples_share_series_of_the_window_alone(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(Study, "sample_for", lambda study, suites: study.get_all("weekly_series", "flow_series"))
+    monkeypatch.setattr(Study, "benchmark_comparison", None)
+    monkeypatch.setattr(regressions, "fit_all", lambda of_sites, of_states, *_: zip(of_sites, of_states))
+    for name, (series, again) in zip(("weekly", "flows"), regressions._all_fits(spark, small_dir, ()), strict=True):
+        weeks = series.selectExpr(f"explode(map_keys({name}.values)) as date")
+        assert series is again and "Aggregate" not in plan_of(series)
+        assert rows(weeks.selectExpr(samples.WINDOW.holds_date()).distinct()) == [(True,)]
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure):
     configure(BROADCAST_ROWS_SETTING, "100")
     assert "BroadcastHashJoin" in plan_of(spark.range(9).join(lookup_side(spark.range(100), 100), "id"))
