@@ -102,7 +102,7 @@ def _manifest_of(commits: Commits) -> dict:
 
 def _write(rows: DataFrame, commits: Commits) -> str:
     folder = commits.new_folder()
-    rows.write.parquet(f"{commits.folder.path}/{folder}")
+    rows.write.parquet(f"{commits.folder.path}/{folder}", compression="zstd")
     return folder
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from footfall import runtime
-from footfall.jobs import build, datasets, refresh, sensitivity
+from footfall.jobs import build, datasets, load, refresh, sensitivity
 from footfall.plans import monitoring, samples
 from footfall.sources import commits, schemas
 from footfall.study import Study
@@ -152,3 +152,12 @@ def test_a_larger_delivery_is_merged_by_more_tasks(spark, tmp_path, monkeypatch)
     runs = runtime.materialize(spark.range(0, 2000, 1, 1).selectExpr(*columns))
     panel = assert_tasks_follow_the_input(spark, monkeypatch, runs, lambda: refresh.merge_deliveries(runs, tmp_path))
     assert rows(panel.groupBy("change").sum("visitors")) == [("inserted", sum(range(2000)) + 2000)]
+
+
+def test_a_loaded_feed_is_stored_compactly(spark, tmp_path):
+    lines = (f"site-{number // 3:014d},{number * 7:011d},{number % 9}\n" for number in range(20_000))
+    (tmp_path / "w_tract_2019_02_04.csv").write_text("placekey,origin_code,visitor_count\n" + "".join(lines))
+    load.load_feed(spark, "origin_flows", str(tmp_path), f"{tmp_path}/_tables")
+    loaded = Study(spark, f"{tmp_path}/_tables").tables["origin_flows"]
+    assert loaded.count() == 20_000
+    assert runtime.input_bytes(loaded) < 0.7 * runtime.input_bytes(runtime.materialize(loaded))
