@@ -25,7 +25,7 @@ from footfall.estimation.sums import NO_LEVEL, SYMMETRIC, Block, Design, Rows, S
 from footfall.estimation.triangles import Triangle, add_cells, as_cells, condense
 from footfall.functions.literals import Sql, literal, named
 from footfall.operators.relational import summarize
-from footfall.runtime import ship_with_tasks
+from footfall.runtime import configured, ship_with_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -152,7 +152,9 @@ class EntityPanel:
         strata = len({request.stratum for request in requests})
         if cell_count * (self._partitions + strata - 1) / strata > MAX_UNREDUCED_CELLS:
             slices = add_cells(slices, "request", "name", "start")
-        for request, name, start, cells in zip(*slices.toArrow().columns):
+        with configured(slices.sparkSession, FEW_BLOCKS_PER_BATCH):
+            fetched = slices.toArrow()
+        for request, name, start, cells in zip(*fetched.columns):
             sums, name, values = totals[request.as_py()], name.as_py(), cells.values.to_numpy()
             if isinstance(sums[name], Part):
                 sums[name] = sums[name].with_cells(values)
@@ -172,7 +174,8 @@ class EntityPanel:
             partial(_keyed_scores, requests=requests, unpack=self._unpack),
             "matrix int, cluster long, cells array<double>",
         )
-        triangles = condense(add_cells(scores, "matrix", "cluster"))
+        with configured(scores.sparkSession, FEW_BLOCKS_PER_BATCH):
+            triangles = condense(add_cells(scores, "matrix", "cluster"))
         return [triangles[number] for number in range(len(requests))]
 
     def per_stratum(

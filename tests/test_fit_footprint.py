@@ -8,7 +8,7 @@ import pytest
 from footfall.estimation import LEAST_SQUARES, POISSON, PROBIT, Factor, MultiwayModel, fit_multiway, multiway, sums
 from footfall.estimation.cells import fit_cells
 from footfall.estimation.model import Model
-from footfall.estimation.panel import EntityPanel
+from footfall.estimation.panel import WHOLE, EntityPanel, Request
 from footfall.runtime import materialize
 
 SITE, DAY, STATE = (Factor(name, (name,)) for name in ("site", "day", "state"))
@@ -87,3 +87,18 @@ def test_tables_over_the_same_factors_locate_the_rows_once(monkeypatch):
         wanted = np.array([0, 2, 4, 1, 3, 5, 0, 2, np.nan]) + shift
         assert np.array_equal(block.values(sums.Table((0, 1), cells)), wanted, equal_nan=True)
     assert locate.call_count == 1
+
+
+def test_a_pass_hands_python_few_blocks_at_a_time(many_days, monkeypatch):
+    def largest_batch(batches, **_):
+        import pyarrow as pa
+
+        sizes = [float(batch.nbytes) for batch in batches]
+        zero = pa.array([0], pa.int32())
+        yield pa.record_batch({"request": zero, "name": ["share"], "start": zero, "cells": [[max(sizes) / sum(sizes)]]})
+
+    monkeypatch.setattr("footfall.estimation.panel._partition_sums", largest_batch)
+    model = Model("y", tuple(f"pow(x, {power})" for power in range(1, 8)), DAY, STATE)
+    with EntityPanel(many_days, "site", [model], partitions=1) as panel:
+        (found,) = panel.add_up([Request(WHOLE, lambda block: {"share": np.zeros(())})])
+    assert 0 < found["share"] < 0.5
