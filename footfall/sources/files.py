@@ -38,6 +38,17 @@ class Folder:
         finally:
             stream.close()
 
+    def head(self, name: str, length: int) -> bytes:
+        """The first ``length`` bytes of a file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readNBytes(length))
+        finally:
+            stream.close()
+
+    def size(self, name: str) -> int:
+        return self._fs.getFileStatus(self._child(name)).getLen()
+
     def publish(self, name: str, text: str) -> None:
         """Create a small file that does not exist yet. It appears with all its text or not at all."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}")
