@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs import datasets
 from footfall.operators.joins import narrow_rows
 from footfall.plans import extracts, monitoring
-from footfall.runtime import materialize, run_concurrently, scratch_tables
+from footfall.runtime import configured, materialize, run_concurrently, scratch_tables
 from footfall.sources import schemas
 from footfall.sources.feeds import read_matching_files, read_sheet, read_site_list
 from footfall.sources.store import CsvDataset
 from footfall.study import Study
 
+# Under a long site list the parsed feeds are stored, with more keys than a Parquet dictionary holds.
+_COMPACT_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def extract_from_files(
     spark: SparkSession,
@@ -43,8 +46,9 @@ def extract_from_files(
 
     def extract(dataset: CsvDataset, plan: Callable[..., DataFrame], folder: str, feed: str, schema: str) -> None:
         rows = read_matching_files(spark, folder, extracts.name_tokens(feed, years), schema)
-        with scratch_tables(spark) as store:
-            dataset.write(plan(listed.parsed_once(rows, store), listed, years), output_dir)
+        with scratch_tables(spark) as store, configured(spark, _COMPACT_TABLES):
+            rows = listed.parsed_once(rows, store)
+            dataset.write(plan(rows, listed.fitted_to(rows, store), years), output_dir)
 
     run_concurrently(spark, [partial(extract, *feed) for feed in feeds])
 
@@ -57,7 +61,7 @@ def scan_flow_file(spark: SparkSession, flow_file: str, site_list: str) -> DataF
     sites = materialize(read_site_list(spark, site_list).select("placekey", "notes"))
     listed = extracts.listed_keys(sites, narrow_rows(sites.select("placekey")))
     flows = listed.parsed_once(read_sheet(spark, flow_file, schemas.ORIGIN_FLOWS), materialize)
-    return monitoring.listed_site_totals(sites, listed.filter(flows))
+    return monitoring.listed_site_totals(sites, listed.fitted_to(flows, materialize).filter(flows))
 
 
 def extract_from_tables(

@@ -69,6 +69,22 @@ class KeySet:
         """Prepare a feed that is costly to scan for :meth:`filter`, which looks twice at it if the set is large."""
         return feed if self._is_small else store(self._sieve(feed))
 
+    def fitted_to(self, parsed: DataFrame, store: Store) -> KeySet:
+        """A set that filters the rows from :meth:`parsed_once` as this one does. It is valid for no other rows.
+
+        Nearly all their keys are in a large set already. The few that passed its Bloom filter by chance are
+        looked up here and then dropped by broadcast, so that keys are shuffled but no rows. Only if they too
+        exceed the broadcast limit does :meth:`filter` still shuffle the rows.
+        """
+        if self._is_small:
+            return self
+        passed = parsed.select(self._key).where(f"{self._key} is not null").distinct()
+        # Spark would move an anti join below the aggregation, and so shuffle the key of every row.
+        looked_up = passed.join(derive(self._keys, _in_set="true").hint("merge"), self._key, "left")
+        others = store(looked_up.where("_in_set is null").select(self._key))
+        size = narrow_rows(others)
+        return _AllKeysBut(others, size) if fits_broadcast(others, size) else self
+
     def filter(self, feed: DataFrame) -> DataFrame:
         """The rows of ``feed`` whose key is in the set.
 
@@ -105,5 +121,12 @@ class KeySet:
         return derive(df, _cell=f"pmod(shiftright({hashed}, 18), {_BLOOM_CELLS})", _mask=mask)
 
 
+class _AllKeysBut(KeySet):
+    """Every key except null and the given ones, which are few enough to broadcast."""
+
+    def filter(self, feed: DataFrame) -> DataFrame:
+        return feed.where(f"{self._key} is not null").join(F.broadcast(self._keys), self._key, "left_anti")
+
+
 def _setting(df: DataFrame, name: str) -> int:
     return int(df.sparkSession.conf.get(name, str(_DEFAULTS[name])))

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from footfall import runtime
 from footfall.jobs import build, datasets, load, refresh, sensitivity
+from footfall.jobs.extract import extract_from_files, scan_flow_file
+from footfall.operators.joins import BROADCAST_ROWS_SETTING
 from footfall.plans import monitoring, samples
 from footfall.sources import commits, schemas
 from footfall.study import Study
@@ -161,3 +163,33 @@ def test_a_loaded_feed_is_stored_compactly(spark, tmp_path):
     loaded = Study(spark, f"{tmp_path}/_tables").tables["origin_flows"]
     assert loaded.count() == 20_000
     assert runtime.input_bytes(loaded) < 0.7 * runtime.input_bytes(runtime.materialize(loaded))
+
+
+@pytest.fixture
+def long_list(tmp_path, configure):
+    """A list of 50 sites that is too long to broadcast, a flow file of 80 sites, and the listed sites' flows."""
+    configure(BROADCAST_ROWS_SETTING, "10")
+    site_list, flow_file = tmp_path / "sites.csv", tmp_path / "w_tract_2019_02_04.csv"
+    site_list.write_text("placekey\n" + "".join(f"s{site}\n" for site in range(50)))
+    flows = [(f"s{site}", f"{tract:011d}", tract % 9) for site in range(80) for tract in range(200)]
+    lines = "".join(f"{site},{tract},{visitors}\n" for site, tract, visitors in flows)
+    flow_file.write_text(f"placekey,origin_code,visitor_count\n{lines}")
+    return site_list, flow_file, sorted(flows[:10_000])
+
+
+def test_extraction_for_a_long_site_list_shuffles_no_feed_rows(spark, tmp_path_factory, long_list):
+    site_list, flow_file, listed_flows = long_list
+    feeds, output = flow_file.parent, tmp_path_factory.mktemp("extracts")
+    with stages_run(spark) as stages:
+        extract_from_files(spark, feeds, feeds, feeds, site_list, output)
+    assert rows(datasets.TRACT_VISITS.read(spark, output).drop("date")) == listed_flows
+    assert sum(stage.shuffled_rows for stage in stages) < 1_000
+
+
+def test_a_scan_for_a_long_site_list_shuffles_no_feed_rows(spark, configure, long_list):
+    site_list, flow_file, _ = long_list
+    with stages_run(spark) as stages:
+        totals = rows(scan_flow_file(spark, flow_file, site_list))
+    configure(BROADCAST_ROWS_SETTING, "50")
+    assert len(totals) == 50 and totals == rows(scan_flow_file(spark, flow_file, site_list))
+    assert sum(stage.shuffled_rows for stage in stages) < 1_000

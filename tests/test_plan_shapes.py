@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators import joins
 from footfall.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, KeySet, lookup_side, narrow_rows
 from footfall.plans import flows, samples, sites
 from footfall.queries import regressions
@@ -12,6 +13,7 @@ from footfall.queries.feeds import extract_tract_visits
 from footfall.runtime import materialize
 from footfall.study import Study
 from tests.support.compare import rows
+from tests.support.usage import stages_run
 
 
 def plan_of(df):
@@ -114,6 +116,33 @@ def test_a_large_key_set_splits_a_third_of_the_feed_that_are_copies_of_one_row(s
     assert max(size for _, size in rows(kept.groupBy(F.spark_partition_id()).count())) < 9_000
 
 
+@pytest.fixture
+def leaky_keys(spark, configure, monkeypatch):
+    """Null and the sites 0 to 899, twice each: too many to broadcast, behind a Bloom filter that passes every key."""
+    configure(BROADCAST_ROWS_SETTING, "100")
+    monkeypatch.setattr(joins, "_BLOOM_CELLS", 1)
+    return KeySet(spark.range(1802).selectExpr("nullif(id % 901, 900) as site"), 1802)
+
+
+def test_a_fitted_key_set_drops_a_few_other_keys_without_shuffling_rows(spark, leaky_keys):
+    feed = spark.range(0, 95_000, numPartitions=2).selectExpr("nullif(id % 950, 1) as site", "id % 3 as x")
+    parsed = leaky_keys.parsed_once(feed, materialize)
+    assert parsed.count() == 95_000
+    with stages_run(spark) as stages:
+        kept = rows(leaky_keys.fitted_to(parsed, materialize).filter(parsed))
+    assert kept == rows(feed.where("site < 900"))
+    assert sum(stage.shuffled_rows for stage in stages) < 3_000
+
+
+@pytest.mark.parametrize("other_keys, is_shuffled", [(100, False), (101, True)])
+def test_a_fitted_key_set_broadcasts_other_keys_only_within_the_limit(spark, leaky_keys, other_keys, is_shuffled):
+    feed = spark.range(3000).selectExpr(f"int(nullif(id % {900 + other_keys}, 1)) as site", "7 as x")
+    parsed = leaky_keys.parsed_once(feed, materialize)
+    kept = leaky_keys.fitted_to(parsed, materialize).filter(parsed)
+    assert ("SortMergeJoin" in plan_of(kept)) == is_shuffled
+    assert rows(kept) == rows(feed.where("site < 900"))
+
+
 @pytest.fixture
 def skew_prone(configure):
     """Settings under which small tables are joined as large ones would be."""
